@@ -1,0 +1,33 @@
+"""Scratch lakes and warehouses that start out holding what a data folder describes."""
+
+from pyspark.sql import SparkSession
+
+from isopleth.jobs.landing import publish_writes, stage_downloads
+from isopleth.scratch import new_folder
+from isopleth.session import split_hot_keys
+from isopleth.sources.lake import Lake
+from isopleth.sources.tables import read_table, table_path
+from isopleth.sources.warehouse import Warehouse
+
+
+def published_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake folder with the current objects of ``lake_writes``."""
+    lake = Lake(spark, new_folder(spark, "lake"))
+    publish_writes(lake, read_table(spark, data_dir, "lake_writes"))
+    return lake
+
+
+def staging_folder(spark: SparkSession, data_dir: str) -> Lake:
+    """A staging folder with the downloads of ``staged_files``."""
+    staging = Lake(spark, new_folder(spark, "staging"))
+    stage_downloads(staging, read_table(spark, data_dir, "staged_files"))
+    return staging
+
+
+def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A warehouse that holds the named input tables. Nothing is copied until a table is edited."""
+    split_hot_keys(spark)
+    warehouse = Warehouse.temporary(spark)
+    for name in names:
+        warehouse.attach(name, table_path(data_dir, name))
+    return warehouse
