@@ -36,7 +36,7 @@ def parse_time(text: ColumnOrName) -> Column:
     """Read an ISO date or time, or ``MM/DD/YYYY HH:MM``. No offset means UTC; any other text gives null."""
     text = trimmed(text)
     iso = F.when(text.contains("/"), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4")).otherwise(text)
-    local = F.regexp_extract(iso, _ISO_LOCAL_PART, 1)
+    local = F.get(F.regexp_extract_all(iso, F.lit(_ISO_LOCAL_PART), 1), 0)
     omitted_clock = F.substr(F.lit(" 00:00:00"), F.length(local) - 9)
     as_if_utc = F.concat(local, omitted_clock, F.lit("Z")).try_cast("timestamp")
     return F.timestamp_micros(F.unix_micros(as_if_utc) - _offset_minutes(text) * 60_000_000)

@@ -21,7 +21,7 @@ from isopleth.operators.selection import (
     select_forecast,
     with_message_keys,
 )
-from isopleth.plans.stores import warehouse_with
+from isopleth.plans.inputs import warehouse_with
 from isopleth.regions import STORED_REGIONS, WINDOWS
 from isopleth.sources.tables import read_table
 from isopleth.streaming.monitors import BEST_TABLE, start_best_forecasts

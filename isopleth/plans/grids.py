@@ -9,13 +9,9 @@ from isopleth.operators.lookup import in_all_units
 from isopleth.operators.raster import dense_lattice, mercator_frames
 from isopleth.operators.timelines import frames_of, ticks
 from isopleth.operators.validation import raster_sizes, sound_grids, validate
+from isopleth.plans.inputs import read_cells
 from isopleth.regions import WINDOWS, Box
-from isopleth.sources.tables import read_table, spread
-
-
-def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``grid_cells`` in the standard cell columns."""
-    return normalize(spread(read_table(spark, data_dir, "grid_cells")), "reading")
+from isopleth.sources.tables import read_table
 
 
 def normalize_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:

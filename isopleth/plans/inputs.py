@@ -1,15 +1,21 @@
-"""Scratch lakes and warehouses that start out holding what a data folder describes."""
+"""What the queries start from: a data folder's cells, and scratch lakes and warehouses that hold its contents."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from isopleth.jobs.landing import publish_writes, stage_downloads
+from isopleth.operators.cells import normalize
 from isopleth.scratch import new_folder
 from isopleth.session import split_hot_keys
 from isopleth.sources.lake import Lake
-from isopleth.sources.tables import read_table, table_path
+from isopleth.sources.tables import read_table, spread, table_path
 from isopleth.sources.warehouse import Warehouse
 
 
+def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``grid_cells`` in the standard cell columns."""
+    return normalize(spread(read_table(spark, data_dir, "grid_cells")), "reading")
+
+
 def published_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A lake folder with the current objects of ``lake_writes``."""
     lake = Lake(spark, new_folder(spark, "lake"))

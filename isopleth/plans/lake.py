@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isopleth.jobs.landing import land_hourly, land_seasonal
 from isopleth.operators.lake_state import OBJECT_KEY, key_lineage, payload_report
 from isopleth.operators.schedule import backfill_plan, hourly_requests, seasonal_requests, with_run_dates
-from isopleth.plans.stores import published_lake, staging_folder
+from isopleth.plans.inputs import published_lake, staging_folder
 from isopleth.scratch import new_folder
 from isopleth.session import run_together
 from isopleth.sources.lake import Lake, file_checksum

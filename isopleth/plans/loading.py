@@ -14,7 +14,7 @@ from isopleth.functions.units import CELSIUS, KELVIN, convert
 from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset
 from isopleth.operators.lake_state import OBJECT_KEY, current_objects, reconcile
 from isopleth.operators.selection import CYCLE, MEMBER, VALID, best_rows
-from isopleth.plans.stores import published_lake, warehouse_with
+from isopleth.plans.inputs import published_lake, warehouse_with
 from isopleth.regions import STORED_REGIONS
 from isopleth.scratch import new_folder
 from isopleth.sources.tables import read_table

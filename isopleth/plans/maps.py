@@ -21,7 +21,7 @@ from isopleth.operators.requests import (
 from isopleth.operators.timelines import footprint_coverage, frames_of, opening_step, timelines
 from isopleth.operators.validation import sound_grids
 from isopleth.plans.forecasts import forecast_view
-from isopleth.plans.grids import read_cells
+from isopleth.plans.inputs import read_cells
 from isopleth.regions import STORED_REGIONS
 from isopleth.scratch import as_lookup, materialize, new_folder
 from isopleth.session import run_together

@@ -10,7 +10,7 @@ from isopleth.datasets import FORECAST_COLUMNS, HOURLY, SEASONAL
 from isopleth.functions.readings import finite_or_null
 from isopleth.jobs.migrations import backfill_lead_months, migrate_lineage
 from isopleth.operators.selection import CYCLE, MEMBER
-from isopleth.plans.stores import warehouse_with
+from isopleth.plans.inputs import warehouse_with
 from isopleth.session import run_together
 from isopleth.sources.frames import from_local, to_local
 from isopleth.sources.tables import read_table
