@@ -80,5 +80,5 @@ def latitude_of(y: ColumnOrName) -> Column:
 
 
 def to_decimetre(metres: ColumnOrName) -> Column:
-    """The nearest multiple of 0.1, without the decimal arithmetic that makes ``round`` slow."""
+    """The nearest multiple of 0.1, without slow decimal arithmetic."""
     return F.rint(column(metres) * 10) / 10 + 0.0

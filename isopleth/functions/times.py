@@ -23,13 +23,13 @@ def forecast_time(date: ColumnOrName, clock: ColumnOrName | None = None) -> Colu
 
     A null or absent clock is midnight, which is how monthly forecasts are stored.
     """
-    day = _whole(column(date))
-    hhmm = F.lit(0) if clock is None else F.when(column(clock).isNull(), 0).otherwise(_whole(column(clock)))
-    parts = (day / 10_000, day / 100 % 100, day % 100, hhmm / 100, hhmm % 100)
-    return F.when(
-        day.between(1000_01_01, 9999_12_31) & hhmm.between(0, 23_59),
-        F.try_make_timestamp(*(part.cast("int") for part in parts), F.lit(0), F.lit("UTC")),
-    )
+    day = column(date).try_cast("double")
+    hhmm = F.lit(0.0) if clock is None else F.when(F.isnull(clock), 0.0).otherwise(column(clock).try_cast("double"))
+    in_range = day.between(1000_01_01, 9999_12_31) & hhmm.between(0, 23_59)
+    whole = (day == F.rint(day)) & (hhmm == F.rint(hhmm))
+    day, hhmm = day.try_cast("int"), hhmm.try_cast("int")
+    parts = ((day / 10_000).cast("int"), (day / 100).cast("int") % 100, day % 100, (hhmm / 100).cast("int"), hhmm % 100)
+    return F.when(in_range & whole, F.try_make_timestamp(*parts, F.lit(0), F.lit("Z")))
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -78,11 +78,6 @@ def release_time(month: ColumnOrName) -> Column:
     return F.make_timestamp(F.year(month), F.month(month), *map(F.lit, rest))
 
 
-def _whole(value: Column) -> Column:
-    number = value.try_cast("double")
-    return F.when(number == F.rint(number), number)
-
-
 def _offset_minutes(text: Column) -> Column:
     """The minutes of a final ``±HH:MM``, else 0."""
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")

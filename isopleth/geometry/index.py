@@ -49,6 +49,21 @@ class Mesh:
         reached = "explode(sequence(first_x, last_x)) AS cell_x"
         return self.bands(edges, margin).selectExpr(*edges.columns, reached, "cell_y")
 
+    def neighbours(self, edges: DataFrame, others: DataFrame, margin: float, how: str = "inner") -> DataFrame:
+        """Join to each edge, as the struct ``other``, those others whose bounding box is within ``margin`` of its own.
+
+        Only edges in the same cell are compared, and a pair is found once for each cell that it shares.
+        """
+        near = " AND ".join(
+            f"least({a}{axis}1, {a}{axis}2) <= greatest({b}{axis}1, {b}{axis}2) + {margin}d"
+            for axis in "xy"
+            for a, b in (("", "other."), ("other.", ""))
+        )
+        placed = self.cells(others, margin).selectExpr(
+            "cell_x AS other_x", "cell_y AS other_y", "struct(x1, y1, x2, y2) AS other"
+        )
+        return self.cells(edges).join(placed, F.expr(f"cell_x = other_x AND cell_y = other_y AND {near}"), how)
+
 
 DEGREES = Mesh(1.0)
 METRES = Mesh(200_000.0)

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from isopleth.geometry import planar
 from isopleth.geometry.components import with_component
-from isopleth.geometry.index import CELL, DEGREES, PolygonIndex
+from isopleth.geometry.index import DEGREES, PolygonIndex
 from isopleth.geometry.planar import EDGE, PATH_SCHEMA, beside, offset, point
 from isopleth.regions import Box
 from isopleth.scratch import materialize
+from isopleth.session import run_together
 
 POLYGON_KEY = ["role", "shape_id", "piece_no"]
 
@@ -33,35 +34,44 @@ _RINGS = pa.schema({"path": pa.list_(pa.struct({"x": pa.float64(), "y": pa.float
 
 
 class Overlay:
-    """The area that polygons with the ``role`` ``add`` cover, less those with ``cut``, within the optional ``clip``."""
+    """The area that polygons with the ``role`` ``add`` cover, less those with ``cut``, within an optional ``clip``.
+
+    ``index`` locates points in the polygons. ``cut_edges`` are their distinct segments between all meetings.
+    """
 
     def __init__(self, polygons: DataFrame, clip: Box | None = None):
+        spark = polygons.sparkSession
         self.polygons = polygons.select(*POLYGON_KEY, "paths")
         self._needed_roles = ["add"]
         if clip is not None:
-            self.polygons = self.polygons.union(_clip_polygon(polygons.sparkSession, clip))
+            self.polygons = self.polygons.union(_clip_polygon(spark, clip))
             self._needed_roles.append("clip")
-        self.index = PolygonIndex(self.polygons, POLYGON_KEY, DEGREES)
+        self.index, self.cut_edges = run_together(
+            spark,
+            lambda: PolygonIndex(self.polygons, POLYGON_KEY, DEGREES),
+            lambda: materialize(_cut_at_meetings(self.polygons), "cut-edges"),
+        )
 
-    def holds(self, hits: str) -> str:
+    def holds(self, hits: str = "hits") -> str:
         """SQL for whether a point with these hits in ``index`` belongs to the area, its boundary included."""
         needed = " AND ".join(f"array_contains({hits}.role, '{role}')" for role in self._needed_roles)
         return f"({needed} AND NOT exists({hits}, hit -> hit.role = 'cut' AND hit.strict))"
 
-    def probe_sides(self, edges: DataFrame, share: float = 0.5) -> DataFrame:
-        """Add ``left_in`` and ``right_in`` to edges, and whether they ``divide`` two different sets of shapes."""
-        for side, distance in (("left_hits", PROBE), ("right_hits", -PROBE)):
-            edges = self.index.locate(edges, *map(F.expr, beside(f"{share}d", distance)), side)
-        return edges.selectExpr(
-            "* EXCEPT (left_hits, right_hits)",
-            f"{self.holds('left_hits')} AS left_in",
-            f"{self.holds('right_hits')} AS right_in",
-            "sort_array(left_hits.shape_id) != sort_array(right_hits.shape_id) AS divide",
-        )
+    def probe_right(self, edges: DataFrame, share: float = 0.5) -> DataFrame:
+        """Each edge in both directions, with ``right_in``: whether the area lies right beside it on that side."""
+        both = "inline(array(struct(x1, y1, x2, y2), struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)))"
+        turned = edges.selectExpr(*(name for name in edges.columns if name not in EDGE), both)
+        probed = self.index.locate(turned, *map(F.expr, beside(f"{share}d", -PROBE)))
+        return probed.selectExpr("* EXCEPT (hits)", f"{self.holds()} AS right_in")
 
     def segments(self) -> DataFrame:
-        """The distinct segments between all meetings of edges, with ``probe_sides``."""
-        return self.probe_sides(_cut_at_meetings(self.polygons))
+        """The stored ``cut_edges`` with ``left_in``, ``right_in`` and whether they ``divide`` different shapes."""
+        probed = self.cut_edges
+        for side, distance in (("left_hits", PROBE), ("right_hits", -PROBE)):
+            probed = self.index.locate(probed, *map(F.expr, beside("0.5d", distance)), side)
+        sides = [f"{self.holds(f'{side}_hits')} AS {side}_in" for side in ("left", "right")]
+        divide = "sort_array(left_hits.shape_id) != sort_array(right_hits.shape_id) AS divide"
+        return materialize(probed.selectExpr(*EDGE, *sides, divide), "segments")
 
 
 def outline(segments: DataFrame) -> DataFrame:
@@ -98,15 +108,9 @@ def _clip_polygon(spark: SparkSession, box: Box) -> DataFrame:
 
 
 def _cut_at_meetings(polygons: DataFrame) -> DataFrame:
-    """Copies of an edge are merged first, and an edge is compared only with those near it in the same cell."""
-    edges = DEGREES.cells(planar.distinct_edges(polygons.selectExpr(f"inline({planar.ring_edges()})")))
-    near = " AND ".join(
-        f"least({a}{axis}1, {a}{axis}2) <= greatest({b}{axis}1, {b}{axis}2) + {_TOUCH}d"
-        for axis in "xy"
-        for a, b in (("", "other."), ("other.", ""))
-    )
-    pairs = edges.join(edges.select(*CELL, F.struct(*EDGE).alias("other")), CELL).where(near)
-    measured = pairs.selectExpr(
+    """Copies of an edge are merged first, so that a border costs the same however many shapes share it."""
+    edges = planar.distinct_edges(polygons.selectExpr(f"inline({planar.ring_edges()})"))
+    measured = DEGREES.neighbours(edges, edges, _TOUCH).selectExpr(
         "*",
         *(f"{offset(f'other.x{end}', f'other.y{end}')} AS theirs{end}" for end in (1, 2)),
         *(f"{offset(f'x{end}', f'y{end}', 'other.')} AS ours{end}" for end in (1, 2)),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from isopleth.geometry import planar
 from isopleth.geometry.index import CELL, DEGREES, cell_entries, position_in_cell
-from isopleth.geometry.overlay import PROBE, Overlay, outline
-from isopleth.geometry.planar import EDGE, along, beside, length, offset, passage, point
+from isopleth.geometry.overlay import PROBE, Overlay
+from isopleth.geometry.planar import along, beside, length, offset, passage, point
 from isopleth.regions import Box
 
 # Far from any simple fraction, so that a probe there does not stand at a vertex of something else.
@@ -27,16 +27,20 @@ def within(polygons: DataFrame, keys: Sequence[str], area: Overlay) -> DataFrame
     """The stored ``polygons``, identified by ``keys``, that lie wholly in ``area``. They may touch its outline.
 
     A polygon is connected, so it is enough that one of its points is in the area and that the area's outline
-    nowhere runs through it. The first test is cheap and comes first; the second catches edges that leave the area
-    between two inside vertices, as well as enclosed holes.
+    nowhere runs through it. The second test catches edges that leave the area between two inside vertices, as
+    well as enclosed holes.
     """
     start = "paths[0][0]"
     end = f"coalesce(get(filter(paths[0], vertex -> vertex != {start}), 0), {start})"
-    first_edges = polygons.selectExpr("*", f"{start}.x AS x1", f"{start}.y AS y1", f"{end}.x AS x2", f"{end}.y AS y2")
-    candidates = area.probe_sides(first_edges, _PROBE_SHARE).where("left_in OR right_in").select(polygons.columns)
+    first_edges = polygons.selectExpr(*keys, f"{start}.x AS x1", f"{start}.y AS y1", f"{end}.x AS x2", f"{end}.y AS y2")
+    anchored = area.probe_right(first_edges, _PROBE_SHARE).where("right_in").selectExpr(*keys, "true AS passed")
 
-    meetings = cell_entries(candidates, keys, DEGREES).join(DEGREES.cells(outline(area.segments())), CELL)
-    return candidates.join(meetings.where(_runs_through()).select(*keys), list(keys), "left_anti")
+    shore = DEGREES.cells(area.probe_right(area.cut_edges).where("NOT right_in"))
+    meetings = cell_entries(polygons, keys, DEGREES).join(shore, CELL)
+    breached = meetings.where(_runs_through()).selectExpr(*keys, "false AS passed")
+
+    verdicts = anchored.union(breached).groupBy(*keys).agg(F.bool_and("passed").alias("passed"))
+    return polygons.join(verdicts.where("passed"), list(keys), "left_semi")
 
 
 def away_from(paths: DataFrame, keys: Sequence[str], area: Overlay, boundary: DataFrame, distance: float) -> DataFrame:
@@ -45,8 +49,7 @@ def away_from(paths: DataFrame, keys: Sequence[str], area: Overlay, boundary: Da
     Returns the columns ``keys`` that identify a path, ``part_no`` and the stretch as ``path``.
     """
     edges = planar.edge_table(paths, keys).where("x1 != x2 OR y1 != y2")
-    nearby = DEGREES.cells(boundary, distance).select(*CELL, F.struct(*EDGE).alias("other"))
-    pairs = DEGREES.cells(edges).join(nearby, CELL, "left")
+    pairs = DEGREES.neighbours(edges, boundary, distance, "left")
     spans = pairs.selectExpr(*edges.columns, f"{_span_near(distance)} AS span")
     blocked = spans.groupBy(*edges.columns).agg(F.expr("collect_set(if(span.low < span.high, span, NULL)) AS spans"))
 
@@ -54,7 +57,7 @@ def away_from(paths: DataFrame, keys: Sequence[str], area: Overlay, boundary: Da
     free = f"transform({starts}, t -> struct(t AS low, array_min(array(1d) || filter(spans.low, s -> s > t)) AS high))"
     stretches = blocked.selectExpr(*edges.columns, f"inline({free})").where("low < high")
     located = area.index.locate(stretches, *map(F.expr, beside("(low + high) / 2")))
-    outside = located.where(f"NOT {area.holds('hits')}").selectExpr(
+    outside = located.where(f"NOT {area.holds()}").selectExpr(
         *keys,
         "edge_no + low AS place",
         f"{point(*beside('low'))} AS start",

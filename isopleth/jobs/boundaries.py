@@ -43,8 +43,7 @@ def outside_us_box(polygons: DataFrame) -> DataFrame:
 def build_europe(shapes: DataFrame, output_dir: str) -> None:
     """Write the layer ``region``: the European countries, cut to their window, dissolved and simplified."""
     countries = Overlay(Footprints(shapes, ["europe"]).polygons, clip=WINDOWS["europe"])
-    region = _region_rings(materialize(countries.segments(), "segments"), "Europe")
-    write_layers(output_dir, _numbered({"region": region}))
+    write_layers(output_dir, _numbered({"region": _region_rings(countries.segments(), "Europe")}))
 
 
 def build_us(
@@ -74,7 +73,7 @@ def build_us(
 
 
 def _own_layers(footprints: Footprints, features: DataFrame, cities: Sequence[str]) -> dict[str, DataFrame]:
-    segments = materialize(Overlay(footprints.polygons).segments(), "segments")
+    segments = Overlay(footprints.polygons).segments()
     region, lines, places = run_together(
         features.sparkSession,
         lambda: _region_rings(segments, "the United States"),
@@ -89,9 +88,7 @@ def _own_layers(footprints: Footprints, features: DataFrame, cities: Sequence[st
 
 
 def _surrounding_layers(mainland: Overlay, shapes: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
-    land, shore = run_together(
-        shapes.sparkSession, lambda: _other_land(shapes), lambda: materialize(outline(mainland.segments()), "shore")
-    )
+    land, shore = run_together(shapes.sparkSession, lambda: _other_land(shapes), lambda: outline(mainland.segments()))
     borders = path_table(pieces(features.where("kind = 'border'"), ["file_id", "feature_no"], "LineString"))
     in_degrees = {
         "land": land,
@@ -113,27 +110,27 @@ def _region_rings(segments: DataFrame, name: str) -> DataFrame:
 def _other_land(shapes: DataFrame) -> DataFrame:
     countries = outside_us_box(pieces(shapes.where("layer = 'country'"), ["shape_id", "adm0_a3"], "Polygon"))
     dissolved = Overlay(materialize(countries.withColumn("role", F.lit("add")), "countries"), clip=MERCATOR_WORLD)
-    rings = trace_polygons(materialize(outline(dissolved.segments()), "outline"))
+    rings = trace_polygons(outline(dissolved.segments()))
     large = rings.groupBy("polygon_id").agg(F.sum("area").alias("area")).where(F.col("area") >= SMALLEST_AREA)
     shown = rings.join(large, "polygon_id", "left_semi")
     return materialize(simplify_rings(shown, CONTEXT_TOLERANCE_DEGREES, DEGREES), "land")
 
 
 def _numbered(layers: dict[str, DataFrame]) -> DataFrame:
-    """Number each layer's pieces from west to east, and the rings of a polygon from its exterior."""
-    found = reduce(DataFrame.union, (_as_pieces(layer, paths) for layer, paths in layers.items()))
-    ordered = materialize(found, "pieces").selectExpr("*", "struct(paths[0], name) AS start")
-    numbered = number_values(ordered, ["layer"], "start", F.expr("floor(paths[0][0].x / 10000)"))
+    """Number each layer's pieces in the order of a fingerprint, which is repeatable and spreads them evenly."""
+    found = materialize(reduce(DataFrame.union, (_as_pieces(*layer) for layer in layers.items())), "pieces")
+    numbered = number_values(found, ["layer"], "fingerprint", F.shiftright("fingerprint", 50))
     return numbered.selectExpr("layer", "int(position) AS piece_no", "name", "posexplode(paths) AS (path_no, path)")
 
 
 def _as_pieces(layer: str, paths: DataFrame) -> DataFrame:
-    """Rings with the same ``polygon_id`` form one piece; any other path is a piece of its own."""
+    """Rings with the same ``polygon_id`` form one piece, exterior first. Any other path is a piece of its own."""
     paths = paths.withColumn("path", rounded("path"))
     if "polygon_id" in paths.columns:
         rings = F.expr("sort_array(collect_list(struct(area < 0 AS hole, path))).path AS paths")
         grouped = paths.groupBy("polygon_id").agg(rings)
     else:
         grouped = paths.selectExpr("*", "array(path) AS paths")
-    name = "name" if "name" in paths.columns else "string(NULL) AS name"
-    return grouped.selectExpr(f"'{layer}' AS layer", name, "paths")
+    origin = [column for column in ("paths", "name", *PIECE_KEY) if column in grouped.columns]
+    name = "name" if "name" in origin else "string(NULL) AS name"
+    return grouped.selectExpr(f"'{layer}' AS layer", name, "paths", f"xxhash64({', '.join(origin)}) AS fingerprint")

@@ -7,6 +7,7 @@ the worst that a stop can cause is that the unit is loaded once more.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,15 @@ from isopleth.session import fan_out, run_together
 from isopleth.sources.exports import write_export
 from isopleth.sources.frames import LocalFrame, from_local
 from isopleth.sources.lake import Lake, file_checksum
-from isopleth.sources.warehouse import PARTITION, Warehouse, partition_of
+from isopleth.sources.warehouse import PARTITION, Warehouse, grouped_by_partition, partition_of
 
 logger = logging.getLogger(__name__)
 
-PARTITIONS_PER_COMMIT = 500
+PARTITIONS_PER_COMMIT = 5000
 QUARANTINE_COLUMNS = {"source_uri": "string", "checksum": "string", "reason": "string"}
 
+Progress = Callable[[int, int], None] | None
+
 
 def load_dataset(
     lake: Lake,
@@ -40,7 +43,7 @@ def load_dataset(
     bucket: str | None = None,
     key: str | None = None,
     min_commits: int = 1,
-    on_rows_written: Callable[[int, int], None] | None = None,
+    on_rows_written: Progress = None,
 ) -> int:
     """Load a dataset's new and changed files for ``regions``, and return how many objects times regions that was.
 
@@ -56,24 +59,11 @@ def load_dataset(
     prepare_tables(warehouse, dataset)
 
     pending = _inspected(changed_files(files, warehouse.read(dataset.ledger), regions), dataset)
-    loads = pending.where("problem IS NULL")
-    sizes, _ = run_together(
+    loaded, _ = run_together(
         lake.spark,
-        lambda: dict(loads.groupBy(PARTITION).count().collect()),
+        lambda: commit_loads(warehouse, dataset, pending.where("problem IS NULL"), min_commits, on_rows_written),
         lambda: quarantine(warehouse, dataset, pending),
     )
-
-    partitions = sorted(sizes)
-    parts = min(len(partitions), max(min_commits, ceil(len(partitions) / PARTITIONS_PER_COMMIT)))
-    for part in range(parts):
-        share = partitions[part * len(partitions) // parts : (part + 1) * len(partitions) // parts]
-        committing = loads.where(F.col(PARTITION).between(share[0], share[-1]))
-        replace_rows(warehouse, dataset, committing)
-        if on_rows_written:
-            on_rows_written(part + 1, parts)
-        record_checksums(warehouse, dataset, committing)
-
-    loaded = sum(sizes.values())
     logger.info("%s: %d objects loaded for %s.", dataset.table, loaded, ", ".join(regions))
     return loaded
 
@@ -84,22 +74,35 @@ def changed_files(files: DataFrame, ledger: DataFrame, regions: region_names.Nam
     return new_or_changed(per_region(hashed, region_names.loadable(regions)), ledger)
 
 
-def replace_rows(warehouse: Warehouse, dataset: Dataset, loads: DataFrame) -> None:
-    """Replace the rows of each ``db_path`` in ``loads``, which are inspected files, even if by no rows at all."""
-    paths = broadcast_if_small(loads.select("db_path"))
-    if not loads.where("ledger_checksum IS NOT NULL").isEmpty():
-        warehouse.replace(dataset.ledger, warehouse.read(dataset.ledger).join(paths, "db_path", "left_anti"))
-
-    def exchange(stored: DataFrame) -> DataFrame:
-        kept = stored.join(paths, "db_path", "left_anti").select(stored.columns)
-        return kept.unionByName(dataset_rows(loads, dataset), allowMissingColumns=True)
+def refused_files(lake: Lake, dataset: str | Dataset, bucket: str | None = None) -> DataFrame:
+    """A dry run of a load's checks: the dataset's files that it would quarantine, each with the ``reason``."""
+    dataset = find_dataset(dataset)
+    inspected = inspect_files(lake.dataset_files(dataset, bucket), key_problem(dataset, "object_key"))
+    refused = inspected.where("problem IS NOT NULL").withColumn("dataset", F.lit(dataset.name))
+    return refused.selectExpr("dataset", *OBJECT_KEY, "size_bytes", "problem AS reason")
 
-    warehouse.rewrite(dataset.table, loads.select("db_path"), exchange)
 
-
-def record_checksums(warehouse: Warehouse, dataset: Dataset, loads: DataFrame) -> None:
-    """Enter finished loads in the ledger."""
-    warehouse.upsert(dataset.ledger, loads.select("db_path", "checksum"), ["db_path"])
+def commit_loads(
+    warehouse: Warehouse, dataset: Dataset, loads: DataFrame, min_commits: int = 1, on_rows_written: Progress = None
+) -> int:
+    """Replace the rows of each ``db_path`` in the stored and inspected ``loads``, and record its checksum."""
+    loads = loads.withColumn(PARTITION, partition_of(F.col("db_path")))
+    counts = loads.groupBy(PARTITION).agg(F.count("*").alias("loads"), F.count("ledger_checksum").alias("known"))
+    days = sorted(counts.collect())
+    parts = min(len(days), max(min_commits, ceil(len(days) / PARTITIONS_PER_COMMIT)))
+    for part in range(parts):
+        share = days[part * len(days) // parts : (part + 1) * len(days) // parts]
+        partitions = [day[PARTITION] for day in share]
+        committing = loads.where(F.col(PARTITION).between(partitions[0], partitions[-1]))
+        paths = broadcast_if_small(committing.select("db_path"))
+
+        if any(day.known for day in share):
+            warehouse.replace(dataset.ledger, warehouse.read(dataset.ledger).join(paths, "db_path", "left_anti"))
+        warehouse.rewrite(dataset.table, partitions, partial(_exchange, paths, dataset_rows(committing, dataset)))
+        if on_rows_written:
+            on_rows_written(part + 1, parts)
+        warehouse.upsert(dataset.ledger, committing.select("db_path", "checksum"), ["db_path"])
+    return sum(day.loads for day in days)
 
 
 def quarantine(warehouse: Warehouse, dataset: Dataset, inspected: DataFrame) -> None:
@@ -139,7 +142,7 @@ def append_rows(warehouse: Warehouse, dataset: str | Dataset, rows: DataFrame |
     """Append cleaned rows of unknown origin under a region label. Nothing tracks them, so no reload replaces them."""
     table = find_dataset(dataset).table
     warehouse.ensure_table(table, FORECAST_COLUMNS)
-    warehouse.append(table, from_local(warehouse.spark, rows).withColumn("region", F.lit(region)))
+    warehouse.append(table, from_local(rows, warehouse.spark).withColumn("region", F.lit(region)))
 
 
 def _inspected(changed: DataFrame, dataset: Dataset) -> DataFrame:
@@ -147,4 +150,9 @@ def _inspected(changed: DataFrame, dataset: Dataset) -> DataFrame:
     per_file = fan_out(changed, "file_uri").groupBy("file_uri", "object_key", "source_uri", "checksum")
     files = per_file.agg(F.expr("collect_list(struct(region, db_path, ledger_checksum)) AS loads"))
     loads = inspect_files(files, key_problem(dataset, "object_key")).selectExpr("* EXCEPT (loads)", "inline(loads)")
-    return materialize(loads.withColumn(PARTITION, partition_of(F.col("db_path"))), "load-plan")
+    return materialize(loads, "load-plan")
+
+
+def _exchange(paths: DataFrame, fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    kept = stored.join(paths, "db_path", "left_anti").select(stored.columns)
+    return kept.unionByName(grouped_by_partition(fresh), allowMissingColumns=True)

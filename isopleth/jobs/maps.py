@@ -1,5 +1,7 @@
 """Export everything that a viewer needs to draw forecast maps, as Parquet tables."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from isopleth.operators.crop import report
 from isopleth.operators.display import coverage_strips, paint, pixel_coverage
 from isopleth.operators.lattice import grid_geometry
 from isopleth.operators.raster import project_cells
-from isopleth.operators.requests import plan_maps
+from isopleth.operators.requests import map_request, plan_maps, plan_views
 from isopleth.operators.selection import select_forecast
 from isopleth.operators.timelines import footprint_coverage, frames_of, opening_step, timelines
-from isopleth.operators.validation import DEFAULT_BUDGET_MIB
+from isopleth.operators.validation import DEFAULT_BUDGET_MIB, validate
 from isopleth.regions import LAND, Box, Names, output_name, resolve
 from isopleth.scratch import as_lookup, broadcast_if_small, materialize
 from isopleth.session import run_together
@@ -41,6 +43,7 @@ def export_forecast_map(
     metric: str = "value",
     regions: Names = None,
     *,
+    size: tuple[int, int] | None = None,
     strict: bool = False,
     **names: str,
 ) -> str:
@@ -54,14 +57,18 @@ def export_forecast_map(
     ``scale``       the value range inside the footprints over all times, with its unit
     ``quarantine``  the rows that were set aside, with the reason
 
-    A grid with an irregular axis has no frames. That and the findings of ``select_forecast`` are logged, or
-    raised before anything is exported if ``strict``.
+    With a map ``size`` in pixels, the ``viewport`` and the coverage ``mask`` of its display raster are added.
+
+    A grid with an irregular axis has no frames. That and the findings of ``select_forecast`` are logged. If
+    ``strict``, they are raised before anything is exported, and so is any row that would be set aside.
     """
     spark, regions = shapes.sparkSession, resolve(regions)
     footprints = Footprints(shapes, regions or [LAND])
 
     def select_cells() -> tuple[DataFrame, ...]:
         view = select_forecast(forecasts, metric, regions, strict=strict, **names)
+        if strict:
+            validate(normalize(view, "value"), strict=True, budget_mib=math.inf)
         counted = materialize(_count_copies(view), "cells")
         single = counted.where("copies = 1")
         return view, counted, materialize(grid_geometry(single), "geometry"), materialize(timelines(single), "steps")
@@ -70,24 +77,28 @@ def export_forecast_map(
     if geometry.isEmpty():
         report("The selected cells do not form a regular grid.", strict)
     cells = materialize(footprints.locate(counted.where("copies = 1")), "located")
+    if cells.where("value IS NOT NULL AND size(inside) > 0").isEmpty():
+        report(f"No cell with a value lies in {', '.join(footprints.names)}.", strict)
 
     frames = broadcast_if_small(steps.where("timeline = 'history' OR mixed").select("valid_time", "frame", "timeline"))
     pixels = project_cells(cells, geometry).join(frames, "valid_time").where("timeline = 'history' OR is_latest")
     coverage = footprint_coverage(cells, footprints.names)
     readings = cells.where("size(inside) > 0").unionByName(view.select("units"), allowMissingColumns=True)
+    parts = {
+        "frames": pixels.selectExpr(*_PIXEL, "size(inside) > 0 AS in_footprint"),
+        "extent": geometry.selectExpr(*_EXTENT),
+        "timelines": _labelled(steps.drop("grid_id")),
+        "coverage": coverage.drop("grid_id"),
+        "opening": opening_step(coverage).drop("grid_id"),
+        "scale": readings.selectExpr("min(value) AS low", "max(value) AS high", "max(units) AS unit"),
+        "quarantine": _set_aside(view, counted),
+    }
+    if size is not None:
+        views = plan_views(map_request(spark, regions, size=size), geometry, footprints.bounds())
+        parts["viewport"] = views.select(*_VIEWPORT)
+        parts["mask"] = pixel_coverage(coverage_strips(views, footprints)).where("coverage > 0")
     folder = f"{output_dir}/{output_name(regions)}"
-    write_export(
-        folder,
-        {
-            "frames": pixels.selectExpr(*_PIXEL, "size(inside) > 0 AS in_footprint"),
-            "extent": geometry.selectExpr(*_EXTENT),
-            "timelines": _labelled(steps.drop("grid_id")),
-            "coverage": coverage.drop("grid_id"),
-            "opening": opening_step(coverage).drop("grid_id"),
-            "scale": readings.selectExpr("min(value) AS low", "max(value) AS high", "max(units) AS unit"),
-            "quarantine": _set_aside(view, counted),
-        },
-    )
+    write_export(folder, parts)
     return folder
 
 

@@ -21,6 +21,7 @@ from isopleth.functions.readings import FLOAT32_MAX, is_finite, number_state, re
 from isopleth.functions.times import parse_time
 from isopleth.functions.units import unit_from_metric, unit_label
 from isopleth.operators.columns import has_column, infer_columns
+from isopleth.scratch import as_lookup
 
 CELL_KEY = ["grid_id", "valid_time", "latitude", "longitude"]
 ON_THE_MAP = "latitude_ok AND longitude_ok"
@@ -32,6 +33,17 @@ def utc_time(frame: DataFrame, name: str) -> Column:
     return time if isinstance(_type_of(frame, time), TimestampType) else parse_time(time.cast("string"))
 
 
+def with_parsed_times(frame: DataFrame, name: str) -> DataFrame:
+    """Turn the text column ``name`` into instants ahead of ``normalize``, parsing each distinct text only once.
+
+    A whole field of cells shares its time text, and parsing it costs several times as much as the rest of a row.
+    """
+    texts = frame.select(F.col(quoted(name)).alias("time_text")).distinct()
+    times = as_lookup(texts.withColumn("instant", parse_time("time_text")), "times")
+    joined = frame.join(times, F.col(quoted(name)) == F.col("time_text"), "left")
+    return joined.withColumn(name, F.col("instant")).drop(*times.columns)
+
+
 def normalize(frame: DataFrame, metric: str, keep: Sequence[str] = (), **names: str) -> DataFrame:
     """One standard cell row per input row, plus the columns ``keep``. A frame without ``grid_id`` is grid 0.
 
@@ -69,11 +81,13 @@ def repeated_cells(cells: DataFrame) -> DataFrame:
 
 def grid_units(rows: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each grid's ``unit`` and ``label_count``. Mixed labels give null; without any, the grid's ``metric`` decides."""
-    labels = rows.select("grid_id", unit_label("units").alias("label")).distinct()
-    counted = labels.groupBy("grid_id").agg(F.min("label").alias("label"), F.count("label").cast("int").alias("label_count"))
-    unit = F.when(F.col("label_count") == 1, F.col("label")).when(F.col("label_count") == 0, unit_from_metric("metric"))
-    named = counted.join(metrics.select("grid_id", "metric"), "grid_id", "left")
-    return named.select("grid_id", unit.alias("unit"), "label_count")
+    labels = rows.select("grid_id", "units").distinct().withColumn("label", unit_label("units"))
+    counted = labels.groupBy("grid_id").agg(
+        F.min("label").alias("label"), F.count_distinct("label").cast("int").alias("label_count")
+    )
+    named = counted.join(metrics.select("grid_id", unit_from_metric("metric").alias("implied")), "grid_id", "left")
+    unit = "CASE label_count WHEN 1 THEN label WHEN 0 THEN coalesce(implied, '') END AS unit"
+    return named.selectExpr("grid_id", unit, "label_count")
 
 
 def _type_of(frame: DataFrame, column: Column):

@@ -24,8 +24,12 @@ from isopleth.sources.files import open_file
 from isopleth.sources.grib import GribError, Message, read_messages
 
 UNITS = "K"
-CHUNK_POINTS = 4_000_000
-_CHUNKS_PER_TASK = 16
+
+# A chunk is closed once it has this many grid points. One that a single message makes far larger is shared out in
+# parts, each of which takes some of the grid's rows.
+CHUNK_POINTS = 500_000
+PART_POINTS = 2_000_000
+_CHUNKS_PER_TASK = 64
 _BATCH_POINTS = 500_000
 
 _CHUNK = pa.struct({"start": pa.int64(), "stop": pa.int64(), "first_message": pa.int32(), "points": pa.int64()})
@@ -68,7 +72,9 @@ def inspect_files(
     return files.withColumn("verdict", verdict).select(*files.columns, "verdict.*")
 
 
-def decode_files(inspected: DataFrame, keep: Sequence[str], crop_to: Column | None = None) -> DataFrame:
+def decode_files(
+    inspected: DataFrame, keep: Sequence[str], crop_to: Column | None = None, part_points: int = PART_POINTS
+) -> DataFrame:
     """Decode the good files of a stored ``inspect_files`` result, carrying the columns ``keep`` along.
 
     ``crop_to`` names a region per file; points outside its window are never unpacked. Missing points keep their
@@ -82,7 +88,9 @@ def decode_files(inspected: DataFrame, keep: Sequence[str], crop_to: Column | No
     else:
         place = ["file_uri AS source", "start", "stop"]
     region = F.lit(crop_to).cast("string").alias("region")
-    work = chunks.select(F.struct(*keep).alias("kept"), *map(F.expr, place), "first_message", region)
+    parts = f"int(greatest(1, points div {part_points}))"
+    shares = [f"{parts} AS parts", f"explode(sequence(0, {parts} - 1)) AS part"]
+    work = chunks.select(F.struct(*keep).alias("kept"), *map(F.expr, place + shares), "first_message", region)
 
     schema = StructType([work.schema["kept"]]).add("field", from_arrow_type(_FIELD))
     fields = fan_out(work, at_least=points // (_CHUNKS_PER_TASK * CHUNK_POINTS)).mapInArrow(_decode_chunks, schema)
@@ -134,11 +142,14 @@ def _field_batch(chunks: pa.RecordBatch, owners: list[int], fields: list[dict])
     return pa.record_batch({"kept": chunks["kept"].take(owners), "field": pa.array(fields, _FIELD)})
 
 
-def _decode_chunk(source: str | bytes, start: int, stop: int, first_message: int, region: str | None) -> Iterator[dict]:
+def _decode_chunk(
+    source: str | bytes, start: int, stop: int, parts: int, part: int, first_message: int, region: str | None
+) -> Iterator[dict]:
     with _open(source) as opened:
         for number, (message, _) in enumerate(read_messages(opened, start, stop), first_message):
             latitudes, longitudes = message.latitudes(), message.longitudes()
             rows, columns = _crop(latitudes, longitudes, region)
+            rows = np.array_split(rows, parts)[part]
             if rows.size and columns.size:
                 values = message.values_at(np.add.outer(rows * message.columns, columns).ravel())
                 grid = {"latitudes": latitudes[rows], "longitudes": longitudes[columns], "values": values}

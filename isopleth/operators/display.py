@@ -33,7 +33,7 @@ _BITS = SAMPLES * STRIP_PIXELS
 _LINES = [f"line{number}" for number in range(SAMPLES)]
 _SCAN_MESH = Mesh(25_000.0, reach=1024)
 _ROW = ["grid_id", "pixel_row"]
-_VIEW = ["grid_id", "footprints", "x_west", "x_east", "y_south", "y_north", "display_rows", "display_cols"]
+_VIEW = ["grid_id", "footprints", "masked", "x_west", "x_east", "y_south", "y_north", "display_rows", "display_cols"]
 
 
 def coverage_strips(views: DataFrame, footprints: Footprints) -> DataFrame:
@@ -42,13 +42,14 @@ def coverage_strips(views: DataFrame, footprints: Footprints) -> DataFrame:
     flipped = f"if({first_bit} < {_BITS}, shiftleft(-1L, int(greatest({first_bit}, 0))), 0L) AS flipped"
     crossings = _crossings(views, footprints).selectExpr("*", strip_indices("display_cols")).selectExpr("*", flipped)
 
-    strip = [*_ROW, "strip", "display_cols"]
+    strip = [*_ROW, "strip", "display_cols", "masked"]
     polygons = crossings.groupBy(*strip, "footprint", *POLYGON_KEY).agg(
         *(F.expr(f"bit_xor(if(line = {number}, flipped, 0L)) AS {line}") for number, line in enumerate(_LINES))
     )
     less_lakes = "bit_or(if(role = 'add', {0}, 0L)) & ~bit_or(if(role = 'cut', {0}, 0L)) AS {0}"
     areas = polygons.groupBy(*strip, "footprint").agg(*(F.expr(less_lakes.format(line)) for line in _LINES))
-    return areas.groupBy(*strip).agg(*(F.bit_or(line).alias(line) for line in _LINES))
+    united = areas.groupBy(*strip).agg(*(F.expr(f"if(masked, bit_or({line}), -1L) AS {line}") for line in _LINES))
+    return united.drop("masked")
 
 
 def pixel_coverage(strips: DataFrame) -> DataFrame:

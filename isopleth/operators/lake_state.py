@@ -34,7 +34,8 @@ def payload_report(writes: DataFrame, staged: DataFrame) -> DataFrame:
         "starts_ok": starts_ok("content"),
         "intact": is_intact("content"),
     }
-    stored = current_objects(writes, **checks).selectExpr("'lake' AS store", "bucket || '/' || object_key AS path", *checks)
+    objects = current_objects(writes, **checks)
+    stored = objects.selectExpr("'lake' AS store", "bucket || '/' || object_key AS path", *checks)
     return stored.union(staged.withColumns(checks).selectExpr("'staging'", "staged_path", *checks))
 
 

@@ -15,7 +15,8 @@ from isopleth.operators.ranking import number_values
 TOLERANCE = "least(3.1e-5, 0.005d * spacing)"
 
 AXIS = ["grid_id", "axis"]
-_BAND = "floor(coordinate * 2)"
+_BAND = "floor(coordinate * 8)"
+_PROJECTABLE = f"greatest(-west, east) <= 180 AND greatest(-south, north) <= {MERCATOR_LIMIT}d"
 
 
 def axis_coordinates(cells: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def grid_geometry(cells: DataFrame) -> DataFrame:
             F.expr("bool_or(value_count < lattice_size) AS has_gaps"),
         )
         .where("lattice_rows IS NOT NULL AND lattice_cols IS NOT NULL")
-        .selectExpr("*", f"greatest(-west, east) <= 180 AND greatest(-south, north) <= {MERCATOR_LIMIT}d AS projectable")
+        .selectExpr("*", f"{_PROJECTABLE} AS projectable")
     )
     metres = {
         "y_south": mercator_y("south"),

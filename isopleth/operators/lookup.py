@@ -9,7 +9,7 @@ from isopleth.functions.units import CELSIUS, FAHRENHEIT, KELVIN, convert, tempe
 from isopleth.geometry.footprints import Footprints
 from isopleth.operators.cells import grid_units
 from isopleth.operators.lattice import on_lattice
-from isopleth.operators.requests import is_anomaly, resolve_requests
+from isopleth.operators.requests import SHOWN, is_anomaly, resolve_requests
 from isopleth.operators.validation import profile_grids
 from isopleth.scratch import as_lookup
 from isopleth.session import run_together
@@ -61,7 +61,8 @@ def read_points(
 
 
 def _maps(cells: DataFrame, units: DataFrame, requests: DataFrame) -> DataFrame:
-    wishes = resolve_requests(requests).where("known").select("grid_id", "footprints", is_anomaly().alias("anomaly"))
+    known = resolve_requests(requests).where("known")
+    wishes = known.select("grid_id", "footprints", "masked", is_anomaly().alias("anomaly"))
     mapped = profile_grids(cells).where("status = 'ok'").join(wishes, "grid_id").join(units, "grid_id")
     return as_lookup(mapped.withColumn("source", temperature_unit("unit")), "maps")
 
@@ -69,7 +70,7 @@ def _maps(cells: DataFrame, units: DataFrame, requests: DataFrame) -> DataFrame:
 def _probed_cells(asked: DataFrame, maps: DataFrame, footprints: Footprints) -> DataFrame:
     """The lattice cell under each probe that its map does not mask. A cell owns its south and west sides."""
     on_grid = "latitude >= south AND latitude < north AND longitude >= west AND longitude < east"
-    shown = footprints.locate(asked.join(maps, "grid_id").where(on_grid)).where("arrays_overlap(inside, footprints)")
+    shown = footprints.locate(asked.join(maps, "grid_id").where(on_grid)).where(SHOWN)
     return shown.selectExpr(
         "probe_id",
         "grid_id",

@@ -14,15 +14,15 @@ def number_values(values: DataFrame, group: Sequence[str], order: str, band: Col
     """
     banded = values.withColumn("band", band)
     whole_group = Window.partitionBy(*group)
-    bands = banded.groupBy(*group, "band").count()
-    offsets = bands.select(
-        *group,
-        "band",
+    key = F.struct(*group, "band").alias("band_key")
+    offsets = banded.groupBy(*group, "band").count().select(
+        key,
         (F.sum("count").over(whole_group.orderBy("band")) - F.col("count")).alias("before"),
         F.sum("count").over(whole_group).alias("total"),
     )
-    within_band = F.row_number().over(Window.partitionBy(*group, "band").orderBy(order))
-    numbered = banded.withColumn("within_band", within_band).join(offsets, [*group, "band"])
+    within_band = F.row_number().over(Window.partitionBy(*group, "band").orderBy(order)).alias("within_band")
+    # A struct is never null, so the join adds no filter to either side and both keep sharing one scan.
+    numbered = banded.select("*", key, within_band).join(offsets, "band_key")
     return numbered.selectExpr(*values.columns, "before + within_band - 1 AS position", "total")
 
 

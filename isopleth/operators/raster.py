@@ -99,7 +99,8 @@ def project_cells(cells: DataFrame, grids: DataFrame) -> DataFrame:
 
     candidates = F.sequence(F.greatest(row_at(-0.5), F.lit(0)), F.least(row_at(0.5), F.col("raster_rows") - 1))
     placed = on_lattice(cells.where("value IS NOT NULL"), broadcast_if_small(grids))
-    pixels = placed.withColumn("pixel_row", F.explode(candidates)).where(source_row("pixel_row") == F.col("lattice_row"))
+    nearby = placed.withColumn("pixel_row", F.explode(candidates))
+    pixels = nearby.where(source_row("pixel_row") == F.col("lattice_row"))
     return pixels.selectExpr(*cells.columns, "int(pixel_row) AS pixel_row", "lattice_col AS pixel_col")
 
 

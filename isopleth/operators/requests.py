@@ -1,8 +1,8 @@
 """Work out, for a table of map requests, each map's regions, value scale, viewport and fate."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.functions import look_up
@@ -11,15 +11,22 @@ from isopleth.functions.readings import trimmed
 from isopleth.geometry.footprints import Footprints
 from isopleth.operators.cells import ON_THE_MAP
 from isopleth.operators.validation import DEFAULT_BUDGET_MIB, profile_grids
-from isopleth.regions import ALIASES, LAND, TILES, UNNAMED_OUTPUT, Box
+from isopleth.regions import ALIASES, LAND, TILES, UNNAMED_OUTPUT, Box, Names, resolve
 from isopleth.scratch import broadcast_if_small, materialize
-from isopleth.session import fan_out, run_together
+from isopleth.session import run_together
+from isopleth.sources.tables import SCHEMAS
 
 # A view is 12% larger than what it shows, and a display raster is at most this size unless its grid is finer.
 VIEW_PADDING = 1.12
 MAX_DISPLAY_COLS = 1600
 MAX_DISPLAY_ROWS = 960
 
+DEFAULT_SIZE = (1200, 590)
+GREYS = tuple("#" + f"{level:02x}" * 3 for level in range(256))
+
+# Whether a map shows a point that `Footprints.locate` has placed.
+SHOWN = "NOT masked OR arrays_overlap(inside, footprints)"
+
 _STATUS = """CASE
     WHEN NOT known THEN 'bad_region'
     WHEN width < 1 OR height < 1 THEN 'bad_size'
@@ -32,6 +39,26 @@ _STATUS = """CASE
     ELSE 'ok' END"""
 
 
+def map_request(
+    spark: SparkSession,
+    regions: Names = None,
+    *,
+    grid_id: int = 0,
+    metric: str = "value",
+    palette: str | None = None,
+    colors: Sequence[str] = GREYS,
+    vmin: float | None = None,
+    vmax: float | None = None,
+    allow_gaps: bool = False,
+    size: tuple[int, int] = DEFAULT_SIZE,
+    clip: bool = True,
+) -> DataFrame:
+    """A table of one request. Without ``clip`` the view still frames the regions, but nothing is masked."""
+    limits = (None if limit is None else float(limit) for limit in (vmin, vmax))
+    row = (grid_id, metric, list(resolve(regions)), palette, list(colors), *limits, allow_gaps, *size, clip)
+    return spark.createDataFrame([row], f"{SCHEMAS['map_requests']}, clip boolean")
+
+
 def is_anomaly() -> Column:
     """Whether a request shows differences, which get a symmetric scale and convert without an offset."""
     return F.expr("lower(palette) <=> 'anomaly'")
@@ -40,13 +67,14 @@ def is_anomaly() -> Column:
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Add ``known`` and, if all region names are, ``footprints``, ``tiles`` and ``output_name``.
 
-    A request that names no region is masked to land.
+    A request that names no region is masked to land. It is ``masked`` unless an optional column ``clip`` is false.
     """
     meant = F.transform(F.coalesce("regions", F.array()), lambda name: look_up(ALIASES, F.lower(trimmed(name))))
     named = requests.withColumn("named", F.array_distinct(meant))
     tiled = named.withColumn("tiles", F.array_distinct(F.transform("named", lambda name: look_up(TILES, name))))
     return tiled.withColumn("known", F.expr("forall(named, name -> name IS NOT NULL)")).selectExpr(
         *requests.columns,
+        f"{'clip IS NOT false' if 'clip' in requests.columns else 'true'} AS masked",
         "known",
         f"CASE WHEN size(named) = 0 THEN array('{LAND}') WHEN known THEN named END AS footprints",
         "CASE WHEN known THEN tiles END AS tiles",
@@ -62,12 +90,11 @@ def with_value_ranges(resolved: DataFrame, cells: DataFrame, footprints: Footpri
     """
     per_point = cells.where(ON_THE_MAP).groupBy("grid_id", "latitude", "longitude")
     points = per_point.agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("value").alias("values"))
-    points, _ = run_together(cells.sparkSession, lambda: materialize(points, "points"), lambda: footprints.metres_index)
-    per_zone = footprints.locate(fan_out(points)).groupBy("grid_id", "inside")
+    per_zone = footprints.locate(points).groupBy("grid_id", "inside")
     zones = per_zone.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("values").alias("values"))
-    inside = "FILTER (WHERE arrays_overlap(inside, footprints))"
+    inside = f"FILTER (WHERE {SHOWN})"
     ranges = (
-        zones.join(resolved.select("grid_id", "footprints"), "grid_id")
+        zones.join(resolved.select("grid_id", "footprints", "masked"), "grid_id")
         .groupBy("grid_id")
         .agg(
             F.expr("min(low) AS all_min"),

@@ -5,7 +5,7 @@ that the winner lacks is never patched from another. The choice is made on a cat
 calendar, not the grid, and is then joined back; grid rows are scanned twice but neither sorted nor shuffled.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from isopleth.functions import quoted
@@ -85,7 +85,7 @@ def select_forecast(
     mixed. Mixed labels and an empty selection are logged, or raised if ``strict``.
     """
     regions = resolve(regions)
-    frame = from_local(SparkSession.active(), frame)
+    frame = from_local(frame)
     fields = _fields(frame, infer_columns(frame, metric, **names), regions).where(in_any_window(regions))
 
     seen = Observation()

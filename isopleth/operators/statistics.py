@@ -69,10 +69,13 @@ def temperature_quantiles(rows: DataFrame, group: Sequence[str], quantiles: Mapp
     """Per group, ``value_count`` and the named quantiles in kelvin, from a sketch with a rank error of 0.02%."""
     estimates = F.percentile_approx("kelvin", list(quantiles.values()), 5000).alias("estimates")
     sketched = in_kelvin(with_valid_time(rows)).groupBy(*group).agg(F.count("*").alias("value_count"), estimates)
-    return sketched.selectExpr(*group, "value_count", *(f"estimates[{i}] AS {name}" for i, name in enumerate(quantiles)))
+    named = (f"estimates[{index}] AS {name}" for index, name in enumerate(quantiles))
+    return sketched.selectExpr(*group, "value_count", *named)
 
 
-def fit_lead_correction(rows: DataFrame, test_from: datetime, long_lead: str = "72", short_lead: str = "24") -> DataFrame:
+def fit_lead_correction(
+    rows: DataFrame, test_from: datetime, long_lead: str = "72", short_lead: str = "24"
+) -> DataFrame:
     """Per region, the least-squares line from the long-lead forecast of a point to its short-lead forecast.
 
     Valid times before ``test_from`` train the line and the others test it against leaving the forecast as it is.
@@ -135,15 +138,16 @@ def kernel_density(rows: DataFrame, group: Sequence[str], points: int = 101) ->
     )
     shapes = materialize(summary.where("step > 0 AND bandwidth > 0"), "densities")
 
-    binned = values.join(broadcast_if_small(shapes), list(group))
-    bins = binned.groupBy(*shapes.columns, F.expr(f"floor((kelvin - least) / bandwidth * {_BINS_PER_BANDWIDTH}) AS bin"))
+    bin_no = F.expr(f"floor((kelvin - least) / bandwidth * {_BINS_PER_BANDWIDTH}) AS bin_no")
+    bins = values.join(broadcast_if_small(shapes), list(group)).groupBy(*shapes.columns, bin_no)
+    kernel = "exp(-pow((least + point_no * step - centre) / bandwidth, 2) / 2)"
     reach = f"{_KERNEL_REACH} * bandwidth"
     first = f"greatest(0, floor((centre - {reach} - least) / step))"
     last = f"least({points - 1}, ceil((centre + {reach} - least) / step))"
     contributions = (
         bins.agg(F.count("*").alias("weight"), F.avg("kelvin").alias("centre"))
         .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point_no")
-        .selectExpr(*shapes.columns, "point_no", "weight * exp(-pow((least + point_no * step - centre) / bandwidth, 2) / 2) AS mass")
+        .selectExpr(*shapes.columns, "point_no", f"weight * {kernel} AS mass")
     )
     every_point = shapes.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no", "0d AS mass")
     return (

@@ -14,9 +14,9 @@ _TIMELINES = "explode(if({on_latest}, array('history', 'latest'), array('history
 
 def frames_of(cells: DataFrame) -> DataFrame:
     """Each grid's distinct times, numbered as ``frame`` from 0, with their number as ``frame_count``."""
-    # Counting instead of filtering keeps Spark from parsing every time twice, once in a pushed-down filter.
-    times = cells.groupBy("grid_id", "valid_time").agg(F.count("valid_time").alias("rows")).where("rows > 0")
-    return number_times(times).selectExpr("grid_id", "valid_time", "int(position) AS frame", "int(total) AS frame_count")
+    timed = cells.where("grid_id IS NOT NULL AND valid_time IS NOT NULL")
+    times = number_times(timed.select("grid_id", "valid_time").distinct())
+    return times.selectExpr("grid_id", "valid_time", "int(position) AS frame", "int(total) AS frame_count")
 
 
 def ticks(frames: DataFrame) -> DataFrame:
@@ -34,7 +34,9 @@ def timelines(cells: DataFrame) -> DataFrame:
     except where a time is ``mixed``: there it gets a frame of its own, numbered after the last of history. The
     windows run over one row per forecast valid time.
     """
-    per_time = cells.groupBy("grid_id", "valid_time").agg(F.count("*").alias("rows"), F.count_if("is_latest").alias("latest"))
+    per_time = cells.groupBy("grid_id", "valid_time").agg(
+        F.count("*").alias("rows"), F.count_if("is_latest").alias("latest")
+    )
     whole, so_far = Window.partitionBy("grid_id"), Window.partitionBy("grid_id").orderBy("valid_time")
     counted = per_time.selectExpr("*", "latest BETWEEN 1 AND rows - 1 AS mixed").withColumns(
         {
@@ -71,9 +73,12 @@ def footprint_coverage(located: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def opening_step(coverage: DataFrame) -> DataFrame:
     """Per grid, the first step of the latest timeline at which every footprint has data, else its step 0."""
-    times = coverage.where("timeline = 'latest'").groupBy("grid_id", "valid_time").agg(F.max("no_data").alias("partial"))
+    latest = coverage.where("timeline = 'latest'")
+    times = latest.groupBy("grid_id", "valid_time").agg(F.max("no_data").alias("partial"))
     steps = times.withColumn("step", F.row_number().over(Window.partitionBy("grid_id").orderBy("valid_time")) - 1)
-    first = steps.groupBy("grid_id").agg(F.expr("min(struct(partial, step, valid_time)) AS first"), F.count("*").alias("steps"))
+    first = steps.groupBy("grid_id").agg(
+        F.expr("min(struct(partial, step, valid_time)) AS first"), F.count("*").alias("steps")
+    )
     return first.selectExpr(
         "grid_id", "first.step", "first.valid_time", "NOT first.partial AS complete", "int(steps) AS step_count"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.operators.cells import CELL_KEY
+from isopleth.operators.cells import repeated_cells
 from isopleth.operators.lattice import grid_geometry, raster_mib
 from isopleth.scratch import materialize
 
@@ -14,7 +14,7 @@ RULES = {
     "bad_time": ("bad_times > 0", "has missing or invalid timestamps"),
     "bad_latitude": ("bad_latitudes > 0", "has latitudes that Web Mercator can't show"),
     "bad_longitude": ("bad_longitudes > 0", "has longitudes outside [-180, 360)"),
-    "duplicate": ("most_copies > 1", "has duplicate cells; select one cycle and member first"),
+    "duplicate": ("repeated_cells > 0", "has duplicate cells; select one cycle and member first"),
     "irregular": ("projectable IS NULL", "is not regularly spaced on both axes"),
     "antimeridian": ("west < -180 OR east > 180", "crosses the antimeridian; crop or split it"),
     "mercator_limit": ("NOT projectable", "has cell edges beyond the Web Mercator limit"),
@@ -44,11 +44,15 @@ class GridError(ValueError):
 
 
 def profile_grids(cells: DataFrame, budget_mib: float = DEFAULT_BUDGET_MIB) -> DataFrame:
-    """One row per grid: its tallies, ``frames``, ``grid_geometry`` and ``status``, the first rule broken or ``ok``."""
-    per_cell = cells.groupBy(*CELL_KEY).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _TALLIES.items()))
-    tallies = per_cell.groupBy("grid_id").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in _TALLIES),
-        F.max("row_count").alias("most_copies"),
+    """One row per grid: its tallies, ``frames``, ``grid_geometry``, and the first rule broken as ``status``.
+
+    Only the search for duplicates shuffles a row per cell, and it carries nothing but the cell's key.
+    """
+    kinds = cells.groupBy("grid_id", "valid_time", "latitude_ok", "longitude_ok", "value_state").count()
+    findings = kinds.unionByName(repeated_cells(cells).select("grid_id", "copies"), allowMissingColumns=True)
+    tallies = findings.groupBy("grid_id").agg(
+        *(F.expr(f"sum(if({test}, count, 0)) AS {name}") for name, test in _TALLIES.items()),
+        F.count("copies").alias("repeated_cells"),
         F.count_distinct("valid_time").alias("frames"),
     )
     first_broken = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, (broken, _) in RULES.items())

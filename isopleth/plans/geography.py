@@ -12,9 +12,9 @@ from isopleth.geometry.planar import PIECE_KEY, edge_table, path_table, polygon_
 from isopleth.geometry.relations import within
 from isopleth.geometry.simplify import simplify_paths
 from isopleth.jobs.boundaries import REGION_TOLERANCE_METRES, SMALLEST_AREA, build_europe, build_us, outside_us_box
-from isopleth.operators.cells import normalize
-from isopleth.operators.masking import cells_in_shapes, locate_places, rows_in_footprint, summarise_areas
+from isopleth.operators import masking
 from isopleth.plans.forecasts import FIELD_COLUMNS, forecast_view
+from isopleth.plans.inputs import read_timeless_cells
 from isopleth.regions import LAND
 from isopleth.scratch import materialize, new_folder
 from isopleth.session import run_together
@@ -114,37 +114,37 @@ def contained_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named places inside the US footprint, projected for the map."""
-    return locate_places(_features(spark, data_dir), Footprints(_shapes(spark, data_dir), ["us48"]))
+    return masking.locate_places(_features(spark, data_dir), Footprints(_shapes(spark, data_dir), ["us48"]))
 
 
 def point_in_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows whose grid point lies within the US outline."""
     rows = read_table(spark, data_dir, HOURLY.table).select(*FIELD_COLUMNS)
-    return rows_in_footprint(rows, _shapes(spark, data_dir), "us48")
+    return masking.ensemble_in_footprint(rows, _shapes(spark, data_dir), "us48")
 
 
 def footprint_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows that lie both in a European country and in the window of western Europe."""
     rows = read_table(spark, data_dir, HOURLY.table).select(*FIELD_COLUMNS)
-    return rows_in_footprint(rows, _shapes(spark, data_dir), "euro")
+    return masking.ensemble_in_footprint(rows, _shapes(spark, data_dir), "euro")
 
 
 def footprint_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid rows that lie on land and not in a lake."""
-    return rows_in_footprint(read_table(spark, data_dir, "grid_cells"), _shapes(spark, data_dir), LAND, "lat", "lon")
+    rows = read_table(spark, data_dir, "grid_cells")
+    return masking.rows_in_footprint(rows, _shapes(spark, data_dir), LAND, "lat", "lon")
 
 
 def footprint_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid cells that lie in any contiguous state or European country."""
-    cells = normalize(read_table(spark, data_dir, "grid_cells"), "reading")
-    return cells_in_shapes(cells, preset_index(_shapes(spark, data_dir)))
+    return masking.cells_in_shapes(read_timeless_cells(spark, data_dir), preset_index(_shapes(spark, data_dir)))
 
 
 def area_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best available forecast summarised for each state and country at each valid time."""
     shapes = _shapes(spark, data_dir)
     view, index = run_together(spark, lambda: forecast_view(spark, data_dir), lambda: preset_index(shapes))
-    return summarise_areas(view, shapes, index)
+    return masking.summarise_areas(view, shapes, index)
 
 
 def europe_boundary_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isopleth.operators import lattice
-from isopleth.operators.cells import CELL_KEY, ON_THE_MAP, grid_units, normalize, repeated_cells
+from isopleth.operators.cells import CELL_KEY, ON_THE_MAP, grid_units, repeated_cells
 from isopleth.operators.crop import crop
 from isopleth.operators.lookup import in_all_units
 from isopleth.operators.raster import dense_lattice, mercator_frames
 from isopleth.operators.timelines import frames_of, ticks
 from isopleth.operators.validation import raster_sizes, sound_grids, validate
-from isopleth.plans.inputs import read_cells
+from isopleth.plans.inputs import read_cells, read_timeless_cells
 from isopleth.regions import WINDOWS, Box
 from isopleth.sources.tables import read_table
 
@@ -53,18 +53,18 @@ def convert_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def axis_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spacing of each grid's axes, and whether they are even without gaps."""
-    return lattice.even_spacing(lattice.axis_coordinates(_coordinates(spark, data_dir)))
+    return lattice.even_spacing(lattice.axis_coordinates(read_timeless_cells(spark, data_dir)))
 
 
 def axis_lattice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every coordinate on its axis's lattice, which may have gaps between tiles."""
-    return lattice.lattice_positions(lattice.axis_coordinates(_coordinates(spark, data_dir)))
+    return lattice.lattice_positions(lattice.axis_coordinates(read_timeless_cells(spark, data_dir)))
 
 
 def grid_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outer cell edges of each regular grid in degrees and, if it can be projected, in Mercator metres."""
     metres = (f"if(projectable, {edge}, NULL) AS {edge}" for edge in ("y_south", "y_north", "x_west", "x_east"))
-    geometry = lattice.grid_geometry(_coordinates(spark, data_dir))
+    geometry = lattice.grid_geometry(read_timeless_cells(spark, data_dir))
     return geometry.selectExpr("grid_id", *Box._fields, "projectable", *metres)
 
 
@@ -83,8 +83,3 @@ def mercator_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound grid resampled to rows that are evenly spaced on the map."""
     cells = read_cells(spark, data_dir)
     return mercator_frames(cells, sound_grids(cells))
-
-
-def _coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells for queries that parse no text, and so gain nothing from spreading a small table."""
-    return normalize(read_table(spark, data_dir, "grid_cells"), "reading")

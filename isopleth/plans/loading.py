@@ -11,13 +11,15 @@ from isopleth.functions.coordinates import signed_longitude
 from isopleth.functions.objects import checksum, is_file_of, is_forecast_file
 from isopleth.functions.times import forecast_time
 from isopleth.functions.units import CELSIUS, KELVIN, convert
-from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset
+from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset, refused_files
 from isopleth.operators.lake_state import OBJECT_KEY, current_objects, reconcile
 from isopleth.operators.selection import CYCLE, MEMBER, VALID, best_rows
 from isopleth.plans.inputs import published_lake, warehouse_with
 from isopleth.regions import STORED_REGIONS
 from isopleth.scratch import new_folder
+from isopleth.sources.lake import Lake
 from isopleth.sources.tables import read_table
+from isopleth.sources.warehouse import Warehouse
 from isopleth.streaming.ingest import start_ingest
 from isopleth.streaming.monitors import ARRIVAL_TABLE, start_arrival_status
 from isopleth.streaming.runner import replay
@@ -42,6 +44,12 @@ def changed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.selectExpr("source_uri", "region", "db_path", "checksum", "ledger_checksum", reason)
 
 
+def unloadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly and seasonal files that a load would refuse, with the reason, so that they can be fetched again."""
+    lake = published_lake(spark, data_dir)
+    return refused_files(lake, HOURLY).union(refused_files(lake, SEASONAL))
+
+
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake, the hourly ledger and the hourly table side by side, to show stale, unrecorded and orphaned loads."""
     writes = read_table(spark, data_dir, "lake_writes").where(is_file_of(HOURLY, "object_key"))
@@ -74,10 +82,11 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             raise InterruptedError("Stopped for the recovery drill.")
 
     warehouse = warehouse_with(spark, data_dir, HOURLY.table, HOURLY.ledger)
-    load = partial(load_dataset, published_lake(spark, data_dir), warehouse, HOURLY, "europe")
+    lake = published_lake(spark, data_dir)
     with suppress(InterruptedError):
-        load(min_commits=2, on_rows_written=stop_in_last_part)
-    load()
+        load_dataset(lake, warehouse, HOURLY, "europe", min_commits=2, on_rows_written=stop_in_last_part)
+    lake, warehouse = Lake(spark, lake.root), Warehouse(spark, warehouse.database, warehouse.location)
+    load_dataset(lake, warehouse, HOURLY, "europe")
 
     before = read_table(spark, data_dir, HOURLY.ledger).withColumnRenamed("checksum", "earlier")
     sizes = warehouse.read(HOURLY.table).groupBy("db_path").count()

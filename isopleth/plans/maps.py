@@ -21,7 +21,7 @@ from isopleth.operators.requests import (
 from isopleth.operators.timelines import footprint_coverage, frames_of, opening_step, timelines
 from isopleth.operators.validation import sound_grids
 from isopleth.plans.forecasts import forecast_view
-from isopleth.plans.inputs import read_cells
+from isopleth.plans.inputs import read_cells, read_timeless_cells
 from isopleth.regions import STORED_REGIONS
 from isopleth.scratch import as_lookup, materialize, new_folder
 from isopleth.session import run_together
@@ -126,7 +126,7 @@ def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     known = resolve_requests(_requests(spark, data_dir)).where("known")
-    return with_value_ranges(known, read_cells(spark, data_dir), Footprints(_shapes(spark, data_dir)))
+    return with_value_ranges(known, read_timeless_cells(spark, data_dir), Footprints(_shapes(spark, data_dir)))
 
 
 def _coverage(spark: SparkSession, data_dir: str) -> DataFrame:

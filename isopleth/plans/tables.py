@@ -63,7 +63,8 @@ def list_drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that are left, with their sizes, after one refused and one accepted request to drop some."""
     warehouse = warehouse_with(spark, data_dir)
     names = (HOURLY.table, HOURLY.ledger, SEASONAL.table, SEASONAL.ledger)
-    run_together(spark, *(partial(warehouse.replace, name, read_table(spark, data_dir, name)) for name in names))
+    store = partial(warehouse.replace, partitioned=False)
+    run_together(spark, *(partial(store, name, read_table(spark, data_dir, name)) for name in names))
     view = f"{warehouse.database}_cycles"
     warehouse.read(HOURLY.table).select(*CYCLE).distinct().createTempView(view)
     try:
@@ -79,4 +80,4 @@ def frame_interchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per region, cycle and member, handed out as a pandas frame and taken back unchanged."""
     members = read_table(spark, data_dir, HOURLY.table).groupBy("region", *CYCLE, MEMBER)
     summary = members.agg(F.count("*").alias("row_count"), F.max(finite_or_null("value")).alias("max_value"))
-    return from_local(spark, to_local(summary, "pandas"))
+    return from_local(to_local(summary, "pandas"), spark)

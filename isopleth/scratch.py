@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +17,14 @@ DEFAULT_BROADCAST_BYTES = 8 * 2**20
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, so that Python tasks resolve it to the same place as Spark does."""
-    filesystem, resolved = _hadoop_path(spark, path)
+    filesystem, resolved = _hadoop_path(spark.sparkContext, path)
     return filesystem.makeQualified(resolved).toString()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared checkpoint folder. It lives as long as the application."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return f"{_run_folder(spark, shared)}/{label}-{uuid4().hex[:12]}"
+    return f"{_run_folder(spark.sparkContext, shared)}/{label}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -41,7 +42,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(rows, folder)
     finally:
-        filesystem, own_folder = _hadoop_path(rows.sparkSession, folder)
+        filesystem, own_folder = _hadoop_path(rows.sparkSession.sparkContext, folder)
         filesystem.delete(own_folder, True)
 
 
@@ -66,20 +67,19 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+def _hadoop_path(context: SparkContext, path: str):
+    resolved = context._jvm.org.apache.hadoop.fs.Path(str(path))
+    return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved
 
 
 @cache
-def _run_folder(spark: SparkSession, shared: str | None) -> str:
+def _run_folder(context: SparkContext, shared: str | None) -> str:
     """Make this application's own folder below ``shared``, and have that folder removed when it exits."""
     if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         shared = f"file:{tempfile.gettempdir()}"
-    folder = qualified(spark, f"{shared}/isopleth-{uuid4().hex}")
-    filesystem, resolved = _hadoop_path(spark, folder)
-    filesystem.mkdirs(resolved)
-    filesystem.deleteOnExit(resolved)
-    return folder
+    filesystem, own_folder = _hadoop_path(context, f"{shared}/isopleth-{uuid4().hex}")
+    filesystem.mkdirs(own_folder)
+    filesystem.deleteOnExit(own_folder)
+    return filesystem.makeQualified(own_folder).toString()

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_STEPS_AT_ONCE = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, overridden by ``settings``."""
@@ -40,13 +42,16 @@ def split_hot_keys(spark: SparkSession) -> None:
 def fan_out(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Spread rows that each stand for a lot of work, such as a file or a raster row, over all cores.
 
-    Adaptive execution sizes tasks by their input bytes and would pack such rows into very few tasks.
+    Adaptive execution sizes tasks by their input bytes and would pack such rows into very few tasks. Rows that
+    are spread by ``keys`` are bulk data, and get as many partitions as the session asks for if that is more.
     """
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, at_least), *keys)
+    spark = rows.sparkSession
+    asked_for = int(spark.conf.get("spark.sql.shuffle.partitions", "1")) if keys else 1
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, asked_for, at_least), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MOST_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -27,7 +27,7 @@ def write_export(
 ) -> None:
     """Publish ``parts`` under their names as the export in ``folder``."""
     spark = next(iter(parts.values())).sparkSession
-    folder = qualified(spark, str(folder))
+    folder = qualified(spark, folder)
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     run_together(spark, *(partial(write, rows, f"{folder}/{version}/{name}") for name, rows in parts.items()))
     files.replace_file(f"{folder}/{POINTER}", [version.encode()])
@@ -35,7 +35,7 @@ def write_export(
 
 def export_path(spark: SparkSession, folder: str, part: str) -> str:
     """Where a part of the current export in ``folder`` lies."""
-    folder = qualified(spark, str(folder))
+    folder = qualified(spark, folder)
     if not files.is_file(f"{folder}/{POINTER}"):
         raise FileNotFoundError(f"No export has been published in {folder}.")
     path = f"{folder}/{b''.join(files.read_blocks(f'{folder}/{POINTER}')).decode()}/{part}"

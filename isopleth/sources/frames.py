@@ -6,6 +6,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from isopleth.scratch import materialized
+
 # A pandas DataFrame, an Arrow Table, or anything with a ``to_arrow`` method such as a Polars DataFrame.
 LocalFrame = Any
 
@@ -20,15 +22,16 @@ def to_local(rows: DataFrame, frame_format: str = "pandas", max_rows: int = MAX_
     """
     if frame_format not in FORMATS:
         raise ValueError(f"Unknown frame format {frame_format!r}; choose from {', '.join(FORMATS)}.")
-    table = rows.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        raise ValueError(f"The result has more than {max_rows} rows. Aggregate it first, or write it to a table.")
+    with materialized(rows, "handover") as stored:
+        if stored.count() > max_rows:
+            raise ValueError(f"The result has more than {max_rows} rows. Aggregate it first, or write it to a table.")
+        table = stored.toArrow()
     if frame_format == "polars":
         return _polars().from_arrow(table)
     return table.to_pandas(types_mapper=pd.ArrowDtype) if frame_format == "pandas" else table
 
 
-def from_local(spark: SparkSession, frame: DataFrame | LocalFrame) -> DataFrame:
+def from_local(frame: DataFrame | LocalFrame, spark: SparkSession | None = None) -> DataFrame:
     """Accept a Spark DataFrame or a local frame. A pandas index is not data and is left out."""
     if isinstance(frame, DataFrame):
         return frame
@@ -38,7 +41,7 @@ def from_local(spark: SparkSession, frame: DataFrame | LocalFrame) -> DataFrame:
         frame = frame.to_arrow()
     if not isinstance(frame, pa.Table):
         raise TypeError(f"Expected a Spark, pandas, Arrow or Polars frame, not {type(frame).__name__}.")
-    return spark.createDataFrame(frame)
+    return (spark or SparkSession.active()).createDataFrame(frame)
 
 
 def _polars():

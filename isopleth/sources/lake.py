@@ -12,11 +12,13 @@ import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from isopleth.datasets import DATASETS, Dataset, find_dataset
 from isopleth.functions.objects import is_forecast_file, segment_value
@@ -27,8 +29,9 @@ from isopleth.sources import files
 _LISTING = pa.schema(
     {"bucket": pa.string(), "object_key": pa.string(), "size_bytes": pa.int64(), "file_uri": pa.string()}
 )
-_LISTING_DDL = "bucket string, object_key string, size_bytes bigint, file_uri string"
-_FOLDERS_PER_CORE = 4
+_SUBTREES = pa.schema({"folder": pa.string(), "recursive": pa.bool_()})
+_SUBTREES_PER_BUCKET = 16
+_BATCH_ROWS = 10_000
 
 _UNSAFE = re.compile(r"^[._]|[%:/\\\x00-\x1f]")
 _EXTENSION_DOT = re.compile(r"\.(?=[A-Za-z])")
@@ -39,7 +42,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = qualified(spark, str(root)).rstrip("/")
+        self.root = qualified(spark, root).rstrip("/")
 
     def objects(self, *prefixes: str, bucket: str | None = None) -> DataFrame:
         """List ``bucket``, ``object_key``, ``size_bytes`` and ``file_uri``, below the prefixes if any are given.
@@ -52,8 +55,9 @@ class Lake:
         if prefixes:
             below = ["/".join(map(_folder_name, prefix.rstrip("/").split("/"))) for prefix in prefixes]
             tops = [f"{top}/{path}" for top in tops for path in below]
-        folders = self.spark.createDataFrame(self._listing_work(tops))
-        return fan_out(folders.mapInArrow(partial(_list_folders, self.root), _LISTING_DDL))
+        folders = self.spark.createDataFrame(pa.table({"folder": pa.array(tops, pa.string())}))
+        subtrees = fan_out(_flat_map(folders, partial(_subtrees, self.root), _SUBTREES))
+        return fan_out(_flat_map(subtrees, partial(_objects_in, self.root), _LISTING))
 
     def inventory(self, *datasets: str | Dataset, bucket: str | None = None) -> DataFrame:
         """Describe every object of the given datasets, or of all, by its key alone, without opening it."""
@@ -89,16 +93,6 @@ class Lake:
         """Delete each row's ``bucket`` and ``object_key``. An absent object is no error."""
         self.put(fan_out(objects.select("bucket", "object_key", F.lit(None).cast("binary").alias("content"))))
 
-    def _listing_work(self, folders: list[str]) -> pa.Table:
-        """Descend from ``folders`` until there are enough subtrees to keep every core listing."""
-        wanted = _FOLDERS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        opened: list[str] = []
-        while 0 < len(folders) < wanted:
-            opened += folders
-            folders = [f"{folder}/{name}" for folder in folders for name in _subfolders(f"{self.root}/{folder}")]
-        recursive = pa.array([False] * len(opened) + [True] * len(folders), pa.bool_())
-        return pa.table({"folder": pa.array(opened + folders, pa.string()), "recursive": recursive})
-
 
 def file_checksum(file_uri: str = "file_uri") -> Column:
     """The SHA-256 of a listed file, read in blocks."""
@@ -156,10 +150,34 @@ def _subfolders(uri: str) -> list[str]:
     return [name for name, size in files.list_folder(uri) if size is None and not _is_hidden(name)]
 
 
-def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for work in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist(list(_objects_in(root, **work)), _LISTING)
+def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: pa.Schema) -> DataFrame:
+    """Call ``expand`` with each row's fields on the executors, and gather the rows that it yields."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (result for batch in batches for row in batch.to_pylist() for result in expand(**row))
+        while part := list(islice(found, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(part, schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` with each row's fields on the executors. A retried task repeats it, so it must be idempotent."""
+
+    def act(**row) -> list[dict]:
+        action(**row)
+        return []
+
+    _flat_map(rows, act, pa.schema({"done": pa.bool_()})).write.format("noop").mode("append").save()
+
+
+def _subtrees(root: str, folder: str) -> Iterator[dict]:
+    """Descend until the tree fans out, usually at the date folders, so that no task lists a whole bucket."""
+    level = [folder]
+    while 0 < len(level) < _SUBTREES_PER_BUCKET:
+        yield from ({"folder": opened, "recursive": False} for opened in level)
+        level = [f"{opened}/{name}" for opened in level for name in _subfolders(f"{root}/{opened}")]
+    yield from ({"folder": subtree, "recursive": True} for subtree in level)
 
 
 def _objects_in(root: str, folder: str, recursive: bool) -> Iterator[dict]:
@@ -188,18 +206,6 @@ def _copy(root: str, bucket: str, object_key: str, file_uri: str) -> None:
     _store(_object_uri(root, bucket, object_key), files.read_blocks(file_uri))
 
 
-def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
-    """Call ``action`` with each row's fields on the executors. A retried task repeats it, so it must be idempotent."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(**row)
-            yield pa.record_batch({"done": [batch.num_rows]})
-
-    rows.mapInArrow(run, "done bigint").write.format("noop").mode("append").save()
-
-
 def _sha256(uri: str) -> str:
     digest = hashlib.sha256()
     for block in files.read_blocks(uri):

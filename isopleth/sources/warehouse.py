@@ -8,7 +8,10 @@ Forecast tables are partitioned by the bucket and run date of the file that a ro
 rewrites only the days that it touches, and all rows of one object change in a single step.
 """
 
+import atexit
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from isopleth.functions import quoted
 from isopleth.scratch import new_folder, qualified
+from isopleth.session import run_together
 from isopleth.sources import files
 from isopleth.sources.frames import LocalFrame, from_local
 from isopleth.sources.tables import schema_text
@@ -25,11 +29,14 @@ PARTITION = "source_day"
 LINEAGE = ("db_path", "source_uri")
 
 Parameters = Sequence[Any] | Mapping[str, Any] | None
+Edit = Callable[[DataFrame], DataFrame]
 
 _MATCHES = "_matches"
 _SUCCESSOR = "__next"
 _ATTACHED = "isopleth.attached"
 
+_switching_database = threading.Lock()
+
 
 class UnknownTableError(ValueError):
     """A request names a table that the database does not have."""
@@ -42,20 +49,33 @@ def partition_of(path: Column) -> Column:
     return F.coalesce(F.concat(day, F.lit("_"), bucket), F.lit("none"))
 
 
+def grouped_by_partition(rows: DataFrame) -> DataFrame:
+    """Prepare new forecast rows for writing: a small partition gets one file, and a hot one is split among tasks."""
+    return rows.withColumn(PARTITION, _row_partition()).hint("rebalance", PARTITION).drop(PARTITION)
+
+
 class Warehouse:
     """One database, whose files lie below ``location``."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
-        self.location = qualified(spark, str(location))
+        self.location = qualified(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(self.location)}")
         self._finish_interrupted_swaps()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty database in the shared scratch folder."""
-        return cls(spark, f"isopleth_{uuid4().hex[:12]}", new_folder(spark, "warehouse"))
+        """An empty database in the shared scratch folder. Like that folder, it ends with the application."""
+        own_database = f"isopleth_{uuid4().hex[:12]}"
+
+        def drop() -> None:
+            if spark.sparkContext._jsc is not None:
+                spark.sql(f"DROP DATABASE IF EXISTS {own_database} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop)
+        return cls(spark, own_database, new_folder(spark, "warehouse"))
 
     def tables(self) -> list[str]:
         """The names of the permanent tables, in ascending order."""
@@ -77,12 +97,14 @@ class Warehouse:
 
     def query(self, sql: str, parameters: Parameters = None) -> DataFrame:
         """Run SQL on this database. ``?`` or ``:name`` markers are bound to ``parameters`` as values."""
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(sql, dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ()))
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
+        with _switching_database:
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(sql, bound)
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)
 
     def live_folders(self, name: str) -> set[str]:
         """The folders that hold a table's current files. Its other folders are earlier versions."""
@@ -91,11 +113,13 @@ class Warehouse:
         return {self._details(name, _spec(value))["Location"] for value in self._partitions(name)}
 
     def attach(self, name: str, path: str) -> None:
-        """Register existing Parquet as a table without copying it. Its first edit brings it into the warehouse."""
+        """Register existing Parquet as a table. Its files are only read: the first edit makes a copy."""
         self.spark.sql(
-            f"CREATE TABLE {self._full(name)} USING parquet LOCATION {_literal(qualified(self.spark, str(path)))} "
+            f"CREATE TABLE {self._full(name)} USING parquet LOCATION {_literal(qualified(self.spark, path))} "
             f"TBLPROPERTIES ('{_ATTACHED}' = 'true')"
         )
+        if "Partition Provider" in self._details(name):
+            self.spark.catalog.recoverPartitions(self._full(name))
 
     def ensure_table(self, name: str, columns: Mapping[str, str]) -> None:
         """Create a table with ``columns``, or add those that it lacks. Old rows read as null there."""
@@ -108,47 +132,51 @@ class Warehouse:
         if missing := {column: kind for column, kind in columns.items() if column not in present}:
             self.spark.sql(f"ALTER TABLE {self._full(name)} ADD COLUMNS ({schema_text(missing)})")
 
-    def replace(self, name: str, rows: DataFrame | LocalFrame) -> None:
-        """Create a table from ``rows``, or replace its content and layout whole."""
-        self._refuse_managed(name)
-        rows = from_local(self.spark, rows)
-        folder = self._new_version(name)
-        partitioned = _holds_forecasts(rows.columns)
-        if partitioned:
-            _by_partition(rows).write.partitionBy(PARTITION).parquet(folder)
-        else:
-            rows.write.parquet(folder)
-            if self.exists(name) and self._stored(name).dtypes == rows.dtypes and not self._is_attached(name):
-                self.spark.sql(f"ALTER TABLE {self._full(name)} SET LOCATION {_literal(folder)}")
-                return
-        layout = ", ".join(f"{quoted(column)} {kind}" for column, kind in rows.dtypes)
+    def replace(self, name: str, rows: DataFrame | LocalFrame, partitioned: bool | None = None) -> None:
+        """Create a table from ``rows``, or replace its content and layout whole.
+
+        Forecast rows are ``partitioned`` unless that is turned off.
+        """
+        rows = from_local(rows, self.spark)
+        partitioned = _holds_forecasts(rows.columns) if partitioned is None else partitioned
+        in_place = self._is_own(name) and not partitioned and self._stored(name).dtypes == rows.dtypes
+        folder = self._write(name, rows, partitioned)
+        if in_place:
+            self.spark.sql(f"ALTER TABLE {self._full(name)} SET LOCATION {_literal(folder)}")
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {self._full(name + _SUCCESSOR)}")
-        self._create(name + _SUCCESSOR, layout, folder, partitioned)
+        self._create(name + _SUCCESSOR, rows.schema.toNullable().toDDL(), folder, partitioned)
         self._promote(name)
 
     def append(self, name: str, rows: DataFrame | LocalFrame) -> None:
         """Add rows, matching columns by name. Omitted columns are null; an unknown one refuses the whole call."""
         stored = self.read(name)
-        rows = _conform(from_local(self.spark, rows), stored)
-        if self._is_attached(name):
-            self.replace(name, stored.unionByName(rows))
-        else:
-            (_by_partition(rows) if self._is_partitioned(name) else rows).write.insertInto(self._full(name))
+        rows = _conform(from_local(rows, self.spark), stored)
+        if not self._is_own(name):
+            self.replace(name, stored, partitioned=False)
+        elif self._is_partitioned(name):
+            rows = grouped_by_partition(rows).withColumn(PARTITION, _row_partition())
+        rows.write.insertInto(self._full(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows to a table of one row per key, replacing those with the same ``keys``."""
         stored = self.read(name)
         self.replace(name, stored.join(rows, list(keys), "left_anti").select(stored.columns).unionByName(rows))
 
-    def rewrite(self, name: str, paths: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that can hold the lineage ``paths`` (one column) with ``edit`` of their rows."""
-        touched = paths.select(partition_of(F.col(paths.columns[0])).alias(PARTITION))
-        self._rewrite(name, self._stored(name), touched, edit)
+    def rewrite(self, name: str, partitions: Iterable[str], edit: Edit) -> None:
+        """Replace the rows of some ``partitions`` of a forecast table with ``edit`` of them, which must stay there.
+
+        A table that is not partitioned yet is edited whole, this once, and comes out partitioned.
+        """
+        if self._is_partitioned(name):
+            self._rewrite_partitions(name, self._stored(name), set(partitions), edit)
+        else:
+            self.replace(name, edit(self.read(name)), partitioned=True)
 
     def delete_where(self, name: str, condition: str | Column, parameters: Parameters = None) -> None:
         """Delete the rows for which ``condition`` is true. Rows for which it is unknown stay."""
         marked = self._marked(name, condition, parameters)
-        self._rewrite(name, marked, marked.where(_MATCHES), lambda rows: rows.where(f"{_MATCHES} IS NOT TRUE"))
+        self._rewrite_marked(name, marked, lambda rows: rows.where(f"{_MATCHES} IS NOT TRUE").drop(_MATCHES))
 
     def update_where(
         self, name: str, assignments: Mapping[str, Any], condition: str | Column, parameters: Parameters = None
@@ -158,18 +186,22 @@ class Warehouse:
             raise ValueError("An update needs at least one assignment.")
         stored = self.read(name)
         _refuse_unknown(assignments, stored)
-        values = {column.lower(): value for column, value in assignments.items()}
+        values = {column.lower(): F.lit(value) for column, value in assignments.items()}
         changes = {
-            column: F.when(F.col(_MATCHES), F.lit(values[column.lower()]).cast(kind)).otherwise(F.col(quoted(column)))
+            column: F.when(F.col(_MATCHES), values[column.lower()].cast(kind)).otherwise(F.col(quoted(column)))
             for column, kind in stored.dtypes
             if column.lower() in values
         }
+
+        def assign(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(changes).drop(_MATCHES)
+
         marked = self._marked(name, condition, parameters)
-        matching = marked.where(_MATCHES)
-        if values.keys() & set(LINEAGE) and self._changes_partition(matching.withColumns(changes)):
-            self.replace(name, marked.withColumns(changes).drop(_MATCHES, PARTITION))
+        if values.keys() & set(LINEAGE) and _any_misplaced(assign(marked.where(_MATCHES))):
+            # Moving rows between partitions takes more than one switch, so only a whole swap does it safely.
+            self.replace(name, assign(marked).drop(PARTITION))
         else:
-            self._rewrite(name, marked, matching, lambda rows: rows.withColumns(changes))
+            self._rewrite_marked(name, marked, assign)
 
     def drop_tables(self, names: Iterable[str] = ()) -> list[str]:
         """Drop the named tables, or none of them if any is unknown, and list those that remain."""
@@ -177,47 +209,55 @@ class Warehouse:
         if unknown := sorted(chosen.difference(known)):
             raise UnknownTableError(f"Nothing was dropped: no such tables as {unknown}.")
         for name in chosen:
-            self._refuse_managed(name)
+            _refuse_managed(name, self._details(name))
         for name in chosen:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._full(name + _SUCCESSOR)}")
             self.spark.sql(f"DROP TABLE {self._full(name)}")
         return [name for name in known if name not in chosen]
 
-    def _rewrite(self, name: str, rows: DataFrame, touched: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        if PARTITION not in rows.columns:
-            if not touched.isEmpty():
-                self.replace(name, edit(rows).drop(_MATCHES))
-            return
-        values = {row[0] for row in touched.select(PARTITION).distinct().collect()}
-        if not values:
-            return
+    def _write(self, name: str, rows: DataFrame, partitioned: bool) -> str:
+        """Write rows to a new folder of the table. They are not shuffled: stored rows are grouped by file already."""
         folder = self._new_version(name)
-        edited = edit(rows.where(f"{PARTITION} IN ({', '.join(map(_literal, values))})").drop(PARTITION))
-        _by_partition(edited.drop(_MATCHES)).write.partitionBy(PARTITION).parquet(folder)
-        self._switch_partitions(name, values, folder)
+        if partitioned:
+            rows.withColumn(PARTITION, _row_partition()).write.partitionBy(PARTITION).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        return folder
+
+    def _rewrite_marked(self, name: str, marked: DataFrame, edit: Edit) -> None:
+        matching = marked.where(_MATCHES)
+        if PARTITION in marked.columns:
+            touched = {row[PARTITION] for row in matching.select(PARTITION).distinct().collect()}
+            self._rewrite_partitions(name, marked, touched, edit)
+        elif not matching.isEmpty():
+            self.replace(name, edit(marked), partitioned=False)
+
+    def _rewrite_partitions(self, name: str, rows: DataFrame, values: set[str], edit: Edit) -> None:
+        if values:
+            chosen = rows.where(f"{PARTITION} IN ({', '.join(map(_literal, values))})").drop(PARTITION)
+            self._switch_partitions(name, values, self._write(name, edit(chosen), partitioned=True))
 
     def _switch_partitions(self, name: str, values: set[str], folder: str) -> None:
+        """An emptied partition gets an empty folder. Were it dropped, a later append would find its old files."""
         written = {entry.split("=")[1] for entry, size in files.list_folder(folder) if size is None}
+        if strays := sorted(written - values):
+            raise ValueError(f"The edit put rows into partitions that it had not read: {strays}.")
         known = self._partitions(name)
-        place = {value: f"LOCATION {_literal(f'{folder}/{PARTITION}={value}')}" for value in written}
-        alter = f"ALTER TABLE {self._full(name)}"
-        if added := written - known:
-            self.spark.sql(f"{alter} ADD {' '.join(f'{_spec(value)} {place[value]}' for value in added)}")
-        for value in written & known:
-            self.spark.sql(f"{alter} {_spec(value)} SET {place[value]}")
-        if emptied := (values & known) - written:
-            self.spark.sql(f"{alter} DROP {', '.join(_spec(value) for value in emptied)}")
+        place = {value: f"{folder}/{PARTITION}={value}" for value in values}
+
+        def switch(value: str) -> None:
+            files.make_folder(place[value])
+            self.spark.sql(f"ALTER TABLE {self._full(name)} {_spec(value)} SET LOCATION {_literal(place[value])}")
+
+        if added := [f"{_spec(value)} LOCATION {_literal(place[value])}" for value in written - known]:
+            self.spark.sql(f"ALTER TABLE {self._full(name)} ADD {' '.join(added)}")
+        run_together(self.spark, *(partial(switch, value) for value in values & known))
 
     def _marked(self, name: str, condition: str | Column, parameters: Parameters) -> DataFrame:
         if isinstance(condition, Column):
             return self._stored(name).withColumn(_MATCHES, condition)
         return self.query(f"SELECT *, ({condition}\n) AS {_MATCHES} FROM {self._full(name)}", parameters)
 
-    @staticmethod
-    def _changes_partition(rows: DataFrame) -> bool:
-        """Moving rows between partitions takes more than one switch, so only a whole-table swap does it safely."""
-        return PARTITION in rows.columns and not rows.where(F.col(PARTITION) != _row_partition()).isEmpty()
-
     def _create(self, name: str, layout: str, folder: str, partitioned: bool) -> None:
         partitioning = f"PARTITIONED BY ({PARTITION} string)" if partitioned else ""
         self.spark.sql(
@@ -248,13 +288,13 @@ class Warehouse:
     def _is_partitioned(self, name: str) -> bool:
         return PARTITION in self._stored(name).columns
 
-    def _is_attached(self, name: str) -> bool:
-        return _ATTACHED in self._details(name).get("Table Properties", "")
-
-    def _refuse_managed(self, name: str) -> None:
-        """Spark removes the files of a managed table along with its entry, and they are not ours to remove."""
-        if self.exists(name) and self._details(name)["Type"] != "EXTERNAL":
-            raise ValueError(f"{name!r} is not an external table; use Spark SQL to change or drop it.")
+    def _is_own(self, name: str) -> bool:
+        """Whether a table exists and keeps its files in the warehouse, unlike an attached one."""
+        if not self.exists(name):
+            return False
+        details = self._details(name)
+        _refuse_managed(name, details)
+        return _ATTACHED not in details.get("Table Properties", "")
 
     def _details(self, name: str, partition: str = "") -> dict[str, str]:
         """The catalog's description of a table, or of one partition, whose entries come first and win."""
@@ -294,9 +334,14 @@ def _row_partition() -> Column:
     return partition_of(F.coalesce(*LINEAGE))
 
 
-def _by_partition(rows: DataFrame) -> DataFrame:
-    """Group rows for writing. Rebalancing gives a small partition one file and splits a hot one among tasks."""
-    return rows.withColumn(PARTITION, _row_partition()).hint("rebalance", PARTITION)
+def _any_misplaced(rows: DataFrame) -> bool:
+    return PARTITION in rows.columns and not rows.where(F.col(PARTITION) != _row_partition()).isEmpty()
+
+
+def _refuse_managed(name: str, details: Mapping[str, str]) -> None:
+    """Spark removes the files of a managed table along with its entry, and they are not ours to remove."""
+    if details["Type"] != "EXTERNAL":
+        raise ValueError(f"{name!r} is not an external table; use Spark SQL to change or drop it.")
 
 
 def _refuse_unknown(columns: Iterable[str], table: DataFrame) -> None:

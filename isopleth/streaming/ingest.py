@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isopleth.datasets import Dataset, find_dataset
 from isopleth.functions.objects import checksum, is_file_of, key_problem, source_uri
-from isopleth.jobs.load import quarantine, record_checksums, replace_rows
+from isopleth.jobs.load import commit_loads, quarantine
 from isopleth.jobs.migrations import prepare_tables
 from isopleth.operators.decode import inspect_files
 from isopleth.operators.lake_state import WRITE_ORDER, new_or_changed, per_region
@@ -60,6 +60,4 @@ def _load_batch(warehouse: Warehouse, dataset: Dataset, regions: tuple[str, ...]
 
     current = warehouse.read(versions).join(uploads, list(VERSION_COLUMNS)).dropDuplicates(["source_uri"])
     with materialized(new_or_changed(per_region(current, regions), warehouse.read(dataset.ledger)), "loads") as loads:
-        if not loads.isEmpty():
-            replace_rows(warehouse, dataset, loads)
-            record_checksums(warehouse, dataset, loads)
+        commit_loads(warehouse, dataset, loads)

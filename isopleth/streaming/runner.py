@@ -1,9 +1,10 @@
 """Start streams that write to the warehouse, and replay a stored table through them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +29,8 @@ def start_upserts(
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply_once)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.start(checkpointLocation=str(checkpoint_dir))
+    with _few_state_partitions(updates.sparkSession):
+        return triggered.start(checkpointLocation=str(checkpoint_dir))
 
 
 def replay(rows: DataFrame, job: StreamJob, batches: int = 3) -> None:
@@ -44,3 +46,15 @@ def replay(rows: DataFrame, job: StreamJob, batches: int = 3) -> None:
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(1, ceil(written / batches))}
     stream = spark.readStream.schema(rows.schema).options(**options).parquet(f"{folder}/rows")
     job(stream, f"{folder}/progress").awaitTermination()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream commits one state store per shuffle partition in every batch, so it starts with at most one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -16,8 +16,8 @@ UNITS = {"f": "°F", "fahrenheit": "°F", "c": "°C", "celsius": "°C", "k": "K"
 
 def number(reading: str | None) -> float | None:
     text = (reading or "").strip(" \t\r\n")
-    fits = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text, re.I | re.A) and abs(float(text)) <= 3.4028234664e38
-    return float(np.float32(float(text))) if fits else None
+    is_decimal = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text, re.I | re.A)
+    return float(np.float32(float(text))) if is_decimal and abs(float(text)) <= 3.4028234664e38 else None
 
 
 def temperature_unit(label: str | None) -> str | None:

@@ -117,7 +117,8 @@ def lies_within(rings: list, union: list[np.ndarray]) -> bool:
         return np.sort(x1 + (y - y1) * (x2 - x1) / (y2 - y1)).reshape(-1, 2)
 
     def reach_box(sides: np.ndarray) -> np.ndarray:
-        return ((np.maximum(sides[:, :2], sides[:, 2:]) >= low) & (np.minimum(sides[:, :2], sides[:, 2:]) <= high)).all(1)
+        ends = sides.reshape(-1, 2, 2)
+        return ((ends.max(1) >= low) & (ends.min(1) <= high)).all(1)
 
     own = edges(rings)
     low, high = own[:, :2].min(0), own[:, :2].max(0)

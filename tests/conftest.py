@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from isopleth.session import build_session
+from isopleth.sources.lake import Lake
+from isopleth.sources.tables import read_table
 from isopleth.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -47,3 +49,13 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, tmp_path / "the lake")
+
+
+@pytest.fixture(scope="session")
+def shapes(spark, odd_dir):
+    return read_table(spark, odd_dir, "boundary_shapes")

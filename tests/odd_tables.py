@@ -173,7 +173,8 @@ def _forecast_tables(chance: random.Random) -> dict[str, list[tuple]]:
 
 def _grid_tables(chance: random.Random) -> dict[str, list[tuple]]:
     good_times = ["2026-03-01T03:00-05:00", " 03/01/2026 00:30\t", "2026-03-02", "2026-03-01 10:00:07.25Z"]
-    bad_times = ["tomorrow", None, "", "2026-02-30", "2026-03-01 24:00", "2026-03-01Z", "2026-3-1", "2026-03-01 00:00:60"]
+    bad_times = ["tomorrow", None, "", "2026-02-30", "2026-03-01 24:00", "2026-03-01Z", "2026-3-1"]
+    bad_times += ["2026-03-01 00:00:60"]
 
     def grid(lats=(34, 35, 36), lons=(254, 255, -104), times=good_times[:3], readings=(), units=("K",)) -> list[tuple]:
         cells = list(product(times, lats, lons))
@@ -232,7 +233,8 @@ def _grid_tables(chance: random.Random) -> dict[str, list[tuple]]:
         x = 6378137 * math.radians((longitude + 180) % 360 - 180 + chance.uniform(-0.9, 0.9))
         y = 6378137 * math.asinh(math.tan(math.radians(latitude + chance.uniform(-0.9, 0.9))))
         at = chance.choice([START + timedelta(hours=8)] * 5 + [START + timedelta(minutes=30), START, None])
-        where = chance.choice([(grid_id, at, x, y)] * 20 + [(None, at, x, None), (grid_id, at, NAN, y), (999, at, x, y)])
+        strays = [(None, at, x, None), (grid_id, at, NAN, y), (999, at, x, y)]
+        where = chance.choice([(grid_id, at, x, y)] * 20 + strays)
         probes.append((number, *where, chance.choice([None, "F", " °c", "kelvin", "knots"])))
     return {"grid_cells": cells, "map_requests": requests, "point_probes": probes}
 
@@ -242,14 +244,15 @@ def _geography_tables(chance: random.Random) -> dict[str, list[tuple]]:
         return {"type": "MultiPolygon", "coordinates": [each["coordinates"] for each in polygons]}
 
     ragged = [(16 + n / 50, 40 + (n % 2) / 1000) for n in range(51)]
+    west = ring((-110, 30), (-100, 30), (-100, 36), (-100, 42), (-110, 42))
     bay = ring((-100, 30), (-96, 30), (-95, 34), (-94, 30), (-90, 30), (-88, 42), (-100, 42), (-100, 36))
     states = [
-        ("01", "AA", polygon(ring((-110, 30), (-100, 30), (-100, 36), (-100, 42), (-110, 42)), box(-109, 38, -107, 40))),
+        ("01", "AA", polygon(west, box(-109, 38, -107, 40))),
         ("002", None, multi(polygon(bay[::-1], box(-93, 39, -91, 41)), polygon(box(-87, 31, -86, 32)))),
         ("56", "CC", polygon(box(-93, 39, -91, 41))),
         ("04", "DD", polygon(box(-102, 41, -97.5, 44))),
         ("05", "EE", None),
-        *((number, code, polygon(box(-120, 45, -118, 47))) for number, code in (("02", "AK"), ("72", "PR"), ("1x", "X"))),
+        *((*codes, polygon(box(-120, 45, -118, 47))) for codes in (("02", "AK"), ("72", "PR"), ("1x", "X"))),
     ]
     countries = [
         ("AAA", "Europe", polygon(ring((0, 40), (10, 40), (10, 50), (3, 53), (0, 50)), box(2, 42, 4, 44))),

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from isopleth.plans import cross_checks
+from isopleth.sources.lake import Lake
 
 
 @cache
@@ -56,6 +57,19 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: flo
     assert len(found) == len(wanted), f"left over: {found[len(wanted) :][:3]}, missing: {wanted[len(found) :][:3]}"
 
 
+def put(lake: Lake, objects: dict[str, bytes | None], bucket: str = "wx") -> None:
+    rows = [(bucket, key, content) for key, content in objects.items()]
+    lake.put(lake.spark.createDataFrame(rows, "bucket string, object_key string, content binary"))
+
+
+def contents(lake: Lake) -> dict[str, bytes]:
+    return {row.object_key: local(row.file_uri).read_bytes() for row in lake.objects().collect()}
+
+
+def local(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -222,7 +222,8 @@ def test_area_temperatures(spark, data_dir):
     names, expected = {shape["shape_id"]: shape["name"] for shape in table(data_dir, "boundary_shapes")}, []
     for (shape_id, time), covered in areas.items():
         means, latest = zip(*covered)
-        expected.append((shape_id, time, names[shape_id], len(means), fmean(means), min(means), max(means), all(latest)))
+        summary = (len(means), fmean(means), min(means), max(means), all(latest))
+        expected.append((shape_id, time, names[shape_id], *summary))
     assert_rows(geography.area_temperatures(spark, data_dir), expected)
 
 

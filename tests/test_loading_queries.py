@@ -31,6 +31,16 @@ def test_first_messages(spark, data_dir):
     assert_rows(loading.first_messages(spark, data_dir), decoded(data_dir, lake.HOURLY, 1))
 
 
+def test_unloadable_files(spark, data_dir):
+    expected = [
+        (name, bucket, key, len(content))
+        for (bucket, key), content in lake.objects(data_dir).items()
+        for name, prefix in (("hourly", lake.HOURLY), ("seasonal", lake.SEASONAL))
+        if lake.is_file(key, prefix) and not lake.is_loadable(key, content, prefix)
+    ]
+    assert_rows(loading.unloadable_files(spark, data_dir).drop("reason"), expected)
+
+
 def test_hourly_incremental_load(spark, data_dir):
     stored = table(data_dir, "hourly_forecasts")
     rows, _ = lake.load(lake.objects(data_dir), stored, hourly_ledger(data_dir), lake.HOURLY, BOTH)

@@ -72,7 +72,9 @@ def test_forecast_map_frames(spark, data_dir):
     for row in rows:
         time, (latitude, longitude) = row["valid_time"], row["point"]
         if row["value"] is not None and abs(row["value"]) < 3.4e38:
-            frames = [times.index(time)] + ([len(times) + mixed.index(time)] if time in mixed and row["is_latest"] else [])
+            frames = [times.index(time)]
+            if time in mixed and row["is_latest"]:
+                frames.append(len(times) + mixed.index(time))
             shown = (int(abs(longitudes - longitude).argmin()), float(np.float32(row["value"])), row["point"] in inside)
             for frame, pixel_row in product(frames, pixel_rows[abs(latitudes - latitude).argmin()]):
                 expected.append((frame, time, pixel_row, *shown))
@@ -167,7 +169,9 @@ def test_point_lookup(spark, data_dir):
         source, target = brute.temperature_unit(unit), brute.temperature_unit(probe["wanted_unit"])
         if value is None:
             return None, None
-        return (brute.convert(value, source, target, each.anomaly), target) if source and target else (value, unit or "")
+        if source and target:
+            return brute.convert(value, source, target, each.anomaly), target
+        return value, unit or ""
 
     expected = []
     for number, probe in enumerate(probes):
