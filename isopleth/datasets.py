@@ -30,7 +30,7 @@ SEASONAL_PREFIX = "met/source=archive/system=51/product=seasonal-monthly-mean/pa
 
 @dataclass(frozen=True)
 class Dataset:
-    """The files below one key prefix. Build one to load another parameter or forecast type.
+    """The files below one key prefix. Build one to load another forecast type or model.
 
     A ``monthly`` dataset stores no clocks, and takes each file's lead month from its key.
     """

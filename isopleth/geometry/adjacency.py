@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.geometry.components import LINKS_PER_TASK, with_component
-from isopleth.geometry.planar import EDGE, PATH_SCHEMA, PIECE_KEY, path_length, point, polygon_area
+from isopleth.geometry.planar import EDGE, PATH_SCHEMA, PIECE_KEY, bind, path_length, point, polygon_area
 from isopleth.scratch import materialize
 
 # Ids are stable because the table that gets them is stored at once.
@@ -82,7 +82,7 @@ def _own_edges() -> str:
     edges = """array_compact(flatten(transform(paths, ring -> zip_with(ring, slice(ring, 2, size(ring)), (a, b) ->
         CASE WHEN a < b THEN struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2)
              WHEN b < a THEN struct(b.x AS x1, b.y AS y1, a.x AS x2, a.y AS y2) END))))"""
-    return f"transform(array(sort_array({edges})), sorted -> filter(sorted, (e, i) -> i = 0 OR e != sorted[i - 1]))[0]"
+    return bind("sorted", f"sort_array({edges})", "filter(sorted, (edge, i) -> i = 0 OR edge != sorted[i - 1])")
 
 
 def _joints(pieces: DataFrame) -> DataFrame:

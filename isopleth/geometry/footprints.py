@@ -130,8 +130,11 @@ class Footprints:
             located = self.degrees_index.locate(points, x, y)
         else:
             located = self.metres_index.locate(points, mercator_x(x), mercator_y(y))
-        names = [F.when(_holds(name, latitude, longitude), name) for name in self.names]
-        return located.withColumn("inside", F.array_compact(F.array(*names))).drop("hits")
+        added, cut = "hit.role = 'add'", "hit.role = 'cut' AND hit.place = 1"
+        sources = f"array_except(filter(hits, hit -> {added}).source, filter(hits, hit -> {cut}).source)"
+        names = [F.when(_holds(name, latitude, longitude), name).otherwise("") for name in self.names]
+        sourced = located.selectExpr("* EXCEPT (hits)", f"{sources} AS inside")
+        return sourced.withColumn("inside", F.array_remove(F.array(*names), ""))
 
     def with_windows(self, polygons: DataFrame) -> DataFrame:
         """Project polygons and repeat them for each ``footprint`` that uses them, with its ``window`` in metres."""
@@ -167,8 +170,5 @@ def _window_in_metres(box: Box) -> Column:
 
 def _holds(name: str, latitude: str, longitude: str) -> Column:
     source, window = DEFINITIONS[name]
-    covered = F.expr(
-        f"""exists(hits, hit -> hit.source = '{source}' AND hit.role = 'add')
-        AND NOT exists(hits, hit -> hit.source = '{source}' AND hit.role = 'cut' AND hit.strict)"""
-    )
+    covered = F.array_contains("inside", source)
     return covered if window == MERCATOR_WORLD else covered & in_window(window, latitude, longitude)

@@ -11,11 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.geometry.planar import position, ring_edges
+from isopleth.geometry.planar import bind, position, ring_edges
 from isopleth.scratch import as_lookup
 
 CELL = ["cell_x", "cell_y"]
 
+_EDGES_PER_SLICE = 3
+_MOST_SLICES = 16
+
 
 @dataclass(frozen=True)
 class Mesh:
@@ -102,26 +105,43 @@ def position_in_cell(x: str, y: str, entry: str = "") -> str:
 
 
 class PolygonIndex:
-    """A stored index of ``polygons``, each identified and described by its columns ``keys``."""
+    """A stored index of ``polygons``, each identified and described by its columns ``keys``.
+
+    A cell that holds many edges is stored as several horizontal slices, each with just the edges level with it.
+    """
 
     def __init__(self, polygons: DataFrame, keys: Sequence[str], mesh: Mesh):
         self.keys = list(keys)
         self.mesh = mesh
-        entries = F.collect_list(F.struct(*keys, "edges", "odd", "levels")).alias("_entries")
-        self.cells = as_lookup(cell_entries(polygons, keys, mesh).groupBy(*CELL).agg(entries), "polygon-index")
+        cells = cell_entries(polygons, keys, mesh).groupBy(*CELL).agg(
+            F.expr(f"collect_list(struct(struct({', '.join(keys)}) AS owner, odd, levels, edges)) AS entries"),
+            F.expr(f"int(least({_MOST_SLICES}, sum(size(edges)) div {_EDGES_PER_SLICE} + 1)) AS slices"),
+        )
+        self.cells = as_lookup(cells.selectExpr(*CELL, f"{self._sliced_entries()} AS _slices"), "polygon-index")
 
     def locate(self, points: DataFrame, x: Column, y: Column, output: str = "hits") -> DataFrame:
         """Add the list of polygons that cover each point. A point with a null coordinate has none.
 
-        A hit has the polygon's ``keys``, and ``strict`` if the point lies on none of its rings.
+        A hit has the polygon's ``keys`` and the point's ``place``: 1 if strictly inside, more if on a ring.
         """
-        hit = f"struct({', '.join(f'p.{key} AS {key}' for key in self.keys)}, place = 1 AS strict)"
-        places = f"filter(array({position_in_cell('_x', '_y', 'p.')}), place -> place > 0)"
-        hits = f"flatten(transform(coalesce(_entries, array()), p -> transform({places}, place -> {hit})))"
+        owner = ", ".join(f"p.owner.{key} AS {key}" for key in self.keys)
+        places = f"transform(_entries, p -> struct({owner}, {position_in_cell('_x', '_y', 'p.')} AS place))"
         placed = points.withColumns({"_x": x, "_y": y}).selectExpr(
             "*", f"if(_x + _y IS NULL, NULL, {self.mesh.cell('_x')}) AS cell_x", f"{self.mesh.cell('_y')} AS cell_y"
         )
+        entries = f"coalesce(_slices[{self._slice('_y', 'size(_slices)')}], array()) AS _entries"
+        matched = placed.join(self.cells, CELL, "left").selectExpr("* EXCEPT (cell_x, cell_y, _slices)", entries)
         # Behind a generator the list is computed once, however often later filters and projections use it.
-        return placed.join(self.cells, CELL, "left").selectExpr(
-            "* EXCEPT (cell_x, cell_y, _x, _y, _entries)", f"explode(array({hits})) AS {output}"
-        )
+        hits = f"explode(array(filter({places}, hit -> hit.place > 0))) AS {output}"
+        return matched.selectExpr("* EXCEPT (_x, _y, _entries)", hits)
+
+    def _slice(self, y: str, slices: str) -> str:
+        return f"int(greatest(0, least({slices} - 1, ({y} / {self.mesh.size}d - cell_y) * {slices})))"
+
+    def _sliced_entries(self) -> str:
+        low, high = (self._slice(f"{end}(e.y1, e.y2)", "slices") for end in ("least", "greatest"))
+        spans = f"transform(entries, p -> transform(p.edges, e -> struct({low} AS low, {high} AS high, e AS edge)))"
+        level_with = "filter(spans[i], span -> span.low <= slice AND slice <= span.high).edge"
+        entry = f"struct(p.owner AS owner, p.odd AS odd, p.levels AS levels, {level_with} AS edges)"
+        each_slice = f"transform(sequence(0, slices - 1), slice -> transform(entries, (p, i) -> {entry}))"
+        return f"if(slices = 1, array(entries), {bind('spans', spans, each_slice)})"

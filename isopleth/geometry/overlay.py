@@ -55,7 +55,7 @@ class Overlay:
     def holds(self, hits: str = "hits") -> str:
         """SQL for whether a point with these hits in ``index`` belongs to the area, its boundary included."""
         needed = " AND ".join(f"array_contains({hits}.role, '{role}')" for role in self._needed_roles)
-        return f"({needed} AND NOT exists({hits}, hit -> hit.role = 'cut' AND hit.strict))"
+        return f"({needed} AND NOT exists({hits}, hit -> hit.role = 'cut' AND hit.place = 1))"
 
     def probe_right(self, edges: DataFrame, share: float = 0.5) -> DataFrame:
         """Each edge in both directions, with ``right_in``: whether the area lies right beside it on that side."""

@@ -19,6 +19,11 @@ PATH_SCHEMA = "path array<struct<x: double, y: double>>"
 _INFINITY = "double('inf')"
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def point(x: str, y: str) -> str:
     """A vertex."""
     return f"named_struct('x', {x}, 'y', {y})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isopleth.geometry import planar
 from isopleth.geometry.index import CELL, DEGREES, cell_entries, position_in_cell
 from isopleth.geometry.overlay import PROBE, Overlay
-from isopleth.geometry.planar import along, beside, length, offset, passage, point
+from isopleth.geometry.planar import along, beside, bind, length, offset, passage, point
 from isopleth.regions import Box
 
 # Far from any simple fraction, so that a probe there does not stand at a vertex of something else.
@@ -20,7 +20,7 @@ def touches_box(box: Box) -> Column:
     south, north, west, east = (f"({side}d)" for side in box)
     enters, leaves = planar.box_passage(south, north, west, east, "edge.")
     touches = f"exists(edges, edge -> {enters} <= {leaves}) OR {planar.position(west, south, 'edges')} > 0"
-    return F.expr(f"exists(array({planar.ring_edges()}), edges -> {touches})")
+    return F.expr(bind("edges", planar.ring_edges(), touches))
 
 
 def within(polygons: DataFrame, keys: Sequence[str], area: Overlay) -> DataFrame:
@@ -89,7 +89,7 @@ def _runs_through() -> str:
     probes = f"zip_with(shares, slice(shares, 2, size(shares)), (low, high) -> {probe})"
     in_cell = f"{DEGREES.cell('probe.x')} = cell_x AND {DEGREES.cell('probe.y')} = cell_y"
     covered = f"probe IS NOT NULL AND {in_cell} AND {position_in_cell('probe.x', 'probe.y')} > 0"
-    probed = f"exists(array({shares}), shares -> exists({probes}, probe -> {covered}))"
+    probed = bind("shares", shares, f"exists({probes}, probe -> {covered})")
     return f"exists(edges, own -> {_crosses()}) OR {probed}"
 
 
@@ -117,4 +117,5 @@ def _span_near(distance: float) -> str:
     listed = ", ".join(f"struct({low} AS low, {high} AS high)" for low, high in spans)
     met = f"filter(array({listed}), s -> s.low <= s.high)"
     whole = "struct(greatest(0d, array_min(met.low)) AS low, least(1d, array_max(met.high)) AS high)"
-    return f"if(other IS NULL, NULL, transform(array({met}), met -> if(size(met) > 0, {whole}, NULL))[0])"
+    span = bind("met", met, f"if(size(met) > 0, {whole}, NULL)")
+    return f"if(other IS NULL, NULL, {span})"

@@ -18,7 +18,7 @@ from isopleth.operators.selection import select_forecast
 from isopleth.operators.timelines import footprint_coverage, frames_of, opening_step, timelines
 from isopleth.operators.validation import DEFAULT_BUDGET_MIB, validate
 from isopleth.regions import LAND, Box, Names, output_name, resolve
-from isopleth.scratch import as_lookup, broadcast_if_small, materialize
+from isopleth.scratch import broadcast_if_small, materialize
 from isopleth.session import run_together
 from isopleth.sources.exports import write_export
 from isopleth.sources.frames import LocalFrame
@@ -71,7 +71,8 @@ def export_forecast_map(
             validate(normalize(view, "value"), strict=True, budget_mib=math.inf)
         counted = materialize(_count_copies(view), "cells")
         single = counted.where("copies = 1")
-        return view, counted, materialize(grid_geometry(single), "geometry"), materialize(timelines(single), "steps")
+        countable = grid_geometry(single).where(f"greatest(raster_rows, lattice_cols) < {2**31}")
+        return view, counted, materialize(countable, "geometry"), materialize(timelines(single), "steps")
 
     (view, counted, geometry, steps), _ = run_together(spark, select_cells, lambda: footprints.metres_index)
     if geometry.isEmpty():
@@ -121,18 +122,19 @@ def export_grid_maps(
 
     def read_cells() -> tuple[DataFrame, DataFrame]:
         kept = materialize(cells.join(wanted, "grid_id", "left_semi").select(*CELL_KEY, "value"), "cells")
-        return kept, as_lookup(frames_of(kept), "frames")
+        return kept, materialize(frames_of(kept), "frames")
 
-    (shown, frames), strips = run_together(
+    (shown, times), strips = run_together(
         requests.sparkSession, read_cells, lambda: materialize(coverage_strips(maps, footprints), "coverage")
     )
+    frames = broadcast_if_small(times)
     first = frames.where("frame = 0")
     opening = paint(shown.join(first, ["grid_id", "valid_time"], "left_semi"), first, maps, strips)
     write_export(
         output_dir,
         {
             "maps": maps.selectExpr("grid_id", "output_name", "frames", *_EXTENT, *_VIEWPORT, *_SCALE),
-            "times": _labelled(frames),
+            "times": _labelled(times),
             "frames": project_cells(shown, maps).join(frames, ["grid_id", "valid_time"]).select("grid_id", *_PIXEL),
             "mask": pixel_coverage(strips).where("coverage > 0"),
             "opening": opening.where("rgba != 0").select("grid_id", "pixel_row", "pixel_col", "rgba"),

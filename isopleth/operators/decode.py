@@ -23,8 +23,6 @@ from isopleth.session import fan_out
 from isopleth.sources.files import open_file
 from isopleth.sources.grib import GribError, Message, read_messages
 
-UNITS = "K"
-
 # A chunk is closed once it has this many grid points. One that a single message makes far larger is shared out in
 # parts, each of which takes some of the grid's rows.
 CHUNK_POINTS = 500_000
@@ -42,6 +40,7 @@ _METADATA = {
     "validitytime": pa.int32(),
     "steprange": pa.string(),
     "perturbationnumber": pa.int32(),
+    "units": pa.string(),
 }
 _FIELD = pa.struct(_METADATA | dict.fromkeys(("latitudes", "longitudes", "values"), pa.list_(pa.float64())))
 
@@ -97,7 +96,6 @@ def decode_files(
     return fields.selectExpr("kept", "field", "posexplode(field.values) AS (point, value)").selectExpr(
         "kept.*",
         *(f"field.{name}" for name in _METADATA),
-        f"'{UNITS}' AS units",
         "field.latitudes[int(point div size(field.longitudes))] AS latitude",
         "field.longitudes[point % size(field.longitudes)] AS longitude",
         "nanvl(value, NULL) AS value",
@@ -116,7 +114,7 @@ def _inspect(source: str | bytes, max_messages: int | None, chunk_points: int) -
             for number, (message, stop) in enumerate(islice(read_messages(opened, 0, opened.size()), max_messages)):
                 if not chunks or chunks[-1]["points"] >= chunk_points:
                     chunks.append({"start": start, "first_message": number, "points": 0})
-                chunks[-1]["points"] += message.rows * message.columns
+                chunks[-1]["points"] += message.points
                 chunks[-1]["stop"] = start = stop
         except GribError as error:
             return {"problem": str(error)}
@@ -147,11 +145,11 @@ def _decode_chunk(
 ) -> Iterator[dict]:
     with _open(source) as opened:
         for number, (message, _) in enumerate(read_messages(opened, start, stop), first_message):
-            latitudes, longitudes = message.latitudes(), message.longitudes()
+            latitudes, longitudes = message.latitudes, message.longitudes
             rows, columns = _crop(latitudes, longitudes, region)
             rows = np.array_split(rows, parts)[part]
             if rows.size and columns.size:
-                values = message.values_at(np.add.outer(rows * message.columns, columns).ravel())
+                values = message.values_at(np.add.outer(rows * len(longitudes), columns).ravel())
                 grid = {"latitudes": latitudes[rows], "longitudes": longitudes[columns], "values": values}
                 yield _metadata(number, message) | grid
 
@@ -169,7 +167,7 @@ def _crop(latitudes: np.ndarray, longitudes: np.ndarray, region: str | None) ->
 
 def _metadata(number: int, message: Message) -> dict:
     times = (*_date_and_clock(message.cycle), *_date_and_clock(message.valid))
-    return dict(zip(_METADATA, (number, *times, str(message.step_hours), message.member)))
+    return dict(zip(_METADATA, (number, *times, message.step, message.member, message.units)))
 
 
 def _date_and_clock(moment: datetime) -> tuple[int, int]:

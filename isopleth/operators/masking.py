@@ -30,16 +30,15 @@ def mappable(view: DataFrame) -> DataFrame:
 def rows_in_footprint(
     rows: DataFrame, shapes: DataFrame, name: str, latitude: str = "latitude", longitude: str = "longitude"
 ) -> DataFrame:
-    """The rows whose point lies in a footprint, unchanged."""
-    located = Footprints(shapes, [name]).locate(_in_reach(rows, name, latitude, longitude), latitude, longitude)
-    return located.where("size(inside) > 0").drop("inside")
+    """The rows whose point lies in a footprint, unchanged.
 
-
-def ensemble_in_footprint(rows: DataFrame, shapes: DataFrame, name: str) -> DataFrame:
-    """``rows_in_footprint`` for raw forecast rows. Every message repeats the same points, so each is tested once."""
-    point = ["latitude", "longitude"]
-    mask = as_lookup(rows_in_footprint(rows.select(point).distinct(), shapes, name), "mask")
-    return _in_reach(rows, name, *point).join(mask, point, "left_semi").select(rows.columns)
+    Every time and member repeats the same points, so the distinct points are tested once and joined back.
+    """
+    point = [latitude, longitude]
+    candidates = rows.where(valid_coordinates(*point) & in_window(DEFINITIONS[name][1], *point))
+    located = Footprints(shapes, [name]).locate(candidates.select(point).distinct(), *point)
+    mask = as_lookup(located.where("size(inside) > 0").drop("inside"), "mask")
+    return candidates.join(mask, point, "left_semi").select(rows.columns)
 
 
 def cells_in_shapes(cells: DataFrame, index: PolygonIndex) -> DataFrame:
@@ -86,7 +85,3 @@ def locate_places(features: DataFrame, footprints: Footprints, required: Sequenc
         if missing := sorted(set(required) - {place.name for place in places.select("name").collect()}):
             raise ValueError(f"Places not found in {', '.join(footprints.names)}: {missing}.")
     return places
-
-
-def _in_reach(rows: DataFrame, name: str, latitude: str, longitude: str) -> DataFrame:
-    return rows.where(valid_coordinates(latitude, longitude) & in_window(DEFINITIONS[name][1], latitude, longitude))

@@ -129,14 +129,14 @@ def kernel_density(rows: DataFrame, group: Sequence[str], points: int = 101) ->
     The bandwidth follows Silverman's rule. Values are pooled in narrow bins first, so the kernel is evaluated
     once per bin and nearby point, however many values there are. A group of equal values has no density.
     """
-    values = in_kelvin(with_valid_time(rows)).select(*group, "kelvin").dropna()
+    values = in_kelvin(with_valid_time(rows)).select(*group, "kelvin")
     summary = values.groupBy(*group).agg(
         F.count("*").alias("value_count"),
         F.min("kelvin").alias("least"),
         F.expr(f"(max(kelvin) - min(kelvin)) / {points - 1} AS step"),
         F.expr("1.06d * stddev(kelvin) * pow(count(*), -0.2d) AS bandwidth"),
     )
-    shapes = materialize(summary.where("step > 0 AND bandwidth > 0"), "densities")
+    shapes = materialize(summary.where("step > 0 AND bandwidth > 0"), "densities").dropna()
 
     bin_no = F.expr(f"floor((kelvin - least) / bandwidth * {_BINS_PER_BANDWIDTH}) AS bin_no")
     bins = values.join(broadcast_if_small(shapes), list(group)).groupBy(*shapes.columns, bin_no)

@@ -120,13 +120,13 @@ def places_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows whose grid point lies within the US outline."""
     rows = read_table(spark, data_dir, HOURLY.table).select(*FIELD_COLUMNS)
-    return masking.ensemble_in_footprint(rows, _shapes(spark, data_dir), "us48")
+    return masking.rows_in_footprint(rows, _shapes(spark, data_dir), "us48")
 
 
 def footprint_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows that lie both in a European country and in the window of western Europe."""
     rows = read_table(spark, data_dir, HOURLY.table).select(*FIELD_COLUMNS)
-    return masking.ensemble_in_footprint(rows, _shapes(spark, data_dir), "euro")
+    return masking.rows_in_footprint(rows, _shapes(spark, data_dir), "euro")
 
 
 def footprint_difference(spark: SparkSession, data_dir: str) -> DataFrame:

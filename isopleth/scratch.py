@@ -47,8 +47,9 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def stored_bytes(stored: DataFrame) -> int:
-    """The size of the files behind a table scan, or behind a filter or projection of one."""
-    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The whole size of the files behind a table scan, or behind a filter or projection of one."""
+    scans = stored._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -44,10 +44,11 @@ class Lake:
         self.spark = spark
         self.root = qualified(spark, root).rstrip("/")
 
-    def objects(self, *prefixes: str, bucket: str | None = None) -> DataFrame:
+    def objects(self, *prefixes: str, bucket: str | None = None, deleted: bool = False) -> DataFrame:
         """List ``bucket``, ``object_key``, ``size_bytes`` and ``file_uri``, below the prefixes if any are given.
 
-        The rows are spread evenly over the cluster, ready for a step that opens the files.
+        The rows are spread evenly over the cluster, ready for a step that opens the files. With ``deleted``, the
+        files behind delete markers are listed instead, for a retention job to reclaim.
         """
         if not all(prefix.strip("/") for prefix in prefixes):
             raise ValueError("A key prefix must not be empty.")
@@ -57,7 +58,7 @@ class Lake:
             tops = [f"{top}/{path}" for top in tops for path in below]
         folders = self.spark.createDataFrame(pa.table({"folder": pa.array(tops, pa.string())}))
         subtrees = fan_out(_flat_map(folders, partial(_subtrees, self.root), _SUBTREES))
-        return fan_out(_flat_map(subtrees, partial(_objects_in, self.root), _LISTING))
+        return fan_out(_flat_map(subtrees, partial(_objects_in, self.root, deleted), _LISTING))
 
     def inventory(self, *datasets: str | Dataset, bucket: str | None = None) -> DataFrame:
         """Describe every object of the given datasets, or of all, by its key alone, without opening it."""
@@ -180,10 +181,10 @@ def _subtrees(root: str, folder: str) -> Iterator[dict]:
     yield from ({"folder": subtree, "recursive": True} for subtree in level)
 
 
-def _objects_in(root: str, folder: str, recursive: bool) -> Iterator[dict]:
+def _objects_in(root: str, deleted: bool, folder: str, recursive: bool) -> Iterator[dict]:
     sizes = {f"{folder}/{path}": size for path, size in files.list_folder(f"{root}/{folder}", recursive)}
     for path, size in sizes.items():
-        if size is not None and not _is_hidden(path) and not sizes.get(_marker(path)):
+        if size is not None and not _is_hidden(path) and bool(sizes.get(_marker(path))) == deleted:
             bucket, *key = (unquote(name.rstrip("%")) for name in path.split("/"))
             yield {"bucket": bucket, "object_key": "/".join(key), "size_bytes": size, "file_uri": f"{root}/{path}"}
 

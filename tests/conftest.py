@@ -1,10 +1,14 @@
 """One local Spark session, and the data folders that the tests read."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
 
+from isopleth.plans.registry import all_queries
 from isopleth.session import build_session
 from isopleth.sources.lake import Lake
 from isopleth.sources.tables import read_table
@@ -46,6 +50,25 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
+@pytest.fixture(scope="session")
+def answers(request, spark, data_dir) -> dict[str, Future]:
+    """The results of all queries that this run tests. Each is mostly waiting, so they are run side by side."""
+    wanted = {query_under_test(test) for test in request.session.items if "answer" in test.fixturenames}
+    run = inheritable_thread_target(spark)(lambda name: all_queries()[name](spark, data_dir).toArrow())
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(wanted)}
+
+
+@pytest.fixture
+def answer(request, answers) -> pa.Table:
+    """The result of the query that the test is named after, or that its parameter ``query`` names."""
+    return answers[query_under_test(request.node)].result()
+
+
+def query_under_test(test: pytest.Function) -> str:
+    return test.callspec.params.get("query", test.originalname.removeprefix("test_"))
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)

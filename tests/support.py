@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from isopleth.plans import cross_checks
 from isopleth.sources.lake import Lake
@@ -35,8 +35,13 @@ def stated(data_dir: str, query: str) -> list[dict]:
     return run_sql(data_dir, cross_checks.statements()[query]).to_pylist()
 
 
-def records(frame: DataFrame) -> list[dict]:
-    return [{name: _plain(value) for name, value in row.items()} for row in frame.toArrow().to_pylist()]
+def records(frame: DataFrame | pa.Table) -> list[dict]:
+    rows = (frame.toArrow() if isinstance(frame, DataFrame) else frame).to_pylist()
+    return [{name: _plain(value) for name, value in row.items()} for row in rows]
+
+
+def rows_of(frame: pa.Table) -> list[Row]:
+    return [Row(**record) for record in records(frame)]
 
 
 def values(frame: DataFrame) -> list:
@@ -44,12 +49,12 @@ def values(frame: DataFrame) -> list:
     return [_plain(value) for value in frame.toArrow().column(0).to_pylist()]
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
+def assert_rows(actual: DataFrame | pa.Table | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """Compare rows in any order. Expected rows are tuples, or dicts with the columns in order."""
     expected = list(expected)
-    if isinstance(actual, DataFrame):
+    if isinstance(actual, DataFrame | pa.Table):
         if expected and isinstance(expected[0], dict):
-            assert actual.columns == list(expected[0])
+            assert actual.schema.names == list(expected[0])
         actual = records(actual)
     found, wanted = _ordered(actual), _ordered(expected)
     for ours, theirs in zip(found, wanted):

@@ -4,7 +4,6 @@ import pyarrow as pa
 import pytest
 
 from isopleth.plans import cross_checks
-from isopleth.plans.registry import all_queries
 from tests.support import assert_rows, run_sql
 
 STATEMENTS = cross_checks.statements()
@@ -16,8 +15,8 @@ def kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    ours, theirs = all_queries()[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
-    assert [(f.name, kind(f.type)) for f in ours.schema] == [(f.name, kind(f.type)) for f in theirs.schema]
-    assert_rows(ours.to_pylist(), theirs.to_pylist())
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(answer, data_dir, query):
+    stated = run_sql(data_dir, STATEMENTS[query])
+    assert [(f.name, kind(f.type)) for f in answer.schema] == [(f.name, kind(f.type)) for f in stated.schema]
+    assert_rows(answer, stated.to_pylist())

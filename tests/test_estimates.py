@@ -8,10 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from isopleth.operators.statistics import kernel_density
-from isopleth.plans import forecasts
 from tests.brute.lake import in_window
 from tests.brute.maps import convert, temperature_unit
-from tests.support import table
+from tests.support import rows_of, table
 
 
 def kelvin_by_day(rows: list[dict], region_of) -> dict[tuple, np.ndarray]:
@@ -37,10 +36,10 @@ def assert_density(rows: list, readings: np.ndarray) -> None:
     assert abs(np.array([row.density for row in rows]) - exact).max() <= 0.003 * exact.max()
 
 
-def test_value_quantiles(spark, data_dir):
+def test_value_quantiles(answer, data_dir):
     rows = [row for row in table(data_dir, "hourly_forecasts") if row["region"] in ("us48", "europe")]
     groups = kelvin_by_day(rows, lambda row: row["region"])
-    found = forecasts.value_quantiles(spark, data_dir).collect()
+    found = rows_of(answer)
     assert sorted(row[:3] for row in found) == sorted((*key, len(readings)) for key, readings in groups.items())
     for region, date, count, *estimates in found:
         for quantile, estimate in zip((0.02, 0.5, 0.98), estimates):
@@ -48,13 +47,13 @@ def test_value_quantiles(spark, data_dir):
             assert abs(positions - quantile * count).min() <= 0.001 * count + 1
 
 
-def test_temperature_density(spark, data_dir):
+def test_temperature_density(answer, data_dir):
     def window(row: dict) -> str | None:
         point = (row["latitude"], row["longitude"])
         return next((name for name in ("us48", "europe") if None not in point and in_window(name, *point)), None)
 
     groups, found = kelvin_by_day(table(data_dir, "seasonal_forecasts"), window), defaultdict(list)
-    for row in forecasts.temperature_density(spark, data_dir).collect():
+    for row in rows_of(answer):
         found[row.region, row.validitydate].append(row)
     assert found.keys() == {key for key, readings in groups.items() if np.ptp(readings) > 0}
     for key, rows in found.items():

@@ -11,7 +11,7 @@ from isopleth.plans import geography
 from isopleth.plans.forecasts import FIELD_COLUMNS
 from tests.brute import shapes as brute
 from tests.brute.shapes import as_is, project, world
-from tests.support import assert_rows, records, stated, table
+from tests.support import assert_rows, records, rows_of, stated, table
 
 
 def on_map(vertex: tuple[float, float]) -> tuple[float, float]:
@@ -67,7 +67,7 @@ def assert_simplified_outline(polygons: list[list], exact_in_degrees: np.ndarray
         assert not brute.position(polygon, middle - left)[0].any()
 
 
-def test_geojson_scan(spark, data_dir):
+def test_geojson_scan(answer, data_dir):
     def same_layout(geometry) -> str:
         return json.dumps(json.loads(json.dumps(geometry), parse_int=float), sort_keys=True)
 
@@ -75,55 +75,55 @@ def test_geojson_scan(spark, data_dir):
     for *described, geometry in (feature.values() for feature in brute.features(data_dir)):
         vertices = sum(len(path) for _, paths in brute.pieces_of(geometry) for path in paths)
         expected.append((*described, geometry and geometry["type"], vertices, geometry and same_layout(geometry)))
-    found = geography.geojson_scan(spark, data_dir).collect()
+    found = rows_of(answer)
     assert_rows([(*row[:-1], row.geometry and same_layout(json.loads(row.geometry))) for row in found], expected)
 
 
-def test_boundary_io(spark, data_dir):
+def test_boundary_io(answer, data_dir):
     layers = {"Polygon": "polygons", "LineString": "lines", "Point": "places"}
     expected = [
         (*piece["key"], number, layers[piece["shape"]], piece["name"], *map(list, zip(*path)))
         for piece in brute.pieces(data_dir, *layers)
         for number, path in enumerate(piece["paths"])
     ]
-    assert sorted(map(tuple, geography.boundary_io(spark, data_dir).collect())) == sorted(expected)
+    assert sorted(map(tuple, rows_of(answer))) == sorted(expected)
 
 
-def test_explode_geometry(spark, data_dir):
+def test_explode_geometry(answer, data_dir):
     expected = [
         (*piece["key"], ring_no, edge_no, *a, *b)
         for piece in brute.pieces(data_dir, "Polygon")
         for ring_no, ring in enumerate(piece["paths"])
         for edge_no, (a, b) in enumerate(zip(ring, ring[1:]))
     ]
-    assert_rows(geography.explode_geometry(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_project_rings(spark, data_dir):
+def test_project_rings(answer, data_dir):
     expected = [
         (*piece["key"], path_no, vertex_no, *on_map(vertex))
         for piece in brute.pieces(data_dir, "Polygon", "LineString")
         for path_no, path in enumerate(piece["paths"])
         for vertex_no, vertex in enumerate(path)
     ]
-    assert_rows(geography.project_rings(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_simplify_lines(spark, data_dir):
+def test_simplify_lines(answer, data_dir):
     expected = [
         (*piece["key"], index, *on_map(piece["paths"][0][index]))
         for piece in brute.pieces(data_dir, "LineString")
         for index in brute.douglas_peucker(np.array([project(*vertex) for vertex in piece["paths"][0]]), 450)
     ]
-    assert_rows(geography.simplify_lines(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_polygon_area_filter(spark, data_dir):
+def test_polygon_area_filter(answer, data_dir):
     measured = [(*p["key"], brute.area(p["paths"]), len(p["paths"]) - 1) for p in brute.pieces(data_dir, "Polygon")]
-    assert_rows(geography.polygon_area_filter(spark, data_dir), [row for row in measured if row[3] >= 0.0125])
+    assert_rows(answer, [row for row in measured if row[3] >= 0.0125])
 
 
-def test_parts_outside_box(spark, data_dir):
+def test_parts_outside_box(answer, data_dir):
     box = [[(-126, 23), (-65, 23), (-65, 50), (-126, 50), (-126, 23)]]
 
     def touches(rings: list) -> bool:
@@ -132,28 +132,28 @@ def test_parts_outside_box(spark, data_dir):
         return inside or around or any(len(brute.meetings(side, brute.edges(rings), 0)) for side in brute.edges(box))
 
     kept = [p for p in brute.pieces(data_dir, "Polygon") if p["adm0_a3"] != "USA" or not touches(p["paths"])]
-    assert_rows(geography.parts_outside_box(spark, data_dir), [(*piece["key"], piece["adm0_a3"]) for piece in kept])
+    assert_rows(answer, [(*piece["key"], piece["adm0_a3"]) for piece in kept])
 
 
-def test_shared_borders(spark, data_dir):
+def test_shared_borders(answer, data_dir):
     districts = [piece["paths"] for piece in brute.pieces(data_dir, "Polygon", kind="district")]
     layers = {"state": world(data_dir).polygons("us48"), "district": districts}
     counts = Counter((layer, *edge) for layer, found in layers.items() for rings in found for edge in own_edges(rings))
     expected = [(*edge, count, "outline" if count == 1 else "interior") for edge, count in counts.items()]
-    assert_rows(geography.shared_borders(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_dissolve_polygons(spark, data_dir):
+def test_dissolve_polygons(answer, data_dir):
     rings = {piece["key"]: piece["paths"] for piece in brute.pieces(data_dir, "Polygon", kind="district")}
     first_owner, expected = {}, []
     links = [(key, first_owner.setdefault(edge, key)) for key in rings for edge in own_edges(rings[key])]
     for mass in brute.components(rings, links):
         area = sum({repr(rings[key]): brute.area(rings[key]) for key in mass}.values())
         expected += [(*key, *mass[0], len(mass), area, area >= 0.0125) for key in mass]
-    assert_rows(geography.dissolve_polygons(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_merge_lines(spark, data_dir):
+def test_merge_lines(answer, data_dir):
     lines = {piece["key"]: piece["paths"][0] for piece in brute.pieces(data_dir, "LineString")}
     ends, expected = defaultdict(list), []
     for key, path in lines.items():
@@ -163,21 +163,21 @@ def test_merge_lines(spark, data_dir):
         length = math.fsum(math.dist(a, b) for key in chain for a, b in zip(lines[key], lines[key][1:]))
         is_loop = all(len(ends[lines[key][end]]) == 2 for key in chain for end in (0, -1))
         expected.append((*chain[0], len(chain), length, is_loop))
-    assert_rows(geography.merge_lines(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_contained_polygons(spark, data_dir):
+def test_contained_polygons(answer, data_dir):
     waters = brute.pieces(data_dir, "Polygon", kind="water")
     inland = [piece for piece in waters if brute.lies_within(piece["paths"], world(data_dir).state_edges)]
-    assert_rows(geography.contained_polygons(spark, data_dir), [(*piece["key"], piece["name"]) for piece in inland])
+    assert_rows(answer, [(*piece["key"], piece["name"]) for piece in inland])
 
 
-def test_places_in_region(spark, data_dir):
+def test_places_in_region(answer, data_dir):
     places = [p for p in brute.pieces(data_dir, "Point") if p["geometry"]["type"] == "Point" and p["name"] is not None]
     places.sort(key=lambda piece: piece["key"])
     inside = world(data_dir).holds("us48", [piece["paths"][0][0] for piece in places], as_is)
     last = {p["name"]: (p["name"], *p["key"][:2], *on_map(p["paths"][0][0])) for p, held in zip(places, inside) if held}
-    assert_rows(geography.places_in_region(spark, data_dir), last.values())
+    assert_rows(answer, last.values())
 
 
 def forecast_rows_in(data_dir: str, name: str) -> list[dict]:
@@ -186,29 +186,29 @@ def forecast_rows_in(data_dir: str, name: str) -> list[dict]:
     return [{c: row[c] for c in FIELD_COLUMNS} for row in rows if (row["latitude"], row["longitude"]) in inside]
 
 
-def test_point_in_footprint(spark, data_dir):
-    assert_rows(geography.point_in_footprint(spark, data_dir), forecast_rows_in(data_dir, "us48"))
+def test_point_in_footprint(answer, data_dir):
+    assert_rows(answer, forecast_rows_in(data_dir, "us48"))
 
 
-def test_footprint_clip(spark, data_dir):
-    assert_rows(geography.footprint_clip(spark, data_dir), forecast_rows_in(data_dir, "euro"))
+def test_footprint_clip(answer, data_dir):
+    assert_rows(answer, forecast_rows_in(data_dir, "euro"))
 
 
-def test_footprint_difference(spark, data_dir):
+def test_footprint_difference(answer, data_dir):
     rows = table(data_dir, "grid_cells")
     inside = world(data_dir).holding("land", [(row["lat"], row["lon"]) for row in rows])
-    assert_rows(geography.footprint_difference(spark, data_dir), [r for r in rows if (r["lat"], r["lon"]) in inside])
+    assert_rows(answer, [r for r in rows if (r["lat"], r["lon"]) in inside])
 
 
-def test_footprint_union(spark, data_dir):
+def test_footprint_union(answer, data_dir):
     valid = [row for row in table(data_dir, "grid_cells") if brute.is_valid(row["lat"], row["lon"])]
     cells = {(row["grid_id"], row["lat"], brute.signed(row["lon"])) for row in valid}
     found = covering(data_dir, {cell[1:] for cell in cells})
     expected = [(*cell, len(found[cell[1:]]), min(found[cell[1:]])) for cell in cells if found[cell[1:]]]
-    assert_rows(geography.footprint_union(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_area_temperatures(spark, data_dir):
+def test_area_temperatures(answer, data_dir):
     cells, areas = defaultdict(list), defaultdict(list)
     for row in stated(data_dir, "forecast_view"):
         usable = row["valid_time"] and row["value"] is not None and math.isfinite(row["value"])
@@ -224,17 +224,17 @@ def test_area_temperatures(spark, data_dir):
         means, latest = zip(*covered)
         summary = (len(means), fmean(means), min(means), max(means), all(latest))
         expected.append((shape_id, time, names[shape_id], *summary))
-    assert_rows(geography.area_temperatures(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_europe_boundary_build(spark, data_dir):
-    polygons = assembled(records(geography.europe_boundary_build(spark, data_dir)), "ring_no")
+def test_europe_boundary_build(answer, data_dir):
+    polygons = assembled(records(answer), "ring_no")
     assert_simplified_outline(polygons, world(data_dir).outline("europe"))
 
 
-def test_us_boundary_build(spark, data_dir):
+def test_us_boundary_build(answer, spark, data_dir):
     rows = defaultdict(list)
-    for row in records(geography.us_boundary_build(spark, data_dir)):
+    for row in records(answer):
         rows[row["layer"]].append(row)
     layers = defaultdict(list, {layer: assembled(vertices) for layer, vertices in rows.items()})
     assert {"region", "states", "land", "coast", "cities"} <= layers.keys()

@@ -66,7 +66,8 @@ def test_the_index_agrees_with_a_full_ray_test_at_any_cell_size(spark, size):
     ]
     index = PolygonIndex(polygon_table(spark, tangles), ["shape_id"], Mesh(size))
     asked = spark.createDataFrame([*points.tolist(), [None, 0.0], [float("nan"), 0.0]], "x double, y double")
-    assert_rows(index.locate(asked, F.col("x"), F.col("y")).selectExpr("x", "y", "inline(hits)"), expected)
+    hits = index.locate(asked, F.col("x"), F.col("y")).selectExpr("x", "y", "inline(hits)")
+    assert_rows(hits.selectExpr("x", "y", "shape_id", "place = 1"), expected)
 
 
 @pytest.mark.parametrize("seed", range(3))

@@ -38,6 +38,7 @@ def test_a_later_log_replaces_deletes_and_restores_objects(spark, lake):
 
     assert publish(("a.txt", b"1"), ("b.txt", b"2"), ("never.txt", None)) == {"a.txt": b"1", "b.txt": b"2"}
     assert publish(("a.txt", b"3"), ("a.txt", b""), ("b.txt", None)) == {"a.txt": b""}
+    assert values(lake.objects(deleted=True).select("object_key")) == ["b.txt"]
     assert publish(("b.txt", b"4")) == {"a.txt": b"", "b.txt": b"4"}
 
 

@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 
-from isopleth.plans import loading
 from tests.brute import lake
 from tests.support import assert_rows, table
 
@@ -23,31 +22,31 @@ def decoded(data_dir: str, prefix: str = "", limit: int | None = None) -> list[d
     ]
 
 
-def test_grid_decode(spark, data_dir):
-    assert_rows(loading.grid_decode(spark, data_dir), decoded(data_dir), tolerance=0)
+def test_grid_decode(answer, data_dir):
+    assert_rows(answer, decoded(data_dir), tolerance=0)
 
 
-def test_first_messages(spark, data_dir):
-    assert_rows(loading.first_messages(spark, data_dir), decoded(data_dir, lake.HOURLY, 1))
+def test_first_messages(answer, data_dir):
+    assert_rows(answer, decoded(data_dir, lake.HOURLY, 1))
 
 
-def test_unloadable_files(spark, data_dir):
+def test_unloadable_files(answer, data_dir):
     expected = [
         (name, bucket, key, len(content))
         for (bucket, key), content in lake.objects(data_dir).items()
         for name, prefix in (("hourly", lake.HOURLY), ("seasonal", lake.SEASONAL))
         if lake.is_file(key, prefix) and not lake.is_loadable(key, content, prefix)
     ]
-    assert_rows(loading.unloadable_files(spark, data_dir).drop("reason"), expected)
+    assert_rows(answer.drop_columns("reason"), expected)
 
 
-def test_hourly_incremental_load(spark, data_dir):
+def test_hourly_incremental_load(answer, data_dir):
     stored = table(data_dir, "hourly_forecasts")
     rows, _ = lake.load(lake.objects(data_dir), stored, hourly_ledger(data_dir), lake.HOURLY, BOTH)
-    assert_rows(loading.hourly_incremental_load(spark, data_dir), rows)
+    assert_rows(answer, rows)
 
 
-def test_seasonal_incremental_load(spark, data_dir):
+def test_seasonal_incremental_load(answer, data_dir):
     ledger = {lake.path_in(e["source_uri"], "us48"): e["checksum"] for e in table(data_dir, "seasonal_ledger")}
     migrated = [lake.stored_row(**row) for row in table(data_dir, "seasonal_forecasts")]
     for row in migrated:
@@ -56,18 +55,18 @@ def test_seasonal_incremental_load(spark, data_dir):
         leads = (row["fcmonth"], lake.lead(row["source_uri"]), lake.lead(row["db_path"]))
         row["fcmonth"] = next((lead for lead in leads if lead is not None), None)
     rows, _ = lake.load(lake.objects(data_dir), migrated, ledger, lake.SEASONAL, ["us48"])
-    assert_rows(loading.seasonal_incremental_load(spark, data_dir), rows)
+    assert_rows(answer, rows)
 
 
-def test_load_resume_after_stop(spark, data_dir):
+def test_load_resume_after_stop(answer, data_dir):
     before, stored = hourly_ledger(data_dir), table(data_dir, "hourly_forecasts")
     rows, after = lake.load(lake.objects(data_dir), stored, before, lake.HOURLY, ["europe"])
     sizes = Counter(row["db_path"] for row in rows)
     expected = [(path, checksum, sizes[path], before.get(path) != checksum) for path, checksum in after.items()]
-    assert_rows(loading.load_resume_after_stop(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_reload_dropped_table(spark, data_dir):
+def test_reload_dropped_table(answer, data_dir):
     rows, ledger = lake.load(lake.objects(data_dir), [], {}, lake.HOURLY, ["us48"])
     readings = defaultdict(list)
     for row in rows:
@@ -77,25 +76,25 @@ def test_reload_dropped_table(spark, data_dir):
         known = [value for value in readings[path] if value is not None]
         counts = (len(readings[path]), readings[path].count(None))
         expected.append((path, checksum, *counts, min(known, default=None), max(known, default=None)))
-    assert_rows(loading.reload_dropped_table(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_region_append(spark, data_dir):
+def test_region_append(answer, data_dir):
     added = [
         lake.stored_row(**point, region="europe")
         for (_, key), content in lake.objects(data_dir).items()
         if key.startswith(lake.CONTROL)
         for point in lake.cropped(content, "europe")
     ]
-    assert_rows(loading.region_append(spark, data_dir), table(data_dir, "hourly_forecasts") + added)
+    assert_rows(answer, table(data_dir, "hourly_forecasts") + added)
 
 
-def test_stream_ingest(spark, data_dir):
+def test_stream_ingest(answer, data_dir):
     good = lake.objects(data_dir, lambda write: lake.is_loadable(write["object_key"], write["content"], lake.HOURLY))
-    assert_rows(loading.stream_ingest(spark, data_dir), lake.load(good, [], {}, lake.HOURLY, BOTH)[0])
+    assert_rows(answer, lake.load(good, [], {}, lake.HOURLY, BOTH)[0])
 
 
-def test_lake_to_latest_forecast(spark, data_dir):
+def test_lake_to_latest_forecast(answer, data_dir):
     def instant(date: int, clock: int) -> datetime:
         return datetime.strptime(f"{date}{clock:04d}", "%Y%m%d%H%M")
 
@@ -112,4 +111,4 @@ def test_lake_to_latest_forecast(spark, data_dir):
             point = (row["latitude"], row["longitude"] - 360 * (row["longitude"] >= 180))
             celsius = None if row["value"] is None else row["value"] - 273.15
             expected.append((region, valid, cycle, member, *point, celsius, cycle == latest[region], row["source_uri"]))
-    assert_rows(loading.lake_to_latest_forecast(spark, data_dir), expected)
+    assert_rows(answer, expected)

@@ -5,12 +5,11 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
-import pytest
 
 from isopleth.plans import maps
 from tests.brute import maps as brute
 from tests.brute.shapes import is_valid, project, signed, unproject, world
-from tests.support import assert_rows, records, stated, table
+from tests.support import assert_rows, rows_of, stated, table
 
 
 def mapped_view(data_dir: str) -> list[dict]:
@@ -37,20 +36,20 @@ def lattice(coordinates: set[float]) -> np.ndarray:
     return positions
 
 
-def test_region_coverage(spark, data_dir):
+def test_region_coverage(answer, data_dir):
     expected = [(*key, count, count == 0) for key, count in cell_counts(data_dir).items()]
-    assert_rows(maps.region_coverage(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_first_complete_step(spark, data_dir):
+def test_first_complete_step(answer, data_dir):
     counts = cell_counts(data_dir)
     times = sorted({time for timeline, time, _ in counts if timeline == "latest"})
     complete = [bool(counts["latest", time, "us48"] and counts["latest", time, "europe"]) for time in times]
     step = complete.index(max(complete))
-    assert_rows(maps.first_complete_step(spark, data_dir), [(step, times[step], complete[step], len(times))])
+    assert_rows(answer, [(step, times[step], complete[step], len(times))])
 
 
-def test_forecast_map_frames(spark, data_dir):
+def test_forecast_map_frames(answer, data_dir):
     copies = Counter((row["valid_time"], row["point"]) for row in mapped_view(data_dir))
     rows = [row for row in mapped_view(data_dir) if copies[row["valid_time"], row["point"]] == 1]
     points = {row["point"] for row in rows}
@@ -79,10 +78,10 @@ def test_forecast_map_frames(spark, data_dir):
             for frame, pixel_row in product(frames, pixel_rows[abs(latitudes - latitude).argmin()]):
                 expected.append((frame, time, pixel_row, *shown))
     assert expected
-    assert_rows(maps.forecast_map_frames(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_value_range(spark, data_dir):
+def test_value_range(answer, data_dir):
     def extremes(found: list[float]) -> tuple:
         return min(found, default=None), max(found, default=None)
 
@@ -91,53 +90,48 @@ def test_value_range(spark, data_dir):
         for each in brute.maps(data_dir)
         if each.footprints
     ]
-    assert_rows(maps.value_range(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_scale_bounds(spark, data_dir):
+def test_scale_bounds(answer, data_dir):
     expected = [(each.grid_id, *each.scale, each.symmetric) for each in brute.maps(data_dir) if each.footprints]
-    assert_rows(maps.scale_bounds(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_classify_values(spark, data_dir):
+def test_classify_values(answer, data_dir):
     expected = [
         (each.grid_id, row["valid_time"], row["lat"], row["lon"], *each.color(row["value"]))
         for each in brute.maps(data_dir)
         if each.footprints and each.palette and None not in each.scale
         for row in each.rows
     ]
-    assert_rows(maps.classify_values(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_map_viewport(spark, data_dir):
+def test_map_viewport(answer, data_dir):
     expected = [(each.grid_id, *each.viewport) for each in brute.maps(data_dir) if each.has_view]
-    assert_rows(maps.map_viewport(spark, data_dir), expected, tolerance=1e-6)
+    assert_rows(answer, expected, tolerance=1e-6)
 
 
-def test_grid_map_export(spark, data_dir):
+def test_grid_map_export(answer, data_dir):
     def summary(each: brute.Map) -> tuple:
         return each.grid["frames"], each.grid["raster_rows"], each.grid["lattice_cols"], *each.scale
 
     outcomes = brute.maps(data_dir)
     expected = [(one.grid_id, one.status, *(summary(one) if one.status == "ok" else [None] * 5)) for one in outcomes]
-    assert_rows(maps.grid_map_export(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-@pytest.fixture(scope="module")
-def coverage(spark, data_dir) -> list[tuple]:
-    return [tuple(pixel.values()) for pixel in records(maps.coverage_fraction(spark, data_dir))]
-
-
-def test_coverage_fraction(data_dir, coverage):
-    limits = brute.coverages(data_dir)
+def test_coverage_fraction(answer, data_dir):
+    coverage, limits = rows_of(answer), brute.coverages(data_dir)
     pixels = [(grid_id, *pixel) for grid_id, (least, _) in limits.items() for pixel in np.ndindex(least.shape)]
     assert sorted(row[:3] for row in coverage) == sorted(pixels)
     for grid_id, row, col, found in coverage:
         assert limits[grid_id][0][row, col] <= found <= limits[grid_id][1][row, col], (grid_id, row, col)
 
 
-def test_raster_upsample(spark, data_dir, coverage):
-    masks, expected = {row[:3]: row[3] for row in coverage}, []
+def test_raster_upsample(answer, spark, data_dir):
+    masks, expected = {row[:3]: row.coverage for row in maps.coverage_fraction(spark, data_dir).collect()}, []
     for each in (each for each in brute.maps(data_dir) if each.status == "ok"):
         raster = {(p["frame"], p["pixel_row"], p["pixel_col"]): p["value"] for p in each.facts("mercator_resample")}
         rows, cols = each.viewport[4:]
@@ -148,17 +142,17 @@ def test_raster_upsample(spark, data_dir, coverage):
             alpha, rgb = divmod(each.color(value)[1], 2**24)
             rgba = rgb + (alpha * mask + 127) // 255 * 2**24 if mask else 0
             expected.append((each.grid_id, frame, row, col, raster_row, raster_col, value, rgba))
-    assert_rows(maps.raster_upsample(spark, data_dir), expected)
+    assert_rows(answer, expected)
 
 
-def test_point_lookup(spark, data_dir):
+def test_point_lookup(answer, data_dir):
     probes = table(data_dir, "point_probes")
     inside = {name: world(data_dir).holds(name, [(p["x"], p["y"]) for p in probes]) for name in brute.FOOTPRINTS}
     usable = {each.grid_id: each for each in brute.maps(data_dir) if each.sound and each.footprints}
     dense = stated(data_dir, "dense_grid")
     cells = {(c["grid_id"], c["valid_time"], c["lattice_row"], c["lattice_col"]): c["value"] for c in dense}
 
-    def answer(number: int, probe: dict, latitude: float, longitude: float) -> tuple:
+    def shown(number: int, probe: dict, latitude: float, longitude: float) -> tuple:
         each = usable.get(probe["grid_id"])
         if not (each and probe["valid_at"] and any(inside[name][number] for name in each.footprints)):
             return None, None
@@ -176,13 +170,13 @@ def test_point_lookup(spark, data_dir):
     expected = []
     for number, probe in enumerate(probes):
         longitude, latitude = probe["x"] and unproject(probe["x"], 0)[0], probe["y"] and unproject(0, probe["y"])[1]
-        expected.append((probe["probe_id"], latitude, longitude, *answer(number, probe, latitude, longitude)))
+        expected.append((probe["probe_id"], latitude, longitude, *shown(number, probe, latitude, longitude)))
 
-    found = maps.point_lookup(spark, data_dir).collect()
+    found = rows_of(answer)
     assert_rows([row[:-1] for row in found], expected)
     for row in found:
         if row.reading is None:
             assert row.label == "No data"
         else:
-            shown, _, unit = row.label.partition(" ")
-            assert (unit, shown[-2]) == (row.unit, ".") and abs(float(shown) - row.reading) <= 0.05 + 1e-9
+            digits, _, unit = row.label.partition(" ")
+            assert (unit, digits[-2]) == (row.unit, ".") and abs(float(digits) - row.reading) <= 0.05 + 1e-9
