@@ -206,7 +206,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Those that use the warehouse keep its tables in the cluster's Hive metastore."""
+    """Run one command. A refused request ends with a message and exit code 1."""
     parser = argparse.ArgumentParser(prog="isopleth", description="Land, load, select and map weather forecasts.")
     commands = parser.add_subparsers(required=True)
     for name, (command, arguments) in _COMMANDS.items():
@@ -217,9 +217,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(levelname)s %(message)s")
-    catalog = {"spark.sql.catalogImplementation": "hive"} if "warehouse" in args else {}
     try:
-        result = args.command(spark or build_session(settings=catalog), args)
+        result = args.command(spark or build_session(), args)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"isopleth: {error}\n")
     if isinstance(result, str):

@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a SQL string on one line."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+
 def look_up(table: dict, key: Column) -> Column:
     """The entry of a small constant ``table`` for ``key``, or null."""
     return F.try_element_at(F.create_map(*(F.lit(item) for entry in table.items() for item in entry)), key)

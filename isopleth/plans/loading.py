@@ -75,6 +75,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the European load at its worst moment, run it again, and report the final ledger.
 
     The first attempt commits part of its work, and is stopped when the rest has its rows but not its checksums.
+    The second opens the same folders as a new database, so it knows nothing but what is stored.
     """
 
     def stop_in_last_part(part: int, parts: int) -> None:
@@ -85,7 +86,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = published_lake(spark, data_dir)
     with suppress(InterruptedError):
         load_dataset(lake, warehouse, HOURLY, "europe", min_commits=2, on_rows_written=stop_in_last_part)
-    lake, warehouse = Lake(spark, lake.root), Warehouse(spark, warehouse.database, warehouse.location)
+    lake, warehouse = Lake(spark, lake.root), Warehouse(spark, f"{warehouse.database}_restarted", warehouse.location)
     load_dataset(lake, warehouse, HOURLY, "europe")
 
     before = read_table(spark, data_dir, HOURLY.ledger).withColumnRenamed("checksum", "earlier")

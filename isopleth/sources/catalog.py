@@ -1,0 +1,150 @@
+"""The catalog entries of one database of external Parquet tables. Nothing here touches a data file.
+
+The statements that define a table are also kept beside its files, in ``<location>/<table>/table.sql``. A session
+whose catalog does not know the database, as is always so without a metastore, registers the tables from those.
+"""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from isopleth.functions import literal, quoted
+from isopleth.session import run_together
+from isopleth.sources import files
+
+_TABLE = "${table}"
+_SUCCESSOR = "__next"
+_ATTACHED = "isopleth.attached"
+_FIND_PARTITIONS = f"ALTER TABLE {_TABLE} RECOVER PARTITIONS"
+
+
+class Catalog:
+    """Opening it creates the database, or finishes a swap of tables that a stopped job left half done."""
+
+    def __init__(self, spark: SparkSession, database: str, location: str):
+        self.spark = spark
+        self.database = database
+        self.location = location
+        if spark.catalog.databaseExists(database):
+            entries = self._entries()
+            for name in {entry.removesuffix(_SUCCESSOR) for entry in entries}.difference(entries):
+                self._promote(name)
+        else:
+            spark.sql(f"CREATE DATABASE {quoted(database)} LOCATION {literal(location)}")
+            for name, _ in files.list_folder(location):
+                self._run(name, *self._saved(name))
+
+    def names(self) -> list[str]:
+        """The permanent tables, in ascending order."""
+        return [name for name in self._entries() if not name.endswith(_SUCCESSOR)]
+
+    def identifier(self, name: str) -> str:
+        return f"{quoted(self.database)}.{quoted(name)}"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.identifier(name))
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(self.identifier(name))
+
+    def is_attached(self, name: str) -> bool:
+        """Whether the table's files belong to someone else."""
+        return _ATTACHED in self._details(name).get("Table Properties", "")
+
+    def partitions(self, name: str) -> set[str]:
+        """A table's partitions, each as ``column=value``."""
+        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier(name)}").collect()}
+
+    def folder(self, name: str, partition: str | None = None) -> str:
+        """Where the files of a table, or of one partition, lie."""
+        return self._details(name, _spec(partition) if partition else "")["Location"]
+
+    def attach(self, name: str, path: str) -> None:
+        """Create a table over existing Parquet, with the layout found there."""
+        create = f"CREATE TABLE {_TABLE} USING parquet LOCATION {literal(path)} TBLPROPERTIES ('{_ATTACHED}' = 'true')"
+        self._run(name, create)
+        self._save(name, [create])
+        if "Partition Provider" in self._details(name):
+            self._apply(name, _FIND_PARTITIONS)
+
+    def define(self, name: str, layout: str, folder: str, partition_column: str | None) -> None:
+        """Create a table over a fully written folder. An earlier table of that name is swapped out for it."""
+        partitioning = f"PARTITIONED BY ({partition_column} string) " if partition_column else ""
+        statements = [f"CREATE TABLE {_TABLE} ({layout}) USING parquet {partitioning}LOCATION {literal(folder)}"]
+        statements += [_FIND_PARTITIONS] if partition_column else []
+        if self.exists(name):
+            self._refuse_managed(name)
+            self._run(name + _SUCCESSOR, f"DROP TABLE IF EXISTS {_TABLE}", *statements)
+            self._save(name, statements)
+            self._promote(name)
+        else:
+            self._run(name, *statements)
+            self._save(name, statements)
+
+    def add_columns(self, name: str, layout: str) -> None:
+        self._apply(name, f"ALTER TABLE {_TABLE} ADD COLUMNS ({layout})")
+
+    def move(self, name: str, folder: str) -> None:
+        """Point an unpartitioned table at another folder."""
+        self._refuse_managed(name)
+        self._apply(name, f"ALTER TABLE {_TABLE} SET LOCATION {literal(folder)}")
+
+    def move_partitions(self, name: str, folders: Mapping[str, str]) -> None:
+        """Point partitions at other folders, each in one step, adding those that are new."""
+        known = self.partitions(name)
+        places = {partition: f"LOCATION {literal(folder)}" for partition, folder in folders.items()}
+        if added := [f"{_spec(new)} {places[new]}" for new in places.keys() - known]:
+            self._apply(name, f"ALTER TABLE {_TABLE} ADD {' '.join(added)}")
+        self._apply(name, *(f"ALTER TABLE {_TABLE} {_spec(old)} SET {places[old]}" for old in places.keys() & known))
+
+    def drop(self, names: set[str]) -> None:
+        for name in names:
+            self._refuse_managed(name)
+        for name in names:
+            self._run(name + _SUCCESSOR, f"DROP TABLE IF EXISTS {_TABLE}")
+            self._run(name, f"DROP TABLE {_TABLE}")
+            self._save(name, [])
+
+    def _run(self, name: str, *statements: str) -> None:
+        for statement in statements:
+            self.spark.sql(statement.replace(_TABLE, self.identifier(name), 1))
+
+    def _apply(self, name: str, *statements: str) -> None:
+        """Run independent statements and save them. A new location takes the place of the one saved before it."""
+        run_together(self.spark, *(partial(self._run, name, statement) for statement in statements))
+        latest = {line.partition(" SET LOCATION ")[0]: line for line in (*self._saved(name), *statements)}
+        self._save(name, list(latest.values()))
+
+    def _script(self, name: str) -> str:
+        return f"{self.location}/{name.lower()}/table.sql"
+
+    def _save(self, name: str, statements: list[str]) -> None:
+        files.replace_file(self._script(name), (f"{statement};\n".encode() for statement in statements))
+
+    def _saved(self, name: str) -> list[str]:
+        return files.read_text(self._script(name)).split(";\n")[:-1]
+
+    def _promote(self, name: str) -> None:
+        self._run(name, f"DROP TABLE IF EXISTS {_TABLE}")
+        self._run(name + _SUCCESSOR, f"ALTER TABLE {_TABLE} RENAME TO {self.identifier(name)}")
+
+    def _entries(self) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
+        return sorted(table.tableName for table in listed if not table.isTemporary)
+
+    def _details(self, name: str, partition: str = "") -> dict[str, str]:
+        """The description of a table, or of one partition, whose entries come first and win."""
+        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(name)} {partition}").collect()
+        start = next(number for number, line in enumerate(lines) if line.col_name.startswith("# Detailed"))
+        return {line.col_name: line.data_type for line in reversed(lines[start:])}
+
+    def _refuse_managed(self, name: str) -> None:
+        """Spark removes the files of a managed table along with its entry, and they are not ours to remove."""
+        if self._details(name)["Type"] != "EXTERNAL":
+            raise ValueError(f"{name!r} is not an external table; use Spark SQL to change or drop it.")
+
+
+def _spec(partition: str) -> str:
+    column, value = partition.split("=")
+    return f"PARTITION ({column} = {literal(value)})"

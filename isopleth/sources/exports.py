@@ -36,9 +36,9 @@ def write_export(
 def export_path(spark: SparkSession, folder: str, part: str) -> str:
     """Where a part of the current export in ``folder`` lies."""
     folder = qualified(spark, folder)
-    if not files.is_file(f"{folder}/{POINTER}"):
+    if not (version := files.read_text(f"{folder}/{POINTER}")):
         raise FileNotFoundError(f"No export has been published in {folder}.")
-    path = f"{folder}/{b''.join(files.read_blocks(f'{folder}/{POINTER}')).decode()}/{part}"
+    path = f"{folder}/{version}/{part}"
     if not files.list_folder(path):
         raise FileNotFoundError(f"The export in {folder} has no part {part!r}.")
     return path

@@ -53,6 +53,11 @@ def read_blocks(uri: str) -> Iterator[bytes]:
         yield from iter(partial(source.read, min(source.size(), _BLOCK_BYTES)), b"")
 
 
+def read_text(uri: str) -> str:
+    """The text of a small file; empty if there is no such file."""
+    return b"".join(read_blocks(uri)).decode() if is_file(uri) else ""
+
+
 def replace_file(uri: str, blocks: Iterable[bytes]) -> None:
     """Create or replace a file whole. It is written under a hidden name first, so no reader sees half of it."""
     filesystem, path = locate(uri)

@@ -11,17 +11,16 @@ rewrites only the days that it touches, and all rows of one object change in a s
 import atexit
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.functions import quoted
+from isopleth.functions import literal, quoted
 from isopleth.scratch import new_folder, qualified
-from isopleth.session import run_together
 from isopleth.sources import files
+from isopleth.sources.catalog import Catalog
 from isopleth.sources.frames import LocalFrame, from_local
 from isopleth.sources.tables import schema_text
 
@@ -32,9 +31,6 @@ Parameters = Sequence[Any] | Mapping[str, Any] | None
 Edit = Callable[[DataFrame], DataFrame]
 
 _MATCHES = "_matches"
-_SUCCESSOR = "__next"
-_ATTACHED = "isopleth.attached"
-
 _switching_database = threading.Lock()
 
 
@@ -61,39 +57,33 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = qualified(spark, location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(self.location)}")
-        self._finish_interrupted_swaps()
+        self._catalog = Catalog(spark, database, self.location)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty database in the shared scratch folder. Like that folder, it ends with the application."""
-        own_database = f"isopleth_{uuid4().hex[:12]}"
-
-        def drop() -> None:
-            if spark.sparkContext._jsc is not None:
-                spark.sql(f"DROP DATABASE IF EXISTS {own_database} CASCADE")
-
+        own_database = f"isopleth_scratch_{uuid4().hex[:12]}"
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            atexit.register(drop)
+            atexit.register(_forget, spark, own_database)
         return cls(spark, own_database, new_folder(spark, "warehouse"))
 
     def tables(self) -> list[str]:
         """The names of the permanent tables, in ascending order."""
-        return [name for name in self._catalog_names() if not name.endswith(_SUCCESSOR)]
+        return self._catalog.names()
 
     def listing(self) -> DataFrame:
         """``tables`` as rows of ``table_name``, ``list_position`` and ``row_count``."""
         listed = self.spark.sql("SELECT string(NULL) AS table_name, 0 AS list_position, 0L AS row_count WHERE false")
         for position, name in enumerate(self.tables()):
-            listed = listed.union(self._stored(name).select(F.lit(name), F.lit(position), F.count("*")))
+            listed = listed.union(self._catalog.table(name).select(F.lit(name), F.lit(position), F.count("*")))
         return listed
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._full(name))
+        return self._catalog.exists(name)
 
     def read(self, name: str) -> DataFrame:
         """A whole table, without its partition column."""
-        return self._stored(name).drop(PARTITION)
+        return self._catalog.table(name).drop(PARTITION)
 
     def query(self, sql: str, parameters: Parameters = None) -> DataFrame:
         """Run SQL on this database. ``?`` or ``:name`` markers are bound to ``parameters`` as values."""
@@ -109,28 +99,23 @@ class Warehouse:
     def live_folders(self, name: str) -> set[str]:
         """The folders that hold a table's current files. Its other folders are earlier versions."""
         if not self._is_partitioned(name):
-            return {self._details(name)["Location"]}
-        return {self._details(name, _spec(value))["Location"] for value in self._partitions(name)}
+            return {self._catalog.folder(name)}
+        return {self._catalog.folder(name, partition) for partition in self._catalog.partitions(name)}
 
     def attach(self, name: str, path: str) -> None:
         """Register existing Parquet as a table. Its files are only read: the first edit makes a copy."""
-        self.spark.sql(
-            f"CREATE TABLE {self._full(name)} USING parquet LOCATION {_literal(qualified(self.spark, path))} "
-            f"TBLPROPERTIES ('{_ATTACHED}' = 'true')"
-        )
-        if "Partition Provider" in self._details(name):
-            self.spark.catalog.recoverPartitions(self._full(name))
+        self._catalog.attach(name, qualified(self.spark, path))
 
     def ensure_table(self, name: str, columns: Mapping[str, str]) -> None:
         """Create a table with ``columns``, or add those that it lacks. Old rows read as null there."""
         if not self.exists(name):
             folder = self._new_version(name)
             files.make_folder(folder)
-            self._create(name, schema_text(columns), folder, _holds_forecasts(columns))
+            self._catalog.define(name, schema_text(columns), folder, PARTITION if _holds_forecasts(columns) else None)
             return
-        present = _lowered(self._stored(name).columns)
+        present = _lowered(self._catalog.table(name).columns)
         if missing := {column: kind for column, kind in columns.items() if column not in present}:
-            self.spark.sql(f"ALTER TABLE {self._full(name)} ADD COLUMNS ({schema_text(missing)})")
+            self._catalog.add_columns(name, schema_text(missing))
 
     def replace(self, name: str, rows: DataFrame | LocalFrame, partitioned: bool | None = None) -> None:
         """Create a table from ``rows``, or replace its content and layout whole.
@@ -139,24 +124,22 @@ class Warehouse:
         """
         rows = from_local(rows, self.spark)
         partitioned = _holds_forecasts(rows.columns) if partitioned is None else partitioned
-        in_place = self._is_own(name) and not partitioned and self._stored(name).dtypes == rows.dtypes
+        same_layout = not partitioned and self.exists(name) and self._catalog.table(name).dtypes == rows.dtypes
         folder = self._write(name, rows, partitioned)
-        if in_place:
-            self.spark.sql(f"ALTER TABLE {self._full(name)} SET LOCATION {_literal(folder)}")
-            return
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full(name + _SUCCESSOR)}")
-        self._create(name + _SUCCESSOR, rows.schema.toNullable().toDDL(), folder, partitioned)
-        self._promote(name)
+        if same_layout and not self._catalog.is_attached(name):
+            self._catalog.move(name, folder)
+        else:
+            self._catalog.define(name, rows.schema.toNullable().toDDL(), folder, PARTITION if partitioned else None)
 
     def append(self, name: str, rows: DataFrame | LocalFrame) -> None:
         """Add rows, matching columns by name. Omitted columns are null; an unknown one refuses the whole call."""
         stored = self.read(name)
         rows = _conform(from_local(rows, self.spark), stored)
-        if not self._is_own(name):
+        if self._catalog.is_attached(name):
             self.replace(name, stored, partitioned=False)
         elif self._is_partitioned(name):
             rows = grouped_by_partition(rows).withColumn(PARTITION, _row_partition())
-        rows.write.insertInto(self._full(name))
+        rows.write.insertInto(self._catalog.identifier(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows to a table of one row per key, replacing those with the same ``keys``."""
@@ -169,7 +152,7 @@ class Warehouse:
         A table that is not partitioned yet is edited whole, this once, and comes out partitioned.
         """
         if self._is_partitioned(name):
-            self._rewrite_partitions(name, self._stored(name), set(partitions), edit)
+            self._rewrite_partitions(name, self._catalog.table(name), set(partitions), edit)
         else:
             self.replace(name, edit(self.read(name)), partitioned=True)
 
@@ -208,11 +191,7 @@ class Warehouse:
         chosen, known = _lowered(names), self.tables()
         if unknown := sorted(chosen.difference(known)):
             raise UnknownTableError(f"Nothing was dropped: no such tables as {unknown}.")
-        for name in chosen:
-            _refuse_managed(name, self._details(name))
-        for name in chosen:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._full(name + _SUCCESSOR)}")
-            self.spark.sql(f"DROP TABLE {self._full(name)}")
+        self._catalog.drop(chosen)
         return [name for name in known if name not in chosen]
 
     def _write(self, name: str, rows: DataFrame, partitioned: bool) -> str:
@@ -233,93 +212,36 @@ class Warehouse:
             self.replace(name, edit(marked), partitioned=False)
 
     def _rewrite_partitions(self, name: str, rows: DataFrame, values: set[str], edit: Edit) -> None:
-        if values:
-            chosen = rows.where(f"{PARTITION} IN ({', '.join(map(_literal, values))})").drop(PARTITION)
-            self._switch_partitions(name, values, self._write(name, edit(chosen), partitioned=True))
-
-    def _switch_partitions(self, name: str, values: set[str], folder: str) -> None:
         """An emptied partition gets an empty folder. Were it dropped, a later append would find its old files."""
-        written = {entry.split("=")[1] for entry, size in files.list_folder(folder) if size is None}
-        if strays := sorted(written - values):
+        if not values:
+            return
+        chosen = rows.where(f"{PARTITION} IN ({', '.join(map(literal, values))})").drop(PARTITION)
+        version = self._write(name, edit(chosen), partitioned=True)
+        folders = {f"{PARTITION}={value}": f"{version}/{PARTITION}={value}" for value in values}
+        written = {entry for entry, size in files.list_folder(version) if size is None}
+        if strays := sorted(written - folders.keys()):
             raise ValueError(f"The edit put rows into partitions that it had not read: {strays}.")
-        known = self._partitions(name)
-        place = {value: f"{folder}/{PARTITION}={value}" for value in values}
-
-        def switch(value: str) -> None:
-            files.make_folder(place[value])
-            self.spark.sql(f"ALTER TABLE {self._full(name)} {_spec(value)} SET LOCATION {_literal(place[value])}")
-
-        if added := [f"{_spec(value)} LOCATION {_literal(place[value])}" for value in written - known]:
-            self.spark.sql(f"ALTER TABLE {self._full(name)} ADD {' '.join(added)}")
-        run_together(self.spark, *(partial(switch, value) for value in values & known))
+        for emptied in folders.keys() - written:
+            files.make_folder(folders[emptied])
+        self._catalog.move_partitions(name, folders)
 
     def _marked(self, name: str, condition: str | Column, parameters: Parameters) -> DataFrame:
         if isinstance(condition, Column):
-            return self._stored(name).withColumn(_MATCHES, condition)
-        return self.query(f"SELECT *, ({condition}\n) AS {_MATCHES} FROM {self._full(name)}", parameters)
-
-    def _create(self, name: str, layout: str, folder: str, partitioned: bool) -> None:
-        partitioning = f"PARTITIONED BY ({PARTITION} string)" if partitioned else ""
-        self.spark.sql(
-            f"CREATE TABLE {self._full(name)} ({layout}) USING parquet {partitioning} LOCATION {_literal(folder)}"
-        )
-
-    def _promote(self, name: str) -> None:
-        """Put a table's fully written successor in its place. Both are external, so no file is touched."""
-        successor = self._full(name + _SUCCESSOR)
-        if self._is_partitioned(name + _SUCCESSOR):
-            self.spark.catalog.recoverPartitions(successor)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full(name)}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self._full(name)}")
-
-    def _finish_interrupted_swaps(self) -> None:
-        names = self._catalog_names()
-        for name in names:
-            if name.endswith(_SUCCESSOR) and name.removesuffix(_SUCCESSOR) not in names:
-                self._promote(name.removesuffix(_SUCCESSOR))
-
-    def _catalog_names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
-        return sorted(table.tableName for table in listed if not table.isTemporary)
-
-    def _partitions(self, name: str) -> set[str]:
-        return {row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self._full(name)}").collect()}
+            return self._catalog.table(name).withColumn(_MATCHES, condition)
+        return self.query(f"SELECT *, ({condition}\n) AS {_MATCHES} FROM {self._catalog.identifier(name)}", parameters)
 
     def _is_partitioned(self, name: str) -> bool:
-        return PARTITION in self._stored(name).columns
-
-    def _is_own(self, name: str) -> bool:
-        """Whether a table exists and keeps its files in the warehouse, unlike an attached one."""
-        if not self.exists(name):
-            return False
-        details = self._details(name)
-        _refuse_managed(name, details)
-        return _ATTACHED not in details.get("Table Properties", "")
-
-    def _details(self, name: str, partition: str = "") -> dict[str, str]:
-        """The catalog's description of a table, or of one partition, whose entries come first and win."""
-        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._full(name)} {partition}").collect()
-        start = next(number for number, line in enumerate(lines) if line.col_name.startswith("# Detailed"))
-        return {line.col_name: line.data_type for line in reversed(lines[start:])}
-
-    def _stored(self, name: str) -> DataFrame:
-        return self.spark.table(self._full(name))
-
-    def _full(self, name: str) -> str:
-        return f"{quoted(self.database)}.{quoted(name)}"
+        return PARTITION in self._catalog.table(name).columns
 
     def _new_version(self, name: str) -> str:
         if not name.replace("_", "").isalnum():
             raise ValueError(f"A table name consists of letters, digits and underscores: {name!r}.")
-        return f"{self.location}/{name}/{uuid4().hex[:12]}"
-
+        return f"{self.location}/{name.lower()}/{uuid4().hex[:12]}"
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-
-def _spec(value: str) -> str:
-    return f"PARTITION ({PARTITION} = {_literal(value)})"
+def _forget(spark: SparkSession, own_database: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {own_database} CASCADE")
 
 
 def _lowered(names: Iterable[str]) -> set[str]:
@@ -338,12 +260,6 @@ def _any_misplaced(rows: DataFrame) -> bool:
     return PARTITION in rows.columns and not rows.where(F.col(PARTITION) != _row_partition()).isEmpty()
 
 
-def _refuse_managed(name: str, details: Mapping[str, str]) -> None:
-    """Spark removes the files of a managed table along with its entry, and they are not ours to remove."""
-    if details["Type"] != "EXTERNAL":
-        raise ValueError(f"{name!r} is not an external table; use Spark SQL to change or drop it.")
-
-
 def _refuse_unknown(columns: Iterable[str], table: DataFrame) -> None:
     if unknown := sorted(_lowered(columns) - _lowered(table.columns)):
         raise ValueError(f"The table has no such columns as {unknown}.")

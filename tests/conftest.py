@@ -39,7 +39,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd-tables"))
+    return write_odd_tables(tmp_path_factory.mktemp("odd-tables"), seed=int(os.environ.get("TEST_SEED", "7")))
 
 
 @pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01,handmade").split(","))

@@ -46,7 +46,7 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
 
 
-def write_odd_tables(folder: Path, seed: int = 7) -> str:
+def write_odd_tables(folder: Path, seed: int) -> str:
     chance = random.Random(seed)
     tables = _lake_tables() | _forecast_tables(chance) | _grid_tables(chance) | _geography_tables(chance)
     for name, rows in tables.items():

@@ -8,7 +8,7 @@ import pytest
 from isopleth.datasets import FORECAST_COLUMNS
 from isopleth.sources.frames import from_local, to_local
 from isopleth.sources.warehouse import UnknownTableError, Warehouse
-from tests.support import assert_rows, values
+from tests.support import assert_rows, records, values
 
 ONE, TWO = (f"s3://wx/param=2t/date=2026030{day}/f.grib" for day in (1, 2))
 ROWS = [(1.0, "us48", ONE), (2.0, "europe", ONE), (3.0, "europe", TWO), (4.0, None, None)]
@@ -73,8 +73,23 @@ def test_a_stop_midway_loses_no_row(spark, stocked, monkeypatch, column, stateme
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         fail_at(spark, patch, statement)
         stocked.update_where("t", {column: ONE}, "true")
-    reopened = Warehouse(spark, stocked.database, stocked.location)
-    assert (reopened.tables(), sorted(values(kept(reopened)))) == (["t"], [1, 2, 3, 4])
+    for database in (stocked.database, f"{stocked.database}_again"):
+        reopened = Warehouse(spark, database, stocked.location)
+        assert (reopened.tables(), sorted(values(kept(reopened)))) == (["t"], [1, 2, 3, 4])
+
+
+def test_a_catalog_that_never_knew_the_tables_finds_them_in_their_folder(spark, stocked):
+    stocked.delete_where("t", "value = 2")
+    stocked.update_where("t", {"region": "x"}, "value = 1")
+    stocked.append("t", pd.DataFrame({"value": [5.0, 6.0], "db_path": [ONE, "elsewhere"]}))
+    stocked.ensure_table("t", {"note": "string"})
+    for name, size in (("small", 1), ("small", 2), ("small", 3), ("dropped", 1)):
+        stocked.replace(name, spark.range(size))
+    stocked.drop_tables(["dropped"])
+
+    reopened = Warehouse(spark, f"{stocked.database}_again", stocked.location)
+    assert_rows(reopened.listing(), [("small", 0, 3), ("t", 1, 5)])
+    assert_rows(reopened.read("t"), records(stocked.read("t")))
 
 
 def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
