@@ -44,7 +44,7 @@ def _named_value(text: str) -> tuple[str, Any]:
 
 _ARGUMENTS = {
     "dataset": {"choices": list(DATASETS)},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of those in docs/queries.md"},
     "outline": {"choices": STORED_REGIONS},
     "stream": {"choices": ["ingest", "arrivals", "best"]},
     "statement": {"help": "SQL text with ? or :name markers"},

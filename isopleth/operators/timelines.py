@@ -9,7 +9,7 @@ from isopleth.functions.readings import is_finite
 from isopleth.functions.times import short_label
 from isopleth.operators.ranking import number_times
 
-_TIMELINES = "explode(if({on_latest}, array('history', 'latest'), array('history'))) AS timeline"
+_STEP = ["grid_id", "timeline", "valid_time"]
 
 
 def frames_of(cells: DataFrame) -> DataFrame:
@@ -37,24 +37,17 @@ def timelines(cells: DataFrame) -> DataFrame:
     per_time = cells.groupBy("grid_id", "valid_time").agg(
         F.count("*").alias("rows"), F.count_if("is_latest").alias("latest")
     )
-    whole, so_far = Window.partitionBy("grid_id"), Window.partitionBy("grid_id").orderBy("valid_time")
-    counted = per_time.selectExpr("*", "latest BETWEEN 1 AND rows - 1 AS mixed").withColumns(
-        {
-            "times": F.count("*").over(whole),
-            "time_no": F.row_number().over(so_far) - 1,
-            "latest_no": F.count_if(F.col("latest") > 0).over(so_far) - 1,
-            "mixed_no": F.count_if("mixed").over(so_far) - 1,
-        }
-    )
-    return counted.selectExpr("*", _TIMELINES.format(on_latest="latest > 0")).selectExpr(
-        "grid_id",
-        "timeline",
-        "int(if(timeline = 'latest', latest_no, time_no)) AS step",
-        "int(if(timeline = 'latest' AND mixed, times + mixed_no, time_no)) AS frame",
-        "valid_time",
-        "mixed",
-        "if(timeline = 'latest', latest, rows) AS row_count",
+    candidates = per_time.selectExpr("*", "explode(array('history', 'latest')) AS timeline").selectExpr(
+        *_STEP, "latest BETWEEN 1 AND rows - 1 AS mixed", "if(timeline = 'latest', latest, rows) AS row_count"
     )
+    timeline = Window.partitionBy("grid_id", "timeline")
+    so_far = timeline.orderBy("valid_time")
+    own_frame = F.count("*").over(timeline) + F.count_if("mixed").over(so_far)
+    frame = F.when(F.expr("timeline = 'latest' AND mixed"), own_frame).otherwise(F.row_number().over(so_far))
+    step = F.count_if(F.col("row_count") > 0).over(so_far)
+    numbered = candidates.withColumns({"step": (step - 1).cast("int"), "frame": (frame - 1).cast("int")})
+    shown = numbered.where("row_count > 0")
+    return shown.select("grid_id", "timeline", "step", "frame", "valid_time", "mixed", "row_count")
 
 
 def footprint_coverage(located: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -62,20 +55,20 @@ def footprint_coverage(located: DataFrame, names: Sequence[str]) -> DataFrame:
 
     ``located`` are cells with ``is_latest`` and with ``inside``, the footprints that hold them.
     """
-    shown = located.selectExpr("*", _TIMELINES.format(on_latest="is_latest"))
-    moment = ["grid_id", "timeline", "valid_time"]
-    points = shown.groupBy(*moment, "latitude", "longitude").agg(
+    on = "if(is_latest, array('history', 'latest'), array('history'))"
+    shown = located.selectExpr("*", f"explode({on}) AS timeline")
+    points = shown.groupBy(*_STEP, "latitude", "longitude").agg(
         *(F.bool_or(is_finite("value") & F.array_contains("inside", name)).alias(name) for name in names)
     )
-    counts = points.groupBy(*moment).agg(*(F.count_if(name).alias(name) for name in names))
-    return counts.unpivot(moment, list(names), "footprint", "cell_count").selectExpr("*", "cell_count = 0 AS no_data")
+    counts = points.groupBy(*_STEP).agg(*(F.count_if(name).alias(name) for name in names))
+    return counts.unpivot(_STEP, list(names), "footprint", "cell_count").selectExpr("*", "cell_count = 0 AS no_data")
 
 
 def opening_step(coverage: DataFrame) -> DataFrame:
     """Per grid, the first step of the latest timeline at which every footprint has data, else its step 0."""
-    latest = coverage.where("timeline = 'latest'")
-    times = latest.groupBy("grid_id", "valid_time").agg(F.max("no_data").alias("partial"))
-    steps = times.withColumn("step", F.row_number().over(Window.partitionBy("grid_id").orderBy("valid_time")) - 1)
+    times = coverage.where("timeline = 'latest'").groupBy(*_STEP).agg(F.max("no_data").alias("partial"))
+    in_order = Window.partitionBy("grid_id", "timeline").orderBy("valid_time")
+    steps = times.withColumn("step", F.row_number().over(in_order) - 1)
     first = steps.groupBy("grid_id").agg(
         F.expr("min(struct(partial, step, valid_time)) AS first"), F.count("*").alias("steps")
     )

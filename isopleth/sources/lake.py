@@ -18,7 +18,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from isopleth.datasets import DATASETS, Dataset, find_dataset
 from isopleth.functions.objects import is_forecast_file, segment_value
@@ -29,9 +29,10 @@ from isopleth.sources import files
 _LISTING = pa.schema(
     {"bucket": pa.string(), "object_key": pa.string(), "size_bytes": pa.int64(), "file_uri": pa.string()}
 )
+_CONTENTS = pa.schema({"bucket": pa.string(), "object_key": pa.string(), "content": pa.binary()})
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SUBTREES = pa.schema({"folder": pa.string(), "recursive": pa.bool_()})
 _SUBTREES_PER_BUCKET = 16
-_BATCH_ROWS = 10_000
 
 _UNSAFE = re.compile(r"^[._]|[%:/\\\x00-\x1f]")
 _EXTENSION_DOT = re.compile(r"\.(?=[A-Za-z])")
@@ -54,8 +55,7 @@ class Lake:
             raise ValueError("A key prefix must not be empty.")
         tops = _subfolders(self.root) if bucket is None else [_escaped(bucket) or "%"]
         if prefixes:
-            below = ["/".join(map(_folder_name, prefix.rstrip("/").split("/"))) for prefix in prefixes]
-            tops = [f"{top}/{path}" for top in tops for path in below]
+            tops = [f"{top}/{_folder_path(prefix)}" for top in tops for prefix in prefixes]
         folders = self.spark.createDataFrame(pa.table({"folder": pa.array(tops, pa.string())}))
         subtrees = fan_out(_flat_map(folders, partial(_subtrees, self.root), _SUBTREES))
         return fan_out(_flat_map(subtrees, partial(_objects_in, self.root, deleted), _LISTING))
@@ -82,6 +82,27 @@ class Lake:
             raise ValueError(f"Key {key!r} lies outside the prefix of dataset {dataset.name!r}.")
         return self.objects(posixpath.dirname(key), bucket=bucket).where(F.col("object_key") == key)
 
+    def read(self, listed: DataFrame) -> DataFrame:
+        """The ``bucket``, ``object_key`` and whole ``content`` of listed objects, fetched one at a time."""
+        return _flat_map(listed.select("bucket", "object_key", "file_uri"), _fetch, _CONTENTS, batch_rows=1)
+
+    def arrivals(self, dataset: str | Dataset) -> DataFrame:
+        """A dataset's new files as a stream of lake writes, for a store that keeps no log of its own.
+
+        A file that is overwritten is not seen again; a batch load picks that up.
+        """
+        glob = f"{self.root}/*/{_folder_path(find_dataset(dataset).prefix)}"
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+        below_root = F.substr("path", F.lit(len(self.root) + 2))
+        names = F.split(F.try_url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))), "/", 2)
+        return reader.load(glob).select(
+            F.lit(0).cast("long").alias("write_id"),
+            names[0].alias("bucket"),
+            names[1].alias("object_key"),
+            F.col("modificationTime").alias("written_at"),
+            "content",
+        )
+
     def put(self, objects: DataFrame) -> None:
         """Store each row's ``content`` at its ``bucket`` and ``object_key``; null content deletes the object."""
         _for_each(objects.select("bucket", "object_key", "content"), partial(_put, self.root))
@@ -97,20 +118,21 @@ class Lake:
 
 def file_checksum(file_uri: str = "file_uri") -> Column:
     """The SHA-256 of a listed file, read in blocks."""
-
-    def digests(uris: pa.Array) -> pa.Array:
-        return pa.array(map(_sha256, uris.to_pylist()), pa.string())
-
-    return F.arrow_udf(digests, "string").asNondeterministic()(file_uri)
+    return _per_file(_sha256, pa.string(), file_uri)
 
 
 def file_ends(file_uri: str = "file_uri") -> Column:
     """A listed file cut down to its first and last four bytes, which is all that the marker checks look at."""
+    return _per_file(_ends, pa.binary(), file_uri)
 
-    def ends(uris: pa.Array) -> pa.Array:
-        return pa.array(map(_ends, uris.to_pylist()), pa.binary())
 
-    return F.arrow_udf(ends, "binary").asNondeterministic()(file_uri)
+def _per_file(read: Callable[[str], str | bytes], kind: pa.DataType, file_uri: str) -> Column:
+    """Marked as non-deterministic so that Spark never copies the call into a filter and opens a file twice."""
+
+    def read_all(uris: pa.Array) -> pa.Array:
+        return pa.array(map(read, uris.to_pylist()), kind)
+
+    return F.arrow_udf(read_all, from_arrow_type(kind)).asNondeterministic()(file_uri)
 
 
 def _percent(match: re.Match) -> str:
@@ -126,6 +148,10 @@ def _folder_name(segment: str) -> str:
     return _EXTENSION_DOT.sub(_percent, _escaped(segment)) or "%"
 
 
+def _folder_path(prefix: str) -> str:
+    return "/".join(map(_folder_name, prefix.rstrip("/").split("/")))
+
+
 def _file_name(segment: str) -> str:
     """Only files have an extension or end ``%%``, so that the keys ``a/b`` and ``a/b/c`` can both exist."""
     name = _escaped(segment)
@@ -151,12 +177,14 @@ def _subfolders(uri: str) -> list[str]:
     return [name for name, size in files.list_folder(uri) if size is None and not _is_hidden(name)]
 
 
-def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: pa.Schema) -> DataFrame:
+def _flat_map(
+    rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: pa.Schema, batch_rows: int = 10_000
+) -> DataFrame:
     """Call ``expand`` with each row's fields on the executors, and gather the rows that it yields."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (result for batch in batches for row in batch.to_pylist() for result in expand(**row))
-        while part := list(islice(found, _BATCH_ROWS)):
+        while part := list(islice(found, batch_rows)):
             yield pa.RecordBatch.from_pylist(part, schema)
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
@@ -189,6 +217,10 @@ def _objects_in(root: str, deleted: bool, folder: str, recursive: bool) -> Itera
             yield {"bucket": bucket, "object_key": "/".join(key), "size_bytes": size, "file_uri": f"{root}/{path}"}
 
 
+def _fetch(file_uri: str, **names: str) -> list[dict]:
+    return [names | {"content": b"".join(files.read_blocks(file_uri))}]
+
+
 def _store(uri: str, blocks: Iterable[bytes]) -> None:
     files.replace_file(uri, blocks)
     if files.is_file(_marker(uri)):

@@ -68,7 +68,7 @@ def put(lake: Lake, objects: dict[str, bytes | None], bucket: str = "wx") -> Non
 
 
 def contents(lake: Lake) -> dict[str, bytes]:
-    return {row.object_key: local(row.file_uri).read_bytes() for row in lake.objects().collect()}
+    return {row.object_key: row.content for row in lake.read(lake.objects()).collect()}
 
 
 def local(uri: str) -> Path:

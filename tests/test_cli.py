@@ -1,10 +1,12 @@
 """A day's work through the command line, from staged downloads to an exported map."""
 
 from itertools import product
+from pathlib import Path
 
 import pytest
 
 from isopleth.cli import main
+from isopleth.plans.registry import all_queries
 from isopleth.sources.exports import read_export
 from isopleth.sources.lake import Lake
 from tests.grib_files import hourly_key, message
@@ -45,6 +47,12 @@ def test_a_ready_made_query(run, odd_dir):
     assert "preset_count" in run("query", "feature_filter", "--data-dir", odd_dir)
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listed
+
+
 def test_a_refusal_ends_with_a_message_and_an_error_code(spark, odd_dir, capsys):
     with pytest.raises(SystemExit) as stopped:
         main(["validate", "--input", f"{odd_dir}/grid_cells.parquet", "--metric", "reading", "--strict"], spark)

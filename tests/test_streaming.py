@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from isopleth.datasets import HOURLY
+from isopleth.jobs.load import load_dataset
 from isopleth.sources.tables import SCHEMAS
 from isopleth.streaming.ingest import start_ingest
 from isopleth.streaming.monitors import ARRIVAL_TABLE, BEST_TABLE, start_arrival_status, start_best_forecasts
 from isopleth.streaming.runner import replay, start_upserts
 from tests.grib_files import hourly_key, message
-from tests.support import assert_rows, values
+from tests.support import assert_rows, put, values
 
 ROWS = "region string, datadate int, validitydate int, perturbationnumber int, value double"
 
@@ -60,6 +61,14 @@ def test_ingest_keeps_the_newest_good_version(warehouse, deliver):
     assert warehouse.read(HOURLY.ledger).count() == 2
 
 
+def test_ingest_can_follow_the_lake_folder_and_agrees_with_a_batch_load(lake, warehouse, tmp_path):
+    for key in (hourly_key(), hourly_key(20260302).replace("forecast", "_a+b c%")):
+        put(lake, {key: message()})
+        start_ingest(warehouse, lake.arrivals("hourly"), tmp_path / "progress").awaitTermination()
+    assert warehouse.read(HOURLY.table).count() == 8
+    assert load_dataset(lake, warehouse, "hourly", ["us48", "europe"]) == 0
+
+
 def test_best_forecasts_count_a_repeated_batch_once(warehouse, deliver):
     deliver(start_best_forecasts, ROWS, [("us48", 2, 10, 3, 1.0), ("us48", 2, 11, 3, 1.0)])
     late = [("us48", 2, 10, 3, 5.0), ("us48", 1, 10, 0, 9.0), ("us48", 1, 9, 0, None), ("us48", 3, 11, None, 7.0)]
