@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from isopleth.functions.coordinates import MERCATOR_LIMIT, mercator_x, mercator_y
 from isopleth.operators.cells import ON_THE_MAP
-from isopleth.operators.ranking import number_values
 
 # How far a coordinate may lie from its lattice position: single-precision noise, but at most 0.5% of a step.
 TOLERANCE = "least(3.1e-5, 0.005d * spacing)"
 
 AXIS = ["grid_id", "axis"]
-_BAND = "floor(coordinate * 8)"
+_BAND = "coalesce(floor(coordinate * 8), 0)"
+_NEAREST = "rint(try_divide(coordinate - least, spacing))"
 _PROJECTABLE = f"greatest(-west, east) <= 180 AND greatest(-south, north) <= {MERCATOR_LIMIT}d"
 
 
@@ -27,21 +27,10 @@ def axis_coordinates(cells: DataFrame) -> DataFrame:
 
 def even_spacing(coordinates: DataFrame) -> DataFrame:
     """Per axis, its ``spacing`` if it has no gaps, and whether it ``is_even`` at that spacing."""
-    ends = coordinates.groupBy(*AXIS).agg(
-        F.min("coordinate").alias("least"),
-        F.expr("try_divide(max(coordinate) - min(coordinate), count(*) - 1) AS spacing"),
-    )
-    in_place = f"abs(coordinate - (least + position * spacing)) <= {TOLERANCE}"
-    return (
-        _numbered(coordinates)
-        .join(ends, AXIS)
-        .groupBy(*AXIS)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("spacing").alias("spacing"),
-            F.expr(f"coalesce(bool_and({in_place}), false) AS is_even"),
-        )
-    )
+    bands = _bands(coordinates).selectExpr("*", "try_divide(greatest - least, value_count - 1) AS spacing")
+    in_place = f"abs(coordinate - (least + dense_index * spacing)) <= {TOLERANCE}"
+    axes = _ranked(coordinates, bands).groupBy(*AXIS, "value_count", "spacing")
+    return axes.agg(F.expr(f"coalesce(bool_and({in_place}), false) AS is_even"))
 
 
 def lattices(coordinates: DataFrame) -> DataFrame:
@@ -49,30 +38,20 @@ def lattices(coordinates: DataFrame) -> DataFrame:
 
     The smallest gap sets the step, so tiles that lie apart share a lattice. Irregular axes are left out.
     """
-    steps = _smallest_gaps(coordinates).selectExpr("*", "rint((greatest - least) / gap) AS steps")
-    proposed = steps.where("steps < pow(2, 63)").selectExpr(
-        *AXIS, "least", "greatest", "(greatest - least) / steps AS spacing", "bigint(steps) + 1 AS lattice_size"
-    )
-    error = "abs(coordinate - (least + rint((coordinate - least) / spacing) * spacing))"
-    checked = coordinates.join(proposed, AXIS).groupBy(*proposed.columns)
-    measured = checked.agg(F.count("*").alias("value_count"), F.expr(f"max({error}) AS error"))
-    return measured.where(f"error <= {TOLERANCE}").drop("error")
+    steps = "rint((greatest - least) / smallest_gap)"
+    proposal = [f"(greatest - least) / {steps} AS spacing", f"try_add(try_cast({steps} AS bigint), 1) AS lattice_size"]
+    placed = _ranked(coordinates, _bands(coordinates).selectExpr("*", *proposal))
+    in_place = f"abs(coordinate - (least + {_NEAREST} * spacing)) <= {TOLERANCE}"
+    axes = placed.groupBy(*AXIS, "least", "greatest", "value_count", "spacing", "lattice_size")
+    checked = axes.agg(F.expr(f"bool_and(lattice_size IS NOT NULL AND {in_place}) AS regular"))
+    return checked.where("regular").drop("regular")
 
 
 def lattice_positions(coordinates: DataFrame) -> DataFrame:
     """Each coordinate's rank on its axis and its index on the lattice; the latter is null on an irregular axis."""
-    return (
-        _numbered(coordinates)
-        .join(lattices(coordinates), AXIS, "left")
-        .selectExpr(
-            *AXIS,
-            "coordinate",
-            "position AS dense_index",
-            "try_cast(rint((coordinate - least) / spacing) AS bigint) AS lattice_index",
-            "lattice_size",
-            "spacing",
-        )
-    )
+    bands = _bands(coordinates).join(lattices(coordinates).select(*AXIS, "spacing", "lattice_size"), AXIS, "left")
+    index = f"try_cast({_NEAREST} AS bigint) AS lattice_index"
+    return _ranked(coordinates, bands).selectExpr(*AXIS, "coordinate", "dense_index", index, "lattice_size", "spacing")
 
 
 def grid_geometry(cells: DataFrame) -> DataFrame:
@@ -130,27 +109,43 @@ def on_lattice(cells: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(coordinates: DataFrame) -> DataFrame:
-    return number_values(coordinates, AXIS, "coordinate", F.expr(_BAND))
+def _in_bands(coordinates: DataFrame) -> DataFrame:
+    ascending = Window.partitionBy(*AXIS, "band").orderBy("coordinate")
+    return coordinates.withColumn("band", F.expr(_BAND)).withColumns(
+        {"rank": F.row_number().over(ascending), "gap": F.col("coordinate") - F.lag("coordinate").over(ascending)}
+    )
+
 
+def _bands(coordinates: DataFrame) -> DataFrame:
+    """One row per band, with the facts of its whole axis and the number of coordinates ``before`` it.
 
-def _smallest_gaps(coordinates: DataFrame) -> DataFrame:
-    """The smallest gap of an axis lies either inside a band or between one band and the next."""
-    inside = F.col("coordinate") - F.lag("coordinate").over(Window.partitionBy(*AXIS, "band").orderBy("coordinate"))
-    bands = (
-        coordinates.withColumn("band", F.expr(_BAND))
-        .withColumn("gap", inside)
-        .groupBy(*AXIS, "band")
-        .agg(F.min("coordinate").alias("least"), F.max("coordinate").alias("greatest"), F.min("gap").alias("gap"))
+    The smallest gap of an axis lies either inside a band or between one band and the next.
+    """
+    per_band = _in_bands(coordinates).groupBy(*AXIS, "band")
+    bands = per_band.agg(
+        F.min("coordinate").alias("low"),
+        F.max("coordinate").alias("high"),
+        F.min("gap").alias("gap"),
+        F.count("*").alias("size"),
     )
-    between = F.col("least") - F.lag("greatest").over(Window.partitionBy(*AXIS).orderBy("band"))
-    return (
-        bands.withColumn("gap", F.least("gap", between))
-        .groupBy(*AXIS)
-        .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"), F.min("gap").alias("gap"))
+    axis = Window.partitionBy(*AXIS)
+    between = F.col("low") - F.lag("high").over(axis.orderBy("band"))
+    return bands.withColumn("gap", F.least("gap", between)).select(
+        *AXIS,
+        "band",
+        (F.sum("size").over(axis.orderBy("band")) - F.col("size")).alias("before"),
+        F.sum("size").over(axis).alias("value_count"),
+        F.min("low").over(axis).alias("least"),
+        F.max("high").over(axis).alias("greatest"),
+        F.min("gap").over(axis).alias("smallest_gap"),
     )
 
 
+def _ranked(coordinates: DataFrame, bands: DataFrame) -> DataFrame:
+    """Coordinates meet the facts of their axis band by band, so a huge axis is no hot key."""
+    return _in_bands(coordinates).join(bands, [*AXIS, "band"]).selectExpr("*", "before + rank - 1 AS dense_index")
+
+
 def _raster_rows() -> Column:
     """Enough equally high rows to show the lattice row that projects smallest, the one nearest the equator."""
     nearest = "greatest(0, least(lattice_rows - 1, rint(-first_latitude / latitude_step)))"

@@ -32,7 +32,7 @@ class Catalog:
                 self._promote(name)
         else:
             spark.sql(f"CREATE DATABASE {quoted(database)} LOCATION {literal(location)}")
-            for name, _ in files.list_folder(location):
+            for name in files.subfolders(location):
                 self._run(name, *self._saved(name))
 
     def names(self) -> list[str]:

@@ -76,8 +76,13 @@ def make_folder(uri: str) -> None:
     filesystem.create_dir(path)
 
 
-def list_folder(uri: str, recursive: bool = False) -> list[tuple[str, int | None]]:
-    """Paths relative to a folder, with their sizes; a subfolder has size None. An absent folder is empty."""
+def list_folder(uri: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
+    """A folder's files and subfolders by their path relative to it. An absent folder is empty."""
     filesystem, path = locate(uri)
     entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-    return [(entry.path[len(path) :].lstrip("/"), entry.size if entry.is_file else None) for entry in entries]
+    return {entry.path[len(path) :].lstrip("/"): entry for entry in entries}
+
+
+def subfolders(uri: str) -> list[str]:
+    """The names of the folders right below a folder, without hidden ones."""
+    return sorted(name for name, entry in list_folder(uri).items() if not (entry.is_file or name.startswith(".")))

@@ -1,13 +1,15 @@
 """A folder of whole objects laid out as ``<root>/<bucket>/<key>``: the lake itself, or the staging area.
 
-Executors list, read and write the files. Spark's ``binaryFile`` source is not used because it skips empty files
-and reads each file whole, while most checks here need only a few of its bytes.
+Executors list, read and write the files. Batch jobs do without Spark's ``binaryFile`` source because it skips empty
+files and reads each file whole, while most checks here need only a few of its bytes. An ordinary key is its own
+path; one that no file system could hold as it is, such as ``a//b`` or ``../c``, is percent-escaped.
 
 Deleting an object puts a delete marker beside it, as a versioned object store does. The object is gone from every
 listing at once; reclaiming its bytes is left to the store's retention rules.
 """
 
 import hashlib
+import logging
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +18,7 @@ from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -26,6 +29,8 @@ from isopleth.scratch import qualified
 from isopleth.session import fan_out
 from isopleth.sources import files
 
+logger = logging.getLogger(__name__)
+
 _LISTING = pa.schema(
     {"bucket": pa.string(), "object_key": pa.string(), "size_bytes": pa.int64(), "file_uri": pa.string()}
 )
@@ -53,7 +58,9 @@ class Lake:
         """
         if not all(prefix.strip("/") for prefix in prefixes):
             raise ValueError("A key prefix must not be empty.")
-        tops = _subfolders(self.root) if bucket is None else [_escaped(bucket) or "%"]
+        tops = files.subfolders(self.root) if bucket is None else [_escaped(bucket) or "%"]
+        if not tops:
+            logger.warning("There is no bucket in %s.", self.root)
         if prefixes:
             tops = [f"{top}/{_folder_path(prefix)}" for top in tops for prefix in prefixes]
         folders = self.spark.createDataFrame(pa.table({"folder": pa.array(tops, pa.string())}))
@@ -164,17 +171,17 @@ def _object_uri(root: str, bucket: str, key: str) -> str:
 
 
 def _marker(path: str) -> str:
-    """An object's delete marker. It counts while it is not empty."""
     folder, name = posixpath.split(path)
     return posixpath.join(folder, f".{name}.deleted")
 
 
-def _is_hidden(path: str) -> bool:
-    return any(name.startswith(".") for name in path.split("/"))
+def _is_deleted(file: FileInfo, marker: FileInfo | None) -> bool:
+    """A marker stops counting once it has been emptied, or once another program has written the file anew."""
+    return marker is not None and marker.size > 0 and marker.mtime_ns >= file.mtime_ns
 
 
-def _subfolders(uri: str) -> list[str]:
-    return [name for name, size in files.list_folder(uri) if size is None and not _is_hidden(name)]
+def _is_hidden(path: str) -> bool:
+    return any(name.startswith(".") for name in path.split("/"))
 
 
 def _flat_map(
@@ -205,16 +212,16 @@ def _subtrees(root: str, folder: str) -> Iterator[dict]:
     level = [folder]
     while 0 < len(level) < _SUBTREES_PER_BUCKET:
         yield from ({"folder": opened, "recursive": False} for opened in level)
-        level = [f"{opened}/{name}" for opened in level for name in _subfolders(f"{root}/{opened}")]
+        level = [f"{opened}/{name}" for opened in level for name in files.subfolders(f"{root}/{opened}")]
     yield from ({"folder": subtree, "recursive": True} for subtree in level)
 
 
 def _objects_in(root: str, deleted: bool, folder: str, recursive: bool) -> Iterator[dict]:
-    sizes = {f"{folder}/{path}": size for path, size in files.list_folder(f"{root}/{folder}", recursive)}
-    for path, size in sizes.items():
-        if size is not None and not _is_hidden(path) and bool(sizes.get(_marker(path))) == deleted:
+    entries = {f"{folder}/{path}": entry for path, entry in files.list_folder(f"{root}/{folder}", recursive).items()}
+    for path, entry in entries.items():
+        if entry.is_file and not _is_hidden(path) and _is_deleted(entry, entries.get(_marker(path))) == deleted:
             bucket, *key = (unquote(name.rstrip("%")) for name in path.split("/"))
-            yield {"bucket": bucket, "object_key": "/".join(key), "size_bytes": size, "file_uri": f"{root}/{path}"}
+            yield dict(zip(_LISTING.names, (bucket, "/".join(key), entry.size, f"{root}/{path}")))
 
 
 def _fetch(file_uri: str, **names: str) -> list[dict]:

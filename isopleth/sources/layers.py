@@ -38,8 +38,7 @@ def write_layers(folder: str, paths: DataFrame) -> None:
 
 def layer_names(spark: SparkSession, folder: str) -> list[str]:
     """The layers that ``folder`` holds."""
-    entries = files.list_folder(export_path(spark, folder, _PART))
-    return sorted(name.removeprefix("layer=") for name, _ in entries if name.startswith("layer="))
+    return [name.removeprefix("layer=") for name in files.subfolders(export_path(spark, folder, _PART))]
 
 
 def read_layers(spark: SparkSession, folder: str, layers: Sequence[str] | None = None) -> DataFrame:
@@ -64,6 +63,6 @@ def _write_json(rows: DataFrame, path: str) -> None:
 def _read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
     folder = f"{root}/layer={layer}"
     paths = spark.read.schema(schema_text(PATH_COLUMNS)).json(folder, mode="FAILFAST")
-    if any(size == 0 for _, size in files.list_folder(folder)) or paths.isEmpty():
+    if any(entry.size == 0 for entry in files.list_folder(folder).values()) or paths.isEmpty():
         raise ValueError(f"Boundary layer {layer!r} is empty, or one of its files is.")
     return paths.withColumn("layer", F.lit(layer))

@@ -218,7 +218,7 @@ class Warehouse:
         chosen = rows.where(f"{PARTITION} IN ({', '.join(map(literal, values))})").drop(PARTITION)
         version = self._write(name, edit(chosen), partitioned=True)
         folders = {f"{PARTITION}={value}": f"{version}/{PARTITION}={value}" for value in values}
-        written = {entry for entry, size in files.list_folder(version) if size is None}
+        written = set(files.subfolders(version))
         if strays := sorted(written - folders.keys()):
             raise ValueError(f"The edit put rows into partitions that it had not read: {strays}.")
         for emptied in folders.keys() - written:

@@ -42,7 +42,7 @@ def replay(rows: DataFrame, job: StreamJob, batches: int = 3) -> None:
     folder = new_folder(spark, "replay")
     dealt = rows.withColumn("hand", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
     dealt.write.partitionBy("hand").parquet(f"{folder}/rows")
-    written = sum(name.endswith(".parquet") for name, _ in files.list_folder(f"{folder}/rows", recursive=True))
+    written = sum(name.endswith(".parquet") for name in files.list_folder(f"{folder}/rows", recursive=True))
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(1, ceil(written / batches))}
     stream = spark.readStream.schema(rows.schema).options(**options).parquet(f"{folder}/rows")
     job(stream, f"{folder}/progress").awaitTermination()

@@ -42,6 +42,14 @@ def test_a_later_log_replaces_deletes_and_restores_objects(spark, lake):
     assert publish(("b.txt", b"4")) == {"a.txt": b"", "b.txt": b"4"}
 
 
+def test_a_cleared_download_counts_again_once_it_is_fetched_anew(staging):
+    put(staging, {"a.grib": GOOD})
+    put(staging, {"a.grib": None})
+    assert contents(staging) == {}
+    local(f"{staging.root}/wx/a.grib").write_bytes(OTHER)
+    assert contents(staging) == {"a.grib": OTHER}
+
+
 def test_ordinary_keys_are_plain_paths_and_no_key_leaves_its_bucket(lake, tmp_path):
     put(lake, {hourly_key(): GOOD, "../../escape.txt": b"x"})
     assert (tmp_path / "the lake" / "wx" / hourly_key()).read_bytes() == GOOD
