@@ -19,17 +19,26 @@ _DAY_SECONDS = 86_400
 
 
 def forecast_time(date: ColumnOrName, clock: ColumnOrName | None = None) -> Column:
-    """The UTC instant of a YYYYMMDD ``date`` at an HHMM ``clock``; null if there is no such instant.
+    """The UTC instant of an integer YYYYMMDD ``date`` at an integer HHMM ``clock``; null if there is no such instant.
 
     A null or absent clock is midnight, which is how monthly forecasts are stored.
     """
-    day = column(date).try_cast("double")
-    hhmm = F.lit(0.0) if clock is None else F.when(F.isnull(clock), 0.0).otherwise(column(clock).try_cast("double"))
-    in_range = day.between(1000_01_01, 9999_12_31) & hhmm.between(0, 23_59)
-    whole = (day == F.rint(day)) & (hhmm == F.rint(hhmm))
-    day, hhmm = day.try_cast("int"), hhmm.try_cast("int")
-    parts = ((day / 10_000).cast("int"), (day / 100).cast("int") % 100, day % 100, (hhmm / 100).cast("int"), hhmm % 100)
-    return F.when(in_range & whole, F.try_make_timestamp(*parts, F.lit(0), F.lit("Z")))
+    date, hhmm = column(date), F.lit(0) if clock is None else F.coalesce(clock, F.lit(0))
+    year, month, day = (date / 10_000).cast("int"), (date / 100).cast("int") % 100, date % 100
+
+    # Plain date arithmetic never fails and is much cheaper than make_timestamp. A day that doesn't exist overflows.
+    reached = F.date_add(F.add_months(F.expr("DATE '1999-12-01'"), (year - 2000) * 12 + month), day - 1)
+    real_date = date.between(1000_01_01, 9999_12_31) & (date % 10_000).between(1_01, 12_31) & (F.day(reached) == day)
+    real_clock = hhmm.between(0, 23_59) & (hhmm % 100 < 60)
+    minutes = F.unix_date(reached).cast("long") * 1440 + F.floor(hhmm / 100) * 60 + hhmm % 100
+    return F.when(real_date & real_clock, F.timestamp_seconds(minutes * 60))
+
+
+def as_code(value: ColumnOrName) -> Column:
+    """A date or clock of any type as an integer. What is not a whole number becomes -1, which no time matches."""
+    number = column(value).try_cast("double")
+    whole = number.try_cast("int")
+    return F.when(whole == number, whole).when(F.isnotnull(value), -1)
 
 
 def parse_time(text: ColumnOrName) -> Column:

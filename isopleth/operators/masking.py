@@ -18,6 +18,7 @@ from isopleth.geometry.footprints import DEFINITIONS, Footprints, covering_shape
 from isopleth.geometry.index import PolygonIndex
 from isopleth.operators.cells import ON_THE_MAP
 from isopleth.scratch import as_lookup, materialize
+from isopleth.session import fan_out
 from isopleth.sources.geojson import pieces
 
 
@@ -36,7 +37,7 @@ def rows_in_footprint(
     """
     point = [latitude, longitude]
     candidates = rows.where(valid_coordinates(*point) & in_window(DEFINITIONS[name][1], *point))
-    located = Footprints(shapes, [name]).locate(candidates.select(point).distinct(), *point)
+    located = Footprints(shapes, [name]).locate(fan_out(candidates.select(point).distinct()), *point)
     mask = as_lookup(located.where("size(inside) > 0").drop("inside"), "mask")
     return candidates.join(mask, point, "left_semi").select(rows.columns)
 
@@ -44,7 +45,7 @@ def rows_in_footprint(
 def cells_in_shapes(cells: DataFrame, index: PolygonIndex) -> DataFrame:
     """Each grid's distinct points that a shape of a ``preset_index`` covers, with how many do and the first of them."""
     points = cells.where(ON_THE_MAP).select("grid_id", "latitude", "longitude").distinct()
-    covered = covering_shapes(points, index).where("size(shape_ids) > 0")
+    covered = covering_shapes(fan_out(points), index).where("size(shape_ids) > 0")
     return covered.selectExpr(
         *points.columns, "size(shape_ids) AS shape_count", "array_min(shape_ids) AS first_shape_id"
     )

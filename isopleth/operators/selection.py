@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from isopleth.functions import quoted
-from isopleth.functions.times import forecast_time
+from isopleth.functions.times import as_code, forecast_time
 from isopleth.functions.units import unit_from_metric, unit_label
 from isopleth.operators.cells import utc_time
 from isopleth.operators.columns import GridColumns, has_column, infer_columns
@@ -67,9 +67,10 @@ def rows_of(keyed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def best_rows(rows: DataFrame, regions: Names = None) -> DataFrame:
-    """The rows of the best message per tile and valid time, uncropped, with ``is_latest``."""
+    """The rows of the best message per tile and valid time, uncropped, with ``is_latest`` and ``valid_time``."""
     keyed = with_message_keys(rows, regions)
-    return rows_of(keyed, best_messages(lowest_members(keyed)))
+    best = best_messages(lowest_members(keyed))
+    return rows_of(keyed, best.withColumn("valid_time", forecast_time(*map(as_code, VALID))))
 
 
 def select_forecast(
@@ -111,7 +112,7 @@ def _fields(frame: DataFrame, columns: GridColumns, regions: tuple[str, ...]) ->
     ]
     if columns.is_raw:
         rows = best_rows(frame.select(*cell, *(name for name in MESSAGE if has_column(frame, name))), regions)
-        return rows.withColumn("valid_time", forecast_time(*VALID)).drop(*MESSAGE[1:])
+        return rows.drop(*MESSAGE[1:])
     latest = F.coalesce("is_latest", F.lit(False)) if has_column(frame, "is_latest") else F.lit(True)
     rows = frame.select(*cell, utc_time(frame, columns.time).alias("valid_time"), latest.alias("is_latest"))
     return tag_tiles(rows, regions).withColumnRenamed("tile", "region")

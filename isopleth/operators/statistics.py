@@ -26,15 +26,14 @@ _KERNEL_REACH = 9
 def with_valid_time(rows: DataFrame) -> DataFrame:
     """The rows that have a possible ``valid_time``, with that column."""
     clock = "validitytime" if has_column(rows, "validitytime") else None
-    return rows.withColumn("valid_time", forecast_time("validitydate", clock)).where("valid_time IS NOT NULL")
+    return _with_known(rows, "valid_time", forecast_time("validitydate", clock))
 
 
 def in_kelvin(rows: DataFrame) -> DataFrame:
     """The rows that have a finite value in a temperature unit, with that value as ``kelvin``."""
-    stored_in_kelvin = F.col("units") == KELVIN
-    unit = temperature_unit("units")
-    kelvin = F.when(stored_in_kelvin, F.col("value")).otherwise(convert("value", unit, F.lit(KELVIN)))
-    return rows.where(is_finite("value") & (stored_in_kelvin | unit.isNotNull())).withColumn("kelvin", kelvin)
+    converted = convert("value", temperature_unit("units"), F.lit(KELVIN))
+    kelvin = F.when(F.col("units") == KELVIN, F.col("value")).otherwise(converted)
+    return _with_known(rows.where(is_finite("value")), "kelvin", kelvin)
 
 
 def mean_and_spread(rows: DataFrame) -> DataFrame:
@@ -165,5 +164,13 @@ def kernel_density(rows: DataFrame, group: Sequence[str], points: int = 101) ->
     )
 
 
+def _with_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column and keep the rows where it is not null.
+
+    A plain filter would get its own copy of the expression, and the stage's code would outgrow what the JVM compiles.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
+
+
 def _mapped(rows: DataFrame) -> DataFrame:
     return rows.where(valid_coordinates()).withColumn("longitude", signed_longitude("longitude"))

@@ -13,7 +13,7 @@ from isopleth.functions.times import forecast_time
 from isopleth.functions.units import CELSIUS, KELVIN, convert
 from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset, refused_files
 from isopleth.operators.lake_state import OBJECT_KEY, current_objects, reconcile
-from isopleth.operators.selection import CYCLE, MEMBER, VALID, best_rows
+from isopleth.operators.selection import CYCLE, MEMBER, best_rows
 from isopleth.plans.inputs import published_lake, warehouse_with
 from isopleth.regions import STORED_REGIONS
 from isopleth.scratch import new_folder
@@ -125,7 +125,7 @@ def lake_to_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     load_dataset(published_lake(spark, data_dir), warehouse, HOURLY, STORED_REGIONS)
     return best_rows(warehouse.read(HOURLY.table)).select(
         "region",
-        forecast_time(*VALID).alias("valid_time"),
+        "valid_time",
         forecast_time(*CYCLE).alias("cycle_time"),
         MEMBER,
         "latitude",

@@ -124,12 +124,7 @@ class Warehouse:
         """
         rows = from_local(rows, self.spark)
         partitioned = _holds_forecasts(rows.columns) if partitioned is None else partitioned
-        same_layout = not partitioned and self.exists(name) and self._catalog.table(name).dtypes == rows.dtypes
-        folder = self._write(name, rows, partitioned)
-        if same_layout and not self._catalog.is_attached(name):
-            self._catalog.move(name, folder)
-        else:
-            self._catalog.define(name, rows.schema.toNullable().toDDL(), folder, PARTITION if partitioned else None)
+        self._install(name, grouped_by_partition(rows) if partitioned else rows, partitioned)
 
     def append(self, name: str, rows: DataFrame | LocalFrame) -> None:
         """Add rows, matching columns by name. Omitted columns are null; an unknown one refuses the whole call."""
@@ -154,7 +149,7 @@ class Warehouse:
         if self._is_partitioned(name):
             self._rewrite_partitions(name, self._catalog.table(name), set(partitions), edit)
         else:
-            self.replace(name, edit(self.read(name)), partitioned=True)
+            self._install(name, edit(grouped_by_partition(self.read(name))), partitioned=True)
 
     def delete_where(self, name: str, condition: str | Column, parameters: Parameters = None) -> None:
         """Delete the rows for which ``condition`` is true. Rows for which it is unknown stay."""
@@ -194,8 +189,16 @@ class Warehouse:
         self._catalog.drop(chosen)
         return [name for name in known if name not in chosen]
 
+    def _install(self, name: str, rows: DataFrame, partitioned: bool) -> None:
+        same_layout = not partitioned and self.exists(name) and self._catalog.table(name).dtypes == rows.dtypes
+        folder = self._write(name, rows, partitioned)
+        if same_layout and not self._catalog.is_attached(name):
+            self._catalog.move(name, folder)
+        else:
+            self._catalog.define(name, rows.schema.toNullable().toDDL(), folder, PARTITION if partitioned else None)
+
     def _write(self, name: str, rows: DataFrame, partitioned: bool) -> str:
-        """Write rows to a new folder of the table. They are not shuffled: stored rows are grouped by file already."""
+        """Write rows to a new folder of the table. They are not shuffled, as they come grouped by partition."""
         folder = self._new_version(name)
         if partitioned:
             rows.withColumn(PARTITION, _row_partition()).write.partitionBy(PARTITION).parquet(folder)

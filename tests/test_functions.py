@@ -54,9 +54,24 @@ def test_the_freezing_point_and_a_degree_in_every_unit(spark):
     assert_rows(converted, [(source, target, known is degree, known[target]) for known, source, target in cases])
 
 
+def test_exactly_the_real_days_and_minutes_have_a_forecast_time(spark):
+    def instant(date: int, clock: int) -> datetime | None:
+        try:
+            return datetime(date // 10000, *divmod(date % 10000, 100), *divmod(clock, 100)) if date >= 10**7 else None
+        except ValueError:
+            return None
+
+    dates = [year * 10000 + rest for year in (999, 1000, 1582, 1900, 2000, 2026, 9999) for rest in range(1400)]
+    extremes = [-(2**31), -1, 2**31 - 1]
+    rows = [*product(dates + extremes, [0]), *product([20260308], [*range(2500), *extremes])]
+    found = values(spark.createDataFrame(rows, "day int, clock int").select(times.forecast_time("day", "clock")))
+    assert found == [instant(*row) for row in rows]
+
+
 def test_dates_and_clocks_must_be_whole_numbers_of_any_type(spark):
     rows = [("20261127", "30"), ("20261127.0", None), ("20261127.5", "0"), ("20261127", "noon"), ("20261127", "0.5")]
-    found = values(spark.createDataFrame(rows, "day string, clock string").select(times.forecast_time("day", "clock")))
+    instant = times.forecast_time(times.as_code("day"), times.as_code("clock"))
+    found = values(spark.createDataFrame(rows, "day string, clock string").select(instant))
     assert found == [datetime(2026, 11, 27, 0, 30), datetime(2026, 11, 27), None, None, None]
 
 
