@@ -1,5 +1,8 @@
 """Column expressions. All are built from Spark's own functions, and none depends on the session's time zone."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
 
+def array_literal(values: Iterable[float], element_type: str) -> Column:
+    """A constant array. It reaches Spark as one string, where ``F.lit`` would make a call for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def look_up(table: dict, key: Column) -> Column:
     """The entry of a small constant ``table`` for ``key``, or null."""
     return F.try_element_at(F.create_map(*(F.lit(item) for entry in table.items() for item in entry)), key)

@@ -1,15 +1,17 @@
 """Connected components of a graph of any size and diameter."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from isopleth.joins import join_lookup
 from isopleth.scratch import materialize
 
-LINKS_PER_TASK = 2_000_000
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -17,23 +19,29 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     A component is named after one of its nodes. A node that is linked to no other is left out.
 
-    The graph is contracted until a count shows that one task can finish it. In each pass every node joins the
-    neighbour with the lowest hash. That about halves even a long chain, so the number of passes grows with the
-    logarithm of the graph's size and not with its diameter, and a hub costs no more than a partial aggregation.
+    In each pass every task contracts its own links, ``links_per_task`` at a time, to one root per connected part.
+    A node that got several roots links them, and those links are the next pass's graph. Roots are drawn by a hash
+    that changes with the pass, so even a long chain shrinks by a fixed share each time, and a hub costs one row
+    for each task that meets it.
     """
-    merges = []
-    links, size = _stored(links)
-    while size > links_per_task:
-        merged = materialize(_join_lowest_neighbour(links, seed=len(merges)), "merges")
-        merges.append(merged)
-        for end in "ab":
-            links = links.join(merged.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
-        links, size = _stored(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    labels = links.coalesce(1).mapInArrow(_label_nodes, "node bigint, component bigint")
-    for merged in reversed(merges):
-        resolved = merged.join(labels.toDF("merged", "component"), "merged", "left")
-        labels = materialize(resolved.selectExpr("node", "coalesce(component, merged) AS component"), "components")
+    passes = []
+    links, unfinished = links.select("a", "b").where("a != b"), True
+    while unfinished:
+        drawn = links.hint("rebalance", "a").selectExpr(
+            "a", "b", *(f"xxhash64({end}, {len(passes)}) AS {end}_draw" for end in "ab")
+        )
+        rooted = drawn.mapInArrow(partial(_contract, max(links_per_task, 1)), "node bigint, root bigint")
+        seen = Observation()
+        roots = rooted.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots"))
+        roots = materialize(roots.observe(seen, F.expr("count_if(size(roots) > 1) AS torn")), "roots")
+        passes.append(roots.drop("roots"))
+        links = roots.selectExpr("root AS a", "explode(roots) AS b").where("a != b")
+        unfinished = seen.get["torn"] > 0
+
+    labels = passes.pop().toDF("node", "component")
+    for roots in reversed(passes):
+        resolved = join_lookup(roots, labels.toDF("root", "component"), "root", "left")
+        labels = materialize(resolved.selectExpr("node", "coalesce(component, root) AS component"), "components")
     return labels
 
 
@@ -43,29 +51,35 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, links_per_task
     return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _stored(links: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(links.select("a", "b").where("a != b").observe(seen, F.count("*").alias("links")), "links")
-    return stored, seen.get["links"]
+def part_roots(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes`` - 1, the lowest one that the links ``first[i], second[i]`` join it to.
 
-
-def _join_lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS offer"
-    offers = links.selectExpr(lower, "explode(array(a, b)) AS node")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS merged"))
-
-
-def _label_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the higher root of every link under the lower one and flatten the trees, until all links agree."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    first, second = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+    The higher root of every link is hooked under the lower one and the trees are flattened, until all links agree.
+    """
+    root = np.arange(nodes)
     while (root[first] != root[second]).any():
         np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _contract(links_per_task: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, links_per_task):
+            held.append(batch.slice(start, links_per_task))
+            size += held[-1].num_rows
+            if size >= links_per_task:
+                yield _roots(pa.Table.from_batches(held))
+                held, size = [], 0
+    if held:
+        yield _roots(pa.Table.from_batches(held))
+
+
+def _roots(links: pa.Table) -> pa.RecordBatch:
+    """The hash of a bigint is one-to-one, so a draw stands for its node."""
+    draws = np.concatenate([links["a_draw"].to_numpy(), links["b_draw"].to_numpy()])
+    _, places, ends = np.unique(draws, return_index=True, return_inverse=True)
+    nodes = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])[places]
+    return pa.record_batch({"node": nodes, "root": nodes[part_roots(*ends.reshape(2, -1), len(nodes))]})

@@ -7,12 +7,21 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from isopleth.functions import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.isopleth.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
+# What a value takes in a row, and what a row takes in a hash table, besides their contents.
+_VALUE_BYTES, _ROW_BYTES = 8, 32
+
+# The decoded size of each intermediate table, by the name of its folder. It is added up while the table is written.
+_measured: dict[str, Observation] = {}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -44,6 +53,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     finally:
         filesystem, own_folder = _hadoop_path(rows.sparkSession.sparkContext, folder)
         filesystem.delete(own_folder, True)
+        _measured.pop(own_folder.getName(), None)
 
 
 def stored_bytes(stored: DataFrame) -> int:
@@ -52,10 +62,23 @@ def stored_bytes(stored: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small. A larger one is left to a shuffle join."""
+def decoded_bytes(stored: DataFrame) -> int:
+    """About the memory that a stored table, or at most a filter or projection of one, takes as a hash table."""
+    folders = {path.split("/")[-2] for path in stored.inputFiles()}
+    if folders and folders <= _measured.keys():
+        return sum(_measured[folder].get["bytes"] for folder in folders)
+    return stored.selectExpr(_table_bytes(stored.schema)).first()["bytes"]
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table may be broadcast. Small files are no proof, since Parquet can compress a hundredfold."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if stored_bytes(stored) <= limit else stored
+    return stored_bytes(stored) <= limit and decoded_bytes(stored) <= limit
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small. A larger one is left to a shuffle join."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def as_lookup(rows: DataFrame, label: str) -> DataFrame:
@@ -64,10 +87,33 @@ def as_lookup(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    size = _measured[folder.rsplit("/", 1)[1]] = Observation()
+    rows.observe(size, F.expr(_table_bytes(rows.schema))).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _table_bytes(schema: T.StructType) -> str:
+    values = (_value_bytes(quoted(field.name), field.dataType) for field in schema)
+    return f"coalesce(sum({' + '.join([f'{_ROW_BYTES}L', *values])}), 0) AS bytes"
+
+
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """A SQL expression for the decoded size of ``value``."""
+    fixed = f"{_VALUE_BYTES}L"
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"{fixed} + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join([fixed, *(_value_bytes(f"{value}.{quoted(part.name)}", part.dataType) for part in kind)])
+    if isinstance(kind, T.MapType):
+        keys = _value_bytes(f"map_keys({value})", T.ArrayType(kind.keyType))
+        return f"{keys} + {_value_bytes(f'map_values({value})', T.ArrayType(kind.valueType))}"
+    if isinstance(kind, T.ArrayType):
+        each = _value_bytes("item", kind.elementType)
+        varying = f"aggregate({value}, 0L, (total, item) -> total + {each})"
+        return f"{fixed} + coalesce({varying if 'item' in each else f'array_size({value}) * ({each})'}, 0)"
+    return fixed
+
+
 def _hadoop_path(context: SparkContext, path: str):
     resolved = context._jvm.org.apache.hadoop.fs.Path(str(path))
     return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved

@@ -39,6 +39,11 @@ def split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_HOT_KEYS, "true")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share a shuffle of bulk data: what the session asks for, and at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def fan_out(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Spread rows that each stand for a lot of work, such as a file or a raster row, over all cores.
 
@@ -46,8 +51,7 @@ def fan_out(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     are spread by ``keys`` are bulk data, and get as many partitions as the session asks for if that is more.
     """
     spark = rows.sparkSession
-    asked_for = int(spark.conf.get("spark.sql.shuffle.partitions", "1")) if keys else 1
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, asked_for, at_least), *keys)
+    return rows.repartition(max(task_count(spark) if keys else spark.sparkContext.defaultParallelism, at_least), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
