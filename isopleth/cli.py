@@ -10,9 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isopleth.datasets import DATASETS, FORECAST_COLUMNS
-from isopleth.jobs import boundaries, landing, load, maps
-from isopleth.operators.cells import normalize
+from isopleth.datasets import DATASETS, FORECAST_COLUMNS, Dataset
+from isopleth.jobs import boundaries, forecast_map, landing, load, maps
+from isopleth.operators.cells import store_cells
 from isopleth.operators.selection import select_forecast
 from isopleth.operators.validation import validate
 from isopleth.plans.registry import all_queries
@@ -43,7 +43,7 @@ def _named_value(text: str) -> tuple[str, Any]:
 
 
 _ARGUMENTS = {
-    "dataset": {"choices": list(DATASETS)},
+    "dataset": {"help": f"{', '.join(DATASETS)}, or the name of a registered dataset"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of those in docs/queries.md"},
     "outline": {"choices": STORED_REGIONS},
     "stream": {"choices": ["ingest", "arrivals", "best"]},
@@ -53,12 +53,16 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "the folder that holds <bucket>/<key>"},
     "--staging": {"required": True, "help": "the folder of downloads, laid out like the lake"},
     "--warehouse": {"required": True, "help": "the folder for the tables' files"},
-    "--database": {"default": "weather", "help": "the tables' database in the catalog (default: %(default)s)"},
+    "--prefix": {"required": True, "help": "the key prefix of the dataset's files"},
+    "--unit": {"default": "K", "help": "the unit of the dataset's values (default: %(default)s)"},
+    "--column": {"action": "append", "help": "a decoded column to keep; repeat for several (default: all)"},
+    "--rename": {"action": "append", "default": [], "type": _named_value, "help": "decoded=stored column name"},
     "--data-dir": {"required": True, "help": "the folder of input tables"},
     "--input": {"required": True, "help": "the Parquet input"},
     "--requests": {"required": True, "help": "Parquet map requests"},
     "--shapes": {"required": True, "help": "Parquet boundary shapes"},
     "--features": {"help": "a folder of GeoJSON files with places and borders; needed for us48"},
+    "--lines": {"help": "Parquet province and border lines to draw around us48"},
     "--export-dir": {"required": True, "help": "the folder to publish to"},
     "--checkpoint-dir": {"required": True, "help": "where the stream saves its progress"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -69,6 +73,12 @@ _ARGUMENTS = {
     "--region": {"action": "append", "default": [], "help": "a region name; repeat for several"},
     "--metric": {"default": "value", "help": "the measured column (default: %(default)s)"},
     "--size": {"type": int, "nargs": 2, "metavar": ("WIDTH", "HEIGHT"), "help": "also export a viewport and mask"},
+    "--color": {"action": "append", "help": "a #RRGGBB[AA] colour, from low to high; adds the coloured opening frame"},
+    "--vmin": {"type": float, "help": "the low end of the scale (default: the least value shown)"},
+    "--vmax": {"type": float, "help": "the high end of the scale (default: the greatest value shown)"},
+    "--symmetric": {"action": "store_true", "help": "centre the scale on zero"},
+    "--no-clip": {"action": "store_true", "help": "show the whole grid, not just the regions or the land"},
+    "--tolerate": {"action": "append", "default": [], "choices": forecast_map.TOLERABLE, "help": "only log a finding"},
     "--city": {"action": "append", "default": [], "help": "a place that must be on the map; repeat for several"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when caught up)"},
     "--param": {"action": "append", "default": [], "type": _value, "help": "the value of the next ? marker"},
@@ -77,7 +87,7 @@ _ARGUMENTS = {
     "--drop": {"action": "append", "default": [], "help": "a table to drop; repeat for several"},
     "--strict": {"action": "store_true", "help": "fail on the first problem with the data instead of reporting it"},
 }
-_WAREHOUSE = ("--warehouse", "--database")
+_STYLE = ("--size", "--color", "--vmin", "--vmax", "--symmetric", "--no-clip", "--tolerate")
 _BINDINGS = ("--param", "--named")
 _LANDING = ("--staging", "--lake", "--runs", "--bucket", "--date", "--output")
 
@@ -112,18 +122,25 @@ def _land_seasonal(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("list", "dataset", "--lake", "--bucket", "--output")
 def _list(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List a dataset's objects."""
+    """List a preset dataset's objects."""
     return Lake(spark, args.lake).inventory(args.dataset, bucket=args.bucket)
 
 
-@_command("load", "dataset", "--lake", *_WAREHOUSE, "--region", "--bucket", "--key")
+@_command("register", "dataset", "--warehouse", "--prefix", "--unit", "--column", "--rename")
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Define a further dataset, which can then be loaded by its name."""
+    dataset = Dataset(args.dataset, args.prefix, unit=args.unit, columns=args.column, renames=dict(args.rename))
+    load.register_dataset(_warehouse(spark, args), dataset)
+
+
+@_command("load", "dataset", "--lake", "--warehouse", "--region", "--bucket", "--key")
 def _load(spark: SparkSession, args: Namespace) -> str:
     """Load a dataset's new and changed files, for all stored regions unless some are named."""
     stores, regions = (Lake(spark, args.lake), _warehouse(spark, args)), args.region or STORED_REGIONS
     return f"objects loaded: {load.load_dataset(*stores, args.dataset, regions, bucket=args.bucket, key=args.key)}"
 
 
-@_command("stream", "stream", "--input", "--checkpoint-dir", *_WAREHOUSE, "--every")
+@_command("stream", "stream", "--input", "--checkpoint-dir", "--warehouse", "--every")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of lake writes (ingest, arrivals) or of forecast rows (best)."""
     start, schema = {
@@ -135,58 +152,59 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(_warehouse(spark, args), rows, args.checkpoint_dir, every=args.every).awaitTermination()
 
 
-@_command("sql", "statement", *_WAREHOUSE, *_BINDINGS, "--output")
+@_command("sql", "statement", "--warehouse", *_BINDINGS, "--output")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the warehouse."""
     return _warehouse(spark, args).query(args.statement, _parameters(args))
 
 
-@_command("delete", "table", "condition", *_WAREHOUSE, *_BINDINGS)
+@_command("delete", "table", "condition", "--warehouse", *_BINDINGS)
 def _delete(spark: SparkSession, args: Namespace) -> None:
     """Delete the rows that match a condition."""
     _warehouse(spark, args).delete_where(args.table, args.condition, _parameters(args))
 
 
-@_command("update", "table", "condition", "--set", *_WAREHOUSE, *_BINDINGS)
+@_command("update", "table", "condition", "--set", "--warehouse", *_BINDINGS)
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Set columns on the rows that match a condition."""
     _warehouse(spark, args).update_where(args.table, dict(args.set), args.condition, _parameters(args))
 
 
-@_command("tables", *_WAREHOUSE, "--drop")
+@_command("tables", "--warehouse", "--drop")
 def _tables(spark: SparkSession, args: Namespace) -> str:
     """List the tables, after dropping any that are named."""
     return "\n".join(_warehouse(spark, args).drop_tables(args.drop))
 
 
-@_command("select", "table", *_WAREHOUSE, "--metric", "--region", "--strict", "--output")
+@_command("select", "table", "--warehouse", "--metric", "--region", "--strict", "--output")
 def _select(spark: SparkSession, args: Namespace) -> DataFrame:
     """Select the best forecast per region and valid time."""
     return select_forecast(_warehouse(spark, args).read(args.table), args.metric, args.region, strict=args.strict)
 
 
-@_command("map", "table", *_WAREHOUSE, "--shapes", "--export-dir", "--metric", "--region", "--size", "--strict")
+@_command("map", "table", "--warehouse", "--shapes", "--export-dir", "--metric", "--region", *_STYLE, "--strict")
 def _map(spark: SparkSession, args: Namespace) -> str:
     """Export the map of a forecast table, and print its folder."""
     inputs = _warehouse(spark, args).read(args.table), spark.read.parquet(args.shapes)
-    options = {"size": args.size, "strict": args.strict}
-    return maps.export_forecast_map(*inputs, args.export_dir, args.metric, args.region, **options)
+    style = forecast_map.MapStyle(args.color, args.vmin, args.vmax, args.symmetric, clip=not args.no_clip)
+    options = {"style": style, "size": args.size, "tolerate": args.tolerate, "strict": args.strict}
+    return forecast_map.export_forecast_map(*inputs, args.export_dir, args.metric, args.region, **options)
 
 
 @_command("validate", "--input", "--metric", "--strict", "--output")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check preselected grids against the rules for mapping."""
-    return validate(normalize(spark.read.parquet(args.input), args.metric), strict=args.strict)
+    return validate(store_cells(spark.read.parquet(args.input), args.metric), strict=args.strict)
 
 
 @_command("map-grids", "--input", "--requests", "--shapes", "--export-dir", "--metric", "--output")
 def _map_grids(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the requested maps of preselected grids."""
     requests, grids, shapes = map(spark.read.parquet, (args.requests, args.input, args.shapes))
-    return maps.export_grid_maps(requests, normalize(grids, args.metric), shapes, args.export_dir)
+    return maps.export_grid_maps(requests, store_cells(grids, args.metric), shapes, args.export_dir)
 
 
-@_command("boundaries", "outline", "--shapes", "--features", "--export-dir", "--city", "--strict")
+@_command("boundaries", "outline", "--shapes", "--features", "--lines", "--export-dir", "--city", "--strict")
 def _boundaries(spark: SparkSession, args: Namespace) -> None:
     """Build a region's boundary layers."""
     shapes = spark.read.parquet(args.shapes)
@@ -194,7 +212,8 @@ def _boundaries(spark: SparkSession, args: Namespace) -> None:
         boundaries.build_europe(shapes, args.export_dir)
     elif args.features:
         features = geojson.features(geojson.parse_collections(geojson.read_geojson_files(spark, args.features)))
-        boundaries.build_us(shapes, features, args.export_dir, args.city, strict=args.strict)
+        lines = spark.read.parquet(args.lines) if args.lines else None
+        boundaries.build_us(shapes, features, args.export_dir, args.city, lines=lines, strict=args.strict)
     else:
         raise ValueError("The us48 layers need --features.")
 
@@ -230,7 +249,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.database, args.warehouse)
+    return Warehouse(spark, args.warehouse)
 
 
 def _parameters(args: Namespace) -> Parameters:

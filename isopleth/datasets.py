@@ -1,6 +1,7 @@
 """The forecast datasets: where their files lie in the lake, and which tables they are loaded into."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 # The layout of every forecast table. Dates are YYYYMMDD and clocks HHMM, both as integers.
 FORECAST_COLUMNS = {
@@ -20,6 +21,7 @@ FORECAST_COLUMNS = {
     "datatime": "int",
     "validitytime": "int",
 }
+LINEAGE_COLUMNS = ("region", "source_uri", "db_path")
 LEDGER_COLUMNS = {"db_path": "string", "checksum": "string"}
 
 # Key prefixes in the lake. Hourly files are of type pf (perturbed members) or cf (the control run).
@@ -30,19 +32,41 @@ SEASONAL_PREFIX = "met/source=archive/system=51/product=seasonal-monthly-mean/pa
 
 @dataclass(frozen=True)
 class Dataset:
-    """The files below one key prefix. Build one to load another forecast type or model.
+    """The files below one key prefix. Build one to load another forecast type, model or parameter.
 
-    A ``monthly`` dataset stores no clocks, and takes each file's lead month from its key.
+    A ``monthly`` dataset stores no clocks, and takes each file's lead month from its key. Values are labelled with
+    ``unit`` and never converted. The table has the decoded ``columns``, by default all, under the names that
+    ``renames`` gives them, and always the lineage columns.
     """
 
     name: str
     prefix: str
     monthly: bool = False
+    unit: str = "K"
+    columns: Sequence[str] | None = field(default=None, hash=False)
+    renames: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         if "/param=" not in f"/{self.prefix}" or self.prefix.endswith("/"):
             # The region is put after that segment. Without it, one region's load would replace another's rows.
             raise ValueError(f"A prefix needs a param=<name> segment and no final slash: {self.prefix!r}.")
+        decoded = FORECAST_COLUMNS.keys() - LINEAGE_COLUMNS - (set() if self.monthly else {"fcmonth"})
+        if unknown := sorted({*(self.columns or ()), *self.renames} - decoded):
+            raise ValueError(f"Decoding gives no such columns as {unknown}; choose from {sorted(decoded)}.")
+        names = [name.lower() for name in self.stored_names.values()]
+        if len(set(names)) < len(names):
+            raise ValueError(f"The renames give two columns of {self.name!r} the same name.")
+
+    @property
+    def stored_names(self) -> dict[str, str]:
+        """The name in the table of each column that is kept. A renamed column counts as chosen."""
+        chosen = {*(FORECAST_COLUMNS if self.columns is None else self.columns), *self.renames, *LINEAGE_COLUMNS}
+        return {name: self.renames.get(name, name) for name in FORECAST_COLUMNS if name in chosen}
+
+    @property
+    def layout(self) -> dict[str, str]:
+        """The table's columns and their types."""
+        return {stored: FORECAST_COLUMNS[name] for name, stored in self.stored_names.items()}
 
     @property
     def table(self) -> str:

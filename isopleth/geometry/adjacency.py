@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from isopleth.geometry.components import LINKS_PER_TASK, with_component
 from isopleth.geometry.planar import EDGE, PATH_SCHEMA, PIECE_KEY, bind, path_length, point, polygon_area
-from isopleth.scratch import as_lookup, materialize
+from isopleth.joins import join_lookup
+from isopleth.scratch import materialize
 
 # Ids are stable because the table that gets them is stored at once.
 _NEW_ID = "monotonically_increasing_id() AS id"
@@ -37,7 +38,7 @@ def land_masses(polygons: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Da
     edges = pieces.selectExpr("id AS a", "inline(edges)")
     owned = edges.groupBy(*EDGE).agg(F.min("a").alias("b"), F.max("a").alias("a"), F.count("*").alias("owners"))
     shared = materialize(owned.where("owners > 1"), "shared-edges")
-    crowded = edges.join(as_lookup(shared.where("owners > 2").drop("a"), "crowded-edges"), EDGE)
+    crowded = join_lookup(edges, materialize(shared.where("owners > 2").drop("a"), "crowded-edges"), EDGE)
     links = shared.where("owners = 2").select("a", "b").union(crowded.select("a", "b")).distinct()
     labelled = materialize(with_component(pieces.drop("edges"), "id", links, links_per_task), "labelled")
 
@@ -47,7 +48,7 @@ def land_masses(polygons: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Da
     masses = copies.groupBy("component").agg(
         F.min("least").alias("least"), F.sum("pieces").alias("mass_size"), F.sum("area").alias("mass_area")
     )
-    return labelled.join(as_lookup(masses, "masses"), "component").selectExpr(
+    return join_lookup(labelled, materialize(masses, "masses"), "component").selectExpr(
         *PIECE_KEY, *(f"least.{key} AS mass_{key}" for key in PIECE_KEY), "mass_size", "mass_area"
     )
 

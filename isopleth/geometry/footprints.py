@@ -114,6 +114,10 @@ class Footprints:
     def metres_index(self) -> PolygonIndex:
         return PolygonIndex(in_metres(self.polygons), ["source", *POLYGON_KEY], METRES)
 
+    def build_index(self) -> PolygonIndex:
+        """Work out now what ``locate`` will need, so that it can be done alongside other jobs."""
+        return self.metres_index
+
     @cached_property
     def degrees_index(self) -> PolygonIndex:
         return PolygonIndex(self.polygons, ["source", *POLYGON_KEY], DEGREES)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.geometry.planar import bind, position, ring_edges
-from isopleth.scratch import as_lookup
+from isopleth.joins import join_lookup
+from isopleth.scratch import materialize
 
 CELL = ["cell_x", "cell_y"]
 
@@ -117,7 +118,7 @@ class PolygonIndex:
             F.expr(f"collect_list(struct(struct({', '.join(keys)}) AS owner, odd, levels, edges)) AS entries"),
             F.expr(f"int(least({_MOST_SLICES}, sum(size(edges)) div {_EDGES_PER_SLICE} + 1)) AS slices"),
         )
-        self.cells = as_lookup(cells.selectExpr(*CELL, f"{self._sliced_entries()} AS _slices"), "polygon-index")
+        self.cells = materialize(cells.selectExpr(*CELL, f"{self._sliced_entries()} AS _slices"), "polygon-index")
 
     def locate(self, points: DataFrame, x: Column, y: Column, output: str = "hits") -> DataFrame:
         """Add the list of polygons that cover each point. A point with a null coordinate has none.
@@ -130,7 +131,7 @@ class PolygonIndex:
             "*", f"if(_x + _y IS NULL, NULL, {self.mesh.cell('_x')}) AS cell_x", f"{self.mesh.cell('_y')} AS cell_y"
         )
         entries = f"coalesce(_slices[{self._slice('_y', 'size(_slices)')}], array()) AS _entries"
-        matched = placed.join(self.cells, CELL, "left").selectExpr("* EXCEPT (cell_x, cell_y, _slices)", entries)
+        matched = join_lookup(placed, self.cells, CELL, "left").selectExpr("*", entries).drop(*CELL, "_slices")
         # Behind a generator the list is computed once, however often later filters and projections use it.
         hits = f"explode(array(filter({places}, hit -> hit.place > 0))) AS {output}"
         return matched.selectExpr("* EXCEPT (_x, _y, _entries)", hits)

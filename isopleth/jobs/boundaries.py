@@ -47,7 +47,13 @@ def build_europe(shapes: DataFrame, output_dir: str) -> None:
 
 
 def build_us(
-    shapes: DataFrame, features: DataFrame, output_dir: str, cities: Sequence[str] = (), *, strict: bool = False
+    shapes: DataFrame,
+    features: DataFrame,
+    output_dir: str,
+    cities: Sequence[str] = (),
+    *,
+    lines: DataFrame | None = None,
+    strict: bool = False,
 ) -> None:
     """Write the layers of the map of the contiguous United States.
 
@@ -58,6 +64,7 @@ def build_us(
     ``borders``  the features of kind ``border``, clear of the states
     ``cities``   the named ``cities``, all of which must be found in the region, or else every named place there
 
+    With a table of boundary ``lines``, its ``remote_lines`` make up ``borders`` instead, and a layer ``provinces``.
     A wrong number of states is logged, or raised if ``strict``. Nothing is written unless every layer is valid.
     """
     footprints = Footprints(shapes, ["us48"])
@@ -67,11 +74,23 @@ def build_us(
     own, surrounding = run_together(
         shapes.sparkSession,
         lambda: _own_layers(footprints, features, cities),
-        lambda: _surrounding_layers(footprints.mainland, shapes, features),
+        lambda: _surrounding_layers(footprints.mainland, shapes, features, lines),
     )
     write_layers(output_dir, _numbered(own | surrounding))
 
 
+def remote_lines(lines: DataFrame, mainland: Overlay, shore: DataFrame | None = None) -> DataFrame:
+    """The stretches of province and border ``lines`` that keep clear of the states, cut between vertices too.
+
+    Returns ``layer``, ``line_id``, ``piece_no``, ``part_no`` and ``path``, in degrees. ``shore`` is the outline of
+    ``mainland``, for a caller that has it already.
+    """
+    key = ["layer", "line_id"]
+    paths = path_table(pieces(lines.where("layer IN ('province', 'border')"), key, "LineString"))
+    shore = outline(mainland.segments()) if shore is None else shore
+    return away_from(paths, [*key, "piece_no"], mainland, shore, CLEARANCE_DEGREES)
+
+
 def _own_layers(footprints: Footprints, features: DataFrame, cities: Sequence[str]) -> dict[str, DataFrame]:
     segments = Overlay(footprints.polygons).segments()
     region, lines, places = run_together(
@@ -87,14 +106,17 @@ def _own_layers(footprints: Footprints, features: DataFrame, cities: Sequence[st
     }
 
 
-def _surrounding_layers(mainland: Overlay, shapes: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
+def _surrounding_layers(
+    mainland: Overlay, shapes: DataFrame, features: DataFrame, lines: DataFrame | None
+) -> dict[str, DataFrame]:
     land, shore = run_together(shapes.sparkSession, lambda: _other_land(shapes), lambda: outline(mainland.segments()))
-    borders = path_table(pieces(features.where("kind = 'border'"), ["file_id", "feature_no"], "LineString"))
-    in_degrees = {
-        "land": land,
-        "coast": away_from(land, ["ring_id"], mainland, shore, CLEARANCE_DEGREES),
-        "borders": away_from(borders, PIECE_KEY, mainland, shore, CLEARANCE_DEGREES),
-    }
+    in_degrees = {"land": land, "coast": away_from(land, ["ring_id"], mainland, shore, CLEARANCE_DEGREES)}
+    if lines is None:
+        borders = path_table(pieces(features.where("kind = 'border'"), ["file_id", "feature_no"], "LineString"))
+        in_degrees["borders"] = away_from(borders, PIECE_KEY, mainland, shore, CLEARANCE_DEGREES)
+    else:
+        remote = materialize(remote_lines(lines, mainland, shore), "remote-lines")
+        in_degrees |= {f"{layer}s": remote.where(F.col("layer") == layer) for layer in ("border", "province")}
     return {layer: paths.withColumn("path", projected("path")) for layer, paths in in_degrees.items()}
 
 
@@ -131,6 +153,6 @@ def _as_pieces(layer: str, paths: DataFrame) -> DataFrame:
         grouped = paths.groupBy("polygon_id").agg(rings)
     else:
         grouped = paths.selectExpr("*", "array(path) AS paths")
-    origin = [column for column in ("paths", "name", *PIECE_KEY) if column in grouped.columns]
+    origin = [column for column in ("paths", "name", "line_id", "part_no", *PIECE_KEY) if column in grouped.columns]
     name = "name" if "name" in origin else "string(NULL) AS name"
     return grouped.selectExpr(f"'{layer}' AS layer", name, "paths", f"xxhash64({', '.join(origin)}) AS fingerprint")

@@ -36,23 +36,25 @@ def land_hourly(runs: DataFrame, staging: Lake, lake: Lake, forecast_date: str |
     """Land the four files of each hourly run, provided that all four are staged and begin like forecast files.
 
     Returns one row per run, whose ``status`` is ``landed``, ``incomplete`` or ``bad_date``. ``forecast_date``
-    (YYYYMMDD) overrides the date of every run.
+    (YYYYMMDD) overrides the date of every run. A download that was cleared still counts while the lake holds it byte
+    for byte, so a rerun gives the same answer and finishes any clearing that a stop cut short.
     """
     dated = runs_of(runs, "hourly", forecast_date)
-    ready = _checked(staging, HOURLY.prefix, CONTROL_PREFIX).where("starts_ok")
-    files_by_day = hourly_keys(requested_dates(dated)).join(ready, OBJECT_KEY).groupBy("bucket", "run_date")
+    staged = _checked(staging.stored_files(HOURLY.prefix, CONTROL_PREFIX)).where("starts_ok")
+    wanted = hourly_keys(requested_dates(dated)).join(staged, OBJECT_KEY)
+    ready = wanted.where(~F.col("deleted") | lake.holds(F.when(F.col("deleted"), F.col("file_uri"))))
     days = materialize(
-        files_by_day.agg(
-            F.expr("collect_list(struct(object_key, file_uri)) AS files"),
+        ready.groupBy("bucket", "run_date").agg(
+            F.expr("collect_list(struct(object_key, file_uri, deleted)) AS files"),
             F.expr("sum(size_bytes) AS size_bytes"),
             F.expr(f"count(*) = {FILES_PER_DAY} AS complete"),
         ),
         "hourly-landing",
     )
 
-    landing = days.where("complete").selectExpr("bucket", "inline(files)")
+    landing = days.where("complete").selectExpr("bucket", "inline(files)").where("NOT deleted")
     lake.copy_in(landing)
-    staging.delete(landing)
+    staging.clear(landing)
 
     return dated.join(days, ["bucket", "run_date"], "left").selectExpr(
         "run_id",
@@ -74,7 +76,7 @@ def land_seasonal(
     date of every run.
     """
     stored, staged = run_together(
-        lake.spark, lambda: _checked(lake, SEASONAL.prefix), lambda: _checked(staging, SEASONAL.prefix)
+        lake.spark, lambda: _checked(lake.objects(SEASONAL.prefix)), lambda: _checked(staging.objects(SEASONAL.prefix))
     )
     action = f"""
         CASE WHEN run_date IS NULL THEN 'bad_date'
@@ -95,7 +97,7 @@ def land_seasonal(
     lake.copy_in(keys.where("action = 'reuse'"))
     run_together(
         lake.spark,
-        lambda: staging.delete(keys.where("action IN ('skip', 'reuse')")),
+        lambda: staging.clear(staged.join(keys.where("action IN ('skip', 'reuse')"), OBJECT_KEY, "left_semi")),
         lambda: write_export(fetch_list_dir, {"to_fetch": keys.where("action = 'fetch'").drop("file_uri", "action")}),
     )
 
@@ -103,8 +105,8 @@ def land_seasonal(
     return plan.selectExpr("run_id", "fcmonth", "bucket", "run_date", "object_key", "action", size)
 
 
-def _checked(store: Lake, *prefixes: str) -> DataFrame:
-    """A snapshot of the files below the prefixes, with their marker checks."""
-    listed = store.objects(*prefixes).withColumn("ends", file_ends())
-    checked = listed.withColumns({"starts_ok": starts_ok("ends"), "intact": is_intact("ends")})
+def _checked(listed: DataFrame) -> DataFrame:
+    """A snapshot of listed files, with their marker checks."""
+    opened = listed.withColumn("ends", file_ends())
+    checked = opened.withColumns({"starts_ok": starts_ok("ends"), "intact": is_intact("ends")})
     return materialize(checked.drop("ends"), "markers")

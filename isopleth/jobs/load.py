@@ -5,35 +5,51 @@ unit had when it was loaded. A unit's entry is withdrawn before its rows change
 the worst that a stop can cause is that the unit is loaded once more.
 """
 
+import json
 import logging
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth import regions as region_names
-from isopleth.datasets import FORECAST_COLUMNS, Dataset, find_dataset
+from isopleth.datasets import DATASETS, Dataset, find_dataset
 from isopleth.functions.objects import key_problem, lead_month
-from isopleth.jobs.migrations import prepare_tables
+from isopleth.jobs.migrations import current_ledger, ledger_key, pending_updates, prepare_tables, rekey_ledger
 from isopleth.operators.decode import decode_files, inspect_files
 from isopleth.operators.lake_state import OBJECT_KEY, new_or_changed, per_region
 from isopleth.scratch import broadcast_if_small, materialize
 from isopleth.session import fan_out, run_together
 from isopleth.sources.exports import write_export
+from isopleth.sources.files import read_text, replace_file
 from isopleth.sources.frames import LocalFrame, from_local
 from isopleth.sources.lake import Lake, file_checksum
-from isopleth.sources.warehouse import PARTITION, Warehouse, grouped_by_partition, partition_of
+from isopleth.sources.warehouse import Update, Warehouse, run_day
 
 logger = logging.getLogger(__name__)
 
-PARTITIONS_PER_COMMIT = 5000
+DAYS_PER_COMMIT = 100
 QUARANTINE_COLUMNS = {"source_uri": "string", "checksum": "string", "reason": "string"}
 
 Progress = Callable[[int, int], None] | None
 
 
+def register_dataset(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Create a dataset's tables, and save its definition so that any session can load it by name."""
+    if dataset.name in DATASETS:
+        raise ValueError(f"{dataset.name!r} is the name of a preset dataset.")
+    prepare_tables(warehouse, dataset)
+    replace_file(_definition_uri(warehouse, dataset.name), [json.dumps(asdict(dataset)).encode()])
+
+
+def known_dataset(warehouse: Warehouse, dataset: str | Dataset) -> Dataset:
+    """A preset or registered dataset by its name; a ``Dataset`` is returned as it is."""
+    saved = isinstance(dataset, str) and read_text(_definition_uri(warehouse, dataset))
+    return Dataset(**json.loads(saved)) if saved else find_dataset(dataset)
+
+
 def load_dataset(
     lake: Lake,
     warehouse: Warehouse,
@@ -52,16 +68,17 @@ def load_dataset(
     least ``min_commits`` of them, so that a stop loses little work. ``on_rows_written(part, parts)`` is called
     when a part's rows are in place and its checksums are about to be recorded.
     """
-    dataset, regions = find_dataset(dataset), region_names.loadable(regions)
+    dataset, regions = known_dataset(warehouse, dataset), region_names.loadable(regions)
     files = lake.dataset_files(dataset, bucket, key)
     if key is not None and files.isEmpty():
         raise FileNotFoundError(f"The lake holds no object {key!r}.")
     prepare_tables(warehouse, dataset)
 
-    pending = _inspected(changed_files(files, warehouse.read(dataset.ledger), regions), dataset)
+    pending = _inspected(changed_files(files, current_ledger(warehouse, dataset), regions), dataset)
+    loads, updates = pending.where("problem IS NULL"), pending_updates(warehouse, dataset)
     loaded, _ = run_together(
         lake.spark,
-        lambda: commit_loads(warehouse, dataset, pending.where("problem IS NULL"), min_commits, on_rows_written),
+        lambda: commit_loads(warehouse, dataset, loads, updates, min_commits, on_rows_written),
         lambda: quarantine(warehouse, dataset, pending),
     )
     logger.info("%s: %d objects loaded for %s.", dataset.table, loaded, ", ".join(regions))
@@ -83,25 +100,39 @@ def refused_files(lake: Lake, dataset: str | Dataset, bucket: str | None = None)
 
 
 def commit_loads(
-    warehouse: Warehouse, dataset: Dataset, loads: DataFrame, min_commits: int = 1, on_rows_written: Progress = None
+    warehouse: Warehouse,
+    dataset: Dataset,
+    loads: DataFrame,
+    updates: Sequence[Update] = (),
+    min_commits: int = 1,
+    on_rows_written: Progress = None,
 ) -> int:
-    """Replace the rows of each ``db_path`` in the stored and inspected ``loads``, and record its checksum."""
-    loads = loads.withColumn(PARTITION, partition_of(F.col("db_path")))
-    counts = loads.groupBy(PARTITION).agg(F.count("*").alias("loads"), F.count("ledger_checksum").alias("known"))
+    """Replace the rows of each ``db_path`` in the stored and inspected ``loads``, and record its checksum.
+
+    Only the days that hold old rows of these paths are rewritten; new objects are just added. The ``updates`` of a
+    migration are made in the same write as the first rows.
+    """
+    loads = loads.withColumn("day", F.expr(run_day("db_path")))
+    counts = loads.groupBy("day").agg(F.count("*").alias("loads"), F.count("ledger_checksum").alias("known"))
     days = sorted(counts.collect())
-    parts = min(len(days), max(min_commits, ceil(len(days) / PARTITIONS_PER_COMMIT)))
+    if not days:
+        warehouse.merge(dataset.table, updates=updates)
+        rekey_ledger(warehouse, dataset)
+    parts = min(len(days), max(min_commits, ceil(len(days) / DAYS_PER_COMMIT)))
     for part in range(parts):
         share = days[part * len(days) // parts : (part + 1) * len(days) // parts]
-        partitions = [day[PARTITION] for day in share]
-        committing = loads.where(F.col(PARTITION).between(partitions[0], partitions[-1]))
-        paths = broadcast_if_small(committing.select("db_path"))
+        dates = [day.day for day in share]
+        committing = loads.where(F.col("day").between(dates[0], dates[-1]))
 
         if any(day.known for day in share):
-            warehouse.replace(dataset.ledger, warehouse.read(dataset.ledger).join(paths, "db_path", "left_anti"))
-        warehouse.rewrite(dataset.table, partitions, partial(_exchange, paths, dataset_rows(committing, dataset)))
+            outdated = committing.where("ledger_checksum IS NOT NULL").select(ledger_key(warehouse, dataset))
+            warehouse.merge(dataset.ledger, removed=broadcast_if_small(outdated), run_days=dates)
+        paths, fresh = broadcast_if_small(committing.select("db_path")), dataset_rows(committing, dataset)
+        warehouse.merge(dataset.table, updates=() if part else updates, removed=paths, added=fresh, run_days=dates)
+        rekey_ledger(warehouse, dataset)
         if on_rows_written:
             on_rows_written(part + 1, parts)
-        warehouse.upsert(dataset.ledger, committing.select("db_path", "checksum"), ["db_path"])
+        warehouse.append(dataset.ledger, committing.select("db_path", "checksum"))
     return sum(day.loads for day in days)
 
 
@@ -114,13 +145,17 @@ def quarantine(warehouse: Warehouse, dataset: Dataset, inspected: DataFrame) ->
 
 
 def dataset_rows(loads: DataFrame, dataset: Dataset) -> DataFrame:
-    """Decode inspected files, each cropped to its ``region``, to the columns that the dataset keeps."""
+    """Decode inspected loads to the columns that the dataset keeps. A file is read once for all its regions."""
     unset = F.lit(None).cast("int")
-    described = loads.withColumn("fcmonth", lead_month("object_key") if dataset.monthly else unset)
-    rows = decode_files(described, ["fcmonth", "region", "source_uri", "db_path"], crop_to=F.col("region"))
+    files = loads.groupBy("file_uri", "object_key", "source_uri", "problem", "chunks").agg(
+        F.expr("map_from_entries(sort_array(collect_list(struct(region, db_path)))) AS paths")
+    )
+    described = files.withColumn("fcmonth", lead_month("object_key") if dataset.monthly else unset)
+    rows = decode_files(described, ["fcmonth", "source_uri", "paths"], F.map_keys("paths"), dataset.unit)
+    rows = rows.withColumn("db_path", F.expr("paths[region]"))
     if dataset.monthly:
         rows = rows.withColumns({"datatime": unset, "validitytime": unset})
-    return rows.select(*FORECAST_COLUMNS)
+    return rows.select(*dataset.stored_names).toDF(*dataset.stored_names.values())
 
 
 def decode_objects(
@@ -130,19 +165,19 @@ def decode_objects(
 
     Objects that don't decode give no rows; they are exported with the reason to ``quarantine_dir``, if given.
     """
-    crop_to = None if region is None else F.lit(region_names.resolve(region)[0])
+    regions = None if region is None else F.lit([region_names.resolve(region)[0]])
     inspected = materialize(inspect_files(objects, max_messages=max_messages), "inspected")
     if quarantine_dir is not None:
         refused = inspected.where("problem IS NOT NULL").selectExpr(*OBJECT_KEY, "problem AS reason")
         write_export(quarantine_dir, {"quarantine": refused})
-    return decode_files(inspected, OBJECT_KEY, crop_to)
+    return decode_files(inspected, OBJECT_KEY, regions).drop("region")
 
 
 def append_rows(warehouse: Warehouse, dataset: str | Dataset, rows: DataFrame | LocalFrame, region: str) -> None:
     """Append cleaned rows of unknown origin under a region label. Nothing tracks them, so no reload replaces them."""
-    table = find_dataset(dataset).table
-    warehouse.ensure_table(table, FORECAST_COLUMNS)
-    warehouse.append(table, from_local(rows, warehouse.spark).withColumn("region", F.lit(region)))
+    dataset = known_dataset(warehouse, dataset)
+    warehouse.ensure_table(dataset.table, dataset.layout)
+    warehouse.append(dataset.table, from_local(rows, warehouse.spark).withColumn("region", F.lit(region)))
 
 
 def _inspected(changed: DataFrame, dataset: Dataset) -> DataFrame:
@@ -153,6 +188,5 @@ def _inspected(changed: DataFrame, dataset: Dataset) -> DataFrame:
     return materialize(loads, "load-plan")
 
 
-def _exchange(paths: DataFrame, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    kept = stored.join(paths, "db_path", "left_anti").select(stored.columns)
-    return kept.unionByName(grouped_by_partition(fresh), allowMissingColumns=True)
+def _definition_uri(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.location}/{name}.dataset.json"

@@ -1,32 +1,26 @@
-"""Export everything that a viewer needs to draw forecast maps, as Parquet tables."""
-
-import math
+"""Export everything that a viewer needs to draw the maps of many preselected grids, as Parquet tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from isopleth.functions.coordinates import signed_longitude, valid_coordinates
 from isopleth.functions.times import long_label, short_label
 from isopleth.geometry.footprints import Footprints
-from isopleth.operators.cells import CELL_KEY, ON_THE_MAP, normalize
-from isopleth.operators.crop import report
+from isopleth.joins import join_lookup
+from isopleth.operators.cells import CELL_KEY
 from isopleth.operators.display import coverage_strips, paint, pixel_coverage
-from isopleth.operators.lattice import grid_geometry
 from isopleth.operators.raster import project_cells
-from isopleth.operators.requests import map_request, plan_maps, plan_views
-from isopleth.operators.selection import select_forecast
-from isopleth.operators.timelines import footprint_coverage, frames_of, opening_step, timelines
-from isopleth.operators.validation import DEFAULT_BUDGET_MIB, validate
-from isopleth.regions import LAND, Box, Names, output_name, resolve
-from isopleth.scratch import broadcast_if_small, materialize
+from isopleth.operators.requests import plan_maps
+from isopleth.operators.timelines import frames_of
+from isopleth.operators.validation import DEFAULT_BUDGET_MIB
+from isopleth.regions import Box
+from isopleth.scratch import materialize
 from isopleth.session import run_together
 from isopleth.sources.exports import write_export
-from isopleth.sources.frames import LocalFrame
 
-_EXTENT = [*Box._fields, "y_south", "y_north", "x_west", "x_east", "raster_rows", "lattice_cols AS raster_cols"]
-_VIEWPORT = ["x_min", "x_max", "y_min", "y_max", "display_rows", "display_cols"]
+EXTENT = [*Box._fields, "y_south", "y_north", "x_west", "x_east", "raster_rows", "lattice_cols AS raster_cols"]
+VIEWPORT = ["x_min", "x_max", "y_min", "y_max", "display_rows", "display_cols"]
+PIXEL = ["frame", "valid_time", "pixel_row", "pixel_col", "value"]
+_FRAME = ["grid_id", "valid_time"]
 _SCALE = ["low", "high", "symmetric"]
-_PIXEL = ["frame", "valid_time", "pixel_row", "pixel_col", "value"]
 _SUMMARY = {
     "frames": "int(frames)",
     "raster_rows": "int(raster_rows)",
@@ -36,73 +30,6 @@ _SUMMARY = {
 }
 
 
-def export_forecast_map(
-    forecasts: DataFrame | LocalFrame,
-    shapes: DataFrame,
-    output_dir: str,
-    metric: str = "value",
-    regions: Names = None,
-    *,
-    size: tuple[int, int] | None = None,
-    strict: bool = False,
-    **names: str,
-) -> str:
-    """Export one map of the best forecast for ``regions``, and return its folder, which is named after them.
-
-    ``frames``      the projected pixels that have a value, with ``in_footprint``
-    ``extent``      the edges and size of the raster
-    ``timelines``   the labelled steps of the history and latest timelines
-    ``coverage``    each footprint's no-data flags on both timelines
-    ``opening``     the step at which the map opens
-    ``scale``       the value range inside the footprints over all times, with its unit
-    ``quarantine``  the rows that were set aside, with the reason
-
-    With a map ``size`` in pixels, the ``viewport`` and the coverage ``mask`` of its display raster are added.
-
-    A grid with an irregular axis has no frames. That and the findings of ``select_forecast`` are logged. If
-    ``strict``, they are raised before anything is exported, and so is any row that would be set aside.
-    """
-    spark, regions = shapes.sparkSession, resolve(regions)
-    footprints = Footprints(shapes, regions or [LAND])
-
-    def select_cells() -> tuple[DataFrame, ...]:
-        view = select_forecast(forecasts, metric, regions, strict=strict, **names)
-        if strict:
-            validate(normalize(view, "value"), strict=True, budget_mib=math.inf)
-        counted = materialize(_count_copies(view), "cells")
-        single = counted.where("copies = 1")
-        countable = grid_geometry(single).where(f"greatest(raster_rows, lattice_cols) < {2**31}")
-        return view, counted, materialize(countable, "geometry"), materialize(timelines(single), "steps")
-
-    (view, counted, geometry, steps), _ = run_together(spark, select_cells, lambda: footprints.metres_index)
-    if geometry.isEmpty():
-        report("The selected cells do not form a regular grid.", strict)
-    cells = materialize(footprints.locate(counted.where("copies = 1")), "located")
-    if cells.where("value IS NOT NULL AND size(inside) > 0").isEmpty():
-        report(f"No cell with a value lies in {', '.join(footprints.names)}.", strict)
-
-    frames = broadcast_if_small(steps.where("timeline = 'history' OR mixed").select("valid_time", "frame", "timeline"))
-    pixels = project_cells(cells, geometry).join(frames, "valid_time").where("timeline = 'history' OR is_latest")
-    coverage = footprint_coverage(cells, footprints.names)
-    readings = cells.where("size(inside) > 0").unionByName(view.select("units"), allowMissingColumns=True)
-    parts = {
-        "frames": pixels.selectExpr(*_PIXEL, "size(inside) > 0 AS in_footprint"),
-        "extent": geometry.selectExpr(*_EXTENT),
-        "timelines": _labelled(steps.drop("grid_id")),
-        "coverage": coverage.drop("grid_id"),
-        "opening": opening_step(coverage).drop("grid_id"),
-        "scale": readings.selectExpr("min(value) AS low", "max(value) AS high", "max(units) AS unit"),
-        "quarantine": _set_aside(view, counted),
-    }
-    if size is not None:
-        views = plan_views(map_request(spark, regions, size=size), geometry, footprints.bounds())
-        parts["viewport"] = views.select(*_VIEWPORT)
-        parts["mask"] = pixel_coverage(coverage_strips(views, footprints)).where("coverage > 0")
-    folder = f"{output_dir}/{output_name(regions)}"
-    write_export(folder, parts)
-    return folder
-
-
 def export_grid_maps(
     requests: DataFrame, cells: DataFrame, shapes: DataFrame, output_dir: str, budget_mib: float = DEFAULT_BUDGET_MIB
 ) -> DataFrame:
@@ -114,28 +41,26 @@ def export_grid_maps(
     ``mask``      its display pixels that the footprints cover at all, with their coverage
     ``opening``   the display pixels of its first frame that are not blank, with their colour
     ``failures``  the other requests, with the reason; nothing else is exported for them
+
+    ``cells`` are read several times, so they should come from ``store_cells``.
     """
     footprints = Footprints(shapes)
     planned = plan_maps(requests, cells, footprints, budget_mib)
     maps = planned.where("status = 'ok'")
-    wanted = broadcast_if_small(maps.select("grid_id"))
-
-    def read_cells() -> tuple[DataFrame, DataFrame]:
-        kept = materialize(cells.join(wanted, "grid_id", "left_semi").select(*CELL_KEY, "value"), "cells")
-        return kept, materialize(frames_of(kept), "frames")
-
-    (shown, times), strips = run_together(
-        requests.sparkSession, read_cells, lambda: materialize(coverage_strips(maps, footprints), "coverage")
+    shown = join_lookup(cells.select(*CELL_KEY, "value"), maps.select("grid_id"), "grid_id", "left_semi")
+    times, strips = run_together(
+        requests.sparkSession,
+        lambda: materialize(frames_of(shown), "frames"),
+        lambda: materialize(coverage_strips(maps, footprints), "coverage"),
     )
-    frames = broadcast_if_small(times)
-    first = frames.where("frame = 0")
-    opening = paint(shown.join(first, ["grid_id", "valid_time"], "left_semi"), first, maps, strips)
+    first = times.where("frame = 0")
+    opening = paint(join_lookup(shown, first, _FRAME, "left_semi"), first, maps, strips)
     write_export(
         output_dir,
         {
-            "maps": maps.selectExpr("grid_id", "output_name", "frames", *_EXTENT, *_VIEWPORT, *_SCALE),
-            "times": _labelled(times),
-            "frames": project_cells(shown, maps).join(frames, ["grid_id", "valid_time"]).select("grid_id", *_PIXEL),
+            "maps": maps.selectExpr("grid_id", "output_name", "frames", *EXTENT, *VIEWPORT, *_SCALE),
+            "times": labelled(times),
+            "frames": join_lookup(project_cells(shown, maps), times, _FRAME).select("grid_id", *PIXEL),
             "mask": pixel_coverage(strips).where("coverage > 0"),
             "opening": opening.where("rgba != 0").select("grid_id", "pixel_row", "pixel_col", "rgba"),
             "failures": planned.where("status != 'ok'").selectExpr("grid_id", "status AS reason", "grid_status"),
@@ -145,24 +70,6 @@ def export_grid_maps(
     return planned.selectExpr("grid_id", "status", *summary)
 
 
-def _count_copies(view: DataFrame) -> DataFrame:
-    """One row per cell that can be mapped. Its value and flag mean something only if it has a single copy."""
-    cells = normalize(view, "value", ["is_latest"]).where(f"valid_time IS NOT NULL AND {ON_THE_MAP}")
-    return cells.groupBy(*CELL_KEY, "latitude_ok", "longitude_ok").agg(
-        F.count("*").alias("copies"), F.max("value").alias("value"), F.max("is_latest").alias("is_latest")
-    )
-
-
-def _set_aside(view: DataFrame, counted: DataFrame) -> DataFrame:
-    repeated = counted.where("copies > 1").selectExpr("valid_time", "latitude", "longitude AS signed", "copies")
-    matched = view.withColumn("signed", signed_longitude("longitude")).join(repeated, repeated.columns[:3], "left")
-    reason = (
-        F.when(F.col("valid_time").isNull(), "no valid time")
-        .when(~valid_coordinates().eqNullSafe(True), "invalid coordinates")
-        .when(F.col("copies") > 1, "repeated cell")
-    )
-    return matched.select(*view.columns, reason.alias("reason")).where("reason IS NOT NULL")
-
-
-def _labelled(times: DataFrame) -> DataFrame:
+def labelled(times: DataFrame) -> DataFrame:
+    """Add the ``long_label`` and ``short_label`` of each ``valid_time``."""
     return times.withColumns({"long_label": long_label("valid_time"), "short_label": short_label("valid_time")})

@@ -1,48 +1,82 @@
-"""Bring the tables and ledgers that earlier loaders left behind up to date. Every step is safe to repeat."""
+"""Bring the tables and ledgers that earlier loaders left behind up to date. Every step is safe to repeat.
 
+An old ledger's ``source_uri`` column marks the move to per-region paths as outstanding, so it is re-keyed last.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.datasets import FORECAST_COLUMNS, LEDGER_COLUMNS, Dataset
+from isopleth.datasets import LEDGER_COLUMNS, Dataset
+from isopleth.functions import quoted
 from isopleth.functions.objects import db_path, lead_month
-from isopleth.sources.warehouse import Warehouse
+from isopleth.sources.warehouse import Update, Warehouse
 
 # Ledgers keyed by source URI date from when this was the only region.
 FIRST_REGION = "us48"
 
 
 def prepare_tables(warehouse: Warehouse, dataset: Dataset) -> None:
-    """Make a dataset's table and ledger ready for a load.
+    """Create a dataset's table and ledger, or add the columns that the table lacks. No rows are written.
 
     A ledger that has outlived its table vouches for rows that are gone, so it is emptied. That happens before the
     table is created; in the other order, a stop in between would make the ledger look valid.
     """
-    is_new = not warehouse.exists(dataset.table)
-    if is_new and warehouse.exists(dataset.ledger):
+    if not warehouse.exists(dataset.table) and warehouse.exists(dataset.ledger):
         warehouse.drop_tables([dataset.ledger])
-    warehouse.ensure_table(dataset.table, FORECAST_COLUMNS)
-    if warehouse.exists(dataset.ledger):
-        migrate_lineage(warehouse, dataset)
-    else:
+    warehouse.ensure_table(dataset.table, dataset.layout)
+    if not warehouse.exists(dataset.ledger):
         warehouse.ensure_table(dataset.ledger, LEDGER_COLUMNS)
-    if dataset.monthly and not is_new:
-        backfill_lead_months(warehouse, dataset.table)
+
+
+def pending_updates(warehouse: Warehouse, dataset: Dataset) -> list[Update]:
+    """What a dataset's old rows still need. A load makes these updates as it writes, and then re-keys the ledger."""
+    updates = [_lineage()] if ledger_key(warehouse, dataset) == "source_uri" else []
+    lead_column = dataset.stored_names.get("fcmonth")
+    return [*updates, _lead_months(lead_column)] if dataset.monthly and lead_column else updates
+
+
+def migrate(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Make all ``pending_updates`` in one write, without loading anything."""
+    warehouse.merge(dataset.table, updates=pending_updates(warehouse, dataset))
+    rekey_ledger(warehouse, dataset)
 
 
 def migrate_lineage(warehouse: Warehouse, dataset: Dataset) -> None:
-    """Re-key a ledger from source URI to per-region path, and give the rows of that time their region and path.
+    """Re-key a ledger from source URI to per-region path, and give the rows of that time their region and path."""
+    if ledger_key(warehouse, dataset) == "source_uri":
+        warehouse.merge(dataset.table, updates=[_lineage()])
+        rekey_ledger(warehouse, dataset)
 
-    The old ledger's ``source_uri`` column marks the migration as outstanding, so the ledger is replaced last.
-    """
+
+def backfill_lead_months(warehouse: Warehouse, table: str) -> None:
+    """Fill a null ``fcmonth`` from the row's source URI, else from its ``db_path``."""
+    warehouse.merge(table, updates=[_lead_months("fcmonth")])
+
+
+def ledger_key(warehouse: Warehouse, dataset: Dataset) -> str:
+    """The column that a dataset's ledger is keyed by."""
+    return "source_uri" if "source_uri" in warehouse.columns(dataset.ledger) else "db_path"
+
+
+def current_ledger(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """A dataset's ledger by ``db_path``, however it is stored."""
     ledger = warehouse.read(dataset.ledger)
     if "source_uri" not in ledger.columns:
-        return
-    path = db_path("source_uri", F.lit(FIRST_REGION))
-    lineage = {"region": FIRST_REGION, "db_path": path}
-    warehouse.update_where(dataset.table, lineage, "source_uri IS NOT NULL AND db_path IS NULL")
-    warehouse.replace(dataset.ledger, ledger.select(path.alias("db_path"), "checksum"))
+        return ledger
+    return ledger.select(db_path("source_uri", F.lit(FIRST_REGION)).alias("db_path"), "checksum")
 
 
-def backfill_lead_months(warehouse: Warehouse, table: str) -> None:
-    """Fill a null ``fcmonth`` from the row's source URI, else from its ``db_path``."""
+def rekey_ledger(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Store an old ledger by ``db_path``. The table's rows must have their paths already."""
+    if ledger_key(warehouse, dataset) == "source_uri":
+        warehouse.replace(dataset.ledger, current_ledger(warehouse, dataset))
+
+
+def _lineage() -> Update:
+    assignments = {"region": FIRST_REGION, "db_path": db_path("source_uri", F.lit(FIRST_REGION))}
+    return Update(assignments, F.expr("source_uri IS NOT NULL AND db_path IS NULL"))
+
+
+def _lead_months(column: str) -> Update:
     lead = F.coalesce(lead_month("source_uri"), lead_month("db_path"))
-    warehouse.update_where(table, {"fcmonth": lead}, F.col("fcmonth").isNull() & lead.isNotNull())
+    return Update({column: lead}, F.col(quoted(column)).isNull() & lead.isNotNull())

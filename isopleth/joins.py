@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from isopleth.functions import array_literal
+from isopleth.functions import array_literal, quoted
 from isopleth.scratch import is_small
 from isopleth.session import task_count
 
@@ -24,7 +25,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Rows are first counted by hash slot, which gives a summary of fixed size. The rows of a crowded slot are then
     dealt over as many salts as they need, and the lookup's rows of that slot are repeated for each salt. A row's
-    salt follows from its values and its partition, not from its position, so a retried task deals the same way.
+    salt follows from its numbers and its partition, not from its position, so a retried task deals the same way.
     The keys must have the same types on both sides.
     """
     tasks = task_count(rows.sparkSession)
@@ -36,6 +37,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, list(keys), how)
 
     salts = array_literal((math.ceil(loads.get(number, 1) / bearable) for number in range(slots)), "int")[slot]
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    numbers = (quoted(column.name) for column in rows.schema if isinstance(column.dataType, NumericType))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -21,7 +21,7 @@ from isopleth.functions.readings import FLOAT32_MAX, is_finite, number_state, re
 from isopleth.functions.times import parse_time
 from isopleth.functions.units import unit_from_metric, unit_label
 from isopleth.operators.columns import has_column, infer_columns
-from isopleth.scratch import as_lookup
+from isopleth.scratch import materialize
 
 CELL_KEY = ["grid_id", "valid_time", "latitude", "longitude"]
 ON_THE_MAP = "latitude_ok AND longitude_ok"
@@ -33,17 +33,6 @@ def utc_time(frame: DataFrame, name: str) -> Column:
     return time if isinstance(_type_of(frame, time), TimestampType) else parse_time(time.cast("string"))
 
 
-def with_parsed_times(frame: DataFrame, name: str) -> DataFrame:
-    """Turn the text column ``name`` into instants ahead of ``normalize``, parsing each distinct text only once.
-
-    A whole field of cells shares its time text, and parsing it costs several times as much as the rest of a row.
-    """
-    texts = frame.select(F.col(quoted(name)).alias("time_text")).distinct()
-    times = as_lookup(texts.withColumn("instant", parse_time("time_text")), "times")
-    joined = frame.join(times, F.col(quoted(name)) == F.col("time_text"), "left")
-    return joined.withColumn(name, F.col("instant")).drop(*times.columns)
-
-
 def normalize(frame: DataFrame, metric: str, keep: Sequence[str] = (), **names: str) -> DataFrame:
     """One standard cell row per input row, plus the columns ``keep``. A frame without ``grid_id`` is grid 0.
 
@@ -73,6 +62,11 @@ def normalize(frame: DataFrame, metric: str, keep: Sequence[str] = (), **names:
     )
 
 
+def store_cells(frame: DataFrame, metric: str, keep: Sequence[str] = (), **names: str) -> DataFrame:
+    """``normalize`` into a stored table, so that work in several steps reads and parses the raw text only once."""
+    return materialize(normalize(frame, metric, keep, **names), "cells")
+
+
 def repeated_cells(cells: DataFrame) -> DataFrame:
     """The cells that a grid holds more than once at one instant, with their number of ``copies``."""
     copies = cells.where(is_finite("latitude") & is_finite("longitude")).groupBy(*CELL_KEY)

@@ -2,14 +2,13 @@
 
 Decoding takes two passes. ``inspect_files`` checks each file to its end without unpacking a value, and cuts it
 into chunks of whole messages. ``decode_files`` spreads those chunks over the cluster. So a broken file gives no
-rows at all, and a huge file is decoded by many tasks.
-
-A file is given either by a ``file_uri`` column, as the lake lists it, or by its bytes in a ``content`` column.
+rows at all, and a huge file is decoded by many tasks. Files are named by a ``file_uri`` column and read by the tasks
+themselves, so their bytes are never shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from isopleth.functions import literal
 from isopleth.regions import WINDOWS
 from isopleth.session import fan_out
 from isopleth.sources.files import open_file
@@ -40,9 +40,9 @@ _METADATA = {
     "validitytime": pa.int32(),
     "steprange": pa.string(),
     "perturbationnumber": pa.int32(),
-    "units": pa.string(),
 }
-_FIELD = pa.struct(_METADATA | dict.fromkeys(("latitudes", "longitudes", "values"), pa.list_(pa.float64())))
+_GRID = dict.fromkeys(("latitudes", "longitudes", "values"), pa.list_(pa.float64()))
+_FIELD = pa.struct(_METADATA | _GRID | {"region": pa.string()})
 
 
 def inspect_files(
@@ -66,50 +66,47 @@ def inspect_files(
         return pa.array(found, _VERDICT)
 
     inspect = F.arrow_udf(verdicts, from_arrow_type(_VERDICT)).asNondeterministic()
-    source = "content" if "content" in files.columns else "file_uri"
-    verdict = inspect(source, F.lit(known_problem).cast("string"))
+    verdict = inspect("file_uri", F.lit(known_problem).cast("string"))
     return files.withColumn("verdict", verdict).select(*files.columns, "verdict.*")
 
 
 def decode_files(
-    inspected: DataFrame, keep: Sequence[str], crop_to: Column | None = None, part_points: int = PART_POINTS
+    inspected: DataFrame,
+    keep: Sequence[str],
+    regions: Column | None = None,
+    unit: str = "K",
+    part_points: int = PART_POINTS,
 ) -> DataFrame:
     """Decode the good files of a stored ``inspect_files`` result, carrying the columns ``keep`` along.
 
-    ``crop_to`` names a region per file; points outside its window are never unpacked. Missing points keep their
-    row, with a null value. Python hands back one array per message, and Spark expands it to rows.
+    With a list of ``regions`` per file, each message is read once and cropped to every one of them, which a column
+    ``region`` then names. Points outside the windows are never unpacked. Missing points keep their row, with a null
+    value. Python hands back one array per message, and Spark expands it to rows.
     """
     chunks = inspected.where("problem IS NULL").select("*", F.inline("chunks"))
     points = chunks.agg(F.sum("points")).first()[0] or 0
-    if "content" in inspected.columns:
-        length = "int(stop - start)"
-        place = [f"substring(content, int(start) + 1, {length}) AS source", "0 AS start", f"{length} AS stop"]
-    else:
-        place = ["file_uri AS source", "start", "stop"]
-    region = F.lit(crop_to).cast("string").alias("region")
-    parts = f"int(greatest(1, points div {part_points}))"
-    shares = [f"{parts} AS parts", f"explode(sequence(0, {parts} - 1)) AS part"]
-    work = chunks.select(F.struct(*keep).alias("kept"), *map(F.expr, place + shares), "first_message", region)
+    parts = f"greatest(1, points div {part_points})"
+    shares = [F.expr(f"{parts} AS parts"), F.expr(f"explode(sequence(0, {parts} - 1)) AS part")]
+    windows = F.lit(regions).cast("array<string>").alias("regions")
+    work = chunks.select(F.struct(*keep).alias("kept"), "file_uri", "start", "stop", *shares, "first_message", windows)
 
     schema = StructType([work.schema["kept"]]).add("field", from_arrow_type(_FIELD))
     fields = fan_out(work, at_least=points // (_CHUNKS_PER_TASK * CHUNK_POINTS)).mapInArrow(_decode_chunks, schema)
     return fields.selectExpr("kept", "field", "posexplode(field.values) AS (point, value)").selectExpr(
         "kept.*",
+        *([] if regions is None else ["field.region"]),
         *(f"field.{name}" for name in _METADATA),
+        f"{literal(unit)} AS units",
         "field.latitudes[int(point div size(field.longitudes))] AS latitude",
         "field.longitudes[point % size(field.longitudes)] AS longitude",
         "nanvl(value, NULL) AS value",
     )
 
 
-def _open(source: str | bytes) -> pa.NativeFile:
-    return open_file(source) if isinstance(source, str) else pa.BufferReader(source)
-
-
-def _inspect(source: str | bytes, max_messages: int | None, chunk_points: int) -> dict:
+def _inspect(file_uri: str, max_messages: int | None, chunk_points: int) -> dict:
     chunks: list[dict] = []
     start = 0
-    with _open(source) as opened:
+    with open_file(file_uri) as opened:
         try:
             for number, (message, stop) in enumerate(islice(read_messages(opened, 0, opened.size()), max_messages)):
                 if not chunks or chunks[-1]["points"] >= chunk_points:
@@ -141,33 +138,37 @@ def _field_batch(chunks: pa.RecordBatch, owners: list[int], fields: list[dict])
 
 
 def _decode_chunk(
-    source: str | bytes, start: int, stop: int, parts: int, part: int, first_message: int, region: str | None
+    file_uri: str, start: int, stop: int, parts: int, part: int, first_message: int, regions: list[str] | None
 ) -> Iterator[dict]:
-    with _open(source) as opened:
+    with open_file(file_uri) as opened:
         for number, (message, _) in enumerate(read_messages(opened, start, stop), first_message):
-            latitudes, longitudes = message.latitudes, message.longitudes
-            rows, columns = _crop(latitudes, longitudes, region)
-            rows = np.array_split(rows, parts)[part]
-            if rows.size and columns.size:
-                values = message.values_at(np.add.outer(rows * len(longitudes), columns).ravel())
-                grid = {"latitudes": latitudes[rows], "longitudes": longitudes[columns], "values": values}
-                yield _metadata(number, message) | grid
-
-
-def _crop(latitudes: np.ndarray, longitudes: np.ndarray, region: str | None) -> tuple[np.ndarray, np.ndarray]:
+            height, width = message.rows.size, message.columns.size
+            if not message.points:
+                continue
+            own_rows = np.arange(height * part // parts, height * (part + 1) // parts)
+            for region, west_end in product(regions or [None], range(0, width, PART_POINTS)):
+                rows, columns = _crop(message, own_rows, np.arange(west_end, min(west_end + PART_POINTS, width)), region)
+                if rows.size and columns.size:
+                    yield _metadata(number, message) | {
+                        "region": region,
+                        "latitudes": message.latitudes(rows),
+                        "longitudes": message.longitudes(columns),
+                        "values": message.values_at(np.add.outer(rows * width, columns).ravel()),
+                    }
+
+
+def _crop(message: Message, rows: np.ndarray, columns: np.ndarray, region: str | None) -> tuple[np.ndarray, ...]:
     if region is None:
-        return np.arange(len(latitudes)), np.arange(len(longitudes))
+        return rows, columns
     south, north, west, east = WINDOWS[region]
+    latitudes, longitudes = message.latitudes(rows), message.longitudes(columns)
     signed = np.where(longitudes >= 180, longitudes - 360, longitudes)
-    return (
-        np.flatnonzero((south <= latitudes) & (latitudes <= north)),
-        np.flatnonzero((west <= signed) & (signed <= east)),
-    )
+    return rows[(south <= latitudes) & (latitudes <= north)], columns[(west <= signed) & (signed <= east)]
 
 
 def _metadata(number: int, message: Message) -> dict:
     times = (*_date_and_clock(message.cycle), *_date_and_clock(message.valid))
-    return dict(zip(_METADATA, (number, *times, message.step, message.member, message.units)))
+    return dict(zip(_METADATA, (number, *times, message.step, message.member)))
 
 
 def _date_and_clock(moment: datetime) -> tuple[int, int]:

@@ -1,8 +1,8 @@
 """The display raster of a map: how much of each pixel its footprints cover, and each pixel's colour.
 
-Coverage is sampled 4 by 4 per pixel, by scan lines instead of point by point. The 64 samples of one line across a
-strip are the bits of a long. An edge that crosses the line flips every bit east of it, so a polygon is the XOR of
-its crossings, a footprint is the OR of its polygons less its lakes, and a request is the OR of its footprints.
+Coverage is sampled 4 by 4 per pixel, by scan lines instead of point by point. A line's crossings with the edges are
+swept from west to east, which leaves only the coasts: the places where it enters or leaves the union of the
+footprints. The 64 samples of one line across a strip are the bits of a long, and each coast flips those east of it.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from isopleth.geometry.footprints import Footprints
 from isopleth.geometry.index import Mesh
 from isopleth.geometry.overlay import POLYGON_KEY
 from isopleth.geometry.planar import ring_edges
+from isopleth.joins import join_lookup
 from isopleth.operators.lattice import on_lattice
 from isopleth.operators.raster import (
     STRIP_PIXELS,
@@ -24,7 +25,7 @@ from isopleth.operators.raster import (
     strip_pixels,
 )
 from isopleth.operators.requests import with_colors
-from isopleth.scratch import as_lookup, broadcast_if_small
+from isopleth.scratch import as_lookup
 from isopleth.session import fan_out
 
 SAMPLES = 4
@@ -38,18 +39,29 @@ _VIEW = ["grid_id", "footprints", "masked", "x_west", "x_east", "y_south", "y_no
 
 def coverage_strips(views: DataFrame, footprints: Footprints) -> DataFrame:
     """One row per strip of each view's display raster, with the covered samples of its scan lines as bits."""
-    first_bit = f"first_sample - {_BITS}L * strip"
-    flipped = f"if({first_bit} < {_BITS}, shiftleft(-1L, int(greatest({first_bit}, 0))), 0L) AS flipped"
-    crossings = _crossings(views, footprints).selectExpr("*", strip_indices("display_cols")).selectExpr("*", flipped)
-
-    strip = [*_ROW, "strip", "display_cols", "masked"]
-    polygons = crossings.groupBy(*strip, "footprint", *POLYGON_KEY).agg(
-        *(F.expr(f"bit_xor(if(line = {number}, flipped, 0L)) AS {line}") for number, line in enumerate(_LINES))
+    line, place = ", ".join([*_ROW, "line"]), ", ".join(["footprint", *POLYGON_KEY])
+
+    def swept(amount: str, *within: str) -> str:
+        return f"sum({amount}) OVER (PARTITION BY {', '.join(within)} ORDER BY first_sample ROWS UNBOUNDED PRECEDING)"
+
+    # A line enters a polygon at its odd crossings. It is in a footprint while in a polygon of it and in no lake.
+    coasts = (
+        _crossings(views, footprints)
+        .selectExpr(*_ROW, "line", "display_cols", "masked", "footprint", *POLYGON_KEY, "first_sample")
+        .selectExpr("*", f"{swept('1', line, place)} % 2 * 2 - 1 AS step")
+        .selectExpr("*", "if(role = 'add', step, 0) AS to_land", "if(role = 'cut', step, 0) AS to_lake")
+        .selectExpr("*", *(f"{swept(f'to_{kind}', line, 'footprint')} AS {kind}" for kind in ("land", "lake")))
+        .selectExpr("*", "int(land > 0 AND lake = 0) - int(land > to_land AND lake = to_lake) AS to_area")
+        .selectExpr("*", f"{swept('to_area', line)} AS areas")
+        .selectExpr("*", "if((areas > 0) != (areas > to_area), first_sample, NULL) AS coast")
+    )
+    rows = coasts.groupBy(*_ROW, "display_cols", "masked").agg(
+        *(F.expr(f"collect_list(if(line = {number}, coast, NULL)) AS {name}") for number, name in enumerate(_LINES))
     )
-    less_lakes = "bit_or(if(role = 'add', {0}, 0L)) & ~bit_or(if(role = 'cut', {0}, 0L)) AS {0}"
-    areas = polygons.groupBy(*strip, "footprint").agg(*(F.expr(less_lakes.format(line)) for line in _LINES))
-    united = areas.groupBy(*strip).agg(*(F.expr(f"if(masked, bit_or({line}), -1L) AS {line}") for line in _LINES))
-    return united.drop("masked")
+    first_bit = f"coast - {_BITS}L * strip"
+    flipped = f"if({first_bit} < {_BITS}, shiftleft(-1L, int(greatest({first_bit}, 0))), 0L)"
+    covered = (f"if(masked, aggregate({name}, 0L, (bits, coast) -> bits ^ {flipped}), -1L) {name}" for name in _LINES)
+    return rows.selectExpr("*", strip_indices("display_cols")).selectExpr(*_ROW, "strip", "display_cols", *covered)
 
 
 def pixel_coverage(strips: DataFrame) -> DataFrame:
@@ -58,18 +70,18 @@ def pixel_coverage(strips: DataFrame) -> DataFrame:
 
 
 def paint(cells: DataFrame, frames: DataFrame, maps: DataFrame, strips: DataFrame) -> DataFrame:
-    """One row per given frame and display pixel of the stored ``maps``, with its raster pixel, value and colour.
+    """One row per stored frame and display pixel of the stored ``maps``, with its raster pixel, value and colour.
 
     The colour's alpha is scaled by the pixel's coverage in ``strips``, which smooths the coastlines.
     """
-    sized = broadcast_if_small(maps).withColumnRenamed("display_cols", "pixel_cols")
+    sized = maps.withColumnRenamed("display_cols", "pixel_cols")
     raster_row = F.expr(nearest_index("pixel_row", "display_rows", "raster_rows"))
-    rows = strips.join(sized, "grid_id").withColumn("raster_row", raster_row)
-    shown = rows.withColumn("lattice_row", source_row("raster_row")).join(frames, "grid_id")
+    rows = join_lookup(strips, sized, "grid_id").withColumn("raster_row", raster_row)
+    shown = join_lookup(rows.withColumn("lattice_row", source_row("raster_row")), frames, "grid_id")
     placed = on_lattice(with_colors(cells, maps), sized)
     pixels = fill_strips(shown, placed, ["value", "rgba"]).selectExpr("*", _coverage())
     return pixels.withColumn("rgba", faded("rgba", "coverage")).selectExpr(
-        "grid_id", "frame", "pixel_row", "pixel_col", "raster_row", "lattice_col AS raster_col", "value", "rgba"
+        "grid_id", "frame", "valid_time", *_ROW[1:], "pixel_col", "raster_row", "lattice_col raster_col", "value", "rgba"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isopleth.functions.coordinates import MERCATOR_LIMIT, mercator_x, mercator_y
+from isopleth.joins import join_lookup
 from isopleth.operators.cells import ON_THE_MAP
 
 # How far a coordinate may lie from its lattice position: single-precision noise, but at most 0.5% of a step.
@@ -101,8 +102,8 @@ def raster_mib(frames: str = "frames") -> Column:
 
 
 def on_lattice(cells: DataFrame, grids: DataFrame) -> DataFrame:
-    """The cells of the given grids, each with its grid's columns and its ``lattice_row`` and ``lattice_col``."""
-    return cells.join(grids, "grid_id").selectExpr(
+    """The cells of the stored grids, each with its grid's columns and its ``lattice_row`` and ``lattice_col``."""
+    return join_lookup(cells, grids, "grid_id").selectExpr(
         "*",
         "try_cast(rint((latitude - first_latitude) / latitude_step) AS int) AS lattice_row",
         "try_cast(rint((longitude - first_longitude) / longitude_step) AS int) AS lattice_col",

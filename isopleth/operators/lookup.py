@@ -7,11 +7,12 @@ from isopleth.functions.coordinates import latitude_of, longitude_of
 from isopleth.functions.readings import reading_number
 from isopleth.functions.units import CELSIUS, FAHRENHEIT, KELVIN, convert, temperature_unit
 from isopleth.geometry.footprints import Footprints
+from isopleth.joins import join_lookup
 from isopleth.operators.cells import grid_units
 from isopleth.operators.lattice import on_lattice
 from isopleth.operators.requests import SHOWN, is_anomaly, resolve_requests
 from isopleth.operators.validation import profile_grids
-from isopleth.scratch import as_lookup
+from isopleth.scratch import materialize
 from isopleth.session import run_together
 
 NO_DATA = "No data"
@@ -31,7 +32,8 @@ def in_all_units(rows: DataFrame, requests: DataFrame, reading: str = "reading")
         name: convert("number", F.col("source"), F.lit(target), F.col("is_difference"))
         for name, target in (("fahrenheit", FAHRENHEIT), ("celsius", CELSIUS), ("kelvin", KELVIN))
     }
-    return numbers.join(as_lookup(grids, "units"), "grid_id").withColumns(converted).drop("number", "source")
+    described = join_lookup(numbers, materialize(grids, "units"), "grid_id")
+    return described.withColumns(converted).drop("number", "source")
 
 
 def read_points(
@@ -42,7 +44,7 @@ def read_points(
     ``units`` come from ``grid_units``. A temperature is converted to the probe's ``wanted_unit`` if that is one too.
     A probe on a masked, missing or unknown cell has no reading and the label ``No data``.
     """
-    maps, _ = run_together(probes.sparkSession, lambda: _maps(cells, units, requests), lambda: footprints.metres_index)
+    maps, _ = run_together(probes.sparkSession, lambda: _maps(cells, units, requests), footprints.build_index)
     asked = probes.withColumns({"latitude": latitude_of("y"), "longitude": longitude_of("x")})
     values = on_lattice(cells, maps).selectExpr(*_CELL, "double(value) AS value", "unit", "source", "anomaly")
     found = _probed_cells(asked, maps, footprints).join(values, _CELL).drop(*_CELL)
@@ -64,13 +66,13 @@ def _maps(cells: DataFrame, units: DataFrame, requests: DataFrame) -> DataFrame:
     known = resolve_requests(requests).where("known")
     wishes = known.select("grid_id", "footprints", "masked", is_anomaly().alias("anomaly"))
     mapped = profile_grids(cells).where("status = 'ok'").join(wishes, "grid_id").join(units, "grid_id")
-    return as_lookup(mapped.withColumn("source", temperature_unit("unit")), "maps")
+    return materialize(mapped.withColumn("source", temperature_unit("unit")), "maps")
 
 
 def _probed_cells(asked: DataFrame, maps: DataFrame, footprints: Footprints) -> DataFrame:
     """The lattice cell under each probe that its map does not mask. A cell owns its south and west sides."""
     on_grid = "latitude >= south AND latitude < north AND longitude >= west AND longitude < east"
-    shown = footprints.locate(asked.join(maps, "grid_id").where(on_grid)).where(SHOWN)
+    shown = footprints.locate(join_lookup(asked, maps, "grid_id").where(on_grid)).where(SHOWN)
     return shown.selectExpr(
         "probe_id",
         "grid_id",

@@ -16,8 +16,9 @@ from isopleth.functions.coordinates import (
 from isopleth.functions.readings import is_finite
 from isopleth.geometry.footprints import DEFINITIONS, Footprints, covering_shapes
 from isopleth.geometry.index import PolygonIndex
+from isopleth.joins import join_lookup
 from isopleth.operators.cells import ON_THE_MAP
-from isopleth.scratch import as_lookup, materialize
+from isopleth.scratch import materialize
 from isopleth.session import fan_out
 from isopleth.sources.geojson import pieces
 
@@ -38,8 +39,8 @@ def rows_in_footprint(
     point = [latitude, longitude]
     candidates = rows.where(valid_coordinates(*point) & in_window(DEFINITIONS[name][1], *point))
     located = Footprints(shapes, [name]).locate(fan_out(candidates.select(point).distinct()), *point)
-    mask = as_lookup(located.where("size(inside) > 0").drop("inside"), "mask")
-    return candidates.join(mask, point, "left_semi").select(rows.columns)
+    mask = materialize(located.where("size(inside) > 0").drop("inside"), "mask")
+    return join_lookup(candidates, mask, point, "left_semi").select(rows.columns)
 
 
 def cells_in_shapes(cells: DataFrame, index: PolygonIndex) -> DataFrame:

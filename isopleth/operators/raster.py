@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions.coordinates import latitude_of, mercator_y
+from isopleth.joins import join_lookup
 from isopleth.operators.lattice import on_lattice
 from isopleth.operators.timelines import frames_of
-from isopleth.scratch import broadcast_if_small
 from isopleth.session import fan_out
 
 STRIP_PIXELS = 16
@@ -98,17 +98,17 @@ def project_cells(cells: DataFrame, grids: DataFrame) -> DataFrame:
         return F.floor((edge - F.col("y_south")) * F.expr("raster_rows / (y_north - y_south)"))
 
     candidates = F.sequence(F.greatest(row_at(-0.5), F.lit(0)), F.least(row_at(0.5), F.col("raster_rows") - 1))
-    placed = on_lattice(cells.where("value IS NOT NULL"), broadcast_if_small(grids))
+    placed = on_lattice(cells.where("value IS NOT NULL"), grids)
     nearby = placed.withColumn("pixel_row", F.explode(candidates))
     pixels = nearby.where(source_row("pixel_row") == F.col("lattice_row"))
     return pixels.selectExpr(*cells.columns, "int(pixel_row) AS pixel_row", "lattice_col AS pixel_col")
 
 
 def _frames(cells: DataFrame, grids: DataFrame) -> DataFrame:
-    return fan_out(frames_of(cells), "grid_id", "frame").join(broadcast_if_small(grids), "grid_id")
+    return join_lookup(fan_out(frames_of(cells), "grid_id", "frame"), grids, "grid_id")
 
 
 def _filled(rows: DataFrame, cells: DataFrame, grids: DataFrame) -> DataFrame:
     strips = rows.selectExpr("*", "lattice_cols AS pixel_cols", strip_indices("lattice_cols"))
-    placed = on_lattice(cells, broadcast_if_small(grids)).withColumn("pixel_cols", F.col("lattice_cols"))
+    placed = on_lattice(cells, grids).withColumn("pixel_cols", F.col("lattice_cols"))
     return fill_strips(strips, placed)

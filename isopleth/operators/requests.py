@@ -2,17 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from isopleth.functions import look_up
 from isopleth.functions.colors import packed_palette, value_class
 from isopleth.functions.readings import trimmed
 from isopleth.geometry.footprints import Footprints
+from isopleth.joins import join_lookup
 from isopleth.operators.cells import ON_THE_MAP
 from isopleth.operators.validation import DEFAULT_BUDGET_MIB, profile_grids
 from isopleth.regions import ALIASES, LAND, TILES, UNNAMED_OUTPUT, Box, Names, resolve
-from isopleth.scratch import broadcast_if_small, materialize
+from isopleth.scratch import materialize
 from isopleth.session import fan_out, run_together
 from isopleth.sources.tables import SCHEMAS
 
@@ -56,7 +60,8 @@ def map_request(
     """A table of one request. Without ``clip`` the view still frames the regions, but nothing is masked."""
     limits = (None if limit is None else float(limit) for limit in (vmin, vmax))
     row = (grid_id, metric, list(resolve(regions)), palette, list(colors), *limits, allow_gaps, *size, clip)
-    return spark.createDataFrame([row], f"{SCHEMAS['map_requests']}, clip boolean")
+    schema = to_arrow_schema(StructType.fromDDL(f"{SCHEMAS['map_requests']}, clip boolean"))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row))], schema))
 
 
 def is_anomaly() -> Column:
@@ -192,6 +197,6 @@ def with_colors(cells: DataFrame, scales: DataFrame) -> DataFrame:
 
     A cell without a value has no class and the colour 0.
     """
-    scaled = cells.join(broadcast_if_small(scales.select("grid_id", "low", "high", "packed_colors")), "grid_id")
+    scaled = join_lookup(cells, scales.select("grid_id", "low", "high", "packed_colors"), "grid_id")
     classed = scaled.withColumn("class_no", value_class("value", "low", "high", F.size("packed_colors")))
     return classed.selectExpr(*cells.columns, "class_no", "coalesce(packed_colors[class_no], 0) AS rgba")

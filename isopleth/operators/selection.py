@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from isopleth.functions import quoted
 from isopleth.functions.times import as_code, forecast_time
 from isopleth.functions.units import unit_from_metric, unit_label
+from isopleth.joins import join_lookup
 from isopleth.operators.cells import utc_time
 from isopleth.operators.columns import GridColumns, has_column, infer_columns
 from isopleth.operators.crop import in_any_window, report, tag_tiles
 from isopleth.regions import Names, resolve
-from isopleth.scratch import as_lookup, materialize
+from isopleth.scratch import materialize
 from isopleth.sources.frames import LocalFrame, from_local
 
 CYCLE = ["datadate", "datatime"]
@@ -61,9 +62,9 @@ def best_messages(messages: DataFrame) -> DataFrame:
 
 def rows_of(keyed: DataFrame, messages: DataFrame) -> DataFrame:
     """The rows of the given messages, with the messages' other columns. Null keys match each other."""
-    chosen = as_lookup(messages.withColumnsRenamed({name: f"chosen_{name}" for name in MESSAGE}), "messages")
-    same_message = F.expr(" AND ".join(f"{name} <=> chosen_{name}" for name in MESSAGE))
-    return keyed.join(chosen, same_message).drop(*(f"chosen_{name}" for name in MESSAGE))
+    key = F.struct(*(F.col(name).alias(name) for name in MESSAGE))
+    chosen = materialize(messages.withColumn("message_key", key).drop(*MESSAGE), "messages")
+    return join_lookup(keyed.withColumn("message_key", key), chosen, "message_key").drop("message_key")
 
 
 def best_rows(rows: DataFrame, regions: Names = None) -> DataFrame:

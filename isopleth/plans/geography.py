@@ -11,7 +11,15 @@ from isopleth.geometry.footprints import CONTIGUOUS_STATES, Footprints, preset_i
 from isopleth.geometry.planar import PIECE_KEY, edge_table, path_table, polygon_area, projected
 from isopleth.geometry.relations import within
 from isopleth.geometry.simplify import simplify_paths
-from isopleth.jobs.boundaries import REGION_TOLERANCE_METRES, SMALLEST_AREA, build_europe, build_us, outside_us_box
+from isopleth.jobs.boundaries import (
+    REGION_TOLERANCE_METRES,
+    SMALLEST_AREA,
+    build_europe,
+    build_us,
+    outside_us_box,
+    remote_lines,
+)
+from isopleth.joins import join_lookup
 from isopleth.operators import masking
 from isopleth.plans.forecasts import FIELD_COLUMNS, forecast_view
 from isopleth.plans.inputs import read_timeless_cells
@@ -117,6 +125,20 @@ def places_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return masking.locate_places(_features(spark, data_dir), Footprints(_shapes(spark, data_dir), ["us48"]))
 
 
+def map_city_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each city that the US map must show lies on it, or null if no place of that name is in the footprint."""
+    places = materialize(places_in_region(spark, data_dir).select("name", "x", "y"), "places")
+    cities = read_table(spark, data_dir, "map_cities")
+    return join_lookup(cities, places, "name", "left").select("city_id", *places.columns)
+
+
+def remote_boundary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of province and border lines that the US map draws: those clear of the states, in degrees."""
+    lines = spread(read_table(spark, data_dir, "boundary_lines"))
+    mainland = Footprints(_shapes(spark, data_dir), ["us48"]).mainland
+    return remote_lines(lines, mainland).selectExpr("* EXCEPT (path)", "path.x AS xs", "path.y AS ys")
+
+
 def point_in_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows whose grid point lies within the US outline."""
     rows = read_table(spark, data_dir, HOURLY.table).select(*FIELD_COLUMNS)

@@ -9,14 +9,14 @@ from isopleth.operators.lookup import in_all_units
 from isopleth.operators.raster import dense_lattice, mercator_frames
 from isopleth.operators.timelines import frames_of, ticks
 from isopleth.operators.validation import raster_sizes, sound_grids, validate
-from isopleth.plans.inputs import read_cells, read_timeless_cells
+from isopleth.plans.inputs import read_cells, read_timeless_cells, scan_cells
 from isopleth.regions import WINDOWS, Box
 from isopleth.sources.tables import read_table
 
 
 def normalize_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid row with a UTC time, a signed longitude and a classed single-precision value."""
-    return read_cells(spark, data_dir).select(*CELL_KEY, "value", "value_state")
+    return scan_cells(spark, data_dir).select(*CELL_KEY, "value", "value_state")
 
 
 def multi_window_crop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def grid_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that a grid holds more than once at the same instant."""
-    return repeated_cells(read_cells(spark, data_dir))
+    return repeated_cells(scan_cells(spark, data_dir))
 
 
 def timeline_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,30 @@
 """What the queries start from: a data folder's cells, and scratch lakes and warehouses that hold its contents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from isopleth.jobs.landing import publish_writes, stage_downloads
-from isopleth.operators.cells import normalize, with_parsed_times
-from isopleth.operators.columns import infer_columns
+from isopleth.operators.cells import normalize, store_cells
 from isopleth.scratch import new_folder
 from isopleth.session import split_hot_keys
 from isopleth.sources.lake import Lake
-from isopleth.sources.tables import read_table, table_path
+from isopleth.sources.tables import read_table, spread, table_path
 from isopleth.sources.warehouse import Warehouse
 
 
-def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``grid_cells`` in the standard cell columns."""
-    rows = read_table(spark, data_dir, "grid_cells")
-    return normalize(with_parsed_times(rows, infer_columns(rows, "reading").time), "reading")
+def read_cells(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``grid_cells`` in the standard cell columns and those in ``keep``, parsed once and stored."""
+    return store_cells(spread(read_table(spark, data_dir, "grid_cells")), "reading", keep)
+
+
+def scan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_cells`` for queries that pass over the cells only once, and so need not store them."""
+    return normalize(spread(read_table(spark, data_dir, "grid_cells")), "reading")
 
 
 def read_timeless_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``read_cells`` for queries in which times play no role, and need not be read."""
+    """``scan_cells`` for queries in which times play no role, and need not be read."""
     return normalize(read_table(spark, data_dir, "grid_cells"), "reading").drop("valid_time")
 
 

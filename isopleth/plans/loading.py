@@ -6,17 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.datasets import CONTROL_PREFIX, FORECAST_COLUMNS, HOURLY, SEASONAL
+from isopleth.datasets import CONTROL_PREFIX, FORECAST_COLUMNS, HOURLY, LINEAGE_COLUMNS, SEASONAL, Dataset
 from isopleth.functions.coordinates import signed_longitude
 from isopleth.functions.objects import checksum, is_file_of, is_forecast_file
 from isopleth.functions.times import forecast_time
 from isopleth.functions.units import CELSIUS, KELVIN, convert
-from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset, refused_files
+from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset, refused_files, register_dataset
 from isopleth.operators.lake_state import OBJECT_KEY, current_objects, reconcile
-from isopleth.operators.selection import CYCLE, MEMBER, best_rows
+from isopleth.operators.selection import CYCLE, MEMBER, VALID, best_rows
 from isopleth.plans.inputs import published_lake, warehouse_with
 from isopleth.regions import STORED_REGIONS
 from isopleth.scratch import new_folder
+from isopleth.session import run_together
 from isopleth.sources.lake import Lake
 from isopleth.sources.tables import read_table
 from isopleth.sources.warehouse import Warehouse
@@ -71,11 +72,33 @@ def seasonal_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SEASONAL.table).select(*FORECAST_COLUMNS)
 
 
+def registered_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control run and the daily maxima, each registered as a dataset with its own columns, and loaded."""
+    shared = (*CYCLE, *VALID, "latitude", "longitude", "units")
+    datasets = [
+        Dataset("control", CONTROL_PREFIX, unit="K", columns=shared, renames={"value": "t2m"}),
+        Dataset(
+            "maximum", f"{HOURLY.prefix}_max", unit="kelvin", columns=shared, renames={"value": "t2m_max", MEMBER: "member"}
+        ),
+    ]
+    lake, warehouse = published_lake(spark, data_dir), warehouse_with(spark, data_dir)
+
+    def load(dataset: Dataset) -> DataFrame:
+        register_dataset(warehouse, dataset)
+        load_dataset(lake, warehouse, dataset.name, STORED_REGIONS)
+        return warehouse.read(dataset.table).withColumn("dataset", F.lit(dataset.name))
+
+    control, maximum = run_together(spark, *(partial(load, dataset) for dataset in datasets))
+    return control.unionByName(maximum, allowMissingColumns=True).select(
+        "dataset", *CYCLE, *VALID, "member", "latitude", "longitude", "t2m", "t2m_max", "units", *LINEAGE_COLUMNS
+    )
+
+
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the European load at its worst moment, run it again, and report the final ledger.
 
     The first attempt commits part of its work, and is stopped when the rest has its rows but not its checksums.
-    The second opens the same folders as a new database, so it knows nothing but what is stored.
+    The second opens the same folders anew, so it knows nothing but what is stored.
     """
 
     def stop_in_last_part(part: int, parts: int) -> None:
@@ -86,7 +109,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = published_lake(spark, data_dir)
     with suppress(InterruptedError):
         load_dataset(lake, warehouse, HOURLY, "europe", min_commits=2, on_rows_written=stop_in_last_part)
-    lake, warehouse = Lake(spark, lake.root), Warehouse(spark, f"{warehouse.database}_restarted", warehouse.location)
+    lake, warehouse = Lake(spark, lake.root), Warehouse(spark, warehouse.location)
     load_dataset(lake, warehouse, HOURLY, "europe")
 
     before = read_table(spark, data_dir, HOURLY.ledger).withColumnRenamed("checksum", "earlier")

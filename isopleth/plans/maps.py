@@ -1,16 +1,23 @@
 """From forecasts and map requests to timelines, scales, masks, pixels and exports."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from isopleth.datasets import HOURLY
+from isopleth.datasets import DATASETS, HOURLY, Dataset
 from isopleth.functions.readings import reading_number
+from isopleth.functions.units import CELSIUS
 from isopleth.geometry.footprints import Footprints
-from isopleth.jobs.maps import export_forecast_map, export_grid_maps
+from isopleth.jobs.forecast_map import TOLERABLE, ForecastMap, MapStyle
+from isopleth.jobs.maps import export_grid_maps
 from isopleth.operators.cells import grid_units
 from isopleth.operators.display import coverage_strips, paint, pixel_coverage
 from isopleth.operators.lookup import read_points
 from isopleth.operators.masking import mappable
 from isopleth.operators.requests import (
+    DEFAULT_SIZE,
     plan_maps,
     plan_views,
     resolve_requests,
@@ -19,15 +26,35 @@ from isopleth.operators.requests import (
     with_value_ranges,
 )
 from isopleth.operators.timelines import footprint_coverage, frames_of, opening_step, timelines
-from isopleth.operators.validation import sound_grids
+from isopleth.operators.validation import GridError, sound_grids
 from isopleth.plans.forecasts import forecast_view
 from isopleth.plans.inputs import read_cells, read_timeless_cells
-from isopleth.regions import STORED_REGIONS
-from isopleth.scratch import as_lookup, materialize, new_folder
+from isopleth.regions import LAND, STORED_REGIONS, Box
+from isopleth.scratch import materialize, new_folder
 from isopleth.session import run_together
-from isopleth.sources.exports import read_export
+from isopleth.sources.exports import read_export, write_export
 from isopleth.sources.tables import read_table, spread
 
+# From blue through a half-transparent white to red.
+_DIVERGING = ("#2166ac", "#67a9cf", "#f7f7f780", "#ef8a62", "#b2182b")
+_STYLES = {
+    "symmetric": MapStyle(_DIVERGING, symmetric=True),
+    "fixed": MapStyle(_DIVERGING, vmin=-10, vmax=20),
+    "unclipped": MapStyle(_DIVERGING, clip=False),
+}
+_FRAMES = "frame int, valid_time timestamp, pixel_row int, pixel_col int, value float, in_footprint boolean"
+_MASK = (
+    "pixel_row int, pixel_col int, raster_row int, raster_col int, coverage int, "
+    "x_min double, x_max double, y_min double, y_max double, display_rows int, display_cols int"
+)
+_COLORS = (
+    "pixel_row int, pixel_col int, frame int, valid_time timestamp, low double, high double, value float, rgba bigint"
+)
+_FITTED = (
+    "dataset string, status string, set_aside bigint, kept_rows bigint, frames int, raster_rows bigint, "
+    "raster_cols bigint, south double, north double, west double, east double, low double, high double"
+)
+
 
 def frame_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps and frames of the history and latest timelines of the map of both regions."""
@@ -46,9 +73,44 @@ def first_complete_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the map of both regions from the hourly table, and read back its projected frames."""
-    forecasts, shapes = read_table(spark, data_dir, HOURLY.table), _shapes(spark, data_dir)
-    folder = export_forecast_map(forecasts, shapes, new_folder(spark, "maps"), "value", STORED_REGIONS)
-    return read_export(spark, folder, "frames")
+    return _exported(_map_of_both(spark, data_dir), _FRAMES, "frames")
+
+
+def forecast_map_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewport of the map of both regions, and how much of each display pixel lies inside them."""
+    return _exported(_map_of_both(spark, data_dir), _MASK, "mask", "viewport", size=DEFAULT_SIZE)
+
+
+def forecast_map_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coloured opening frame of the map of both regions in °C, with a symmetric, a fixed and an unclipped scale."""
+    celsius = {"value": F.col("value") - 273.15, "units": F.lit(CELSIUS)}
+    forecasts = read_table(spark, data_dir, HOURLY.table).withColumns(celsius)
+    drawn = ForecastMap(forecasts, _shapes(spark, data_dir), "value", STORED_REGIONS)
+
+    def opening_frame(name: str) -> DataFrame:
+        pixels = _exported(drawn, _COLORS, "opening_frame", "scale", style=_STYLES[name])
+        return pixels.select(F.lit(name).alias("style"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(opening_frame, name) for name in _STYLES)))
+
+
+def fitted_forecast_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each forecast table whole, with water masked, and report the map's size and scale or why it is refused."""
+    land = Footprints(_shapes(spark, data_dir), [LAND])
+    land.build_index()
+
+    def outcome(dataset: Dataset) -> tuple:
+        drawn, folder = ForecastMap(read_table(spark, data_dir, dataset.table), land), new_folder(spark, "maps")
+        counts = drawn.view.count() - drawn.kept_rows, drawn.kept_rows
+        try:
+            drawn.export(folder, size=DEFAULT_SIZE)
+        except GridError as refusal:
+            write_export(f"{folder}/refused", {"quarantine": drawn.set_aside})
+            return dataset.name, refusal.rule, *counts, *[None] * 9
+        size = drawn.steps.select("frame").distinct().count(), drawn.grid.raster_rows, drawn.grid.lattice_cols
+        return dataset.name, "ok", *counts, *size, *(drawn.grid[edge] for edge in Box._fields), *drawn.scale()[:2]
+
+    return spark.createDataFrame(run_together(spark, *(partial(outcome, each) for each in DATASETS.values())), _FITTED)
 
 
 def resolve_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +160,9 @@ def raster_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
     maps, frames = run_together(
         spark,
         lambda: plan_maps(_requests(spark, data_dir), cells, footprints).where("status = 'ok'"),
-        lambda: as_lookup(frames_of(cells), "frames"),
+        lambda: materialize(frames_of(cells), "frames"),
     )
-    return paint(cells, frames, maps, coverage_strips(maps, footprints))
+    return paint(cells, frames, maps, coverage_strips(maps, footprints)).drop("valid_time")
 
 
 def grid_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +174,23 @@ def grid_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the maps show at each probed point and time, in the unit that the probe asks for."""
     probes, requests = spread(read_table(spark, data_dir, "point_probes")), _requests(spark, data_dir)
-    units = grid_units(read_table(spark, data_dir, "grid_cells"), requests)
-    return read_points(probes, read_cells(spark, data_dir), units, requests, Footprints(_shapes(spark, data_dir)))
+    cells = read_cells(spark, data_dir, ["units"])
+    return read_points(probes, cells, grid_units(cells, requests), requests, Footprints(_shapes(spark, data_dir)))
+
+
+def _map_of_both(spark: SparkSession, data_dir: str) -> ForecastMap:
+    return ForecastMap(read_table(spark, data_dir, HOURLY.table), _shapes(spark, data_dir), "value", STORED_REGIONS)
+
+
+def _exported(drawn: ForecastMap, columns: str, part: str, beside: str | None = None, **options) -> DataFrame:
+    """Export a map and read a part back, with the one row of the part ``beside``. No regular grid gives no rows."""
+    schema = StructType.fromDDL(columns)
+    if drawn.grid is None:
+        return drawn.spark.createDataFrame([], schema)
+    folder = drawn.export(new_folder(drawn.spark, "maps"), tolerate=TOLERABLE, **options)
+    constants = read_export(drawn.spark, folder, beside).first().asDict() if beside else {}
+    rows = read_export(drawn.spark, folder, part).withColumns({name: F.lit(value) for name, value in constants.items()})
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +208,5 @@ def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     footprints = Footprints(_shapes(spark, data_dir), STORED_REGIONS)
-    view, _ = run_together(spark, lambda: forecast_view(spark, data_dir), lambda: footprints.metres_index)
+    view, _ = run_together(spark, lambda: forecast_view(spark, data_dir), footprints.build_index)
     return footprint_coverage(footprints.locate(mappable(view)), STORED_REGIONS)

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,8 @@ def list_drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that are left, with their sizes, after one refused and one accepted request to drop some."""
     warehouse = warehouse_with(spark, data_dir)
     names = (HOURLY.table, HOURLY.ledger, SEASONAL.table, SEASONAL.ledger)
-    store = partial(warehouse.replace, partitioned=False)
-    run_together(spark, *(partial(store, name, read_table(spark, data_dir, name)) for name in names))
-    view = f"{warehouse.database}_cycles"
+    run_together(spark, *(partial(warehouse.replace, name, read_table(spark, data_dir, name)) for name in names))
+    view = f"cycles_{uuid4().hex}"
     warehouse.read(HOURLY.table).select(*CYCLE).distinct().createTempView(view)
     try:
         with suppress(UnknownTableError):

@@ -45,17 +45,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a stream that runs for months piles nothing up."""
-    folder = new_folder(rows.sparkSession, label)
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` for the length of a block, so that a stream that runs for months piles nothing up."""
+    folder = new_folder(spark, label)
     try:
-        yield _write_and_read(rows, folder)
+        yield folder
     finally:
-        filesystem, own_folder = _hadoop_path(rows.sparkSession.sparkContext, folder)
+        filesystem, own_folder = _hadoop_path(spark.sparkContext, folder)
         filesystem.delete(own_folder, True)
         _measured.pop(own_folder.getName(), None)
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block."""
+    with scratch_folder(rows.sparkSession, label) as folder:
+        yield _write_and_read(rows, folder)
+
+
 def stored_bytes(stored: DataFrame) -> int:
     """The whole size of the files behind a table scan, or behind a filter or projection of one."""
     scans = stored._jdf.queryExecution().analyzed().collectLeaves()

@@ -35,10 +35,20 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
+def describe(uri: str) -> fs.FileInfo:
+    """The kind, size and time of whatever is at ``uri``."""
+    filesystem, path = locate(uri)
+    return filesystem.get_file_info(path)
+
+
 def is_file(uri: str) -> bool:
     """Whether a file exists at ``uri``."""
-    filesystem, path = locate(uri)
-    return filesystem.get_file_info(path).is_file
+    return describe(uri).is_file
+
+
+def is_folder(uri: str) -> bool:
+    """Whether a folder exists at ``uri``."""
+    return describe(uri).type == fs.FileType.Directory
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -70,12 +80,6 @@ def replace_file(uri: str, blocks: Iterable[bytes]) -> None:
     filesystem.move(unfinished, path)
 
 
-def make_folder(uri: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    filesystem, path = locate(uri)
-    filesystem.create_dir(path)
-
-
 def list_folder(uri: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
     """A folder's files and subfolders by their path relative to it. An absent folder is empty."""
     filesystem, path = locate(uri)

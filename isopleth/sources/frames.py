@@ -6,26 +6,23 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from isopleth.scratch import materialized
-
 # A pandas DataFrame, an Arrow Table, or anything with a ``to_arrow`` method such as a Polars DataFrame.
 LocalFrame = Any
 
 FORMATS = ("pandas", "arrow", "polars")
-MAX_LOCAL_ROWS = 5_000_000
 
 
-def to_local(rows: DataFrame, frame_format: str = "pandas", max_rows: int = MAX_LOCAL_ROWS) -> LocalFrame:
-    """Fetch a result in the named format. More than ``max_rows`` is an error, never a shortened frame.
+def to_local(rows: DataFrame, frame_format: str = "pandas", max_rows: int | None = None) -> LocalFrame:
+    """Fetch a whole result in the named format. Its size is bounded by ``spark.driver.maxResultSize``.
 
+    If ``max_rows`` is given, a longer result is an error, never a shortened frame.
     pandas frames are backed by Arrow, so integers with nulls stay integers and null stays distinct from NaN.
     """
     if frame_format not in FORMATS:
         raise ValueError(f"Unknown frame format {frame_format!r}; choose from {', '.join(FORMATS)}.")
-    with materialized(rows, "handover") as stored:
-        if stored.count() > max_rows:
-            raise ValueError(f"The result has more than {max_rows} rows. Aggregate it first, or write it to a table.")
-        table = stored.toArrow()
+    table = (rows if max_rows is None else rows.limit(max_rows + 1)).toArrow()
+    if max_rows is not None and table.num_rows > max_rows:
+        raise ValueError(f"The result has more than {max_rows} rows. Aggregate it first, or write it to a table.")
     if frame_format == "polars":
         return _polars().from_arrow(table)
     return table.to_pandas(types_mapper=pd.ArrowDtype) if frame_format == "pandas" else table

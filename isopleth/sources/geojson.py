@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Geometries nest to any depth, so they are declared as text and opened by `pieces`.
-_COLLECTION = "array<struct<features: array<string>, _sentinel: boolean>>"
+_COLLECTION = "array<struct<features: array<string>, _sentinel: string>>"
 _FEATURE = "properties struct<name: string, kind: string, ADM0_A3: string>, geometry string"
 _GEOMETRY = "type string, coordinates string, geometries array<string>"
 _POLYGONS = "array<array<array<array<double>>>>"
@@ -31,11 +31,13 @@ def parse_collections(files: DataFrame) -> DataFrame:
     """Each file's ``features`` as JSON texts, or else the ``problem`` that makes it unreadable.
 
     Spark's parser stops after the first JSON value and keeps what it read before an error. The body is therefore
-    parsed with a sentinel behind it, which is reached only if the whole body is one valid value.
+    parsed with a sentinel behind it, which is reached only if the whole body is one valid value. The sentinel is the
+    body's own hash, so no body can supply it.
     """
-    parsed = f"""from_json('[' || body || ',{{"_sentinel":true}}]', '{_COLLECTION}', {_STRICT})"""
-    documents = files.selectExpr("*", r"body RLIKE r'\S' AS filled", f"explode(array({parsed})) AS documents")
-    whole = "array_size(documents) = 2 AND get(documents, 1)._sentinel"
+    parsed = f"""from_json('[' || body || ',{{"_sentinel":"' || digest || '"}}]', '{_COLLECTION}', {_STRICT})"""
+    described = files.selectExpr("*", r"body RLIKE r'\S' AS filled", "sha2(body, 256) AS digest")
+    documents = described.selectExpr("*", f"explode(array({parsed})) AS documents")
+    whole = "array_size(documents) = 2 AND get(documents, 1)._sentinel = digest"
     return documents.selectExpr(
         "file_id",
         "file_name",
@@ -49,7 +51,8 @@ def parse_collections(files: DataFrame) -> DataFrame:
 def features(collections: DataFrame) -> DataFrame:
     """One row per feature of parsed collections, with its ``feature_no``, properties and ``geometry`` text."""
     entries = collections.selectExpr("file_id", "posexplode(features) AS (feature_no, feature)")
-    parsed = entries.selectExpr("file_id", "feature_no", f"inline(array(from_json(feature, '{_FEATURE}')))")
+    fields = f"inline(array(from_json({_without_quoted('feature', 'geometry')}, '{_FEATURE}')))"
+    parsed = entries.selectExpr("file_id", "feature_no", fields)
     return parsed.selectExpr(
         "file_id", "feature_no", "properties.name", "properties.kind", "properties.ADM0_A3 AS adm0_a3", "geometry"
     )
@@ -71,12 +74,20 @@ def pieces(rows: DataFrame, keep: Sequence[str], *shapes: str) -> DataFrame:
     return found.where(F.col("shape").isin(*shapes)) if shapes else found
 
 
+def _without_quoted(text: str, member: str) -> str:
+    """SQL for a JSON text in which ``member`` is renamed wherever its value is a string.
+
+    Spark hands out an object as its JSON text but a string without its quotes, so the two would look alike.
+    """
+    return rf"""regexp_replace({text}, r'"{member}"(?=\s*:\s*")', '"quoted_{member}"')"""
+
+
 def _leaves() -> str:
     """SQL for the geometries in ``geometry`` with all collections opened. Each list of members can add a level."""
     members = f"transform(coalesce(g.geometries, array()), text -> from_json(text, '{_GEOMETRY}'))"
     return f"""aggregate(
         array_repeat(0, coalesce(regexp_count(geometry, 'geometries'), 0)),
-        array(from_json(geometry, '{_GEOMETRY}', {_STRICT})),
+        array(from_json({_without_quoted('geometry', 'coordinates')}, '{_GEOMETRY}', {_STRICT})),
         (found, level) -> flatten(transform(found, g -> if(g.type = 'GeometryCollection', {members}, array(g)))))"""
 
 

@@ -2,10 +2,11 @@
 
 Executors list, read and write the files. Batch jobs do without Spark's ``binaryFile`` source because it skips empty
 files and reads each file whole, while most checks here need only a few of its bytes. An ordinary key is its own
-path; one that no file system could hold as it is, such as ``a//b`` or ``../c``, is percent-escaped.
+path; one that no file system could hold as it is, such as ``a//b`` or ``../c``, is percent-escaped, and a name that
+is too long goes on in a subfolder. If both ``a/b`` and ``a/b/c`` exist, the ``b`` that came second ends in ``%%``.
 
-Deleting an object puts a delete marker beside it, as a versioned object store does. The object is gone from every
-listing at once; reclaiming its bytes is left to the store's retention rules.
+Deleting an object puts a delete marker beside it, as a versioned object store does. The marker names the bytes that
+were deleted, and hides them from every listing and stream; reclaiming them is left to the store's retention rules.
 """
 
 import hashlib
@@ -31,16 +32,18 @@ from isopleth.sources import files
 
 logger = logging.getLogger(__name__)
 
-_LISTING = pa.schema(
-    {"bucket": pa.string(), "object_key": pa.string(), "size_bytes": pa.int64(), "file_uri": pa.string()}
-)
-_CONTENTS = pa.schema({"bucket": pa.string(), "object_key": pa.string(), "content": pa.binary()})
+_NAME = {"bucket": pa.string(), "object_key": pa.string()}
+_LISTING = pa.schema(_NAME | {"size_bytes": pa.int64(), "file_uri": pa.string(), "deleted": pa.bool_()})
+_CONTENTS = pa.schema(_NAME | {"content": pa.binary()})
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SUBTREES = pa.schema({"folder": pa.string(), "recursive": pa.bool_()})
 _SUBTREES_PER_BUCKET = 16
 
 _UNSAFE = re.compile(r"^[._]|[%:/\\\x00-\x1f]")
-_EXTENSION_DOT = re.compile(r"\.(?=[A-Za-z])")
+_SECOND, _CONTINUED = "%%", "%-"
+# File systems allow names of 255 bytes, and a marker's name is a little longer than its object's.
+_LONGEST_NAME_BYTES, _SPLIT_CHARACTERS = 240, 58
+_NAME_ENDINGS = re.compile(f"{_CONTINUED}/|%+(?![^/])")
 
 
 class Lake:
@@ -56,16 +59,20 @@ class Lake:
         The rows are spread evenly over the cluster, ready for a step that opens the files. With ``deleted``, the
         files behind delete markers are listed instead, for a retention job to reclaim.
         """
+        return self.stored_files(*prefixes, bucket=bucket).where(F.col("deleted") == deleted).drop("deleted")
+
+    def stored_files(self, *prefixes: str, bucket: str | None = None) -> DataFrame:
+        """``objects`` together with the files behind delete markers, which a column ``deleted`` tells apart."""
         if not all(prefix.strip("/") for prefix in prefixes):
             raise ValueError("A key prefix must not be empty.")
-        tops = files.subfolders(self.root) if bucket is None else [_escaped(bucket) or "%"]
+        tops = files.subfolders(self.root) if bucket is None else ["/".join(_names(bucket))]
         if not tops:
             logger.warning("There is no bucket in %s.", self.root)
         if prefixes:
             tops = [f"{top}/{_folder_path(prefix)}" for top in tops for prefix in prefixes]
         folders = self.spark.createDataFrame(pa.table({"folder": pa.array(tops, pa.string())}))
         subtrees = fan_out(_flat_map(folders, partial(_subtrees, self.root), _SUBTREES))
-        return fan_out(_flat_map(subtrees, partial(_objects_in, self.root, deleted), _LISTING))
+        return fan_out(_flat_map(subtrees, partial(_objects_in, self.root), _LISTING))
 
     def inventory(self, *datasets: str | Dataset, bucket: str | None = None) -> DataFrame:
         """Describe every object of the given datasets, or of all, by its key alone, without opening it."""
@@ -96,13 +103,13 @@ class Lake:
     def arrivals(self, dataset: str | Dataset) -> DataFrame:
         """A dataset's new files as a stream of lake writes, for a store that keeps no log of its own.
 
-        A file that is overwritten is not seen again; a batch load picks that up.
+        Deleted objects are left out. A file that is overwritten is not seen again; a batch load picks that up.
         """
         glob = f"{self.root}/*/{_folder_path(find_dataset(dataset).prefix)}"
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-        below_root = F.substr("path", F.lit(len(self.root) + 2))
+        below_root = F.regexp_replace(F.substr("path", F.lit(len(self.root) + 2)), _NAME_ENDINGS.pattern, "")
         names = F.split(F.try_url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))), "/", 2)
-        return reader.load(glob).select(
+        return reader.load(glob).where(~_per_row(_is_deleted, pa.bool_(), "path")).select(
             F.lit(0).cast("long").alias("write_id"),
             names[0].alias("bucket"),
             names[1].alias("object_key"),
@@ -119,55 +126,74 @@ class Lake:
         _for_each(fan_out(objects.select("bucket", "object_key", "file_uri")), partial(_copy, self.root))
 
     def delete(self, objects: DataFrame) -> None:
-        """Delete each row's ``bucket`` and ``object_key``. An absent object is no error."""
+        """Delete each row's ``bucket`` and ``object_key``. An absent object is no error.
+
+        It stays deleted until ``put`` stores it again or another program writes other bytes in its place.
+        """
         self.put(fan_out(objects.select("bucket", "object_key", F.lit(None).cast("binary").alias("content"))))
 
+    def clear(self, listed: DataFrame) -> None:
+        """Hide listed downloads that have been dealt with. One that is fetched again counts again, changed or not."""
+        _for_each(fan_out(listed.select("file_uri")), partial(_mark_deleted, by_content=False))
+
+    def holds(self, file_uri: Column) -> Column:
+        """Whether the object at a row's ``bucket`` and ``object_key`` has exactly the bytes of a file, if one is named."""
+        return _per_row(partial(_holds, self.root), pa.bool_(), "bucket", "object_key", file_uri)
+
 
 def file_checksum(file_uri: str = "file_uri") -> Column:
     """The SHA-256 of a listed file, read in blocks."""
-    return _per_file(_sha256, pa.string(), file_uri)
+    return _per_row(_sha256, pa.string(), file_uri)
 
 
 def file_ends(file_uri: str = "file_uri") -> Column:
     """A listed file cut down to its first and last four bytes, which is all that the marker checks look at."""
-    return _per_file(_ends, pa.binary(), file_uri)
+    return _per_row(_ends, pa.binary(), file_uri)
 
 
-def _per_file(read: Callable[[str], str | bytes], kind: pa.DataType, file_uri: str) -> Column:
-    """Marked as non-deterministic so that Spark never copies the call into a filter and opens a file twice."""
+def spooled(uploads: DataFrame, folder: str) -> DataFrame:
+    """Swap each row's ``content`` for the ``file_uri`` of a copy in ``folder``, named after the row's ``checksum``."""
+    file_uri = _per_row(partial(_spool, folder), pa.string(), "checksum", "content")
+    return uploads.withColumn("file_uri", file_uri).drop("content")
 
-    def read_all(uris: pa.Array) -> pa.Array:
-        return pa.array(map(read, uris.to_pylist()), kind)
 
-    return F.arrow_udf(read_all, from_arrow_type(kind)).asNondeterministic()(file_uri)
+def _per_row(call: Callable, kind: pa.DataType, *columns: Column | str) -> Column:
+    """Marked as non-deterministic so that Spark never copies the call into a filter and opens a file twice."""
 
+    def call_all(*arguments: pa.Array) -> pa.Array:
+        return pa.array((call(*(value.as_py() for value in row)) for row in zip(*arguments)), kind)
 
-def _percent(match: re.Match) -> str:
-    return f"%{ord(match.group()):02X}"
+    return F.arrow_udf(call_all, from_arrow_type(kind)).asNondeterministic()(*columns)
 
 
-def _escaped(segment: str) -> str:
-    """Escape what would hide a file, lead out of the folder or trouble a file system."""
-    return _UNSAFE.sub(_percent, segment)
+def _names(segment: str) -> list[str]:
+    """A key segment as names on disk, with whatever would hide a file or lead out of the folder escaped."""
 
+    def escaped(text: str) -> str:
+        return _UNSAFE.sub(lambda match: f"%{ord(match.group()):02X}", text)
 
-def _folder_name(segment: str) -> str:
-    return _EXTENSION_DOT.sub(_percent, _escaped(segment)) or "%"
+    if len(escaped(segment).encode()) <= _LONGEST_NAME_BYTES:
+        return [escaped(segment) or "%"]
+    *first, last = (escaped(segment[at : at + _SPLIT_CHARACTERS]) for at in range(0, len(segment), _SPLIT_CHARACTERS))
+    return [*(name + _CONTINUED for name in first), last]
 
 
 def _folder_path(prefix: str) -> str:
-    return "/".join(map(_folder_name, prefix.rstrip("/").split("/")))
+    return "/".join(name for segment in prefix.rstrip("/").split("/") for name in _names(segment))
 
 
-def _file_name(segment: str) -> str:
-    """Only files have an extension or end ``%%``, so that the keys ``a/b`` and ``a/b/c`` can both exist."""
-    name = _escaped(segment)
-    return name if _EXTENSION_DOT.search(name) else f"{name}%%"
+def _folder_uri(root: str, names: list[str]) -> str:
+    """Where a folder is or will be. It gives way wherever a file has its name."""
+    if not names or files.is_folder("/".join([root, *names])):
+        return "/".join([root, *names])
+    uri = f"{_folder_uri(root, names[:-1])}/{names[-1]}"
+    return uri + _SECOND if files.is_file(uri) else uri
 
 
 def _object_uri(root: str, bucket: str, key: str) -> str:
-    *folders, name = key.split("/")
-    return "/".join([root, _escaped(bucket) or "%", *map(_folder_name, folders), _file_name(name)])
+    *folders, name = (name for segment in (bucket, *key.split("/")) for name in _names(segment))
+    uri = f"{_folder_uri(root, folders)}/{name}"
+    return uri + _SECOND if files.is_folder(uri) else uri
 
 
 def _marker(path: str) -> str:
@@ -175,9 +201,19 @@ def _marker(path: str) -> str:
     return posixpath.join(folder, f".{name}.deleted")
 
 
-def _is_deleted(file: FileInfo, marker: FileInfo | None) -> bool:
-    """A marker stops counting once it has been emptied, or once another program has written the file anew."""
-    return marker is not None and marker.size > 0 and marker.mtime_ns >= file.mtime_ns
+def _stamp(uri: str) -> str:
+    entry = files.describe(uri)
+    return f"{entry.size}@{entry.mtime_ns}"
+
+
+def _mark_deleted(file_uri: str, by_content: bool = True) -> None:
+    files.replace_file(_marker(file_uri), [f"{_stamp(file_uri)} {_sha256(file_uri) if by_content else ''}".encode()])
+
+
+def _is_deleted(uri: str) -> bool:
+    """Size and time only spare reading a file that nobody has touched. After that, its checksum decides."""
+    stamp, _, checksum = files.read_text(_marker(uri)).partition(" ")
+    return bool(stamp) and (stamp == _stamp(uri) or (bool(checksum) and checksum == _sha256(uri)))
 
 
 def _is_hidden(path: str) -> bool:
@@ -209,41 +245,61 @@ def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
 
 def _subtrees(root: str, folder: str) -> Iterator[dict]:
     """Descend until the tree fans out, usually at the date folders, so that no task lists a whole bucket."""
-    level = [folder]
+    level = [_folder_uri(root, folder.split("/")).removeprefix(f"{root}/")]
     while 0 < len(level) < _SUBTREES_PER_BUCKET:
         yield from ({"folder": opened, "recursive": False} for opened in level)
         level = [f"{opened}/{name}" for opened in level for name in files.subfolders(f"{root}/{opened}")]
     yield from ({"folder": subtree, "recursive": True} for subtree in level)
 
 
-def _objects_in(root: str, deleted: bool, folder: str, recursive: bool) -> Iterator[dict]:
+def _objects_in(root: str, folder: str, recursive: bool) -> Iterator[dict]:
     entries = {f"{folder}/{path}": entry for path, entry in files.list_folder(f"{root}/{folder}", recursive).items()}
     for path, entry in entries.items():
-        if entry.is_file and not _is_hidden(path) and _is_deleted(entry, entries.get(_marker(path))) == deleted:
-            bucket, *key = (unquote(name.rstrip("%")) for name in path.split("/"))
-            yield dict(zip(_LISTING.names, (bucket, "/".join(key), entry.size, f"{root}/{path}")))
+        if entry.is_file and not _is_hidden(path):
+            bucket, *key = map(unquote, _NAME_ENDINGS.sub("", path).split("/"))
+            deleted = _marker(path) in entries and _is_deleted(f"{root}/{path}")
+            yield dict(zip(_LISTING.names, (bucket, "/".join(key), entry.size, f"{root}/{path}", deleted)))
 
 
 def _fetch(file_uri: str, **names: str) -> list[dict]:
     return [names | {"content": b"".join(files.read_blocks(file_uri))}]
 
 
-def _store(uri: str, blocks: Iterable[bytes]) -> None:
-    files.replace_file(uri, blocks)
+def _store(root: str, bucket: str, key: str, blocks: Callable[[], Iterable[bytes]]) -> None:
+    uri = _object_uri(root, bucket, key)
+    try:
+        files.replace_file(uri, blocks())
+    except OSError:
+        # Another task may just have taken one of the names, for a file where this needs a folder or the reverse.
+        if _object_uri(root, bucket, key) == uri:
+            raise
+        _store(root, bucket, key, blocks)
     if files.is_file(_marker(uri)):
         files.replace_file(_marker(uri), [])
 
 
 def _put(root: str, bucket: str, object_key: str, content: bytes | None) -> None:
-    uri = _object_uri(root, bucket, object_key)
     if content is not None:
-        _store(uri, [content])
-    elif files.is_file(uri):
-        files.replace_file(_marker(uri), [b"deleted"])
+        _store(root, bucket, object_key, lambda: [content])
+    elif files.is_file(uri := _object_uri(root, bucket, object_key)):
+        _mark_deleted(uri)
 
 
 def _copy(root: str, bucket: str, object_key: str, file_uri: str) -> None:
-    _store(_object_uri(root, bucket, object_key), files.read_blocks(file_uri))
+    _store(root, bucket, object_key, partial(files.read_blocks, file_uri))
+
+
+def _spool(folder: str, checksum: str, content: bytes) -> str:
+    uri = f"{folder}/{checksum}"
+    files.replace_file(uri, [content])
+    return uri
+
+
+def _holds(root: str, bucket: str, key: str, file_uri: str | None) -> bool:
+    if file_uri is None:
+        return False
+    uri = _object_uri(root, bucket, key)
+    return files.is_file(uri) and not _is_deleted(uri) and _sha256(uri) == _sha256(file_uri)
 
 
 def _sha256(uri: str) -> str:

@@ -1,5 +1,6 @@
 """Boundary layers: named sets of polygons, lines or places, stored as gzipped JSON with one path per line."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,6 +22,8 @@ PATH_COLUMNS = {
 }
 
 _PART = "layers"
+# The list of the files that were written, which is published with them.
+_CONTENTS = "_contents.json"
 _WELL_FORMED = """
     piece_no IS NOT NULL AND path_no IS NOT NULL AND array_size(xs) = array_size(ys)
     AND array_size(array_compact(xs || ys)) = 2 * array_size(xs)"""
@@ -44,9 +47,12 @@ def layer_names(spark: SparkSession, folder: str) -> list[str]:
 def read_layers(spark: SparkSession, folder: str, layers: Sequence[str] | None = None) -> DataFrame:
     """Read the named layers, or all of them, as ``PATH_COLUMNS`` and ``layer``.
 
-    A missing or empty layer is refused at once. A malformed line fails the job that reads it.
+    A missing or empty layer or file is refused at once. A malformed line fails the job that reads it.
     """
     root, present = export_path(spark, folder, _PART), layer_names(spark, folder)
+    published = json.loads(files.read_text(f"{root}/{_CONTENTS}") or f'["{_CONTENTS}"]')
+    if lost := sorted(set(published) - files.list_folder(root, recursive=True).keys()):
+        raise FileNotFoundError(f"The boundary layers in {folder} lack the files {lost}.")
     if missing := sorted(set(layers or ()).difference(present)):
         raise FileNotFoundError(f"No boundary layers {missing} in {folder}.")
     found = [_read_layer(spark, root, layer) for layer in layers or present]
@@ -58,6 +64,8 @@ def read_layers(spark: SparkSession, folder: str, layers: Sequence[str] | None =
 
 def _write_json(rows: DataFrame, path: str) -> None:
     rows.write.partitionBy("layer").json(path, compression="gzip")
+    written = sorted(name for name in files.list_folder(path, recursive=True) if name.endswith(".json.gz"))
+    files.replace_file(f"{path}/{_CONTENTS}", [json.dumps(written).encode()])
 
 
 def _read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:

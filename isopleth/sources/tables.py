@@ -25,6 +25,8 @@ SCHEMAS = {
         "shape_id bigint, layer string, name string, statefp string, stusps string, adm0_a3 string, "
         "continent string, geometry string"
     ),
+    "boundary_lines": "line_id bigint, layer string, geometry string",
+    "map_cities": "city_id bigint, name string",
 }
 
 _WORTH_SPREADING_BYTES = 256 * 2**10

@@ -1,160 +1,212 @@
-"""Named Parquet tables in Spark's catalog, with the edits that plain Parquet lacks.
+"""Named Parquet tables in a folder, with the edits that plain Parquet lacks.
 
-An edit writes new files and then points the catalog at them, so a job that stops at any moment loses no row, and
-a query that is already running keeps its input. No stored file is ever changed or removed; ``live_folders`` tells
-a retention job what is still in use. One writer per table is assumed.
+A table is a small pointer file, ``<location>/<table>/table.json``, that names the folders with its rows. Every call
+reads the pointer anew, so it sees what any session has committed. An edit writes the partitions that it changes to
+a new folder and then replaces the pointer: it takes effect whole or not at all, and a running query keeps its input.
+No stored file is ever changed or removed; ``live_folders`` tells a retention job what is still in use.
 
-Forecast tables are partitioned by the bucket and run date of the file that a row came from. A load therefore
-rewrites only the days that it touches, and all rows of one object change in a single step.
+Tables are partitioned by run date, so the number of partitions follows the calendar and not the amount of data.
 """
 
-import atexit
+import json
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from isopleth.functions import literal, quoted
 from isopleth.scratch import new_folder, qualified
 from isopleth.sources import files
-from isopleth.sources.catalog import Catalog
 from isopleth.sources.frames import LocalFrame, from_local
 from isopleth.sources.tables import schema_text
 
-PARTITION = "source_day"
-LINEAGE = ("db_path", "source_uri")
-
 Parameters = Sequence[Any] | Mapping[str, Any] | None
-Edit = Callable[[DataFrame], DataFrame]
 
+# Partition columns that readers don't see: the write that made a folder, the run date in a row's path, and whether
+# that date differs from the row's ``datadate``.
+_WRITE, _DAY, _STRAY = "_write", "_day", "_stray"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MATCHES = "_matches"
-_switching_database = threading.Lock()
+_naming_views = threading.Lock()
 
 
 class UnknownTableError(ValueError):
-    """A request names a table that the database does not have."""
+    """A request names a table that the warehouse does not have."""
+
+
+class ConcurrentEditError(RuntimeError):
+    """Another writer changed a table while it was being edited. Nothing was changed, and the edit can be repeated."""
+
+
+class Update(NamedTuple):
+    """Set columns to constants or expressions where ``condition`` is true. Both see the old values."""
+
+    assignments: Mapping[str, Any]
+    condition: Column
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        values = {name.lower(): F.lit(value) for name, value in self.assignments.items()}
+        return rows.withColumns(
+            {
+                name: F.when(self.condition, values[name.lower()].cast(kind)).otherwise(F.col(quoted(name)))
+                for name, kind in rows.dtypes
+                if name.lower() in values
+            }
+        )
+
+
+def run_day(path: str) -> str:
+    """SQL for the run date in a lineage path, as an integer. A path that names none gets 0."""
+    return f"coalesce(try_cast(regexp_extract({path}, '/date=([0-9]{{8}})/', 1) AS int), 0)"
 
 
-def partition_of(path: Column) -> Column:
-    """The partition that holds the rows with a lineage path: ``<run date>_<bucket>``, safe as a folder name."""
-    day = F.regexp_extract(path, "/date=([0-9]{8})/", 1)
-    bucket = F.regexp_extract(path, "^s3://([a-z0-9.-]{1,63})/", 1)
-    return F.coalesce(F.concat(day, F.lit("_"), bucket), F.lit("none"))
+@dataclass(frozen=True)
+class _Pointer:
+    """``partitions`` maps the path of a partition to the writes that have rows of it. ``attached`` is foreign Parquet."""
 
+    layout: dict
+    version: str = ""
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    attached: str | None = None
 
-def grouped_by_partition(rows: DataFrame) -> DataFrame:
-    """Prepare new forecast rows for writing: a small partition gets one file, and a hot one is split among tasks."""
-    return rows.withColumn(PARTITION, _row_partition()).hint("rebalance", PARTITION).drop(PARTITION)
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.layout)
+
+    @property
+    def partitioning(self) -> dict[str, str]:
+        """The partition columns, all of them integers, and the SQL that computes each."""
+        columns = {column.name.lower(): column for column in self.schema}
+        if "datadate" in columns and isinstance(columns["datadate"].dataType, IntegralType) and "db_path" in columns:
+            dated = "'/date=' || lpad(datadate, 8, '0') || '/'"
+            in_place = f"instr(db_path, {dated}) = greatest(instr(db_path, '/date='), 1) AND datadate BETWEEN 1 AND 1e8 - 1"
+            return {columns["datadate"].name: "datadate", _STRAY: f"if(db_path IS NULL OR {in_place}, 0, 1)"}
+        if "run_date" in columns:
+            return {_DAY: "coalesce(try_cast(string(run_date) AS int), 0)"}
+        return next(({_DAY: run_day(name)} for name in ("db_path", "source_uri") if name in columns), {})
+
+    @property
+    def partition_path(self) -> str:
+        """SQL for the partition of a stored row, as its folders are named."""
+        names = (f"'/{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')" for name in self.partitioning)
+        return " || ".join(["''", *names])
 
 
 class Warehouse:
-    """One database, whose files lie below ``location``."""
+    """The tables below ``location``. Any number of sessions may use them, and one at a time may edit each."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.database = database
         self.location = qualified(spark, location)
-        self._catalog = Catalog(spark, database, self.location)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty database in the shared scratch folder. Like that folder, it ends with the application."""
-        own_database = f"isopleth_scratch_{uuid4().hex[:12]}"
-        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            atexit.register(_forget, spark, own_database)
-        return cls(spark, own_database, new_folder(spark, "warehouse"))
+    def temporary(cls, spark: SparkSession) -> Self:
+        """An empty warehouse in the shared scratch folder. Like that folder, it ends with the application."""
+        return cls(spark, new_folder(spark, "warehouse"))
 
     def tables(self) -> list[str]:
-        """The names of the permanent tables, in ascending order."""
-        return self._catalog.names()
+        """The names of the tables, in ascending order."""
+        return [name for name in files.subfolders(self.location) if _is_name(name) and self.exists(name)]
 
     def listing(self) -> DataFrame:
         """``tables`` as rows of ``table_name``, ``list_position`` and ``row_count``."""
         listed = self.spark.sql("SELECT string(NULL) AS table_name, 0 AS list_position, 0L AS row_count WHERE false")
         for position, name in enumerate(self.tables()):
-            listed = listed.union(self._catalog.table(name).select(F.lit(name), F.lit(position), F.count("*")))
+            listed = listed.union(self.read(name).select(F.lit(name), F.lit(position), F.count("*")))
         return listed
 
     def exists(self, name: str) -> bool:
-        return self._catalog.exists(name)
+        return self._find(name) is not None
+
+    def columns(self, name: str) -> list[str]:
+        """A table's column names, without a look at its files."""
+        return self._pointer(name).schema.names
+
+    def version(self, name: str) -> str:
+        """A label that changes with every edit of a table."""
+        return self._pointer(name).version
 
     def read(self, name: str) -> DataFrame:
-        """A whole table, without its partition column."""
-        return self._catalog.table(name).drop(PARTITION)
+        """A whole table as it is now. A filter on a forecast table's ``datadate`` reads only those partitions."""
+        pointer = self._pointer(name)
+        return _visible(self._scan(name, pointer), pointer)
 
     def query(self, sql: str, parameters: Parameters = None) -> DataFrame:
-        """Run SQL on this database. ``?`` or ``:name`` markers are bound to ``parameters`` as values."""
-        bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
-        with _switching_database:
-            previous = self.spark.catalog.currentDatabase()
-            self.spark.catalog.setCurrentDatabase(self.database)
-            try:
-                return self.spark.sql(sql, bound)
-            finally:
-                self.spark.catalog.setCurrentDatabase(previous)
+        """Run SQL that reads the tables by name. ``?`` or ``:name`` markers are bound to ``parameters`` as values."""
+        return self._sql(sql, parameters, {name: self.read(name) for name in self.tables() if name in sql.lower()})
 
     def live_folders(self, name: str) -> set[str]:
         """The folders that hold a table's current files. Its other folders are earlier versions."""
-        if not self._is_partitioned(name):
-            return {self._catalog.folder(name)}
-        return {self._catalog.folder(name, partition) for partition in self._catalog.partitions(name)}
+        return set(self._folders(name, self._pointer(name)))
 
     def attach(self, name: str, path: str) -> None:
-        """Register existing Parquet as a table. Its files are only read: the first edit makes a copy."""
-        self._catalog.attach(name, qualified(self.spark, path))
+        """Register existing Parquet as a new table. Its files are only read: the first edit makes a partitioned copy."""
+        if self.exists(name):
+            raise ValueError(f"There is a table {name!r} already.")
+        path = qualified(self.spark, path)
+        self._commit(name, _Pointer(self.spark.read.parquet(path).schema.jsonValue(), attached=path))
 
     def ensure_table(self, name: str, columns: Mapping[str, str]) -> None:
         """Create a table with ``columns``, or add those that it lacks. Old rows read as null there."""
-        if not self.exists(name):
-            folder = self._new_version(name)
-            files.make_folder(folder)
-            self._catalog.define(name, schema_text(columns), folder, PARTITION if _holds_forecasts(columns) else None)
-            return
-        present = _lowered(self._catalog.table(name).columns)
-        if missing := {column: kind for column, kind in columns.items() if column not in present}:
-            self._catalog.add_columns(name, schema_text(missing))
-
-    def replace(self, name: str, rows: DataFrame | LocalFrame, partitioned: bool | None = None) -> None:
-        """Create a table from ``rows``, or replace its content and layout whole.
-
-        Forecast rows are ``partitioned`` unless that is turned off.
-        """
-        rows = from_local(rows, self.spark)
-        partitioned = _holds_forecasts(rows.columns) if partitioned is None else partitioned
-        self._install(name, grouped_by_partition(rows) if partitioned else rows, partitioned)
+        old = self._find(name) or _Pointer(StructType().jsonValue())
+        present = _lowered(old.schema.names)
+        if missing := {quoted(column): kind for column, kind in columns.items() if column.lower() not in present}:
+            wider = StructType(old.schema.fields + StructType.fromDDL(schema_text(missing)).fields)
+            new = replace(old, layout=wider.jsonValue())
+            if old.partitions and new.partitioning != old.partitioning:
+                self._write(name, replace(new, partitions={}), added=_visible(self._scan(name, old), old))
+            else:
+                self._commit(name, new)
+
+    def replace(self, name: str, rows: DataFrame | LocalFrame, version: str | None = None) -> None:
+        """Create a table from ``rows``, or replace its content and layout whole. A stream may name the ``version``."""
+        rows, old = from_local(rows, self.spark), self._find(name)
+        empty = _Pointer(rows.schema.toNullable().jsonValue(), old.version if old else "")
+        self._write(name, empty, added=rows, version=version)
 
     def append(self, name: str, rows: DataFrame | LocalFrame) -> None:
         """Add rows, matching columns by name. Omitted columns are null; an unknown one refuses the whole call."""
-        stored = self.read(name)
-        rows = _conform(from_local(rows, self.spark), stored)
-        if self._catalog.is_attached(name):
-            self.replace(name, stored, partitioned=False)
-        elif self._is_partitioned(name):
-            rows = grouped_by_partition(rows).withColumn(PARTITION, _row_partition())
-        rows.write.insertInto(self._catalog.identifier(name))
+        self.merge(name, added=from_local(rows, self.spark))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows to a table of one row per key, replacing those with the same ``keys``."""
-        stored = self.read(name)
-        self.replace(name, stored.join(rows, list(keys), "left_anti").select(stored.columns).unionByName(rows))
-
-    def rewrite(self, name: str, partitions: Iterable[str], edit: Edit) -> None:
-        """Replace the rows of some ``partitions`` of a forecast table with ``edit`` of them, which must stay there.
+        self.merge(name, removed=rows.select(*keys), added=rows)
+
+    def merge(
+        self,
+        name: str,
+        *,
+        updates: Sequence[Update] = (),
+        removed: DataFrame | None = None,
+        added: DataFrame | None = None,
+        run_days: Sequence[int] | None = None,
+    ) -> None:
+        """In one write, apply ``updates`` in turn, drop the rows that match a row of ``removed``, and add ``added``.
 
-        A table that is not partitioned yet is edited whole, this once, and comes out partitioned.
+        If ``removed`` holds paths, their ``run_days`` spare the search the partitions that can't have them.
         """
-        if self._is_partitioned(name):
-            self._rewrite_partitions(name, self._catalog.table(name), set(partitions), edit)
-        else:
-            self._install(name, edit(grouped_by_partition(self.read(name))), partitioned=True)
+        pointer = self._pointer(name)
+        stored = self._scan(name, pointer)
+        matching = [stored.where(update.condition) for update in updates]
+        if removed is not None:
+            matching.append(_of_days(stored, run_days).join(removed, removed.columns, "left_semi"))
+
+        def change(rows: DataFrame) -> DataFrame:
+            rows = reduce(lambda rows, update: update.apply(rows), updates, rows)
+            return rows if removed is None else rows.join(removed, removed.columns, "left_anti")
+
+        self._edit(name, pointer, stored, matching, change, added)
 
     def delete_where(self, name: str, condition: str | Column, parameters: Parameters = None) -> None:
         """Delete the rows for which ``condition`` is true. Rows for which it is unknown stay."""
-        marked = self._marked(name, condition, parameters)
-        self._rewrite_marked(name, marked, lambda rows: rows.where(f"{_MATCHES} IS NOT TRUE").drop(_MATCHES))
+        self._edit_where(name, condition, parameters, lambda rows: rows.where(f"{_MATCHES} IS NOT TRUE"))
 
     def update_where(
         self, name: str, assignments: Mapping[str, Any], condition: str | Column, parameters: Parameters = None
@@ -162,118 +214,169 @@ class Warehouse:
         """Set columns to constants or expressions where ``condition`` is true. Both see the old values."""
         if not assignments:
             raise ValueError("An update needs at least one assignment.")
-        stored = self.read(name)
-        _refuse_unknown(assignments, stored)
-        values = {column.lower(): F.lit(value) for column, value in assignments.items()}
-        changes = {
-            column: F.when(F.col(_MATCHES), values[column.lower()].cast(kind)).otherwise(F.col(quoted(column)))
-            for column, kind in stored.dtypes
-            if column.lower() in values
-        }
-
-        def assign(rows: DataFrame) -> DataFrame:
-            return rows.withColumns(changes).drop(_MATCHES)
-
-        marked = self._marked(name, condition, parameters)
-        if values.keys() & set(LINEAGE) and _any_misplaced(assign(marked.where(_MATCHES))):
-            # Moving rows between partitions takes more than one switch, so only a whole swap does it safely.
-            self.replace(name, assign(marked).drop(PARTITION))
-        else:
-            self._rewrite_marked(name, marked, assign)
+        _refuse_unknown(assignments, self.columns(name))
+        self._edit_where(name, condition, parameters, Update(assignments, F.col(_MATCHES)).apply)
 
     def drop_tables(self, names: Iterable[str] = ()) -> list[str]:
         """Drop the named tables, or none of them if any is unknown, and list those that remain."""
         chosen, known = _lowered(names), self.tables()
         if unknown := sorted(chosen.difference(known)):
             raise UnknownTableError(f"Nothing was dropped: no such tables as {unknown}.")
-        self._catalog.drop(chosen)
+        for name in chosen:
+            files.replace_file(f"{self._folder(name)}/table.json", [])
         return [name for name in known if name not in chosen]
 
-    def _install(self, name: str, rows: DataFrame, partitioned: bool) -> None:
-        same_layout = not partitioned and self.exists(name) and self._catalog.table(name).dtypes == rows.dtypes
-        folder = self._write(name, rows, partitioned)
-        if same_layout and not self._catalog.is_attached(name):
-            self._catalog.move(name, folder)
-        else:
-            self._catalog.define(name, rows.schema.toNullable().toDDL(), folder, PARTITION if partitioned else None)
-
-    def _write(self, name: str, rows: DataFrame, partitioned: bool) -> str:
-        """Write rows to a new folder of the table. They are not shuffled, as they come grouped by partition."""
-        folder = self._new_version(name)
-        if partitioned:
-            rows.withColumn(PARTITION, _row_partition()).write.partitionBy(PARTITION).parquet(folder)
+    def _edit_where(self, name: str, condition: str | Column, parameters: Parameters, change: Callable) -> None:
+        pointer = self._pointer(name)
+        stored = self._scan(name, pointer)
+        if isinstance(condition, Column):
+            marked = stored.withColumn(_MATCHES, condition)
         else:
-            rows.write.parquet(folder)
-        return folder
-
-    def _rewrite_marked(self, name: str, marked: DataFrame, edit: Edit) -> None:
-        matching = marked.where(_MATCHES)
-        if PARTITION in marked.columns:
-            touched = {row[PARTITION] for row in matching.select(PARTITION).distinct().collect()}
-            self._rewrite_partitions(name, marked, touched, edit)
-        elif not matching.isEmpty():
-            self.replace(name, edit(marked), partitioned=False)
-
-    def _rewrite_partitions(self, name: str, rows: DataFrame, values: set[str], edit: Edit) -> None:
-        """An emptied partition gets an empty folder. Were it dropped, a later append would find its old files."""
-        if not values:
+            views = {table: self.read(table) for table in self.tables() if table in condition.lower()}
+            sql = f"SELECT *, ({condition}\n) AS {_MATCHES} FROM _edited AS {quoted(name)}"
+            marked = self._sql(sql, parameters, views | {"_edited": stored})
+        self._edit(name, pointer, marked, [marked.where(_MATCHES)], change, None)
+
+    def _edit(
+        self,
+        name: str,
+        pointer: _Pointer,
+        stored: DataFrame,
+        matching: Sequence[DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None,
+    ) -> None:
+        """Replace the partitions that have ``matching`` rows by ``change`` of their rows, and add ``added``."""
+        added = None if added is None else _conform(added, pointer.schema)
+        if pointer.attached:
+            if added is not None or not all(rows.isEmpty() for rows in matching):
+                copy = _visible(change(stored), pointer)
+                self._write(name, replace(pointer, attached=None), added=copy if added is None else copy.union(added))
             return
-        chosen = rows.where(f"{PARTITION} IN ({', '.join(map(literal, values))})").drop(PARTITION)
-        version = self._write(name, edit(chosen), partitioned=True)
-        folders = {f"{PARTITION}={value}": f"{version}/{PARTITION}={value}" for value in values}
-        written = set(files.subfolders(version))
-        if strays := sorted(written - folders.keys()):
-            raise ValueError(f"The edit put rows into partitions that it had not read: {strays}.")
-        for emptied in folders.keys() - written:
-            files.make_folder(folders[emptied])
-        self._catalog.move_partitions(name, folders)
-
-    def _marked(self, name: str, condition: str | Column, parameters: Parameters) -> DataFrame:
-        if isinstance(condition, Column):
-            return self._catalog.table(name).withColumn(_MATCHES, condition)
-        return self.query(f"SELECT *, ({condition}\n) AS {_MATCHES} FROM {self._catalog.identifier(name)}", parameters)
-
-    def _is_partitioned(self, name: str) -> bool:
-        return PARTITION in self._catalog.table(name).columns
+        touched, changed = set(), None
+        if matching and pointer.partitions:
+            paths = reduce(DataFrame.union, (rows.selectExpr(pointer.partition_path) for rows in matching))
+            touched = {row[0] for row in paths.distinct().collect()}
+        if touched:
+            changed = change(stored.where(f"{pointer.partition_path} IN ({', '.join(map(literal, touched))})"))
+        if touched or added is not None:
+            others = {path: writes for path, writes in pointer.partitions.items() if path not in touched}
+            self._write(name, replace(pointer, partitions=others), changed, added)
+
+    def _write(
+        self,
+        name: str,
+        pointer: _Pointer,
+        changed: DataFrame | None = None,
+        added: DataFrame | None = None,
+        version: str | None = None,
+    ) -> None:
+        """Commit ``pointer`` with more rows. ``changed`` ones come by partition already, and only others are shuffled.
 
-    def _new_version(self, name: str) -> str:
-        if not name.replace("_", "").isalnum():
+        A small partition then gets one file, and a hot one is split among tasks.
+        """
+        columns, parts = {column: F.expr(sql) for column, sql in pointer.partitioning.items()}, []
+        if changed is not None:
+            parts.append(_visible(changed, pointer).withColumns(columns))
+        if added is not None:
+            parts.append(_conform(added, pointer.schema).withColumns(columns).hint("rebalance", *columns))
+        write = uuid4().hex[:12]
+        folder = f"{self._folder(name)}/{_WRITE}={write}"
+        reduce(DataFrame.union, parts).write.partitionBy(*columns).parquet(folder)
+
+        names = [f"/{path}" for path in files.list_folder(folder, recursive=True) if path.endswith(".parquet")]
+        written = {path: [*pointer.partitions.get(path, ()), write] for path in {n.rpartition("/")[0] for n in names}}
+        self._commit(name, replace(pointer, partitions=pointer.partitions | written), version)
+
+    def _commit(self, name: str, pointer: _Pointer, version: str | None = None) -> None:
+        """Publish a pointer that still carries the version which the edit started from."""
+        current = self._find(name)
+        if (current.version if current else "") != pointer.version:
+            raise ConcurrentEditError(f"Table {name!r} was changed by another writer during this edit.")
+        content = json.dumps(asdict(replace(pointer, version=version or uuid4().hex)))
+        files.replace_file(f"{self._folder(name)}/table.json", [content.encode()])
+
+    def _scan(self, name: str, pointer: _Pointer) -> DataFrame:
+        """A table's rows with their hidden partition columns."""
+        if pointer.attached:
+            return self.spark.read.schema(pointer.schema).parquet(pointer.attached)
+        schema = pointer.schema.add(_WRITE, "string")
+        for hidden in pointer.partitioning.keys() & {_DAY, _STRAY}:
+            schema.add(hidden, "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self._folder(name))
+        return reader.parquet(*self._folders(name, pointer))
+
+    def _sql(self, sql: str, parameters: Parameters, views: Mapping[str, DataFrame]) -> DataFrame:
+        with _naming_views, ExitStack() as named:
+            for name, rows in views.items():
+                named.enter_context(_view(name, rows))
+            return self.spark.sql(sql, dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ()))
+
+    def _folders(self, name: str, pointer: _Pointer) -> list[str]:
+        base = f"{self._folder(name)}/{_WRITE}="
+        own = [base + write + path for path, writes in pointer.partitions.items() for write in writes]
+        return [pointer.attached] if pointer.attached else own
+
+    def _pointer(self, name: str) -> _Pointer:
+        if (pointer := self._find(name)) is None:
+            raise UnknownTableError(f"There is no table {name!r} in {self.location}.")
+        return pointer
+
+    def _find(self, name: str) -> _Pointer | None:
+        text = files.read_text(f"{self._folder(name)}/table.json")
+        return _Pointer(**json.loads(text)) if text else None
+
+    def _folder(self, name: str) -> str:
+        if not _is_name(name):
             raise ValueError(f"A table name consists of letters, digits and underscores: {name!r}.")
-        return f"{self.location}/{name.lower()}/{uuid4().hex[:12]}"
+        return f"{self.location}/{name.lower()}"
+
+
+@contextmanager
+def _view(name: str, rows: DataFrame) -> Iterator[None]:
+    """Let SQL see rows under a name for the length of a block. A temporary view of that name is put back afterwards."""
+    spark = rows.sparkSession
+    shadowed = spark.table(name) if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary else None
+    rows.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        if shadowed is None:
+            spark.catalog.dropTempView(name)
+        else:
+            shadowed.createOrReplaceTempView(name)
 
 
-def _forget(spark: SparkSession, own_database: str) -> None:
-    if spark.sparkContext._jsc is not None:
-        spark.sql(f"DROP DATABASE IF EXISTS {own_database} CASCADE")
+def _of_days(stored: DataFrame, run_days: Sequence[int] | None) -> DataFrame:
+    if run_days is None or not {_DAY, _STRAY} & set(stored.columns):
+        return stored
+    days = ", ".join(map(str, run_days))
+    return stored.where(f"{_DAY} IN ({days})" if _DAY in stored.columns else f"datadate IN ({days}) OR {_STRAY} = 1")
 
 
-def _lowered(names: Iterable[str]) -> set[str]:
-    return {name.lower() for name in names}
+def _visible(stored: DataFrame, pointer: _Pointer) -> DataFrame:
+    return stored.selectExpr(*map(quoted, pointer.schema.names))
 
 
-def _holds_forecasts(columns: Iterable[str]) -> bool:
-    return {"latitude", "longitude", *LINEAGE} <= _lowered(columns)
+def _is_name(name: str) -> bool:
+    return name.replace("_", "").isalnum()
 
 
-def _row_partition() -> Column:
-    return partition_of(F.coalesce(*LINEAGE))
-
-
-def _any_misplaced(rows: DataFrame) -> bool:
-    return PARTITION in rows.columns and not rows.where(F.col(PARTITION) != _row_partition()).isEmpty()
+def _lowered(names: Iterable[str]) -> set[str]:
+    return {name.lower() for name in names}
 
 
-def _refuse_unknown(columns: Iterable[str], table: DataFrame) -> None:
-    if unknown := sorted(_lowered(columns) - _lowered(table.columns)):
+def _refuse_unknown(columns: Iterable[str], known: Iterable[str]) -> None:
+    if unknown := sorted(_lowered(columns) - _lowered(known)):
         raise ValueError(f"The table has no such columns as {unknown}.")
 
 
-def _conform(rows: DataFrame, table: DataFrame) -> DataFrame:
-    _refuse_unknown(rows.columns, table)
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    _refuse_unknown(rows.columns, schema.names)
     given = _lowered(rows.columns)
     return rows.selectExpr(
         *(
-            f"CAST({quoted(name) if name.lower() in given else 'NULL'} AS {kind}) AS {quoted(name)}"
-            for name, kind in table.dtypes
+            f"CAST({quoted(c.name) if c.name.lower() in given else 'NULL'} AS {c.dataType.simpleString()}) {quoted(c.name)}"
+            for c in schema
         )
     )

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isopleth.datasets import Dataset, find_dataset
+from isopleth.datasets import Dataset
 from isopleth.functions.objects import checksum, is_file_of, key_problem, source_uri
-from isopleth.jobs.load import commit_loads, quarantine
-from isopleth.jobs.migrations import prepare_tables
+from isopleth.jobs.load import commit_loads, known_dataset, quarantine
+from isopleth.jobs.migrations import migrate, prepare_tables
 from isopleth.operators.decode import inspect_files
 from isopleth.operators.lake_state import WRITE_ORDER, new_or_changed, per_region
 from isopleth.regions import STORED_REGIONS, Names, loadable
-from isopleth.scratch import materialized
+from isopleth.scratch import materialized, scratch_folder
 from isopleth.session import run_together
+from isopleth.sources.lake import spooled
 from isopleth.sources.warehouse import Warehouse
-from isopleth.streaming.runner import start_upserts
+from isopleth.streaming.runner import start_batches
 
 VERSION_COLUMNS = {"source_uri": "string", "written_at": "timestamp", "write_id": "bigint"}
 
@@ -34,30 +35,47 @@ def start_ingest(
     Deletions and broken uploads never remove rows; the latter are quarantined. The table ``<dataset>_versions``
     remembers which write each object is at, so an older write changes nothing however late it comes.
     """
-    dataset, regions = find_dataset(dataset), loadable(regions)
+    dataset, regions = known_dataset(warehouse, dataset), loadable(regions)
     prepare_tables(warehouse, dataset)
+    migrate(warehouse, dataset)
     warehouse.ensure_table(_versions(dataset), VERSION_COLUMNS)
     uploads = writes.where(F.col("content").isNotNull() & is_file_of(dataset, "object_key"))
     described = uploads.withColumns({"source_uri": source_uri(), "checksum": checksum("content")})
-    inspected = inspect_files(described, key_problem(dataset, "object_key"))
-    return start_upserts(inspected, partial(_load_batch, warehouse, dataset, regions), checkpoint_dir, every)
+    return start_batches(described, partial(_load_batch, warehouse, dataset, regions), checkpoint_dir, every)
 
 
 def _versions(dataset: Dataset) -> str:
     return f"{dataset.name}_versions"
 
 
-def _load_batch(warehouse: Warehouse, dataset: Dataset, regions: tuple[str, ...], uploads: DataFrame) -> None:
-    """The versions advance first. A replayed batch finds its writes among them, and the ledger says what is left."""
-    versions = _versions(dataset)
-    seen = warehouse.read(versions).union(uploads.where("problem IS NULL").select(*VERSION_COLUMNS))
-    newest = seen.groupBy("source_uri").agg(F.max(F.struct(*WRITE_ORDER)).alias("newest"))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(versions, newest.select("source_uri", "newest.*")),
-        lambda: quarantine(warehouse, dataset, uploads),
-    )
+def _load_batch(warehouse: Warehouse, dataset: Dataset, regions: tuple[str, ...], batch: DataFrame, _: int) -> None:
+    """Each upload's bytes are put in a scratch file once. Winners are chosen on metadata, and decoded from those."""
+    with scratch_folder(warehouse.spark, "uploads") as folder:
+        inspected = inspect_files(spooled(batch, folder), key_problem(dataset, "object_key"))
+        with (
+            materialized(inspected, "batch") as uploads,
+            materialized(_winners(uploads, warehouse.read(_versions(dataset))), "winners") as winners,
+        ):
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.upsert(_versions(dataset), winners.select(*VERSION_COLUMNS), ["source_uri"]),
+                lambda: quarantine(warehouse, dataset, uploads),
+                lambda: _load(warehouse, dataset, per_region(winners, regions)),
+            )
 
-    current = warehouse.read(versions).join(uploads, list(VERSION_COLUMNS)).dropDuplicates(["source_uri"])
-    with materialized(new_or_changed(per_region(current, regions), warehouse.read(dataset.ledger)), "loads") as loads:
+
+def _winners(uploads: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each object's last good upload, unless a later one is known.
+
+    A replayed batch may find its own writes among the versions. They win again, and the ledger says what is left.
+    """
+    order = f"struct({', '.join(WRITE_ORDER)})"
+    good = uploads.where("problem IS NULL").groupBy("source_uri")
+    newest = good.agg(F.max_by(F.struct(*uploads.columns), F.expr(order)).alias("upload")).select("upload.*")
+    known = versions.selectExpr("source_uri", f"{order} AS known")
+    return newest.join(known, "source_uri", "left").where(f"known IS NULL OR {order} >= known").drop("known")
+
+
+def _load(warehouse: Warehouse, dataset: Dataset, wanted: DataFrame) -> None:
+    with materialized(new_or_changed(wanted, warehouse.read(dataset.ledger)), "loads") as loads:
         commit_loads(warehouse, dataset, loads)

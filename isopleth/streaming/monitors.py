@@ -1,9 +1,6 @@
-"""Keep small status tables current while forecast rows and lake writes stream in.
-
-The running totals live in Spark's state store. Each batch delivers totals, not increments, so writing a batch a
-second time after a restart counts nothing twice.
-"""
+"""Keep small status tables current while forecast rows and lake writes stream in."""
 
+import json
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -16,8 +13,10 @@ from isopleth.functions.readings import finite_or_null
 from isopleth.operators.lake_state import WRITE_ORDER
 from isopleth.operators.schedule import CYCLES, FILES_PER_DAY, FORECAST_TYPES, LEAD_MONTHS
 from isopleth.operators.selection import CYCLE, MEMBER, MESSAGE, VALID, best_messages, with_message_keys
+from isopleth.scratch import qualified
+from isopleth.sources import files
 from isopleth.sources.warehouse import Warehouse
-from isopleth.streaming.runner import start_upserts
+from isopleth.streaming.runner import start_batches, start_upserts
 
 BEST_TABLE = "best_forecasts"
 BEST_COLUMNS = {name: FORECAST_COLUMNS[name] for name in ("region", *VALID, *CYCLE, MEMBER)} | {
@@ -40,26 +39,30 @@ ARRIVAL_COLUMNS = dict.fromkeys(ARRIVAL_KEY, "string") | {
 def start_best_forecasts(
     warehouse: Warehouse, rows: DataFrame, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the best message seen for each region and valid time, with its size and range, in ``best_forecasts``."""
+    """Keep the best message seen for each region and valid time, with its size and range, in ``best_forecasts``.
+
+    A beaten message can never win again, so the table of winners is all the state there is. Its version names the
+    stream and the batch that made it, which is how a batch that is offered again after a restart is known.
+    """
     warehouse.ensure_table(BEST_TABLE, BEST_COLUMNS)
-    value = finite_or_null("value")
-    totals = (
-        with_message_keys(rows)
-        .groupBy(*MESSAGE)
-        .agg(F.count("*").alias("row_count"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
-    )
+    identity = f"{qualified(warehouse.spark, checkpoint_dir)}/metadata"
 
-    def choose(updated: DataFrame) -> None:
-        # A beaten message can never win again, so the stored winners and the updated messages are all that matter.
-        contenders = warehouse.read(BEST_TABLE).drop("is_latest").unionByName(updated).groupBy(*MESSAGE)
-        newest_totals = contenders.agg(
-            F.max("row_count").alias("row_count"),
+    def choose(batch: DataFrame, number: int) -> None:
+        stream, version = json.loads(files.read_text(identity))["id"], warehouse.version(BEST_TABLE)
+        if version == f"{stream}/{number}":
+            return
+        winners = warehouse.read(BEST_TABLE).drop("is_latest").where(F.lit(version.startswith(stream)))
+        totals = batch.unionByName(winners).groupBy(*MESSAGE).agg(
+            F.sum("row_count").alias("row_count"),
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
         )
-        warehouse.replace(BEST_TABLE, best_messages(newest_totals).select(*BEST_COLUMNS))
+        warehouse.replace(BEST_TABLE, best_messages(totals).select(*BEST_COLUMNS), version=f"{stream}/{number}")
 
-    return start_upserts(totals, choose, checkpoint_dir, every)
+    value = finite_or_null("value")
+    own_totals = {"row_count": F.lit(1).cast("long"), "min_value": value, "max_value": value}
+    messages = with_message_keys(rows).withColumns(own_totals).select(*MESSAGE, *own_totals)
+    return start_batches(messages, choose, checkpoint_dir, every)
 
 
 def start_arrival_status(
@@ -67,7 +70,8 @@ def start_arrival_status(
 ) -> StreamingQuery:
     """Keep in ``arrival_status`` how many of each run date's expected objects are intact in each bucket.
 
-    A date expects at most six keys, so its state is the last write to each of six slots.
+    A date expects at most six keys, so its state is the last write to each of six slots. Each batch delivers totals,
+    not increments, so writing it again after a restart counts nothing twice, and only its dates are rewritten.
     """
     warehouse.ensure_table(ARRIVAL_TABLE, ARRIVAL_COLUMNS)
     write = F.struct(*WRITE_ORDER, "intact")

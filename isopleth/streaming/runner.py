@@ -1,10 +1,9 @@
 """Start streams that write to the warehouse, and replay a stored table through them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,23 +13,29 @@ from isopleth.sources import files
 StreamJob = Callable[[DataFrame, str], StreamingQuery]
 
 
-def start_upserts(
-    updates: DataFrame, apply: Callable[[DataFrame], None], checkpoint_dir: str, every: str | None = None
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``apply``, saving progress in ``checkpoint_dir``.
+    """Pass each batch of new or changed rows, and its number, to ``apply``, saving progress in ``checkpoint_dir``.
 
     The stream runs at the interval ``every``, such as ``'5 minutes'``, or else stops once it has caught up. After
     a failure the last batch is offered again, so ``apply`` must be idempotent.
     """
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.start(checkpointLocation=str(checkpoint_dir))
 
-    def apply_once(batch: DataFrame, _: int) -> None:
+
+def start_upserts(
+    updates: DataFrame, apply: Callable[[DataFrame], None], checkpoint_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """``start_batches`` for an ``apply`` that reads its batch more than once, and so gets it stored."""
+
+    def apply_stored(batch: DataFrame, _: int) -> None:
         with materialized(batch, "batch") as stored:
             apply(stored)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(apply_once)
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _few_state_partitions(updates.sparkSession):
-        return triggered.start(checkpointLocation=str(checkpoint_dir))
+    return start_batches(updates, apply_stored, checkpoint_dir, every)
 
 
 def replay(rows: DataFrame, job: StreamJob, batches: int = 3) -> None:
@@ -46,15 +51,3 @@ def replay(rows: DataFrame, job: StreamJob, batches: int = 3) -> None:
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(1, ceil(written / batches))}
     stream = spark.readStream.schema(rows.schema).options(**options).parquet(f"{folder}/rows")
     job(stream, f"{folder}/progress").awaitTermination()
-
-
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream commits one state store per shuffle partition in every batch, so it starts with at most one per core."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

@@ -43,6 +43,28 @@ def is_loadable(key: str, content: bytes | None, prefix: str) -> bool:
     return named and (prefix != SEASONAL or lead(key) is not None) and decode(content or b"") is not None
 
 
+def refusal(key: str, content: bytes, prefix: str) -> str:
+    """Why a file that is not loadable is refused."""
+    if "date" not in key[len(prefix) :].split("/")[0]:
+        return "no date folder right below the dataset prefix"
+    if prefix == SEASONAL and lead(key) is None:
+        return "no lead month in the key"
+    if not content:
+        return "the file is empty"
+    at = 0
+    while decode(content[at:], 1) is not None:
+        at += int.from_bytes(content[at + 8 : at + 16])
+    rest = content[at:]
+    length = int.from_bytes(rest[4:7] if rest[7:8] == b"\1" else rest[8:16])
+    if not rest.startswith(b"GRIB"):
+        return f"no message starts at byte {at}"
+    if not 16 < length <= len(rest):
+        return f"the message at byte {at} is cut short"
+    if not rest[:length].endswith(b"7777"):
+        return f"the message at byte {at} lacks its end marker"
+    return f"unsupported edition {rest[7]}"
+
+
 def objects(data_dir: str, counts=lambda write: True) -> dict[tuple[str, str], bytes]:
     writes = sorted(filter(counts, table(data_dir, "lake_writes")), key=lambda w: (w["written_at"], w["write_id"]))
     last = {(write["bucket"], write["object_key"]): write["content"] for write in writes}

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrameWriter
 
 from isopleth.plans.registry import all_queries
 from isopleth.session import build_session
@@ -14,6 +15,7 @@ from isopleth.sources.lake import Lake
 from isopleth.sources.tables import read_table
 from isopleth.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +34,15 @@ def spark(tmp_path_factory):
     return session
 
 
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +55,7 @@ def data_dir(request) -> str:
     """Each data set in turn: the hand-made odd tables, or a folder below ``TEST_DATA_DIR``."""
     if request.param == "handmade":
         return request.getfixturevalue("odd_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return data_set(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -74,6 +82,19 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[str, str]]:
+    """The path and the plan of every table that is written while a test runs."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        written.append((path, plan_of(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return written
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "the lake")

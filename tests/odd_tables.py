@@ -49,7 +49,7 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
 def write_odd_tables(folder: Path, seed: int) -> str:
     chance = random.Random(seed)
     tables = _lake_tables() | _forecast_tables(chance) | _grid_tables(chance) | _geography_tables(chance)
-    for name, rows in tables.items():
+    for name, rows in (tables | _map_lines_and_cities()).items():
         write_table(folder, name, rows)
     return str(folder)
 
@@ -82,6 +82,17 @@ def collection(*features) -> str:
     return json.dumps({"type": "FeatureCollection", "features": list(features)})
 
 
+def _map_lines_and_cities() -> dict[str, list[tuple]]:
+    across, abroad = line((-130, 35.3), (-60, 36.1)), line((5, 50), (6, 51), (6, 51), (7, 50))
+    drawn = [("border", across), ("province", abroad), ("province", abroad), ("province", line((-104, 35), (-103, 35)))]
+    drawn += [("river", abroad), (None, across), ("border", place(1, 1)), ("border", line())]
+    lines = [(number, layer, json.dumps(shape)) for number, (layer, shape) in enumerate(drawn)]
+    return {
+        "boundary_lines": [*lines, (20, "border", None), (21, "border", json.dumps(across)[:-4])],
+        "map_cities": list(enumerate([*(f"Town {n}" for n in range(9)), "Town 1", "town 1", "Atlantis", None])),
+    }
+
+
 def _lake_tables() -> dict[str, list[tuple]]:
     us = message() + message(((4, None), (None, 7)), member=2) + message(hours=48, member=None, bits=0)
     europe = message(((1, 2, 3), (4, 5, 6)), latitude=34, longitude=359, base=2700, decimal_scale=1, binary_scale=-2)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from isopleth.cli import main
+from isopleth.datasets import CONTROL_PREFIX
 from isopleth.plans.registry import all_queries
 from isopleth.sources.exports import read_export
 from isopleth.sources.lake import Lake
@@ -25,7 +26,7 @@ def run(spark, capsys):
 def test_from_staging_to_a_map(spark, run, warehouse, odd_dir, tmp_path):
     keys = [hourly_key(cycle=cycle, kind=kind) for cycle, kind in product((0, 12), ("pf", "cf"))]
     put(Lake(spark, tmp_path / "staging"), {key: message(member=member) for member, key in enumerate(keys)})
-    lake, tables = ["--lake", tmp_path / "lake"], ["--warehouse", warehouse.location, "--database", warehouse.database]
+    lake, tables = ["--lake", tmp_path / "lake"], ["--warehouse", warehouse.location]
 
     report = run("land-hourly", "--staging", tmp_path / "staging", *lake, "--bucket", "wx", "--date", 20260301)
     assert "|landed|" in report
@@ -42,6 +43,10 @@ def test_from_staging_to_a_map(spark, run, warehouse, odd_dir, tmp_path):
     assert tuple(read_export(spark, folder, "scale").first()) == (280, 290.5, "K")
     assert run("tables", *tables, "--drop", "hourly_quarantine").split() == ["hourly_forecasts", "hourly_ledger"]
 
+    run("register", "control", *tables, "--prefix", CONTROL_PREFIX, "--column", "latitude", "--rename", "value=t2m")
+    assert run("load", "control", *lake, *tables, "--region", "us48") == "objects loaded: 2"
+    assert "283.0" in run("sql", "SELECT max(t2m) FROM control_forecasts", *tables)
+
 
 def test_a_ready_made_query(run, odd_dir):
     assert "preset_count" in run("query", "feature_filter", "--data-dir", odd_dir)

@@ -1,5 +1,6 @@
 """Small forecasts and grids whose selection, timelines and maps can be worked out by hand."""
 
+import json
 import logging
 import math
 from datetime import datetime
@@ -9,7 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from isopleth.jobs.maps import export_forecast_map, export_grid_maps
+from isopleth.geometry.footprints import Footprints
+from isopleth.jobs.forecast_map import TOLERABLE, ForecastMap, MapStyle, export_forecast_map
+from isopleth.jobs.maps import export_grid_maps
 from isopleth.operators.cells import normalize
 from isopleth.operators.crop import crop
 from isopleth.operators.raster import mercator_frames, project_cells
@@ -18,7 +21,9 @@ from isopleth.operators.selection import select_forecast
 from isopleth.operators.timelines import frames_of
 from isopleth.operators.validation import GridError, sound_grids, validate
 from isopleth.plans.inputs import read_cells
-from isopleth.sources.exports import read_export
+from isopleth.sources.exports import read_export, write_export
+from isopleth.sources.tables import SCHEMAS
+from tests.odd_tables import box, polygon
 from tests.support import assert_rows, records, values
 
 CELLS = {"us48": list(product((38, 39), (-100, -99))), "europe": list(product((48, 49), (4, 5)))}
@@ -91,6 +96,78 @@ def test_bad_rows_are_set_aside_or_refused(spark, staggered, shapes, tmp_path):
     assert sorted(values(quarantine.select("reason"))) == ["no valid time", "repeated cell", "repeated cell"]
 
 
+@pytest.fixture(scope="module")
+def island(spark) -> Footprints:
+    """Land under the western column of ``coastal`` cells only."""
+    row = (1, "land", *[None] * 5, json.dumps(polygon(box(-5, -5, 0.5, 5))))
+    return Footprints(spark.createDataFrame([row], SCHEMAS["boundary_shapes"]), ["land"])
+
+
+def coastal(readings=(-1, 9, 3, -20), latitudes=(-0.5, 0.5), longitudes=(0, 1), units=("°C",) * 4) -> pd.DataFrame:
+    cells = zip(product(latitudes, longitudes), readings, units)
+    rows = [("2026-03-01", *cell, value, unit) for cell, value, unit in cells]
+    return pd.DataFrame(rows, columns=["valid_time", "latitude", "longitude", "value", "units"])
+
+
+@pytest.fixture(scope="module")
+def coast(spark, island) -> ForecastMap:
+    return ForecastMap(coastal(), island)
+
+
+@pytest.mark.parametrize(
+    ("style", "scale"),
+    [
+        (MapStyle(), (-1, 3)),
+        (MapStyle(symmetric=True), (-3, 3)),
+        (MapStyle(symmetric=True, vmax=10), (-1, 10)),
+        (MapStyle(vmin=3), (3, 3.03)),
+        (MapStyle(clip=False), (-20, 9)),
+        (MapStyle(vmin=4), (None, None)),
+        (MapStyle(vmax=math.inf), (None, None)),
+    ],
+)
+def test_the_scale_follows_the_style(coast, style, scale):
+    assert coast.scale(style)[:2] == scale
+    assert coast.findings(style) == (["bad_scale"] if None in scale else [])
+
+
+def test_a_constant_field_gets_a_wider_scale(spark, island, tmp_path):
+    folder = export_forecast_map(coastal([200] * 4), island, tmp_path)
+    assert folder.endswith("/weather") and tuple(read_export(spark, folder, "scale").first()) == (198, 202, "°C")
+
+
+def test_the_opening_frame_is_coloured_and_clipped_unless_that_is_turned_off(spark, coast, tmp_path):
+    def colors(**style) -> set[tuple]:
+        folder = coast.export(tmp_path, MapStyle(["#000001", "#02000080"], **style), size=(22, 22))
+        return set(map(tuple, read_export(spark, folder, "opening_frame").select("value", "rgba").collect()))
+
+    low, high = 0xFF010000, 0x80000002
+    assert colors() == {(-1, low), (3, high), (9, 0), (-20, 0)}
+    assert colors(clip=False) == {(-1, high), (3, high), (9, high), (-20, low)}
+    for options in ({"style": MapStyle(["#000000"])}, {"size": (0, 10)}):
+        with pytest.raises(ValueError, match="two or more"):
+            coast.export(tmp_path, **options)
+
+
+@pytest.mark.parametrize(
+    ("finding", "cells", "tolerate"),
+    [
+        ("mixed_units", coastal(units="KKKC"), ()),
+        ("empty", coastal(latitudes=(88, 89)), TOLERABLE),
+        ("irregular", coastal(longitudes=(0, 1, 2.7)), TOLERABLE),
+        ("antimeridian", coastal(longitudes=(0, 180)), ()),
+        ("polar", coastal(latitudes=(0, 80)), ()),
+        ("no_land", coastal(longitudes=(1, 2)), ()),
+        ("too_large", coastal(longitudes=(0, 2**-31, 1)), TOLERABLE),
+    ],
+)
+def test_a_refused_map_names_its_reason_and_leaves_the_last_export(spark, island, tmp_path, finding, cells, tolerate):
+    write_export(tmp_path / "weather", {"scale": spark.range(1)})
+    with pytest.raises(GridError) as refusal:
+        export_forecast_map(cells, island, tmp_path, tolerate=tolerate)
+    assert refusal.value.rule == finding and values(read_export(spark, tmp_path / "weather", "scale")) == [0]
+
+
 def test_mixed_units_and_an_empty_selection_are_reported(staggered, caplog):
     mixed = staggered.withColumn("units", F.expr("if(region = 'us48', 'K', 'kelvin')"))
     with caplog.at_level(logging.WARNING):

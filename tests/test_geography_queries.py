@@ -232,6 +232,33 @@ def test_europe_boundary_build(answer, data_dir):
     assert_simplified_outline(polygons, world(data_dir).outline("europe"))
 
 
+def test_map_city_positions(answer, spark, data_dir):
+    places = {row.name: (row.x, row.y) for row in geography.places_in_region(spark, data_dir).collect()}
+    cities = table(data_dir, "map_cities")
+    assert_rows(answer, [(*city.values(), *places.get(city["name"], (None, None))) for city in cities])
+
+
+def test_remote_boundary_lines(answer, data_dir):
+    states, state_edges = world(data_dir).polygons("us48"), np.concatenate(world(data_dir).state_edges)
+    stretches = defaultdict(list)
+    for row in records(answer):
+        stretches[row["layer"], row["line_id"], row["piece_no"]].append(list(zip(row["xs"], row["ys"])))
+
+    for row in table(data_dir, "boundary_lines"):
+        try:
+            pieces = list(brute.pieces_of(json.loads(row["geometry"])))
+        except (TypeError, ValueError):
+            continue
+        for number, (shape, paths) in enumerate(pieces):
+            if shape == "LineString" and row["layer"] in ("province", "border") and len(set(paths[0])) > 1:
+                sides, kept = brute.edges(paths), brute.edges(stretches.pop((row["layer"], row["line_id"], number), []))
+                points = np.concatenate([sides[:, :2] + t * (sides[:, 2:] - sides[:, :2]) for t in (0.02, 0.4, 0.97)])
+                clearance = np.where(brute.covered(states, points, as_is), 0, brute.distances(points, state_edges))
+                is_kept = brute.distances(points, kept) < 1e-9 if len(kept) else np.zeros(len(points), bool)
+                assert is_kept[clearance > 0.091].all() and not is_kept[clearance < 0.089].any()
+    assert answer.num_rows and not stretches
+
+
 def test_us_boundary_build(answer, spark, data_dir):
     rows = defaultdict(list)
     for row in records(answer):

@@ -1,6 +1,7 @@
 """The geometric building blocks on random and degenerate input, and the boundary layer files."""
 
 import gzip
+import json
 import random
 from itertools import product
 
@@ -20,9 +21,9 @@ from isopleth.operators.masking import locate_places
 from isopleth.regions import Box
 from isopleth.sources import geojson
 from isopleth.sources.layers import layer_names, read_layers, write_layers
-from isopleth.sources.tables import read_table
+from isopleth.sources.tables import SCHEMAS, read_table
 from tests.brute import shapes as brute
-from tests.odd_tables import box, ring
+from tests.odd_tables import box, collection, feature, place, ring
 from tests.support import assert_rows, records, values
 
 PATH = "array<struct<x: double, y: double>>"
@@ -157,6 +158,31 @@ def test_layers_are_replaced_whole(spark, tmp_path):
         read_layers(spark, tmp_path, ["coast"])
 
 
+@pytest.mark.parametrize("lost", ["layer=coast", "layer=*", "layer=cities/*.gz", "_contents.json"])
+def test_a_missing_layer_or_file_is_refused_without_being_asked_for(spark, tmp_path, lost):
+    write_layers(tmp_path, one_path_in(spark, "coast", "cities"))
+    for path in list(tmp_path.rglob(lost)):
+        path.rename(path.with_name(f".{path.name}"))
+    with pytest.raises(FileNotFoundError, match="lack the files"):
+        read_layers(spark, tmp_path)
+
+
+# The broken bodies are made up for the test.
+def test_text_that_only_looks_like_geojson_gives_no_features_or_pieces(spark):
+    forged = collection(feature(place(1, 2))) + ',{"_sentinel":true}] junk'
+    quoted = [json.dumps(place(1, 2)), {"type": "Point", "coordinates": "[1, 2]"}, place(3, 4)]
+    bodies = [(1, "forged", forged), (2, "quoted", collection(*map(feature, quoted)))]
+    found = geojson.features(geojson.parse_collections(spark.createDataFrame(bodies, SCHEMAS["feature_files"])))
+    assert_rows(found.select("file_id", "feature_no"), [(2, 0), (2, 1), (2, 2)])
+    assert values(geojson.pieces(found, ["feature_no"])) == [2]
+
+
+def test_the_us_layers_can_take_their_lines_from_a_table(spark, shapes, features, odd_dir, tmp_path):
+    build_us(shapes, features, tmp_path, lines=read_table(spark, odd_dir, "boundary_lines"))
+    counts = dict(read_layers(spark, tmp_path, ["borders", "provinces"]).groupBy("layer").count().collect())
+    assert counts["provinces"] == 2 <= counts["borders"]
+
+
 # The damaged file contents are made up for the test.
 @pytest.mark.parametrize("text", ["", '{"piece_no": 0, "xs": [1', '{"piece_no":0,"path_no":0,"xs":[1,2],"ys":[1]}'])
 def test_a_damaged_layer_file_is_refused(spark, tmp_path, text):

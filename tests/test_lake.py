@@ -1,5 +1,6 @@
 """The lake folder and the jobs that land objects in it. Broken files and error pages are made up for the tests."""
 
+import os
 from datetime import UTC, datetime
 from itertools import product
 
@@ -50,6 +51,28 @@ def test_a_cleared_download_counts_again_once_it_is_fetched_anew(staging):
     assert contents(staging) == {"a.grib": OTHER}
 
 
+def test_a_deleted_object_is_not_revived_by_a_touch_but_a_cleared_download_is(lake):
+    put(lake, {"deleted.grib": GOOD, "cleared.grib": GOOD})
+    put(lake, {"deleted.grib": None})
+    lake.clear(lake.objects())
+    assert contents(lake) == {}
+    for path in local(f"{lake.root}/wx").glob("*.grib"):
+        os.utime(path, (2**31, 2**31))
+    assert contents(lake) == {"cleared.grib": GOOD}
+
+
+def test_names_change_only_if_they_clash_or_are_too_long(lake):
+    objects = {"notes/README": b"1", "v1.x/a": b"2", "a/b": b"3", "c/d/e": b"4", f"{'x' * 300}/{'.é%' * 90}": b"5"}
+    later = {"a/b/c": b"6", "c/d": b"7"} | {f"race{n}" + "/x" * depth: b"8" for n in range(9) for depth in range(3)}
+    put(lake, objects)
+    put(lake, later)
+    assert contents(lake) == objects | later
+    assert all(local(f"{lake.root}/wx/{key}").is_file() for key in list(objects)[:4])
+    assert values(lake.objects("a/b").select("object_key")) == ["a/b/c"]
+    put(lake, dict.fromkeys(objects) | {"a/b/c": b"9"})
+    assert contents(lake) == later | {"a/b/c": b"9"}
+
+
 def test_ordinary_keys_are_plain_paths_and_no_key_leaves_its_bucket(lake, tmp_path):
     put(lake, {hourly_key(): GOOD, "../../escape.txt": b"x"})
     assert (tmp_path / "the lake" / "wx" / hourly_key()).read_bytes() == GOOD
@@ -93,6 +116,23 @@ def test_hourly_landing_is_all_or_nothing_and_clears_only_what_it_stored(spark,
     assert (contents(lake), contents(staging)) == (day_of(20260320), incomplete)
 
 
+def test_a_rerun_finishes_the_clearing_that_a_stop_cut_short(spark, lake, staging, monkeypatch):
+    def clear_one_and_stop(listed):
+        Lake.clear(staging, listed.limit(1))
+        raise InterruptedError
+
+    put(staging, day_of(20260320))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(staging, "clear", clear_one_and_stop)
+        land_hourly(one_run(spark, "hourly"), staging, lake)
+    assert len(contents(staging)) == 3
+    for _ in range(2):
+        assert land_hourly(one_run(spark, "hourly"), staging, lake).first()[3:] == ("landed", 4, 4 * len(GOOD))
+    assert (contents(lake), contents(staging)) == (day_of(20260320), {})
+    put(lake, {hourly_key(20260320): OTHER})
+    assert land_hourly(one_run(spark, "hourly"), staging, lake).first()[3:] == ("incomplete", 3, 0)
+
+
 def test_staging_is_kept_when_storing_fails(spark, lake, staging, monkeypatch):
     def fail(_):
         raise OSError("the lake is unreachable")

@@ -32,12 +32,24 @@ def test_first_messages(answer, data_dir):
 
 def test_unloadable_files(answer, data_dir):
     expected = [
-        (name, bucket, key, len(content))
+        (name, bucket, key, len(content), lake.refusal(key, content, prefix))
         for (bucket, key), content in lake.objects(data_dir).items()
         for name, prefix in (("hourly", lake.HOURLY), ("seasonal", lake.SEASONAL))
         if lake.is_file(key, prefix) and not lake.is_loadable(key, content, prefix)
     ]
-    assert_rows(answer.drop_columns("reason"), expected)
+    assert expected
+    assert_rows(answer, expected)
+
+
+def test_registered_dataset_load(answer, data_dir):
+    maxima, expected = lake.HOURLY.replace("param=2t", "param=2t_max"), []
+    for name, prefix in (("control", lake.CONTROL), ("maximum", maxima)):
+        for row in lake.load(lake.objects(data_dir), [], {}, prefix, BOTH)[0]:
+            maximum = {"t2m_max": row["value"], "member": row["perturbationnumber"], "units": "kelvin"}
+            row |= {"dataset": name} | ({"t2m": row["value"]} if name == "control" else maximum)
+            expected.append([row.get(column) for column in answer.schema.names])
+    assert expected
+    assert_rows(answer, expected)
 
 
 def test_hourly_incremental_load(answer, data_dir):

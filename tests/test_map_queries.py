@@ -2,18 +2,24 @@
 
 import math
 from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import datetime
 from itertools import product
 
 import numpy as np
+import pandas as pd
 
 from isopleth.plans import maps
 from tests.brute import maps as brute
-from tests.brute.shapes import is_valid, project, signed, unproject, world
+from tests.brute.shapes import LIMIT, is_valid, project, signed, unproject, world
 from tests.support import assert_rows, rows_of, stated, table
 
 
 def mapped_view(data_dir: str) -> list[dict]:
-    rows = stated(data_dir, "forecast_view")
+    return on_the_map(stated(data_dir, "forecast_view"))
+
+
+def on_the_map(rows: list[dict]) -> list[dict]:
     kept = [row for row in rows if row["valid_time"] and is_valid(row["latitude"], row["longitude"])]
     return [row | {"point": (row["latitude"], signed(row["longitude"]))} for row in kept]
 
@@ -36,6 +42,26 @@ def lattice(coordinates: set[float]) -> np.ndarray:
     return positions
 
 
+def fitted(rows: list[dict]) -> dict:
+    """The rows that are not repeated, those of them with a value, and the lattice and raster that they form."""
+    copies = Counter((row["valid_time"], row["point"]) for row in rows)
+    kept = [row for row in rows if copies[row["valid_time"], row["point"]] == 1]
+    latitudes, longitudes = (lattice(set(axis)) for axis in zip(*(row["point"] for row in kept)))
+    (south, north), (west, east) = ((1.5 * a[0] - a[1] / 2, 1.5 * a[-1] - a[-2] / 2) for a in (latitudes, longitudes))
+    half, lowest, bottom, top = latitudes[0] - south, abs(latitudes).min(), project(0, south)[1], project(0, north)[1]
+    height = math.ceil((top - bottom) / (project(0, lowest + half)[1] - project(0, lowest - half)[1]))
+    centres = [unproject(0, bottom + (row + 0.5) * (top - bottom) / height)[1] for row in range(height)]
+    return {
+        "kept": kept,
+        "readings": [row for row in kept if row["value"] is not None and abs(row["value"]) < 3.4e38],
+        "latitudes": latitudes,
+        "longitudes": longitudes,
+        "source_rows": [abs(latitudes - centre).argmin() for centre in centres],
+        "raster_rows": height,
+        "lattice_cols": len(longitudes),
+    } | dict(zip(("south", "north", "west", "east"), map(float, (south, north, west, east))))
+
+
 def test_region_coverage(answer, data_dir):
     expected = [(*key, count, count == 0) for key, count in cell_counts(data_dir).items()]
     assert_rows(answer, expected)
@@ -81,6 +107,96 @@ def test_forecast_map_frames(answer, data_dir):
     assert_rows(answer, expected)
 
 
+def test_forecast_map_mask(answer, data_dir):
+    mask, chance = answer.sort_by([("pixel_row", "ascending"), ("pixel_col", "ascending")]), np.random.default_rng(1)
+    grid, view = fitted(mapped_view(data_dir)), brute.Map.__new__(brute.Map)
+    view.data_dir, view.footprints, view.request = data_dir, ["us48", "europe"], {"width": 1200, "height": 590}
+    view.corners = np.array([project(grid["west"], grid["south"]), project(grid["east"], grid["north"])])
+    view.grid = grid
+    rows, cols = view.viewport[4:]
+    assert_rows(mask.group_by(mask.schema.names[5:]).aggregate([]), [view.viewport], tolerance=1e-6)
+    row, col = np.divmod(np.arange(rows * cols), cols)
+    shown = (row + 0.5) * grid["raster_rows"] // rows, (col + 0.5) * grid["lattice_cols"] // cols
+    assert all((mask.column(number).to_numpy() == own).all() for number, own in enumerate((row, col, *shown)))
+
+    coverage = mask["coverage"].to_numpy()
+    probed = np.concatenate([chance.choice(rows * cols, 1500), chance.choice(np.flatnonzero(coverage % 255), 300)])
+    within = np.array(list(product(np.arange(0.5, 4) / 4, repeat=2)))
+    shares = ((np.stack([col, row], axis=1)[probed, None] + within) / [cols, rows]).reshape(-1, 2)
+    samples = view.corners[0] + shares * np.ptp(view.corners, axis=0)
+    inside = world(data_dir).holds("us48", samples) | world(data_dir).holds("europe", samples)
+    assert (coverage[probed] == np.floor(255 * inside.reshape(-1, 16).mean(axis=1) + 0.5)).all()
+
+
+def test_forecast_map_colors(answer, spark, data_dir):
+    def grid_of(pixels: pd.DataFrame, column: str) -> np.ndarray:
+        return pixels.pivot(index="pixel_row", columns="pixel_col", values=column).to_numpy()
+
+    grid, mask = fitted(mapped_view(data_dir)), maps.forecast_map_mask(spark, data_dir).toArrow().to_pandas()
+    cells = [row | {"value": float(np.float32(row["value"] - 273.15))} for row in grid["readings"]]
+    held = [world(data_dir).holding(name, {row["point"] for row in cells}) for name in ("us48", "europe")]
+    latest = sorted({row["valid_time"] for row in grid["kept"] if row["is_latest"]})
+    fields = {time: {c["point"]: c["value"] for c in cells if c["is_latest"] and c["valid_time"] == time} for time in latest}
+    opening = next((time for time in latest if all(points & fields[time].keys() for points in held)), latest[0])
+    reach, everywhere = max(abs(c["value"]) for c in cells if any(c["point"] in h for h in held)), [c["value"] for c in cells]
+    scales = {"symmetric": (-reach, reach), "fixed": (-10, 20), "unclipped": (min(everywhere), max(everywhere))}
+    palette = np.array([0xFFAC6621, 0xFFCFA967, 0x80F7F7F7, 0xFF628AEF, 0xFF2B18B2])
+
+    styles = dict(list(answer.to_pandas().groupby("style")))
+    for style, (low, high) in scales.items():
+        time, pixels = latest[0] if style == "unclipped" else opening, styles[style]
+        value, coverage = np.full((len(grid["latitudes"]), grid["lattice_cols"]), np.nan), 255
+        for (latitude, longitude), reading in fields[time].items():
+            value[abs(grid["latitudes"] - latitude).argmin(), abs(grid["longitudes"] - longitude).argmin()] = reading
+        value = value[grid["source_rows"]]
+        if style != "unclipped":
+            value, coverage = value[grid_of(mask, "raster_row"), grid_of(mask, "raster_col")], grid_of(mask, "coverage")
+        alpha, rgb = np.divmod(palette[np.clip(np.nan_to_num(5 * (value - low) / (high - low)), 0, 4).astype(int)], 2**24)
+        rgba = (rgb + (alpha * coverage + 127) // 255 * 2**24) * (~np.isnan(value) & (coverage > 0))
+        assert set(zip(pixels["low"], pixels["high"])) == {(low, high)}
+        assert list(pixels["valid_time"].dt.tz_convert(None).unique()) == [time]
+        np.testing.assert_array_equal(grid_of(pixels, "value"), value)
+        np.testing.assert_array_equal(grid_of(pixels, "rgba"), rgba)
+
+
+def test_fitted_forecast_maps(answer, data_dir):
+    def preference(row: dict) -> tuple:
+        date, member = row["datadate"], row["perturbationnumber"]
+        return date is not None, date or 0, row.get("datatime") or 0, member is not None, -(member or 0)
+
+    def valid_time(row: dict) -> datetime | None:
+        with suppress(TypeError, ValueError):
+            (year, day), clock = divmod(row["validitydate"], 10_000), divmod(row.get("validitytime") or 0, 100)
+            return datetime(year, *divmod(day, 100), *clock) if year >= 1000 else None
+
+    expected = []
+    for name in ("hourly", "seasonal"):
+        slots, newest, selected = defaultdict(list), defaultdict(tuple), []
+        for row in table(data_dir, f"{name}_forecasts"):
+            region = "forecast" if row["region"] is None else row["region"]
+            slots[region, row["validitydate"], row.get("validitytime") or 0].append(row)
+            newest[region] = max(newest[region], preference(row)[:3])
+        for (region, *_), rows in slots.items():
+            best = max(map(preference, rows))
+            facts = {"valid_time": valid_time(rows[0]), "is_latest": best[:3] == newest[region]}
+            selected += [row | facts for row in rows if preference(row) == best]
+
+        grid = fitted(on_the_map(selected))
+        land = world(data_dir).holding("land", {row["point"] for row in grid["readings"]})
+        on_land = [float(np.float32(row["value"])) for row in grid["readings"] if row["point"] in land]
+        checks = {
+            "mixed_units": lambda: len({(row["units"] or "").strip() for row in selected} - {""}) > 1,
+            "antimeridian": lambda: max(-grid["west"], grid["east"]) > 180,
+            "polar": lambda: max(-grid["south"], grid["north"]) > LIMIT,
+        }
+        status = next((finding for finding, applies in checks.items() if applies()), "ok")
+        frames = len({(row["valid_time"], row["is_latest"]) for row in grid["kept"]})
+        shape = (grid[fact] for fact in ("raster_rows", "lattice_cols", "south", "north", "west", "east"))
+        facts = (frames, *shape, min(on_land), max(on_land)) if status == "ok" else [None] * 9
+        expected.append((name, status, len(selected) - len(grid["kept"]), len(grid["kept"]), *facts))
+    assert_rows(answer, expected)
+
+
 def test_value_range(answer, data_dir):
     def extremes(found: list[float]) -> tuple:
         return min(found, default=None), max(found, default=None)

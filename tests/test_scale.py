@@ -4,34 +4,21 @@ import re
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from isopleth import scratch
+from isopleth.joins import salted_join
+from isopleth.operators.lookup import in_all_units
+from isopleth.operators.requests import with_colors
+from isopleth.operators.selection import best_rows
 from isopleth.plans.registry import all_queries
 from isopleth.session import run_together
 from tests.odd_tables import LAYOUTS, write_table
-from tests.support import assert_rows, local, records
+from tests.support import assert_rows, local, plan_of, records, values
 
 QUERIES = all_queries()
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def plans(monkeypatch) -> list[str]:
-    """The plans of all tables that are written while a test runs."""
-    written, write = [], DataFrameWriter.parquet
-
-    def record(writer: DataFrameWriter, path: str) -> None:
-        written.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return written
-
-
 @pytest.fixture
 def no_automatic_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -40,10 +27,10 @@ def no_automatic_broadcast(spark):
     spark.conf.unset(scratch.BROADCAST_SETTING)
 
 
-def test_every_query_copes_with_empty_tables_and_plans_only_equi_joins(spark, tmp_path, plans):
+def test_every_query_copes_with_empty_tables_and_plans_only_equi_joins(spark, tmp_path, writes):
     def run(name: str) -> int:
         result = QUERIES[name](spark, str(tmp_path))
-        plans.append(plan_of(result))
+        writes.append((name, plan_of(result)))
         return len(result.collect())
 
     for table in LAYOUTS:
@@ -51,7 +38,7 @@ def test_every_query_copes_with_empty_tables_and_plans_only_equi_joins(spark, tm
     names = [name for name in QUERIES if not name.endswith("_boundary_build")]
     sizes = dict(zip(names, run_together(spark, *(partial(run, name) for name in names))))
     assert {name: size for name, size in sizes.items() if size} == {"list_drop_tables": 3}
-    assert not [plan for plan in plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
+    assert not [plan for _, plan in writes if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
 
 
 @pytest.mark.parametrize("name", ["newest_per_valid_time", "lowest_member", "footprint_clip", "classify_values"])
@@ -61,13 +48,16 @@ def test_grid_rows_are_not_shuffled_while_the_lookup_is_small(spark, sample_dir,
     assert "source_uri" not in plan
 
 
-@pytest.mark.parametrize("name", ["forecast_view", "footprint_clip", "mercator_resample", "hourly_incremental_load"])
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, no_automatic_broadcast, plans, name):
+@pytest.mark.parametrize(
+    "name",
+    ["forecast_view", "footprint_clip", "mercator_resample", "hourly_incremental_load", "point_lookup", "dissolve_polygons"],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, no_automatic_broadcast, writes, name):
     expected = records(QUERIES[name](spark, odd_dir))
     spark.conf.set(scratch.BROADCAST_SETTING, -1)
-    plans.clear()
+    writes.clear()
     result = QUERIES[name](spark, odd_dir)
-    assert not [plan for plan in [*plans, plan_of(result)] if "Broadcast" in plan]
+    assert not [plan for _, plan in [*writes, (name, plan_of(result))] if "Broadcast" in plan]
     assert_rows(result, expected)
 
 
@@ -76,6 +66,48 @@ def test_windows_reach_the_scan(spark, sample_dir, name):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(lat", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("work", ["colors", "units", "selection"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_several_tasks(spark, no_automatic_broadcast, request, work):
+    spark.conf.set(scratch.BROADCAST_SETTING, -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.enabled", True))
+    # The rows of the hot key are exact copies, which compress too well for a split by bytes to notice them.
+    rows = spark.range(0, 30_000, 1, 40).selectExpr("if(id % 3 = 0, 0, id) AS grid_id", "1f AS value", "'K' AS units")
+    grids = spark.range(30_000).selectExpr("id AS grid_id", "0d AS low", "2d AS high", "array(1L, 2L) AS packed_colors")
+    joined = {
+        "colors": lambda: with_colors(rows, scratch.materialize(grids, "test")),
+        "units": lambda: in_all_units(rows, grids.selectExpr("grid_id", "'t' AS metric", "'' AS palette"), "value"),
+        "selection": lambda: best_rows(rows.selectExpr("*", "int(grid_id) AS validitydate")),
+    }[work]()
+    hot = values(joined.groupBy(F.spark_partition_id().alias("task")).agg(F.expr("count_if(grid_id = 0)")).drop("task"))
+    assert sum(hot) == 10_000 and max(hot) < 5_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_changes_no_join_result(spark, how):
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id", "map(1, id) AS extra")
+    lookup = spark.range(400).selectExpr("id div 2 AS key", "id AS other")
+    assert_rows(salted_join(rows, lookup, ["key"], how), records(rows.join(lookup, "key", how)))
+
+
+def test_a_table_that_compresses_well_is_measured_by_its_decoded_size(spark, tmp_path):
+    palettes = spark.range(20_000).selectExpr("id", "array_repeat(7L, 256) AS colors")
+    palettes.write.parquet(str(tmp_path / "palettes"))
+    for stored in (scratch.materialize(palettes, "test"), spark.read.parquet(str(tmp_path / "palettes"))):
+        assert scratch.stored_bytes(stored) < 2**20 and not scratch.is_small(stored)
+    nested = spark.range(2).selectExpr("array(struct('abc' AS `a b`, map('k', X'0102') AS m), NULL) AS items")
+    assert scratch.decoded_bytes(scratch.materialize(nested, "test")) == 2 * (32 + 8 + (8 + 11 + 17 + 18) + 32)
+
+
+@pytest.mark.parametrize(
+    "name", ["grid_validation", "coverage_fraction", "mercator_resample", "point_lookup", "raster_upsample"]
+)
+def test_raw_grid_cells_are_scanned_once(spark, odd_dir, writes, name):
+    result = QUERIES[name](spark, odd_dir)
+    plans = "".join([*(plan for _, plan in writes), plan_of(result)])
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\b(?:lat|lon|reading)#|ReadSchema: struct<valid_time:string", plans)) == 1
+
+
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
     with scratch.materialized(spark.range(3), "test") as stored:

@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted, fed late rows and made to repeat a batch."""
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -25,8 +26,8 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
     """
 
     def run(job, schema: str, rows: list[tuple], crash_after: str | None = None) -> None:
-        def replace_and_crash(name: str, *content, **options) -> None:
-            type(warehouse).replace(warehouse, name, *content, **options)
+        def write_and_crash(name: str, *content, **options) -> None:
+            type(warehouse)._write(warehouse, name, *content, **options)
             if name == crash_after:
                 raise RuntimeError("made-up crash")
 
@@ -34,7 +35,7 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
         stream = spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))
         if crash_after:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-                patch.setattr(warehouse, "replace", replace_and_crash)
+                patch.setattr(warehouse, "_write", write_and_crash)
                 job(warehouse, stream, tmp_path / "progress").awaitTermination()
         job(warehouse, stream, tmp_path / "progress").awaitTermination()
 
@@ -69,6 +70,24 @@ def test_ingest_can_follow_the_lake_folder_and_agrees_with_a_batch_load(lake, wa
     assert load_dataset(lake, warehouse, "hourly", ["us48", "europe"]) == 0
 
 
+def test_a_deleted_object_is_not_streamed_and_no_bytes_are_shuffled(lake, warehouse, tmp_path, writes):
+    put(lake, {hourly_key(): message(), hourly_key(20260302): message([[0]], base=7)})
+    put(lake, {hourly_key(): None})
+    start_ingest(warehouse, lake.arrivals("hourly"), tmp_path / "progress").awaitTermination()
+    assert values(warehouse.read(HOURLY.table).select("value")) == [7]
+    assert not [plan for _, plan in writes if re.search(r"\bcontent#", plan) and "Exchange" in plan]
+
+
+def test_a_stream_keeps_the_sessions_partition_count(spark, warehouse, deliver, tmp_path):
+    usual, wanted = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism + 3
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        deliver(start_arrival_status, SCHEMAS["lake_writes"], [write(1, 5, hourly_key(), message())])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == wanted
+
+
 def test_best_forecasts_count_a_repeated_batch_once(warehouse, deliver):
     deliver(start_best_forecasts, ROWS, [("us48", 2, 10, 3, 1.0), ("us48", 2, 11, 3, 1.0)])
     late = [("us48", 2, 10, 3, 5.0), ("us48", 1, 10, 0, 9.0), ("us48", 1, 9, 0, None), ("us48", 3, 11, None, 7.0)]

@@ -1,14 +1,21 @@
 """Editing, querying and dropping stored tables, and exchanging results with a notebook."""
 
 import math
+import re
+import sys
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from isopleth.datasets import FORECAST_COLUMNS
+from isopleth.sources import files
 from isopleth.sources.frames import from_local, to_local
-from isopleth.sources.warehouse import UnknownTableError, Warehouse
-from tests.support import assert_rows, records, values
+from isopleth.sources.warehouse import ConcurrentEditError, UnknownTableError, Warehouse
+from tests.support import assert_rows, plan_of, records, values
 
 ONE, TWO = (f"s3://wx/param=2t/date=2026030{day}/f.grib" for day in (1, 2))
 ROWS = [(1.0, "us48", ONE), (2.0, "europe", ONE), (3.0, "europe", TWO), (4.0, None, None)]
@@ -17,7 +24,8 @@ ROWS = [(1.0, "us48", ONE), (2.0, "europe", ONE), (3.0, "europe", TWO), (4.0, No
 @pytest.fixture
 def stocked(spark, warehouse) -> Warehouse:
     warehouse.ensure_table("t", FORECAST_COLUMNS)
-    warehouse.append("t", spark.createDataFrame(ROWS, ["VALUE", "region", "db_path"]))
+    dated = [(*row, {ONE: 20260301, TWO: 20260302}.get(row[2])) for row in ROWS]
+    warehouse.append("t", spark.createDataFrame(dated, ["VALUE", "region", "db_path", "datadate"]))
     return warehouse
 
 
@@ -25,15 +33,18 @@ def kept(warehouse: Warehouse):
     return warehouse.read("t").select("value", "region", "db_path")
 
 
-def fail_at(spark, monkeypatch, fragment: str) -> None:
-    run = spark.sql
+def test_append_matches_reversed_columns_by_name(stocked):
+    before = stocked.read("t")
+    stocked.append("t", before.select(before.columns[::-1]).drop("db_path"))
+    assert_rows(stocked.read("t"), records(before) + [row | {"db_path": None} for row in records(before)])
 
-    def guarded(statement: str, *parameters):
-        if fragment in statement:
-            raise InterruptedError(statement)
-        return run(statement, *parameters)
 
-    monkeypatch.setattr(spark, "sql", guarded)
+def test_sql_sees_the_columns_that_read_gives_and_prunes_by_date(stocked):
+    day = stocked.query("SELECT * FROM T WHERE region = ? AND datadate = ?", ["europe", 20260302])
+    assert day.columns == list(FORECAST_COLUMNS)
+    assert re.search(r"PartitionFilters: \[[^\]]*datadate#\d+ = 20260302", plan_of(day))
+    stocked.append("t", day)
+    assert_rows(kept(stocked), [*ROWS, ROWS[2]])
 
 
 def test_append_refuses_an_unknown_column_and_writes_nothing(stocked):
@@ -66,19 +77,50 @@ def test_update_refuses_bad_assignments(stocked, assignments):
         stocked.update_where("t", assignments, "true")
 
 
-@pytest.mark.parametrize(
-    ("column", "statement"), [("units", "SET LOCATION"), ("db_path", "CREATE TABLE"), ("db_path", "RENAME TO")]
-)
-def test_a_stop_midway_loses_no_row(spark, stocked, monkeypatch, column, statement):
+@pytest.mark.parametrize("column", ["units", "db_path"])
+@pytest.mark.parametrize("step", [(DataFrameWriter, "parquet"), (files, "list_folder"), (files, "replace_file")])
+def test_a_stop_midway_changes_no_row(spark, stocked, monkeypatch, column, step):
+    def stop(*_, **__):
+        raise InterruptedError
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        fail_at(spark, patch, statement)
-        stocked.update_where("t", {column: ONE}, "true")
-    for database in (stocked.database, f"{stocked.database}_again"):
-        reopened = Warehouse(spark, database, stocked.location)
-        assert (reopened.tables(), sorted(values(kept(reopened)))) == (["t"], [1, 2, 3, 4])
+        patch.setattr(*step, stop)
+        stocked.update_where("t", {column: ONE}, F.lit(True))
+    reopened = Warehouse(spark, stocked.location)
+    assert reopened.tables() == ["t"] and reopened.read("t").where("units IS NOT NULL").isEmpty()
+    assert_rows(kept(reopened), ROWS)
+
+
+def test_an_edit_is_refused_if_another_writer_came_first(spark, stocked, monkeypatch):
+    def write_after_the_other(writer: DataFrameWriter, path: str) -> None:
+        monkeypatch.undo()
+        Warehouse(spark, stocked.location).append("t", pd.DataFrame({"value": [5.0]}))
+        writer.parquet(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_the_other)
+    with pytest.raises(ConcurrentEditError):
+        stocked.delete_where("t", "value = 4")
+    assert_rows(kept(stocked), [*ROWS, (5.0, None, None)])
+
+
+def test_only_the_first_edit_copies_an_attached_table(stocked, tmp_path):
+    stocked.read("t").write.parquet(str(tmp_path / "source"))
+    stocked.attach("copy", tmp_path / "source")
+    stocked.delete_where("copy", "value = 1")
+    before = stocked.live_folders("copy")
+    stocked.delete_where("copy", "value IN (SELECT max(value) - 1 FROM t)")
+    assert len(before) == 3 and len(stocked.live_folders("copy")) == 2 and stocked.live_folders("copy") < before
+    assert sorted(values(stocked.read("copy").select("value"))) == [2, 4]
+
+
+def test_added_columns_can_change_the_partitioning(spark, warehouse):
+    warehouse.replace("t", spark.createDataFrame([(20260301,)], "datadate int"))
+    warehouse.ensure_table("t", {"db_path": "string"})
+    warehouse.append("t", spark.createDataFrame([(20260302, TWO)], "datadate int, db_path string"))
+    assert_rows(warehouse.read("t"), [(20260301, None), (20260302, TWO)])
 
 
-def test_a_catalog_that_never_knew_the_tables_finds_them_in_their_folder(spark, stocked):
+def test_a_session_that_never_knew_the_tables_finds_them_in_their_folder(spark, stocked):
     stocked.delete_where("t", "value = 2")
     stocked.update_where("t", {"region": "x"}, "value = 1")
     stocked.append("t", pd.DataFrame({"value": [5.0, 6.0], "db_path": [ONE, "elsewhere"]}))
@@ -87,7 +129,7 @@ def test_a_catalog_that_never_knew_the_tables_finds_them_in_their_folder(spark,
         stocked.replace(name, spark.range(size))
     stocked.drop_tables(["dropped"])
 
-    reopened = Warehouse(spark, f"{stocked.database}_again", stocked.location)
+    reopened = Warehouse(spark, stocked.location)
     assert_rows(reopened.listing(), [("small", 0, 3), ("t", 1, 5)])
     assert_rows(reopened.read("t"), records(stocked.read("t")))
 
@@ -123,7 +165,7 @@ def test_parameters_are_values_and_never_sql(spark, stocked):
     assert values(stocked.query("SELECT value FROM t WHERE region = ?", ["us48"])) == [1]
     assert values(stocked.query("SELECT value FROM t WHERE region = :r", {"r": "us48"})) == [1]
     assert stocked.query("SELECT value FROM t WHERE region = ?", ["us48' OR '1'='1"]).isEmpty()
-    assert spark.catalog.currentDatabase() == "default"
+    assert not spark.catalog.tableExists("t")
 
 
 def test_dropping_is_all_or_nothing(spark, stocked):
@@ -134,12 +176,24 @@ def test_dropping_is_all_or_nothing(spark, stocked):
     assert stocked.drop_tables(["t", "t"]) == stocked.tables() == ["other"]
 
 
-def test_a_managed_table_is_left_alone(spark, warehouse):
-    warehouse.query("CREATE TABLE managed USING parquet AS SELECT 1 AS id")
-    for change in (lambda: warehouse.drop_tables(["managed"]), lambda: warehouse.replace("managed", spark.range(2))):
-        with pytest.raises(ValueError, match="not an external table"):
-            change()
-    assert values(warehouse.read("managed")) == [1]
+def test_sql_leaves_the_sessions_views_and_the_stored_files_alone(spark, warehouse):
+    warehouse.replace("shared_name", spark.range(2))
+    spark.range(5).createTempView("shared_name")
+    assert (warehouse.query("SELECT * FROM shared_name").count(), spark.table("shared_name").count()) == (2, 5)
+    spark.catalog.dropTempView("shared_name")
+    with pytest.raises(AnalysisException):
+        warehouse.query("INSERT OVERWRITE shared_name VALUES (7)")
+    assert sorted(values(warehouse.read("shared_name"))) == [0, 1]
+
+
+def test_polars_frames_travel_as_arrow(spark, monkeypatch):
+    monkeypatch.setitem(sys.modules, "polars", None)
+    with pytest.raises(ImportError, match="polars package"):
+        to_local(spark.range(2), "polars")
+    # A made-up stand-in for the optional package.
+    stand_in = SimpleNamespace(from_arrow=lambda table: SimpleNamespace(to_arrow=lambda: table))
+    monkeypatch.setitem(sys.modules, "polars", stand_in)
+    assert values(from_local(to_local(spark.range(2), "polars"))) == [0, 1]
 
 
 @pytest.mark.parametrize("frame_format", ["pandas", "arrow"])
