@@ -131,7 +131,8 @@ class ForecastMap:
     @cached_property
     def set_aside(self) -> DataFrame:
         """The selected rows that are not part of the grid, each with the ``reason``."""
-        repeated = self.counted.where("copies > 1").selectExpr("valid_time", "latitude", "longitude AS signed", "copies")
+        repeated = self.counted.where("copies > 1")
+        repeated = repeated.selectExpr("valid_time", "latitude", "longitude AS signed", "copies")
         signed = self.view.withColumn("signed", signed_longitude("longitude"))
         reason = (
             F.when(F.col("valid_time").isNull(), "no valid time")
@@ -167,7 +168,7 @@ class ForecastMap:
         size = size or (None if style.colors is None else DEFAULT_SIZE)
         low, high, palette = self.scale(style)
         if palette is None or (size and min(size) < 1):
-            raise ValueError("A map needs two or more #RRGGBB or #RRGGBBAA colours, and a width and height of 1 or more.")
+            raise ValueError("A map needs two or more #RRGGBB or #RRGGBBAA colours, and a positive width and height.")
         for finding in self.findings(style):
             if finding not in TOLERABLE or finding not in tolerate:
                 raise GridError(finding, f"The selected forecast {FINDINGS[finding]}.")
@@ -175,11 +176,12 @@ class ForecastMap:
 
         frames = self.steps.where("timeline = 'history' OR mixed").select("valid_time", "frame", "timeline")
         pixels = join_lookup(project_cells(self.cells, self.geometry), frames, "valid_time")
+        pixels = pixels.where("timeline = 'history' OR is_latest")
         coverage = footprint_coverage(self.cells, self.footprints.names)
         opening = opening_step(coverage if style.clip else coverage.withColumn("no_data", F.lit(False)))
         ends = (F.lit(end).cast("double") for end in (low, high))
         parts = {
-            "frames": pixels.where("timeline = 'history' OR is_latest").selectExpr(*PIXEL, "size(inside) > 0 in_footprint"),
+            "frames": pixels.selectExpr(*PIXEL, "size(inside) > 0 AS in_footprint"),
             "extent": self.geometry.selectExpr(*EXTENT),
             "timelines": labelled(self.steps.drop("grid_id")),
             "coverage": coverage.drop("grid_id"),
@@ -195,7 +197,8 @@ class ForecastMap:
         view = plan_views(self._request(style, size), self.geometry, self.footprints.bounds())
         if not style.clip:
             # A finer raster than the grid's own only serves to smooth the coasts.
-            view = view.withColumns({"display_rows": F.expr("int(raster_rows)"), "display_cols": F.expr("int(lattice_cols)")})
+            own_size = {"display_rows": self.grid.raster_rows, "display_cols": self.grid.lattice_cols}
+            view = view.withColumns({name: F.lit(count) for name, count in own_size.items()})
         view = materialize(view, "view")
         strips, shape = materialize(coverage_strips(view, self.footprints), "coverage"), view.first()
         shown = [
@@ -237,7 +240,8 @@ def export_forecast_map(
     **names: str,
 ) -> str:
     """Build a ``ForecastMap`` and export it once. Without regions it fits the whole grid and masks the water."""
-    return ForecastMap(forecasts, shapes, metric, regions, strict=strict, **names).export(output_dir, style, size, tolerate)
+    drawn = ForecastMap(forecasts, shapes, metric, regions, strict=strict, **names)
+    return drawn.export(output_dir, style, size, tolerate)
 
 
 def _count_copies(view: DataFrame) -> DataFrame:

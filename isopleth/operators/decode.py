@@ -147,7 +147,8 @@ def _decode_chunk(
                 continue
             own_rows = np.arange(height * part // parts, height * (part + 1) // parts)
             for region, west_end in product(regions or [None], range(0, width, PART_POINTS)):
-                rows, columns = _crop(message, own_rows, np.arange(west_end, min(west_end + PART_POINTS, width)), region)
+                own_columns = np.arange(west_end, min(west_end + PART_POINTS, width))
+                rows, columns = _crop(message, own_rows, own_columns, region)
                 if rows.size and columns.size:
                     yield _metadata(number, message) | {
                         "region": region,

@@ -80,9 +80,9 @@ def paint(cells: DataFrame, frames: DataFrame, maps: DataFrame, strips: DataFram
     shown = join_lookup(rows.withColumn("lattice_row", source_row("raster_row")), frames, "grid_id")
     placed = on_lattice(with_colors(cells, maps), sized)
     pixels = fill_strips(shown, placed, ["value", "rgba"]).selectExpr("*", _coverage())
-    return pixels.withColumn("rgba", faded("rgba", "coverage")).selectExpr(
-        "grid_id", "frame", "valid_time", *_ROW[1:], "pixel_col", "raster_row", "lattice_col raster_col", "value", "rgba"
-    )
+    place = ["pixel_row", "pixel_col", "raster_row", "lattice_col AS raster_col"]
+    painted = pixels.withColumn("rgba", faded("rgba", "coverage"))
+    return painted.selectExpr("grid_id", "frame", "valid_time", *place, "value", "rgba")
 
 
 def _crossings(views: DataFrame, footprints: Footprints) -> DataFrame:

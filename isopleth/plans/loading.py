@@ -75,11 +75,10 @@ def seasonal_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def registered_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control run and the daily maxima, each registered as a dataset with its own columns, and loaded."""
     shared = (*CYCLE, *VALID, "latitude", "longitude", "units")
+    renames = {"value": "t2m_max", MEMBER: "member"}
     datasets = [
         Dataset("control", CONTROL_PREFIX, unit="K", columns=shared, renames={"value": "t2m"}),
-        Dataset(
-            "maximum", f"{HOURLY.prefix}_max", unit="kelvin", columns=shared, renames={"value": "t2m_max", MEMBER: "member"}
-        ),
+        Dataset("maximum", f"{HOURLY.prefix}_max", unit="kelvin", columns=shared, renames=renames),
     ]
     lake, warehouse = published_lake(spark, data_dir), warehouse_with(spark, data_dir)
 

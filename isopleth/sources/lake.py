@@ -19,7 +19,6 @@ from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -137,7 +136,7 @@ class Lake:
         _for_each(fan_out(listed.select("file_uri")), partial(_mark_deleted, by_content=False))
 
     def holds(self, file_uri: Column) -> Column:
-        """Whether the object at a row's ``bucket`` and ``object_key`` has exactly the bytes of a file, if one is named."""
+        """Whether the object at a row's ``bucket`` and ``object_key`` has the very bytes of a named file."""
         return _per_row(partial(_holds, self.root), pa.bool_(), "bucket", "object_key", file_uri)
 
 

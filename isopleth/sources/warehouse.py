@@ -69,7 +69,7 @@ def run_day(path: str) -> str:
 
 @dataclass(frozen=True)
 class _Pointer:
-    """``partitions`` maps the path of a partition to the writes that have rows of it. ``attached`` is foreign Parquet."""
+    """``partitions`` maps a partition to the writes that have rows of it. ``attached`` is foreign Parquet."""
 
     layout: dict
     version: str = ""
@@ -85,8 +85,9 @@ class _Pointer:
         """The partition columns, all of them integers, and the SQL that computes each."""
         columns = {column.name.lower(): column for column in self.schema}
         if "datadate" in columns and isinstance(columns["datadate"].dataType, IntegralType) and "db_path" in columns:
-            dated = "'/date=' || lpad(datadate, 8, '0') || '/'"
-            in_place = f"instr(db_path, {dated}) = greatest(instr(db_path, '/date='), 1) AND datadate BETWEEN 1 AND 1e8 - 1"
+            # This runs for every row that is written, and costs a fraction of ``run_day``.
+            named_first = "instr(db_path, '/date=' || datadate || '/') = greatest(instr(db_path, '/date='), 1)"
+            in_place = f"datadate BETWEEN 10000000 AND 99999999 AND {named_first}"
             return {columns["datadate"].name: "datadate", _STRAY: f"if(db_path IS NULL OR {in_place}, 0, 1)"}
         if "run_date" in columns:
             return {_DAY: "coalesce(try_cast(string(run_date) AS int), 0)"}
@@ -147,7 +148,7 @@ class Warehouse:
         return set(self._folders(name, self._pointer(name)))
 
     def attach(self, name: str, path: str) -> None:
-        """Register existing Parquet as a new table. Its files are only read: the first edit makes a partitioned copy."""
+        """Register existing Parquet as a new table. It is only read: the first edit makes a partitioned copy."""
         if self.exists(name):
             raise ValueError(f"There is a table {name!r} already.")
         path = qualified(self.spark, path)
@@ -336,7 +337,8 @@ class Warehouse:
 def _view(name: str, rows: DataFrame) -> Iterator[None]:
     """Let SQL see rows under a name for the length of a block. A temporary view of that name is put back afterwards."""
     spark = rows.sparkSession
-    shadowed = spark.table(name) if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary else None
+    is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    shadowed = spark.table(name) if is_view else None
     rows.createOrReplaceTempView(name)
     try:
         yield
@@ -373,10 +375,10 @@ def _refuse_unknown(columns: Iterable[str], known: Iterable[str]) -> None:
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     _refuse_unknown(rows.columns, schema.names)
-    given = _lowered(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(c.name) if c.name.lower() in given else 'NULL'} AS {c.dataType.simpleString()}) {quoted(c.name)}"
-            for c in schema
-        )
-    )
+    given = {name.lower(): kind for name, kind in rows.dtypes}
+
+    def value(name: str, kind: str) -> str:
+        source = quoted(name) if name.lower() in given else "NULL"
+        return source if given.get(name.lower()) == kind else f"CAST({source} AS {kind})"
+
+    return rows.selectExpr(*(f"{value(c.name, c.dataType.simpleString())} AS {quoted(c.name)}" for c in schema))

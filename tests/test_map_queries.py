@@ -136,9 +136,10 @@ def test_forecast_map_colors(answer, spark, data_dir):
     cells = [row | {"value": float(np.float32(row["value"] - 273.15))} for row in grid["readings"]]
     held = [world(data_dir).holding(name, {row["point"] for row in cells}) for name in ("us48", "europe")]
     latest = sorted({row["valid_time"] for row in grid["kept"] if row["is_latest"]})
-    fields = {time: {c["point"]: c["value"] for c in cells if c["is_latest"] and c["valid_time"] == time} for time in latest}
+    fields = {t: {c["point"]: c["value"] for c in cells if c["is_latest"] and c["valid_time"] == t} for t in latest}
     opening = next((time for time in latest if all(points & fields[time].keys() for points in held)), latest[0])
-    reach, everywhere = max(abs(c["value"]) for c in cells if any(c["point"] in h for h in held)), [c["value"] for c in cells]
+    reach = max(abs(cell["value"]) for cell in cells if any(cell["point"] in points for points in held))
+    everywhere = [cell["value"] for cell in cells]
     scales = {"symmetric": (-reach, reach), "fixed": (-10, 20), "unclipped": (min(everywhere), max(everywhere))}
     palette = np.array([0xFFAC6621, 0xFFCFA967, 0x80F7F7F7, 0xFF628AEF, 0xFF2B18B2])
 
@@ -151,7 +152,8 @@ def test_forecast_map_colors(answer, spark, data_dir):
         value = value[grid["source_rows"]]
         if style != "unclipped":
             value, coverage = value[grid_of(mask, "raster_row"), grid_of(mask, "raster_col")], grid_of(mask, "coverage")
-        alpha, rgb = np.divmod(palette[np.clip(np.nan_to_num(5 * (value - low) / (high - low)), 0, 4).astype(int)], 2**24)
+        class_no = np.clip(np.nan_to_num(5 * (value - low) / (high - low)), 0, 4).astype(int)
+        alpha, rgb = np.divmod(palette[class_no], 2**24)
         rgba = (rgb + (alpha * coverage + 127) // 255 * 2**24) * (~np.isnan(value) & (coverage > 0))
         assert set(zip(pixels["low"], pixels["high"])) == {(low, high)}
         assert list(pixels["valid_time"].dt.tz_convert(None).unique()) == [time]

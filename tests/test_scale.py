@@ -17,6 +17,7 @@ from tests.odd_tables import LAYOUTS, write_table
 from tests.support import assert_rows, local, plan_of, records, values
 
 QUERIES = all_queries()
+WITH_LOOKUPS = ["forecast_view", "footprint_clip", "mercator_resample", "point_lookup", "dissolve_polygons"]
 
 
 @pytest.fixture
@@ -48,10 +49,7 @@ def test_grid_rows_are_not_shuffled_while_the_lookup_is_small(spark, sample_dir,
     assert "source_uri" not in plan
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["forecast_view", "footprint_clip", "mercator_resample", "hourly_incremental_load", "point_lookup", "dissolve_polygons"],
-)
+@pytest.mark.parametrize("name", [*WITH_LOOKUPS, "hourly_incremental_load"])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, no_automatic_broadcast, writes, name):
     expected = records(QUERIES[name](spark, odd_dir))
     spark.conf.set(scratch.BROADCAST_SETTING, -1)
@@ -85,7 +83,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_several_tasks(spark, no_a
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_join_result(spark, how):
-    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id", "map(1, id) AS extra")
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id", "map(1, id) AS m")
     lookup = spark.range(400).selectExpr("id div 2 AS key", "id AS other")
     assert_rows(salted_join(rows, lookup, ["key"], how), records(rows.join(lookup, "key", how)))
 
@@ -105,7 +103,7 @@ def test_a_table_that_compresses_well_is_measured_by_its_decoded_size(spark, tmp
 def test_raw_grid_cells_are_scanned_once(spark, odd_dir, writes, name):
     result = QUERIES[name](spark, odd_dir)
     plans = "".join([*(plan for _, plan in writes), plan_of(result)])
-    assert len(re.findall(r"FileScan parquet \[[^\]]*\b(?:lat|lon|reading)#|ReadSchema: struct<valid_time:string", plans)) == 1
+    assert len(re.findall(r"ReadSchema: .*?\b(?:valid_time:string|lat:|lon:|reading:)", plans)) == 1
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -65,7 +65,7 @@ def test_the_gap_report_covers_the_days_between_runs(run):
         "lake_gap_report",
         ingest_runs=[(n, "hourly", "wx", None, day, now) for n, day in enumerate(["20260228", "20260302", "2026031"])],
         lake_writes=[(number, "wx", key, now, content) for number, (key, content) in enumerate(log)],
-        staged_files=[(f"wx/{broken}", now, whole), (f"wx/{deleted}", now, whole[:-1]), (f"other/{absent}", now, whole)],
+        staged_files=[(f"wx/{broken}", now, whole), (f"wx/{deleted}", now, whole[:-1]), (f"xy/{absent}", now, whole)],
     )
     gaps = [(broken, "broken", "reuse"), (deleted, "deleted", "fetch"), (absent, "absent", "fetch")]
     assert_rows(found, [("wx", key, date(2026, 3, 1), *outcome) for key, *outcome in gaps])
