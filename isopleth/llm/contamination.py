@@ -127,7 +127,9 @@ def _factors(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
-def _search(index: Broadcast, width: int, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    index: Broadcast, width: int, threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     items = index.value
     sizes = np.diff(items["offsets"])
     for batch in slices(batches, _SLICE_BYTES):

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,9 @@ from isopleth.scratch import materialize
 PARCELS = "shard bigint, records int, parcel binary"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_setting_in_use = RLock()
+# For each session, what the setting was before, once for every block that is open in any thread.
+_open_blocks: dict[SparkSession, list[str]] = {}
+_changing_setting = Lock()
 
 
 def parcels(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
@@ -51,13 +53,15 @@ def unpacked(received: pa.Table, dtype: np.dtype) -> np.ndarray:
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of the actions in this block as each ends, not half an hour later."""
-    with _setting_in_use:
-        before = spark.conf.get(_RELEASE_SHUFFLES)
+    with _changing_setting:
+        blocks = _open_blocks.setdefault(spark, [])
+        blocks.append(spark.conf.get(_RELEASE_SHUFFLES))
         spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
-            yield
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+    try:
+        yield
+    finally:
+        with _changing_setting:
+            spark.conf.set(_RELEASE_SHUFFLES, blocks.pop())
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

@@ -179,7 +179,8 @@ def _count_words(trie: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator
         pairs = words.indices.to_numpy().astype(np.int64) * MOST_LANGUAGES + batch["language"].to_numpy()[text_of_word]
         pairs, uses = np.unique(pairs, return_counts=True)
         word, language = np.divmod(pairs, MOST_LANGUAGES)
-        yield pa.record_batch({"language": language.astype(np.int32), "word": words.dictionary.take(word), "uses": uses})
+        columns = [language.astype(np.int32), words.dictionary.take(word), uses]
+        yield pa.record_batch(columns, names=["language", "word", "uses"])
 
 
 def _reestimated(words: DataFrame, trie: Broadcast, log_pieces: np.ndarray) -> np.ndarray:

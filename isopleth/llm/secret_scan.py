@@ -103,7 +103,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, least_bits: float = 0.
     def judged(kind: str) -> Column:
         counts = tests.get(kind, lambda match: F.lit(True))
         matches = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0)
-        return F.transform(matches, lambda match: F.struct(F.length(match).alias("size"), counts(match).alias("counts")))
+        return F.transform(matches, lambda one: F.struct(F.length(one).alias("size"), counts(one).alias("counts")))
 
     matched = texts_of(docs).withColumns({kind: judged(kind) for kind in PATTERNS})
     ordered = F.sort_array(F.concat(*(_spans(kind, rank) for rank, kind in enumerate(PATTERNS))))

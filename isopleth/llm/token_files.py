@@ -147,7 +147,8 @@ def _opened(block: bytes, name: str) -> tuple[np.ndarray, np.ndarray]:
         raise ValueError(f"{name} fails its checksum.")
     _, vocabulary, documents, ids_crc = struct.unpack_from(_HEADER, body)
     entries = np.frombuffer(body, _ENTRY, documents, struct.calcsize(_HEADER))
-    ids = range_coder.decode(body[struct.calcsize(_HEADER) + entries.nbytes :], int(entries["length"].sum()), vocabulary)
+    payload = body[struct.calcsize(_HEADER) + entries.nbytes :]
+    ids = range_coder.decode(payload, int(entries["length"].sum()), vocabulary)
     if zlib.crc32(ids) != ids_crc:
         raise ValueError(f"{name} decodes to ids that fail their checksum.")
     return entries, ids

@@ -87,7 +87,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     for _ in range(math.ceil(math.log(tolerance, damping))):
         shares = wave.join(degrees, ["forward", "host"]).withColumn("mass", F.col("mass") * damping / F.col("degree"))
         passed = join_lookup(steps, materialize(shares.drop("degree"), "shares"), ["forward", "host"])
-        wave, moving = _stored_wave(passed.groupBy("forward", F.col("next").alias("host")).agg(F.expr("sum(mass) mass")))
+        received = passed.groupBy("forward", F.col("next").alias("host")).agg(F.sum("mass").alias("mass"))
+        wave, moving = _stored_wave(received)
         arrived = arrived.unionByName(wave)
         if all(moving[score] <= tolerance * at_start[score] for score in moving):
             break

@@ -46,7 +46,8 @@ def test_the_closed_form_equals_a_sequential_run(seed):
 
 def test_every_window_meets_the_shares_until_a_source_runs_dry(spark, tokenizer):
     chance = random.Random(1)
-    rows = [(n, prose(chance, chance.randint(1, 300)), None, ["web", "web", "code", "books"][n % 4]) for n in range(400)]
+    sources = ["web", "web", "code", "books"] * 100
+    rows = [(n, prose(chance, chance.randint(1, 300)), None, source) for n, source in enumerate(sources)]
     pieces = pack_documents(documents(spark, rows, 5), tokenizer, 128, {"code": 0.5, "books": 0.3}).collect()
     windows = defaultdict(Counter)
     for piece in pieces:

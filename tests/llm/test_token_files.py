@@ -31,7 +31,8 @@ def test_a_full_cache_and_another_kind_of_tokenizer_change_no_ids(spark, tokeniz
     other, library = tokens.SharedTokenizer(spark, path, end_id=70_000), Tokenizer.from_file(path)
     for text in ("It's one text, isn't it?", "And one more text."):
         assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_ids(text)
-        assert other.encode(pa.array([text]))[0].tolist() == [*library.encode(text, add_special_tokens=False).ids, 70_000]
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert other.encode(pa.array([text]))[0].tolist() == [*expected, 70_000]
 
 
 @pytest.mark.parametrize("count", [1, 2, 511, 513, 40_000])

@@ -66,7 +66,8 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark):
     links = [(chance.randrange(count), chance.choice([0, chance.randrange(count)])) for _ in range(120)]
     seeds = np.array([[chance.random() * (chance.random() < 0.2) for _ in "ab"] for _ in range(count)])
     edges = spark.createDataFrame([(str(a), str(b)) for a, b in links], "source string, target string")
-    seeded = spark.createDataFrame([(str(n), *row) for n, row in enumerate(seeds.tolist())], ["host", "trust", "distrust"])
+    seed_rows = [(str(n), *row) for n, row in enumerate(seeds.tolist())]
+    seeded = spark.createDataFrame(seed_rows, ["host", "trust", "distrust"])
     found, matrix = np.zeros((count, 2)), np.zeros((count, count))
     with nothing_broadcast(spark):
         for row in host_scores(edges, seeded, damping=0.4, tolerance=1e-3).collect():
