@@ -38,7 +38,7 @@ def test_every_query_copes_with_empty_tables_and_plans_only_equi_joins(spark, tm
         write_table(tmp_path, table, [])
     names = [name for name in QUERIES if not name.endswith("_boundary_build")]
     sizes = dict(zip(names, run_together(spark, *(partial(run, name) for name in names))))
-    assert {name: size for name, size in sizes.items() if size} == {"list_drop_tables": 3}
+    assert {name: size for name, size in sizes.items() if size} == {"list_drop_tables": 3, "fitted_forecast_maps": 2}
     assert not [plan for _, plan in writes if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
 
 
