@@ -40,6 +40,11 @@ def fold(folds: int) -> Column:
     return F.expr(f"crc32(CAST({DOC_ID} AS string)) % {folds}")
 
 
+def is_drawn(share: Column | float) -> Column:
+    """True for about ``share`` of the rows of ``texts_of``, and for the same ones however they are partitioned."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < share * 2**40
+
+
 def for_all_cores(table: DataFrame) -> DataFrame:
     """Spread a stored table that consists of a few small files. Any other is returned as it is."""
     return spread(table) if 0 < len(table.inputFiles()) < table.sparkSession.sparkContext.defaultParallelism else table

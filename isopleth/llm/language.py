@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from isopleth.functions import array_literal, look_up
 from isopleth.llm.arrays import binary_column, flat, owners_of, ranges, slices
-from isopleth.llm.documents import texts_of, with_text_columns
+from isopleth.llm.documents import is_drawn, texts_of, with_text_columns
 from isopleth.llm.exchange import store
 from isopleth.llm.tokens import vocabulary_path
 from isopleth.session import fan_out
@@ -72,7 +72,7 @@ def train_language_model(
 
     numbered = texts.withColumn("language", look_up({row.lang: n for n, row in enumerate(sizes)}, F.col("lang")))
     share = array_literal((bytes_per_language / row.bytes for row in sizes), "double")[F.col("language")]
-    drawn = numbered.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < share * 2**40)
+    drawn = numbered.where(is_drawn(share))
     shared_trie = labelled.sparkSession.sparkContext.broadcast(trie)
     schema = "language int, word binary, uses bigint"
     counted = drawn.select("language", "text").mapInArrow(partial(_count_words, shared_trie), schema)

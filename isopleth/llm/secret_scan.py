@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions import array_literal
-from isopleth.llm.documents import texts_of
+from isopleth.llm.documents import is_drawn, text_bytes, texts_of
 
 # The kinds of span, in the order in which spans with the same start are listed. The last is the models' own.
 PATTERNS = {
@@ -69,9 +69,7 @@ def samples_from_corpus(docs: DataFrame, sample_bytes: int = 2**20) -> DataFrame
     Every three words in a row make an identifier in one of the usual styles, and their hash makes a random string
     in one of the encodings that keys come in.
     """
-    texts = texts_of(docs)
-    share = sample_bytes / max(texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0], 1)
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < share * 2**40)
+    drawn = texts_of(docs).where(is_drawn(sample_bytes / max(text_bytes(docs), 1)))
     phrases = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[a-z]+ [a-z]+ [a-z]+"), 0)).alias("phrase"))
     hashed = phrases.selectExpr("phrase", "crc32(phrase) AS draw", "sha2(phrase, 256) AS hex")
     identifier = """elt(CAST(draw % 8 + 1 AS int),

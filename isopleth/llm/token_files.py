@@ -71,8 +71,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     folder = qualified(spark, folder)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    # The running sum is over one row for each file.
-    placed = manifest.selectExpr("file", "blocks", "sum(n_ids) OVER (ORDER BY part) - n_ids AS file_start")
+    # The running sum is over one number for each file.
+    placed = manifest.join(manifest.selectExpr("part", "sum(n_ids) OVER (ORDER BY part) - n_ids AS file_start"), "part")
     blocks = placed.selectExpr("file", "file_start", "inline(blocks)").repartition(task_count(spark))
     return blocks.mapInArrow(partial(_read_blocks, folder), "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
