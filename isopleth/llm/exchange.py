@@ -1,6 +1,6 @@
 """Shuffling one record per word of a corpus without running out of disk."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isopleth.llm.arrays import runs
 from isopleth.scratch import materialize
+from isopleth.session import fan_out
 
 PARCELS = "shard bigint, records int, parcel binary"
 
+_RECORDS_AT_ONCE = 2**21
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # For each session, what the setting was before, once for every block that is open in any thread.
 _open_blocks: dict[SparkSession, list[str]] = {}
@@ -37,17 +39,28 @@ def parcels(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def unpacked(received: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """All records in some ``PARCELS`` rows."""
-    counts, codec = received["records"].to_pylist(), pa.Codec("zstd")
-    records, start = np.empty(sum(counts), dtype), 0
-    grid = records.view(np.uint8).reshape(-1, dtype.itemsize)
-    for count, parcel in zip(counts, received["parcel"]):
-        if count:
-            planes = codec.decompress(parcel.as_buffer(), count * dtype.itemsize)
-            grid[start : start + count] = np.frombuffer(planes, np.uint8).reshape(-1, count).T
-            start += count
-    return records
+def reduce_shards(
+    sent: DataFrame,
+    dtype: np.dtype,
+    combine: Callable[[list[np.ndarray]], np.ndarray],
+    finish: Callable[[int, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Bring each shard's parcels together, and return ``finish`` of its number and its combined records.
+
+    ``combine`` turns arrays of records, its own earlier result among them, into one record for each key. It runs
+    whenever enough have arrived, so a key that every sender reports takes no more memory than any other.
+    """
+
+    def reduce(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty(0, dtype)]
+        for batch in batches:
+            if sum(map(len, held[1:])) > max(_RECORDS_AT_ONCE, len(held[0])):
+                held = [combine(held)]
+            held.append(_unpacked(batch, dtype))
+        yield finish(key[0].as_py(), combine(held))
+
+    return fan_out(sent, "shard").groupBy("shard").applyInArrow(reduce, schema)
 
 
 @contextmanager
@@ -68,3 +81,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder, and free the shuffles that made it."""
     with shuffles_released(rows.sparkSession):
         return materialize(rows, label)
+
+
+def _unpacked(received: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    counts, codec = received["records"].to_pylist(), pa.Codec("zstd")
+    records, start = np.empty(sum(counts), dtype), 0
+    grid = records.view(np.uint8).reshape(-1, dtype.itemsize)
+    for count, parcel in zip(counts, received["parcel"]):
+        if count:
+            planes = codec.decompress(parcel.as_buffer(), count * dtype.itemsize)
+            grid[start : start + count] = np.frombuffer(planes, np.uint8).reshape(-1, count).T
+            start += count
+    return records

@@ -9,6 +9,9 @@ of passing pairs of groups are compared (Bouros, Ge and Mamoulis, 2012).
 3. Sets are dealt into blocks of bounded size. A tile is a pair of blocks that share a prefix shingle.
 4. Each tile filters its pairs of groups, and expands and verifies their members. It returns a spanning forest and a
    count of links for each set, so no pair ever becomes a row.
+
+If links need not be counted, large families are first connected through a few random blocks for each set, and steps 3
+and 4 then pass over all pairs within one such family. The components are the same.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,11 +25,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.geometry.components import part_roots, with_component
-from isopleth.joins import join_lookup
-from isopleth.llm.arrays import offsets_of, owners_of, runs, slices
+from isopleth.geometry.components import connected_components, part_roots, with_component
+from isopleth.joins import join_lookup, salted_join
+from isopleth.llm.arrays import mix, offsets_of, owners_of, runs, slices
 from isopleth.llm.documents import kept_rows, keyed_texts, text_bytes
-from isopleth.llm.exchange import PARCELS, parcels, store, unpacked
+from isopleth.llm.exchange import PARCELS, parcels, reduce_shards, store
 from isopleth.llm.words import shingle_hashes
 from isopleth.session import fan_out, task_count
 
@@ -36,6 +39,7 @@ SETS_PER_BLOCK = 512
 _SHINGLES_PER_PLACE = 256
 _SLICE_BYTES, _SHARD_BYTES = 4 * 2**20, 24 * 2**20
 _WORDS_AT_ONCE = 2**20
+_DRAWS = 3
 _SIGHTING = np.dtype([("shingle", "<u8"), ("owner", "<i8"), ("alone", "?")])
 _TALLY = np.dtype([("owner", "<i8"), ("private", "<i4")])
 
@@ -53,7 +57,11 @@ class _Likeness:
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, sets_per_block: int = SETS_PER_BLOCK
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    sets_per_block: int = SETS_PER_BLOCK,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -66,17 +74,19 @@ def jaccard_components(
     only if it has no other id. Other columns are ignored, and an empty table gives no rows.
 
     Equal sets cost nothing extra. A family of n different sets that are all alike has up to n² links to count, and
-    that work is spread over tiles of ``sets_per_block`` by ``sets_per_block``.
+    that work is spread over tiles of ``sets_per_block`` by ``sets_per_block``. Without ``count_links`` there is no
+    ``n_links``, and the work on such a family grows only with n.
     """
-    return _decisions(docs, width, threshold, sets_per_block).drop("row_key", "kept")
+    decisions = _decisions(docs, width, threshold, sets_per_block, count_links).drop("row_key", "kept")
+    return decisions if count_links else decisions.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each of the ``jaccard_components``, the one with the smallest id, with all its columns."""
-    return kept_rows(docs, _decisions(docs, width, threshold, SETS_PER_BLOCK))
+    return kept_rows(docs, _decisions(docs, width, threshold, SETS_PER_BLOCK, count_links=False))
 
 
-def _decisions(docs: DataFrame, width: int, threshold: float, sets_per_block: int) -> DataFrame:
+def _decisions(docs: DataFrame, width: int, threshold: float, sets_per_block: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
     likeness = _Likeness(width, *Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
@@ -91,10 +101,13 @@ def _decisions(docs: DataFrame, width: int, threshold: float, sets_per_block: in
         F.any_value("shingles").alias("shingles"),
     )
     sets = store(sets, "distinct-sets")
-    tiles = fan_out(_tiles(sets, likeness, sets_per_block), "low", "high").groupBy("low", "high")
-    verified = tiles.applyInArrow(lambda tile: _links(tile, likeness), "set_id bigint, root bigint, partners bigint")
+    prefixes = store(_prefixes(sets, likeness), "prefixes")
+    families = None if count_links else _large_families(prefixes, sets, likeness, sets_per_block)
+    links = _verified(_tiles(_in_blocks(prefixes, "set_id", sets_per_block), families, likeness), sets, likeness)
+    if families is not None:
+        links = links.union(families.selectExpr("set_id", "family AS root", "0L AS partners"))
 
-    labels = _set_labels(sets.drop("shingles"), store(verified, "links"))
+    labels = _set_labels(sets.drop("shingles"), links)
     return join_lookup(rows.drop("shingles"), labels, "set_id", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -115,8 +128,8 @@ def _private_counts(texts: DataFrame, likeness: _Likeness) -> DataFrame:
     reported = min(int(2.5 * (1 - likeness.part / likeness.whole) * 2**64) + 2**58, 2**64 - 1)
     report = partial(_sightings, likeness.width, reported, max(text_bytes(texts) // _SHARD_BYTES, tasks))
     sightings = texts.select("owner", "text").mapInArrow(report, PARCELS)
-    tallies = sightings.groupBy("shard").applyInArrow(lambda received: _tallies(received, tasks), PARCELS)
-    totals = tallies.groupBy("shard").applyInArrow(_totals, "owner bigint, private bigint, rows bigint")
+    tallies = reduce_shards(sightings, _SIGHTING, _merged_sightings, partial(_tallies, tasks), PARCELS)
+    totals = reduce_shards(tallies, _TALLY, _added_tallies, _totals, "owner bigint, private bigint, rows bigint")
     everything = totals.unionByName(texts.selectExpr("owner", "0L AS private", "1L AS rows")).groupBy("owner")
     return everything.agg(F.expr("sum(private) AS private"), F.expr("sum(rows) AS rows")).where("rows = 1").drop("rows")
 
@@ -135,23 +148,34 @@ def _sightings(width: int, reported: int, shards: int, batches: Iterable[pa.Reco
         yield parcels(records["shingle"] // max(reported // shards, 1), records)
 
 
-def _tallies(received: pa.Table, shards: int) -> pa.Table:
-    sightings = unpacked(received, _SIGHTING)
+def _merged_sightings(parts: list[np.ndarray]) -> np.ndarray:
+    sightings = np.concatenate(parts)
     order = np.argsort(sightings["shingle"], kind="stable")
     edges = runs(sightings["shingle"][order])
-    once = order[edges[:-1][np.diff(edges) == 1]]
-    owners, counts = np.unique(sightings["owner"][once[sightings["alone"][once]]], return_counts=True)
-    order = np.argsort(owners % shards, kind="stable")
-    records = np.empty(len(owners), _TALLY)
+    merged = sightings.take(order[edges[:-1]])
+    merged["alone"] &= np.diff(edges) == 1
+    return merged
+
+
+def _tallies(shards: int, _: int, sightings: np.ndarray) -> pa.RecordBatch:
+    owners, counts = np.unique(sightings["owner"][sightings["alone"]], return_counts=True)
+    shard = mix(owners.astype(np.uint64)) % shards
+    order, records = np.argsort(shard, kind="stable"), np.empty(len(owners), _TALLY)
     records["owner"], records["private"] = owners[order], counts[order]
-    return pa.table(parcels(records["owner"] % shards, records))
+    return parcels(shard[order], records)
+
 
+def _added_tallies(parts: list[np.ndarray]) -> np.ndarray:
+    tallies = np.concatenate(parts)
+    _, firsts, owner = np.unique(tallies["owner"], return_index=True, return_inverse=True)
+    added = tallies.take(firsts)
+    added["private"] = np.bincount(owner, tallies["private"])
+    return added
 
-def _totals(received: pa.Table) -> pa.Table:
-    tallies = unpacked(received, _TALLY)
-    owners, owner = np.unique(tallies["owner"], return_inverse=True)
-    private = np.bincount(owner, tallies["private"]).astype(np.int64)
-    return pa.table({"owner": owners, "private": private, "rows": np.zeros_like(owners)})
+
+def _totals(_: int, tallies: np.ndarray) -> pa.RecordBatch:
+    owners, private = (tallies[name].astype(np.int64) for name in _TALLY.names)
+    return pa.record_batch({"owner": owners, "private": private, "rows": np.zeros_like(owners)})
 
 
 def _shingle_sets(likeness: _Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,46 +201,82 @@ def _shingle_sets(likeness: _Likeness, batches: Iterable[pa.RecordBatch]) -> Ite
 
 
 def _prefixes(sets: DataFrame, likeness: _Likeness) -> DataFrame:
-    """The sets with a ``prefix`` that can match, their ``group_id``, and a min-hash that similar sets tend to share.
+    """The sets with a ``prefix`` that can match, their ``group_id``, and an ``anchor`` that similar sets tend to share.
 
     Shingles that only one set has lead its prefix but match nothing, so they are left out of it. Near copies that
-    differ in such shingles alone thereby fall into one group.
+    differ in such shingles alone thereby fall into one group. The anchor is the min-hash of the common shingles,
+    which an edit can only take away from.
     """
     postings = sets.selectExpr("set_id", "size", "explode(shingles) AS shingle")
     shared = store(postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "frequencies")
-    ordered = join_lookup(postings, shared, "shingle").groupBy("set_id", "size")
+    ordered = salted_join(postings, shared, ["shingle"]).groupBy("set_id", "size")
     ordered = ordered.agg(F.expr("sort_array(collect_list(struct(sets, shingle))).shingle AS shared"))
-    length = f"size * {likeness.whole - likeness.part} div {likeness.whole} + 1 - (size - size(shared))"
-    prefixes = ordered.where(f"{length} > 0").selectExpr(
-        "set_id", "size", "array_min(shared) AS min_hash", f"slice(shared, 1, CAST({length} AS int)) AS prefix"
-    )
+    length = f"int(size * {likeness.whole - likeness.part} div {likeness.whole} + 1 - (size - size(shared)))"
+    prefix, anchor = f"slice(shared, 1, {length})", f"array_min(slice(shared, {length}, size(shared)))"
+    prefixes = ordered.where(f"{length} > 0").selectExpr("set_id", "size", f"{prefix} AS prefix", f"{anchor} AS anchor")
     return prefixes.withColumn("group_id", F.xxhash64("size", "prefix"))
 
 
-def _tiles(sets: DataFrame, likeness: _Likeness, sets_per_block: int) -> DataFrame:
-    """One row for each set and each tile, ``low`` by ``high``, in which its group may have a partner."""
-    prefixes = store(_prefixes(sets, likeness), "prefixes")
+def _in_blocks(prefixes: DataFrame, lot: str, sets_per_block: int) -> DataFrame:
+    """Add ``block``. The sets of an ``anchor`` share one, or as many as they need, dealt by the number ``lot``."""
     places = f"sum(greatest(size div {_SHINGLES_PER_PLACE}, 1))"
-    crowded = prefixes.groupBy("min_hash").agg(F.expr(f"ceil({places} / {sets_per_block}) AS blocks"))
-    members = join_lookup(prefixes, store(crowded.where("blocks > 1"), "crowded"), "min_hash", "left").selectExpr(
-        "set_id", "size", "prefix", "group_id", "xxhash64(min_hash, pmod(set_id, coalesce(blocks, 1))) AS block"
-    )
+    crowded = prefixes.groupBy("anchor").agg(F.expr(f"ceil({places} / {sets_per_block}) AS blocks"))
+    counted = join_lookup(prefixes, store(crowded.where("blocks > 1"), "crowded"), "anchor", "left")
+    block = f"xxhash64(anchor, pmod({lot}, coalesce(blocks, 1))) AS block"
+    return counted.selectExpr("set_id", "size", "prefix", "group_id", block)
 
-    groups = members.groupBy("block", "group_id", "size").agg(
-        F.count("*").alias("members"), F.any_value("prefix").alias("prefix")
+
+def _large_families(prefixes: DataFrame, sets: DataFrame, likeness: _Likeness, sets_per_block: int) -> DataFrame | None:
+    """A ``family`` of verified links for sets whose prefix has crowded shingles, or None if no shingle is crowded.
+
+    Each such set is compared with the others in a few blocks, drawn among those of its crowded shingles.
+    """
+    postings = prefixes.selectExpr("set_id", "explode(prefix) AS shingle")
+    crowded = store(postings.groupBy("shingle").count().where(F.col("count") > sets_per_block), "crowded-shingles")
+    if crowded.isEmpty():
+        return None
+    choices = join_lookup(postings, crowded, "shingle", "semi").groupBy("set_id")
+    drawn = (
+        prefixes.join(choices.agg(F.sort_array(F.collect_list("shingle")).alias("choices")), "set_id")
+        .withColumn("lot", F.expr(f"explode(transform(sequence(1, {_DRAWS}), draw -> xxhash64(set_id, draw)))"))
+        .withColumn("anchor", F.expr("choices[pmod(hash(lot), size(choices))]"))
     )
+    blocks = _in_blocks(store(drawn, "drawn"), "lot", sets_per_block).dropDuplicates(["set_id", "block"])
+    links = _verified(blocks.selectExpr("*", "block AS low", "block AS high"), sets, likeness)
+    return connected_components(links.selectExpr("root AS a", "set_id AS b")).toDF("set_id", "family")
+
+
+def _tiles(members: DataFrame, families: DataFrame | None, likeness: _Likeness) -> DataFrame:
+    """One row for each set and each tile, ``low`` by ``high``, in which its group may have a partner.
+
+    Partners from a set's own family are not looked for. Family 0 stands for none.
+    """
+    known = members.withColumn("family", F.lit(None)) if families is None else members.join(families, "set_id", "left")
+    members, group = known.withColumn("family", F.expr("coalesce(family, 0L)")), ["block", "group_id", "family"]
+    groups = members.groupBy(*group, "size").agg(F.count("*").alias("members"), F.any_value("prefix").alias("prefix"))
     postings = store(groups.select("*", F.explode("prefix").alias("shingle")).drop("prefix"), "group-postings")
-    index = postings.groupBy("shingle", F.col("block").alias("other")).agg(
+    index = postings.groupBy("shingle", F.col("family").alias("sought"), F.col("block").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest"), F.sum("members").alias("holders")
     )
+    index, key = store(index, "block-index"), ["shingle", "sought"]
+    if families is None:
+        probes = postings.withColumn("sought", F.col("family"))
+    else:
+        probes = salted_join(postings, index.select(key).distinct(), ["shingle"])
+        probes = probes.where("sought != family OR family = 0")
+
     part, whole = likeness.part, likeness.whole
     in_reach = f"largest * {whole} >= size * {part} AND size * {whole} >= smallest * {part}"
-    visits = join_lookup(postings, store(index, "block-index"), "shingle")
-    visits = visits.where(f"(other != block OR holders > 1) AND {in_reach}").select("block", "group_id", "other")
+    visits = salted_join(probes, index, key).where("other != block OR sought != family OR holders > 1").where(in_reach)
+    visitors = members.join(visits.select(*group, "other").distinct(), group).drop("family")
+    return visitors.selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
+
 
-    visitors = members.join(visits.distinct(), ["block", "group_id"])
-    tiled = visitors.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high").drop("other")
-    return tiled.join(sets.select("set_id", "copies", "shingles"), "set_id")
+def _verified(tiles: DataFrame, sets: DataFrame, likeness: _Likeness) -> DataFrame:
+    """For each tile and each set with links in it, their number as ``partners`` and a set that they lead to."""
+    filled = fan_out(tiles.join(sets.select("set_id", "copies", "shingles"), "set_id"), "low", "high")
+    schema = "set_id bigint, root bigint, partners bigint"
+    return store(filled.groupBy("low", "high").applyInArrow(lambda tile: _links(tile, likeness), schema), "links")
 
 
 def _links(tile: pa.Table, likeness: _Likeness) -> pa.Table:
@@ -241,7 +301,8 @@ def _links(tile: pa.Table, likeness: _Likeness) -> pa.Table:
 
     partners = np.bincount(first, copies[second], len(block)) + np.bincount(second, copies[first], len(block))
     roots = tile["set_id"].take(part_roots(first, second, len(block)))
-    return pa.table({"set_id": tile["set_id"], "root": roots, "partners": partners.astype(np.int64)}).filter(partners > 0)
+    links = pa.table({"set_id": tile["set_id"], "root": roots, "partners": partners.astype(np.int64)})
+    return links.filter(partners > 0)
 
 
 def _overlaps(sets: pa.ChunkedArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

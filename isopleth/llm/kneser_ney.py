@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from isopleth.llm.arrays import GOLDEN, mix, owners_of, ranges, runs, slices
 from isopleth.llm.documents import TEXT, text_bytes, with_text_columns
-from isopleth.llm.exchange import PARCELS, parcels, shuffles_released, unpacked
+from isopleth.llm.exchange import PARCELS, parcels, reduce_shards, shuffles_released
 from isopleth.llm.hash_arrays import HashTable
 from isopleth.llm.words import word_hashes
 from isopleth.scratch import qualified
-from isopleth.session import fan_out, task_count
+from isopleth.session import task_count
 from isopleth.sources import files
 
 # Used for an order whose counts of counts are too few to estimate discounts from.
@@ -109,13 +109,12 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 def _count_order(texts: DataFrame, model: NgramModel, order: int) -> dict[str, int]:
     """Write one order's table, and return its totals and its counts of adjusted counts."""
-    spark = texts.sparkSession
+    spark, table = texts.sparkSession, model.table(order)
     every_shard = spark.range(2**model.shard_bits).selectExpr("id AS shard", "0 AS records", "X'' AS parcel")
     sent = texts.mapInArrow(partial(_partial_counts, model, order), PARCELS).union(every_shard)
     names = ["tokens", "types", "total", *(f"seen_{n}" for n in range(1, 5))]
-    summaries = fan_out(sent, "shard").groupBy("shard").applyInArrow(
-        lambda received: _write_shard(received, model.table(order)), ", ".join(f"{name} bigint" for name in names)
-    )
+    schema = ", ".join(f"{name} bigint" for name in names)
+    summaries = reduce_shards(sent, _record_type(table), _added_up, partial(_write_shard, table), schema)
     with shuffles_released(spark):
         return summaries.agg(*(F.sum(name).alias(name) for name in names)).collect()[0].asDict()
 
@@ -160,21 +159,29 @@ def _partial_counts(model: NgramModel, order: int, batches: Iterable[pa.RecordBa
         yield parcels(table.shard_of(distinct), records)
 
 
-def _write_shard(received: pa.Table, table: HashTable) -> pa.Table:
-    records = unpacked(received, _record_type(table))
-    order = np.argsort(records["hash"], kind="stable")
-    hashes, gram = records["hash"][order], np.empty(len(records), np.int64)
-    edges = runs(hashes)
+def _added_up(parts: list[np.ndarray]) -> np.ndarray:
+    """One record for each hash, in ascending order, with its sums in double precision."""
+    hashes, names = np.concatenate([part["hash"] for part in parts]), parts[0].dtype.names[1:]
+    order, gram = np.argsort(hashes, kind="stable"), np.empty(len(hashes), np.int64)
+    edges = runs(hashes[order])
     gram[order] = owners_of(edges)
-    counts = np.empty((len(edges) - 1, table.columns), np.int64)
-    for column, name in zip(counts.T, records.dtype.names[1:]):
-        column[:] = np.rint(np.bincount(gram, records[name]))
-    table.write_shard(received["shard"][0].as_py(), hashes[edges[:-1]], counts)
+    sums = np.empty(len(edges) - 1, [("hash", "<u8"), *((name, "<f8") for name in names)])
+    sums["hash"] = hashes[order[edges[:-1]]]
+    for name in names:
+        sums[name] = np.bincount(gram, np.concatenate([part[name] for part in parts]))
+    return sums
+
+
+def _write_shard(table: HashTable, shard: int, sums: np.ndarray) -> pa.RecordBatch:
+    counts = np.empty((len(sums), table.columns), np.int64)
+    for column, name in zip(counts.T, sums.dtype.names[1:]):
+        column[:] = np.rint(sums[name])
+    table.write_shard(shard, sums["hash"], counts)
 
     adjusted = _adjusted(counts.T)
     summary = {"tokens": counts[:, 0].sum(), "types": np.count_nonzero(adjusted), "total": adjusted.sum()}
     summary |= {f"seen_{n}": np.count_nonzero(adjusted == n) for n in range(1, 5)}
-    return pa.table({name: [int(value)] for name, value in summary.items()})
+    return pa.record_batch({name: [int(value)] for name, value in summary.items()})
 
 
 def _adjusted(columns: np.ndarray) -> np.ndarray:

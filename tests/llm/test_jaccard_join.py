@@ -51,6 +51,12 @@ def test_small_blocks_and_salted_joins_give_the_same(spark):
         assert tuples(jaccard_components(documents(spark, rows), sets_per_block=16)) == all_pairs(rows, 5, "0.8")
 
 
+@pytest.mark.parametrize("sets_per_block", [2, 24])
+def test_connecting_large_families_first_gives_the_same_components(spark, sets_per_block):
+    found = jaccard_components(documents(spark, families()), 4, 0.85, sets_per_block, count_links=False)
+    assert tuples(found) == Counter(row[:3] for row in all_pairs(families(), 4, "0.85").elements())
+
+
 def test_a_similarity_right_at_the_threshold_links_and_one_row_stays(spark):
     def numbers(first: int, stop: int) -> str:
         return " ".join(map(str, range(first, stop)))
