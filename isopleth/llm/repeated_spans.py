@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isopleth.joins import join_lookup
+from isopleth.joins import join_lookup, salted_join
 from isopleth.llm import bwt
 from isopleth.llm.arrays import GOLDEN, binary_column, flat, offsets_of, owners_of, portions, ranges, runs, slices
 from isopleth.llm.documents import keyed_texts
@@ -93,7 +93,7 @@ def _repeated_windows(texts: DataFrame, layout: _Layout, segments_per_anchor: in
     """
     segments = store(texts.mapInArrow(partial(_segments, layout), _SEGMENTS), "segments")
     repeated = segments.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    suspects = store(join_lookup(segments, store(repeated, "anchors"), "anchor", "semi"), "suspects")
+    suspects = store(salted_join(segments, store(repeated, "anchors"), ["anchor"], "semi"), "suspects")
     distinct = suspects.groupBy("digest", "anchor", "anchor_at", "windows").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
     )
@@ -109,7 +109,7 @@ def _repeated_windows(texts: DataFrame, layout: _Layout, segments_per_anchor: in
         finer = replace(layout, reach=max(layout.reach // 16, 1))
         inner = _repeated_windows(store(pieces, "crowded-segments"), finer, segments_per_anchor)
         found = found.union(inner.groupBy("key").agg(F.min("first"), F.max("last")))
-    located = join_lookup(suspects.select("digest", "key", "start"), store(found, "repeats"), "digest")
+    located = salted_join(suspects.select("digest", "key", "start"), store(found, "repeats"), ["digest"])
     return located.selectExpr("key", "start + first AS first", "start + last AS last")
 
 
@@ -123,9 +123,11 @@ def _merged_by_bucket(texts: DataFrame, segments: DataFrame, layout: _Layout) ->
 
 
 def _with_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """The texts that hold some of the segments, each with the list of these."""
+    """The texts that hold some of the segments, each with the list of these. Other texts are dropped first."""
     listed = F.collect_list(F.struct(*segments.drop("key").columns)).alias("segments")
-    return join_lookup(texts.select("key", "text"), store(segments.groupBy("key").agg(listed), "wanted"), "key")
+    wanted = store(segments.groupBy("key").agg(listed), "wanted")
+    holders = join_lookup(texts.select("key", "text"), store(wanted.select("key"), "holders"), "key", "semi")
+    return holders.join(wanted, "key")
 
 
 def _segments(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
