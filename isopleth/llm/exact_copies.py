@@ -58,7 +58,7 @@ def _decisions(docs: DataFrame, bits: int, copies_per_task: int) -> DataFrame:
     suspects = store(join_lookup(digests, repeated, "fingerprint").select("row_key", "copies").distinct(), "suspects")
     routed = join_lookup(texts, suspects, "row_key").select("doc_id", "row_key", "text", "copies")
     lowered = routed.mapInArrow(partial(_digest, bits, True), f"{_DIGESTS}, content binary, copies bigint")
-    decided = unique.unionByName(_verified(lowered, copies_per_task).select(*unique.columns))
+    decided = unique.unionByName(_verified(store(lowered, "suspect-texts"), copies_per_task).select(*unique.columns))
     return decided.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
