@@ -35,6 +35,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -
     for batch in batches:
         for start, stop in portions(flat(batch[column])[1], size):
             yield batch.slice(start, stop - start)
+    # The worker lives on after its task, and the next one may need its memory for NumPy instead.
+    pa.default_memory_pool().release_unused()
 
 
 def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,21 @@ TEXT = "coalesce(CAST(text AS string), '')"
 # Sixteen bytes that tell rows apart even if their ids are null or equal. Rows with one id and one text share them.
 ROW_KEY = f"unhex(lpad(hex(coalesce({DOC_ID}, 0)), 16, '0') || lpad(hex(xxhash64({DOC_ID}, {TEXT})), 16, '0'))"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3900 * 2**10
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    By default a batch is up to 64 MB, and the JVM and the worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
-    """Only ``doc_id``, ``text`` (empty for null) and the SQL expressions in ``more``."""
+    """Only ``doc_id``, ``text`` (empty for null) and the SQL expressions in ``more``, ready for Python tasks."""
+    use_small_batches(docs.sparkSession)
     return docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text", *more)
 
 
@@ -58,6 +70,7 @@ def with_text_columns(
     Each task calls ``start_task`` once. The function that it returns gets about ``size`` bytes of texts at a time,
     nulls as empty texts, and returns one array for each column of the DDL string ``added``.
     """
+    use_small_batches(docs.sparkSession)
     new = StructType.fromDDL(added)
     carried = docs.drop(*new.names)
     text_at = [name.lower() for name in carried.columns].index("text")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.llm.arrays import GOLDEN, mix, owners_of, ranges, runs, slices
-from isopleth.llm.documents import TEXT, text_bytes, with_text_columns
+from isopleth.llm.documents import TEXT, text_bytes, use_small_batches, with_text_columns
 from isopleth.llm.exchange import PARCELS, parcels, reduce_shards, shuffles_released
 from isopleth.llm.hash_arrays import HashTable
 from isopleth.llm.words import word_hashes
@@ -75,6 +75,7 @@ def train_ngram_model(docs: DataFrame, folder: str, order: int = 3) -> NgramMode
     read. An empty table gives a model to which every token is the unknown one, with probability 1.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     folder, texts = qualified(spark, folder), docs.selectExpr(f"{TEXT} AS text")
     if order < 1 or files.is_file(f"{folder}/model.json"):
         raise ValueError("The order must be at least 1, and the folder must not hold a model yet.")

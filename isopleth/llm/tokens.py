@@ -15,7 +15,7 @@ from isopleth.llm.arrays import binary_column, flat, offsets_of, portions, range
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How much text to encode at a time.
-ENCODE_BYTES = 8 * 2**20
+ENCODE_BYTES = 4 * 2**20
 
 _CACHE_BYTES = 24 * 2**20
 _IDS_AT_ONCE = 2**16
