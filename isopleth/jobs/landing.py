@@ -41,8 +41,9 @@ def land_hourly(runs: DataFrame, staging: Lake, lake: Lake, forecast_date: str |
     """
     dated = runs_of(runs, "hourly", forecast_date)
     staged = _checked(staging.stored_files(HOURLY.prefix, CONTROL_PREFIX)).where("starts_ok")
-    wanted = hourly_keys(requested_dates(dated)).join(staged, OBJECT_KEY)
-    ready = wanted.where(~F.col("deleted") | lake.holds(F.when(F.col("deleted"), F.col("file_uri"))))
+    ready = hourly_keys(requested_dates(dated)).join(staged, OBJECT_KEY)
+    if not staged.where("deleted").isEmpty():
+        ready = ready.where(~F.col("deleted") | lake.holds(F.when(F.col("deleted"), F.col("file_uri"))))
     days = materialize(
         ready.groupBy("bucket", "run_date").agg(
             F.expr("collect_list(struct(object_key, file_uri, deleted)) AS files"),

@@ -64,7 +64,7 @@ def normalize(frame: DataFrame, metric: str, keep: Sequence[str] = (), **names:
 
 def store_cells(frame: DataFrame, metric: str, keep: Sequence[str] = (), **names: str) -> DataFrame:
     """``normalize`` into a stored table, so that work in several steps reads and parses the raw text only once."""
-    return materialize(normalize(frame, metric, keep, **names), "cells")
+    return materialize(normalize(frame, metric, keep, **names), "cells", measured=False)
 
 
 def repeated_cells(cells: DataFrame) -> DataFrame:

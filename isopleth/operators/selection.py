@@ -93,7 +93,7 @@ def select_forecast(
     seen = Observation()
     label = unit_label("units")
     observed = fields.observe(seen, F.count("*").alias("rows"), F.min(label).alias("low"), F.max(label).alias("high"))
-    stored = materialize(observed.drop("units"), "selection")
+    stored = materialize(observed.drop("units"), "selection", measured=False)
 
     rows, low, high = (seen.get[name] for name in ("rows", "low", "high"))
     if not rows:

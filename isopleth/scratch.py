@@ -36,12 +36,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark.sparkContext, shared)}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, measured: bool = True) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
-    The result is computed once, survives the loss of any executor, and has a measured size.
+    The result is computed once, survives the loss of any executor, and has a measured size. Measuring costs a little
+    for each row, so it can be turned off for bulk data that is no candidate for a broadcast.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    return _write_and_read(rows, new_folder(rows.sparkSession, label), measured)
 
 
 @contextmanager
@@ -93,9 +94,11 @@ def as_lookup(rows: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(materialize(rows, label))
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    size = _measured[folder.rsplit("/", 1)[1]] = Observation()
-    rows.observe(size, F.expr(_table_bytes(rows.schema))).write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, measured: bool = True) -> DataFrame:
+    if measured:
+        size = _measured[folder.rsplit("/", 1)[1]] = Observation()
+        rows = rows.observe(size, F.expr(_table_bytes(rows.schema)))
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -17,7 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few months of date partitions are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _MOST_STEPS_AT_ONCE = 8
