@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from isopleth.llm.arrays import binary_column, flat, offsets_of, portions, ranges
+from isopleth.llm.words import string_hashes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How much text to encode at a time.
 ENCODE_BYTES = 4 * 2**20
 
-_CACHE_BYTES = 24 * 2**20
+_CACHE_BYTES, _CACHE_SLOTS = 20 * 2**20, 2**22
 _IDS_AT_ONCE = 2**16
 # Byte-level BPE spells printable Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
 _IS_PRINTABLE = np.array([0x20 < byte < 0x7F or 0xA0 < byte != 0xAD for byte in range(256)])
@@ -54,6 +55,41 @@ class SharedTokenizer:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+class _WordCache:
+    """Words and their ids in buffers of fixed size. A hash names each word's slot, and its bytes confirm the entry."""
+
+    def __init__(self, size: int, id_type: np.dtype):
+        # A word has at least one byte, and at most one id for each. Entry 0 is empty, and matches no word.
+        self.text, self.ids, self.count = np.empty(size, np.uint8), np.empty(size, id_type), 1
+        self.text_offsets, self.id_offsets = np.zeros((2, size + 2), np.int32)
+        self.entries = np.zeros(_CACHE_SLOTS, np.int32)
+
+    def has_room(self, size: int) -> bool:
+        return int(self.text_offsets[self.count]) + size <= len(self.text)
+
+    def find(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """Each word's entry, or 0."""
+        stored = pa.StringArray.from_buffers(self.count, pa.py_buffer(self.text_offsets), pa.py_buffer(self.text))
+        entries = self.entries.take(slots)
+        return entries * pc.equal(stored.take(entries), words).to_numpy(zero_copy_only=False)
+
+    def add(self, words: pa.Array, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Store words, which take over their slots, and return their entries."""
+        columns = (self.text, self.text_offsets, *flat(words)), (self.ids, self.id_offsets, ids, offsets_of(counts))
+        for buffer, offsets, values, own in columns:
+            start = int(offsets[self.count])
+            buffer[start : start + len(values)] = values
+            offsets[self.count : self.count + len(own)] = start + own
+        self.entries[slots] = entries = self.count + np.arange(len(words))
+        self.count += len(words)
+        return entries
+
+    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of entries, one after the other, and how many each has."""
+        counts = self.id_offsets[entries + 1] - self.id_offsets[entries]
+        return self.ids[ranges(self.id_offsets[entries], counts)], counts
+
+
 class _WordEncoder:
     """Cuts texts only where the tokenizer's own pattern always does, so the ids are those of the whole text."""
 
@@ -69,7 +105,7 @@ class _WordEncoder:
             and not any(t.lstrip or t.rstrip or t.single_word or t.content.strip().isalpha() for t in added)
         )
         self.inside_added = {byte for token in added for byte in token.content.encode()[1:] if not chr(byte).isalpha()}
-        self._forget()
+        self.cache = _WordCache(_CACHE_BYTES, id_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
@@ -78,11 +114,9 @@ class _WordEncoder:
         data, bounds = flat(texts)
         cuts = self._cuts(data, bounds)
         words = binary_column(data, cuts).dictionary_encode()
-        entries = self._entries(words.dictionary.view(pa.string()))
-        counts = self.offsets[entries + 1] - self.offsets[entries]
-        distinct_ids, starts = self.ids[ranges(self.offsets[entries], counts)], offsets_of(counts)
+        distinct_ids, counts = self._encode_distinct(words.dictionary.view(pa.string()))
 
-        sequence = words.indices.to_numpy()
+        sequence, starts = words.indices.to_numpy(), offsets_of(counts)
         offsets = offsets_of(counts.take(sequence))
         ids = np.empty(offsets[-1], self.id_type)
         for first, stop in portions(offsets, _IDS_AT_ONCE):
@@ -104,23 +138,19 @@ class _WordEncoder:
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the cache, to which new ones are added. A full cache starts afresh."""
-        if self.words.nbytes > _CACHE_BYTES:
-            self._forget()
-        wanted = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
-        entries, cached = np.full(len(words), -1), np.flatnonzero(wanted >= 0)
-        entries[wanted[cached]] = cached
-        new = np.flatnonzero(entries < 0)
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Take the ids from the cache, after adding the words that it lacks. A full cache starts afresh."""
+        data, bounds = flat(words)
+        if not self.cache.has_room(len(data)):
+            self.cache = _WordCache(max(_CACHE_BYTES, len(data)), self.id_type)
+        slots = (string_hashes(data, bounds[:-1], np.diff(bounds)) % _CACHE_SLOTS).view(np.int64)
+        entries = self.cache.find(words, slots)
+        new = np.flatnonzero(entries == 0)
         is_plain = pc.match_substring_regex(words.take(new), _ONE_LATIN_WORD).to_numpy(zero_copy_only=False)
         for chosen, encode in ((new[is_plain], self._encode_plain_words), (new[~is_plain], self._encode_texts)):
-            if len(chosen):
-                ids, counts = encode(words.take(chosen))
-                entries[chosen] = len(self.words) + np.arange(len(chosen))
-                self.words = pa.concat_arrays([self.words, words.take(chosen)])
-                self.ids = np.concatenate([self.ids, ids])
-                self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(counts)])
-        return entries
+            missing = words.take(chosen)
+            entries[chosen] = self.cache.add(missing, slots[chosen], *encode(missing))
+        return self.cache.ids_of(entries)
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
@@ -135,6 +165,3 @@ class _WordEncoder:
             ids += [token.id for token in tokenize(spelled[start:stop])]
             ends.append(len(ids))
         return np.array(ids, self.id_type), np.diff(ends)
-
-    def _forget(self) -> None:
-        self.words, self.ids, self.offsets = pa.array([], pa.string()), np.empty(0, self.id_type), np.zeros(1, np.int64)

@@ -18,7 +18,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     opens, closes = after & ~before, before & ~after
     opens[bounds], closes[bounds] = after[bounds], before[bounds]
     starts = np.flatnonzero(opens)
-    return _hashes(data, starts, np.flatnonzero(closes) - starts), np.searchsorted(starts, bounds)
+    return string_hashes(data, starts, np.flatnonzero(closes) - starts), np.searchsorted(starts, bounds)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +39,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return mix(combined[ranges(starts[:-1], counts)]), offsets_of(counts)
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each word is read eight bytes at a time, and its scrambled parts are added up."""
+def string_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash strings within ``data``. Each is read eight bytes at a time, and its scrambled parts are added up."""
     eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
 
     def part(at: np.ndarray, left: np.ndarray) -> np.ndarray:
