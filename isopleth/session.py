@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     SPLIT_HOT_KEYS: "true",
+    # A megabyte of forecasts is some 150,000 rows, which is worth a task. Spark would not split below four.
+    "spark.sql.files.openCostInBytes": str(2**20),
     # A map export compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls for every column expression.
