@@ -15,7 +15,7 @@ from isopleth.jobs.maps import EXTENT, PIXEL, VIEWPORT, labelled
 from isopleth.joins import join_lookup
 from isopleth.operators.cells import CELL_KEY, ON_THE_MAP, normalize
 from isopleth.operators.display import coverage_strips, paint, pixel_coverage
-from isopleth.operators.lattice import grid_geometry
+from isopleth.operators.lattice import axis_coordinates, grid_geometry
 from isopleth.operators.raster import nearest_index, project_cells
 from isopleth.operators.requests import DEFAULT_SIZE, GREYS, map_request, plan_views, with_scales
 from isopleth.operators.selection import select_forecast
@@ -89,7 +89,7 @@ class ForecastMap:
             self.counted = materialize(_count_copies(self.view), "cells")
             self.geometry, self.steps = run_together(
                 self.spark,
-                lambda: materialize(grid_geometry(self.counted.where("copies = 1")), "geometry"),
+                lambda: materialize(grid_geometry(axis_coordinates(self.counted.where("copies = 1"))), "geometry"),
                 lambda: materialize(timelines(self.counted.where("copies = 1")), "steps"),
             )
             self.grid, self._any_row = self.geometry.first(), self.view.first()

@@ -55,8 +55,8 @@ def lattice_positions(coordinates: DataFrame) -> DataFrame:
     return _ranked(coordinates, bands).selectExpr(*AXIS, "coordinate", "dense_index", index, "lattice_size", "spacing")
 
 
-def grid_geometry(cells: DataFrame) -> DataFrame:
-    """One row per grid with two regular axes.
+def grid_geometry(coordinates: DataFrame) -> DataFrame:
+    """One row per grid whose ``axis_coordinates`` form two regular axes.
 
     ``first_latitude``, ``latitude_step`` and ``lattice_rows`` describe one axis, and ``first_longitude``,
     ``longitude_step`` and ``lattice_cols`` the other; ``has_gaps`` says whether either has unused positions.
@@ -68,7 +68,7 @@ def grid_geometry(cells: DataFrame) -> DataFrame:
         return F.expr(f"max(if(axis = '{axis}', {field}, NULL))")
 
     grids = (
-        lattices(axis_coordinates(cells))
+        lattices(coordinates)
         .groupBy("grid_id")
         .agg(
             of("latitude", "least").alias("first_latitude"),

@@ -1,10 +1,13 @@
 """The data-quality rules that a grid must pass before it is mapped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.operators.cells import repeated_cells
-from isopleth.operators.lattice import grid_geometry, raster_mib
+from isopleth.functions.readings import is_finite
+from isopleth.operators.cells import CELL_KEY, ON_THE_MAP
+from isopleth.operators.lattice import AXIS, grid_geometry, raster_mib
 from isopleth.scratch import materialize
 
 DEFAULT_BUDGET_MIB = 64.0
@@ -46,21 +49,18 @@ class GridError(ValueError):
 def profile_grids(cells: DataFrame, budget_mib: float = DEFAULT_BUDGET_MIB) -> DataFrame:
     """One row per grid: its tallies, ``frames``, ``grid_geometry``, and the first rule broken as ``status``.
 
-    Only the search for duplicates shuffles a row per cell, and it carries nothing but the cell's key.
+    The cells are read once, so they need not be stored. Only the search for duplicates shuffles a row per cell.
     """
-    kinds = cells.groupBy("grid_id", "valid_time", "latitude_ok", "longitude_ok", "value_state").count()
-    findings = kinds.unionByName(repeated_cells(cells).select("grid_id", "copies"), allowMissingColumns=True)
-    tallies = findings.groupBy("grid_id").agg(
-        *(F.expr(f"sum(if({test}, count, 0)) AS {name}") for name, test in _TALLIES.items()),
-        F.count("copies").alias("repeated_cells"),
-        F.count_distinct("valid_time").alias("frames"),
+    per_cell = cells.groupBy(*CELL_KEY).agg(
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in _TALLIES.items()),
+        F.expr(f"bool_or({ON_THE_MAP}) AS on_map"),
     )
+    is_placed = F.col("valid_time").isNotNull() & is_finite("latitude") & is_finite("longitude")
+    repeated = F.when(is_placed & (F.col("row_count") > 1), 1).otherwise(0)
+    grids = _described(per_cell.withColumn("repeated_cells", repeated), [*_TALLIES, "repeated_cells"])
     first_broken = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, (broken, _) in RULES.items())
-    return (
-        tallies.join(grid_geometry(cells), "grid_id", "left")
-        .withColumn("within_budget", raster_mib() <= budget_mib)
-        .withColumn("status", F.expr(f"CASE {first_broken} ELSE 'ok' END"))
-    )
+    sized = grids.withColumn("within_budget", raster_mib() <= budget_mib)
+    return sized.withColumn("status", F.expr(f"CASE {first_broken} ELSE 'ok' END"))
 
 
 def validate(cells: DataFrame, *, strict: bool = False, budget_mib: float = DEFAULT_BUDGET_MIB) -> DataFrame:
@@ -85,7 +85,23 @@ def sound_grids(cells: DataFrame, budget_mib: float = DEFAULT_BUDGET_MIB) -> Dat
 
 def raster_sizes(cells: DataFrame, budget_mib: float = DEFAULT_BUDGET_MIB) -> DataFrame:
     """The frames, lattice, raster rows and memory need of each projectable grid, whatever else is wrong with it."""
-    frames = cells.groupBy("grid_id").agg(F.count_distinct("valid_time").alias("frames"))
-    grids = grid_geometry(cells).where("projectable").join(frames, "grid_id").withColumn("size_mib", raster_mib())
-    sized = grids.select("grid_id", "frames", "lattice_rows", "lattice_cols", "raster_rows", "size_mib")
+    grids = _described(cells.withColumn("on_map", F.expr(ON_THE_MAP))).where("projectable")
+    shape = ["frames", "lattice_rows", "lattice_cols", "raster_rows"]
+    sized = grids.select("grid_id", *shape, raster_mib().alias("size_mib"))
     return sized.withColumn("within_budget", F.coalesce(F.col("size_mib") <= budget_mib, F.lit(False)))
+
+
+def _described(cells: DataFrame, tallies: Sequence[str] = ()) -> DataFrame:
+    """Each grid's sums of ``tallies``, its ``frames``, and the geometry of its cells that are ``on_map``.
+
+    One pass reduces the cells to their margins, a row for each time, latitude and longitude of a grid. Everything
+    else is worked out from that small stored table.
+    """
+    sums = [F.sum(name).alias(name) for name in tallies]
+    sides = "stack(3, 'time', valid_time, NULL, 'latitude', NULL, latitude, 'longitude', NULL, longitude)"
+    reports = cells.selectExpr("grid_id", "on_map", *tallies, f"{sides} AS (axis, valid_time, coordinate)")
+    by_margin = reports.where("axis = 'time' OR on_map").groupBy(*AXIS, "valid_time", "coordinate")
+    margins = materialize(by_margin.agg(F.count("*").alias("cells"), *sums), "margins", measured=False)
+
+    totals = margins.where("axis = 'time'").groupBy("grid_id").agg(*sums, F.count("valid_time").alias("frames"))
+    return totals.join(grid_geometry(margins.where("axis != 'time'").select(*AXIS, "coordinate")), "grid_id", "left")

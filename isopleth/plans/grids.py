@@ -27,7 +27,7 @@ def multi_window_crop(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first data-quality rule that each grid breaks, and how many of its rows are bad in each way."""
     tallies = ["row_count", "bad_times", "bad_latitudes", "bad_longitudes", "junk_readings", "finite_readings"]
-    return validate(read_cells(spark, data_dir)).select("grid_id", "status", *tallies)
+    return validate(scan_cells(spark, data_dir)).select("grid_id", "status", *tallies)
 
 
 def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,13 @@ def axis_lattice(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outer cell edges of each regular grid in degrees and, if it can be projected, in Mercator metres."""
     metres = (f"if(projectable, {edge}, NULL) AS {edge}" for edge in ("y_south", "y_north", "x_west", "x_east"))
-    geometry = lattice.grid_geometry(read_timeless_cells(spark, data_dir))
+    geometry = lattice.grid_geometry(lattice.axis_coordinates(read_timeless_cells(spark, data_dir)))
     return geometry.selectExpr("grid_id", *Box._fields, "projectable", *metres)
 
 
 def raster_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large each projectable grid's raster would be, worked out without building it."""
-    return raster_sizes(read_cells(spark, data_dir).where(ON_THE_MAP))
+    return raster_sizes(scan_cells(spark, data_dir).where(ON_THE_MAP))
 
 
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:

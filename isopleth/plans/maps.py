@@ -28,7 +28,7 @@ from isopleth.operators.requests import (
 from isopleth.operators.timelines import footprint_coverage, frames_of, opening_step, timelines
 from isopleth.operators.validation import GridError, sound_grids
 from isopleth.plans.forecasts import forecast_view
-from isopleth.plans.inputs import read_cells, read_timeless_cells
+from isopleth.plans.inputs import read_cells, read_timeless_cells, scan_cells
 from isopleth.regions import LAND, STORED_REGIONS, Box
 from isopleth.scratch import materialize, new_folder
 from isopleth.session import run_together
@@ -139,7 +139,7 @@ def classify_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded view of each map, and the size of its display raster."""
     grids, bounds = run_together(
-        spark, lambda: sound_grids(read_cells(spark, data_dir)), lambda: Footprints(_shapes(spark, data_dir)).bounds()
+        spark, lambda: sound_grids(scan_cells(spark, data_dir)), lambda: Footprints(_shapes(spark, data_dir)).bounds()
     )
     views = plan_views(_requests(spark, data_dir), grids, bounds)
     return views.select("grid_id", "x_min", "x_max", "y_min", "y_max", "display_rows", "display_cols")
@@ -149,7 +149,7 @@ def coverage_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every display pixel of every map lies inside the requested footprints, from 0 to 255."""
     footprints = Footprints(_shapes(spark, data_dir))
     grids, bounds, _ = run_together(
-        spark, lambda: sound_grids(read_cells(spark, data_dir)), footprints.bounds, lambda: footprints.polygons
+        spark, lambda: sound_grids(scan_cells(spark, data_dir)), footprints.bounds, lambda: footprints.polygons
     )
     return pixel_coverage(coverage_strips(plan_views(_requests(spark, data_dir), grids, bounds), footprints))
 

@@ -13,6 +13,7 @@ from isopleth.operators.requests import with_colors
 from isopleth.operators.selection import best_rows
 from isopleth.plans.registry import all_queries
 from isopleth.session import run_together
+from isopleth.sources.tables import read_table
 from tests.odd_tables import LAYOUTS, write_table
 from tests.support import assert_rows, local, plan_of, records, values
 
@@ -106,6 +107,13 @@ def test_raw_grid_cells_are_scanned_once(spark, odd_dir, writes, name):
     assert len(re.findall(r"ReadSchema: .*?\b(?:valid_time:string|lat:|lon:|reading:)", plans)) == 1
 
 
+@pytest.mark.parametrize("name", ["grid_validation", "raster_shape"])
+def test_a_profile_stores_only_the_margins_of_the_grids(spark, sample_dir, writes, name):
+    QUERIES[name](spark, sample_dir)
+    [(path, _)] = writes
+    assert spark.read.parquet(path).count() < read_table(spark, sample_dir, "grid_cells").count() / 4
+
+
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
     with scratch.materialized(spark.range(3), "test") as stored:
