@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isopleth.llm.arrays import runs
 from isopleth.scratch import materialize
@@ -15,28 +17,57 @@ from isopleth.session import fan_out
 PARCELS = "shard bigint, records int, parcel binary"
 
 _RECORDS_AT_ONCE = 2**21
+# A batch of records is divided into at most two to the power of this many parcels.
+_BITS_PER_HOP = 12
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # For each session, what the setting was before, once for every block that is open in any thread.
 _open_blocks: dict[SparkSession, list[str]] = {}
 _changing_setting = Lock()
 
 
-def parcels(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Pack fixed-width records, sorted by their shard, into one ``PARCELS`` row for each shard.
+@dataclass(frozen=True)
+class Route:
+    """How records of ``dtype`` reach their shard, the number below ``shards`` that ``shard_of`` gives for each.
 
-    A shuffled row has some 20 bytes of overhead. In a parcel the records' first bytes come first, then their
-    second bytes and so on, which lets small counts and sorted hashes compress well.
+    Shards have a fixed size, so a large corpus has more of them than a batch has records, and a parcel for each shard
+    would hold a single record. Parcels are therefore addressed to ranges of shards, and each further shuffle narrows
+    the range. One reaches 4,096 shards and two reach 16 million.
     """
-    edges, codec = runs(shards), pa.Codec("zstd", 1)
-    grid = records.view(np.uint8).reshape(-1, records.itemsize)
-    packed = [codec.compress(grid[start:stop].T.ravel(), asbytes=True) for start, stop in zip(edges, edges[1:])]
-    return pa.record_batch(
-        {
-            "shard": shards[edges[:-1]].astype(np.int64),
-            "records": np.diff(edges).astype(np.int32),
-            "parcel": pa.array(packed, pa.binary()),
-        }
-    )
+
+    dtype: np.dtype
+    shards: int
+    shard_of: Callable[[np.ndarray], np.ndarray]
+
+    def parcels(self, records: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """Records as ``PARCELS`` rows, to be handed to ``deliver``."""
+        address = self.shard_of(records).astype(np.int64) >> self._open_bits(hop)
+        order = np.argsort(address, kind="stable") if (address[1:] < address[:-1]).any() else slice(None)
+        return _packed(address[order], records[order])
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Repack parcels until each is addressed to one shard.
+
+        A range of n shards is repacked in n lanes, so that no task gets more than a shard's worth. A record's lane
+        follows from the partition that sent it, and is thus the same when a task is retried.
+        """
+        hop, lane = 0, F.spark_partition_id().cast("bigint")
+        while bits := self._open_bits(hop):
+            dealt = fan_out(sent.withColumn("lane", lane % 2**bits), "shard", "lane")
+            hop, lane = hop + 1, F.col("lane")
+            sent = dealt.groupBy("shard", "lane").applyInArrow(self._relay(hop), f"{PARCELS}, lane bigint")
+        return sent.drop("lane")
+
+    def _open_bits(self, hop: int) -> int:
+        """How many low bits of a shard's number the addresses of a hop leave open."""
+        return max((self.shards - 1).bit_length() - (hop + 1) * _BITS_PER_HOP, 0)
+
+    def _relay(self, hop: int) -> Callable:
+        def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in _gathered(batches, self.dtype):
+                onward = self.parcels(records, hop)
+                yield onward.append_column("lane", pa.repeat(key[1], onward.num_rows))
+
+        return relay
 
 
 def reduce_shards(
@@ -83,6 +114,36 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def _packed(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """Pack fixed-width records, sorted by their shard, into one ``PARCELS`` row for each shard.
+
+    A shuffled row has some 20 bytes of overhead. In a parcel the records' first bytes come first, then their
+    second bytes and so on, which lets small counts and sorted hashes compress well.
+    """
+    edges, codec = runs(shards), pa.Codec("zstd", 1)
+    grid = records.view(np.uint8).reshape(-1, records.itemsize)
+    packed = [codec.compress(grid[start:stop].T.ravel(), asbytes=True) for start, stop in zip(edges, edges[1:])]
+    return pa.record_batch(
+        {
+            "shard": shards[edges[:-1]].astype(np.int64),
+            "records": np.diff(edges).astype(np.int32),
+            "parcel": pa.array(packed, pa.binary()),
+        }
+    )
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    """The records of parcels, in arrays of bounded size."""
+    held = []
+    for batch in batches:
+        held.append(_unpacked(batch, dtype))
+        if sum(map(len, held)) >= _RECORDS_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def _unpacked(received: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     counts, codec = received["records"].to_pylist(), pa.Codec("zstd")
     records, start = np.empty(sum(counts), dtype), 0

@@ -29,7 +29,7 @@ from isopleth.geometry.components import connected_components, part_roots, with_
 from isopleth.joins import join_lookup, salted_join
 from isopleth.llm.arrays import mix, offsets_of, owners_of, runs, slices
 from isopleth.llm.documents import kept_rows, keyed_texts, text_bytes
-from isopleth.llm.exchange import PARCELS, parcels, reduce_shards, store
+from isopleth.llm.exchange import PARCELS, Route, reduce_shards, store
 from isopleth.llm.words import shingle_hashes
 from isopleth.session import fan_out, task_count
 
@@ -126,15 +126,20 @@ def _private_counts(texts: DataFrame, likeness: _Likeness) -> DataFrame:
     """
     tasks = task_count(texts.sparkSession)
     reported = min(int(2.5 * (1 - likeness.part / likeness.whole) * 2**64) + 2**58, 2**64 - 1)
-    report = partial(_sightings, likeness.width, reported, max(text_bytes(texts) // _SHARD_BYTES, tasks))
-    sightings = texts.select("owner", "text").mapInArrow(report, PARCELS)
-    tallies = reduce_shards(sightings, _SIGHTING, _merged_sightings, partial(_tallies, tasks), PARCELS)
-    totals = reduce_shards(tallies, _TALLY, _added_tallies, _totals, "owner bigint, private bigint, rows bigint")
+    shards = max(text_bytes(texts) // _SHARD_BYTES, tasks)
+    by_shingle = Route(_SIGHTING, shards, lambda sent: np.minimum(sent["shingle"] // (reported // shards), shards - 1))
+    by_owner = Route(_TALLY, tasks, lambda sent: mix(sent["owner"].astype(np.uint64)) % tasks)
+
+    report = partial(_sightings, likeness.width, reported, by_shingle)
+    sightings = by_shingle.deliver(texts.select("owner", "text").mapInArrow(report, PARCELS))
+    tallies = reduce_shards(sightings, _SIGHTING, _merged_sightings, partial(_tallies, by_owner), PARCELS)
+    schema = "owner bigint, private bigint, rows bigint"
+    totals = reduce_shards(by_owner.deliver(tallies), _TALLY, _added_tallies, _totals, schema)
     everything = totals.unionByName(texts.selectExpr("owner", "0L AS private", "1L AS rows")).groupBy("owner")
     return everything.agg(F.expr("sum(private) AS private"), F.expr("sum(rows) AS rows")).where("rows = 1").drop("rows")
 
 
-def _sightings(width: int, reported: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sightings(width: int, reported: int, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A batch reports each shingle once, however many of its documents have it."""
     for batch in slices(batches, _SLICE_BYTES):
         shingles, offsets = shingle_hashes(batch["text"], width)
@@ -145,7 +150,7 @@ def _sightings(width: int, reported: int, shards: int, batches: Iterable[pa.Reco
         records = np.empty(len(firsts), _SIGHTING)
         records["shingle"], records["owner"] = shingles[firsts], batch["owner"].to_numpy()[rows[firsts]]
         records["alone"] = np.minimum.reduceat(rows, firsts) == np.maximum.reduceat(rows, firsts)
-        yield parcels(records["shingle"] // max(reported // shards, 1), records)
+        yield route.parcels(records)
 
 
 def _merged_sightings(parts: list[np.ndarray]) -> np.ndarray:
@@ -157,12 +162,11 @@ def _merged_sightings(parts: list[np.ndarray]) -> np.ndarray:
     return merged
 
 
-def _tallies(shards: int, _: int, sightings: np.ndarray) -> pa.RecordBatch:
+def _tallies(route: Route, _: int, sightings: np.ndarray) -> pa.RecordBatch:
     owners, counts = np.unique(sightings["owner"][sightings["alone"]], return_counts=True)
-    shard = mix(owners.astype(np.uint64)) % shards
-    order, records = np.argsort(shard, kind="stable"), np.empty(len(owners), _TALLY)
-    records["owner"], records["private"] = owners[order], counts[order]
-    return parcels(shard[order], records)
+    records = np.empty(len(owners), _TALLY)
+    records["owner"], records["private"] = owners, counts
+    return route.parcels(records)
 
 
 def _added_tallies(parts: list[np.ndarray]) -> np.ndarray:

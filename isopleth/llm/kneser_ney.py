@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from isopleth.llm.arrays import GOLDEN, mix, owners_of, ranges, runs, slices
 from isopleth.llm.documents import TEXT, text_bytes, use_small_batches, with_text_columns
-from isopleth.llm.exchange import PARCELS, parcels, reduce_shards, shuffles_released
+from isopleth.llm.exchange import PARCELS, Route, reduce_shards, shuffles_released
 from isopleth.llm.hash_arrays import HashTable
 from isopleth.llm.words import word_hashes
 from isopleth.scratch import qualified
@@ -112,10 +112,11 @@ def _count_order(texts: DataFrame, model: NgramModel, order: int) -> dict[str, i
     """Write one order's table, and return its totals and its counts of adjusted counts."""
     spark, table = texts.sparkSession, model.table(order)
     every_shard = spark.range(2**model.shard_bits).selectExpr("id AS shard", "0 AS records", "X'' AS parcel")
-    sent = texts.mapInArrow(partial(_partial_counts, model, order), PARCELS).union(every_shard)
+    route = Route(_record_type(table), 2**model.shard_bits, lambda records: table.shard_of(records["hash"]))
+    sent = route.deliver(texts.mapInArrow(partial(_partial_counts, model, order, route), PARCELS)).union(every_shard)
     names = ["tokens", "types", "total", *(f"seen_{n}" for n in range(1, 5))]
     schema = ", ".join(f"{name} bigint" for name in names)
-    summaries = reduce_shards(sent, _record_type(table), _added_up, partial(_write_shard, table), schema)
+    summaries = reduce_shards(sent, route.dtype, _added_up, partial(_write_shard, table), schema)
     with shuffles_released(spark):
         return summaries.agg(*(F.sum(name).alias(name) for name in names)).collect()[0].asDict()
 
@@ -141,14 +142,16 @@ def _record_type(table: HashTable) -> np.dtype:
     return np.dtype([("hash", "<u8"), ("count", "<u4"), *((name, "<f4") for name in _SUMS[: table.columns - 1])])
 
 
-def _partial_counts(model: NgramModel, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_counts(
+    model: NgramModel, order: int, route: Route, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     table = model.table(order)
     longer = model.table(order + 1).reader() if order < model.order else None
     for batch in slices(batches, _SLICE_BYTES):
         grams, _ = _ngrams(batch["text"], min(order + 1, model.order))
         is_token = grams[0] != _START
         distinct, gram = np.unique(grams[order - 1], return_inverse=True)
-        records = np.empty(len(distinct), _record_type(table))
+        records = np.empty(len(distinct), route.dtype)
         records["hash"], records["count"] = distinct, np.bincount(gram, is_token)
         if longer:
             above = longer(grams[order])
@@ -157,7 +160,7 @@ def _partial_counts(model: NgramModel, order: int, batches: Iterable[pa.RecordBa
             records["total"] = np.bincount(context, weight * adjusted)
             by_size = np.bincount(context * 3 + np.clip(adjusted, 1, 3) - 1, weight, 3 * len(distinct))
             records["once"], records["twice"], records["more"] = by_size.reshape(-1, 3).T
-        yield parcels(table.shard_of(distinct), records)
+        yield route.parcels(records)
 
 
 def _added_up(parts: list[np.ndarray]) -> np.ndarray:

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from isopleth.llm import exchange
 from isopleth.llm.jaccard_join import jaccard_components
@@ -10,7 +11,7 @@ from isopleth.llm.words import shingle_hashes
 from tests.llm.corpus import awkward_rows, documents, shingles, tuples
 from tests.llm.test_jaccard_join import all_pairs
 from tests.llm.test_kneser_ney import Textbook
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_shingle_hashes_are_equal_just_where_the_shingles_are():
@@ -21,7 +22,29 @@ def test_shingle_hashes_are_equal_just_where_the_shingles_are():
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
 
 
-def test_combining_a_shard_bit_by_bit_changes_no_result(spark, monkeypatch, request, tmp_path):
+@pytest.mark.parametrize(("shards", "shuffles"), [(1, 0), (8, 0), (9, 1), (300, 2)])
+def test_records_reach_their_shards_in_few_parcels(spark, monkeypatch, shards, shuffles):
+    monkeypatch.setattr(exchange, "_BITS_PER_HOP", 3)
+    dtype = np.dtype([("key", "<i8")])
+    route = exchange.Route(dtype, shards, lambda records: records["key"] % shards)
+    assert route.parcels(np.arange(6000).view(dtype)).num_rows <= 8
+
+    def send(batches):
+        return (route.parcels(batch["id"].to_numpy().view(dtype)) for batch in batches)
+
+    delivered = route.deliver(spark.range(0, 6000, 1, 5).mapInArrow(send, exchange.PARCELS))
+    assert plan_of(delivered).count("Exchange") == shuffles
+    arrived = [
+        (key, parcel["shard"][0].as_py())
+        for parcel in delivered.toArrow().to_batches(1)
+        for key in exchange._unpacked(parcel, dtype)["key"].tolist()
+    ]
+    assert sorted(arrived) == [(key, key % shards) for key in range(6000)]
+
+
+@pytest.mark.parametrize("bits_per_hop", [12, 2])
+def test_combining_a_shard_bit_by_bit_changes_no_result(spark, monkeypatch, request, tmp_path, bits_per_hop):
+    monkeypatch.setattr(exchange, "_BITS_PER_HOP", bits_per_hop)
     monkeypatch.setattr(exchange, "_RECORDS_AT_ONCE", 1)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
