@@ -48,7 +48,7 @@ def pack_documents(
     that runs dry leaves its part to those that remain. Without ``shares`` every window mirrors the whole corpus.
     The named sources and the ``own_queues`` largest have a queue each; all others, and a null source, share one.
 
-    A queue's documents follow a hash of their ids, so the result does not depend on the partitioning. A null or
+    A queue's documents follow a hash of id and length, so the result does not depend on the partitioning. A null or
     empty text is just the end id, and a long one runs through many sequences. Rows with a null or repeated id are
     packed like any other, ties going by their tokens. Other columns are ignored. An empty table gives no pieces.
     """
@@ -140,10 +140,12 @@ def _weights(sources: list[str], sizes: np.ndarray, shares: Mapping[str, float])
 def _with_queue_start(queued: DataFrame) -> DataFrame:
     """Add the number of tokens ahead of each document in its queue.
 
-    A queue is summed in bands of the hash that orders it, so even a huge source is spread over all tasks.
+    A queue is summed in bands of the hash that orders it, so even a huge source is spread over all tasks. The length
+    in that hash does the same for rows that share one id or have none.
     """
     band_bits = (4 * task_count(queued.sparkSession)).bit_length()
-    banded = queued.selectExpr("*", "xxhash64(doc_id) AS draw", f"shiftright(draw, {64 - band_bits}) AS band")
+    draw = "xxhash64(doc_id, doc_tokens) AS draw"
+    banded = queued.selectExpr("*", draw, f"shiftright(draw, {64 - band_bits}) AS band")
     bands = banded.groupBy("queue", "band").agg(F.sum("doc_tokens").alias("tokens"))
     ahead = bands.selectExpr("queue", "band", "sum(tokens) OVER (PARTITION BY queue ORDER BY band) - tokens AS ahead")
     so_far = Window.partitionBy("queue", "band").orderBy("draw", "ids").rowsBetween(Window.unboundedPreceding, 0)

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isopleth.llm import range_coder
 from isopleth.llm.arrays import binary_column, offsets_of, portions, slices
@@ -36,6 +37,7 @@ from isopleth.sources import files
 
 BLOCK_IDS = 2**21
 
+_DIVIDING_CHARS = 32
 _MAGIC = b"ITK1"
 _HEADER = "<4sIII"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("length", "<u4")])
@@ -56,7 +58,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: SharedTokenizer,
         raise ValueError(f"Token files hold ids below {range_coder.LARGEST_VOCABULARY}.")
     spark = docs.sparkSession
     folder = qualified(spark, folder)
-    ordered = texts_of(docs).repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    # Rows that share an id, or have none, can be divided among files by how their texts begin.
+    divided = texts_of(docs).repartitionByRange(task_count(spark), "doc_id", F.substring("text", 1, _DIVIDING_CHARS))
+    ordered = divided.sortWithinPartitions("doc_id", "text")
     write = partial(_write_file, folder, tokenizer, block_ids)
     manifest = ordered.selectExpr("doc_id", "make_valid_utf8(text) AS text").mapInArrow(write, _MANIFEST)
     with shuffles_released(spark):

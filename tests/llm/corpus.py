@@ -83,12 +83,20 @@ def tuples(frame: DataFrame) -> Counter:
     return Counter(map(tuple, frame.collect()))
 
 
-@contextmanager
 def nothing_broadcast(spark: SparkSession):
     """The plans that tables too large for any broadcast get."""
-    settings = ["spark.isopleth.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold"]
-    for name in settings:
-        spark.conf.set(name, -1)
+    return _with_settings(spark, {"spark.isopleth.broadcastBytes": -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+def partitions_kept_apart(spark: SparkSession):
+    """As with large tables, every shuffle partition gets a task of its own."""
+    return _with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@contextmanager
+def _with_settings(spark: SparkSession, settings: dict):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -7,7 +7,7 @@ import pytest
 
 from isopleth.llm import queries
 from isopleth.llm.packing import RoundRobin, assemble_sequences, pack_documents
-from tests.llm.corpus import awkward_rows, documents, nothing_broadcast, prose, tuples
+from tests.llm.corpus import awkward_rows, documents, nothing_broadcast, partitions_kept_apart, prose, tuples
 
 
 def turn_by_turn(sizes: list[int], weights: np.ndarray, round_tokens: int) -> list[list[int]]:
@@ -73,6 +73,14 @@ def test_awkward_rows_are_packed_whole_however_they_are_partitioned(spark, token
         assert tuples(pack_documents(documents(spark, rows[::-1], 7), tokenizer, 100, own_queues=2)) == tuples(packed)
 
 
+def test_rows_without_ids_are_spread_over_tasks(spark, tokenizer):
+    docs = documents(spark, [(None, "word " * count, None, "web") for count in range(200)])
+    with partitions_kept_apart(spark):
+        firsts = pack_documents(docs, tokenizer).where("start = 0").selectExpr("spark_partition_id()")
+        loads = tuples(firsts).values()
+    assert sum(loads) == 200 and max(loads) < 100
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b c d e f g h i j", 5), ("a b c d e f g h i j k", 0)])
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, tokenizer, plain_ids, text, padding):
     sequences = assemble_sequences(pack_documents(documents(spark, [(1, text)]), tokenizer, 8), 8)

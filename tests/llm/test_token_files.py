@@ -69,6 +69,15 @@ def test_awkward_rows_come_back_in_order_from_many_blocks(spark, tokenizer, plai
         write_token_files(documents(spark, rows), folder, tokenizer)
 
 
+def test_rows_without_ids_are_spread_over_files_in_order(spark, tokenizer, plain_ids, tmp_path):
+    chance = random.Random(2)
+    texts = [prose(chance, 20) for _ in range(200)]
+    write_token_files(documents(spark, [(None, text) for text in texts]), str(tmp_path), tokenizer)
+    assert len(list(tmp_path.glob("*.tok"))) > 4
+    found = [row.ids for row in sorted(read_token_files(spark, str(tmp_path)).select("start", "ids").collect())]
+    assert found == [np.array(plain_ids(text), "<u4").tobytes() for text in sorted(texts, key=str.encode)]
+
+
 def test_a_damaged_block_is_refused_and_a_stray_file_ignored(spark, tokenizer, tmp_path):
     write_token_files(documents(spark, [(1, "some text " * 50)]), str(tmp_path), tokenizer)
     (path,) = tmp_path.glob("*.tok")
