@@ -29,7 +29,7 @@ URL_RULES = {
     "com/de/": "block",
 }
 
-# The results of ``exact_copy_report`` and ``near_copy_report`` in DuckDB's SQL.
+# The results of ``exact_copy_report``, ``near_copy_report`` and ``contamination_report`` in DuckDB's SQL.
 EXACT_COPY_GROUPS_SQL = """
 WITH lowered AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -64,6 +64,28 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+CONTAINED_ITEMS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark
+), split AS MATERIALIZED (
+    SELECT is_item, id, row_number() OVER () AS owner, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM texts
+), placed AS (
+    SELECT is_item, id, owner, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT is_item, id, owner, concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own,
+        lead(word, 3) OVER own, lead(word, 4) OVER own) AS shingle
+    FROM placed WINDOW own AS (PARTITION BY owner ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
+), items AS (
+    SELECT id AS item_id, owner, shingle, count(*) OVER (PARTITION BY owner) AS n_item_shingles
+    FROM shingles WHERE is_item
+)
+SELECT id AS doc_id, item_id, count(*) AS n_shared, n_item_shingles, count(*) / n_item_shingles AS containment
+FROM shingles JOIN items USING (shingle) WHERE NOT is_item
+GROUP BY shingles.owner, id, items.owner, item_id, n_item_shingles HAVING 5 * count(*) >= 4 * n_item_shingles
+"""
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from isopleth.llm import queries
 from isopleth.llm.contamination import INDEX_BYTES, drop_contaminated, find_contamination
 from tests.llm.corpus import awkward_rows, documents, edited, prose, shingles, tuples
-from tests.support import table
+from tests.support import assert_rows, run_sql, table
 
 
 def benchmark(spark, items: list[tuple]):
@@ -57,3 +57,8 @@ def test_empty_tables_give_no_rows(spark):
 def test_the_report_finds_all_leaks_in_the_sample_corpus(spark, sample_dir, sample_rows):
     expected = all_pairs(sample_rows, [(row["item_id"], row["text"]) for row in table(sample_dir, "benchmark")])
     assert expected and tuples(queries.contamination_report(spark, sample_dir)) == expected
+
+
+def test_the_report_matches_its_sql(spark, sample_dir):
+    expected = run_sql(sample_dir, queries.CONTAINED_ITEMS_SQL).to_pylist()
+    assert_rows(queries.contamination_report(spark, sample_dir), expected)
