@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -124,10 +125,11 @@ def commit_loads(
         dates = [day.day for day in share]
         committing = loads.where(F.col("day").between(dates[0], dates[-1]))
 
+        preparations = [partial(dataset_rows, committing, dataset)]
         if any(day.known for day in share):
-            outdated = committing.where("ledger_checksum IS NOT NULL").select(ledger_key(warehouse, dataset))
-            warehouse.merge(dataset.ledger, removed=broadcast_if_small(outdated), run_days=dates)
-        paths, fresh = broadcast_if_small(committing.select("db_path")), dataset_rows(committing, dataset)
+            preparations.append(partial(_withdraw_checksums, warehouse, dataset, committing, dates))
+        fresh, *_ = run_together(warehouse.spark, *preparations)
+        paths = broadcast_if_small(committing.select("db_path"))
         warehouse.merge(dataset.table, updates=() if part else updates, removed=paths, added=fresh, run_days=dates)
         rekey_ledger(warehouse, dataset)
         if on_rows_written:
@@ -188,5 +190,10 @@ def _inspected(changed: DataFrame, dataset: Dataset) -> DataFrame:
     return materialize(loads, "load-plan")
 
 
+def _withdraw_checksums(warehouse: Warehouse, dataset: Dataset, loads: DataFrame, run_days: Sequence[int]) -> None:
+    outdated = loads.where("ledger_checksum IS NOT NULL").select(ledger_key(warehouse, dataset))
+    warehouse.merge(dataset.ledger, removed=broadcast_if_small(outdated), run_days=run_days)
+
+
 def _definition_uri(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.location}/{name}.dataset.json"

@@ -86,7 +86,7 @@ class _Pointer:
         columns = {column.name.lower(): column for column in self.schema}
         if "datadate" in columns and isinstance(columns["datadate"].dataType, IntegralType) and "db_path" in columns:
             # This runs for every row that is written, and costs a fraction of ``run_day``.
-            named_first = "instr(db_path, '/date=' || datadate || '/') = greatest(instr(db_path, '/date='), 1)"
+            named_first = "substring(db_path, instr(db_path, '/date='), 15) = '/date=' || datadate || '/'"
             in_place = f"datadate BETWEEN 10000000 AND 99999999 AND {named_first}"
             return {columns["datadate"].name: "datadate", _STRAY: f"if(db_path IS NULL OR {in_place}, 0, 1)"}
         if "run_date" in columns:
