@@ -9,7 +9,9 @@ from isopleth.geometry import planar
 from isopleth.geometry.index import CELL, DEGREES, cell_entries, position_in_cell
 from isopleth.geometry.overlay import PROBE, Overlay
 from isopleth.geometry.planar import along, beside, bind, length, offset, passage, point
+from isopleth.joins import join_lookup
 from isopleth.regions import Box
+from isopleth.scratch import materialize
 
 # Far from any simple fraction, so that a probe there does not stand at a vertex of something else.
 _PROBE_SHARE = (3 - 5**0.5) / 2
@@ -35,14 +37,19 @@ def within(polygons: DataFrame, keys: Sequence[str], area: Overlay) -> DataFrame
     first_edges = polygons.selectExpr(*keys, f"{start}.x AS x1", f"{start}.y AS y1", f"{end}.x AS x2", f"{end}.y AS y2")
     anchored = area.probe_right(first_edges, _PROBE_SHARE).where("right_in").selectExpr(*keys, "true AS passed")
 
-    shore = DEGREES.cells(area.probe_right(area.cut_edges).where("NOT right_in"))
-    meetings = cell_entries(polygons, keys, DEGREES).join(shore, CELL)
+    shore = DEGREES.cells(area.probe_right(area.cut_edges).where("NOT right_in").select("x1", "y1", "x2", "y2"))
+    meetings = shore_meetings(polygons, keys, materialize(shore, "shore"))
     breached = meetings.where(_runs_through()).selectExpr(*keys, "false AS passed")
 
     verdicts = anchored.union(breached).groupBy(*keys).agg(F.bool_and("passed").alias("passed"))
     return polygons.join(verdicts.where("passed"), list(keys), "left_semi")
 
 
+def shore_meetings(polygons: DataFrame, keys: Sequence[str], shore: DataFrame) -> DataFrame:
+    """Each polygon's cell entries with the stored ``shore`` segments of their cells. A crowded cell is shared out."""
+    return join_lookup(cell_entries(polygons, keys, DEGREES), shore, CELL, told_apart_by=keys)
+
+
 def away_from(paths: DataFrame, keys: Sequence[str], area: Overlay, boundary: DataFrame, distance: float) -> DataFrame:
     """The stretches of each ``path`` that lie more than ``distance`` outside ``area``, whose outline is ``boundary``.
 

@@ -14,19 +14,25 @@ from isopleth.session import task_count
 _SLOTS_PER_TASK, _MOST_SLOTS = 16, 2**16
 
 
-def join_lookup(rows: DataFrame, stored: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, stored: DataFrame, on: str | Sequence[str], how: str = "inner", told_apart_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` to a stored lookup table: by broadcast if that is small, and otherwise with hot keys salted."""
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(F.broadcast(stored), keys, how) if is_small(stored) else salted_join(rows, stored, keys, how)
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), keys, how)
+    return salted_join(rows, stored, keys, how, told_apart_by)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", told_apart_by: Sequence[str] = ()
+) -> DataFrame:
     """An inner, left, semi or anti shuffle join in which no key of ``rows`` overloads a task.
 
     Rows are first counted by hash slot, which gives a summary of fixed size. The rows of a crowded slot are then
     dealt over as many salts as they need, and the lookup's rows of that slot are repeated for each salt. A row's
-    salt follows from its numbers and its partition, not from its position, so a retried task deals the same way.
-    The keys must have the same types on both sides.
+    salt follows from its partition, its numbers and the columns ``told_apart_by``, not from its position, so a
+    retried task deals the same way. The keys must have the same types on both sides.
     """
     tasks = task_count(rows.sparkSession)
     slots = min(_SLOTS_PER_TASK * tasks, _MOST_SLOTS)
@@ -38,6 +44,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     salts = array_literal((math.ceil(loads.get(number, 1) / bearable) for number in range(slots)), "int")[slot]
     numbers = (quoted(column.name) for column in rows.schema if isinstance(column.dataType, NumericType))
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers, *told_apart_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

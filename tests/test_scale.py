@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isopleth import scratch
+from isopleth.geometry.relations import shore_meetings
 from isopleth.joins import salted_join
 from isopleth.operators.lookup import in_all_units
 from isopleth.operators.requests import with_colors
@@ -82,6 +83,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_several_tasks(spark, no_a
     assert sum(hot) == 10_000 and max(hot) < 5_000
 
 
+def test_a_crowded_shore_cell_is_spread_over_several_tasks(spark, no_automatic_broadcast, request):
+    spark.conf.set(scratch.BROADCAST_SETTING, -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.enabled", True))
+    corners = ", ".join(f"struct(cell + 0.{x}d AS x, 0.{y}d AS y)" for x, y in ((2, 2), (8, 2), (5, 8), (2, 2)))
+    ponds = spark.range(600).selectExpr("string(id) AS name", "if(id % 3 = 0, 0, id % 200 + 1) AS cell")
+    shore = spark.range(201).selectExpr("int(id) AS cell_x", "0 AS cell_y", "id AS x1")
+    polygons = ponds.selectExpr("name", f"array(array({corners})) AS paths")
+    met = shore_meetings(polygons, ["name"], scratch.materialize(shore, "test"))
+    hot = values(met.groupBy(F.spark_partition_id().alias("task")).agg(F.expr("count_if(cell_x = 0)")).drop("task"))
+    assert sum(hot) == 200 and max(hot) < 100
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_join_result(spark, how):
     rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id", "map(1, id) AS m")
