@@ -69,6 +69,7 @@ _ARGUMENTS = {
     "--runs": {"help": "Parquet download runs (default: one run, now, for --bucket)"},
     "--bucket": {"help": "just this bucket"},
     "--key": {"help": "just this object"},
+    "--verify": {"action": "store_true", "help": "hash every file, even if its size and time are unchanged"},
     "--date": {"help": "the forecast date as YYYYMMDD (default: from the time of the run)"},
     "--region": {"action": "append", "default": [], "help": "a region name; repeat for several"},
     "--metric": {"default": "value", "help": "the measured column (default: %(default)s)"},
@@ -133,11 +134,19 @@ def _register(spark: SparkSession, args: Namespace) -> None:
     load.register_dataset(_warehouse(spark, args), dataset)
 
 
-@_command("load", "dataset", "--lake", "--warehouse", "--region", "--bucket", "--key")
+@_command("load", "dataset", "--lake", "--warehouse", "--region", "--bucket", "--key", "--verify")
 def _load(spark: SparkSession, args: Namespace) -> str:
     """Load a dataset's new and changed files, for all stored regions unless some are named."""
     stores, regions = (Lake(spark, args.lake), _warehouse(spark, args)), args.region or STORED_REGIONS
-    return f"objects loaded: {load.load_dataset(*stores, args.dataset, regions, bucket=args.bucket, key=args.key)}"
+    loaded = load.load_dataset(*stores, args.dataset, regions, bucket=args.bucket, key=args.key, verify=args.verify)
+    return f"objects loaded: {loaded}"
+
+
+@_command("watch", "dataset", "--lake", "--warehouse", "--checkpoint-dir", "--region", "--every")
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Follow the lake folder, loading a dataset's new and overwritten files."""
+    stores, regions = (Lake(spark, args.lake), _warehouse(spark, args)), args.region or STORED_REGIONS
+    ingest.watch_lake(*stores, args.checkpoint_dir, args.dataset, regions, args.every).awaitTermination()
 
 
 @_command("stream", "stream", "--input", "--checkpoint-dir", "--warehouse", "--every")
@@ -154,20 +163,27 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 @_command("sql", "statement", "--warehouse", *_BINDINGS, "--output")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL on the warehouse."""
+    """Run a SQL statement that reads or changes the tables."""
     return _warehouse(spark, args).query(args.statement, _parameters(args))
 
 
 @_command("delete", "table", "condition", "--warehouse", *_BINDINGS)
-def _delete(spark: SparkSession, args: Namespace) -> None:
+def _delete(spark: SparkSession, args: Namespace) -> str:
     """Delete the rows that match a condition."""
-    _warehouse(spark, args).delete_where(args.table, args.condition, _parameters(args))
+    return f"rows deleted: {_warehouse(spark, args).delete_where(args.table, args.condition, _parameters(args))}"
 
 
 @_command("update", "table", "condition", "--set", "--warehouse", *_BINDINGS)
-def _update(spark: SparkSession, args: Namespace) -> None:
+def _update(spark: SparkSession, args: Namespace) -> str:
     """Set columns on the rows that match a condition."""
-    _warehouse(spark, args).update_where(args.table, dict(args.set), args.condition, _parameters(args))
+    updated = _warehouse(spark, args).update_where(args.table, dict(args.set), args.condition, _parameters(args))
+    return f"rows updated: {updated}"
+
+
+@_command("compact", "table", "--warehouse")
+def _compact(spark: SparkSession, args: Namespace) -> str:
+    """Rewrite a table's small and unordered files by run date and object."""
+    return f"files replaced: {_warehouse(spark, args).compact(args.table)}"
 
 
 @_command("tables", "--warehouse", "--drop")

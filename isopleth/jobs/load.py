@@ -3,6 +3,9 @@
 The unit of loading is one object in one region, named by its ``db_path``. The ledger holds the checksum that each
 unit had when it was loaded. A unit's entry is withdrawn before its rows change and recorded again afterwards, so
 the worst that a stop can cause is that the unit is loaded once more.
+
+A load costs what has changed, plus one listing. A hidden table remembers each file's checksum under its size and
+time, so an untouched file is not opened, and only table files with old rows of a unit are rewritten.
 """
 
 import json
@@ -17,22 +20,24 @@ from pyspark.sql import functions as F
 
 from isopleth import regions as region_names
 from isopleth.datasets import DATASETS, Dataset, find_dataset
-from isopleth.functions.objects import key_problem, lead_month
+from isopleth.functions.objects import key_problem, lead_month, source_uri
 from isopleth.jobs.migrations import current_ledger, ledger_key, pending_updates, prepare_tables, rekey_ledger
 from isopleth.operators.decode import decode_files, inspect_files
 from isopleth.operators.lake_state import OBJECT_KEY, new_or_changed, per_region
-from isopleth.scratch import broadcast_if_small, materialize
+from isopleth.scratch import materialize, materialized
 from isopleth.session import fan_out, run_together
 from isopleth.sources.exports import write_export
 from isopleth.sources.files import read_text, replace_file
 from isopleth.sources.frames import LocalFrame, from_local
 from isopleth.sources.lake import Lake, file_checksum
-from isopleth.sources.warehouse import Update, Warehouse, run_day
+from isopleth.sources.table_files import cluster_key
+from isopleth.sources.warehouse import Update, Warehouse
 
 logger = logging.getLogger(__name__)
 
 DAYS_PER_COMMIT = 100
 QUARANTINE_COLUMNS = {"source_uri": "string", "checksum": "string", "reason": "string"}
+CHECKSUM_COLUMNS = {"source_uri": "string", "stamp": "string", "checksum": "string"}
 
 Progress = Callable[[int, int], None] | None
 
@@ -59,13 +64,15 @@ def load_dataset(
     *,
     bucket: str | None = None,
     key: str | None = None,
+    verify: bool = False,
     min_commits: int = 1,
     on_rows_written: Progress = None,
 ) -> int:
     """Load a dataset's new and changed files for ``regions``, and return how many objects times regions that was.
 
     All buckets are loaded unless ``bucket`` is given, and all files unless ``key`` is. A file that can't be loaded
-    changes nothing and is entered in the dataset's quarantine table. A long backlog is committed in parts, at
+    changes nothing and is entered in the dataset's quarantine table. With ``verify`` every file is hashed anew, which
+    also finds one that was changed and then given its old size and time. A long backlog is committed in parts, at
     least ``min_commits`` of them, so that a stop loses little work. ``on_rows_written(part, parts)`` is called
     when a part's rows are in place and its checksums are about to be recorded.
     """
@@ -74,14 +81,33 @@ def load_dataset(
     if key is not None and files.isEmpty():
         raise FileNotFoundError(f"The lake holds no object {key!r}.")
     prepare_tables(warehouse, dataset)
+    return load_files(warehouse, dataset, files, regions, verify, min_commits, on_rows_written)
 
-    pending = _inspected(changed_files(files, current_ledger(warehouse, dataset), regions), dataset)
-    loads, updates = pending.where("problem IS NULL"), pending_updates(warehouse, dataset)
-    loaded, _ = run_together(
-        lake.spark,
-        lambda: commit_loads(warehouse, dataset, loads, updates, min_commits, on_rows_written),
-        lambda: quarantine(warehouse, dataset, pending),
-    )
+
+def load_files(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    files: DataFrame,
+    regions: Sequence[str],
+    verify: bool = False,
+    min_commits: int = 1,
+    on_rows_written: Progress = None,
+) -> int:
+    """``load_dataset`` for listed files and prepared tables. ``files`` is evaluated once."""
+    memory = Warehouse(warehouse.spark, f"{warehouse.location}/.checksums")
+    memory.ensure_table(dataset.name, CHECKSUM_COLUMNS)
+    ledger, updates = current_ledger(warehouse, dataset), pending_updates(warehouse, dataset)
+    with (
+        materialized(_with_checksums(memory, dataset, files, verify), "checksums") as hashed,
+        materialized(_inspected(new_or_changed(per_region(hashed, regions), ledger), dataset), "load-plan") as pending,
+    ):
+        loads = pending.where("problem IS NULL")
+        loaded, *_ = run_together(
+            warehouse.spark,
+            lambda: commit_loads(warehouse, dataset, loads, updates, min_commits, on_rows_written),
+            lambda: quarantine(warehouse, dataset, pending),
+            lambda: _remember_checksums(memory, dataset, hashed),
+        )
     logger.info("%s: %d objects loaded for %s.", dataset.table, loaded, ", ".join(regions))
     return loaded
 
@@ -110,10 +136,11 @@ def commit_loads(
 ) -> int:
     """Replace the rows of each ``db_path`` in the stored and inspected ``loads``, and record its checksum.
 
-    Only the days that hold old rows of these paths are rewritten; new objects are just added. The ``updates`` of a
-    migration are made in the same write as the first rows.
+    Only the files that hold old rows of these paths are rewritten; new objects are just added. The ``updates`` of a
+    migration are made in the same edit as the first rows.
     """
-    loads = loads.withColumn("day", F.expr(run_day("db_path")))
+    run_day = F.regexp_extract("db_path", "/date=([0-9]{8})/", 1).try_cast("int")
+    loads = loads.withColumn("day", F.coalesce(run_day, F.lit(0)))
     counts = loads.groupBy("day").agg(F.count("*").alias("loads"), F.count("ledger_checksum").alias("known"))
     days = sorted(counts.collect())
     if not days:
@@ -122,15 +149,14 @@ def commit_loads(
     parts = min(len(days), max(min_commits, ceil(len(days) / DAYS_PER_COMMIT)))
     for part in range(parts):
         share = days[part * len(days) // parts : (part + 1) * len(days) // parts]
-        dates = [day.day for day in share]
-        committing = loads.where(F.col("day").between(dates[0], dates[-1]))
+        committing = loads.where(F.col("day").between(share[0].day, share[-1].day))
 
         preparations = [partial(dataset_rows, committing, dataset)]
         if any(day.known for day in share):
-            preparations.append(partial(_withdraw_checksums, warehouse, dataset, committing, dates))
+            preparations.append(partial(_withdraw_checksums, warehouse, dataset, committing))
         fresh, *_ = run_together(warehouse.spark, *preparations)
-        paths = broadcast_if_small(committing.select("db_path"))
-        warehouse.merge(dataset.table, updates=() if part else updates, removed=paths, added=fresh, run_days=dates)
+        paths = committing.select("db_path")
+        warehouse.merge(dataset.table, updates=() if part else updates, removed=paths, added=fresh, in_key_order=True)
         rekey_ledger(warehouse, dataset)
         if on_rows_written:
             on_rows_written(part + 1, parts)
@@ -147,13 +173,14 @@ def quarantine(warehouse: Warehouse, dataset: Dataset, inspected: DataFrame) ->
 
 
 def dataset_rows(loads: DataFrame, dataset: Dataset) -> DataFrame:
-    """Decode inspected loads to the columns that the dataset keeps. A file is read once for all its regions."""
+    """Decode inspected loads, in key order, to the dataset's columns. A file is read once for all its regions."""
     unset = F.lit(None).cast("int")
     files = loads.groupBy("file_uri", "object_key", "source_uri", "problem", "chunks").agg(
         F.expr("map_from_entries(sort_array(collect_list(struct(region, db_path)))) AS paths")
     )
     described = files.withColumn("fcmonth", lead_month("object_key") if dataset.monthly else unset)
-    rows = decode_files(described, ["fcmonth", "source_uri", "paths"], F.map_keys("paths"), dataset.unit)
+    kept, order = ["fcmonth", "source_uri", "paths"], cluster_key("source_uri")
+    rows = decode_files(described, kept, F.map_keys("paths"), dataset.unit, order=order)
     rows = rows.withColumn("db_path", F.expr("paths[region]"))
     if dataset.monthly:
         rows = rows.withColumns({"datatime": unset, "validitytime": unset})
@@ -182,17 +209,33 @@ def append_rows(warehouse: Warehouse, dataset: str | Dataset, rows: DataFrame |
     warehouse.append(dataset.table, from_local(rows, warehouse.spark).withColumn("region", F.lit(region)))
 
 
+def _with_checksums(memory: Warehouse, dataset: Dataset, files: DataFrame, verify: bool) -> DataFrame:
+    """Add ``checksum``, and ``is_hashed`` if the file had to be read for it. A stamp holds for one folder only."""
+    files = files.withColumns({"source_uri": source_uri(), "stamp": F.expr("stamp || '@' || xxhash64(file_uri)")})
+    if verify or not memory.live_files(dataset.name):
+        return files.withColumns({"checksum": file_checksum(), "is_hashed": F.lit(True)})
+    known = fan_out(files.join(memory.read(dataset.name), ["source_uri", "stamp"], "left"), "file_uri")
+    unknown = F.col("checksum").isNull()
+    checksum = F.coalesce("checksum", file_checksum(F.when(unknown, F.col("file_uri"))))
+    return known.withColumns({"checksum": checksum, "is_hashed": unknown})
+
+
+def _remember_checksums(memory: Warehouse, dataset: Dataset, hashed: DataFrame) -> None:
+    learned = hashed.where("is_hashed AND stamp IS NOT NULL").select(*CHECKSUM_COLUMNS)
+    if not learned.isEmpty():
+        memory.upsert(dataset.name, learned, ["source_uri"])
+
+
 def _inspected(changed: DataFrame, dataset: Dataset) -> DataFrame:
-    """Check each changed file once, however many regions want it, and store the outcome as the load's plan."""
+    """Check each changed file once, however many regions want it."""
     per_file = fan_out(changed, "file_uri").groupBy("file_uri", "object_key", "source_uri", "checksum")
     files = per_file.agg(F.expr("collect_list(struct(region, db_path, ledger_checksum)) AS loads"))
-    loads = inspect_files(files, key_problem(dataset, "object_key")).selectExpr("* EXCEPT (loads)", "inline(loads)")
-    return materialize(loads, "load-plan")
+    return inspect_files(files, key_problem(dataset, "object_key")).selectExpr("* EXCEPT (loads)", "inline(loads)")
 
 
-def _withdraw_checksums(warehouse: Warehouse, dataset: Dataset, loads: DataFrame, run_days: Sequence[int]) -> None:
+def _withdraw_checksums(warehouse: Warehouse, dataset: Dataset, loads: DataFrame) -> None:
     outdated = loads.where("ledger_checksum IS NOT NULL").select(ledger_key(warehouse, dataset))
-    warehouse.merge(dataset.ledger, removed=broadcast_if_small(outdated), run_days=run_days)
+    warehouse.merge(dataset.ledger, removed=outdated)
 
 
 def _definition_uri(warehouse: Warehouse, name: str) -> str:

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from isopleth.functions import literal
 from isopleth.regions import WINDOWS
-from isopleth.session import fan_out
 from isopleth.sources.files import open_file
 from isopleth.sources.grib import GribError, Message, read_messages
 
@@ -76,22 +75,27 @@ def decode_files(
     regions: Column | None = None,
     unit: str = "K",
     part_points: int = PART_POINTS,
+    order: Column | None = None,
 ) -> DataFrame:
     """Decode the good files of a stored ``inspect_files`` result, carrying the columns ``keep`` along.
 
     With a list of ``regions`` per file, each message is read once and cropped to every one of them, which a column
     ``region`` then names. Points outside the windows are never unpacked. Missing points keep their row, with a null
-    value. Python hands back one array per message, and Spark expands it to rows.
+    value. Python hands back one array per message, and Spark expands it to rows. With an ``order`` of the files, each
+    task decodes one stretch of it, so that the rows come out clustered without being shuffled.
     """
     chunks = inspected.where("problem IS NULL").select("*", F.inline("chunks"))
     points = chunks.agg(F.sum("points")).first()[0] or 0
     parts = f"greatest(1, points div {part_points})"
     shares = [F.expr(f"{parts} AS parts"), F.expr(f"explode(sequence(0, {parts} - 1)) AS part")]
     windows = F.lit(regions).cast("array<string>").alias("regions")
-    work = chunks.select(F.struct(*keep).alias("kept"), "file_uri", "start", "stop", *shares, "first_message", windows)
+    needed = [F.struct(*keep).alias("kept"), "file_uri", "start", "stop", *shares, "first_message", windows]
+    work = chunks.select(*needed, F.lit(order).alias("place"))
 
+    tasks = max(points // (_CHUNKS_PER_TASK * CHUNK_POINTS), inspected.sparkSession.sparkContext.defaultParallelism)
+    dealt = work.repartition(tasks) if order is None else work.repartitionByRange(tasks, "place", "start", "part")
     schema = StructType([work.schema["kept"]]).add("field", from_arrow_type(_FIELD))
-    fields = fan_out(work, at_least=points // (_CHUNKS_PER_TASK * CHUNK_POINTS)).mapInArrow(_decode_chunks, schema)
+    fields = dealt.drop("place").mapInArrow(_decode_chunks, schema)
     return fields.selectExpr("kept", "field", "posexplode(field.values) AS (point, value)").selectExpr(
         "kept.*",
         *([] if regions is None else ["field.region"]),

@@ -43,7 +43,7 @@ def staging_folder(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A warehouse that holds the named input tables. Nothing is copied until a table is edited."""
+    """A warehouse that holds the named input tables. A file is copied only when an edit changes it."""
     split_hot_keys(spark)
     warehouse = Warehouse.temporary(spark)
     for name in names:

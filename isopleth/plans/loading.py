@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from isopleth.datasets import CONTROL_PREFIX, FORECAST_COLUMNS, HOURLY, LINEAGE_COLUMNS, SEASONAL, Dataset
 from isopleth.functions.coordinates import signed_longitude
 from isopleth.functions.objects import checksum, is_file_of, is_forecast_file
+from isopleth.functions.readings import finite_or_null
 from isopleth.functions.times import forecast_time
 from isopleth.functions.units import CELSIUS, KELVIN, convert
+from isopleth.jobs.landing import publish_writes
 from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset, refused_files, register_dataset
-from isopleth.operators.lake_state import OBJECT_KEY, current_objects, reconcile
+from isopleth.operators.lake_state import OBJECT_KEY, WRITE_ORDER, current_objects, reconcile
 from isopleth.operators.selection import CYCLE, MEMBER, VALID, best_rows
 from isopleth.plans.inputs import published_lake, warehouse_with
 from isopleth.regions import STORED_REGIONS
-from isopleth.scratch import new_folder
+from isopleth.scratch import as_lookup, new_folder
 from isopleth.session import run_together
 from isopleth.sources.lake import Lake
 from isopleth.sources.tables import read_table
 from isopleth.sources.warehouse import Warehouse
-from isopleth.streaming.ingest import start_ingest
+from isopleth.streaming.ingest import start_ingest, watch_lake
 from isopleth.streaming.monitors import ARRIVAL_TABLE, start_arrival_status
 from isopleth.streaming.runner import replay
 
@@ -165,6 +167,38 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(HOURLY.table)
 
 
+def stream_lake_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch a lake folder through a restart, during which files are overwritten, and summarise each loaded object.
+
+    The folder starts with each key's first write, and gets the rest of the log while the stream is stopped. The second
+    run opens the same folders anew, so it knows nothing but what is stored.
+    """
+    writes, warehouse = read_table(spark, data_dir, "lake_writes"), warehouse_with(spark, data_dir)
+    firsts = writes.groupBy(*OBJECT_KEY).agg(F.min(F.struct(*WRITE_ORDER))["write_id"].alias("write_id"))
+    firsts = as_lookup(firsts.select("write_id"), "first-writes")
+    root, progress = new_folder(spark, "lake"), new_folder(spark, "progress")
+
+    def ledger_after(uploads: DataFrame) -> DataFrame:
+        publish_writes(Lake(spark, root), uploads)
+        watch_lake(Lake(spark, root), Warehouse(spark, warehouse.location), progress).awaitTermination()
+        return warehouse.read(HOURLY.ledger)
+
+    before = ledger_after(writes.join(firsts, "write_id", "left_semi")).withColumnRenamed("checksum", "earlier")
+    after = ledger_after(writes.join(firsts, "write_id", "left_anti"))
+    value = finite_or_null("value")
+    summary = warehouse.read(HOURLY.table).groupBy("db_path").agg(
+        F.count("*").alias("rows"), F.min(value).alias("min_value"), F.max(value).alias("max_value")
+    )
+    return after.join(before, "db_path", "left").join(summary, "db_path", "left").selectExpr(
+        "db_path",
+        "checksum",
+        "coalesce(checksum != earlier, false) AS reloaded",
+        "coalesce(rows, 0) AS row_count",
+        "min_value",
+        "max_value",
+    )
+
+
 def stream_arrival_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bucket, job and run date, whether all its objects are intact once the write log has streamed by."""
     warehouse = warehouse_with(spark, data_dir)

@@ -1,13 +1,14 @@
 """Querying, editing and migrating stored tables."""
 
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.datasets import FORECAST_COLUMNS, HOURLY, SEASONAL
+from isopleth.functions import quoted
 from isopleth.functions.readings import finite_or_null
 from isopleth.jobs.migrations import backfill_lead_months, migrate_lineage
 from isopleth.operators.selection import CYCLE, MEMBER
@@ -24,6 +25,26 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.query(f"SELECT * FROM {SEASONAL.table} WHERE region = ?", ["us48"])
 
 
+def sql_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored rows after SQL has converted °C rows to kelvin and moved old and seasonal rows to an archive."""
+    warehouse = warehouse_with(spark, data_dir, HOURLY.table, SEASONAL.table)
+    seasonal_columns, cutoff = ", ".join(map(quoted, warehouse.columns(SEASONAL.table))), {"cutoff": 20260301}
+    warehouse.query(f"UPDATE {HOURLY.table} SET value = value + ?, units = ? WHERE units = ?", [273.15, "K", "°C"])
+    warehouse.query(f"CREATE TABLE archive AS SELECT * FROM {HOURLY.table} WHERE datadate < :cutoff", cutoff)
+    warehouse.query(f"DELETE FROM {HOURLY.table} WHERE datadate < :cutoff", cutoff)
+    warehouse.query(f"INSERT INTO archive ({seasonal_columns}) SELECT {seasonal_columns} FROM {SEASONAL.table}")
+    warehouse.query(f"DROP TABLE {SEASONAL.table}")
+    stored = (warehouse.read(name).withColumn("table_name", F.lit(name)) for name in warehouse.tables())
+    return reduce(DataFrame.unionByName, stored).select("table_name", *FORECAST_COLUMNS)
+
+
+def compacted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table after its files have been reorganised by run date and object, so that reloads are cheap."""
+    warehouse = warehouse_with(spark, data_dir, HOURLY.table)
+    warehouse.compact(HOURLY.table)
+    return warehouse.read(HOURLY.table)
+
+
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal table after the columns that it lacks have been added. No file is rewritten."""
     warehouse = warehouse_with(spark, data_dir, SEASONAL.table)

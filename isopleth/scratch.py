@@ -78,9 +78,14 @@ def decoded_bytes(stored: DataFrame) -> int:
     return stored.selectExpr(_table_bytes(stored.schema)).first()["bytes"]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most decoded bytes that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def is_small(stored: DataFrame) -> bool:
     """Whether a stored table may be broadcast. Small files are no proof, since Parquet can compress a hundredfold."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(stored.sparkSession)
     return stored_bytes(stored) <= limit and decoded_bytes(stored) <= limit
 
 

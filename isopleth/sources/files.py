@@ -4,6 +4,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -35,6 +36,16 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
+def from_spark(url: str) -> str:
+    """Hadoop's spelling of the percent-encoded URL by which Spark names an input file."""
+    return re.sub(r"^([a-z][a-z0-9+.-]*):///", r"\1:/", unquote(url))
+
+
+def without_wildcards(uri: str) -> str:
+    """A pattern for Spark's readers that matches just this URI."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", uri)
+
+
 def describe(uri: str) -> fs.FileInfo:
     """The kind, size and time of whatever is at ``uri``."""
     filesystem, path = locate(uri)

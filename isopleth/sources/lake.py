@@ -1,9 +1,9 @@
 """A folder of whole objects laid out as ``<root>/<bucket>/<key>``: the lake itself, or the staging area.
 
-Executors list, read and write the files. Batch jobs do without Spark's ``binaryFile`` source because it skips empty
-files and reads each file whole, while most checks here need only a few of its bytes. An ordinary key is its own
-path; one that no file system could hold as it is, such as ``a//b`` or ``../c``, is percent-escaped, and a name that
-is too long goes on in a subfolder. If both ``a/b`` and ``a/b/c`` exist, the ``b`` that came second ends in ``%%``.
+Executors list, read and write the files. Spark's ``binaryFile`` source is not used: it skips empty files, reads each
+file whole, and as a stream never sees one again that is overwritten. An ordinary key is its own path; one that no
+file system could hold as it is, such as ``a//b`` or ``../c``, is percent-escaped, and a name that is too long goes on
+in a subfolder. If both ``a/b`` and ``a/b/c`` exist, the ``b`` that came second ends in ``%%``.
 
 Deleting an object puts a delete marker beside it, as a versioned object store does. The marker names the bytes that
 were deleted, and hides them from every listing and stream; reclaiming them is left to the store's retention rules.
@@ -13,15 +13,17 @@ import hashlib
 import logging
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
 from isopleth.datasets import DATASETS, Dataset, find_dataset
 from isopleth.functions.objects import is_forecast_file, segment_value
@@ -32,11 +34,14 @@ from isopleth.sources import files
 logger = logging.getLogger(__name__)
 
 _NAME = {"bucket": pa.string(), "object_key": pa.string()}
-_LISTING = pa.schema(_NAME | {"size_bytes": pa.int64(), "file_uri": pa.string(), "deleted": pa.bool_()})
+_FILE = {"size_bytes": pa.int64(), "file_uri": pa.string(), "stamp": pa.string()}
+_LISTING = pa.schema(_NAME | _FILE | {"deleted": pa.bool_()})
 _CONTENTS = pa.schema(_NAME | {"content": pa.binary()})
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FOLDERS = pa.schema({"folder": pa.string()})
 _SUBTREES = pa.schema({"folder": pa.string(), "recursive": pa.bool_()})
 _SUBTREES_PER_BUCKET = 16
+# Stores keep times to a second or finer. A file that is younger than this could change again and keep its time.
+_SETTLING_NANOSECONDS = 2 * 10**9
 
 _UNSAFE = re.compile(r"^[._]|[%:/\\\x00-\x1f]")
 _SECOND, _CONTINUED = "%%", "%-"
@@ -53,10 +58,11 @@ class Lake:
         self.root = qualified(spark, root).rstrip("/")
 
     def objects(self, *prefixes: str, bucket: str | None = None, deleted: bool = False) -> DataFrame:
-        """List ``bucket``, ``object_key``, ``size_bytes`` and ``file_uri``, below the prefixes if any are given.
+        """List ``bucket``, ``object_key``, ``size_bytes``, ``file_uri`` and ``stamp``, below any given prefixes.
 
-        The rows are spread evenly over the cluster, ready for a step that opens the files. With ``deleted``, the
-        files behind delete markers are listed instead, for a retention job to reclaim.
+        The stamp is made of size and time, and stays the same until the file is written again; it is null for the
+        first two seconds. The rows are spread evenly over the cluster, ready for a step that opens the files. With
+        ``deleted``, the files behind delete markers are listed instead, for a retention job to reclaim.
         """
         return self.stored_files(*prefixes, bucket=bucket).where(F.col("deleted") == deleted).drop("deleted")
 
@@ -64,14 +70,10 @@ class Lake:
         """``objects`` together with the files behind delete markers, which a column ``deleted`` tells apart."""
         if not all(prefix.strip("/") for prefix in prefixes):
             raise ValueError("A key prefix must not be empty.")
-        tops = files.subfolders(self.root) if bucket is None else ["/".join(_names(bucket))]
+        tops = list(_top_folders(self.root, prefixes, bucket))
         if not tops:
             logger.warning("There is no bucket in %s.", self.root)
-        if prefixes:
-            tops = [f"{top}/{_folder_path(prefix)}" for top in tops for prefix in prefixes]
-        folders = self.spark.createDataFrame(pa.table({"folder": pa.array(tops, pa.string())}))
-        subtrees = fan_out(_flat_map(folders, partial(_subtrees, self.root), _SUBTREES))
-        return fan_out(_flat_map(subtrees, partial(_objects_in, self.root), _LISTING))
+        return fan_out(self._files_below(self.spark.createDataFrame(pa.Table.from_pylist(tops, _FOLDERS))))
 
     def inventory(self, *datasets: str | Dataset, bucket: str | None = None) -> DataFrame:
         """Describe every object of the given datasets, or of all, by its key alone, without opening it."""
@@ -100,21 +102,21 @@ class Lake:
         return _flat_map(listed.select("bucket", "object_key", "file_uri"), _fetch, _CONTENTS, batch_rows=1)
 
     def arrivals(self, dataset: str | Dataset) -> DataFrame:
-        """A dataset's new files as a stream of lake writes, for a store that keeps no log of its own.
+        """A dataset's new and overwritten files as a stream of ``objects`` rows, for a store that keeps no log.
 
-        Deleted objects are left out. A file that is overwritten is not seen again; a batch load picks that up.
+        Each batch is one poll, in which executors list the folder and open no file. The stream's saved state has the
+        path, size and time of every file, and a file comes through unless the poll before saw it just so. That holds
+        across restarts, and for an old version that is put back. A file without a stamp comes again once it has one.
         """
-        glob = f"{self.root}/*/{_folder_path(find_dataset(dataset).prefix)}"
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-        below_root = F.regexp_replace(F.substr("path", F.lit(len(self.root) + 2)), _NAME_ENDINGS.pattern, "")
-        names = F.split(F.try_url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))), "/", 2)
-        return reader.load(glob).where(~_per_row(_is_deleted, pa.bool_(), "path")).select(
-            F.lit(0).cast("long").alias("write_id"),
-            names[0].alias("bucket"),
-            names[1].alias("object_key"),
-            F.col("modificationTime").alias("written_at"),
-            "content",
-        )
+        polls = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        top_folders = partial(_top_folders, self.root, [find_dataset(dataset).prefix])
+        buckets = _flat_map(polls.selectExpr("value AS poll"), top_folders, _FOLDERS, keep=["poll"])
+        listed = self._files_below(fan_out(buckets))
+        versions = listed.where(~F.col("deleted") & is_forecast_file("object_key")).groupBy(*_NAME, *_FILE)
+        # The last even and the last odd poll that saw a version are neighbours only if the poll before this one did.
+        even, odd = (F.max(F.when(F.col("poll") % 2 == parity, F.col("poll"))) for parity in (0, 1))
+        seen = versions.agg(F.abs(even - odd).eqNullSafe(1).alias("known"))
+        return seen.where("stamp IS NULL OR NOT known").drop("known")
 
     def put(self, objects: DataFrame) -> None:
         """Store each row's ``content`` at its ``bucket`` and ``object_key``; null content deletes the object."""
@@ -139,10 +141,16 @@ class Lake:
         """Whether the object at a row's ``bucket`` and ``object_key`` has the very bytes of a named file."""
         return _per_row(partial(_holds, self.root), pa.bool_(), "bucket", "object_key", file_uri)
 
+    def _files_below(self, folders: DataFrame) -> DataFrame:
+        """List all that lies below each ``folder``, carrying its other columns along."""
+        keep = folders.drop("folder").columns
+        subtrees = fan_out(_flat_map(folders, partial(_subtrees, self.root), _SUBTREES, keep=keep))
+        return _flat_map(subtrees, partial(_objects_in, self.root), _LISTING, keep=keep)
+
 
-def file_checksum(file_uri: str = "file_uri") -> Column:
-    """The SHA-256 of a listed file, read in blocks."""
-    return _per_row(_sha256, pa.string(), file_uri)
+def file_checksum(file_uri: Column | str = "file_uri") -> Column:
+    """The SHA-256 of a listed file, read in blocks; null for a null URI."""
+    return _per_row(lambda uri: uri and _sha256(uri), pa.string(), file_uri)
 
 
 def file_ends(file_uri: str = "file_uri") -> Column:
@@ -200,19 +208,19 @@ def _marker(path: str) -> str:
     return posixpath.join(folder, f".{name}.deleted")
 
 
-def _stamp(uri: str) -> str:
-    entry = files.describe(uri)
+def _stamp(entry: FileInfo) -> str:
     return f"{entry.size}@{entry.mtime_ns}"
 
 
 def _mark_deleted(file_uri: str, by_content: bool = True) -> None:
-    files.replace_file(_marker(file_uri), [f"{_stamp(file_uri)} {_sha256(file_uri) if by_content else ''}".encode()])
+    stamp, checksum = _stamp(files.describe(file_uri)), _sha256(file_uri) if by_content else ""
+    files.replace_file(_marker(file_uri), [f"{stamp} {checksum}".encode()])
 
 
 def _is_deleted(uri: str) -> bool:
     """Size and time only spare reading a file that nobody has touched. After that, its checksum decides."""
     stamp, _, checksum = files.read_text(_marker(uri)).partition(" ")
-    return bool(stamp) and (stamp == _stamp(uri) or (bool(checksum) and checksum == _sha256(uri)))
+    return bool(stamp) and (stamp == _stamp(files.describe(uri)) or (bool(checksum) and checksum == _sha256(uri)))
 
 
 def _is_hidden(path: str) -> bool:
@@ -220,12 +228,24 @@ def _is_hidden(path: str) -> bool:
 
 
 def _flat_map(
-    rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: pa.Schema, batch_rows: int = 10_000
+    rows: DataFrame,
+    expand: Callable[..., Iterable[dict]],
+    schema: pa.Schema,
+    batch_rows: int = 10_000,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``expand`` with each row's fields on the executors, and gather the rows that it yields."""
+    """Call ``expand`` with each row's fields on the executors, and gather the rows that it yields.
+
+    The columns ``keep`` are not passed to it but added to its rows.
+    """
+    schema = pa.schema([*schema, *(pa.field(name, to_arrow_type(rows.schema[name].dataType)) for name in keep)])
+
+    def results(row: dict) -> Iterator[dict]:
+        kept = {name: row.pop(name) for name in keep}
+        return (result | kept for result in expand(**row))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (result for batch in batches for row in batch.to_pylist() for result in expand(**row))
+        found = (result for batch in batches for row in batch.to_pylist() for result in results(row))
         while part := list(islice(found, batch_rows)):
             yield pa.RecordBatch.from_pylist(part, schema)
 
@@ -242,6 +262,12 @@ def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
     _flat_map(rows, act, pa.schema({"done": pa.bool_()})).write.format("noop").mode("append").save()
 
 
+def _top_folders(root: str, prefixes: Sequence[str], bucket: str | None = None) -> Iterator[dict]:
+    for top in files.subfolders(root) if bucket is None else ["/".join(_names(bucket))]:
+        for below in [f"/{_folder_path(prefix)}" for prefix in prefixes] or [""]:
+            yield {"folder": top + below}
+
+
 def _subtrees(root: str, folder: str) -> Iterator[dict]:
     """Descend until the tree fans out, usually at the date folders, so that no task lists a whole bucket."""
     level = [_folder_uri(root, folder.split("/")).removeprefix(f"{root}/")]
@@ -252,12 +278,14 @@ def _subtrees(root: str, folder: str) -> Iterator[dict]:
 
 
 def _objects_in(root: str, folder: str, recursive: bool) -> Iterator[dict]:
+    now = time.time_ns()
     entries = {f"{folder}/{path}": entry for path, entry in files.list_folder(f"{root}/{folder}", recursive).items()}
     for path, entry in entries.items():
         if entry.is_file and not _is_hidden(path):
             bucket, *key = map(unquote, _NAME_ENDINGS.sub("", path).split("/"))
             deleted = _marker(path) in entries and _is_deleted(f"{root}/{path}")
-            yield dict(zip(_LISTING.names, (bucket, "/".join(key), entry.size, f"{root}/{path}", deleted)))
+            stamp = _stamp(entry) if abs(now - (entry.mtime_ns or now)) > _SETTLING_NANOSECONDS else None
+            yield dict(zip(_LISTING.names, (bucket, "/".join(key), entry.size, f"{root}/{path}", stamp, deleted)))
 
 
 def _fetch(file_uri: str, **names: str) -> list[dict]:

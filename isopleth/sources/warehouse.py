@@ -1,40 +1,51 @@
 """Named Parquet tables in a folder, with the edits that plain Parquet lacks.
 
-A table is a small pointer file, ``<location>/<table>/table.json``, that names the folders with its rows. Every call
-reads the pointer anew, so it sees what any session has committed. An edit writes the partitions that it changes to
-a new folder and then replaces the pointer: it takes effect whole or not at all, and a running query keeps its input.
-No stored file is ever changed or removed; ``live_folders`` tells a retention job what is still in use.
-
-Tables are partitioned by run date, so the number of partitions follows the calendar and not the amount of data.
+A table is a small pointer file, ``<location>/<table>/table.json``, that leads to the list of its files. Every call
+reads the pointer anew, so it sees what any session has committed. An edit finds the files that hold a matching row,
+writes new ones in place of just those, and then replaces the pointer: it takes effect whole or not at all, and a
+running query keeps its input. No stored file is ever changed or removed; ``reclaimable_files`` tells a retention job
+what is no longer in use. ``table_files`` describes how rows are laid out.
 """
 
 import json
-import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from math import ceil
+from posixpath import dirname
 from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from isopleth.functions import literal, quoted
-from isopleth.scratch import new_folder, qualified
+from isopleth.functions import quoted
+from isopleth.scratch import broadcast_limit, new_folder, qualified
+from isopleth.session import run_together
 from isopleth.sources import files
+from isopleth.sources.bound_sql import BoundSql, Parameters
 from isopleth.sources.frames import LocalFrame, from_local
+from isopleth.sources.statements import MATCHES, run_statement
+from isopleth.sources.table_files import (
+    ATTACHED,
+    CLUSTERED,
+    FILE,
+    LOOSE,
+    DataFile,
+    TableFiles,
+    cluster_key,
+    overlapping,
+)
 from isopleth.sources.tables import schema_text
 
-Parameters = Sequence[Any] | Mapping[str, Any] | None
+# Some 120 MB of forecasts.
+ROWS_PER_FILE = 2**24
+# Up to this many keys are each looked up in the files' ranges, and broadcast. More are one range, and are shuffled.
+FEW_KEYS = 50_000
 
-# Partition columns that readers don't see: the write that made a folder, the run date in a row's path, and whether
-# that date differs from the row's ``datadate``.
-_WRITE, _DAY, _STRAY = "_write", "_day", "_stray"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_MATCHES = "_matches"
-_naming_views = threading.Lock()
+Change = Callable[[DataFrame], DataFrame]
 
 
 class UnknownTableError(ValueError):
@@ -62,50 +73,36 @@ class Update(NamedTuple):
         )
 
 
-def run_day(path: str) -> str:
-    """SQL for the run date in a lineage path, as an integer. A path that names none gets 0."""
-    return f"coalesce(try_cast(regexp_extract({path}, '/date=([0-9]{{8}})/', 1) AS int), 0)"
+class StreamMark(NamedTuple):
+    """The stream that feeds a table, and the last of its batches that the table holds."""
+
+    stream: str
+    batch: int
 
 
 @dataclass(frozen=True)
 class _Pointer:
-    """``partitions`` maps a partition to the writes that have rows of it. ``attached`` is foreign Parquet."""
-
     layout: dict
     version: str = ""
-    partitions: dict[str, list[str]] = field(default_factory=dict)
+    manifest: str | None = None
     attached: str | None = None
+    mark: Sequence | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.layout)
 
-    @property
-    def partitioning(self) -> dict[str, str]:
-        """The partition columns, all of them integers, and the SQL that computes each."""
-        columns = {column.name.lower(): column for column in self.schema}
-        if "datadate" in columns and isinstance(columns["datadate"].dataType, IntegralType) and "db_path" in columns:
-            # This runs for every row that is written, and costs a fraction of ``run_day``.
-            named_first = "substring(db_path, instr(db_path, '/date='), 15) = '/date=' || datadate || '/'"
-            in_place = f"datadate BETWEEN 10000000 AND 99999999 AND {named_first}"
-            return {columns["datadate"].name: "datadate", _STRAY: f"if(db_path IS NULL OR {in_place}, 0, 1)"}
-        if "run_date" in columns:
-            return {_DAY: "coalesce(try_cast(string(run_date) AS int), 0)"}
-        return next(({_DAY: run_day(name)} for name in ("db_path", "source_uri") if name in columns), {})
-
-    @property
-    def partition_path(self) -> str:
-        """SQL for the partition of a stored row, as its folders are named."""
-        names = (f"'/{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')" for name in self.partitioning)
-        return " || ".join(["''", *names])
-
 
 class Warehouse:
-    """The tables below ``location``. Any number of sessions may use them, and one at a time may edit each."""
+    """The tables below ``location``. Any number of sessions may use them, and one at a time may edit each.
 
-    def __init__(self, spark: SparkSession, location: str):
+    No file gets more than ``rows_per_file`` rows, which is thus the most that changing one row makes an edit rewrite.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.location = qualified(spark, location)
+        self.rows_per_file = rows_per_file
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -134,25 +131,48 @@ class Warehouse:
         """A label that changes with every edit of a table."""
         return self._pointer(name).version
 
+    def stream_mark(self, name: str) -> StreamMark | None:
+        """The mark that a stream last gave to ``replace``. All other edits leave it as it is."""
+        mark = self._pointer(name).mark
+        return StreamMark(*mark) if mark else None
+
     def read(self, name: str) -> DataFrame:
         """A whole table as it is now. A filter on a forecast table's ``datadate`` reads only those partitions."""
-        pointer = self._pointer(name)
-        return _visible(self._scan(name, pointer), pointer)
+        _, store, listed = self._open(name)
+        return store.visible(store.scan(listed))
 
     def query(self, sql: str, parameters: Parameters = None) -> DataFrame:
-        """Run SQL that reads the tables by name. ``?`` or ``:name`` markers are bound to ``parameters`` as values."""
-        return self._sql(sql, parameters, {name: self.read(name) for name in self.tables() if name in sql.lower()})
+        """Run one SQL statement on the tables. ``?`` or ``:name`` markers are bound to ``parameters`` as values.
+
+        A query is returned unevaluated. INSERT, UPDATE, DELETE, TRUNCATE, CREATE [OR REPLACE] TABLE, ALTER TABLE ADD
+        COLUMNS and DROP TABLE are stored when the call returns, and give the number of ``rows_changed``. A statement
+        that fails changes nothing, and one of another kind raises ``UnsupportedStatementError``.
+        """
+        return run_statement(self, self._bound(sql, parameters))
+
+    def live_files(self, name: str) -> set[str]:
+        """The URIs of the files that hold a table's rows."""
+        _, store, listed = self._open(name)
+        return set(map(store.uri, listed))
 
-    def live_folders(self, name: str) -> set[str]:
-        """The folders that hold a table's current files. Its other folders are earlier versions."""
-        return set(self._folders(name, self._pointer(name)))
+    def reclaimable_files(self, name: str) -> set[str]:
+        """The files in the folder of a present or dropped table that only earlier versions or stopped edits used.
+
+        A retention job may remove those that are older than any running edit, once no running query reads them.
+        """
+        folder, pointer = self._folder(name), self._find(name)
+        stored = {f"{folder}/{path}" for path, entry in files.list_folder(folder, True).items() if entry.is_file}
+        in_use = self.live_files(name) | {f"{folder}/{pointer.manifest}"} if pointer else set()
+        return {uri for uri in stored - in_use if not uri.endswith((".crc", "/_SUCCESS", "/table.json"))}
 
     def attach(self, name: str, path: str) -> None:
-        """Register existing Parquet as a new table. It is only read: the first edit makes a partitioned copy."""
+        """Register the Parquet files now at ``path`` as a new table. An edit copies only those that it changes."""
         if self.exists(name):
             raise ValueError(f"There is a table {name!r} already.")
         path = qualified(self.spark, path)
-        self._commit(name, _Pointer(self.spark.read.parquet(path).schema.jsonValue(), attached=path))
+        source = self.spark.read.parquet(files.without_wildcards(path))
+        listed = [DataFile(files.from_spark(url), ATTACHED) for url in source.inputFiles()]
+        self._commit(name, _Pointer(source.schema.jsonValue(), attached=path), listed)
 
     def ensure_table(self, name: str, columns: Mapping[str, str]) -> None:
         """Create a table with ``columns``, or add those that it lacks. Old rows read as null there."""
@@ -160,21 +180,25 @@ class Warehouse:
         present = _lowered(old.schema.names)
         if missing := {quoted(column): kind for column, kind in columns.items() if column.lower() not in present}:
             wider = StructType(old.schema.fields + StructType.fromDDL(schema_text(missing)).fields)
-            new = replace(old, layout=wider.jsonValue())
-            if old.partitions and new.partitioning != old.partitioning:
-                self._write(name, replace(new, partitions={}), added=_visible(self._scan(name, old), old))
-            else:
-                self._commit(name, new)
-
-    def replace(self, name: str, rows: DataFrame | LocalFrame, version: str | None = None) -> None:
-        """Create a table from ``rows``, or replace its content and layout whole. A stream may name the ``version``."""
-        rows, old = from_local(rows, self.spark), self._find(name)
-        empty = _Pointer(rows.schema.toNullable().jsonValue(), old.version if old else "")
-        self._write(name, empty, added=rows, version=version)
-
-    def append(self, name: str, rows: DataFrame | LocalFrame) -> None:
-        """Add rows, matching columns by name. Omitted columns are null; an unknown one refuses the whole call."""
-        self.merge(name, added=from_local(rows, self.spark))
+            new, before, listed = replace(old, layout=wider.jsonValue()), self._store(name, old), None
+            if old.manifest and self._store(name, new).placing_columns != before.placing_columns:
+                listed = [file.unclustered() for file in before.load_manifest(old.manifest)]
+            self._commit(name, new, listed)
+
+    def replace(self, name: str, rows: DataFrame | LocalFrame, mark: StreamMark | None = None) -> int:
+        """Create a table from ``rows``, or replace its content and layout whole, and return the number of rows."""
+        rows, old = from_local(rows, self.spark), self._find(name) or _Pointer({})
+        pointer = _Pointer(rows.schema.toNullable().jsonValue(), old.version, mark=mark or old.mark)
+        return self._write(name, pointer, [], unordered=[rows])
+
+    def append(self, name: str, rows: DataFrame | LocalFrame, overwrite: bool = False) -> int:
+        """Add rows, or with ``overwrite`` put them in place of all others, and return their number.
+
+        Columns are matched by name. Omitted ones are null; an unknown one refuses the whole call.
+        """
+        pointer, _, listed = self._open(name)
+        added = _conform(from_local(rows, self.spark), pointer.schema)
+        return self._write(name, pointer, [] if overwrite else listed, unordered=[added])
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows to a table of one row per key, replacing those with the same ``keys``."""
@@ -187,36 +211,84 @@ class Warehouse:
         updates: Sequence[Update] = (),
         removed: DataFrame | None = None,
         added: DataFrame | None = None,
-        run_days: Sequence[int] | None = None,
+        in_key_order: bool = False,
     ) -> None:
-        """In one write, apply ``updates`` in turn, drop the rows that match a row of ``removed``, and add ``added``.
+        """In one edit, apply ``updates`` in turn, drop the rows that match a row of ``removed``, and add ``added``.
 
-        If ``removed`` holds paths, their ``run_days`` spare the search the partitions that can't have them.
+        If ``removed`` has the table's key column, only files whose range holds one of its keys are searched. With
+        ``in_key_order``, each partition of ``added`` has one stretch of ``cluster_key`` and needs no shuffle.
         """
-        pointer = self._pointer(name)
-        stored = self._scan(name, pointer)
-        matching = [stored.where(update.condition) for update in updates]
-        if removed is not None:
-            matching.append(_of_days(stored, run_days).join(removed, removed.columns, "left_semi"))
+        pointer, store, listed = self._open(name)
+        matching = [store.scan(listed).where(update.condition) for update in updates if listed]
+        changes, searched, is_shuffled = [update.apply for update in updates], [], False
+        if removed is not None and listed:
+            keys = removed.columns
+            searched, is_shuffled = _files_with_keys(store, listed, removed)
+            removed = removed if is_shuffled else F.broadcast(removed)
+            changes.append(lambda rows: rows.join(removed, keys, "left_anti"))
+            if searched:
+                present = store.scan(searched).select(FILE, *keys)
+                matching.append((present.distinct() if is_shuffled else present).join(removed, keys, "left_semi"))
+        touched = store.count_by_file(listed, _union(rows.select(FILE) for rows in matching)) if matching else {}
 
         def change(rows: DataFrame) -> DataFrame:
-            rows = reduce(lambda rows, update: update.apply(rows), updates, rows)
-            return rows if removed is None else rows.join(removed, removed.columns, "left_anti")
+            return reduce(DataFrame.transform, changes, rows)
 
-        self._edit(name, pointer, stored, matching, change, added)
+        if is_shuffled and touched:
+            parts = {"unordered": [change(store.scan(list(touched)))]}
+        else:
+            parts = _rewritten(store, touched, change, [column for update in updates for column in update.assignments])
+        if added is not None:
+            parts.setdefault("ordered" if in_key_order else "unordered", []).append(_conform(added, pointer.schema))
+        if parts:
+            self._write(name, pointer, [file for file in listed if file not in touched], searched, **parts)
 
-    def delete_where(self, name: str, condition: str | Column, parameters: Parameters = None) -> None:
-        """Delete the rows for which ``condition`` is true. Rows for which it is unknown stay."""
-        self._edit_where(name, condition, parameters, lambda rows: rows.where(f"{_MATCHES} IS NOT TRUE"))
+    def delete_where(self, name: str, condition: str | Column, parameters: Parameters = None) -> int:
+        """Delete the rows for which ``condition`` is true, and return their number. Rows where it is unknown stay."""
+        return self.edit_marked(name, self._marker(name, condition, parameters))
 
     def update_where(
         self, name: str, assignments: Mapping[str, Any], condition: str | Column, parameters: Parameters = None
-    ) -> None:
-        """Set columns to constants or expressions where ``condition`` is true. Both see the old values."""
+    ) -> int:
+        """Set columns to constants or expressions where ``condition`` is true, and return the number of such rows.
+
+        The expressions and the condition all see the old values.
+        """
         if not assignments:
             raise ValueError("An update needs at least one assignment.")
-        _refuse_unknown(assignments, self.columns(name))
-        self._edit_where(name, condition, parameters, Update(assignments, F.col(_MATCHES)).apply)
+        return self.edit_marked(name, self._marker(name, condition, parameters), assignments)
+
+    def edit_marked(self, name: str, mark: Change, assignments: Mapping[str, Any] | None = None) -> int:
+        """Update, or without ``assignments`` delete, the rows to which ``mark`` adds a true ``MATCHES``."""
+        pointer, store, listed = self._open(name)
+        _refuse_unknown(assignments or (), pointer.schema.names)
+
+        def change(rows: DataFrame) -> DataFrame:
+            if assignments:
+                return Update(assignments, F.col(MATCHES)).apply(mark(rows))
+            return mark(rows).where(f"{MATCHES} IS NOT TRUE")
+
+        if touched := store.count_by_file(listed, mark(store.scan(listed)).where(MATCHES)):
+            kept = [file for file in listed if file not in touched]
+            self._write(name, pointer, kept, **_rewritten(store, touched, change, assignments or ()))
+        return sum(touched.values())
+
+    def compact(self, name: str) -> int:
+        """Rewrite a table's attached, loose and small files as clustered ones, and return how many were replaced.
+
+        A file is small below a quarter of ``rows_per_file``, and is left alone if its day has no other to join.
+        """
+        pointer, store, listed = self._open(name)
+        sizes = Counter(store.count_by_file(listed, store.scan(listed)))
+        small = [file for file in listed if file.kind == CLUSTERED and sizes[file] < self.rows_per_file / 4]
+        per_day = Counter(file.partition for file in small)
+        chosen = [file for file in listed if file.kind != CLUSTERED] + [f for f in small if per_day[f.partition] > 1]
+        if chosen:
+            # Ranges are drawn from a sample, so they are planned with some room to spare.
+            parts = ceil(1.5 * sum(sizes[file] for file in chosen) / self.rows_per_file)
+            ordered = store.in_key_order(store.visible(store.scan(chosen)), parts)
+            self._write(name, pointer, sorted(set(listed).difference(chosen)), ordered=[ordered])
+        return len(chosen)
 
     def drop_tables(self, names: Iterable[str] = ()) -> list[str]:
         """Drop the named tables, or none of them if any is unknown, and list those that remain."""
@@ -227,96 +299,65 @@ class Warehouse:
             files.replace_file(f"{self._folder(name)}/table.json", [])
         return [name for name in known if name not in chosen]
 
-    def _edit_where(self, name: str, condition: str | Column, parameters: Parameters, change: Callable) -> None:
-        pointer = self._pointer(name)
-        stored = self._scan(name, pointer)
+    def _marker(self, name: str, condition: str | Column, parameters: Parameters) -> Change:
         if isinstance(condition, Column):
-            marked = stored.withColumn(_MATCHES, condition)
-        else:
-            views = {table: self.read(table) for table in self.tables() if table in condition.lower()}
-            sql = f"SELECT *, ({condition}\n) AS {_MATCHES} FROM _edited AS {quoted(name)}"
-            marked = self._sql(sql, parameters, views | {"_edited": stored})
-        self._edit(name, pointer, marked, [marked.where(_MATCHES)], change, None)
+            return lambda rows: rows.select("*", condition.alias(MATCHES))
+        sql = self._bound(condition, parameters)
+        return lambda rows: sql.with_columns(rows, name, {MATCHES: sql.expression()})
 
-    def _edit(
-        self,
-        name: str,
-        pointer: _Pointer,
-        stored: DataFrame,
-        matching: Sequence[DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-        added: DataFrame | None,
-    ) -> None:
-        """Replace the partitions that have ``matching`` rows by ``change`` of their rows, and add ``added``."""
-        added = None if added is None else _conform(added, pointer.schema)
-        if pointer.attached:
-            if added is not None or not all(rows.isEmpty() for rows in matching):
-                copy = _visible(change(stored), pointer)
-                self._write(name, replace(pointer, attached=None), added=copy if added is None else copy.union(added))
-            return
-        touched, changed = set(), None
-        if matching and pointer.partitions:
-            paths = reduce(DataFrame.union, (rows.selectExpr(pointer.partition_path) for rows in matching))
-            touched = {row[0] for row in paths.distinct().collect()}
-        if touched:
-            changed = change(stored.where(f"{pointer.partition_path} IN ({', '.join(map(literal, touched))})"))
-        if touched or added is not None:
-            others = {path: writes for path, writes in pointer.partitions.items() if path not in touched}
-            self._write(name, replace(pointer, partitions=others), changed, added)
+    def _bound(self, text: str, parameters: Parameters) -> BoundSql:
+        tables = {name: self.read(name) for name in self.tables() if name in text.lower()}
+        return BoundSql(self.spark, text, parameters, tables)
 
     def _write(
         self,
         name: str,
         pointer: _Pointer,
-        changed: DataFrame | None = None,
-        added: DataFrame | None = None,
-        version: str | None = None,
-    ) -> None:
-        """Commit ``pointer`` with more rows. ``changed`` ones come by partition already, and only others are shuffled.
-
-        A small partition then gets one file, and a hot one is split among tasks.
+        kept: Sequence[DataFile],
+        searched: Sequence[DataFile] = (),
+        loose: Sequence[DataFrame] = (),
+        ordered: Sequence[DataFrame] = (),
+        unordered: Sequence[DataFrame] = (),
+    ) -> int:
+        """Commit the ``kept`` files with new ones, and return how many rows these have.
+
+        Only ``unordered`` rows are shuffled. Clustered files get their key ranges, and so do files that had to be
+        ``searched`` for lack of one; a table's only file needs none.
         """
-        columns, parts = {column: F.expr(sql) for column, sql in pointer.partitioning.items()}, []
-        if changed is not None:
-            parts.append(_visible(changed, pointer).withColumns(columns))
-        if added is not None:
-            parts.append(_conform(added, pointer.schema).withColumns(columns).hint("rebalance", *columns))
-        write = uuid4().hex[:12]
-        folder = f"{self._folder(name)}/{_WRITE}={write}"
-        reduce(DataFrame.union, parts).write.partitionBy(*columns).parquet(folder)
-
-        names = [f"/{path}" for path in files.list_folder(folder, recursive=True) if path.endswith(".parquet")]
-        written = {path: [*pointer.partitions.get(path, ()), write] for path in {n.rpartition("/")[0] for n in names}}
-        self._commit(name, replace(pointer, partitions=pointer.partitions | written), version)
-
-    def _commit(self, name: str, pointer: _Pointer, version: str | None = None) -> None:
-        """Publish a pointer that still carries the version which the edit started from."""
+        store = self._store(name, pointer)
+
+        def write(kind: str, parts: Sequence[DataFrame]) -> tuple[list[DataFile], int]:
+            counted = Observation()
+            rows = _union(map(store.visible, parts)).observe(counted, F.count("*").alias("rows"))
+            return store.write(rows, kind, self.rows_per_file), counted.get["rows"]
+
+        shuffled = [store.in_key_order(_union(map(store.visible, unordered)))] if unordered else []
+        kinds = {LOOSE: loose, CLUSTERED: [*ordered, *shuffled]}
+        written = run_together(self.spark, *(partial(write, kind, parts) for kind, parts in kinds.items() if parts))
+        listed = {*kept, *(file for new, rows in written if rows for file in new)}
+        unmeasured = {file for file in listed if file.kind == CLUSTERED}.union(listed.intersection(searched))
+        unmeasured = [file for file in unmeasured if file.low is None]
+        if store.key_column and unmeasured and len(listed) > 1:
+            listed = listed.difference(unmeasured).union(store.measured(unmeasured))
+        self._commit(name, pointer, listed)
+        return sum(rows for _, rows in written)
+
+    def _commit(self, name: str, pointer: _Pointer, listed: Iterable[DataFile] | None = None) -> None:
+        """Publish a pointer that still carries the version which the edit started from, with other files if given."""
+        manifest = pointer.manifest if listed is None else self._store(name, pointer).save_manifest(listed)
         current = self._find(name)
         if (current.version if current else "") != pointer.version:
             raise ConcurrentEditError(f"Table {name!r} was changed by another writer during this edit.")
-        content = json.dumps(asdict(replace(pointer, version=version or uuid4().hex)))
+        content = json.dumps(asdict(replace(pointer, version=uuid4().hex, manifest=manifest)))
         files.replace_file(f"{self._folder(name)}/table.json", [content.encode()])
 
-    def _scan(self, name: str, pointer: _Pointer) -> DataFrame:
-        """A table's rows with their hidden partition columns."""
-        if pointer.attached:
-            return self.spark.read.schema(pointer.schema).parquet(pointer.attached)
-        schema = pointer.schema.add(_WRITE, "string")
-        for hidden in pointer.partitioning.keys() & {_DAY, _STRAY}:
-            schema.add(hidden, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self._folder(name))
-        return reader.parquet(*self._folders(name, pointer))
-
-    def _sql(self, sql: str, parameters: Parameters, views: Mapping[str, DataFrame]) -> DataFrame:
-        with _naming_views, ExitStack() as named:
-            for name, rows in views.items():
-                named.enter_context(_view(name, rows))
-            return self.spark.sql(sql, dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ()))
-
-    def _folders(self, name: str, pointer: _Pointer) -> list[str]:
-        base = f"{self._folder(name)}/{_WRITE}="
-        own = [base + write + path for path, writes in pointer.partitions.items() for write in writes]
-        return [pointer.attached] if pointer.attached else own
+    def _open(self, name: str) -> tuple[_Pointer, TableFiles, list[DataFile]]:
+        pointer = self._pointer(name)
+        store = self._store(name, pointer)
+        return pointer, store, store.load_manifest(pointer.manifest)
+
+    def _store(self, name: str, pointer: _Pointer) -> TableFiles:
+        return TableFiles(self.spark, self._folder(name), pointer.schema, pointer.attached)
 
     def _pointer(self, name: str) -> _Pointer:
         if (pointer := self._find(name)) is None:
@@ -333,31 +374,39 @@ class Warehouse:
         return f"{self.location}/{name.lower()}"
 
 
-@contextmanager
-def _view(name: str, rows: DataFrame) -> Iterator[None]:
-    """Let SQL see rows under a name for the length of a block. A temporary view of that name is put back afterwards."""
-    spark = rows.sparkSession
-    is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
-    shadowed = spark.table(name) if is_view else None
-    rows.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        if shadowed is None:
-            spark.catalog.dropTempView(name)
-        else:
-            shadowed.createOrReplaceTempView(name)
-
-
-def _of_days(stored: DataFrame, run_days: Sequence[int] | None) -> DataFrame:
-    if run_days is None or not {_DAY, _STRAY} & set(stored.columns):
-        return stored
-    days = ", ".join(map(str, run_days))
-    return stored.where(f"{_DAY} IN ({days})" if _DAY in stored.columns else f"datadate IN ({days}) OR {_STRAY} = 1")
-
-
-def _visible(stored: DataFrame, pointer: _Pointer) -> DataFrame:
-    return stored.selectExpr(*map(quoted, pointer.schema.names))
+def _files_with_keys(store: TableFiles, listed: list[DataFile], keys: DataFrame) -> tuple[list[DataFile], bool]:
+    """The files that may hold some of the ``keys``, and whether these are too many to broadcast."""
+    is_keyed = (store.key_column or "").lower() in {name.lower() for name, kind in keys.dtypes if kind == "string"}
+    key = cluster_key(store.key_column) if is_keyed else F.lit(b"")
+    first = keys.select(key, "*").limit(FEW_KEYS + 1).toArrow()
+    are_many = first.num_rows > FEW_KEYS
+    if is_keyed:
+        spans = keys.agg(F.min(key), F.max(key)).collect() if are_many else [(k, k) for k in first[0].to_pylist()]
+        listed = overlapping(listed, sorted({tuple(span) for span in spans if span[0] is not None}))
+    return listed, are_many or first.nbytes > broadcast_limit(store.spark)
+
+
+def _rewritten(
+    store: TableFiles, touched: Iterable[DataFile], change: Change, assigned: Iterable[str]
+) -> dict[str, list[DataFrame]]:
+    """The changed rows of some files, as arguments for a write. Only rows that get another key or day must move."""
+    parts = {}
+    if foreign := [file for file in touched if file.kind != CLUSTERED]:
+        parts["loose"] = [change(store.scan(foreign))]
+    if own := [file for file in touched if file.kind == CLUSTERED]:
+        if _lowered(assigned) & _lowered(store.placing_columns):
+            place = F.struct(*map(quoted, store.placing_columns))
+            changed, stays = change(store.scan(own).select("*", place.alias("_place"))), place == F.col("_place")
+            if changed._jdf.queryExecution().analyzed().deterministic():
+                return parts | {"ordered": [changed.where(stays)], "unordered": [changed.where(~stays)]}
+            # Two evaluations of a random edit would not agree on which rows move.
+            return parts | {"unordered": [changed]}
+        parts["ordered"] = [change(store.scan(own))]
+    return parts
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
 
 
 def _is_name(name: str) -> bool:

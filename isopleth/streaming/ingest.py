@@ -1,4 +1,4 @@
-"""Load forecast objects as their uploads arrive."""
+"""Load forecast objects as they arrive, from a log of uploads or by watching the lake itself."""
 
 from functools import partial
 
@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isopleth.datasets import Dataset
 from isopleth.functions.objects import checksum, is_file_of, key_problem, source_uri
-from isopleth.jobs.load import commit_loads, known_dataset, quarantine
+from isopleth.jobs.load import commit_loads, known_dataset, load_files, quarantine
 from isopleth.jobs.migrations import migrate, prepare_tables
 from isopleth.operators.decode import inspect_files
 from isopleth.operators.lake_state import WRITE_ORDER, new_or_changed, per_region
 from isopleth.regions import STORED_REGIONS, Names, loadable
 from isopleth.scratch import materialized, scratch_folder
-from isopleth.session import run_together
-from isopleth.sources.lake import spooled
+from isopleth.session import fan_out, run_together
+from isopleth.sources.lake import Lake, spooled
 from isopleth.sources.warehouse import Warehouse
-from isopleth.streaming.runner import start_batches
+from isopleth.streaming.runner import start_batches, start_upserts
 
 VERSION_COLUMNS = {"source_uri": "string", "written_at": "timestamp", "write_id": "bigint"}
 
@@ -44,6 +44,30 @@ def start_ingest(
     return start_batches(described, partial(_load_batch, warehouse, dataset, regions), checkpoint_dir, every)
 
 
+def watch_lake(
+    lake: Lake,
+    warehouse: Warehouse,
+    checkpoint_dir: str,
+    dataset: str | Dataset = "hourly",
+    regions: Names = STORED_REGIONS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep a dataset's table in step with the lake folder: load new files, and reload those that are overwritten.
+
+    The folder is polled at the interval ``every``, or else once. After a restart only what has changed since the
+    last finished poll is opened. Deletions and broken uploads never remove rows; the latter are quarantined.
+    Progress holds for these regions and this table, so take a new ``checkpoint_dir`` if either changes.
+    """
+    dataset, regions = known_dataset(warehouse, dataset), loadable(regions)
+    prepare_tables(warehouse, dataset)
+
+    def load(arrived: DataFrame) -> None:
+        if not arrived.isEmpty():
+            load_files(warehouse, dataset, fan_out(arrived), regions)
+
+    return start_upserts(lake.arrivals(dataset), load, checkpoint_dir, every)
+
+
 def _versions(dataset: Dataset) -> str:
     return f"{dataset.name}_versions"
 

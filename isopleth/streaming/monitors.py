@@ -15,7 +15,7 @@ from isopleth.operators.schedule import CYCLES, FILES_PER_DAY, FORECAST_TYPES, L
 from isopleth.operators.selection import CYCLE, MEMBER, MESSAGE, VALID, best_messages, with_message_keys
 from isopleth.scratch import qualified
 from isopleth.sources import files
-from isopleth.sources.warehouse import Warehouse
+from isopleth.sources.warehouse import StreamMark, Warehouse
 from isopleth.streaming.runner import start_batches, start_upserts
 
 BEST_TABLE = "best_forecasts"
@@ -41,23 +41,30 @@ def start_best_forecasts(
 ) -> StreamingQuery:
     """Keep the best message seen for each region and valid time, with its size and range, in ``best_forecasts``.
 
-    A beaten message can never win again, so the table of winners is all the state there is. Its version names the
-    stream and the batch that made it, which is how a batch that is offered again after a restart is known.
+    A beaten message can never win again, so the table of winners is all the state there is, and rows that are edited
+    or deleted between two batches stay so. Its mark names the stream and its last batch, which is how a batch that
+    is offered again after a restart is known. A table that does not hold this stream's batches so far is refused.
     """
     warehouse.ensure_table(BEST_TABLE, BEST_COLUMNS)
     identity = f"{qualified(warehouse.spark, checkpoint_dir)}/metadata"
 
     def choose(batch: DataFrame, number: int) -> None:
-        stream, version = json.loads(files.read_text(identity))["id"], warehouse.version(BEST_TABLE)
-        if version == f"{stream}/{number}":
+        stream, held = json.loads(files.read_text(identity))["id"], warehouse.stream_mark(BEST_TABLE)
+        if held == (stream, number):
             return
-        winners = warehouse.read(BEST_TABLE).drop("is_latest").where(F.lit(version.startswith(stream)))
+        is_new = number == 0 and held is None and not warehouse.live_files(BEST_TABLE)
+        if not is_new and held != (stream, number - 1):
+            raise ValueError(
+                f"Table {BEST_TABLE!r} was not filled by the stream in {checkpoint_dir}. Resume its own stream, "
+                "or drop it and start with a new checkpoint folder."
+            )
+        winners = warehouse.read(BEST_TABLE).select(*batch.columns)
         totals = batch.unionByName(winners).groupBy(*MESSAGE).agg(
             F.sum("row_count").alias("row_count"),
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
         )
-        warehouse.replace(BEST_TABLE, best_messages(totals).select(*BEST_COLUMNS), version=f"{stream}/{number}")
+        warehouse.replace(BEST_TABLE, best_messages(totals).select(*BEST_COLUMNS), StreamMark(stream, number))
 
     value = finite_or_null("value")
     own_totals = {"row_count": F.lit(1).cast("long"), "min_value": value, "max_value": value}

@@ -1,6 +1,7 @@
 """Reading tables without Spark, and comparing results as multisets of rows."""
 
 import math
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import cache
@@ -79,6 +80,20 @@ def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def backdate(lake: Lake, seconds: int = 10**9) -> None:
+    """Give every file of a lake one time in the past."""
+    for path in local(lake.root).rglob("*.grib2"):
+        os.utime(path, (seconds, seconds))
+
+
+def spoil(lake: Lake) -> None:
+    """Fill every file with made-up rubbish but keep its size and time, so that a job which opens one is found out."""
+    for path in local(lake.root).rglob("*.grib2"):
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

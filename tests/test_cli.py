@@ -47,6 +47,11 @@ def test_from_staging_to_a_map(spark, run, warehouse, odd_dir, tmp_path):
     assert run("load", "control", *lake, *tables, "--region", "us48") == "objects loaded: 2"
     assert "283.0" in run("sql", "SELECT max(t2m) FROM control_forecasts", *tables)
 
+    run("sql", "DROP TABLE control_forecasts", *tables)
+    run("watch", "control", *lake, *tables, "--checkpoint-dir", tmp_path / "progress")
+    assert run("compact", "control_forecasts", *tables) == "files replaced: 2"
+    assert run("delete", "control_forecasts", "t2m = 283", *tables) == "rows deleted: 2"
+
 
 def test_a_ready_made_query(run, odd_dir):
     assert "preset_count" in run("query", "feature_filter", "--data-dir", odd_dir)

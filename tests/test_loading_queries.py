@@ -1,5 +1,6 @@
 """The decoding and loading queries against a loader that works through the objects one by one."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -106,6 +107,22 @@ def test_stream_ingest(answer, data_dir):
     assert_rows(answer, lake.load(good, [], {}, lake.HOURLY, BOTH)[0])
 
 
+def test_stream_lake_reload(answer, data_dir):
+    log = sorted(table(data_dir, "lake_writes"), key=lambda write: (write["written_at"], write["write_id"]))
+    firsts = {(write["bucket"], write["object_key"]): write["write_id"] for write in reversed(log)}
+    earliest = lake.objects(data_dir, lambda write: write["write_id"] in firsts.values())
+    rows, before = lake.load(earliest, [], {}, lake.HOURLY, BOTH)
+    rows, after = lake.load(lake.objects(data_dir), rows, before, lake.HOURLY, BOTH)
+    readings, expected = defaultdict(list), []
+    for row in rows:
+        readings[row["db_path"]].append(row["value"])
+    for path, checksum in after.items():
+        finite = [value for value in readings[path] if value is not None and math.isfinite(value)]
+        limits = min(finite, default=None), max(finite, default=None)
+        expected.append((path, checksum, before.get(path, checksum) != checksum, len(readings[path]), *limits))
+    assert_rows(answer, expected)
+
+
 def test_lake_to_latest_forecast(answer, data_dir):
     def instant(date: int, clock: int) -> datetime:
         return datetime.strptime(f"{date}{clock:04d}", "%Y%m%d%H%M")

@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted, fed late rows and made to repeat a batch."""
 
 import re
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -9,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 from isopleth.datasets import HOURLY
 from isopleth.jobs.load import load_dataset
 from isopleth.sources.tables import SCHEMAS
-from isopleth.streaming.ingest import start_ingest
+from isopleth.streaming.ingest import start_ingest, watch_lake
 from isopleth.streaming.monitors import ARRIVAL_TABLE, BEST_TABLE, start_arrival_status, start_best_forecasts
 from isopleth.streaming.runner import replay, start_upserts
 from tests.grib_files import hourly_key, message
-from tests.support import assert_rows, put, values
+from tests.support import assert_rows, backdate, put, spoil, values
 
 ROWS = "region string, datadate int, validitydate int, perturbationnumber int, value double"
 
@@ -65,7 +66,7 @@ def test_ingest_keeps_the_newest_good_version(warehouse, deliver):
 def test_ingest_can_follow_the_lake_folder_and_agrees_with_a_batch_load(lake, warehouse, tmp_path):
     for key in (hourly_key(), hourly_key(20260302).replace("forecast", "_a+b c%")):
         put(lake, {key: message()})
-        start_ingest(warehouse, lake.arrivals("hourly"), tmp_path / "progress").awaitTermination()
+        watch_lake(lake, warehouse, tmp_path / "progress").awaitTermination()
     assert warehouse.read(HOURLY.table).count() == 8
     assert load_dataset(lake, warehouse, "hourly", ["us48", "europe"]) == 0
 
@@ -73,11 +74,64 @@ def test_ingest_can_follow_the_lake_folder_and_agrees_with_a_batch_load(lake, wa
 def test_a_deleted_object_is_not_streamed_and_no_bytes_are_shuffled(lake, warehouse, tmp_path, writes):
     put(lake, {hourly_key(): message(), hourly_key(20260302): message([[0]], base=7)})
     put(lake, {hourly_key(): None})
-    start_ingest(warehouse, lake.arrivals("hourly"), tmp_path / "progress").awaitTermination()
+    watch_lake(lake, warehouse, tmp_path / "progress").awaitTermination()
     assert values(warehouse.read(HOURLY.table).select("value")) == [7]
     assert not [plan for _, plan in writes if re.search(r"\bcontent#", plan) and "Exchange" in plan]
 
 
+def test_arrivals_are_the_files_that_the_poll_before_did_not_see(lake, tmp_path):
+    def poll() -> list[str]:
+        batches = []
+        keys = lake.arrivals("hourly").select("object_key")
+        start_upserts(keys, lambda batch: batches.append(values(batch)), tmp_path / "progress").awaitTermination()
+        return sorted(sum(batches, []))
+
+    first, second = hourly_key(), hourly_key(20260302)
+    assert poll() == []
+    put(lake, {first: message(), second: b"", f"{first}.index": b"no forecast"})
+    backdate(lake)
+    assert (poll(), poll()) == ([first, second], [])
+    for content in (b"longer", b""):
+        put(lake, {second: content})
+        backdate(lake)
+        assert poll() == [second]
+    backdate(lake, 5)
+    assert (poll(), poll()) == ([first, second], [])
+
+
+def test_an_overwritten_file_is_reloaded_after_a_restart_and_no_other_opened(lake, warehouse, tmp_path, monkeypatch):
+    def watch() -> list[float]:
+        watch_lake(lake, warehouse, tmp_path / "progress", regions="us48").awaitTermination()
+        return sorted(values(warehouse.read(HOURLY.table).select("value")))
+
+    def crash(*_) -> None:
+        raise RuntimeError("made-up crash")
+
+    put(lake, {hourly_key(20260301 + day): message([[0]], base=day) for day in range(3)})
+    backdate(lake)
+    assert watch() == [0, 1, 2]
+    spoil(lake)
+    put(lake, {hourly_key(20260302): message([[0]], base=7)})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(warehouse, "append", crash)
+        watch()
+    put(lake, {hourly_key(20260302): message([[0]], base=8), hourly_key(20260303): b"GRIB"})
+    assert watch() == [0, 2, 8]
+    assert (warehouse.read(HOURLY.ledger).count(), warehouse.read(HOURLY.quarantine).count()) == (3, 1)
+
+
+def test_a_running_watch_loads_an_overwrite(lake, warehouse, tmp_path):
+    running = watch_lake(lake, warehouse, tmp_path / "progress", regions="us48", every="500 milliseconds")
+    try:
+        for base in (1, 2):
+            put(lake, {hourly_key(): message([[0]], base=base)})
+            deadline = time.monotonic() + 120
+            while values(warehouse.read(HOURLY.table).select("value")) != [base]:
+                assert not running.awaitTermination(0.5) and time.monotonic() < deadline
+    finally:
+        running.stop()
+
+
 def test_a_stream_keeps_the_sessions_partition_count(spark, warehouse, deliver, tmp_path):
     usual, wanted = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism + 3
     spark.conf.set("spark.sql.shuffle.partitions", wanted)
@@ -98,6 +152,31 @@ def test_best_forecasts_count_a_repeated_batch_once(warehouse, deliver):
     )
 
 
+def test_best_forecasts_survive_edits_between_batches(warehouse, deliver):
+    deliver(start_best_forecasts, ROWS, [("us48", 2, valid, 0, 1.0) for valid in (10, 11, 12)])
+    warehouse.delete_where(BEST_TABLE, "validitydate = 10")
+    warehouse.query(f"UPDATE {BEST_TABLE} SET max_value = 3 WHERE validitydate = 12")
+    deliver(start_best_forecasts, ROWS, [("us48", 1, 11, 0, 9.0)])
+    assert_rows(warehouse.read(BEST_TABLE).select("validitydate", "datadate", "max_value"), [(11, 2, 1.0), (12, 2, 3.0)])
+
+
+def test_best_forecasts_refuse_a_table_that_is_not_their_own(spark, warehouse, deliver, tmp_path):
+    def start_anew() -> None:
+        rows = spark.readStream.schema(ROWS).parquet(str(tmp_path / "inbox"))
+        start_best_forecasts(warehouse, rows, tmp_path / "other").awaitTermination()
+
+    deliver(start_best_forecasts, ROWS, [("us48", 2, 10, 0, 1.0)])
+    version = warehouse.version(BEST_TABLE)
+    with pytest.raises(StreamingQueryException, match="was not filled by"):
+        start_anew()
+    assert warehouse.version(BEST_TABLE) == version
+    warehouse.drop_tables([BEST_TABLE])
+    with pytest.raises(StreamingQueryException, match="was not filled by"):
+        deliver(start_best_forecasts, ROWS, [("us48", 2, 10, 0, 1.0)])
+    start_anew()
+    assert values(warehouse.read(BEST_TABLE).select("row_count")) == [2]
+
+
 def test_arrival_status_follows_deletions_but_not_late_writes(warehouse, deliver):
     def status(*writes, **options) -> tuple:
         deliver(start_arrival_status, SCHEMAS["lake_writes"], list(writes), **options)

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -54,10 +53,10 @@ def test_append_refuses_an_unknown_column_and_writes_nothing(stocked):
 
 
 def test_delete_keeps_unknown_rows_and_untouched_files(stocked):
-    before, running = stocked.live_folders("t"), kept(stocked).rdd
+    before, running = stocked.live_files("t"), kept(stocked).rdd
     stocked.delete_where("t", "region = :region AND value < :limit -- note", {"region": "europe", "limit": 3})
     assert_rows(kept(stocked), ROWS[:1] + ROWS[2:])
-    assert len(before & stocked.live_folders("t")) == 2
+    assert len(before & stocked.live_files("t")) == 2
     assert running.count() == len(ROWS)
 
     stocked.delete_where("t", "region IS NOT NULL")
@@ -103,13 +102,20 @@ def test_an_edit_is_refused_if_another_writer_came_first(spark, stocked, monkeyp
     assert_rows(kept(stocked), [*ROWS, (5.0, None, None)])
 
 
-def test_only_the_first_edit_copies_an_attached_table(stocked, tmp_path):
-    stocked.read("t").write.parquet(str(tmp_path / "source"))
-    stocked.attach("copy", tmp_path / "source")
-    stocked.delete_where("copy", "value = 1")
-    before = stocked.live_folders("copy")
+def test_even_the_first_edit_of_an_attached_table_copies_only_files_with_a_match(spark, stocked, tmp_path, writes):
+    source = tmp_path / "a [source] 50%+"
+    for day in (20260301, 20260302, None):
+        stocked.read("t").where(F.col("datadate").eqNullSafe(day)).coalesce(1).write.mode("append").parquet(str(source))
+    stocked.attach("copy", source)
+    attached = stocked.live_files("copy")
+    writes.clear()
+    assert stocked.delete_where("copy", "value = 1") == 1
+    assert len(attached) == 3 and len(attached & stocked.live_files("copy")) == 2
+    assert [plan for _, plan in writes if "Exchange" not in plan] == [writes[0][1]]
+
+    before = stocked.live_files("copy")
     stocked.delete_where("copy", "value IN (SELECT max(value) - 1 FROM t)")
-    assert len(before) == 3 and len(stocked.live_folders("copy")) == 2 and stocked.live_folders("copy") < before
+    assert len(stocked.live_files("copy")) == 2 and stocked.live_files("copy") < before
     assert sorted(values(stocked.read("copy").select("value"))) == [2, 4]
 
 
@@ -181,9 +187,9 @@ def test_sql_leaves_the_sessions_views_and_the_stored_files_alone(spark, warehou
     spark.range(5).createTempView("shared_name")
     assert (warehouse.query("SELECT * FROM shared_name").count(), spark.table("shared_name").count()) == (2, 5)
     spark.catalog.dropTempView("shared_name")
-    with pytest.raises(AnalysisException):
-        warehouse.query("INSERT OVERWRITE shared_name VALUES (7)")
-    assert sorted(values(warehouse.read("shared_name"))) == [0, 1]
+    running = warehouse.read("shared_name")
+    warehouse.query("INSERT OVERWRITE shared_name VALUES (7)")
+    assert (sorted(values(running)), values(warehouse.read("shared_name"))) == ([0, 1], [7])
 
 
 def test_polars_frames_travel_as_arrow(spark, monkeypatch):
