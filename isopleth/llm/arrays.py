@@ -30,6 +30,11 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends.buffers()[1], data])
 
 
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Row i is the list ``values[offsets[i]:offsets[i + 1]]``."""
+    return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes in each. A larger row comes whole and alone."""
     for batch in batches:

@@ -1,4 +1,4 @@
-"""Ready-made reports over a folder with the tables ``documents``, ``benchmark`` and ``pages``.
+"""Ready-made reports over a folder with the tables ``documents``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each applies one operator to a whole table, and condenses bulky outputs such as texts and ids to digests.
 """
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from isopleth.llm.contamination import find_contamination
 from isopleth.llm.documents import fold, for_all_cores
 from isopleth.llm.exact_copies import exact_copy_groups
+from isopleth.llm.hard_negatives import mine_hard_negatives
 from isopleth.llm.jaccard_join import jaccard_components
 from isopleth.llm.kneser_ney import score_texts, train_ngram_model
 from isopleth.llm.language import identify_language, train_language_model
+from isopleth.llm.lexical_search import search_documents
+from isopleth.llm.near_vectors import cosine_components
 from isopleth.llm.packing import pack_documents
 from isopleth.llm.repeated_spans import remove_repeated_spans
 from isopleth.llm.secret_scan import find_secrets, samples_from_corpus, train_randomness_model
@@ -87,6 +90,68 @@ FROM shingles JOIN items USING (shingle) WHERE NOT is_item
 GROUP BY shingles.owner, id, items.owner, item_id, n_item_shingles HAVING 5 * count(*) >= 4 * n_item_shingles
 """
 
+# The same for ``search_report``, ``hard_negative_report`` and ``near_vector_report``.
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+), numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS owner FROM texts
+), counted AS MATERIALIZED (
+    SELECT is_item, id, owner, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY owner))::BIGINT AS n
+    FROM (
+        SELECT is_item, id, owner, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM numbered
+    ) GROUP BY is_item, id, owner, term
+), corpus AS (
+    SELECT count(DISTINCT owner) AS n_docs, sum(tf)::BIGINT AS n_terms FROM counted WHERE NOT is_item
+), impacts AS (
+    SELECT id AS doc_id, owner, term,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+            * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * n_docs) // n_terms))) AS impact
+    FROM counted, corpus WHERE NOT is_item
+)
+SELECT item.id AS item_id, (row_number() OVER (PARTITION BY item.owner ORDER BY sum(impact) DESC, doc_id))::INT AS rank,
+    doc_id, sum(impact)::BIGINT AS score
+FROM counted item JOIN impacts USING (term) WHERE is_item
+GROUP BY item.owner, item.id, impacts.owner, doc_id HAVING sum(impact) > 0 QUALIFY rank <= 10
+"""
+HARD_NEGATIVES_SQL = """
+WITH points AS MATERIALIZED (
+    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
+        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS point
+    FROM embeddings WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_same,
+        list_inner_product(a.point, b.point)::BIGINT AS score
+    FROM points a JOIN points b ON a.vec_id != b.vec_id WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE is_same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT is_same AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score QUALIFY rank <= 5
+"""
+NEAR_VECTOR_COMPONENTS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS MATERIALIZED (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON x.vec_id != y.vec_id
+    WHERE list_cosine_similarity(x.vector, y.vector) >= 0.9
+), reach(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reach JOIN links ON other = a
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+    vec_id = min(other) AS kept
+FROM reach GROUP BY vec_id
+"""
+
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials. The digest covers the spans that the patterns alone find."""
@@ -176,5 +241,23 @@ def perplexity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 with k1 = 0.8 and b = 0.9."""
+    items = read_table(spark, data_dir, "benchmark")
+    return search_documents(_documents(spark, data_dir), items, count=10, k1=0.8, b=0.9)
+
+
+def hard_negative_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth vector, with every seventh label moved on."""
+    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    relabelled = for_all_cores(read_table(spark, data_dir, "embeddings")).withColumn("label", label)
+    return mine_hard_negatives(relabelled, F.col("vec_id") % 100 == 0, positives=5, negatives=5, window=(0.8, 1.0))
+
+
+def near_vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's family of near copies, by a cosine of 0.9, and the one of them that stays."""
+    return cosine_components(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_all_cores(read_table(spark, data_dir, "documents"))

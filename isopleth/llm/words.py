@@ -12,13 +12,13 @@ _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and each text's offset among them."""
     data, bounds = flat(pc.ascii_lower(texts))
-    solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    before, after = solid[:-1], solid[1:]
-    opens, closes = after & ~before, before & ~after
-    opens[bounds], closes[bounds] = after[bounds], before[bounds]
-    starts = np.flatnonzero(opens)
-    return string_hashes(data, starts, np.flatnonzero(closes) - starts), np.searchsorted(starts, bounds)
+    return _run_hashes(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+
+def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` for search terms, which end at every ASCII character that is no letter or digit."""
+    data, bounds = flat(pc.ascii_lower(texts))
+    return _run_hashes(data, bounds, (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10))
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,3 +52,13 @@ def string_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     word, skipped = np.repeat(long, further), ranges(1, further) * 8
     np.add.at(hashes, word, part(starts[word] + skipped, lengths[word] - skipped))
     return hashes
+
+
+def _run_hashes(data: np.ndarray, bounds: np.ndarray, is_inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    solid = np.zeros(len(data) + 2, bool)
+    solid[1:-1] = is_inside
+    before, after = solid[:-1], solid[1:]
+    opens, closes = after & ~before, before & ~after
+    opens[bounds], closes[bounds] = after[bounds], before[bounds]
+    starts = np.flatnonzero(opens)
+    return string_hashes(data, starts, np.flatnonzero(closes) - starts), np.searchsorted(starts, bounds)

@@ -78,6 +78,15 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return spark.createDataFrame(pa.table(columns | extras)).repartition(partitions)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+    """Rows of id, vector and optionally label, with columns added whose names the vector operators use."""
+    rows = [(*row, None)[:3] for row in rows]
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
+    columns = {name: pa.array([row[n] for row in rows], kind) for n, (name, kind) in enumerate(types.items())}
+    extras = {name: pa.repeat("extra", len(rows)) for name in [*CLASHING, "query", "low", "rank", "tree", "landmark"]}
+    return spark.createDataFrame(pa.table(columns | extras)).repartition(partitions)
+
+
 def tuples(frame: DataFrame) -> Counter:
     """A result as a multiset of rows."""
     return Counter(map(tuple, frame.collect()))

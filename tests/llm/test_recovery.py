@@ -16,7 +16,7 @@ from isopleth.session import run_together
 from tests.llm.corpus import partitions_kept_apart
 from tests.support import assert_rows, records
 
-# Together these use all ten operators.
+# Together these use all the operators.
 JOBS = [
     corpus_pipeline.run,
     queries.secret_report,
@@ -25,6 +25,9 @@ JOBS = [
     queries.url_report,
     queries.token_file_report,
     queries.perplexity_report,
+    queries.search_report,
+    queries.hard_negative_report,
+    queries.near_vector_report,
 ]
 
 
