@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isopleth.functions import quoted
-from isopleth.joins import join_lookup
 from isopleth.llm.arrays import flat, portions
 from isopleth.llm.exchange import store
+from isopleth.llm.row_keys import join_decisions, row_key
 from isopleth.sources.tables import spread
 
 DOC_ID = "CAST(doc_id AS bigint)"
 TEXT = "coalesce(CAST(text AS string), '')"
-# Sixteen bytes that tell rows apart even if their ids are null or equal. Rows with one id and one text share them.
-ROW_KEY = f"unhex(lpad(hex(coalesce({DOC_ID}, 0)), 16, '0') || lpad(hex(xxhash64({DOC_ID}, {TEXT})), 16, '0'))"
 
+_STRETCH_CHARACTERS = 4096
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3900 * 2**10
 
 
@@ -39,7 +38,8 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``texts_of`` with the ``row_key`` by which a decision finds its row again."""
-    return texts_of(docs, f"{ROW_KEY} AS row_key")
+    use_small_batches(docs.sparkSession)
+    return docs.select(F.expr(f"{DOC_ID} AS doc_id"), F.expr(f"{TEXT} AS text"), _key_of(docs))
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -52,9 +52,19 @@ def fold(folds: int) -> Column:
     return F.expr(f"crc32(CAST({DOC_ID} AS string)) % {folds}")
 
 
-def is_drawn(share: Column | float) -> Column:
-    """True for about ``share`` of the rows of ``texts_of``, and for the same ones however they are partitioned."""
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < share * 2**40
+def drawn_stretches(texts: DataFrame, share: Column | float) -> DataFrame:
+    """A sample of ``texts_of``: a row for each drawn stretch of a ``text``, so that a few long texts give one too.
+
+    About ``share`` of all stretches are drawn, and the same ones however the rows are partitioned.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(_STRETCH_CHARACTERS))
+    draws = F.zip_with(
+        starts,
+        F.array_repeat(F.xxhash64("doc_id", "text"), F.size(starts)),
+        lambda start, seed: F.when(F.pmod(F.xxhash64(seed, start), F.lit(2**40)) < share * 2**40, start),
+    )
+    stretches = F.transform(F.array_compact(draws), lambda start: F.substring("text", start, _STRETCH_CHARACTERS))
+    return texts.withColumn("text", F.explode_outer(stretches)).where("text IS NOT NULL")
 
 
 def for_all_cores(table: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def with_text_columns(
 
 def without_rows(docs: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The documents, unchanged, whose ``row_key`` is not in a stored table."""
-    return _unwrapped(join_lookup(_wrapped(docs), stored_keys.select("row_key"), "row_key", "anti"), docs)
+    return _unwrapped(join_decisions(_wrapped(docs), stored_keys.select("row_key"), "anti"), docs)
 
 
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -101,13 +111,18 @@ def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     repeated = affected.where("kept").select("row_key")
     if repeated.isEmpty():
         return without_rows(docs, affected)
-    once = join_lookup(_wrapped(docs), repeated, "row_key", "semi").dropDuplicates(["row_key"])
+    once = join_decisions(_wrapped(docs), repeated, "semi").dropDuplicates(["row_key"])
     return without_rows(docs, affected).union(_unwrapped(once, docs))
 
 
+def _key_of(docs: DataFrame) -> Column:
+    """Tells rows apart even if their ids are null or equal. Only rows with one id and one text can share a key."""
+    return row_key(docs, F.expr(f"coalesce({DOC_ID}, 0)"), F.expr(f"xxhash64({DOC_ID}, {TEXT})"))
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The key beside the row as one struct, so that no column of the caller's can clash with it."""
-    return docs.selectExpr(f"{ROW_KEY} AS row_key", "struct(*) AS row")
+    return docs.select(_key_of(docs), F.expr("struct(*) AS row"))
 
 
 def _unwrapped(wrapped: DataFrame, docs: DataFrame) -> DataFrame:

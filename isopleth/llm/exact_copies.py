@@ -21,6 +21,7 @@ from isopleth.llm.arrays import binary_column, flat, runs, slices
 from isopleth.llm.documents import kept_rows, keyed_texts
 from isopleth.llm.exchange import store
 from isopleth.llm.quotient_filter import QuotientFilter
+from isopleth.llm.row_keys import join_decisions
 
 _FINGERPRINTS_PER_SHARD = 1_000_000
 _SLICE_BYTES = 8 * 2**20
@@ -56,7 +57,7 @@ def _decisions(docs: DataFrame, bits: int, copies_per_task: int) -> DataFrame:
         "row_key", "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest"
     )
     suspects = store(join_lookup(digests, repeated, "fingerprint").select("row_key", "copies").distinct(), "suspects")
-    routed = join_lookup(texts, suspects, "row_key").select("doc_id", "row_key", "text", "copies")
+    routed = join_decisions(texts, suspects).select("doc_id", "row_key", "text", "copies")
     lowered = routed.mapInArrow(partial(_digest, bits, True), f"{_DIGESTS}, content binary, copies bigint")
     decided = unique.unionByName(_verified(store(lowered, "suspect-texts"), copies_per_task).select(*unique.columns))
     return decided.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
@@ -73,13 +74,13 @@ def _verified(suspects: DataFrame, copies_per_task: int) -> DataFrame:
     """Group by the bytes themselves. The filter's count tells how many salts a group needs for the join back."""
     salts = f"(copies - 1) div {copies_per_task} + 1"
     groups = suspects.groupBy("fingerprint", "copies", "content").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.max(F.struct("doc_id", "row_key")).alias("last"), F.count("*").alias("group_size")
     )
     repeated = groups.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))")).drop("copies")
     lot = ["fingerprint", "salt", "content"]
-    members = suspects.withColumn("salt", F.expr(f"pmod(xxhash64(doc_id), {salts})")).join(repeated, lot)
-    is_first = F.row_number().over(Window.partitionBy(*lot).orderBy(F.desc("doc_id"), "row_key")) == 1
-    return members.withColumn("kept", is_first & F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    members = suspects.withColumn("salt", F.expr(f"pmod(xxhash64(row_key), {salts})")).join(repeated, lot)
+    is_first = F.row_number().over(Window.partitionBy(*lot).orderBy(F.desc("doc_id"), F.desc("row_key"))) == 1
+    return members.withColumns({"keep_id": F.col("last.doc_id"), "kept": is_first & F.expr("row_key = last.row_key")})
 
 
 def _digest(bits: int, with_content: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

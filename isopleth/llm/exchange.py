@@ -72,7 +72,7 @@ class Route:
 
 def reduce_shards(
     sent: DataFrame,
-    dtype: np.dtype,
+    route: Route,
     combine: Callable[[list[np.ndarray]], np.ndarray],
     finish: Callable[[int, np.ndarray], pa.RecordBatch],
     schema: str,
@@ -84,14 +84,14 @@ def reduce_shards(
     """
 
     def reduce(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, dtype)]
+        held = [np.empty(0, route.dtype)]
         for batch in batches:
             if sum(map(len, held[1:])) > max(_RECORDS_AT_ONCE, len(held[0])):
                 held = [combine(held)]
-            held.append(_unpacked(batch, dtype))
+            held.append(_unpacked(batch, route.dtype))
         yield finish(key[0].as_py(), combine(held))
 
-    return fan_out(sent, "shard").groupBy("shard").applyInArrow(reduce, schema)
+    return fan_out(sent, "shard", at_least=route.shards).groupBy("shard").applyInArrow(reduce, schema)
 
 
 @contextmanager

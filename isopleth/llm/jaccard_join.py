@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from isopleth.geometry.components import connected_components, part_roots, with_component
 from isopleth.joins import join_lookup, salted_join
 from isopleth.llm.arrays import mix, offsets_of, owners_of, runs, slices
-from isopleth.llm.documents import kept_rows, keyed_texts, text_bytes
+from isopleth.llm.documents import kept_rows, keyed_texts
 from isopleth.llm.exchange import PARCELS, Route, reduce_shards, store
+from isopleth.llm.row_keys import join_decisions
 from isopleth.llm.words import shingle_hashes
 from isopleth.session import fan_out, task_count
 
@@ -91,7 +92,7 @@ def _decisions(docs: DataFrame, width: int, threshold: float, sets_per_block: in
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
     likeness = _Likeness(width, *Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     texts = keyed_texts(docs).withColumn("owner", F.coalesce("doc_id", F.lit(0)))
-    screened = join_lookup(texts, store(_private_counts(texts, likeness), "private"), "owner", "left")
+    screened = join_decisions(texts, store(_private_counts(texts, likeness), "private"), "left")
     schema = "row_key binary, doc_id bigint, n_shingles bigint, set_id bigint, shingles array<bigint>"
     rows = store(screened.mapInArrow(partial(_shingle_sets, likeness), schema), "shingle-sets")
 
@@ -119,24 +120,24 @@ def _decisions(docs: DataFrame, width: int, threshold: float, sets_per_block: in
 
 
 def _private_counts(texts: DataFrame, likeness: _Likeness) -> DataFrame:
-    """For each ``owner`` that is the id of one row, a lower bound on the shingles that no other row has.
+    """For each ``row_key`` whose id no other row has, a lower bound on the shingles that no other row has.
 
     All documents report their shingles in one range of hashes, 2.5 times as wide as a prefix's share of a set. That
     is enough to fill the prefix of an ordinary document; one whose prefix it does not fill takes the full route.
     """
     tasks = task_count(texts.sparkSession)
     reported = min(int(2.5 * (1 - likeness.part / likeness.whole) * 2**64) + 2**58, 2**64 - 1)
-    shards = max(text_bytes(texts) // _SHARD_BYTES, tasks)
+    owners = store(texts.selectExpr("owner", "row_key", "octet_length(text) AS bytes"), "owners")
+    shards = max((owners.agg(F.sum("bytes")).first()[0] or 0) // _SHARD_BYTES, tasks)
     by_shingle = Route(_SIGHTING, shards, lambda sent: np.minimum(sent["shingle"] // (reported // shards), shards - 1))
     by_owner = Route(_TALLY, tasks, lambda sent: mix(sent["owner"].astype(np.uint64)) % tasks)
 
     report = partial(_sightings, likeness.width, reported, by_shingle)
     sightings = by_shingle.deliver(texts.select("owner", "text").mapInArrow(report, PARCELS))
-    tallies = reduce_shards(sightings, _SIGHTING, _merged_sightings, partial(_tallies, by_owner), PARCELS)
-    schema = "owner bigint, private bigint, rows bigint"
-    totals = reduce_shards(by_owner.deliver(tallies), _TALLY, _added_tallies, _totals, schema)
-    everything = totals.unionByName(texts.selectExpr("owner", "0L AS private", "1L AS rows")).groupBy("owner")
-    return everything.agg(F.expr("sum(private) AS private"), F.expr("sum(rows) AS rows")).where("rows = 1").drop("rows")
+    tallies = reduce_shards(sightings, by_shingle, _merged_sightings, partial(_tallies, by_owner), PARCELS)
+    totals = reduce_shards(by_owner.deliver(tallies), by_owner, _added_tallies, _totals, "owner bigint, private bigint")
+    alone = owners.groupBy("owner").agg(F.min("row_key").alias("row_key"), F.count("*").alias("rows")).where("rows = 1")
+    return alone.join(totals.hint("shuffle_hash"), "owner").select("row_key", "private")
 
 
 def _sightings(width: int, reported: int, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +179,7 @@ def _added_tallies(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _totals(_: int, tallies: np.ndarray) -> pa.RecordBatch:
-    owners, private = (tallies[name].astype(np.int64) for name in _TALLY.names)
-    return pa.record_batch({"owner": owners, "private": private, "rows": np.zeros_like(owners)})
+    return pa.record_batch({name: tallies[name].astype(np.int64) for name in _TALLY.names})
 
 
 def _shingle_sets(likeness: _Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

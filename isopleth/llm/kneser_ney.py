@@ -53,6 +53,7 @@ class NgramModel:
     root: tuple[int, ...] = ()
     tokens: int = 0
     vocabulary: int = 0
+    exact: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -65,12 +66,14 @@ class NgramModel:
     def table(self, order: int) -> HashTable:
         """The n-grams of one order."""
         columns = 1 if order == self.order else 1 + len(_SUMS)
-        return HashTable(f"{self.folder}/order-{order}", self.shard_bits, columns, exact=order == 1)
+        return HashTable(f"{self.folder}/order-{order}", self.shard_bits, columns, exact=self.exact or order == 1)
 
 
-def train_ngram_model(docs: DataFrame, folder: str, order: int = 3) -> NgramModel:
+def train_ngram_model(docs: DataFrame, folder: str, order: int = 3, exact: bool = False) -> NgramModel:
     """Count all n-grams of all whole texts into a new folder that every executor can reach.
 
+    With ``exact`` all 64 bits of every n-gram's hash are stored, which makes the model nearly twice as large.
+
     A null or empty text is just the end token, and repeated rows count as often as they occur. Only ``text`` is
     read. An empty table gives a model to which every token is the unknown one, with probability 1.
     """
@@ -80,7 +83,7 @@ def train_ngram_model(docs: DataFrame, folder: str, order: int = 3) -> NgramMode
     if order < 1 or files.is_file(f"{folder}/model.json"):
         raise ValueError("The order must be at least 1, and the folder must not hold a model yet.")
     shards = max(text_bytes(texts) // _SHARD_BYTES, task_count(spark))
-    model = NgramModel(folder, order, (shards - 1).bit_length())
+    model = NgramModel(folder, order, (shards - 1).bit_length(), exact=exact)
     for current in range(order, 0, -1):
         summary = _count_order(texts, model, current)
         model = replace(model, discounts=(_discounts(*(summary[f"seen_{n}"] for n in range(1, 5))), *model.discounts))
@@ -116,7 +119,7 @@ def _count_order(texts: DataFrame, model: NgramModel, order: int) -> dict[str, i
     sent = route.deliver(texts.mapInArrow(partial(_partial_counts, model, order, route), PARCELS)).union(every_shard)
     names = ["tokens", "types", "total", *(f"seen_{n}" for n in range(1, 5))]
     schema = ", ".join(f"{name} bigint" for name in names)
-    summaries = reduce_shards(sent, route.dtype, _added_up, partial(_write_shard, table), schema)
+    summaries = reduce_shards(sent, route, _added_up, partial(_write_shard, table), schema)
     with shuffles_released(spark):
         return summaries.agg(*(F.sum(name).alias(name) for name in names)).collect()[0].asDict()
 

@@ -5,14 +5,17 @@ text is the sum over all ways to cut it into pieces, which the forward algorithm
 learned by expectation maximisation over the same lattices.
 
 No piece spans a pair of bytes that stand side by side in no piece, such as a letter and a space. The sum is therefore
-a product over the stretches between such pairs, here called words, and equal words are scored once. A run of more
-than 256 bytes without such a pair counts as several words.
+a product over the stretches between such pairs, here called words, and equal words are scored once.
+
+The model is a table with one row for each language, which tasks read in blocks, so there may be any number of them.
 """
 
 import base64
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,33 +25,48 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.functions import array_literal, look_up
-from isopleth.llm.arrays import binary_column, flat, owners_of, ranges, slices
-from isopleth.llm.documents import is_drawn, texts_of, with_text_columns
+from isopleth.joins import join_lookup
+from isopleth.llm.arrays import binary_column, flat, owners_of, ranges, runs, slices
+from isopleth.llm.blocks import SideTable
+from isopleth.llm.documents import drawn_stretches, texts_of, with_text_columns
 from isopleth.llm.exchange import store
 from isopleth.llm.tokens import vocabulary_path
 from isopleth.session import fan_out
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
-# With the vocabulary's fixed size, this bounds the model that is collected and broadcast.
-MOST_LANGUAGES = 256
 
-_LONGEST_WORD = 256
 _UNIFORM_SHARE = 1e-3
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES, _LOT_BYTES = 2 * 2**20, 2**19
+_LANGUAGES_AT_ONCE = 64
+
 
-Layer = tuple[np.ndarray, np.ndarray, np.ndarray]
+class Languages(NamedTuple):
+    """Some languages in the order of their names. ``log_pieces`` has a column of log probabilities for each."""
+
+    names: np.ndarray
+    documents: np.ndarray
+    log_pieces: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vocabulary as a trie (see ``_Lattices``), and log probabilities with one column for each language."""
+    """The vocabulary as a trie (see ``_Lattices``), and a table of how often ``size`` languages use each piece."""
 
-    trie: dict[str, np.ndarray]
-    languages: list[str]
-    log_priors: np.ndarray
-    log_pieces: np.ndarray
+    trie: Broadcast
+    table: SideTable
+    size: int
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted(name for block in self.table.blocks(_LANGUAGES_AT_ONCE) for name in block["lang"].to_pylist())
+
+    def blocks(self) -> Iterator[Languages]:
+        """All languages, a bounded number at a time."""
+        for block in self.table.blocks(_LANGUAGES_AT_ONCE):
+            block = block.sort_by("lang")
+            log_pieces = np.stack([_log_pieces(uses, self.trie.value) for uses in block["uses"]], axis=1)
+            yield Languages(block["lang"].to_numpy(zero_copy_only=False), block["documents"].to_numpy(), log_pieces)
 
 
 def train_language_model(
@@ -56,31 +74,31 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. ``vocabulary`` is the path of a file of byte pieces in tiktoken's format.
 
-    Of a language with more than ``bytes_per_language`` of text, whole documents of about that size in all are drawn
-    by hash. Rows without a label or a text teach nothing; if there are no others, the model knows no language.
+    Every label is a language. Of one with more than ``bytes_per_language`` of text, about that much is drawn by hash,
+    in stretches. Rows without a label or a text teach nothing; if there are no others, the model knows no language.
     """
-    trie = _trie(vocabulary_path(DEFAULT_VOCABULARY, vocabulary).read_bytes())
-    texts = texts_of(labelled, "CAST(lang AS string) AS lang").where("lang IS NOT NULL AND text != ''")
-    sizes = texts.groupBy("lang").agg(F.count("*").alias("docs"), F.sum(F.octet_length("text")).alias("bytes"))
-    sizes = sizes.orderBy("lang").limit(MOST_LANGUAGES + 1).collect()
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"A model holds at most {MOST_LANGUAGES} languages.")
-    n_pieces = int(trie["pieces"].max()) + 1
-    log_pieces = np.full((n_pieces, len(sizes)), -np.log(n_pieces))
-    if not sizes:
-        return LanguageModel(trie, [], np.empty(0), log_pieces)
-
-    numbered = texts.withColumn("language", look_up({row.lang: n for n, row in enumerate(sizes)}, F.col("lang")))
-    share = array_literal((bytes_per_language / row.bytes for row in sizes), "double")[F.col("language")]
-    drawn = numbered.where(is_drawn(share))
-    shared_trie = labelled.sparkSession.sparkContext.broadcast(trie)
-    schema = "language int, word binary, uses bigint"
-    counted = drawn.select("language", "text").mapInArrow(partial(_count_words, shared_trie), schema)
-    words = store(fan_out(counted.groupBy("language", "word").agg(F.sum("uses").alias("uses"))), "words")
+    listing = vocabulary_path(DEFAULT_VOCABULARY, vocabulary).read_bytes()
+    trie = labelled.sparkSession.sparkContext.broadcast(_trie(listing))
+    texts = texts_of(labelled, "make_valid_utf8(string(lang)) AS lang").where("lang IS NOT NULL AND text != ''")
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("documents"), F.sum(F.octet_length("text")).alias("bytes"))
+    sizes = store(sizes.withColumn("uses", F.lit(None).cast("array<struct<piece: int, times: double>>")), "labels")
+
+    large = store(sizes.where(F.col("bytes") > min(bytes_per_language, _LOT_BYTES)).select("lang", "bytes"), "large")
+    sized = join_lookup(texts, large, "lang", "left").fillna({"bytes": 1})
+    drawn = drawn_stretches(sized, bytes_per_language / F.col("bytes"))
+    drawn = drawn.selectExpr("lang", f"ceil(least(bytes, {bytes_per_language}) / {_LOT_BYTES}) AS lots", "text")
+    counted = drawn.mapInArrow(partial(_count_words, trie), "lang string, lots bigint, word binary, times bigint")
+    dealt = fan_out(counted.withColumn("lot", F.expr("pmod(xxhash64(word), lots)")), "lang", "lot")
+    words = dealt.groupBy("lang", "lot", "word").agg(F.sum("times").alias("times"))
+    lots = store(words.groupBy("lang", "lot").agg(F.expr("collect_list(struct(word, times)) AS words")), "words")
+
+    model, expect = sizes, partial(_expected_uses, trie)
     for _ in range(iterations):
-        log_pieces = _reestimated(words, shared_trie, log_pieces)
-    documents = np.array([row.docs for row in sizes])
-    return LanguageModel(trie, [row.lang for row in sizes], np.log(documents / documents.sum()), log_pieces)
+        expected = join_lookup(lots, model, "lang").mapInArrow(expect, "lang string, piece int, times double")
+        by_piece = expected.groupBy("lang", "piece").agg(F.sum("times").alias("times"))
+        uses = by_piece.groupBy("lang").agg(F.expr("collect_list(struct(piece, times)) AS uses"))
+        model = store(sizes.drop("uses").join(uses.hint("merge"), "lang", "left"), "languages")
+    return LanguageModel(trie, SideTable.of(model), model.count())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -90,12 +108,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null text, a text without a letter, and any text under a model without languages get ``und`` and 0. Input columns
     with these two names are replaced, and all others are kept. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def start_task():
-        return partial(_predict, LanguageModel(**shared.value), _Lattices(**shared.value["trie"]))
+        lattices, held = _Lattices(**model.trie.value), list(model.blocks()) if model.size <= _LANGUAGES_AT_ONCE else []
+        return lambda texts: _predict(held or model.blocks(), lattices, texts)
 
-    size = _SLICE_BYTES * 8 // max(len(model.languages), 8)
+    size = _SLICE_BYTES * 4 // min(max(model.size, 4), _LANGUAGES_AT_ONCE)
     return with_text_columns(docs, "lang_pred string, score double", start_task, size)
 
 
@@ -105,8 +123,8 @@ def keep_identified(
     """The rows, unchanged, that ``identify_language`` gives ``least_score`` and one of ``languages`` (default: any)."""
     others = [name for name in docs.columns if name.lower() != "text"]
     aliased = docs.toDF(*(f"_{place}" if name in others else "text" for place, name in enumerate(docs.columns)))
-    wanted = list(model.languages if languages is None else languages)
-    passed = identify_language(aliased, model).where((F.col("score") >= least_score) & F.col("lang_pred").isin(wanted))
+    passed = identify_language(aliased, model).where((F.col("score") >= least_score) & (F.col("score") > 0))
+    passed = passed if languages is None else passed.where(F.col("lang_pred").isin(list(languages)))
     return passed.drop("lang_pred", "score").toDF(*docs.columns)
 
 
@@ -123,92 +141,103 @@ class _Lattices:
         is_cut[1:-1] = ~self.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        forced = (np.diff(cuts) - 1) // _LONGEST_WORD
-        if forced.any():
-            cuts = np.union1d(cuts, np.repeat(cuts[:-1], forced) + ranges(1, forced) * _LONGEST_WORD)
         return binary_column(data, cuts).dictionary_encode(), owners_of(np.searchsorted(cuts, bounds))
 
-    def edges(self, words: pa.Array) -> tuple[list[Layer], np.ndarray]:
-        """Layers of (from, to, piece) in topological order, and the offsets of the words' nodes.
-
-        A word of n bytes has n + 1 nodes. A layer has at most one edge of each word.
-        """
+    def of(self, words: pa.Array) -> "_Lattice":
+        """The lattice of some words. A word of n bytes has n + 1 nodes, and an edge for every piece in it."""
         data, bounds = flat(words)
-        layers, unfinished = [], np.arange(len(words))
-        for offset in range(int(np.diff(bounds).max(initial=0))):
-            unfinished = unfinished[bounds[unfinished] + offset < bounds[unfinished + 1]]
-            word, at, node, length = unfinished, bounds[unfinished] + offset, np.zeros_like(unfinished), 0
-            while len(word):
-                node, at, length = self.steps.get_indexer(node * 256 + data[at]) + 1, at + 1, length + 1
-                found = np.flatnonzero(self.pieces[node] >= 0)
-                ends = at[found] + word[found]
-                layers.append((ends - length, ends, self.pieces[node[found]]))
-                going = np.flatnonzero((node > 0) & (at < bounds[word + 1]))
-                word, at, node = word[going], at[going], node[going]
-        return layers, bounds + np.arange(len(bounds))
-
-
-def _forward(layers: Iterable[Layer], origins: np.ndarray, nodes: int, log_pieces: np.ndarray) -> np.ndarray:
-    """For every node and column of ``log_pieces``, the log of the summed probability of all paths from an origin."""
-    paths = np.full((nodes, log_pieces.shape[1]), -np.inf)
-    paths[origins] = 0
-    for start, end, piece in layers:
-        paths[end] = np.logaddexp(paths.take(end, 0), paths.take(start, 0) + log_pieces.take(piece, 0))
-    return paths
-
-
-def _predict(model: LanguageModel, lattices: _Lattices, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    if not model.languages:
-        return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+        word = owners_of(bounds).astype(np.int32)
+        at, node, edges = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int64), []
+        while len(at) or not edges:
+            node, at = self.steps.get_indexer(node * 256 + data[at]) + 1, at + 1
+            found = np.flatnonzero(self.pieces[node] >= 0)
+            ends = at[found] + word[found]
+            edges.append((ends - len(edges) - 1, ends, self.pieces[node[found]]))
+            going = np.flatnonzero((node > 0) & (at < bounds[word + 1]))
+            word, at, node = word[going], at[going], node[going]
+        return _Lattice(bounds + np.arange(len(bounds)), *map(np.concatenate, zip(*edges)))
+
+
+class _Lattice:
+    """Edges from ``start`` to ``end`` nodes, in layers by how far into its word each starts.
+
+    Word i has the nodes from ``nodes[i]`` on. The edges of a layer have different ends, and are taken all at once.
+    """
+
+    def __init__(self, nodes: np.ndarray, start: np.ndarray, end: np.ndarray, piece: np.ndarray):
+        depth = ranges(0, np.diff(nodes)).astype(np.min_scalar_type(np.diff(nodes).max(initial=0)))
+        order = np.argsort(depth[start], kind="stable")
+        self.nodes, self.start, self.end, self.piece = nodes, start[order], end[order], piece[order]
+        self.layers = runs(depth[self.start])
+
+    def mirrored(self) -> "_Lattice":
+        """The same lattice from its last node to its first."""
+        last = self.nodes[-1] - 1
+        return _Lattice(last + 1 - self.nodes[::-1], last - self.end, last - self.start, self.piece)
+
+    def forward(self, log_pieces: np.ndarray) -> np.ndarray:
+        """For every node and column of ``log_pieces``, the log probability of all paths from the start of its word."""
+        paths = np.full((self.nodes[-1], log_pieces.shape[1]), -np.inf)
+        paths[self.nodes[:-1]] = 0
+        for first, stop in pairwise(self.layers.tolist()):
+            end, arriving = self.end[first:stop], paths.take(self.start[first:stop], 0)
+            arriving += log_pieces.take(self.piece[first:stop], 0)
+            paths[end] = np.logaddexp(paths.take(end, 0), arriving, out=arriving)
+        return paths
+
+
+def _predict(blocks: Iterable[Languages], lattices: _Lattices, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words, text_of_word = lattices.words(texts)
-    layers, nodes = lattices.edges(words.dictionary)
-    by_word = _forward(layers, nodes[:-1], nodes[-1], model.log_pieces)[nodes[1:] - 1]
-    sequence = words.indices.to_numpy()
-    joint = np.stack([np.bincount(text_of_word, column[sequence], len(texts)) for column in by_word.T], axis=1)
-    joint = joint + model.log_priors
-    score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    choice = np.where(has_letter, joint.argmax(axis=1), len(model.languages))
-    return pa.array([*model.languages, UNDETERMINED]).take(choice), score * has_letter
+    lattice, sequence = lattices.of(words.dictionary), words.indices.to_numpy()
+    names, best, total = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), -np.inf), np.zeros(len(texts))
+    for block in blocks:
+        by_word = lattice.forward(block.log_pieces)[lattice.nodes[1:] - 1]
+        joint = np.stack([np.bincount(text_of_word, column[sequence], len(texts)) for column in by_word.T], axis=1)
+        joint = joint + np.log(block.documents)
+        top, name = joint.max(axis=1), block.names[joint.argmax(axis=1)]
+        names = np.where((top > best) | (top == best) & (name < names), name, names)
+        # The total is that of all languages so far, relative to the best of them.
+        before, best = best, np.maximum(best, top)
+        total = total * np.exp(before - best) + np.exp(joint - best[:, None]).sum(axis=1)
+    is_named = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & (total > 0)
+    return pa.array(np.where(is_named, names, UNDETERMINED), pa.string()), is_named / np.maximum(total, 1)
 
 
 def _count_words(trie: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lattices = _Lattices(**trie.value)
     for batch in slices(batches, _SLICE_BYTES):
         words, text_of_word = lattices.words(batch["text"])
-        pairs = words.indices.to_numpy().astype(np.int64) * MOST_LANGUAGES + batch["language"].to_numpy()[text_of_word]
-        pairs, uses = np.unique(pairs, return_counts=True)
-        word, language = np.divmod(pairs, MOST_LANGUAGES)
-        columns = [language.astype(np.int32), words.dictionary.take(word), uses]
-        yield pa.record_batch(columns, names=["language", "word", "uses"])
-
-
-def _reestimated(words: DataFrame, trie: Broadcast, log_pieces: np.ndarray) -> np.ndarray:
-    """One round of expectation maximisation. A little uniform mass makes an unseen piece cost all languages alike."""
-    current = words.sparkSession.sparkContext.broadcast(log_pieces)
-    partial_sums = words.mapInArrow(partial(_expected_uses, trie, current), "cell bigint, uses double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.bincount(sums["cell"], sums["uses"], log_pieces.size).reshape(log_pieces.shape)
-    shares = uses / np.maximum(uses.sum(axis=0), np.finfo(float).tiny)
-    return np.log((1 - _UNIFORM_SHARE) * shares + _UNIFORM_SHARE / len(uses))
-
-
-def _expected_uses(trie: Broadcast, current: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each piece of each language is used, averaged over all segmentations, by forward and backward sums."""
-    lattices, (_, n_languages) = _Lattices(**trie.value), current.value.shape
-    log_cells = current.value.reshape(-1, 1)
-    totals = np.zeros(len(log_cells))
+        first_of_language = pc.index_in(batch["lang"], batch["lang"]).to_numpy()
+        pairs = words.indices.to_numpy().astype(np.int64) * len(batch) + first_of_language[text_of_word]
+        pairs, times = np.unique(pairs, return_counts=True)
+        word, row = np.divmod(pairs, len(batch))
+        counted = batch.drop_columns("text").take(row).append_column("word", words.dictionary.take(word))
+        yield counted.append_column("times", pa.array(times))
+
+
+def _expected_uses(trie: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each lot of words uses each piece, averaged over all segmentations, by forward and backward sums."""
+    lattices = _Lattices(**trie.value)
     for batch in batches:
-        layers, nodes = lattices.edges(batch["word"])
-        word_of_node = owners_of(nodes)
-        language, last = batch["language"].to_numpy()[word_of_node], nodes[1:] - 1
-        layers = [(start, end, piece * n_languages + language[start]) for start, end, piece in layers]
-        ahead = _forward(layers, nodes[:-1], nodes[-1], log_cells)[:, 0]
-        behind = _forward([(end, start, cell) for start, end, cell in layers[::-1]], last, nodes[-1], log_cells)[:, 0]
-        behind += (np.log(batch["uses"].to_numpy()) - ahead[last])[word_of_node]
-        for start, end, cell in layers:
-            np.add.at(totals, cell, np.exp(ahead[start] + log_cells[cell, 0] + behind[end]))
-    yield pa.record_batch({"cell": np.flatnonzero(totals), "uses": totals[totals != 0]})
+        for language, words, uses in zip(batch["lang"], batch["words"], batch["uses"]):
+            lattice, log_pieces = lattices.of(words.values.field("word")), _log_pieces(uses, trie.value)
+            ahead, behind = (each.forward(log_pieces[:, None])[:, 0] for each in (lattice, lattice.mirrored()))
+            weights = np.log(words.values.field("times").to_numpy()) - ahead[lattice.nodes[1:] - 1]
+            behind = behind[::-1] + weights[owners_of(lattice.nodes)]
+            chances = np.exp(ahead[lattice.start] + log_pieces[lattice.piece] + behind[lattice.end])
+            times = np.bincount(lattice.piece, chances)
+            used = np.flatnonzero(times).astype(np.int32)
+            yield pa.record_batch({"lang": pa.repeat(language, len(used)), "piece": used, "times": times[used]})
+
+
+def _log_pieces(uses: pa.ListScalar, trie: dict[str, np.ndarray]) -> np.ndarray:
+    """A language's log probabilities. A little uniform mass makes an unseen piece cost all languages alike."""
+    size = int(trie["pieces"].max()) + 1
+    if not uses.is_valid:
+        return np.full(size, -np.log(size))
+    log_pieces, times = np.full(size, np.log(_UNIFORM_SHARE / size)), uses.values.field("times").to_numpy()
+    log_pieces[uses.values.field("piece")] = np.log((1 - _UNIFORM_SHARE) * times / times.sum() + _UNIFORM_SHARE / size)
+    return log_pieces
 
 
 def _trie(listing: bytes) -> dict[str, np.ndarray]:

@@ -4,6 +4,7 @@ Two first-order Markov models of characters are learned from labelled strings, o
 ordinary identifiers. A long run of identifier characters is reported if its log-likelihood ratio favours the first.
 """
 
+import logging
 import math
 import string
 from collections import Counter
@@ -13,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions import array_literal
-from isopleth.llm.documents import is_drawn, text_bytes, texts_of
+from isopleth.llm.documents import drawn_stretches, text_bytes, texts_of
+
+logger = logging.getLogger(__name__)
 
 # The kinds of span, in the order in which spans with the same start are listed. The last is the models' own.
 PATTERNS = {
@@ -29,6 +32,11 @@ _CLASSES = ("aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ",
 _ALPHABET = "".join(_CLASSES)
 _CLASS_SHARE = 0.5
 _EVERY_PAIR = "(?=([A-Za-z0-9+/_-]{2}))"
+# Abbreviations and sizes of the kind that identifiers have and prose lacks.
+_JARGON = (
+    "128 256 512 1024 aes amd64 api arm64 base64 cfg cpu csv db dns gpu html http http2 i18n id int32 ipv6 jdk17 json "
+    "lib md5 oauth2 pdf py3 rsa s3 sdk sha256 sql src ssl tcp tmp url utf8 v1 v2 win32 x64 xml"
+)
 
 
 @dataclass(frozen=True)
@@ -51,31 +59,44 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Learn from rows of ``value`` and ``is_random``. Only the counts of character pairs are collected.
 
-    Rows with a null are skipped. Without samples of both kinds all ratios are 0, and nothing looks random.
+    Rows with a null are skipped. Without samples of both kinds a warning is logged, and nothing looks random.
     """
     pairs = samples.where("is_random IS NOT NULL").select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {True: Counter(), False: Counter()}
     for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
         counts[is_random][pair] = count
     if not (counts[True] and counts[False]):
+        logger.warning("The randomness model is untrained for lack of samples. Only patterns will find secrets.")
         return RandomnessModel((0.0,) * len(_ALPHABET) ** 2)
     chances = zip(_transitions(counts[True]), _transitions(counts[False]))
     return RandomnessModel(tuple(round(math.log2(random / ordinary), 3) for random, ordinary in chances))
 
 
 def samples_from_corpus(docs: DataFrame, sample_bytes: int = 2**20) -> DataFrame:
-    """Labelled samples for a corpus that has none, from whole documents of about ``sample_bytes``, drawn by hash.
+    """Labelled samples for a corpus that has none, from stretches of about ``sample_bytes`` in all, drawn by hash.
 
-    Every three words in a row make an identifier in one of the usual styles, and their hash makes a random string
-    in one of the encodings that keys come in.
+    Every three words in a row make an identifier in one of the usual styles, some with jargon, numbers or a date, and
+    their hash makes a random string in one of the encodings that keys come in.
     """
-    drawn = texts_of(docs).where(is_drawn(sample_bytes / max(text_bytes(docs), 1)))
+    drawn = drawn_stretches(texts_of(docs), sample_bytes / max(text_bytes(docs), 1))
     phrases = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[a-z]+ [a-z]+ [a-z]+"), 0)).alias("phrase"))
-    hashed = phrases.selectExpr("phrase", "crc32(phrase) AS draw", "sha2(phrase, 256) AS hex")
-    identifier = """elt(CAST(draw % 8 + 1 AS int),
+    hashed = phrases.selectExpr(
+        "phrase",
+        "crc32(phrase) AS draw",
+        "sha2(phrase, 256) AS hex",
+        "split(phrase, ' ') AS word",
+        f"transform(array(1, 2), n -> split('{_JARGON}', ' ')[pmod(hash(phrase, n), {len(_JARGON.split())})]) AS term",
+        "string(date_add(DATE '2000-01-01', pmod(hash(phrase), 12000))) AS day",
+    )
+    identifier = """elt(CAST(draw % 13 + 1 AS int),
         replace(phrase, ' '), replace(initcap(phrase), ' '), replace(phrase, ' ', '_'), replace(phrase, ' ', '/'),
         replace(initcap(phrase), ' ', '-'), upper(replace(phrase, ' ', '_')), upper(replace(phrase, ' ')),
-        replace(phrase, ' ', '-') || '-' || draw div 8)"""
+        replace(phrase, ' ', '-') || '-' || draw div 13,
+        concat_ws('-', word[0] || draw % 100, term[0], word[1]) || '_' || term[1],
+        upper(concat_ws('_', term[0], word[0], term[1], word[1])),
+        word[0] || upper(term[0]) || initcap(word[1]) || initcap(term[1]),
+        concat_ws('/', term[0], word[0], term[1], word[1]),
+        concat_ws('_', word[0], day, term[0]))"""
     random = """elt(CAST(draw % 6 + 1 AS int),
         hex, upper(hex), base64(unhex(hex)), translate(base64(unhex(hex)), '+/', '-_'),
         upper(base64(unhex(hex))), lower(base64(unhex(hex))))"""

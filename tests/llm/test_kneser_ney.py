@@ -64,7 +64,7 @@ def test_scores_match_the_textbook_model(spark, tmp_path, order):
     texts += [prose(chance, 2000, "de")] * 2 + [prose(chance, 900, "fi")] * 3 + [prose(chance, 300, "de")] * 4
     training = [*enumerate(texts), *awkward_rows(30_000)]
     rows = training + [(1000 + n, prose(chance, 30, language)) for n, language in enumerate(["en", "de", "fi"])]
-    train_ngram_model(documents(spark, training), str(tmp_path / "the model"), order)
+    train_ngram_model(documents(spark, training), str(tmp_path / "the model"), order, exact=order == 2)
     model, expected = NgramModel.load(spark, str(tmp_path / "the model")), Textbook([row[1] for row in training], order)
     found = score_texts(documents(spark, rows), model)
     assert model.tokens == expected.unigrams.total() and tuple(model.discounts[-1]) != FALLBACK_DISCOUNTS

@@ -2,6 +2,7 @@ import base64
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -45,13 +46,47 @@ def test_training_and_scores_match_a_sum_over_all_segmentations(spark, tmp_path)
             for way, chance in zip(ways, chances):
                 np.add.at(uses[:, column], way, chance / sum(chances))
         expected = 0.999 * uses / uses.sum(axis=0) + 0.001 / len(pieces)
-    assert np.allclose(np.exp(model.log_pieces), expected)
+    assert np.allclose(np.exp(next(model.blocks()).log_pieces), expected)
 
     for row in identify_language(documents(spark, [(1, "AB ab"), (2, "b ab"), (3, "bba aba")]), model).collect():
         joint = sum(expected[way].prod(axis=0) for way in segmentations(row.text.lower().encode(), pieces)) * [2, 1]
         assert row.lang_pred == "xy"[joint.argmax()] and math.isclose(row.score, joint.max() / joint.sum())
 
 
+def test_a_long_run_without_a_cut_equals_a_plain_forward_pass(spark, tmp_path):
+    longer = [b"aa", b"ab", b"ba", b"bb", b"abba"]
+    (tmp_path / "pieces").write_bytes(b"\n".join(base64.b64encode(piece) + b" 0" for piece in longer))
+    pieces, chance = sorted([*longer, *(bytes([byte]) for byte in range(256))]), random.Random(4)
+    rows = [(n, "".join(chance.choices("ab", k=1050 * 3**n)), label) for n, label in enumerate([None, "x", "y"])]
+    model = train_language_model(documents(spark, rows), str(tmp_path / "pieces"))
+
+    run, log_pieces, paths = rows[0][1].encode(), next(model.blocks()).log_pieces, [np.zeros(2)]
+    for end in range(1, len(run) + 1):
+        last = [paths[end - len(one)] + log_pieces[n] for n, one in enumerate(pieces) if run.endswith(one, 0, end)]
+        paths.append(np.logaddexp.reduce(last))
+    expected = math.exp(paths[-1].max() - np.logaddexp.reduce(paths[-1]))
+    score = identify_language(documents(spark, rows[:1]), model).first().score
+    assert expected < 0.999 and math.isclose(score, expected)
+
+
+def test_hundreds_of_labels_are_all_learned_and_ties_go_to_the_first_name(spark):
+    texts = [" ".join(letters * 9) for letters in combinations("qwxzjkvbfgpy", 5)]
+    rows = [(n, text, f"label {n:03d}") for n, text in enumerate(texts[:300])]
+    twins = [(n, "ü", f"twin {n}") for n in range(300, 400)]
+    model = train_language_model(documents(spark, rows + twins), iterations=1)
+    found = identify_language(documents(spark, [*rows, (400, "ü" * 9, "twin 300")]), model).collect()
+    assert len(model.languages) == 400 and all(row.lang_pred == row.lang for row in found)
+    assert [row.score for row in found if row.doc_id == 400] == [pytest.approx(0.01)]
+
+
+def test_a_few_long_texts_still_teach_their_languages(spark):
+    chance = random.Random(6)
+    rows = [(n, prose(chance, 100_000, language), language) for n, language in enumerate(LANGUAGES)]
+    model = train_language_model(documents(spark, rows), bytes_per_language=50_000, iterations=1)
+    unseen = documents(spark, [(n, prose(chance, 9, language), language) for n, language in enumerate(LANGUAGES)])
+    assert all(row.lang_pred == row.lang for row in identify_language(unseen, model).collect())
+
+
 def test_short_unseen_texts_are_identified_whatever_their_label_says(spark, model):
     chance = random.Random(2)
     rows = [(n, prose(chance, 4, LANGUAGES[n % 3]), "wrong") for n in range(300)]
