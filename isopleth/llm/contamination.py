@@ -3,36 +3,49 @@
 MinHash estimates Jaccard similarity, which says next to nothing about a short item in a long document. So items are
 partitioned by size, and each partition is compared with overlapping windows of the documents that are just long
 enough to hold its items. Within a partition the containment threshold then becomes a Jaccard threshold, which sets
-how many min-hashes it needs (as in LSH Ensemble, by Zhu, Nargesian, Pu and Miller, 2016). A document with a window
-that agrees with an item twice is verified by counting the item's shingles in the whole document.
+how many min-hashes it needs (as in LSH Ensemble, by Zhu, Nargesian, Pu and Miller, 2016). A document whose windows
+agree with an item on two min-hashes is verified by counting the item's shingles in the whole document. The two may
+come from different windows, so an item is found even if its shingles are scattered.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import cache, partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.llm.arrays import mix, offsets_of, owners_of, portions, ranges, runs, slices
+from isopleth.llm.blocks import SideTable
 from isopleth.llm.documents import TEXT, keyed_texts, without_rows
 from isopleth.llm.exchange import store
 from isopleth.llm.words import shingle_hashes
+from isopleth.session import fan_out
 
 INDEX_BYTES = 32 * 2**20
+FEWEST_WORDS = 3
 
 _AGREEMENTS = 2
 _SMALLEST_LEVEL = 3
-_SLICE_BYTES = 2**20
+_SLICE_BYTES, _SLICES_PER_PASS = 2**20, 32
 _SIEVE_BITS = 20
 # About what an item's signature takes in an index.
 _SIGNATURE_BYTES = 1024
 _MATCHES = "doc_id bigint, row_key binary, item_id bigint, n_shared bigint, n_item_shingles bigint"
 
 
+class _Test(NamedTuple):
+    width: int
+    fewest_words: int
+    threshold: float
+    miss_rate: float
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -40,31 +53,37 @@ def find_contamination(
     threshold: float = 0.8,
     miss_rate: float = 1e-6,
     index_bytes: int = INDEX_BYTES,
+    fewest_words: int = FEWEST_WORDS,
 ) -> DataFrame:
     """Find the documents that hold ``threshold`` or more of the distinct ``width``-word shingles of some item.
 
     ``benchmark`` has ``item_id`` and ``text``. Each match gives ``doc_id``, ``item_id``, ``n_shared``,
-    ``n_item_shingles`` and their exact ratio, ``containment``; clean documents give nothing. A copied passage right
-    at the threshold is missed with a chance of at most ``miss_rate``. The chance is higher only if its shingles lie
-    scattered over more text than the item has.
+    ``n_item_shingles`` and their exact ratio, ``containment``; clean documents give nothing. An item right at the
+    threshold is missed with a chance of about ``miss_rate``.
 
     Words are split at ASCII white space, with A-Z as a-z, and whole texts are searched. An item with fewer words than
-    ``width`` matches only a document of just those words. Texts that are null or have no word match nothing. Null ids
-    are passed on, and every repeated document is reported, while a repeated item counts once. Other columns are
-    ignored, and either table being empty gives no rows.
+    ``width`` is one shingle of its own width. Below ``fewest_words`` that is no sign of a leak, and it matches only a
+    document of just those words. Texts that are null or have no word match nothing. Null ids are passed on, and every
+    repeated document is reported, while a repeated item counts once. Other columns are ignored, and either table being
+    empty gives no rows.
 
-    Documents are never shuffled. The items are indexed and broadcast in blocks of about ``index_bytes``, and the
-    documents are read once for each block.
+    Documents are read once and never shuffled. Executors index the items in blocks of about ``index_bytes``, which
+    every task reads from the shared checkpoint folder.
     """
-    matches = _matches(docs, benchmark, width, threshold, miss_rate, index_bytes)
+    matches = _matches(docs, benchmark, _Test(width, fewest_words, threshold, miss_rate), index_bytes)
     return matches.drop("row_key").withColumn("containment", F.col("n_shared") / F.col("n_item_shingles"))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, miss_rate: float = 1e-6
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    miss_rate: float = 1e-6,
+    fewest_words: int = FEWEST_WORDS,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns unchanged."""
-    matches = _matches(docs, benchmark, width, threshold, miss_rate, INDEX_BYTES)
+    matches = _matches(docs, benchmark, _Test(width, fewest_words, threshold, miss_rate), INDEX_BYTES)
     return without_rows(docs, store(matches.select("row_key").distinct(), "contaminated"))
 
 
@@ -76,27 +95,27 @@ def hashes_needed(similarity: float, miss_rate: float) -> int:
     return count
 
 
-def _matches(
-    docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, miss_rate: float, index_bytes: int
-) -> DataFrame:
-    if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
+def _matches(docs: DataFrame, benchmark: DataFrame, test: _Test, index_bytes: int) -> DataFrame:
+    if test.width < 1 or not 0 < test.threshold <= 1 or not 0 < test.miss_rate < 1:
         raise ValueError("A shingle has at least one word, and threshold and miss rate are shares above 0.")
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text").distinct()
     size = items.selectExpr(f"coalesce(sum(2 * octet_length(text) + {_SIGNATURE_BYTES}), 0)").first()[0]
-    blocks, texts, searches = size // index_bytes + 1, keyed_texts(docs), []
-    for block in range(blocks):
-        listed = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index(listed, width, threshold, miss_rate))
-        searches.append(texts.mapInArrow(partial(_search, index, width, threshold), _MATCHES))
-    return reduce(DataFrame.union, searches)
+    words, blocks = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), size // index_bytes + 1
+    width = F.when(words.between(max(test.fewest_words, 1), test.width), words).otherwise(test.width)
+    dealt = items.withColumns({"width": width, "block": F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))})
+    by_block = fan_out(dealt, "width", "block", at_least=blocks).groupBy("width", "block")
+    indexed = by_block.applyInArrow(lambda own: pa.table({"index": [pickle.dumps(_index(own, test))]}), "index binary")
+    search = partial(_search, SideTable.of(store(indexed, "item-index")), blocks == 1, test.threshold)
+    return keyed_texts(docs).mapInArrow(search, _MATCHES)
 
 
-def _index(items: pa.Table, width: int, threshold: float, miss_rate: float) -> dict:
-    """The items' shingle sets, and for each partition its min-hashes, sorted, with the items that have them.
+def _index(items: pa.Table, test: _Test) -> dict:
+    """The shingle sets of items of one width, and for each partition its min-hashes, sorted, with their items.
 
     An item in the partition of level n has at most 2^n shingles in a row. Windows of 2^(n + 1) shingles start every
     2^n, so wherever the item is copied, one of them holds all of it.
     """
+    width = items["width"][0].as_py()
     shingles, offsets = shingle_hashes(items["text"].combine_chunks(), width)
     sets = [np.unique(own) for own in np.split(shingles, offsets[1:-1])][: items.num_rows]
     sizes = np.array([len(own) for own in sets], np.int64)
@@ -106,15 +125,17 @@ def _index(items: pa.Table, width: int, threshold: float, miss_rate: float) -> d
     for level in np.unique(levels[sizes > 0]).tolist():
         members = np.flatnonzero((levels == level) & (sizes > 0))
         smallest = int(sizes[members].min())
-        similarity = threshold * smallest / (2 ** (level + 1) + (1 - threshold) * smallest)
+        # The least chance that the item's min-hash is in the document and is the lowest of a window there.
+        similarity = test.threshold * smallest / (2 ** (level + 1) + smallest)
         values, starts = np.concatenate([sets[item] for item in members]), offsets_of(sizes[members])[:-1]
-        factors, narrow = _factors(hashes_needed(similarity, miss_rate)), values.astype(np.uint32)
+        factors, narrow = _factors(hashes_needed(similarity, test.miss_rate)), values.astype(np.uint32)
         signatures = np.stack([np.minimum.reduceat(narrow * factor, starts) for factor in factors])
         sieve = np.zeros(2 ** max(_SIEVE_BITS, (4 * signatures.size).bit_length()), bool)
         sieve[signatures & (len(sieve) - 1)] = True
         holders = members[np.argsort(signatures, axis=1)].astype(np.int32)
         partitions.append((level, np.sort(signatures, axis=1), holders, sieve))
     return {
+        "width": width,
         "item_ids": items["item_id"].combine_chunks(),
         "shingles": np.concatenate([shingles[:0], *sets]),
         "offsets": offsets_of(sizes),
@@ -128,26 +149,37 @@ def _factors(count: int) -> np.ndarray:
 
 
 def _search(
-    index: Broadcast, width: int, threshold: float, batches: Iterable[pa.RecordBatch]
+    index: SideTable, fits: bool, threshold: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    items = index.value
+    """An index that ``fits`` in memory is read once. A larger one is read again for every so many slices of texts."""
+
+    def blocks() -> Iterator[dict]:
+        return (pickle.loads(block["index"][0].as_buffer()) for block in index.blocks(1))
+
+    held = list(blocks()) if fits else []
+    texts = slices(batches, _SLICE_BYTES)
+    while lot := list(islice(texts, 1 if fits else _SLICES_PER_PASS)):
+        shingles_of = cache(lambda width: [shingle_hashes(batch["text"], width) for batch in lot])
+        for items in held if fits else blocks():
+            for batch, (shingles, offsets) in zip(lot, shingles_of(items["width"])):
+                if len(shingles) and items["partitions"]:
+                    yield _contained(batch, shingles, offsets, items, threshold)
+
+
+def _contained(batch: pa.RecordBatch, shingles: np.ndarray, offsets: np.ndarray, items: dict, threshold: float):
     sizes = np.diff(items["offsets"])
-    for batch in slices(batches, _SLICE_BYTES):
-        shingles, offsets = shingle_hashes(batch["text"], width)
-        if not (len(shingles) and items["partitions"]):
-            continue
-        row, item = _candidates(shingles, offsets, items["partitions"], len(sizes))
-        shared = _shared_shingles(shingles, offsets, row, item, items)
-        found = shared / sizes[item] >= threshold
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row[found]),
-                "row_key": batch["row_key"].take(row[found]),
-                "item_id": items["item_ids"].take(item[found]),
-                "n_shared": shared[found],
-                "n_item_shingles": sizes[item[found]],
-            }
-        )
+    row, item = _candidates(shingles, offsets, items["partitions"], len(sizes))
+    shared = _shared_shingles(shingles, offsets, row, item, items)
+    found = shared / sizes[item] >= threshold
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(row[found]),
+            "row_key": batch["row_key"].take(row[found]),
+            "item_id": items["item_ids"].take(item[found]),
+            "n_shared": shared[found],
+            "n_item_shingles": sizes[item[found]],
+        }
+    )
 
 
 def _candidates(shingles: np.ndarray, offsets: np.ndarray, partitions: list, n_items: int) -> tuple[np.ndarray, ...]:
@@ -157,19 +189,22 @@ def _candidates(shingles: np.ndarray, offsets: np.ndarray, partitions: list, n_i
         stride = 2**level
         padded = np.pad(narrow, (0, -len(narrow) % stride + stride), mode="edge")
         columns, agreements = np.ascontiguousarray(padded.reshape(-1, stride).T), []
+        starts = np.arange(0, len(narrow), stride)
+        first_rows = np.searchsorted(offsets, starts, "right") - 1
+        row_counts = np.searchsorted(offsets, np.minimum(starts + 2 * stride, len(narrow))) - first_rows
         for factor, values, items in zip(_factors(len(signatures)), signatures, holders):
             halves = (columns * factor).min(axis=0)
             lowest = np.minimum(halves[:-1], halves[1:])
             window = np.flatnonzero(sieve.take(lowest & (len(sieve) - 1)))
-            first = np.searchsorted(values, lowest[window])
-            count = np.searchsorted(values, lowest[window], "right") - first
-            if count.any():
-                agreements.append(np.repeat(window, count) * n_items + items[ranges(first, count)])
+            entry = np.searchsorted(values, lowest[window])
+            if (agrees := values.take(entry, mode="clip") == lowest[window]).any():
+                window, touched = window[agrees], row_counts[window[agrees]]
+                met = ranges(first_rows[window], touched) * len(values) + np.repeat(entry[agrees], touched)
+                row, entry = np.divmod(np.unique(met), len(values))
+                count = np.searchsorted(values, values[entry], "right") - entry
+                agreements.append(np.repeat(row, count) * n_items + items[ranges(entry, count)])
         agreed, times = np.unique(np.concatenate([offsets[:0], *agreements]), return_counts=True)
-        window, item = np.divmod(agreed[times >= _AGREEMENTS], n_items)
-        first = np.searchsorted(offsets, window * stride, "right") - 1
-        count = np.searchsorted(offsets, np.minimum((window + 2) * stride, len(narrow))) - first
-        pairs.append(ranges(first, count) * n_items + np.repeat(item, count))
+        pairs.append(agreed[times >= _AGREEMENTS])
     row, item = np.divmod(np.unique(np.concatenate(pairs)), n_items)
     has_words = offsets[row] < offsets[row + 1]
     return row[has_words], item[has_words]

@@ -64,7 +64,7 @@ WITH RECURSIVE split AS (
 ), reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
 CONTAINED_ITEMS_SQL = r"""
@@ -79,8 +79,9 @@ WITH texts AS (
     FROM split
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT is_item, id, owner, concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own,
-        lead(word, 3) OVER own, lead(word, 4) OVER own) AS shingle
-    FROM placed WINDOW own AS (PARTITION BY owner ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
+        if(width > 3, lead(word, 3) OVER own, NULL), if(width > 4, lead(word, 4) OVER own, NULL)) AS shingle
+    FROM placed, range(3, 6) widths(width) WHERE NOT is_item OR width = 5
+    WINDOW own AS (PARTITION BY owner, width ORDER BY place) QUALIFY place <= greatest(n_words - width + 1, 1)
 ), items AS (
     SELECT id AS item_id, owner, shingle, count(*) OVER (PARTITION BY owner) AS n_item_shingles
     FROM shingles WHERE is_item
@@ -176,7 +177,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's family of near copies, by 4-word shingles and a similarity of 0.85."""
-    return jaccard_components(_documents(spark, data_dir), width=4, threshold=0.85)
+    return jaccard_components(_documents(spark, data_dir), width=4, threshold=0.85, count_links=False)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,13 +204,17 @@ def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes when all repeats of 400 bytes or more are cut out."""
-    return remove_repeated_spans(_documents(spark, data_dir), length=400).selectExpr(
+    """How much of each document goes when all repeats of 400 bytes or more are cut out, and how many of its words lie
+    in passages of 50 words or more that another document has too.
+    """
+    return remove_repeated_spans(_documents(spark, data_dir), length=400, passage_words=50).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(spans) AS bigint) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(shared, 0L, (words, passage) -> words + passage.end - passage.start) AS n_shared_words",
+        "size(shared) > 0 AS has_shared_passage",
     )
 
 

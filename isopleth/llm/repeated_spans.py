@@ -5,20 +5,24 @@ in one place, so the work is first divided in a way that keeps equal windows tog
 
 1. A window's anchor is its minimizer: the lowest hash among its substrings of a set length. Equal windows have equal
    anchors. Neighbouring windows with one anchor form a segment, and a segment whose anchor occurs once is done with.
-2. The other segments are dealt into buckets by anchor, equal ones only once. Each task builds the transform of its
-   own shard of every bucket.
+2. The other segments are dealt into buckets of bounded size by anchor, equal ones only once. A bucket is divided into
+   a few shards, and each shard's suffixes are sorted into its transform.
 3. A bucket's transforms are merged. Common prefixes mark the intervals of suffixes that agree for a window's length,
    and the windows in such intervals are the repeated ones.
 
 The transforms use symbols of up to eight bytes, aligned at the anchor. A window is then a run of whole symbols with a
 part of one more at each end, and the two parts together are one number. The segments of an anchor that has too many
 for one task go through the same steps again, with longer substrings for anchors.
+
+Passages that documents share are found in the same way, in texts that have four bytes for each word. There every
+segment names the document that owns it, and a window counts only if it has two owners.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,36 +34,51 @@ from isopleth.joins import join_lookup, salted_join
 from isopleth.llm import bwt
 from isopleth.llm.arrays import GOLDEN, binary_column, flat, offsets_of, owners_of, portions, ranges, runs, slices
 from isopleth.llm.documents import keyed_texts
-from isopleth.llm.exchange import store
-from isopleth.session import fan_out, task_count
+from isopleth.llm.exchange import shuffles_released, store
+from isopleth.llm.row_keys import join_decisions
+from isopleth.llm.words import word_hashes
+from isopleth.scratch import materialized
+from isopleth.session import fan_out, run_together, task_count
 
 SEGMENTS_PER_ANCHOR = 4096
 
 _STRETCH = 2**18
-_SHARD_BYTES, _BUCKET_BYTES = 2 * 2**20, 384 * 2**10
-_SEGMENTS = "key binary, copies bigint, start bigint, windows int, anchor_at int, anchor bigint, digest binary"
-_MEMBER = np.dtype([("digest", "V16"), ("windows", "<i4"), ("lead", "u1"), ("copied", "?")])
+_SLICE_BYTES, _BUCKET_BYTES, _SHARD_BYTES = 2 * 2**20, 384 * 2**10, 64 * 2**10
+_WORD = np.dtype("<u4")
+_TEXTS = "key binary, owner bigint, copied boolean, text binary"
+_SEGMENTS = (
+    "key binary, owner bigint, copied boolean, start bigint, windows int, anchor_at int, anchor bigint, digest binary"
+)
+# Whether the rows of a group count as a repeat. A null owner differs from all others, and from itself.
+_IS_COPIED = "bool_or(copied) OR coalesce(min(owner) != max(owner), count(*) > 1) AS copied"
+
+Reading = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Windows have ``length`` bytes, and choose their anchor among ``reach`` substrings, a power of two."""
+    """Windows have ``length`` bytes and start every ``step``. Each chooses its anchor among ``reach`` substrings."""
 
     length: int
+    step: int
     reach: int
 
+    @classmethod
+    def of(cls, length: int, step: int = 1) -> Self:
+        """The reach is a power of two, and leaves at least a third of a window to its anchor."""
+        return cls(length, step, 2 ** max((2 * length // step // 3).bit_length() - 1, 0))
+
     @property
     def width(self) -> int:
         """The bytes in a symbol."""
         return math.gcd(self.length, 8)
 
-    def symbols(self, members: np.ndarray) -> np.ndarray:
-        """The lengths of segments in symbols, with ``lead`` bytes of padding in front and at least one behind."""
-        return (members["windows"].astype(np.int64) + members["lead"] + self.length - 1) // self.width + 1
-
 
 def remove_repeated_spans(
-    docs: DataFrame, length: int = 400, segments_per_anchor: int = SEGMENTS_PER_ANCHOR
+    docs: DataFrame,
+    length: int = 400,
+    segments_per_anchor: int = SEGMENTS_PER_ANCHOR,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
 
@@ -67,96 +86,120 @@ def remove_repeated_spans(
     ``end`` in UTF-8 bytes) and ``kept``. That is binary, since a cut may fall inside a character. All occurrences
     go, also those that overlap or lie in one document. Matches never cross documents and are judged on the input.
 
+    With ``passage_words`` a further column, ``shared``, has the maximal runs of word numbers that are covered by
+    passages of that many words which *another* document has too, however few bytes they take. Words are split at ASCII
+    white space with A-Z as a-z, and rows with the same id and text are one document. These runs are only reported.
+
     Texts of any length are read whole, and a null one is empty. Rows with a null or repeated id are documents like any
     other, so a repeated row repeats itself. Other columns are ignored, and an empty table gives no rows.
     """
-    if length < 1:
-        raise ValueError("A repeat has at least one byte.")
-    texts = keyed_texts(docs).selectExpr("row_key AS key", "doc_id", "CAST(text AS binary) AS text")
-    layout = _Layout(length, 2 ** max((2 * length // 3).bit_length() - 1, 0))
-    windows = _repeated_windows(texts.selectExpr("key", "1L AS copies", "text"), layout, segments_per_anchor)
-
+    if length < 1 or (passage_words is not None and passage_words < 1):
+        raise ValueError("A repeat has at least one byte, and a passage at least one word.")
+    texts = keyed_texts(docs).withColumnRenamed("row_key", "key")
+
+    def repeated() -> DataFrame:
+        unowned = texts.selectExpr("key", "bigint(NULL) AS owner", "false AS copied", "binary(text) AS text")
+        return _covered(_repeated_windows(unowned, _Layout.of(length), segments_per_anchor), length, "spans")
+
+    def shared() -> DataFrame:
+        owned = texts.selectExpr("key", "xxhash64(doc_id, text) AS owner", "false AS copied", "text")
+        layout = _Layout.of(passage_words * _WORD.itemsize, step=_WORD.itemsize)
+        windows = _repeated_windows(owned, layout, segments_per_anchor, _as_words)
+        in_words = windows.selectExpr("key", *(f"{end} div {layout.step} AS {end}" for end in ("first", "last")))
+        return _covered(in_words, passage_words, "shared")
+
+    found = run_together(docs.sparkSession, repeated, *([shared] if passage_words else []))
+    found = store(reduce(lambda left, right: left.join(right, "key", "full"), found), "spans")
+    lists = ", ".join(f"{name} array<struct<start: bigint, end: bigint>>" for name in found.columns[1:])
+    marked = join_decisions(texts, found, "left", "key").selectExpr("doc_id", "binary(text) text", *found.columns[1:])
+    return marked.mapInArrow(_without_spans, f"doc_id bigint, n_bytes bigint, {lists}, kept binary")
+
+
+def _covered(windows: DataFrame, length: int, name: str) -> DataFrame:
+    """For each ``key``, the list of the maximal runs that its windows cover."""
     earlier = Window.partitionBy("key").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     opens = F.when(F.coalesce(F.col("first") > F.max("last").over(earlier) + length, F.lit(True)), F.col("first"))
     opened = windows.withColumn("opens", opens)
     in_runs = opened.withColumn("start", F.max("opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
     merged = in_runs.groupBy("key", "start").agg((F.max("last") + length).alias("end"))
-    spans = store(merged.groupBy("key").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans")), "spans")
-    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return join_lookup(texts, spans, "key", "left").drop("key").mapInArrow(_without_spans, schema)
+    return merged.groupBy("key").agg(F.expr(f"sort_array(collect_list(struct(start, end))) AS {name}"))
 
 
-def _repeated_windows(texts: DataFrame, layout: _Layout, segments_per_anchor: int) -> DataFrame:
-    """Where repeated windows start in texts (``key``, ``copies``, ``text``): a ``first`` and ``last`` per segment.
+def _repeated_windows(texts: DataFrame, layout: _Layout, segments_per_anchor: int, read: Reading = iter) -> DataFrame:
+    """Where repeated windows start in ``_TEXTS``, as ``read`` gives them: a ``first`` and ``last`` per segment.
 
     These two are less than a window apart, so they cover all that the windows between them do.
     """
-    segments = store(texts.mapInArrow(partial(_segments, layout), _SEGMENTS), "segments")
-    repeated = segments.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    suspects = store(salted_join(segments, store(repeated, "anchors"), ["anchor"], "semi"), "suspects")
+    spark = texts.sparkSession
+    everything = texts.mapInArrow(lambda batches: _segments(layout, read(batches)), _SEGMENTS)
+    with shuffles_released(spark), materialized(everything, "segments") as segments:
+        repeated = segments.groupBy("anchor").agg(F.expr(_IS_COPIED)).where("copied").select("anchor")
+        suspects = store(salted_join(segments, store(repeated, "anchors"), ["anchor"], "semi"), "suspects")
     distinct = suspects.groupBy("digest", "anchor", "anchor_at", "windows").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+        F.expr(_IS_COPIED), F.min(F.struct("key", "start", "owner")).alias("place")
     )
     distinct = store(distinct.select("*", "place.*").drop("place"), "distinct-segments")
 
     # With a reach of 1 an anchor is the whole window, and equal segments have been counted as one.
     too_many = F.lit(layout.reach > 1) & (F.col("count") > segments_per_anchor)
     crowded = store(distinct.groupBy("anchor").count().where(too_many).select("anchor"), "crowded")
-    found = _merged_by_bucket(texts, join_lookup(distinct, crowded, "anchor", "anti"), layout)
+    plain = join_lookup(distinct, crowded, "anchor", "anti")
+    size = plain.selectExpr(f"coalesce(sum(windows + {layout.length}), 0)").first()[0]
+    bucket = F.pmod("anchor", F.lit(max(size // _BUCKET_BYTES, task_count(spark))))
+    dealt = _with_bytes(plain, texts, layout, read).withColumn("bucket", bucket).drop("anchor")
+    buckets = fan_out(dealt, "bucket", at_least=size // (64 * _BUCKET_BYTES)).groupBy("bucket")
+    found = buckets.applyInArrow(lambda members: _repeats(members, layout), "digest binary, first bigint, last bigint")
     if not crowded.isEmpty():
-        wanted = _with_segments(texts, join_lookup(distinct, crowded, "anchor", "semi"))
-        pieces = wanted.mapInArrow(partial(_segment_texts, layout), "key binary, copies bigint, text binary")
-        finer = replace(layout, reach=max(layout.reach // 16, 1))
-        inner = _repeated_windows(store(pieces, "crowded-segments"), finer, segments_per_anchor)
+        pieces = _with_bytes(join_lookup(distinct, crowded, "anchor", "semi"), texts, layout, read)
+        pieces = store(pieces.selectExpr("digest AS key", "owner", "copied", "text"), "crowded-segments")
+        inner = _repeated_windows(pieces, replace(layout, reach=max(layout.reach // 16, 1)), segments_per_anchor)
         found = found.union(inner.groupBy("key").agg(F.min("first"), F.max("last")))
     located = salted_join(suspects.select("digest", "key", "start"), store(found, "repeats"), ["digest"])
     return located.selectExpr("key", "start + first AS first", "start + last AS last")
 
 
-def _merged_by_bucket(texts: DataFrame, segments: DataFrame, layout: _Layout) -> DataFrame:
-    size = segments.selectExpr(f"coalesce(sum(windows + {layout.length}), 0)").first()[0]
-    buckets = max(size // _BUCKET_BYTES, task_count(texts.sparkSession))
-    schema = "bucket bigint, members binary, symbols binary, heads binary"
-    shards = _with_segments(texts, segments).mapInArrow(partial(_shard_transforms, layout, buckets), schema)
-    by_bucket = fan_out(shards, "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(lambda bucket: _repeats(bucket, layout), "digest binary, first bigint, last bigint")
-
-
-def _with_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """The texts that hold some of the segments, each with the list of these. Other texts are dropped first."""
+def _with_bytes(segments: DataFrame, texts: DataFrame, layout: _Layout, read: Reading) -> DataFrame:
+    """The segments, each with its own ``text``. They are taken to their texts, and not the texts to them."""
     listed = F.collect_list(F.struct(*segments.drop("key").columns)).alias("segments")
     wanted = store(segments.groupBy("key").agg(listed), "wanted")
-    holders = join_lookup(texts.select("key", "text"), store(wanted.select("key"), "holders"), "key", "semi")
-    return holders.join(wanted, "key")
+    holders = join_decisions(texts.select("key", "text"), wanted, key="key")
+    schema = segments.drop("key", "start").schema.toNullable().add("text", "binary")
+    return holders.mapInArrow(lambda batches: _cut_out(layout, read(batches)), schema)
+
+
+def _as_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _SLICE_BYTES):
+        words, offsets = word_hashes(batch["text"])
+        yield batch.drop_columns("text").append_column("text", binary_column(words.astype(_WORD), offsets))
 
 
 def _segments(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut texts into segments, a bounded stretch of windows at a time."""
-    powers = np.full(_STRETCH + layout.length, GOLDEN).cumprod()
+    """Cut texts into segments, a bounded stretch at a time. ``windows`` is 1 more than the last one's start in each."""
+    step, powers = layout.step, np.full(_STRETCH + layout.length, GOLDEN).cumprod()
     inverse_powers = np.full(_STRETCH + layout.length, pow(int(GOLDEN), -1, 2**64), np.uint64).cumprod() * GOLDEN
     for batch in slices(batches, _STRETCH):
         data, bounds = flat(batch["text"])
         for base in range(0, len(data) - layout.length + 1, _STRETCH):
-            stretch, substring = data[base : base + _STRETCH + layout.length - 1], layout.length - layout.reach + 1
-            sums = np.zeros(len(stretch) + 1, np.uint64)
+            stretch = data[base : base + _STRETCH + layout.length - 1]
+            substring, sums = layout.length - (layout.reach - 1) * step, np.zeros(len(stretch) + 1, np.uint64)
             np.cumsum((stretch + np.uint64(1)) * powers[: len(stretch)], out=sums[1:])
-            hashes = (sums[substring:] - sums[:-substring]) * inverse_powers[: len(sums) - substring]
-            anchor_at = _lowest_places(hashes, layout.reach)
+            hashes = (sums[substring::step] - sums[:-substring:step]) * inverse_powers[: len(sums) - substring : step]
+            lowest = _lowest_places(hashes, layout.reach)
 
-            inside = bounds[(bounds > base) & (bounds < base + len(anchor_at))] - base
-            edges = np.union1d(runs(anchor_at), inside) + base
+            inside = bounds[(bounds > base) & (bounds < base + len(lowest) * step)] - base
+            edges = np.union1d(runs(lowest) * step, inside) + base
             row = np.searchsorted(bounds, edges[:-1], "right") - 1
-            windows = np.minimum(edges[1:], bounds[row + 1] - layout.length + 1) - edges[:-1]
+            windows = np.minimum(edges[1:] - step, bounds[row + 1] - layout.length) + 1 - edges[:-1]
             first, row, windows = edges[:-1][windows > 0], row[windows > 0], windows[windows > 0]
             spans = zip(first.tolist(), (first + windows + layout.length - 1).tolist())
+            anchors = lowest[(first - base) // step]
             yield pa.record_batch(
                 {
-                    "key": batch["key"].take(row),
-                    "copies": batch["copies"].take(row),
+                    **{name: batch[name].take(row) for name in ("key", "owner", "copied")},
                     "start": first - bounds[row],
                     "windows": windows.astype(np.int32),
-                    "anchor_at": (anchor_at[first - base] + base - first).astype(np.int32),
-                    "anchor": hashes[anchor_at[first - base]].view(np.int64),
+                    "anchor_at": (anchors * step + base - first).astype(np.int32),
+                    "anchor": hashes[anchors].view(np.int64),
                     "digest": pa.array([xxhash.xxh3_128_digest(data[a:b]) for a, b in spans], pa.binary()),
                 }
             )
@@ -178,46 +221,26 @@ def _cut_out(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         segments = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
         starts = np.repeat(bounds[:-1], batch["segments"].value_lengths()) + segments["start"].to_numpy()
         sizes = segments["windows"].to_numpy() + layout.length - 1
-        for first, stop in portions(offsets_of(sizes), _SHARD_BYTES):
+        for first, stop in portions(offsets_of(sizes), _SLICE_BYTES):
             part = slice(first, stop)
             text = binary_column(data[ranges(starts[part], sizes[part])], offsets_of(sizes[part]))
-            yield segments[part].append_column("text", text)
-
-
-def _segment_texts(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for segments in _cut_out(layout, batches):
-        yield segments.select(["digest", "copies", "text"]).rename_columns(["key", "copies", "text"])
-
-
-def _shard_transforms(layout: _Layout, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for segments in _cut_out(layout, batches):
-        segments = segments.take(np.argsort(segments["anchor"].to_numpy() % buckets))
-        bucket = segments["anchor"].to_numpy() % buckets
-        members = np.empty(segments.num_rows, _MEMBER)
-        members["digest"], members["windows"] = flat(segments["digest"], "V16")[0], segments["windows"]
-        members["lead"] = -segments["anchor_at"].to_numpy() % layout.width
-        members["copied"] = segments["copies"].to_numpy() > 1
-
-        (data, bounds), lengths = flat(segments["text"]), layout.symbols(members)
-        padded = np.zeros(lengths.sum() * layout.width, np.uint8)
-        padded[ranges(offsets_of(lengths)[:-1] * layout.width + members["lead"], np.diff(bounds))] = data
-        symbols, is_head = bwt.transform(padded.view(f"<u{layout.width}"), lengths, bucket)
-        shards = runs(bucket)
-        rows = offsets_of(lengths + 1)[shards]
-        yield pa.record_batch(
-            {
-                "bucket": bucket[shards[:-1]],
-                "members": binary_column(members, shards),
-                "symbols": binary_column(symbols, rows),
-                "heads": binary_column(is_head, rows),
-            }
-        )
+            yield segments[part].drop_columns("start").append_column("text", text)
+
+
+def _shard_transforms(bucket: pa.Table, lead: np.ndarray, width: int) -> tuple[bwt.Shards, np.ndarray]:
+    """A bucket's shards, and its segments' lengths in symbols, padded with ``lead`` bytes in front and some behind."""
+    data, bounds = flat(bucket["text"])
+    lengths, shard = (np.diff(bounds) + lead) // width + 1, bounds[:-1] // _SHARD_BYTES
+    padded = np.zeros(lengths.sum() * width, np.uint8)
+    padded[ranges(offsets_of(lengths)[:-1] * width + lead, np.diff(bounds))] = data
+    symbols, is_head = bwt.transform(padded.view(f"<u{width}"), lengths, shard)
+    return bwt.Shards(symbols, is_head, offsets_of(lengths + 1)[runs(shard)]), lengths
 
 
 def _repeats(bucket: pa.Table, layout: _Layout) -> pa.Table:
     """Merge a bucket's shards, and report each segment's first and last repeated window."""
-    members, (symbols, offsets) = flat(bucket["members"], _MEMBER)[0], flat(bucket["symbols"], f"<u{layout.width}")
-    shards, lengths = bwt.Shards(symbols, flat(bucket["heads"], bool)[0], offsets), layout.symbols(members)
+    lead = -bucket["anchor_at"].to_numpy() % layout.width
+    shards, lengths = _shard_transforms(bucket, lead, layout.width)
     whole = layout.length // layout.width - 1
     interleave, common = shards.merge(whole)
     text, starts = shards.invert(lengths)
@@ -226,38 +249,35 @@ def _repeats(bucket: pa.Table, layout: _Layout) -> pa.Table:
     before, interval, bounds = starts[interleave] - 1, np.cumsum(common < whole), offsets_of(lengths)
     before, interval = before[before >= 0], interval[before >= 0]
     member = owners_of(bounds)[before]
-    window = (before - bounds[member]) * layout.width - members["lead"][member]
-    limit, copied = members["windows"][member], members["copied"][member]
+    window = (before - bounds[member]) * layout.width - lead[member]
+    limit, copied = (bucket[name].to_numpy()[member] for name in ("windows", "copied"))
+    owner, is_unowned = bucket["owner"].fill_null(0).to_numpy()[member], bucket["owner"].null_count > 0
     in_company = copied | (np.bincount(interval)[interval] > 1)
 
-    first, last = np.full(len(members), np.iinfo(np.int64).max), np.full(len(members), -1)
-    for skipped in range(layout.width):
+    first, last = np.full(len(bucket), np.iinfo(np.int64).max), np.full(len(bucket), -1)
+    for skipped in range(0, layout.width, layout.step):
         rows = np.flatnonzero(in_company & (window >= -skipped) & (window < limit - skipped))
         front = text.dtype.type(256**skipped - 1)
         ends = text[before[rows]] & ~front | text[before[rows] + whole + 1] & front
         order = np.lexsort((ends, interval[rows]))
         rows, ends = rows[order], ends[order]
         as_next = (ends[:-1] == ends[1:]) & (interval[rows[:-1]] == interval[rows[1:]])
-        repeated = np.concatenate([rows[:-1][as_next], rows[1:][as_next], rows[copied[rows]]])
+        kind, is_repeated = offsets_of(~as_next)[: len(rows)], np.zeros(len(rows), bool)
+        is_repeated[kind[1:][as_next & (is_unowned | (owner[rows[:-1]] != owner[rows[1:]]))]] = True
+        is_repeated[kind[copied[rows]]] = True
+        repeated = rows[is_repeated[kind]]
         np.minimum.at(first, member[repeated], window[repeated] + skipped)
         np.maximum.at(last, member[repeated], window[repeated] + skipped)
-    digests = binary_column(members["digest"], np.arange(len(members) + 1))
-    return pa.table({"digest": digests, "first": first, "last": last}).filter(last >= 0)
+    return pa.table({"digest": bucket["digest"], "first": first, "last": last}).filter(last >= 0)
 
 
 def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _SHARD_BYTES):
-        (data, bounds), spans = flat(batch["text"]), batch["spans"].flatten()
-        offsets = offsets_of(batch["spans"].value_lengths().fill_null(0).to_numpy())
+    for batch in slices(batches, _SLICE_BYTES):
+        lists = {name: batch[name].fill_null([]) for name in batch.schema.names[2:]}
+        (data, bounds), spans = flat(batch["text"]), lists["spans"].flatten()
+        offsets = offsets_of(lists["spans"].value_lengths().to_numpy())
         starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
         edges = (np.stack([starts, ends], axis=1) + bounds[owners_of(offsets), None]).ravel()
         stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
-        listed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": np.diff(bounds),
-                "spans": pa.ListArray.from_arrays(offsets.astype(np.int32), listed),
-                "kept": binary_column(data[stays], bounds - offsets_of(ends - starts)[offsets]),
-            }
-        )
+        kept = binary_column(data[stays], bounds - offsets_of(ends - starts)[offsets])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": np.diff(bounds), **lists, "kept": kept})

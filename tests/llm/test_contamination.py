@@ -17,7 +17,8 @@ def benchmark(spark, items: list[tuple]):
 
 def all_pairs(rows: list[tuple], items: list[tuple]) -> Counter:
     item_sets = [(item_id, shingles(text, 5)) for item_id, text in set(items)]
-    doc_sets = ((doc_id, shingles(text, 5)) for doc_id, text in rows)
+    widths = {5, *(len(shingle) for _, item in item_sets for shingle in item if len(shingle) >= 3)}
+    doc_sets = ((doc_id, set().union(*(shingles(text, width) for width in widths))) for doc_id, text in rows)
     pairs = ((doc_id, item_id, len(own & item), len(item)) for doc_id, own in doc_sets for item_id, item in item_sets)
     return Counter((*pair, pair[2] / pair[3]) for pair in pairs if pair[2] and 5 * pair[2] >= 4 * pair[3])
 
@@ -25,7 +26,7 @@ def all_pairs(rows: list[tuple], items: list[tuple]) -> Counter:
 @pytest.mark.parametrize("index_bytes", [INDEX_BYTES, 60_000])
 def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, index_bytes):
     chance = random.Random(1)
-    items = [(n, prose(chance, chance.choice([5, 6, 9, 14, 30, 37, 60, 400]))) for n in range(80)]
+    items = [(n, prose(chance, chance.choice([4, 5, 6, 9, 14, 30, 37, 60, 400]))) for n in range(80)]
     rows = awkward_rows()
     for number in range(400):
         item = chance.choice(items)[1]
@@ -41,6 +42,24 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, index_byt
     assert tuples(found) == expected
 
 
+def test_items_of_three_or_four_words_are_found_inside_documents_but_shorter_ones_are_not(spark):
+    items = benchmark(spark, [(n, " ".join("abcd"[:n])) for n in range(1, 5)])
+    docs = documents(spark, [(1, f"{prose(random.Random(1), 500)} A b\nc d e f"), (2, "x a b c"), (3, "a b")])
+    assert sorted(row[:2] for row in find_contamination(docs, items).collect()) == [(1, 3), (1, 4), (2, 3), (3, 2)]
+    assert find_contamination(docs, items, fewest_words=1).count() == 4 + 3 + 2
+
+
+def test_items_whose_shingles_are_scattered_over_a_document_are_all_found(spark):
+    chance = random.Random(2)
+    items, rows = [(n, prose(chance, chance.choice([9, 24, 64]), "de")) for n in range(200)], []
+    for number, text in items:
+        own = sorted(shingles(text, 5))
+        spread = (" ".join([*shingle, prose(chance, 150)]) for shingle in chance.sample(own, len(own) * 4 // 5))
+        rows.append((number, " ".join(spread)))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    assert sorted(row[:2] for row in found) == [(n, n) for n in range(200)]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     item = "what is the tallest hill on the made up island"
     docs = documents(spark, [(1, f"quiz {item} end"), (1, "clean"), (2, "what is the tallest hill"), (None, None)])

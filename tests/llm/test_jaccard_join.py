@@ -75,3 +75,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_report_matches_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, queries.NEAR_COPY_COMPONENTS_SQL).to_pylist()
     assert_rows(queries.near_copy_report(spark, sample_dir), expected)
+
+
+def test_the_report_matches_a_comparison_of_all_pairs(spark, sample_dir, sample_rows):
+    expected = Counter(row[:3] for row in all_pairs(sample_rows, 4, "0.85").elements())
+    assert tuples(queries.near_copy_report(spark, sample_dir)) == expected

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from isopleth.llm import bwt, queries
 from isopleth.llm.arrays import offsets_of
 from isopleth.llm.repeated_spans import remove_repeated_spans
-from tests.llm.corpus import awkward_rows, documents, edited, nothing_broadcast, prose
+from tests.llm.corpus import awkward_rows, documents, edited, nothing_broadcast, prose, words
 
 
 def every_window(rows: list[tuple], length: int) -> Counter:
@@ -29,6 +29,21 @@ def every_window(rows: list[tuple], length: int) -> Counter:
     return found
 
 
+def every_passage(rows: list[tuple], size: int) -> list[tuple]:
+    """For each row, the runs of words in passages that a row with another id or text has too."""
+    split, holders = {row: words(row[1]) for row in rows}, Counter()
+    passages = {row: [hash(tuple(own[n : n + size])) for n in range(len(own) - size + 1)] for row, own in split.items()}
+    for own in passages.values():
+        holders.update(set(own))
+    found = []
+    for row in rows:
+        marks = bytearray(len(split[row]))
+        for at in (at for at, passage in enumerate(passages[row]) if holders[passage] > 1):
+            marks[at : at + size] = b"x" * size
+        found.append(tuple(run.span() for run in re.finditer(b"x+", marks)))
+    return found
+
+
 def removed(docs, *arguments) -> Counter:
     rows = remove_repeated_spans(docs, *arguments).collect()
     return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
@@ -77,13 +92,29 @@ def test_crowded_anchors_and_salted_joins_give_the_same(spark):
         assert removed(documents(spark, repeats(400)), 400, 2) == every_window(repeats(400), 400)
 
 
+@pytest.mark.parametrize(("size", "segments_per_anchor"), [(50, 3), (7, 4096)])
+def test_shared_passages_match_a_count_of_their_documents(spark, size, segments_per_anchor):
+    chance = random.Random(size)
+    rows = repeats(400)
+    for length in (size - 1, size, size + 1):
+        passage, own = ([f"{length}{mark}{n:x}" for n in range(length)] for mark in "pq")
+        texts = [" ".join(["<", *passage, ">"]), "\n\t".join(passage).upper(), " ".join([*own, prose(chance, 9), *own])]
+        rows += [(1000 + length, text) for text in texts]
+    found = remove_repeated_spans(documents(spark, rows), 400, segments_per_anchor, passage_words=size).collect()
+    expected = Counter((row[0], shared) for row, shared in zip(rows, every_passage(rows, size)))
+    assert Counter((row.doc_id, tuple(map(tuple, row.shared))) for row in found) == expected
+    assert expected[1000 + size, ((1, size + 1),)] == expected[1000 + size, ()] == 1 and expected[999 + size, ()] == 3
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not removed(documents(spark, []))
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_dir, sample_rows):
+    passages = zip(sample_rows, every_passage(sample_rows, 50))
+    shared = {row[0]: (sum(end - start for start, end in runs), bool(runs)) for row, runs in passages}
     expected = {
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *shared[doc_id])
         for doc_id, size, spans, kept in every_window(sample_rows, 400)
     }
     assert sorted(map(tuple, queries.repeated_span_report(spark, sample_dir).collect())) == sorted(expected)
