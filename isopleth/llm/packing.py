@@ -2,11 +2,14 @@
 
 Every source is a queue of tokens, and the queues are served by deficit round-robin (Shreedhar and Varghese, 1996):
 in each round a queue is credited its share of a window, hands over as many whole tokens as its credit covers, and
-keeps the rest as its deficit. What comes out is cut into windows. A queue's credit after any number of rounds has a
-closed form, so every task starts from the very deficits that a single sequential run would have carried to it.
+keeps the rest as its deficit. What comes out is cut into windows.
+
+A queue's credit after any number of rounds has a closed form, so each document knows by itself in which rounds it is
+served. Its parts go to the tasks for those stretches of rounds, which start from the very deficits that a single
+sequential run would have carried to them. The queues are rows of a table, and there may be any number of them.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -15,12 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isopleth.functions import look_up
-from isopleth.llm.arrays import binary_column, flat, offsets_of, ranges, slices
+from isopleth.llm.arrays import binary_column, flat, offsets_of, portions, ranges, slices
 from isopleth.llm.documents import texts_of
 from isopleth.llm.exchange import store
+from isopleth.llm.row_keys import join_decisions, row_key
 from isopleth.llm.tokens import ENCODE_BYTES, SharedTokenizer
 from isopleth.scratch import as_lookup
-from isopleth.session import task_count
+from isopleth.session import fan_out, task_count
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -29,6 +33,7 @@ _PIECES = (
 # Credit is counted in 1/65536 of a token.
 _CREDIT_BITS = 16
 _SLICE_BYTES = 2 * 2**20
+_STRETCH_TOKENS, _STRETCHES_PER_TASK, _STRETCHES_PER_BAND = 2**19, 64, 4096
 
 
 def pack_documents(
@@ -36,7 +41,7 @@ def pack_documents(
     tokenizer: SharedTokenizer,
     window: int = 1024,
     shares: Mapping[str, float] | None = None,
-    own_queues: int = 64,
+    turn_tokens: int = 1,
 ) -> DataFrame:
     """Cut all documents, each followed by the end id, into pieces of sequences of ``window`` tokens.
 
@@ -45,26 +50,43 @@ def pack_documents(
     Every id lies in exactly one piece, and only the last sequence is not full.
 
     ``shares`` gives some sources their part of each window, and the others divide the rest by their size. A source
-    that runs dry leaves its part to those that remain. Without ``shares`` every window mirrors the whole corpus.
-    The named sources and the ``own_queues`` largest have a queue each; all others, and a null source, share one.
+    that runs dry leaves its part to those that remain. Without ``shares`` every window mirrors the whole corpus. Each
+    source has its own queue, the null one too. A queue hands over multiples of ``turn_tokens`` and saves up until it
+    can: longer turns give longer pieces, and leave a source up to one turn ahead of its share or behind it.
 
     A queue's documents follow a hash of id and length, so the result does not depend on the partitioning. A null or
     empty text is just the end id, and a long one runs through many sequences. Rows with a null or repeated id are
     packed like any other, ties going by their tokens. Other columns are ignored. An empty table gives no pieces.
     """
-    shares = dict(shares or {})
-    if window < 1 or any(not share > 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
-        raise ValueError("The window must be positive, and so must the shares, which may add up to at most 1.")
+    shares, spark = dict(shares or {}), docs.sparkSession
+    if min(window, turn_tokens) < 1 or not all(each > 0 for each in shares.values()) or sum(shares.values()) > 1 + 1e-9:
+        raise ValueError("Window and turn must be positive, and so must the shares, which may add up to at most 1.")
     texts = texts_of(docs, "CAST(source AS string) AS source").withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id bigint, source string, doc_tokens bigint, ids binary"
-    encoded = store(texts.mapInArrow(partial(_encode, tokenizer), schema), "tokens")
-
-    sources, sizes = _queues(encoded, list(shares), own_queues)
-    schedule = RoundRobin(sizes, _weights(sources, sizes, shares), window)
-    shared = F.lit(len(sources))
-    numbers = {source: number for number, source in enumerate(sources)}
-    queued = encoded.withColumn("queue", F.coalesce(look_up(numbers, F.col("source")), shared) if numbers else shared)
-    return _with_queue_start(queued).mapInArrow(partial(_cut, schedule, window, tokenizer.id_type), _PIECES)
+    marks = {"number": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
+    encoded = store(texts.mapInArrow(partial(_encode, tokenizer), schema).withColumns(marks), "tokens")
+    encoded = encoded.select("*", row_key(encoded, F.col("number"), F.lit(0)))
+
+    queued = store(_queued(encoded, list(shares)), "queued")
+    totals = dict(queued.groupBy("account").sum("length").collect())
+    sizes = np.array([totals.get(account, 0) for account in range(len(shares) + 1)])
+    # If the named sources claim everything, the others wait with a vanishing weight until those have run dry.
+    named = np.array([*shares.values()]) * (sizes[:-1] > 0)
+    schedule = RoundRobin(sizes, np.append(named, max(1 - named.sum(), 1e-12)), window)
+    queues_of = partial(Queues, schedule, turn_tokens)
+    rounds = max(min(_STRETCH_TOKENS, int(sizes.sum()) // (4 * task_count(spark))) // window, 1)
+
+    loads = queued.mapInArrow(partial(_stretch_loads, queues_of, rounds), "stretch bigint, length bigint")
+    loads = store(loads.groupBy("stretch").agg(F.sum("length").alias("length")), "stretches")
+    bands = loads.selectExpr("*", "0 AS queue", f"stretch div {_STRETCHES_PER_BAND} AS band")
+    starts = _with_queue_start(bands, "stretch").select("stretch", "queue_start")
+
+    whole = join_decisions(encoded.drop(*marks), queued).selectExpr("* EXCEPT (row_key)", "0L start", "0L stretch")
+    parts = whole.mapInArrow(partial(_parts, queues_of, rounds, tokenizer.id_type), whole.schema.toNullable())
+    tasks = schedule.rounds // rounds // _STRETCHES_PER_TASK
+    parts, starts = (fan_out(rows, "stretch", at_least=tasks).groupBy("stretch") for rows in (parts, starts))
+    fill = partial(_pieces, queues_of, window, tokenizer.id_type)
+    return parts.cogroup(starts).applyInArrow(lambda served, start: fill(served, start), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
@@ -81,9 +103,10 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
 
 
 class RoundRobin:
-    """The whole course of deficit round-robin over queues of known sizes.
+    """The credit that accounts of known sizes get over the whole run, each in proportion to its weight.
 
-    The quanta change only when a queue runs dry, so one row of credits and quanta for each such phase describes it.
+    A source with a share has its own account, and all others draw on one, each by its size. The quanta change only
+    when an account runs dry, so one row of credits and quanta for each such phase describes the run.
     """
 
     def __init__(self, sizes: np.ndarray, weights: np.ndarray, round_tokens: int):
@@ -97,21 +120,64 @@ class RoundRobin:
             first_round, credit = first_round + rounds, np.minimum(credit + rounds * quantum, owed)
         phases.append((first_round, credit, np.zeros_like(sizes)))
         self.first_rounds, self.credits, self.quanta = (np.array(column).T for column in zip(*phases))
+        self.rounds = int(first_round)
 
-    def round_of(self, queue: int, places: np.ndarray) -> np.ndarray:
-        """The rounds in which the tokens at these places of a queue are served."""
-        needed = (places + 1) << _CREDIT_BITS
-        phase = np.searchsorted(self.credits[queue], needed) - 1
-        return self.first_rounds[phase] + (needed - 1 - self.credits[queue, phase]) // self.quanta[queue, phase]
-
-    def served(self, queues: Iterable[int], rounds: np.ndarray) -> np.ndarray:
-        """How many tokens these queues hand over before each round: their credit so far less their deficits."""
+    def credit(self, accounts: np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """The tokens that accounts have been credited before these rounds."""
         phase = np.searchsorted(self.first_rounds, rounds, "right") - 1
-        since, total = rounds - self.first_rounds[phase], np.zeros_like(rounds)
-        for queue in queues:
-            credit = self.credits[queue][phase] + since * self.quanta[queue][phase]
-            total += np.minimum(credit >> _CREDIT_BITS, self.sizes[queue])
-        return total
+        credit = self.credits[accounts, phase] + (rounds - self.first_rounds[phase]) * self.quanta[accounts, phase]
+        return np.minimum(credit / 2**_CREDIT_BITS, self.sizes[accounts])
+
+    def round_reaching(self, accounts: np.ndarray, credit: np.ndarray) -> np.ndarray:
+        """The rounds in which the accounts' credit comes to so many tokens."""
+        needed = np.clip(np.ceil(credit * 2**_CREDIT_BITS).astype(np.int64), 1, self.credits[accounts, -1])
+        phase = sum(credits[accounts] < needed for credits in self.credits.T[1:])
+        return self.first_rounds[phase] + (needed - 1 - self.credits[accounts, phase]) // self.quanta[accounts, phase]
+
+
+class Queues:
+    """The queues that some ``rows`` lie in, each row being the ``length`` tokens from ``queue_start`` on.
+
+    Queues that share an account start with a fraction of a turn as their deficit, drawn from their number, so that
+    small ones of one size don't all have their turns in the same rounds.
+    """
+
+    def __init__(self, schedule: RoundRobin, turn_tokens: int, rows: pa.RecordBatch | pa.Table):
+        self.schedule, self.turn = schedule, turn_tokens
+        names = ("account", "queue_tokens", "queue_start", "length", "queue")
+        self.account, self.size, self.head, length, queue = (rows[name].to_numpy() for name in names)
+        self.tail = self.head + length
+        self.deficit = (self.size < schedule.sizes[self.account]) * (queue % 2**_CREDIT_BITS / 2**_CREDIT_BITS)
+        self.turns_per_credit = -(-self.size // turn_tokens) / schedule.sizes[self.account]
+
+    def served(self, rows: np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """How many tokens the rows' queues hand over before these rounds: their credit so far less their deficits."""
+        credit, size = self.schedule.credit(self.account[rows], rounds), self.size[rows]
+        turns = (credit * self.turns_per_credit[rows] + self.deficit[rows]).astype(np.int64)
+        return np.where(credit < self.schedule.sizes[self.account[rows]], np.minimum(turns * self.turn, size), size)
+
+    def round_of(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rounds in which the tokens at these places of the rows' queues are served."""
+        credit = (places // self.turn + 1 - self.deficit[rows]) / self.turns_per_credit[rows]
+        rounds = self.schedule.round_reaching(self.account[rows], credit)
+        # The division may have rounded the other way than ``served`` does.
+        while (off := 1 * (self.served(rows, rounds + 1) <= places) - (self.served(rows, rounds) > places)).any():
+            rounds += off
+        return rounds
+
+    def cuts(self, rounds: int) -> tuple[np.ndarray, ...]:
+        """Cut the rows wherever a stretch of so many rounds ends. Returns each cut's row, stretch, start and length."""
+        every = np.arange(len(self.head))
+        first, last = (self.round_of(every, places) // rounds for places in (self.head, self.tail - 1))
+        # A small queue passes most rounds, so its turns are listed instead of its stretches.
+        by_turn = last - first > (self.tail - self.head) // self.turn
+        first[by_turn], last[by_turn] = self.head[by_turn] // self.turn, (self.tail[by_turn] - 1) // self.turn
+        row, stretch = _spanned(first, last)
+        stretch[by_turn[row]] = self.round_of(row[by_turn[row]], stretch[by_turn[row]] * self.turn) // rounds
+        start = np.maximum(self.served(row, stretch * rounds), self.head[row])
+        length = np.minimum(self.served(row, (stretch + 1) * rounds), self.tail[row]) - start
+        is_new = (length > 0) & ((np.diff(row, prepend=-1) > 0) | (np.diff(stretch, prepend=-1) > 0))
+        return row[is_new], stretch[is_new], start[is_new], length[is_new]
 
 
 def _encode(tokenizer: SharedTokenizer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,73 +187,76 @@ def _encode(tokenizer: SharedTokenizer, batches: Iterable[pa.RecordBatch]) -> It
         yield pa.record_batch(columns, names=["doc_id", "source", "doc_tokens", "ids"])
 
 
-def _queues(encoded: DataFrame, named: list[str], own_queues: int) -> tuple[list[str], np.ndarray]:
-    """The sources with a queue of their own, in order of service, and the sizes of these and of the shared queue."""
-    totals = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")).where("source IS NOT NULL")
-    ranked = totals.orderBy(F.col("source").isin(named).desc(), F.desc("tokens"), "source")
-    sizes = dict(sorted(ranked.limit(len(named) + own_queues).collect()))
-    everything = encoded.selectExpr("coalesce(sum(doc_tokens), 0)").first()[0]
-    return list(sizes), np.array([*sizes.values(), everything - sum(sizes.values())], np.int64)
+def _queued(encoded: DataFrame, named: list[str]) -> DataFrame:
+    """Each document's ``account``, ``queue`` and place in it. The length in the hash spreads rows that share an id."""
+    accounts = look_up({source: n for n, source in enumerate(named)}, F.col("source")) if named else F.lit(None)
+    banded = encoded.withColumn("account", F.coalesce(accounts, F.lit(len(named)))).selectExpr(
+        "row_key",
+        "content",
+        "account",
+        "doc_tokens AS length",
+        "xxhash64(source) AS queue",
+        "xxhash64(doc_id, doc_tokens) AS draw",
+        f"shiftright(draw, {64 - (4 * task_count(encoded.sparkSession)).bit_length()}) AS band",
+    )
+    return _with_queue_start(banded, "draw", "content").drop("content", "draw", "band")
 
 
-def _weights(sources: list[str], sizes: np.ndarray, shares: Mapping[str, float]) -> np.ndarray:
-    """If the named sources claim everything, the others wait with a vanishing weight until those have run dry."""
-    named = np.array([*(shares.get(source, 0.0) for source in sources), 0.0])
-    others = sizes * (named == 0)
-    return named + others / max(others.sum(), 1) * max(1 - named.sum(), 1e-12)
+def _with_queue_start(rows: DataFrame, *order: str) -> DataFrame:
+    """Add the ``length`` of all rows ahead in each row's ``queue``, and of the whole queue.
 
+    A queue is summed by ``band``, which ascends with the order, so even a huge one is spread over all tasks.
+    """
+    bands = rows.groupBy("queue", "band").agg(F.sum("length").alias("tokens")).selectExpr(
+        "queue",
+        "band",
+        "sum(tokens) OVER (PARTITION BY queue ORDER BY band) - tokens AS ahead",
+        "sum(tokens) OVER (PARTITION BY queue) AS queue_tokens",
+    )
+    so_far = Window.partitionBy("queue", "band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.withColumn("within", F.sum("length").over(so_far) - F.col("length"))
+    placed = within.join(as_lookup(bands, "bands"), ["queue", "band"])
+    return placed.selectExpr(*rows.columns, "ahead + within AS queue_start", "queue_tokens")
 
-def _with_queue_start(queued: DataFrame) -> DataFrame:
-    """Add the number of tokens ahead of each document in its queue.
 
-    A queue is summed in bands of the hash that orders it, so even a huge source is spread over all tasks. The length
-    in that hash does the same for rows that share one id or have none.
-    """
-    band_bits = (4 * task_count(queued.sparkSession)).bit_length()
-    draw = "xxhash64(doc_id, doc_tokens) AS draw"
-    banded = queued.selectExpr("*", draw, f"shiftright(draw, {64 - band_bits}) AS band")
-    bands = banded.groupBy("queue", "band").agg(F.sum("doc_tokens").alias("tokens"))
-    ahead = bands.selectExpr("queue", "band", "sum(tokens) OVER (PARTITION BY queue ORDER BY band) - tokens AS ahead")
-    so_far = Window.partitionBy("queue", "band").orderBy("draw", "ids").rowsBetween(Window.unboundedPreceding, 0)
-    within = banded.withColumn("within", F.sum("doc_tokens").over(so_far) - F.col("doc_tokens"))
-    placed = within.join(as_lookup(ahead, "bands"), ["queue", "band"])
-    return placed.selectExpr(*queued.columns, "ahead + within AS queue_start")
-
-
-def _cut(
-    schedule: RoundRobin, window: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
+def _stretch_loads(queues_of: Callable, rounds: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, stop in portions(offsets_of(batch["length"].to_numpy()), _STRETCH_TOKENS):
+            _, stretch, _, length = queues_of(batch[first:stop]).cuts(rounds)
+            yield pa.record_batch({"stretch": stretch, "length": length})
+
+
+def _parts(
+    queues_of: Callable, rounds: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _SLICE_BYTES, "ids"):
-        queues = batch["queue"].to_numpy()
-        for queue in np.unique(queues):
-            yield _pieces(batch.filter(queues == queue), int(queue), schedule, window, id_type)
-
-
-def _pieces(docs: pa.RecordBatch, queue: int, schedule: RoundRobin, window: int, id_type: np.dtype) -> pa.RecordBatch:
-    """Cut the documents of one queue where its turns end, and the turns where windows end."""
-    heads = docs["queue_start"].to_numpy()
-    tails = heads + docs["doc_tokens"].to_numpy()
-    doc, rounds = _spanned(schedule.round_of(queue, heads), schedule.round_of(queue, tails - 1))
-    first = np.maximum(schedule.served([queue], rounds), heads[doc])
-    stop = np.minimum(schedule.served([queue], rounds + 1), tails[doc])
-    # A queue whose credit is still below one token passes its turn.
-    doc, rounds, first, stop = (column[first < stop] for column in (doc, rounds, first, stop))
-    others = schedule.served(range(queue), rounds + 1) + schedule.served(range(queue + 1, len(schedule.sizes)), rounds)
-
-    turn, sequence = _spanned((first + others) // window, (stop + others - 1) // window)
-    window_start = sequence * window - others[turn]
-    doc, first = doc[turn], np.maximum(first[turn], window_start)
-    lengths = np.minimum(stop[turn], window_start + window) - first
-    return pa.record_batch(
+    """Divide documents among the stretches in which they are served."""
+    for docs in slices(batches, _SLICE_BYTES, "ids"):
+        doc, stretch, start, length = queues_of(docs).cuts(rounds)
+        own = {"stretch": stretch, "queue_start": start, "start": start - docs["queue_start"].to_numpy()[doc]}
+        own |= {"length": length, "ids": binary_column(flat(docs["ids"], id_type)[0], offsets_of(length))}
+        yield pa.record_batch({name: own[name] if name in own else docs[name].take(doc) for name in docs.schema.names})
+
+
+def _pieces(queues_of: Callable, window: int, id_type: np.dtype, parts: pa.Table, stretch: pa.Table) -> pa.Table:
+    """Serve one stretch: cut its parts into turns, line these up round by round, and cut where windows end."""
+    queues = queues_of(parts := parts.sort_by([("queue", "ascending"), ("queue_start", "ascending")]))
+    part, rounds, first, length = queues.cuts(1)
+    order, place = np.argsort(rounds, kind="stable"), np.empty_like(first)
+    place[order] = stretch["queue_start"][0].as_py() + offsets_of(length[order])[:-1]
+
+    turn, sequence = _spanned(place // window, (place + length - 1) // window)
+    part, begin = part[turn], np.maximum(place[turn], sequence * window)
+    lengths = np.minimum((place + length)[turn], (sequence + 1) * window) - begin
+    return pa.table(
         {
-            "doc_id": docs["doc_id"].take(doc),
-            "start": first - heads[doc],
+            "doc_id": parts["doc_id"].take(part),
+            "start": (parts["start"].to_numpy() - queues.head)[part] + (first - place)[turn] + begin,
             "length": lengths,
-            "ids": binary_column(flat(docs["ids"], id_type)[0].astype("<u4"), offsets_of(lengths)),
-            "doc_tokens": docs["doc_tokens"].take(doc),
+            "ids": binary_column(flat(parts["ids"], id_type)[0].astype("<u4"), offsets_of(lengths)),
+            "doc_tokens": parts["doc_tokens"].take(part),
             "sequence_id": sequence,
-            "offset": first - window_start,
-            "source": docs["source"].take(doc),
+            "offset": begin - sequence * window,
+            "source": parts["source"].take(part),
         }
     )
 

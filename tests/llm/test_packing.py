@@ -3,10 +3,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from isopleth.llm import queries
-from isopleth.llm.packing import RoundRobin, assemble_sequences, pack_documents
+from isopleth.llm.packing import Queues, RoundRobin, assemble_sequences, pack_documents
 from tests.llm.corpus import awkward_rows, documents, nothing_broadcast, partitions_kept_apart, prose, tuples
 
 
@@ -23,6 +24,15 @@ def turn_by_turn(sizes: list[int], weights: np.ndarray, round_tokens: int) -> li
     return served
 
 
+def mixture(pieces) -> np.ndarray:
+    """The tokens of each source, in columns, in each sequence."""
+    sources = {source: n for n, source in enumerate({piece.source for piece in pieces})}
+    tokens = np.zeros((len(sequence_lengths(pieces)), len(sources)))
+    for piece in pieces:
+        tokens[piece.sequence_id, sources[piece.source]] += piece.length
+    return tokens
+
+
 def sequence_lengths(pieces) -> list[int]:
     """Also checks that sequences are numbered from 0 and filled without gaps."""
     lengths = defaultdict(int)
@@ -40,8 +50,29 @@ def test_the_closed_form_equals_a_sequential_run(seed):
     weights, round_tokens = np.array([chance.random() ** 3 for _ in sizes]), chance.choice([3, 64, 1024])
     schedule = RoundRobin(np.array(sizes), weights, round_tokens)
     for queue, rounds in enumerate(turn_by_turn(sizes, weights, round_tokens)):
-        assert schedule.round_of(queue, np.arange(sizes[queue])).tolist() == rounds
-        assert (schedule.served([queue], np.arange(5000)) == np.searchsorted(rounds, np.arange(5000))).all()
+        if size := sizes[queue]:
+            row = {"account": queue, "queue": 40_000, "queue_tokens": size, "queue_start": 0, "length": size}
+            own = Queues(schedule, 1, pa.Table.from_pylist([row]))
+            assert own.round_of(np.zeros(size, int), np.arange(size)).tolist() == rounds
+            assert (own.served(np.zeros(5000, int), np.arange(5000)) == np.searchsorted(rounds, np.arange(5000))).all()
+
+
+@pytest.mark.parametrize(("sources", "window"), [(100, 1024), (700, 64)])
+def test_each_of_many_sources_stays_within_its_deficit(spark, tokenizer, sources, window):
+    rows = [(n, "a " * 149, None, f"source {n % sources}") for n in range(700)]
+    tokens = mixture(pack_documents(documents(spark, rows), tokenizer, window).collect())[:-1]
+    errors = np.abs((tokens - window / sources).cumsum(axis=0))
+    # Only a source whose turn meets the end of a window is off by more than its deficit, and by at most that turn.
+    assert tokens.shape[1] == sources and errors.max() < window / sources + 2 and (errors < 1).mean() > 0.98
+
+
+def test_longer_turns_give_longer_pieces_and_keep_the_mixture_over_time(spark, tokenizer):
+    chance = random.Random(2)
+    rows = [(n, prose(chance, 200), None, f"source {min(n % 30, 20)}") for n in range(300)]
+    pieces = pack_documents(documents(spark, rows), tokenizer, turn_tokens=256).collect()
+    tokens = mixture(pieces)
+    assert np.median([piece.length for piece in pieces]) > 128
+    assert np.abs((tokens - 1024 * tokens.sum(axis=0) / tokens.sum())[:-1].cumsum(axis=0)).max() < 3 * 256
 
 
 def test_every_window_meets_the_shares_until_a_source_runs_dry(spark, tokenizer):
@@ -61,7 +92,7 @@ def test_every_window_meets_the_shares_until_a_source_runs_dry(spark, tokenizer)
 
 def test_awkward_rows_are_packed_whole_however_they_are_partitioned(spark, tokenizer, plain_ids):
     rows = [(*row, None, [None, "a", "b", "c", ""][n % 5]) for n, row in enumerate(awkward_rows())]
-    packed = pack_documents(documents(spark, rows), tokenizer, 100, own_queues=2)
+    packed = pack_documents(documents(spark, rows), tokenizer, 100)
     pieces, expected = packed.collect(), [(row[0], plain_ids(row[1])) for row in rows]
     assert Counter(
         (piece.doc_id, piece.doc_tokens, place, token)
@@ -70,7 +101,7 @@ def test_awkward_rows_are_packed_whole_however_they_are_partitioned(spark, token
     ) == Counter((doc_id, len(ids), *placed) for doc_id, ids in expected for placed in enumerate(ids))
     assert set(sequence_lengths(pieces)[:-1]) == {100}
     with nothing_broadcast(spark):
-        assert tuples(pack_documents(documents(spark, rows[::-1], 7), tokenizer, 100, own_queues=2)) == tuples(packed)
+        assert tuples(pack_documents(documents(spark, rows[::-1], 7), tokenizer, 100)) == tuples(packed)
 
 
 def test_rows_without_ids_are_spread_over_tasks(spark, tokenizer):
