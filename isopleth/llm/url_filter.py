@@ -9,16 +9,20 @@ import math
 import string
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.joins import join_lookup
 from isopleth.scratch import materialize
+from isopleth.session import fan_out
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 # The most labels that a domain name, and so a rule's host, can have.
 _MOST_LABELS = 127
+_NODE = ["forward", "host"]
+_LINKS_PER_SALT = 10_000
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -79,22 +83,45 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
         raise ValueError("Damping and tolerance lie between 0 and 1.")
     both_ways = "stack(2, true, source, target, false, target, source) AS (forward, host, next)"
     steps = materialize(links.where("source != target").selectExpr(both_ways).distinct(), "host-links")
-    degrees = materialize(steps.groupBy("forward", "host").agg(F.count("*").alias("degree")), "degrees")
-
     seeded = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (forward, mass)")
-    wave, at_start = _stored_wave(seeded.where("mass > 0"))
-    arrived = wave
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        shares = wave.join(degrees, ["forward", "host"]).withColumn("mass", F.col("mass") * damping / F.col("degree"))
-        passed = join_lookup(steps, materialize(shares.drop("degree"), "shares"), ["forward", "host"])
-        received = passed.groupBy("forward", F.col("next").alias("host")).agg(F.sum("mass").alias("mass"))
-        wave, moving = _stored_wave(received)
-        arrived = arrived.unionByName(wave)
-        if all(moving[score] <= tolerance * at_start[score] for score in moving):
-            break
+    seeded = seeded.where("mass > 0")
+    if steps.isEmpty():
+        return seeded.groupBy("host").agg(*_score_sums())
+
+    degrees = steps.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+    degrees = materialize(degrees.withColumn("salts", F.ceil(F.col("degree") / _LINKS_PER_SALT)), "degrees")
+    wave, at_start = _stored_wave(seeded.join(degrees.drop("degree"), _NODE, "left"))
+    arrived, routes = wave, _routes(steps, degrees, damping)
+    try:
+        for _ in range(math.ceil(math.log(tolerance, damping))):
+            leaving = wave.selectExpr(*_NODE, "mass", "explode(sequence(0L, salts - 1)) AS salt")
+            passed = routes.join(leaving.hint("shuffle_hash"), [*_NODE, "salt"])
+            received = passed.groupBy("forward", F.col("next").alias("host"), "salts")
+            wave, moving = _stored_wave(received.agg(F.expr("sum(mass * weight) AS mass")))
+            arrived = arrived.unionByName(wave)
+            if all(moving[score] <= tolerance * at_start[score] for score in moving):
+                break
+    finally:
+        routes.unpersist()
     return arrived.groupBy("host").agg(*_score_sums())
 
 
+def _routes(steps: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """The links with their ``weight`` and ``salt``, and the ``salts`` that the next host's links are dealt over.
+
+    They are partitioned once and kept so by the executors, which read them from a stored table again if one is lost.
+    """
+    weighted = join_lookup(steps, degrees, _NODE, told_apart_by=["next"]).selectExpr(
+        *_NODE, "next", f"{damping}d / degree AS weight", "pmod(xxhash64(next), salts) AS salt"
+    )
+    onward = degrees.selectExpr("forward", "host AS next", "salts")
+    routes = materialize(join_lookup(weighted, onward, ["forward", "next"], "left", told_apart_by=["host"]), "routes")
+    kept = fan_out(routes, *_NODE, "salt").persist(StorageLevel.DISK_ONLY)
+    # Spark relies on a cached table's partitioning only once the table is there.
+    kept.count()
+    return kept
+
+
 def _stored_wave(wave: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     totals = Observation()
     return materialize(wave.observe(totals, *_score_sums()), "wave"), totals.get

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from isopleth.llm import queries
+from isopleth.llm import queries, url_filter
 from isopleth.llm.url_filter import host_scores, judge_urls, rule_table
 from tests.llm.corpus import lowered, nothing_broadcast
 from tests.support import table
@@ -89,3 +89,16 @@ def test_empty_tables(spark):
 def test_the_report_on_the_sample_pages(spark, sample_dir):
     rows = [(row["page_id"], row["url"]) for row in table(sample_dir, "pages")]
     assert_ruled(queries.url_report(spark, sample_dir).collect(), rows)
+
+
+def test_links_are_partitioned_once_and_a_hub_is_salted(spark, writes, monkeypatch):
+    monkeypatch.setattr(url_filter, "_LINKS_PER_SALT", 10)
+    links = spark.range(100).selectExpr("stack(2, 'hub', 'spoke' || id, 'spoke' || id, 'end') AS (source, target)")
+    seeds = spark.createDataFrame([("hub", 1.0, 0.0), ("end", 0.0, 1.0)], ["host", "trust", "distrust"])
+    scores = {row.host: row[1:] for row in host_scores(links, seeds, damping=0.5).collect()}
+    assert [*scores["hub"], *scores["spoke7"], *scores["end"]] == pytest.approx([1, 0.25, 0.005, 0.005, 0.25, 1])
+
+    (routes,) = (spark.read.parquet(path) for path, _ in writes if "/routes-" in path)
+    assert routes.where("host = 'hub'").select("salt").distinct().count() == 10
+    steps = [plan for _, plan in writes if "InMemoryTableScan" in plan]
+    assert ["Exchange" in plan[plan.index("Join") : plan.index("InMemoryTableScan")] for plan in steps] == [False] * 3
