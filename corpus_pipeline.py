@@ -5,6 +5,8 @@ some of their input rows unchanged, whatever further columns these have. Texts a
 stays empty. The operators' docstrings say more about nulls, ties and repeated rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from isopleth.llm.contamination import drop_contaminated
@@ -17,14 +19,21 @@ from isopleth.llm.packing import pack_documents
 from isopleth.llm.tokens import SharedTokenizer
 from isopleth.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop the texts that are clearly in none of them.
 
-    Null texts and texts without a letter go. If no row has a label, no language is known and nothing stays.
+    Null texts and texts without a letter go. If no row has a label, nothing can be judged: a warning is logged and
+    all rows stay.
     """
     docs = for_all_cores(docs)
-    return keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.size:
+        logger.warning("No document has both a text and a language label, so none is dropped for its language.")
+        return docs
+    return keep_identified(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +42,10 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each family linked by a 5-word Jaccard similarity of 0.8, keep one row with the smallest id."""
+    """Of each family linked by a 5-word Jaccard similarity of 0.8, keep one row with the smallest id.
+
+    A text that is null or has no word is linked to nothing, and stays.
+    """
     return drop_near_copies(for_all_cores(docs), width=5, threshold=0.8)
 
 
