@@ -27,6 +27,14 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path, plain
     assert sum(piece.length for piece in packed) == sum(len(plain_ids(row.text)) for row in docs.collect())
 
 
+def test_every_stage_takes_null_and_empty_texts_and_no_labels(spark, tmp_path, caplog):
+    spark.createDataFrame([(1, None)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, [(1, None), (2, ""), (3, " "), (4, "some words"), (None, None)])
+    kept = [{row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()} for _, stage in corpus_pipeline.STAGES]
+    everything = {1, 2, 3, 4, None}
+    assert kept == [everything, {2, 3, 4}, everything, everything, everything] and "language label" in caplog.text
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
