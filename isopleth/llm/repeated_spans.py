@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isopleth.joins import join_lookup, salted_join
+from isopleth.joins import join_lookup
 from isopleth.llm import bwt
 from isopleth.llm.arrays import GOLDEN, binary_column, flat, offsets_of, owners_of, portions, ranges, runs, slices
 from isopleth.llm.documents import keyed_texts
@@ -133,12 +133,13 @@ def _repeated_windows(texts: DataFrame, layout: _Layout, segments_per_anchor: in
     spark = texts.sparkSession
     everything = texts.mapInArrow(lambda batches: _segments(layout, read(batches)), _SEGMENTS)
     with shuffles_released(spark), materialized(everything, "segments") as segments:
-        repeated = segments.groupBy("anchor").agg(F.expr(_IS_COPIED)).where("copied").select("anchor")
-        suspects = store(salted_join(segments, store(repeated, "anchors"), ["anchor"], "semi"), "suspects")
+        repeated = segments.groupBy("anchor").agg(F.expr(_IS_COPIED), F.count("*").alias("uses")).where("copied")
+        suspects = store(_joined(segments, repeated.drop("copied"), "anchor", segments_per_anchor), "suspects")
     distinct = suspects.groupBy("digest", "anchor", "anchor_at", "windows").agg(
-        F.expr(_IS_COPIED), F.min(F.struct("key", "start", "owner")).alias("place")
+        F.expr(_IS_COPIED), F.count("*").alias("uses"), F.min(F.struct("key", "start", "owner")).alias("place")
     )
-    distinct = store(distinct.select("*", "place.*").drop("place"), "distinct-segments")
+    counted = store(distinct.select("*", "place.*").drop("place"), "distinct-segments")
+    distinct = counted.drop("uses")
 
     # With a reach of 1 an anchor is the whole window, and equal segments have been counted as one.
     too_many = F.lit(layout.reach > 1) & (F.col("count") > segments_per_anchor)
@@ -154,10 +155,21 @@ def _repeated_windows(texts: DataFrame, layout: _Layout, segments_per_anchor: in
         pieces = store(pieces.selectExpr("digest AS key", "owner", "copied", "text"), "crowded-segments")
         inner = _repeated_windows(pieces, replace(layout, reach=max(layout.reach // 16, 1)), segments_per_anchor)
         found = found.union(inner.groupBy("key").agg(F.min("first"), F.max("last")))
-    located = salted_join(suspects.select("digest", "key", "start"), store(found, "repeats"), ["digest"])
+    found = counted.select("digest", "uses").join(found.distinct().hint("shuffle_hash"), "digest")
+    located = _joined(suspects.select("digest", "key", "start"), found, "digest", segments_per_anchor)
     return located.selectExpr("key", "start + first AS first", "start + last AS last")
 
 
+def _joined(segments: DataFrame, facts: DataFrame, key: str, most: int) -> DataFrame:
+    """Join segments to facts that count each key's ``uses``. A key with more than ``most`` is never gathered."""
+    facts = store(facts, f"by-{key}")
+    hot = store(facts.where(F.col("uses") > most).drop("uses"), "hot")
+    others = facts.drop("uses").hint("shuffle_hash")
+    if hot.isEmpty():
+        return segments.join(others, key)
+    return join_lookup(segments, hot, key).union(join_lookup(segments, hot, key, "anti").join(others, key))
+
+
 def _with_bytes(segments: DataFrame, texts: DataFrame, layout: _Layout, read: Reading) -> DataFrame:
     """The segments, each with its own ``text``. They are taken to their texts, and not the texts to them."""
     listed = F.collect_list(F.struct(*segments.drop("key").columns)).alias("segments")
