@@ -127,6 +127,12 @@ def _list(spark: SparkSession, args: Namespace) -> DataFrame:
     return Lake(spark, args.lake).inventory(args.dataset, bucket=args.bucket)
 
 
+@_command("reclaimable", "--lake", "--bucket", "--output")
+def _reclaimable(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the deleted objects of the lake, or the cleared downloads of staging, whose bytes are still stored."""
+    return Lake(spark, args.lake).objects(bucket=args.bucket, deleted=True).drop("stamp")
+
+
 @_command("register", "dataset", "--warehouse", "--prefix", "--unit", "--column", "--rename")
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Define a further dataset, which can then be loaded by its name."""

@@ -40,6 +40,13 @@ def seasonal_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_seasonal(_runs(spark, data_dir), *stores, new_folder(spark, "fetch-list"))
 
 
+def reclaimable_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that the hourly landing has cleared, whose bytes a retention job may now remove."""
+    staging = staging_folder(spark, data_dir)
+    land_hourly(_runs(spark, data_dir), staging, Lake(spark, new_folder(spark, "lake")))
+    return staging.objects(deleted=True).select(*OBJECT_KEY, "size_bytes")
+
+
 def lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the write log to an empty lake, and read back the size and checksum of every object in it."""
     objects = published_lake(spark, data_dir).objects()

@@ -107,6 +107,7 @@ class Lake:
         Each batch is one poll, in which executors list the folder and open no file. The stream's saved state has the
         path, size and time of every file, and a file comes through unless the poll before saw it just so. That holds
         across restarts, and for an old version that is put back. A file without a stamp comes again once it has one.
+        The stream must be written in update mode.
         """
         polls = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         top_folders = partial(_top_folders, self.root, [find_dataset(dataset).prefix])

@@ -30,6 +30,7 @@ def test_from_staging_to_a_map(spark, run, warehouse, odd_dir, tmp_path):
 
     report = run("land-hourly", "--staging", tmp_path / "staging", *lake, "--bucket", "wx", "--date", 20260301)
     assert "|landed|" in report
+    assert run("reclaimable", "--lake", tmp_path / "staging").count("|wx ") == 4
     assert run("list", "hourly", *lake).count("forecast.grib2") == 2
     assert run("load", "hourly", *lake, *tables, "--region", "us48") == "objects loaded: 2"
     run("update", "hourly_forecasts", "value = ?", "--param", 283, "--set", "value=290.5", *tables)

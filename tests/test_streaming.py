@@ -157,7 +157,8 @@ def test_best_forecasts_survive_edits_between_batches(warehouse, deliver):
     warehouse.delete_where(BEST_TABLE, "validitydate = 10")
     warehouse.query(f"UPDATE {BEST_TABLE} SET max_value = 3 WHERE validitydate = 12")
     deliver(start_best_forecasts, ROWS, [("us48", 1, 11, 0, 9.0)])
-    assert_rows(warehouse.read(BEST_TABLE).select("validitydate", "datadate", "max_value"), [(11, 2, 1.0), (12, 2, 3.0)])
+    winners = warehouse.read(BEST_TABLE).select("validitydate", "datadate", "max_value")
+    assert_rows(winners, [(11, 2, 1.0), (12, 2, 3.0)])
 
 
 def test_best_forecasts_refuse_a_table_that_is_not_their_own(spark, warehouse, deliver, tmp_path):
