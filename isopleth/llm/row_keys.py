@@ -23,13 +23,14 @@ from isopleth.sources import files
 
 _NAME_BYTES, _ROWS_PER_ORIGIN = 16, 2**14
 _DRAWER_BYTES, _OPEN_DRAWERS = 4 * 2**20, 8
+# The steps of a plan that leave a row the same origin in every scan. Dropping duplicates, for one, does not.
+_KEEP_ORIGINS = {"Project", "Filter", "SubqueryAlias", "Repartition", "RepartitionByExpression"}
 
 
 def row_key(table: DataFrame, first: Column, second: Column) -> Column:
     """A key made of two bigints that name a row and, if ``table`` is read from Parquet, of the row's origin."""
     parts = [first, second]
-    hidden = table._jdf.queryExecution().analyzed().metadataOutput()
-    if hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString():
+    if _has_origins(table):
         place = table.metadataColumn("_metadata")
         parts.append(F.xxhash64(place["file_path"], F.floor(place["row_index"] / _ROWS_PER_ORIGIN)))
     return F.unhex(F.concat(*(F.lpad(F.hex(part), 16, "0") for part in parts))).alias("row_key")
@@ -62,6 +63,14 @@ def join_decisions(rows: DataFrame, stored: DataFrame, how: str = "inner", key:
     return looked_up.where({"left": F.lit(True), "anti": ~is_found}.get(how, is_found)).select(*rows.columns, *added)
 
 
+def _has_origins(table: DataFrame) -> bool:
+    plan = table._jdf.queryExecution().analyzed()
+    hidden = plan.metadataOutput()
+    while plan.nodeName() in _KEEP_ORIGINS:
+        plan = plan.child()
+    return plan.children().isEmpty() and hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
+
+
 def _contents(drawer: str, schema: pa.Schema) -> pa.Table:
     parts = [schema.empty_table()]
     for name in files.list_folder(drawer):

@@ -40,6 +40,11 @@ def test_the_lookup_gives_what_a_join_gives(stored, how):
     assert tuples(join_decisions(keyed_texts(stored.repartition(7)), facts, how)) == tuples(found)
 
 
+def test_only_rows_that_come_from_one_fixed_place_have_an_origin(stored):
+    tables = [stored.where("doc_id > 3").select("doc_id", "text"), stored.distinct(), stored.union(stored)]
+    assert [len(keyed_texts(table).first().row_key) for table in tables] == [24, 16, 16]
+
+
 @pytest.mark.parametrize(
     "operator", [drop_exact_copies, drop_near_copies, lambda docs: remove_repeated_spans(docs).drop("spans")]
 )
