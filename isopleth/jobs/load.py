@@ -168,8 +168,9 @@ def quarantine(warehouse: Warehouse, dataset: Dataset, inspected: DataFrame) ->
     """Keep the reason for every version of a file that could not be loaded."""
     warehouse.ensure_table(dataset.quarantine, QUARANTINE_COLUMNS)
     refused = inspected.where("problem IS NOT NULL").selectExpr("source_uri", "checksum", "problem AS reason")
-    if not refused.isEmpty():
-        warehouse.upsert(dataset.quarantine, refused.distinct(), ["source_uri", "checksum"])
+    unlisted = refused.join(warehouse.read(dataset.quarantine), ["source_uri", "checksum"], "left_anti").distinct()
+    if not unlisted.isEmpty():
+        warehouse.append(dataset.quarantine, unlisted)
 
 
 def dataset_rows(loads: DataFrame, dataset: Dataset) -> DataFrame:

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from math import ceil
-from posixpath import dirname
 from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
@@ -44,6 +43,8 @@ from isopleth.sources.tables import schema_text
 ROWS_PER_FILE = 2**24
 # Up to this many keys are each looked up in the files' ranges, and broadcast. More are one range, and are shuffled.
 FEW_KEYS = 50_000
+# Measuring key ranges takes a job, so this many files may do without. Every search then opens them.
+_MOST_UNMEASURED = 2
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -322,7 +323,7 @@ class Warehouse:
         """Commit the ``kept`` files with new ones, and return how many rows these have.
 
         Only ``unordered`` rows are shuffled. Clustered files get their key ranges, and so do files that had to be
-        ``searched`` for lack of one; a table's only file needs none.
+        ``searched`` for lack of one.
         """
         store = self._store(name, pointer)
 
@@ -337,7 +338,7 @@ class Warehouse:
         listed = {*kept, *(file for new, rows in written if rows for file in new)}
         unmeasured = {file for file in listed if file.kind == CLUSTERED}.union(listed.intersection(searched))
         unmeasured = [file for file in unmeasured if file.low is None]
-        if store.key_column and unmeasured and len(listed) > 1:
+        if store.key_column and len(unmeasured) > _MOST_UNMEASURED:
             listed = listed.difference(unmeasured).union(store.measured(unmeasured))
         self._commit(name, pointer, listed)
         return sum(rows for _, rows in written)
