@@ -43,7 +43,7 @@ from isopleth.sources.tables import schema_text
 ROWS_PER_FILE = 2**24
 # Up to this many keys are each looked up in the files' ranges, and broadcast. More are one range, and are shuffled.
 FEW_KEYS = 50_000
-# Measuring key ranges takes a job, so this many files may do without. Every search then opens them.
+# Measuring key ranges takes a job, so this many of a table's own files, whose size is bounded, may do without.
 _MOST_UNMEASURED = 2
 
 Change = Callable[[DataFrame], DataFrame]
@@ -338,7 +338,7 @@ class Warehouse:
         listed = {*kept, *(file for new, rows in written if rows for file in new)}
         unmeasured = {file for file in listed if file.kind == CLUSTERED}.union(listed.intersection(searched))
         unmeasured = [file for file in unmeasured if file.low is None]
-        if store.key_column and len(unmeasured) > _MOST_UNMEASURED:
+        if store.key_column and (len(unmeasured) > _MOST_UNMEASURED or any(f.kind == ATTACHED for f in unmeasured)):
             listed = listed.difference(unmeasured).union(store.measured(unmeasured))
         self._commit(name, pointer, listed)
         return sum(rows for _, rows in written)
