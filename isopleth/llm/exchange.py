@@ -63,7 +63,7 @@ class Route:
 
     def _relay(self, hop: int) -> Callable:
         def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in _gathered(batches, self.dtype):
+            for records in gathered(batches, self.dtype):
                 onward = self.parcels(records, hop)
                 yield onward.append_column("lane", pa.repeat(key[1], onward.num_rows))
 
@@ -94,6 +94,18 @@ def reduce_shards(
     return fan_out(sent, "shard", at_least=route.shards).groupBy("shard").applyInArrow(reduce, schema)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    """The records of parcels, in arrays of bounded size."""
+    held = []
+    for batch in batches:
+        held.append(_unpacked(batch, dtype))
+        if sum(map(len, held)) >= _RECORDS_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of the actions in this block as each ends, not half an hour later."""
@@ -132,18 +144,6 @@ def _packed(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    """The records of parcels, in arrays of bounded size."""
-    held = []
-    for batch in batches:
-        held.append(_unpacked(batch, dtype))
-        if sum(map(len, held)) >= _RECORDS_AT_ONCE:
-            yield np.concatenate(held)
-            held = []
-    if held:
-        yield np.concatenate(held)
-
-
 def _unpacked(received: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     counts, codec = received["records"].to_pylist(), pa.Codec("zstd")
     records, start = np.empty(sum(counts), dtype), 0

@@ -6,6 +6,7 @@ look-ups; a table that must not err at all stores the rest too. Few rows of coun
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -18,7 +19,9 @@ from pyspark import SparkFiles
 from isopleth.llm.arrays import offsets_of, runs
 from isopleth.sources import files
 
-_MOST_OPEN_SHARDS = 8192
+LookUp = Callable[[np.ndarray], np.ndarray]
+
+_MOST_OPEN_SHARDS, _SEARCHES_AT_ONCE = 8192, 2**14
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,11 @@ class HashTable:
         """The shard of each hash. It does not decrease as hashes grow."""
         return hashes >> 1 >> 63 - self.shard_bits
 
-    def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store a shard's sorted, distinct hashes and their counts. The file appears whole, so retries are safe."""
+    def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> int:
+        """Store a shard's sorted, distinct hashes and their counts, and return the size of its file.
+
+        The file appears whole, so retries are safe.
+        """
         bucket_bits = max(len(hashes).bit_length() - 3, 1)
         buckets, keys = self._split(hashes, bucket_bits)
         rows = pa.py_buffer(np.ascontiguousarray(counts, "<i8"))
@@ -50,21 +56,34 @@ class HashTable:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write(batch)
-        files.replace_file(self._uri(shard), [sink.getvalue()])
+        files.replace_file(self._uri(shard), [content := sink.getvalue()])
+        return content.size
 
-    def reader(self):
+    def reader(self) -> LookUp:
         """A function from hashes to one array for each column, with zeros for absent hashes."""
         mapped = lru_cache(_MOST_OPEN_SHARDS)(lambda shard: _mapped_arrays(self._uri(shard)))
 
-        def look_up(hashes: np.ndarray) -> np.ndarray:
-            distinct, places = np.unique(hashes, return_inverse=True)
+        def counts_of(distinct: np.ndarray) -> np.ndarray:
             shards, counts = self.shard_of(distinct), np.zeros((len(distinct), self.columns), np.int64)
             edges = runs(shards)
             for start, stop in zip(edges, edges[1:]):
                 self._search(distinct[start:stop], counts[start:stop], **mapped(int(shards[start])))
-            return counts.take(places, axis=0).T
+            return counts
+
+        return for_any_hashes(counts_of)
+
+    def shard_reader(self, shard: int) -> LookUp:
+        """A function from hashes of one shard to a row of counts for each. It leaves no copy on the executor."""
+        arrays = _mapped_arrays(self._uri(shard), cached=False)
 
-        return look_up
+        def counts_of(hashes: np.ndarray) -> np.ndarray:
+            counts = np.zeros((len(hashes), self.columns), np.int64)
+            for start in range(0, len(hashes), _SEARCHES_AT_ONCE):
+                some = slice(start, start + _SEARCHES_AT_ONCE)
+                self._search(hashes[some], counts[some], **arrays)
+            return counts
+
+        return counts_of
 
     def _search(self, hashes: np.ndarray, counts: np.ndarray, buckets, keys, row_numbers, rows) -> None:
         if not len(keys):
@@ -86,13 +105,29 @@ class HashTable:
         return f"{self.folder}/shard-{shard:06}.arrow"
 
 
-def _mapped_arrays(uri: str) -> dict[str, np.ndarray]:
-    """A mounted file is mapped where it lies. One in a remote store is first fetched to the executor's file cache."""
+def for_any_hashes(counts_of: LookUp) -> LookUp:
+    """From a function that gives a row for each of some sorted, distinct hashes, one that gives columns for any."""
+
+    def look_up(hashes: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(hashes, return_inverse=True)
+        return counts_of(distinct).take(places, axis=0).T
+
+    return look_up
+
+
+def _mapped_arrays(uri: str, cached: bool = True) -> dict[str, np.ndarray]:
+    batch = pa.ipc.open_file(_mapped(uri, cached)).get_batch(0)
+    return {name: batch[name].values.to_numpy() for name in batch.schema.names}
+
+
+def _mapped(uri: str, cached: bool) -> pa.Buffer:
+    """A mounted file is mapped where it lies. A remote one is fetched to the executor's file cache, or to memory."""
     filesystem, path = files.locate(uri)
     if not isinstance(filesystem, fs.LocalFileSystem):
+        if not cached:
+            return pa.py_buffer(b"".join(files.read_blocks(uri)))
         path = os.path.abspath(os.path.join(SparkFiles.getRootDirectory(), f"{sha256(uri.encode()).hexdigest()}.arrow"))
         if not os.path.exists(path):
             files.replace_file(f"file:{path}", files.read_blocks(uri))
     with pa.memory_map(path) as source:
-        batch = pa.ipc.open_file(source.read_buffer()).get_batch(0)
-    return {name: batch[name].values.to_numpy() for name in batch.schema.names}
+        return source.read_buffer()

@@ -5,11 +5,14 @@ method needs, for each n-gram, the number of distinct longer ones that start or
 if every occurrence of a longer n-gram weighs one over its count, which the order above has just stored. All sums are
 thus keyed by the n-gram's own hash and added up before the shuffle, so no frequent word or context makes a hot key.
 
+A small model is mapped whole by every worker. For a larger one, in training as in scoring, the n-grams of each slice
+of texts go to the tasks that map their shards (see ``routed_lookups``), so no worker's share grows with the model.
+
 Tokens are words, split at ASCII white space and with A-Z as a-z, followed by one end token.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
@@ -18,13 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isopleth.llm.arrays import GOLDEN, mix, owners_of, ranges, runs, slices
 from isopleth.llm.documents import TEXT, text_bytes, use_small_batches, with_text_columns
 from isopleth.llm.exchange import PARCELS, Route, reduce_shards, shuffles_released
-from isopleth.llm.hash_arrays import HashTable
+from isopleth.llm.hash_arrays import HashTable, LookUp
+from isopleth.llm.routed_lookups import Answers, fetch_answers, in_steady_order
 from isopleth.llm.words import word_hashes
-from isopleth.scratch import qualified
+from isopleth.scratch import broadcast_limit, new_folder, qualified, scratch_folder
 from isopleth.session import task_count
 from isopleth.sources import files
 
@@ -44,6 +49,7 @@ class NgramModel:
     """Where a model's tables lie, and the few numbers that go with them. It is saved beside them as ``model.json``.
 
     ``discounts`` has three for each order, from unigrams up. ``root`` describes the empty context like any other.
+    ``size`` is that of all tables in bytes.
     """
 
     folder: str
@@ -54,6 +60,7 @@ class NgramModel:
     tokens: int = 0
     vocabulary: int = 0
     exact: bool = False
+    size: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -69,10 +76,13 @@ class NgramModel:
         return HashTable(f"{self.folder}/order-{order}", self.shard_bits, columns, exact=self.exact or order == 1)
 
 
-def train_ngram_model(docs: DataFrame, folder: str, order: int = 3, exact: bool = False) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, folder: str, order: int = 3, exact: bool = False, mapped_bytes: int | None = None
+) -> NgramModel:
     """Count all n-grams of all whole texts into a new folder that every executor can reach.
 
     With ``exact`` all 64 bits of every n-gram's hash are stored, which makes the model nearly twice as large.
+    ``mapped_bytes`` is as for ``score_texts``.
 
     A null or empty text is just the end token, and repeated rows count as often as they occur. Only ``text`` is
     read. An empty table gives a model to which every token is the unknown one, with probability 1.
@@ -82,42 +92,79 @@ def train_ngram_model(docs: DataFrame, folder: str, order: int = 3, exact: bool
     folder, texts = qualified(spark, folder), docs.selectExpr(f"{TEXT} AS text")
     if order < 1 or files.is_file(f"{folder}/model.json"):
         raise ValueError("The order must be at least 1, and the folder must not hold a model yet.")
-    shards = max(text_bytes(texts) // _SHARD_BYTES, task_count(spark))
+    corpus_bytes = text_bytes(texts)
+    shards = max(corpus_bytes // _SHARD_BYTES, task_count(spark))
     model = NgramModel(folder, order, (shards - 1).bit_length(), exact=exact)
     for current in range(order, 0, -1):
-        summary = _count_order(texts, model, current)
+        with scratch_folder(spark, "answers") as answers:
+            longer = model.table(current + 1) if current < order else None
+            if longer and _is_large(spark, model, mapped_bytes):
+                texts = in_steady_order(texts)
+                longer = _fetched(texts, corpus_bytes, model, current + 1, answers)
+            summary = _count_order(texts, model, current, longer)
+        model = replace(model, tokens=summary["tokens"], size=model.size + summary["size"])
         model = replace(model, discounts=(_discounts(*(summary[f"seen_{n}"] for n in range(1, 5))), *model.discounts))
     once, twice = summary["seen_1"], summary["seen_2"]
     root = (summary["total"], once, twice, summary["types"] - once - twice)
-    model = replace(model, root=root, tokens=summary["tokens"], vocabulary=summary["types"])
+    model = replace(model, root=root, vocabulary=summary["types"])
     files.replace_file(f"{folder}/model.json", [json.dumps(asdict(model)).encode()])
     return model
 
 
-def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Add the model's view of every whole text, without a shuffle: workers look n-grams up in the mapped files.
+def score_texts(docs: DataFrame, model: NgramModel, mapped_bytes: int | None = None) -> DataFrame:
+    """Add the model's view of every whole text. Workers look n-grams up in the mapped files, and no text is shuffled.
 
     ``score`` is the text's log10 probability and ``perplexity`` follows from it. ``n_tokens`` includes the end token,
     and ``n_known`` counts the tokens seen in training; all others share the probability of one unknown token.
     ``unigram_score`` is the log10 probability under add-one unigrams, as a baseline.
 
+    Every worker maps a model of up to ``mapped_bytes``, by default the library's broadcast limit. With a larger one,
+    the look-ups are routed to its shards before this call returns. The scores are the same either way; raise the
+    limit to what a worker's page cache can hold to save that work.
+
     A null or empty text is just the end token, and each row is scored alone. Input columns with these names are
     replaced, and all others are kept. An empty table gives no rows.
     """
+    spark, orders = docs.sparkSession, range(1, model.order + 1)
+    tables = {order: model.table(order) for order in orders}
+    if _is_large(spark, model, mapped_bytes):
+        use_small_batches(spark)
+        docs = in_steady_order(docs.drop(*StructType.fromDDL(_SCORES).names))
+        size = text_bytes(docs)
+        tables = {order: _fetched(docs, size, model, order, new_folder(spark, "answers")) for order in reversed(orders)}
 
     def start_task():
-        return partial(_scores, model, [model.table(order).reader() for order in range(1, model.order + 1)])
+        return partial(_scores, model, [tables[order].reader() for order in orders])
 
     return with_text_columns(docs, _SCORES, start_task, _SLICE_BYTES)
 
 
-def _count_order(texts: DataFrame, model: NgramModel, order: int) -> dict[str, int]:
+def _is_large(spark: SparkSession, model: NgramModel, mapped_bytes: int | None) -> bool:
+    return model.size > (broadcast_limit(spark) if mapped_bytes is None else mapped_bytes)
+
+
+def _fetched(docs: DataFrame, corpus_bytes: int, model: NgramModel, order: int, folder: str) -> Answers:
+    """Fetch one order's counts for every slice. All columns are read, since they decide where a batch ends."""
+    text_at = [name.lower() for name in docs.columns].index("text")
+
+    def questions(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        texts = (pa.record_batch({"text": batch.column(text_at).cast(pa.string()).fill_null("")}) for batch in batches)
+        return (_ngrams(batch["text"], order)[0][-1] for batch in slices(texts, _SLICE_BYTES))
+
+    answers = Answers(model.table(order), folder, model.tokens)
+    numbered = docs.toDF(*(f"_{place}" for place in range(len(docs.columns))))
+    fetch_answers(answers, numbered, questions, corpus_bytes // _SLICE_BYTES)
+    return answers
+
+
+def _count_order(texts: DataFrame, model: NgramModel, order: int, longer: HashTable | Answers | None) -> dict[str, int]:
     """Write one order's table, and return its totals and its counts of adjusted counts."""
     spark, table = texts.sparkSession, model.table(order)
     every_shard = spark.range(2**model.shard_bits).selectExpr("id AS shard", "0 AS records", "X'' AS parcel")
     route = Route(_record_type(table), 2**model.shard_bits, lambda records: table.shard_of(records["hash"]))
-    sent = route.deliver(texts.mapInArrow(partial(_partial_counts, model, order, route), PARCELS)).union(every_shard)
-    names = ["tokens", "types", "total", *(f"seen_{n}" for n in range(1, 5))]
+    count = partial(_partial_counts, model, order, longer, route)
+    sent = route.deliver(texts.mapInArrow(count, PARCELS)).union(every_shard)
+    names = ["size", "tokens", "types", "total", *(f"seen_{n}" for n in range(1, 5))]
     schema = ", ".join(f"{name} bigint" for name in names)
     summaries = reduce_shards(sent, route, _added_up, partial(_write_shard, table), schema)
     with shuffles_released(spark):
@@ -146,10 +193,9 @@ def _record_type(table: HashTable) -> np.dtype:
 
 
 def _partial_counts(
-    model: NgramModel, order: int, route: Route, batches: Iterable[pa.RecordBatch]
+    model: NgramModel, order: int, longer: HashTable | Answers | None, route: Route, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    table = model.table(order)
-    longer = model.table(order + 1).reader() if order < model.order else None
+    look_up = longer and longer.reader()
     for batch in slices(batches, _SLICE_BYTES):
         grams, _ = _ngrams(batch["text"], min(order + 1, model.order))
         is_token = grams[0] != _START
@@ -157,7 +203,7 @@ def _partial_counts(
         records = np.empty(len(distinct), route.dtype)
         records["hash"], records["count"] = distinct, np.bincount(gram, is_token)
         if longer:
-            above = longer(grams[order])
+            above = look_up(grams[order])
             weight, adjusted, context = is_token / np.maximum(above[0], 1), _adjusted(above), np.roll(gram, 1)
             records["adjusted"] = np.bincount(gram, weight)
             records["total"] = np.bincount(context, weight * adjusted)
@@ -183,10 +229,10 @@ def _write_shard(table: HashTable, shard: int, sums: np.ndarray) -> pa.RecordBat
     counts = np.empty((len(sums), table.columns), np.int64)
     for column, name in zip(counts.T, sums.dtype.names[1:]):
         column[:] = np.rint(sums[name])
-    table.write_shard(shard, sums["hash"], counts)
+    size = table.write_shard(shard, sums["hash"], counts)
 
     adjusted = _adjusted(counts.T)
-    summary = {"tokens": counts[:, 0].sum(), "types": np.count_nonzero(adjusted), "total": adjusted.sum()}
+    summary = {"size": size, "tokens": counts[:, 0].sum(), "types": np.count_nonzero(adjusted), "total": adjusted.sum()}
     summary |= {f"seen_{n}": np.count_nonzero(adjusted == n) for n in range(1, 5)}
     return pa.record_batch({name: [int(value)] for name, value in summary.items()})
 
@@ -205,7 +251,7 @@ def _discounts(*seen: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _scores(model: NgramModel, tables: list[Callable], texts: pa.Array) -> list[np.ndarray]:
+def _scores(model: NgramModel, tables: list[LookUp], texts: pa.Array) -> list[np.ndarray]:
     grams, bounds = _ngrams(texts, model.order)
     text, is_token = owners_of(bounds), grams[0] != _START
 

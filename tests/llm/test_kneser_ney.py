@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyarrow import fs
 from isopleth.llm import queries
 from isopleth.llm.hash_arrays import HashTable
 from isopleth.llm.kneser_ney import FALLBACK_DISCOUNTS, NgramModel, score_texts, train_ngram_model
+from isopleth.llm.routed_lookups import Answers, fetch_answers, in_steady_order
 from isopleth.sources import files
 from tests.llm.corpus import awkward_rows, documents, edited, prose, words
 from tests.support import assert_rows
@@ -71,6 +73,52 @@ def test_scores_match_the_textbook_model(spark, tmp_path, order):
     assert_rows(found.select("doc_id", *found.columns[-5:]), [(n, *expected.scores(text)) for n, text in rows], 1e-6)
 
 
+def test_routed_look_ups_give_the_same_model_and_scores_without_opening_it(spark, tmp_path):
+    chance = random.Random(2)
+    texts = [prose(chance, chance.randint(1, 200)) for _ in range(100)] + ["hot pair " * 3] * 120
+    training = [*enumerate(texts), *awkward_rows(30_000)]
+    rows = training + [(1000, prose(chance, 30, "de"))]
+    mapped = train_ngram_model(documents(spark, training), str(tmp_path / "mapped"))
+    routed = train_ngram_model(documents(spark, training).repartition(3), str(tmp_path / "routed"), mapped_bytes=0)
+    assert replace(routed, folder=mapped.folder) == mapped
+
+    docs = documents(spark, rows).repartition(5).selectExpr("*", "'clash' AS score", "1 AS ticket", "2 AS `a.b`")
+    found, expected = score_texts(docs, routed, mapped_bytes=0), score_texts(docs, mapped)
+    # The scan that scores must not need the shards any more, so they are spoilt on purpose.
+    for shard in (tmp_path / "routed").glob("*/*.arrow"):
+        shard.write_bytes(b"")
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert score_texts(documents(spark, []), mapped, mapped_bytes=0).collect() == []
+
+
+@pytest.mark.parametrize("slices", [1, 40])
+def test_fetched_and_other_slices_get_the_counts_of_the_table(spark, tmp_path, slices):
+    table = HashTable(f"file:{tmp_path}/table", shard_bits=1, columns=2, exact=True)
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2**64, 2000, np.uint64))
+    counts = 2**30 * np.arange(4000).reshape(-1, 2) * (np.arange(2000) % 2 == 0)[:, None]
+    for shard in (0, 1):
+        own = (table.shard_of(hashes) == shard) & counts.any(axis=1)
+        table.write_shard(shard, hashes[own], counts[own])
+
+    def questions(batches):
+        return (np.repeat(hashes[n % 3 :: 3], 2) for batch in batches for n in batch["id"].to_pylist())
+
+    answers = Answers(table, f"file:{tmp_path}/answers", int(counts.max()))
+    assert fetch_answers(answers, spark.range(30, numPartitions=4), questions, slices) == 3
+    without_table = replace(answers, table=replace(table, folder=f"file:{tmp_path}/absent"))
+    assert (without_table.reader()(hashes[1::3][::-1]) == counts[1::3][::-1].T).all()
+    assert (answers.reader()(hashes[::7]) == counts[::7].T).all()
+
+
+def test_only_rows_whose_order_can_change_are_stored(spark):
+    plain = spark.range(10).where("id > 2").selectExpr("id", "id")
+    assert in_steady_order(plain) is plain
+    for unsteady in (plain.repartition(2), plain.selectExpr("*", "rand() AS draw")):
+        stored = in_steady_order(unsteady)
+        assert stored.inputFiles() and stored.columns == unsteady.columns and stored.count() == 7
+
+
 @pytest.mark.parametrize("context", [("a", "b"), ("b", "a"), ("new", "a"), (" start", " start")])
 def test_the_probabilities_of_the_textbook_model_add_up_to_one(context):
     model = Textbook(["a b c a b d a b c", "b c", "", "a a a b"], 3)
@@ -95,6 +143,7 @@ def test_a_table_in_a_store_that_cannot_be_mapped_is_fetched_first(spark, tmp_pa
     counts = np.arange(4000).reshape(-1, 2) * (np.arange(2000) % 2 == 0)[:, None]
     table.write_shard(0, hashes[::2], counts[::2])
     assert (table.reader()(hashes[::-1]) == counts[::-1].T).all()
+    assert (table.shard_reader(0)(hashes) == counts).all()
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_dir, sample_rows):
