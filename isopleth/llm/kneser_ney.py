@@ -5,8 +5,8 @@ method needs, for each n-gram, the number of distinct longer ones that start or
 if every occurrence of a longer n-gram weighs one over its count, which the order above has just stored. All sums are
 thus keyed by the n-gram's own hash and added up before the shuffle, so no frequent word or context makes a hot key.
 
-A small model is mapped whole by every worker. For a larger one, in training as in scoring, the n-grams of each slice
-of texts go to the tasks that map their shards (see ``routed_lookups``), so no worker's share grows with the model.
+Every worker maps the whole model. For one that outgrows a worker, training and scoring can instead send the n-grams of
+each slice of texts to the tasks that map their shards (see ``routed_lookups``), so that a task maps one at a time.
 
 Tokens are words, split at ASCII white space and with A-Z as a-z, followed by one end token.
 """
@@ -29,7 +29,7 @@ from isopleth.llm.exchange import PARCELS, Route, reduce_shards, shuffles_releas
 from isopleth.llm.hash_arrays import HashTable, LookUp
 from isopleth.llm.routed_lookups import Answers, fetch_answers, in_steady_order
 from isopleth.llm.words import word_hashes
-from isopleth.scratch import broadcast_limit, new_folder, qualified, scratch_folder
+from isopleth.scratch import new_folder, qualified, scratch_folder
 from isopleth.session import task_count
 from isopleth.sources import files
 
@@ -77,12 +77,12 @@ class NgramModel:
 
 
 def train_ngram_model(
-    docs: DataFrame, folder: str, order: int = 3, exact: bool = False, mapped_bytes: int | None = None
+    docs: DataFrame, folder: str, order: int = 3, exact: bool = False, routed: bool = False
 ) -> NgramModel:
     """Count all n-grams of all whole texts into a new folder that every executor can reach.
 
     With ``exact`` all 64 bits of every n-gram's hash are stored, which makes the model nearly twice as large.
-    ``mapped_bytes`` is as for ``score_texts``.
+    ``routed`` is as for ``score_texts``.
 
     A null or empty text is just the end token, and repeated rows count as often as they occur. Only ``text`` is
     read. An empty table gives a model to which every token is the unknown one, with probability 1.
@@ -98,7 +98,7 @@ def train_ngram_model(
     for current in range(order, 0, -1):
         with scratch_folder(spark, "answers") as answers:
             longer = model.table(current + 1) if current < order else None
-            if longer and _is_large(spark, model, mapped_bytes):
+            if longer and routed:
                 texts = in_steady_order(texts)
                 longer = _fetched(texts, corpus_bytes, model, current + 1, answers)
             summary = _count_order(texts, model, current, longer)
@@ -111,23 +111,22 @@ def train_ngram_model(
     return model
 
 
-def score_texts(docs: DataFrame, model: NgramModel, mapped_bytes: int | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, routed: bool = False) -> DataFrame:
     """Add the model's view of every whole text. Workers look n-grams up in the mapped files, and no text is shuffled.
 
     ``score`` is the text's log10 probability and ``perplexity`` follows from it. ``n_tokens`` includes the end token,
     and ``n_known`` counts the tokens seen in training; all others share the probability of one unknown token.
     ``unigram_score`` is the log10 probability under add-one unigrams, as a baseline.
 
-    Every worker maps a model of up to ``mapped_bytes``, by default the library's broadcast limit. With a larger one,
-    the look-ups are routed to its shards before this call returns. The scores are the same either way; raise the
-    limit to what a worker's page cache can hold to save that work.
+    Pass ``routed`` if the model's ``size`` is more than a worker's disk and page cache can serve. The look-ups then go
+    to its shards before this call returns, which gives the same scores for about three times the work.
 
     A null or empty text is just the end token, and each row is scored alone. Input columns with these names are
     replaced, and all others are kept. An empty table gives no rows.
     """
     spark, orders = docs.sparkSession, range(1, model.order + 1)
     tables = {order: model.table(order) for order in orders}
-    if _is_large(spark, model, mapped_bytes):
+    if routed:
         use_small_batches(spark)
         docs = in_steady_order(docs.drop(*StructType.fromDDL(_SCORES).names))
         size = text_bytes(docs)
@@ -139,10 +138,6 @@ def score_texts(docs: DataFrame, model: NgramModel, mapped_bytes: int | None = N
     return with_text_columns(docs, _SCORES, start_task, _SLICE_BYTES)
 
 
-def _is_large(spark: SparkSession, model: NgramModel, mapped_bytes: int | None) -> bool:
-    return model.size > (broadcast_limit(spark) if mapped_bytes is None else mapped_bytes)
-
-
 def _fetched(docs: DataFrame, corpus_bytes: int, model: NgramModel, order: int, folder: str) -> Answers:
     """Fetch one order's counts for every slice. All columns are read, since they decide where a batch ends."""
     text_at = [name.lower() for name in docs.columns].index("text")

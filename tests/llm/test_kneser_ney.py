@@ -79,17 +79,17 @@ def test_routed_look_ups_give_the_same_model_and_scores_without_opening_it(spark
     training = [*enumerate(texts), *awkward_rows(30_000)]
     rows = training + [(1000, prose(chance, 30, "de"))]
     mapped = train_ngram_model(documents(spark, training), str(tmp_path / "mapped"))
-    routed = train_ngram_model(documents(spark, training).repartition(3), str(tmp_path / "routed"), mapped_bytes=0)
+    routed = train_ngram_model(documents(spark, training).repartition(3), str(tmp_path / "routed"), routed=True)
     assert replace(routed, folder=mapped.folder) == mapped
 
     docs = documents(spark, rows).repartition(5).selectExpr("*", "'clash' AS score", "1 AS ticket", "2 AS `a.b`")
-    found, expected = score_texts(docs, routed, mapped_bytes=0), score_texts(docs, mapped)
+    found, expected = score_texts(docs, routed, routed=True), score_texts(docs, mapped)
     # The scan that scores must not need the shards any more, so they are spoilt on purpose.
     for shard in (tmp_path / "routed").glob("*/*.arrow"):
         shard.write_bytes(b"")
     assert found.columns == expected.columns
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
-    assert score_texts(documents(spark, []), mapped, mapped_bytes=0).collect() == []
+    assert score_texts(documents(spark, []), mapped, routed=True).collect() == []
 
 
 @pytest.mark.parametrize("slices", [1, 40])
