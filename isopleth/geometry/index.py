@@ -56,17 +56,17 @@ class Mesh:
     def neighbours(self, edges: DataFrame, others: DataFrame, margin: float, how: str = "inner") -> DataFrame:
         """Join to each edge, as the struct ``other``, those others whose bounding box is within ``margin`` of its own.
 
-        Only edges in the same cell are compared, and a pair is found once for each cell that it shares.
+        Only edges in the same cell are compared, and a pair is found once for each cell that it shares. A crowded
+        cell is shared out among tasks. A left join keeps every edge, in rows where ``other`` is null.
         """
         near = " AND ".join(
             f"least({a}{axis}1, {a}{axis}2) <= greatest({b}{axis}1, {b}{axis}2) + {margin}d"
             for axis in "xy"
             for a, b in (("", "other."), ("other.", ""))
         )
-        placed = self.cells(others, margin).selectExpr(
-            "cell_x AS other_x", "cell_y AS other_y", "struct(x1, y1, x2, y2) AS other"
-        )
-        return self.cells(edges).join(placed, F.expr(f"cell_x = other_x AND cell_y = other_y AND {near}"), how)
+        placed = materialize(self.cells(others, margin).selectExpr(*CELL, "struct(x1, y1, x2, y2) AS other"), "edges")
+        pairs = join_lookup(self.cells(edges), placed, CELL, how)
+        return pairs.where(near) if how == "inner" else pairs.withColumn("other", F.expr(f"if({near}, other, NULL)"))
 
 
 DEGREES = Mesh(1.0)

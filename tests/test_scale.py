@@ -1,12 +1,14 @@
 """Properties of the plans that matter on a cluster."""
 
 import re
+from collections import Counter
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from isopleth import scratch
+from isopleth.geometry.index import DEGREES
 from isopleth.geometry.relations import shore_meetings
 from isopleth.joins import salted_join
 from isopleth.operators.lookup import in_all_units
@@ -96,6 +98,22 @@ def test_a_crowded_shore_cell_is_spread_over_several_tasks(spark, no_automatic_b
     assert sum(hot) == 200 and max(hot) < 100
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_edges_of_a_crowded_cell_meet_others_in_several_tasks(spark, no_automatic_broadcast, request, how):
+    spark.conf.set(scratch.BROADCAST_SETTING, -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.enabled", True))
+    level = ["cell + 0.2d AS x1", "y AS y1", "cell + 0.8d AS x2", "y AS y2"]
+    edges = spark.range(600).selectExpr("id", "if(id % 3 = 0, 0, id % 200 + 1) AS cell", "0.5d AS y")
+    others = spark.range(200).selectExpr("id div 2 AS cell", "if(id % 2 = 0, 0.55d, 0.8d) AS y")
+    met = DEGREES.neighbours(edges.selectExpr("id", *level), others.selectExpr(*level), 0.1, how)
+    rows = met.selectExpr("id", "other.y1 AS y", "spark_partition_id() AS task").collect()
+    with_neighbour = [n for n in range(600) if n % 3 == 0 or n % 200 < 99]
+    assert sorted((row.id, row.y) for row in rows if row.y) == [(n, 0.55) for n in with_neighbour]
+    assert {row.id for row in rows} == set(range(600) if how == "left" else with_neighbour)
+    assert max(Counter(row.task for row in rows if row.id % 3 == 0 and row.y).values()) < 100
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_join_result(spark, how):
     rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id", "map(1, id) AS m")
