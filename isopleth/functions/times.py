@@ -13,8 +13,8 @@ RELEASE_HOUR = 12
 
 _OFFSET = r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
 _CLOCK = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?"
-_ISO_LOCAL_PART = rf"^(?!0000)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_CLOCK}|\z)){_OFFSET}?\z"
-_MONTH_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
+_ISO = rf"^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_CLOCK}{_OFFSET}?)?\z"
+_MONTH_FIRST = r"^([0-9]{2})/([0-9]{2})/((?!0000)[0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 _DAY_SECONDS = 86_400
 
 
@@ -44,11 +44,15 @@ def as_code(value: ColumnOrName) -> Column:
 def parse_time(text: ColumnOrName) -> Column:
     """Read an ISO date or time, or ``MM/DD/YYYY HH:MM``. No offset means UTC; any other text gives null."""
     text = trimmed(text)
-    iso = F.when(text.contains("/"), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4")).otherwise(text)
-    local = F.get(F.regexp_extract_all(iso, F.lit(_ISO_LOCAL_PART), 1), 0)
-    omitted_clock = F.substr(F.lit(" 00:00:00"), F.length(local) - 9)
-    as_if_utc = F.concat(local, omitted_clock, F.lit("Z")).try_cast("timestamp")
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - _offset_minutes(text) * 60_000_000)
+    sign = F.when(F.octet_length(text) > len("YYYY-MM-DD HH:MM"), F.substring(text, -6, 1))
+    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    suffix = F.when(text.endswith("Z"), 1).when(sign.isin("+", "-"), 6).otherwise(0)
+    month_first = F.when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4"))
+    local = F.when(text.rlike(_ISO), F.left(text, F.octet_length(text) - suffix)).otherwise(month_first)
+    # A cast to an instant would look a time zone up for every row, and refuses offsets above 18 hours.
+    as_if_utc = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), local.try_cast("timestamp_ntz"))
+    return F.timestamp_micros(as_if_utc - offset * 60_000_000)
 
 
 def short_label(instant: ColumnOrName) -> Column:
@@ -87,13 +91,6 @@ def release_time(month: ColumnOrName) -> Column:
     return F.make_timestamp(F.year(month), F.month(month), *map(F.lit, rest))
 
 
-def _offset_minutes(text: Column) -> Column:
-    """The minutes of a final ``±HH:MM``, else 0."""
-    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
-    marks = F.concat(F.substring(text, -6, 1), F.substring(text, -3, 1))
-    return F.when(marks == "+:", minutes).when(marks == "-:", -minutes).otherwise(0)
-
-
 def _utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
