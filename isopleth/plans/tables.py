@@ -38,6 +38,29 @@ def sql_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, stored).select("table_name", *FORECAST_COLUMNS)
 
 
+def units_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table after a MERGE has given rows without a unit the one on which their object's other rows agree."""
+    warehouse = warehouse_with(spark, data_dir, HOURLY.table)
+    warehouse.query(
+        f"""MERGE INTO {HOURLY.table} stored USING (
+            SELECT db_path, min(units) AS units FROM {HOURLY.table} GROUP BY db_path
+            HAVING min({HOURLY.table}.units) = max({HOURLY.table}.units)
+        ) agreed ON stored.db_path = agreed.db_path AND stored.units IS NULL
+        WHEN MATCHED THEN UPDATE SET units = agreed.units"""
+    )
+    return warehouse.read(HOURLY.table)
+
+
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly ledger after a MERGE has withdrawn the entries without stored rows, so that a load restores them."""
+    warehouse = warehouse_with(spark, data_dir, HOURLY.table, HOURLY.ledger)
+    warehouse.query(
+        f"""MERGE INTO {HOURLY.ledger} entry USING (SELECT DISTINCT db_path FROM {HOURLY.table}) stored
+        ON entry.db_path = stored.db_path WHEN NOT MATCHED BY SOURCE THEN DELETE"""
+    )
+    return warehouse.read(HOURLY.ledger)
+
+
 def compacted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after its files have been reorganised by run date and object, so that reloads are cheap."""
     warehouse = warehouse_with(spark, data_dir, HOURLY.table)

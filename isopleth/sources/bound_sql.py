@@ -11,7 +11,7 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Parameters = Sequence[Any] | Mapping[str, Any] | None
@@ -63,12 +63,24 @@ class BoundSql:
         test, null = map(self._parser.parseExpression, (column, "NULL"))
         return self._class("catalyst.expressions.If")(test, expression, null)
 
+    def bound(self, statement: JavaObject) -> JavaObject:
+        """A parsed statement with values in place of its markers, so that its parts can be used one by one."""
+        return self._class("catalyst.analysis.BindParameters").apply(self._with_values(statement))
+
+    def column(self, expression: JavaObject) -> Column:
+        """A part of a ``bound`` statement that has no subquery."""
+        return Column(self._class("classic.ExpressionUtils").column(expression))
+
+    def has_subquery(self, expression: JavaObject) -> bool:
+        return self._class("catalyst.expressions.SubqueryExpression").hasSubquery(expression)
+
     def _with_values(self, query: JavaObject) -> JavaObject:
         if not self.parameters:
             return query
         by_name = isinstance(self.parameters, Mapping)
         given = self.parameters.values() if by_name else self.parameters
-        values = self._sequence([self.spark._jsparkSession.expression(F.lit(value)._jc) for value in given])
+        literals = self.spark.range(0).select(*map(F.lit, given))._jdf.queryExecution().analyzed().projectList()
+        values = self._sequence([named.child() for named in items_of(literals)])
         if by_name:
             names = self._sequence(list(self.parameters))
             return self._class("catalyst.analysis.NameParameterizedQuery")(query, names, values)

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions import quoted
 from isopleth.sources.bound_sql import BoundSql, items_of
+from isopleth.sources.merging import Merge, When
 
 if TYPE_CHECKING:
     from isopleth.sources.warehouse import Warehouse
@@ -21,7 +22,10 @@ if TYPE_CHECKING:
 # The column that says whether an edit applies to a row.
 MATCHES = "_matches"
 
-_SUPPORTED = "queries, INSERT, UPDATE, DELETE, TRUNCATE, CREATE and DROP TABLE, ADD COLUMNS, SHOW TABLES and DESCRIBE"
+_SUPPORTED = (
+    "queries, INSERT, UPDATE, DELETE, MERGE, TRUNCATE, CREATE and DROP TABLE, ADD, RENAME and DROP COLUMN, "
+    "SHOW TABLES and DESCRIBE"
+)
 # The parts of a parsed table or column definition that a warehouse table can't honour, and their names in SQL.
 _TABLE_CLAUSES = {
     "location": "LOCATION",
@@ -77,6 +81,28 @@ class _Statement:
     def delete(self) -> int:
         return self._edit(self.plan.condition(), [])
 
+    def merge(self) -> int:
+        _refuse_if(self.plan.withSchemaEvolution(), "MERGE WITH SCHEMA EVOLUTION")
+        plan = self.sql.bound(self.plan)
+        (name, alias), given = _name_and_alias(plan.targetTable()), plan.sourceTable()
+        source_alias = _alias(given) if given.nodeName() in ("SubqueryAlias", "UnresolvedRelation") else "_source"
+
+        def clause(action: JavaObject) -> When:
+            condition = self._in_merge(action.condition().get()) if action.condition().isDefined() else None
+            if action.nodeName() == "DeleteAction":
+                return When(None, condition)
+            if action.nodeName().endswith("StarAction"):
+                columns = self.warehouse.columns(name)
+                return When({each: F.col(f"{quoted(source_alias)}.{quoted(each)}") for each in columns}, condition)
+            assignments = items_of(action.assignments())
+            values = (self._in_merge(each.value()) for each in assignments)
+            return When(dict(zip(_assigned_columns(assignments, alias), values)), condition)
+
+        actions = plan.matchedActions(), plan.notMatchedActions(), plan.notMatchedBySourceActions()
+        clauses = ([*map(clause, items_of(some))] for some in actions)
+        merge = Merge(self.sql.rows(given), self._in_merge(plan.mergeCondition()), *clauses, alias, source_alias)
+        return self.warehouse.merge_into(name, merge)
+
     def truncate(self) -> int:
         name = _table_name(self.plan.table())
         rows = self.warehouse.read(name)
@@ -106,6 +132,21 @@ class _Statement:
             raise ValueError(f"Table {name!r} would have two columns of one name.")
         self.warehouse.ensure_table(name, {column.colName(): _column_type(column) for column in added})
 
+    def rename_column(self) -> None:
+        """Files know their columns by name, so all of them are written anew."""
+        name = _table_name(self.plan.table())
+        old = self._known_column(name, self.plan.column())
+        self.warehouse.replace(name, self.warehouse.read(name).withColumnRenamed(old, self.plan.newName()))
+
+    def drop_columns(self) -> None:
+        """All files are written anew, so that a later column of the same name does not bring the old values back."""
+        name, is_lenient = _table_name(self.plan.table()), self.plan.ifExists()
+        dropped = [self._known_column(name, column, is_lenient) for column in items_of(self.plan.columnsToDrop())]
+        rest = self.warehouse.read(name).drop(*dropped)
+        _refuse_if(not rest.columns, "A table without columns")
+        if rest.columns != self.warehouse.columns(name):
+            self.warehouse.replace(name, rest)
+
     def drop(self) -> None:
         _refuse_if(self.plan.purge(), "PURGE")
         name = _table_name(self.plan.child())
@@ -122,14 +163,9 @@ class _Statement:
         return self.warehouse.spark.createDataFrame(columns, "column_name string, column_type string")
 
     def _edit(self, condition: JavaObject | None, assignments: list[JavaObject]) -> int:
-        target = self.plan.table()
-        is_aliased = target.nodeName() == "SubqueryAlias"
-        name = _table_name(target.child() if is_aliased else target)
-        alias = target.alias() if is_aliased else name
+        name, alias = _name_and_alias(self.plan.table())
         values = {f"_value{n}": self.sql.only_if(MATCHES, each.value()) for n, each in enumerate(assignments)}
-        columns = [_column_name(assignment.key(), alias) for assignment in assignments]
-        if len(set(columns)) < len(columns):
-            raise ValueError("UPDATE sets one column twice.")
+        columns = _assigned_columns(assignments, alias)
 
         def mark(rows: DataFrame) -> DataFrame:
             if condition is None:
@@ -138,6 +174,17 @@ class _Statement:
 
         return self.warehouse.edit_marked(name, mark, dict(zip(columns, map(F.col, values))) or None)
 
+    def _in_merge(self, expression: JavaObject) -> Column:
+        _refuse_if(self.sql.has_subquery(expression), "A subquery in MERGE outside USING")
+        return self.sql.column(expression)
+
+    def _known_column(self, table: str, field: JavaObject, may_be_absent: bool = False) -> str:
+        name, *nested = items_of(field.name())
+        _refuse_if(bool(nested), "Changing a nested field")
+        if not may_be_absent and name.lower() not in map(str.lower, self.warehouse.columns(table)):
+            raise ValueError(f"Table {table!r} has no column {name!r}.")
+        return name
+
     def _source(self) -> DataFrame:
         query = self.plan.query()
         return self.sql.rows(query if self.with_clause is None else self.with_clause.withNewChildInternal(query))
@@ -167,12 +214,15 @@ _COMMANDS: dict[str, Callable[[_Statement], DataFrame | int | None]] = {
     "InsertIntoStatement": _Statement.insert,
     "UpdateTable": _Statement.update,
     "DeleteFromTable": _Statement.delete,
+    "MergeIntoTable": _Statement.merge,
     "TruncateTable": _Statement.truncate,
     "CreateTable": _Statement.create,
     "CreateTableAsSelect": _Statement.create,
     "ReplaceTable": _Statement.create,
     "ReplaceTableAsSelect": _Statement.create,
     "AddColumns": _Statement.add_columns,
+    "RenameColumn": _Statement.rename_column,
+    "DropColumns": _Statement.drop_columns,
     "DropTable": _Statement.drop,
     "ShowTables": _Statement.show_tables,
     "DescribeRelation": _Statement.describe,
@@ -192,6 +242,21 @@ def _table_name(target: JavaObject) -> str:
     return parts[0]
 
 
+def _alias(target: JavaObject) -> str:
+    return target.alias() if target.nodeName() == "SubqueryAlias" else _table_name(target)
+
+
+def _name_and_alias(target: JavaObject) -> tuple[str, str]:
+    return _table_name(target.child() if target.nodeName() == "SubqueryAlias" else target), _alias(target)
+
+
+def _assigned_columns(assignments: list[JavaObject], alias: str) -> list[str]:
+    columns = [_column_name(assignment.key(), alias) for assignment in assignments]
+    if len(set(columns)) < len(columns):
+        raise ValueError("The statement sets one column twice.")
+    return columns
+
+
 def _column_name(key: JavaObject, alias: str) -> str:
     *qualifiers, name = (part.lower() for part in items_of(key.nameParts()))
     _refuse_if(qualifiers not in ([], [alias.lower()]), f"Setting the nested field {key.sql()}")

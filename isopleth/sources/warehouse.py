@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isopleth.functions import quoted
-from isopleth.scratch import broadcast_limit, new_folder, qualified
+from isopleth.scratch import broadcast_limit, materialized, new_folder, qualified
 from isopleth.session import run_together
 from isopleth.sources import files
 from isopleth.sources.bound_sql import BoundSql, Parameters
 from isopleth.sources.frames import LocalFrame, from_local
+from isopleth.sources.merging import CLAUSE, Merge
 from isopleth.sources.statements import MATCHES, run_statement
 from isopleth.sources.table_files import (
     ATTACHED,
@@ -145,8 +146,8 @@ class Warehouse:
     def query(self, sql: str, parameters: Parameters = None) -> DataFrame:
         """Run one SQL statement on the tables. ``?`` or ``:name`` markers are bound to ``parameters`` as values.
 
-        A query is returned unevaluated. INSERT, UPDATE, DELETE, TRUNCATE, CREATE [OR REPLACE] TABLE, ALTER TABLE ADD
-        COLUMNS and DROP TABLE are stored when the call returns, and give the number of ``rows_changed``. A statement
+        A query is returned unevaluated. INSERT, UPDATE, DELETE, MERGE, TRUNCATE, CREATE [OR REPLACE] TABLE, changes
+        of columns and DROP TABLE are stored when the call returns, and give the number of ``rows_changed``. A statement
         that fails changes nothing, and one of another kind raises ``UnsupportedStatementError``.
         """
         return run_statement(self, self._bound(sql, parameters))
@@ -274,6 +275,25 @@ class Warehouse:
             self._write(name, pointer, kept, **_rewritten(store, touched, change, assignments or ()))
         return sum(touched.values())
 
+    def merge_into(self, name: str, merge: Merge) -> int:
+        """Update, delete and insert rows by their matches in a source, in one edit, and return how many that were.
+
+        Only files with a changed row are rewritten. Unless the merge only inserts, a row with several matches
+        raises ``AmbiguousMergeError``.
+        """
+        pointer, store, listed = self._open(name)
+        _refuse_unknown(merge.assigned, pointer.schema.names)
+        with (
+            merge.stored() as merge,
+            merge.meetings(store.scan(listed)) as met,
+            materialized(merge.inserted(met, pointer.schema), "inserted") as inserted,
+        ):
+            touched, added = store.count_by_file(listed, met.where(f"{CLAUSE} IS NOT NULL")), inserted.count()
+            rows = [merge.changed(store.scan(list(touched)), pointer.schema), inserted]
+            if touched or added:
+                self._write(name, pointer, [file for file in listed if file not in touched], unordered=rows)
+        return sum(touched.values()) + added
+
     def compact(self, name: str) -> int:
         """Rewrite a table's attached, loose and small files as clustered ones, and return how many were replaced.
 

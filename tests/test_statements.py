@@ -35,6 +35,10 @@ SCRIPT = [
     ("CREATE TABLE IF NOT EXISTS old (n INT)", None),
     ("CREATE TABLE counts (n BIGINT, label VARCHAR(9))", None),
     ("insert into COUNTS select count(*), units from t group by units;", None),
+    ("ALTER TABLE old RENAME COLUMN db_path TO source_uri", None),
+    ("ALTER TABLE old DROP COLUMN units", None),
+    ("ALTER TABLE old DROP COLUMN IF EXISTS units", None),
+    ("ALTER TABLE old ADD COLUMN units INT", None),
     ("CREATE OR REPLACE TABLE t AS SELECT value FROM t", None),
     ("DELETE FROM old", None),
     ("TRUNCATE TABLE counts", None),
@@ -80,7 +84,9 @@ def test_a_negative_parameter_does_not_start_a_comment(unchanging):
 @pytest.mark.parametrize(
     ("statement", "named"),
     [
-        ("MERGE INTO t USING t u ON true WHEN MATCHED THEN DELETE", "MergeIntoTable"),
+        ("MERGE WITH SCHEMA EVOLUTION INTO t USING t u ON false WHEN MATCHED THEN DELETE", "SCHEMA EVOLUTION"),
+        ("MERGE INTO t USING t u ON u.value IN (SELECT value FROM t) WHEN MATCHED THEN DELETE", "subquery"),
+        ("ALTER TABLE t DROP COLUMNS (datadate, value, units, db_path)", "without columns"),
         ("ALTER TABLE t RENAME TO u", "RenameTable"),
         ("ALTER TABLE t ADD COLUMN n INT DEFAULT 1", "DEFAULT"),
         ("ALTER TABLE t ADD COLUMN n INT FIRST", "at the end"),
@@ -126,6 +132,10 @@ def test_other_statements_are_refused_by_name(unchanging, statement, named):
         "CREATE TABLE u AS SELECT 1 / value AS n FROM t",
         "REPLACE TABLE u AS SELECT 1 AS n",
         "ALTER TABLE t ADD COLUMNS (n INT, Value INT)",
+        "ALTER TABLE t RENAME COLUMN units TO Value",
+        "ALTER TABLE t DROP COLUMN colour",
+        "MERGE INTO t USING t u ON true WHEN MATCHED THEN DELETE",
+        "MERGE INTO t USING t u ON false WHEN NOT MATCHED THEN INSERT (colour) VALUES (1)",
         "DROP TABLE absent",
     ],
 )
