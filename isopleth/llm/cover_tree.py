@@ -8,6 +8,7 @@ Two trees are descended together (Curtin and others, 2013). A pair of nodes is d
 apart than the threshold and both covering radii, and is taken whole if they are closer than the threshold less both.
 """
 
+import heapq
 from collections import deque
 from collections.abc import Iterator
 from itertools import product
@@ -66,6 +67,18 @@ class CoverTree(NamedTuple):
             radius[node], first_child[node], children[node] = facts
         return cls(vectors[order], np.array(start), np.array(size), radius, first_child, children), order
 
+    def crown(self, most: int, tight: float) -> list[int]:
+        """At most ``most`` nodes that share out all vectors. The widest are opened first, down to radius ``tight``."""
+        waiting, closed = [(-self.radius[0], 0)], []
+        while waiting:
+            node = heapq.heappop(waiting)[1]
+            if self.radius[node] <= tight or len(waiting) + len(closed) + self.children[node] > most:
+                closed.append(node)
+                continue
+            for child in range(self.first_child[node], self.first_child[node] + self.children[node]):
+                heapq.heappush(waiting, (-self.radius[child], child))
+        return closed
+
 
 def directions(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length 1, in double precision."""

@@ -3,9 +3,9 @@
 1. A cover tree of a bounded sample puts its vectors, the landmarks, in an order in which near ones are neighbours.
    Every vector takes the place of its nearest landmark, and that order is cut into blocks of bounded size.
 2. Each block gets a cover tree of its own, stored in the shared checkpoint folder.
-3. A tile is a pair of trees that their roots' covering radii can't rule out. Tiles are spread over the tasks, which
-   descend both trees together (see ``cover_tree``). A tile reports how many links each node gained and a spanning
-   forest, so no pair becomes a row, and two blocks of copies take a single test.
+3. A tile is a pair of trees that the covering radii of their crowns, a few top nodes of each, can't rule out. Tiles are
+   spread over the tasks, which descend both trees together (see ``cover_tree``). A tile reports how many links each
+   node gained and a spanning forest, so no pair becomes a row, and two blocks of copies take a single test.
 4. The forests are joined into components, and each node's links are handed down to its vectors.
 
 The landmarks only decide how much is pruned. Every vector is indexed, and no link is missed.
@@ -38,14 +38,14 @@ from isopleth.sources import files
 VECTORS_PER_TREE = 2**13
 LANDMARKS = 2**10
 
-_ROWS_AT_ONCE, _TILES_PER_TASK = 1024, 256
+_ROWS_AT_ONCE, _TILES_PER_TASK, _CROWN_NODES = 1024, 256, 64
 # A vector's number is its tree's, followed by this many bits for its place in the tree.
 _PLACE_BITS = 32
 # More than the rounding of a distance that is worked out from a cosine in double precision.
 _SLACK = 1e-5
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-_ROOT = pa.struct({"tree": pa.int64(), "centre": pa.list_(pa.float64()), "radius": pa.float64()})
-_MEMBERS = pa.schema({"point": pa.int64(), "vec_id": pa.int64(), "root": _ROOT})
+_NODE = pa.struct({"tree": pa.int64(), "centre": pa.list_(pa.float64()), "radius": pa.float64()})
+_MEMBERS = pa.schema({"point": pa.int64(), "vec_id": pa.int64(), "crown": _NODE})
 _GAINS = "point bigint, size bigint, links bigint, reached bigint"
 
 
@@ -72,15 +72,28 @@ def cosine_components(
     placed = _with_landmarks(vectors_of(embeddings), landmarks)
     blocks, trees = _in_blocks(placed.where("landmark IS NOT NULL"), vectors_per_tree)
     planted = fan_out(blocks, "tree", at_least=trees // 4).groupBy("tree")
-    members = store(planted.applyInArrow(lambda block: _plant(folder, block), from_arrow_schema(_MEMBERS)), "members")
+    members = planted.applyInArrow(lambda block: _plant(folder, threshold, block), from_arrow_schema(_MEMBERS))
+    members = store(members, "members")
 
-    roots = store(members.where("root IS NOT NULL").select("root.*").hint("rebalance"), "roots")
-    tiles = fan_out(roots).mapInArrow(partial(_tiles, SideTable.of(roots), threshold), "left bigint, right bigint")
-    dealt = fan_out(tiles, at_least=min(trees**2 // (2 * _TILES_PER_TASK), 8 * trees)).sortWithinPartitions("left")
+    crowns = store(members.where("crown IS NOT NULL").select("crown.*").hint("rebalance"), "crowns")
+    in_reach = partial(_tiles, SideTable.of(crowns), threshold)
+    tiles = store(fan_out(crowns, "tree").mapInArrow(in_reach, "left bigint, right bigint").distinct(), "tiles")
+    dealt = fan_out(tiles, at_least=min(tiles.count() // _TILES_PER_TASK, 8 * trees)).sortWithinPartitions("left")
     gains = store(dealt.mapInArrow(partial(_traverse, folder, threshold), _GAINS), "gains")
 
     unusable = placed.where("landmark IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return _labelled(members.drop("root"), gains).union(unusable).selectExpr("*", "vec_id <=> component_id AS kept")
+    return _labelled(members.drop("crown"), gains).union(unusable).selectExpr("*", "vec_id <=> component_id AS kept")
+
+
+def drop_near_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """The rows, unchanged, that stay when each of the ``cosine_components`` keeps only its smallest id.
+
+    Rows go by their id: one with a null id always stays, and rows that share an id stay if any of them is kept.
+    """
+    by_id = cosine_components(embeddings, threshold).groupBy("vec_id").agg(F.max("kept").alias("kept"))
+    dropped = store(by_id.where("NOT kept").select("vec_id"), "dropped")
+    wrapped = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", "struct(*) AS row")
+    return join_lookup(wrapped, dropped, "vec_id", "anti").select("row.*")
 
 
 def _with_landmarks(vectors: DataFrame, landmarks: int) -> DataFrame:
@@ -115,22 +128,24 @@ def _in_blocks(placed: DataFrame, vectors_per_tree: int) -> tuple[DataFrame, int
     return placed.selectExpr(f"place div {ceil(total / trees)} AS tree", "row", "vec_id", "embedding"), trees
 
 
-def _plant(folder: str, block: pa.Table) -> pa.Table:
+def _plant(folder: str, threshold: float, block: pa.Table) -> pa.Table:
     """Build and store a block's tree. Its rows are sorted first, so that a retried task stores the very same one."""
     block, number = block.sort_by("row"), block["tree"][0].as_py()
     tree, order = CoverTree.of(as_matrix(block["embedding"])[0])
     content = io.BytesIO()
     np.savez(content, **tree._asdict())
     files.replace_file(f"{folder}/{number}.npz", [content.getbuffer()])
-    root = {"tree": number, "centre": directions(tree.vectors[:1])[0], "radius": tree.radius[0]}
-    points, roots = (number << _PLACE_BITS) + np.arange(len(order)), [root, *[None] * (len(order) - 1)]
-    return pa.table({"point": points, "vec_id": block["vec_id"].take(order), "root": roots}, _MEMBERS)
+    points, crown = (number << _PLACE_BITS) + np.arange(len(order)), [None] * len(order)
+    for node in tree.crown(_CROWN_NODES, tight=distance_at(threshold) / 2):
+        place = tree.start[node]
+        crown[place] = {"tree": number, "centre": directions(tree.vectors[[place]])[0], "radius": tree.radius[node]}
+    return pa.table({"point": points, "vec_id": block["vec_id"].take(order), "crown": crown}, _MEMBERS)
 
 
-def _tiles(all_roots: SideTable, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first step of the traversal, taken before any tree is fetched."""
+def _tiles(crowns: SideTable, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first steps of the traversal, taken before any tree is fetched."""
     for own in regrouped(batches, _ROWS_AT_ONCE):
-        for others in all_roots.blocks(_ROWS_AT_ONCE):
+        for others in crowns.blocks(_ROWS_AT_ONCE):
             here, there = as_matrix(own["centre"])[0], as_matrix(others["centre"])[0]
             apart = distance_at(widened(here, there.shape[1]) @ widened(there, here.shape[1]).T)
             gap = apart - own["radius"].to_numpy()[:, None] - others["radius"].to_numpy()

@@ -7,7 +7,7 @@ import pytest
 
 from isopleth.llm import cover_tree, queries
 from isopleth.llm.cover_tree import CoverTree, directions, linked_nodes
-from isopleth.llm.near_vectors import cosine_components
+from isopleth.llm.near_vectors import cosine_components, drop_near_vectors
 from tests.llm.corpus import embeddings, nothing_broadcast, tuples
 from tests.support import assert_rows, run_sql
 
@@ -95,6 +95,29 @@ def test_a_huge_group_of_copies_is_dealt_over_trees_and_never_expanded(spark, wr
     assert len(gains) == 10 * 10 and max(node.size for node in gains) < 3300
 
 
+@pytest.mark.parametrize(("most", "tight"), [(1, 0), (9, 0), (64, 0.2), (5000, 0)])
+def test_a_crown_holds_every_vector_once(most, tight):
+    tree, _ = CoverTree.of(clustered(1, 3000, 4))
+    nodes = tree.crown(most, tight)
+    places = [place for node in nodes for place in range(tree.start[node], tree.start[node] + tree.size[node])]
+    assert len(nodes) <= most and sorted(places) == list(range(3000))
+
+
+def test_trees_of_several_clusters_are_paired_only_if_they_share_one(spark, writes):
+    points = np.eye(21)[np.arange(630) % 21] + np.random.default_rng(1).normal(0, 0.02, (630, 21))
+    rows = [*enumerate(points.tolist())]
+    assert tuples(cosine_components(embeddings(spark, rows), vectors_per_tree=64)) == every_pair_compared(rows, 0.9)
+    (tiles,) = (spark.read.parquet(path).count() for path, _ in writes if "/tiles-" in path)
+    assert tiles <= 10 + 9
+
+
+def test_dropping_leaves_the_first_of_each_component_unchanged(spark):
+    table = embeddings(spark, vectors())
+    staying = {vec_id for vec_id, _, _, kept in every_pair_compared(vectors(), 0.9) if kept} | {None}
+    expected = [row for row in table.collect() if row.vec_id in staying]
+    assert sorted(map(repr, drop_near_vectors(table).collect())) == sorted(map(repr, expected))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, [0.0])]])
 def test_tables_without_a_usable_vector(spark, rows):
     assert tuples(cosine_components(embeddings(spark, rows))) == {(n, 0, n, True): 1 for n, _ in rows}
