@@ -45,6 +45,19 @@ def test_a_time_is_the_same_whatever_offset_it_is_written_with(spark, moments):
     assert values(column_of(spark, texts, "string").select(times.parse_time("item"))) == [at for at, _ in moments]
 
 
+def test_only_real_times_in_the_known_spellings_are_read(spark):
+    read = {
+        " 2026-03-01\t": datetime(2026, 3, 1),
+        "03/01/2026 04:30": datetime(2026, 3, 1, 4, 30),
+        "2026-03-01 04:30-23:59": datetime(2026, 3, 2, 4, 29),
+        "1582-10-10T00:00:01.12345Z": datetime(1582, 10, 10, 0, 0, 1, 123450),
+    }
+    unreal = ["2026-02-30", "0000-01-01", "01/01/0000 00:00", "2026-03-01T24:00", "2026-03-01T00:00:60"]
+    misspelt = [None, "", "2026-03-01Z", "2026-03-01+01:00", "2026-3-1", "2026-03-01T00", "03/01/2026 04:30Z"]
+    found = column_of(spark, [*read, *unreal, *misspelt], "string").select(times.parse_time("item"))
+    assert values(found) == [*read.values(), *[None] * len(unreal + misspelt)]
+
+
 def test_the_freezing_point_and_a_degree_in_every_unit(spark):
     freezing, degree = {"°F": 32.0, "°C": 0.0, "K": 273.15}, {"°F": 1.8, "°C": 1.0, "K": 1.0}
     cases = [(known, *pair) for known in (freezing, degree) for pair in product(known, repeat=2)]
