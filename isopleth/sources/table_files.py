@@ -8,7 +8,7 @@ size does not depend on the table's, and the files' key ranges tell which ones w
 the order that its rows had, so that no edit shuffles the rows that it does not change.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -32,6 +32,8 @@ FILE = "_file"
 
 _KEY_COLUMNS = ("db_path", "source_uri", "run_date")
 _WRITE = "_write"
+# Tasks are sent at most this many limits of files, each cut to this many bytes.
+_MOST_LIMITS, _LIMIT_BYTES = 2**16, 256
 _NO_KEYS = {"low": b"\xff", "high": b""}
 _MANIFEST = pa.schema(dict(path=pa.string(), kind=pa.string(), peers=pa.int64(), low=pa.binary(), high=pa.binary()))
 
@@ -73,6 +75,23 @@ def overlapping(listed: Iterable[DataFile], spans: Sequence[tuple[bytes, bytes]]
     return [file for file in listed if spans and (file.low is None or overlaps(file))]
 
 
+def key_spans(listed: Iterable[DataFile], keys: DataFrame) -> list[tuple[bytes, bytes]]:
+    """Sum up any number of ``cluster_key`` values as sorted spans, one for each stretch between two files' limits.
+
+    A span thus overlaps no file whose range lacks all its keys. With very many files only some of their limits are
+    used, which makes spans longer but misses no file.
+    """
+    ranges = ((file.low, file.high + b"\0") for file in listed if file.low is not None)
+    limits = sorted({limit[:_LIMIT_BYTES] for both in ranges for limit in both})
+    limits = limits[:: len(limits) // _MOST_LIMITS + 1]
+
+    def stretches(batch: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(limits, key) for key in batch.to_pylist()], pa.int32())
+
+    placed = keys.toDF("key").dropna().groupBy(F.arrow_udf(stretches, "int")("key"))
+    return sorted((bytes(low), bytes(high)) for _, low, high in placed.agg(F.min("key"), F.max("key")).collect())
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Reads and writes the files of the table in ``folder``. ``attached`` is the Parquet that it started from."""

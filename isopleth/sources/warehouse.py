@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isopleth.functions import quoted
+from isopleth.joins import join_lookup
 from isopleth.scratch import broadcast_limit, materialized, new_folder, qualified
 from isopleth.session import run_together
 from isopleth.sources import files
@@ -36,13 +37,14 @@ from isopleth.sources.table_files import (
     DataFile,
     TableFiles,
     cluster_key,
+    key_spans,
     overlapping,
 )
 from isopleth.sources.tables import schema_text
 
 # Some 120 MB of forecasts.
 ROWS_PER_FILE = 2**24
-# Up to this many keys are each looked up in the files' ranges, and broadcast. More are one range, and are shuffled.
+# Up to this many keys are each looked up in the files' ranges, and broadcast. More are summed up, and shuffled.
 FEW_KEYS = 50_000
 # Measuring key ranges takes a job, so this many of a table's own files, whose size is bounded, may do without.
 _MOST_UNMEASURED = 2
@@ -143,6 +145,15 @@ class Warehouse:
         _, store, listed = self._open(name)
         return store.visible(store.scan(listed))
 
+    def rows_with(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of the stored ``keys``, such as those of some objects by their ``db_path``.
+
+        If ``keys`` has the table's key column, only files whose range holds one of them are opened.
+        """
+        _, store, listed = self._open(name)
+        rows = store.visible(store.scan(_files_with_keys(store, listed, keys)[0]))
+        return store.visible(join_lookup(rows, keys, keys.columns, "left_semi"))
+
     def query(self, sql: str, parameters: Parameters = None) -> DataFrame:
         """Run one SQL statement on the tables. ``?`` or ``:name`` markers are bound to ``parameters`` as values.
 
@@ -401,9 +412,10 @@ def _files_with_keys(store: TableFiles, listed: list[DataFile], keys: DataFrame)
     key = cluster_key(store.key_column) if is_keyed else F.lit(b"")
     first = keys.select(key, "*").limit(FEW_KEYS + 1).toArrow()
     are_many = first.num_rows > FEW_KEYS
-    if is_keyed:
-        spans = keys.agg(F.min(key), F.max(key)).collect() if are_many else [(k, k) for k in first[0].to_pylist()]
-        listed = overlapping(listed, sorted({tuple(span) for span in spans if span[0] is not None}))
+    if is_keyed and are_many:
+        listed = overlapping(listed, key_spans(listed, keys.select(key)))
+    elif is_keyed:
+        listed = overlapping(listed, sorted({(each, each) for each in first[0].drop_null().to_pylist()}))
     return listed, are_many or first.nbytes > broadcast_limit(store.spark)
 
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isopleth.scratch import materialize
+from isopleth.sources import table_files
 from isopleth.sources import warehouse as module
-from isopleth.sources.table_files import DataFile, overlapping
+from isopleth.sources.table_files import DataFile, key_spans, overlapping
 from isopleth.sources.warehouse import Warehouse
 from tests.support import assert_rows, local, records, values
 
@@ -89,6 +91,27 @@ def test_many_keys_take_a_shuffle_and_give_the_same_rows(spark, tables, monkeypa
     assert len(before - tables.live_files("t")) == 3
 
 
+@pytest.mark.parametrize("few_keys", [2, 100])
+def test_keys_that_lie_far_apart_open_only_their_own_files(spark, tables, monkeypatch, few_keys):
+    wanted = [path(0, 0), path(1, 4), path(2, 6), path(2, 7)]
+    monkeypatch.setattr(module, "FEW_KEYS", few_keys)
+    found = tables.rows_with("t", materialize(keys(spark, *wanted, wanted[0], path(9, 0), None), "keys"))
+    assert_rows(found, records(forecasts(spark).where(F.col("db_path").isin(wanted))))
+    assert sum("/datadate=" in uri for uri in found.inputFiles()) == 3
+    assert tables.rows_with("t", materialize(keys(spark), "keys")).isEmpty()
+
+
+@pytest.mark.parametrize(("most", "length"), [(1000, 256), (5, 256), (1000, 1)])
+def test_spans_miss_no_file_and_are_exact_unless_limits_are_left_out(spark, monkeypatch, most, length):
+    monkeypatch.setattr(table_files, "_MOST_LIMITS", most)
+    monkeypatch.setattr(table_files, "_LIMIT_BYTES", length)
+    listed = [DataFile(str(n), "loose", low=b"%03d" % n, high=b"%03d" % (n + n % 20)) for n in range(0, 900, 7)]
+    sought = sorted(b"%03d" % (n * n % 997) for n in range(60))
+    spans = key_spans(listed, spark.createDataFrame([(key,) for key in (*sought, None)], "key binary"))
+    found, needed = (set(overlapping(listed, some)) for some in (spans, [(key, key) for key in sought]))
+    assert len(spans) <= most + 1 and found >= needed and (found == needed) == ((most, length) == (1000, 256))
+
+
 def test_attached_files_are_searched_once_and_then_skipped_by_their_range(spark, tables, tmp_path):
     forecasts(spark).coalesce(1).write.partitionBy("datadate").parquet(str(tmp_path / "source"))
     tables.attach("copy", tmp_path / "source")
