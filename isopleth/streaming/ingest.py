@@ -1,5 +1,6 @@
 """Load forecast objects as they arrive, from a log of uploads or by watching the lake itself."""
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from isopleth.jobs.migrations import migrate, prepare_tables
 from isopleth.operators.decode import inspect_files
 from isopleth.operators.lake_state import WRITE_ORDER, new_or_changed, per_region
 from isopleth.regions import STORED_REGIONS, Names, loadable
-from isopleth.scratch import materialized, scratch_folder
+from isopleth.scratch import materialized, qualified, scratch_folder
 from isopleth.session import fan_out, run_together
+from isopleth.sources.files import read_text, replace_file
 from isopleth.sources.lake import Lake, spooled
 from isopleth.sources.warehouse import Warehouse
 from isopleth.streaming.runner import start_batches, start_upserts
@@ -56,14 +58,24 @@ def watch_lake(
 
     The folder is polled at the interval ``every``, or else once. After a restart only what has changed since the
     last finished poll is opened. Deletions and broken uploads never remove rows; the latter are quarantined.
-    Progress holds for these regions and this table, so take a new ``checkpoint_dir`` if either changes.
+
+    Having seen a file counts only for the regions and the ledger that the last poll left. If a region is added, the
+    table is dropped or another job edits the ledger, the next poll compares every file with the ledger once.
     """
     dataset, regions = known_dataset(warehouse, dataset), loadable(regions)
     prepare_tables(warehouse, dataset)
+    saved_target = f"{qualified(warehouse.spark, checkpoint_dir)}/target.json"
+
+    def target() -> str:
+        return json.dumps({"regions": sorted(regions), "ledger": warehouse.version(dataset.ledger)})
 
     def load(arrived: DataFrame) -> None:
-        if not arrived.isEmpty():
+        prepare_tables(warehouse, dataset)
+        if read_text(saved_target) not in ("", target()):
+            load_files(warehouse, dataset, lake.dataset_files(dataset), regions)
+        elif not arrived.isEmpty():
             load_files(warehouse, dataset, fan_out(arrived), regions)
+        replace_file(saved_target, [target().encode()])
 
     return start_upserts(lake.arrivals(dataset), load, checkpoint_dir, every)
 

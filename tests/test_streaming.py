@@ -120,6 +120,24 @@ def test_an_overwritten_file_is_reloaded_after_a_restart_and_no_other_opened(lak
     assert (warehouse.read(HOURLY.ledger).count(), warehouse.read(HOURLY.quarantine).count()) == (3, 1)
 
 
+def test_a_watch_catches_up_on_a_new_region_a_dropped_table_and_a_withdrawn_checksum(lake, warehouse, tmp_path):
+    def stored_after_poll(*regions: str) -> list[float]:
+        watch_lake(lake, warehouse, tmp_path / "progress", regions=regions).awaitTermination()
+        return sorted(values(warehouse.read(HOURLY.table).select("value")))
+
+    european = message([[0]], base=2, latitude=50, longitude=10)
+    put(lake, {hourly_key(20260301): message([[0]], base=1), hourly_key(20260302): european})
+    backdate(lake)
+    assert (stored_after_poll("us48"), stored_after_poll("us48", "europe")) == ([1], [1, 2])
+    warehouse.drop_tables([HOURLY.table])
+    assert stored_after_poll("us48", "europe") == [1, 2]
+    for name in (HOURLY.ledger, HOURLY.table):
+        assert warehouse.delete_where(name, "db_path LIKE '%=europe/date=20260302/%'") == 1
+    assert stored_after_poll("us48", "europe") == [1, 2]
+    lake.dataset_files = lambda *_: pytest.fail("A poll with nothing to catch up on compared all files.")
+    assert stored_after_poll("europe", "us48") == [1, 2]
+
+
 def test_a_running_watch_loads_an_overwrite(lake, warehouse, tmp_path):
     running = watch_lake(lake, warehouse, tmp_path / "progress", regions="us48", every="500 milliseconds")
     try:
