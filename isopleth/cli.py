@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from isopleth.datasets import DATASETS, FORECAST_COLUMNS, Dataset
-from isopleth.jobs import boundaries, forecast_map, landing, load, maps
+from isopleth.jobs import boundaries, forecast_map, landing, load, maps, retention
 from isopleth.operators.cells import normalize, store_cells
 from isopleth.operators.selection import select_forecast
 from isopleth.operators.validation import validate
@@ -70,6 +70,8 @@ _ARGUMENTS = {
     "--bucket": {"help": "just this bucket"},
     "--key": {"help": "just this object"},
     "--verify": {"action": "store_true", "help": "hash every file, even if its size and time are unchanged"},
+    "--before": {"required": True, "type": int, "help": "only cycles before this date, as YYYYMMDD"},
+    "--keep": {"default": 1, "type": int, "help": "how many cycles stay for each valid time (default: %(default)s)"},
     "--date": {"help": "the forecast date as YYYYMMDD (default: from the time of the run)"},
     "--region": {"action": "append", "default": [], "help": "a region name; repeat for several"},
     "--metric": {"default": "value", "help": "the measured column (default: %(default)s)"},
@@ -148,6 +150,28 @@ def _load(spark: SparkSession, args: Namespace) -> str:
     return f"objects loaded: {loaded}"
 
 
+@_command("preview", "dataset", "--lake", "--warehouse", "--region", "--bucket", "--output")
+def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how a load would change the objects that are already stored, without loading."""
+    stores, regions = (Lake(spark, args.lake), _warehouse(spark, args)), args.region or STORED_REGIONS
+    return load.preview_reload(*stores, args.dataset, regions, args.bucket)
+
+
+@_command("unload", "dataset", "--lake", "--warehouse", "--region", "--bucket")
+def _unload(spark: SparkSession, args: Namespace) -> None:
+    """Drop the rows and checksums of a dataset's objects that have a delete marker in the lake."""
+    warehouse = _warehouse(spark, args)
+    dataset = load.known_dataset(warehouse, args.dataset)
+    deleted = Lake(spark, args.lake).objects(dataset.prefix, bucket=args.bucket, deleted=True)
+    retention.unload_objects(warehouse, dataset, deleted, args.region or STORED_REGIONS)
+
+
+@_command("expire", "table", "--warehouse", "--before", "--keep")
+def _expire(spark: SparkSession, args: Namespace) -> str:
+    """Delete old forecasts for the valid times that newer cycles cover."""
+    return f"rows deleted: {retention.expire_cycles(_warehouse(spark, args), args.table, args.before, args.keep)}"
+
+
 @_command("watch", "dataset", "--lake", "--warehouse", "--checkpoint-dir", "--region", "--every")
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Follow the lake folder, loading a dataset's new and overwritten files."""

@@ -24,6 +24,8 @@ from isopleth.functions.objects import key_problem, lead_month, source_uri
 from isopleth.jobs.migrations import current_ledger, ledger_key, pending_updates, prepare_tables, rekey_ledger
 from isopleth.operators.decode import decode_files, inspect_files
 from isopleth.operators.lake_state import OBJECT_KEY, new_or_changed, per_region
+from isopleth.operators.revisions import compare_versions
+from isopleth.operators.selection import CYCLE, MEMBER, VALID
 from isopleth.scratch import materialize, materialized
 from isopleth.session import fan_out, run_together
 from isopleth.sources.exports import write_export
@@ -94,7 +96,7 @@ def load_files(
     on_rows_written: Progress = None,
 ) -> int:
     """``load_dataset`` for listed files and prepared tables. ``files`` is evaluated once."""
-    memory = Warehouse(warehouse.spark, f"{warehouse.location}/.checksums")
+    memory = _checksum_memory(warehouse)
     memory.ensure_table(dataset.name, CHECKSUM_COLUMNS)
     ledger, updates = current_ledger(warehouse, dataset), pending_updates(warehouse, dataset)
     with (
@@ -126,6 +128,32 @@ def refused_files(lake: Lake, dataset: str | Dataset, bucket: str | None = None)
     return refused.selectExpr("dataset", *OBJECT_KEY, "size_bytes", "problem AS reason")
 
 
+def preview_reload(
+    lake: Lake, warehouse: Warehouse, dataset: str | Dataset, regions: region_names.Names, bucket: str | None = None
+) -> DataFrame:
+    """A dry run of a load's replacements: ``compare_versions`` for every object whose stored rows it would overwrite.
+
+    It shows what a corrected upload changes, and which edits by hand it would undo. A cell is a cycle, valid time,
+    member and grid point, as far as the dataset keeps these. Nothing is changed, objects without stored rows are not
+    decoded, and table files that can't hold the objects are not opened. A table of an older layout is refused.
+    """
+    dataset, regions = known_dataset(warehouse, dataset), region_names.loadable(regions)
+    lacking = {name.lower() for name in dataset.layout} - {name.lower() for name in warehouse.columns(dataset.table)}
+    if lacking or ledger_key(warehouse, dataset) != "db_path":
+        raise ValueError(f"Table {dataset.table!r} has an older layout. Migrate it before previewing a reload.")
+    memory = _checksum_memory(warehouse)
+    hashed = _with_checksums(memory, dataset, lake.dataset_files(dataset, bucket), not memory.exists(dataset.name))
+    changed = materialize(new_or_changed(per_region(hashed, regions), warehouse.read(dataset.ledger)), "changed")
+    stored_paths = warehouse.rows_with(dataset.table, changed.select("db_path")).select("db_path").distinct()
+    inspected = _inspected(changed.join(stored_paths, "db_path", "left_semi"), dataset)
+    reloads = materialize(inspected.where("problem IS NULL"), "reloads")
+
+    names = dataset.stored_names
+    cell = [names[name] for name in (*CYCLE, *VALID, MEMBER, "latitude", "longitude") if name in names]
+    stored = warehouse.rows_with(dataset.table, reloads.select("db_path"))
+    return compare_versions(stored, dataset_rows(reloads, dataset), cell, names.get("value"))
+
+
 def commit_loads(
     warehouse: Warehouse,
     dataset: Dataset,
@@ -210,6 +238,10 @@ def append_rows(warehouse: Warehouse, dataset: str | Dataset, rows: DataFrame |
     warehouse.append(dataset.table, from_local(rows, warehouse.spark).withColumn("region", F.lit(region)))
 
 
+def _checksum_memory(warehouse: Warehouse) -> Warehouse:
+    return Warehouse(warehouse.spark, f"{warehouse.location}/.checksums")
+
+
 def _with_checksums(memory: Warehouse, dataset: Dataset, files: DataFrame, verify: bool) -> DataFrame:
     """Add ``checksum``, and ``is_hashed`` if the file had to be read for it. A stamp holds for one folder only."""
     files = files.withColumns({"source_uri": source_uri(), "stamp": F.expr("stamp || '@' || xxhash64(file_uri)")})

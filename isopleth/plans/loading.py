@@ -13,8 +13,17 @@ from isopleth.functions.readings import finite_or_null
 from isopleth.functions.times import forecast_time
 from isopleth.functions.units import CELSIUS, KELVIN, convert
 from isopleth.jobs.landing import publish_writes
-from isopleth.jobs.load import append_rows, changed_files, decode_objects, load_dataset, refused_files, register_dataset
-from isopleth.operators.lake_state import OBJECT_KEY, WRITE_ORDER, current_objects, reconcile
+from isopleth.jobs.load import (
+    append_rows,
+    changed_files,
+    decode_objects,
+    load_dataset,
+    preview_reload,
+    refused_files,
+    register_dataset,
+)
+from isopleth.jobs.retention import unload_objects
+from isopleth.operators.lake_state import OBJECT_KEY, WRITE_ORDER, current_objects, deciding_writes, reconcile
 from isopleth.operators.selection import CYCLE, MEMBER, VALID, best_rows
 from isopleth.plans.inputs import published_lake, warehouse_with
 from isopleth.regions import STORED_REGIONS
@@ -60,6 +69,19 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(files, read_table(spark, data_dir, HOURLY.ledger), read_table(spark, data_dir, HOURLY.table))
 
 
+def reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an hourly load would overwrite: for each object and region, the cells that it adds, removes and changes."""
+    warehouse = warehouse_with(spark, data_dir, HOURLY.table, HOURLY.ledger)
+    return preview_reload(published_lake(spark, data_dir), warehouse, HOURLY, STORED_REGIONS)
+
+
+def deleted_object_unload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table after the objects that the lake's log ends by deleting have lost their rows and checksums."""
+    warehouse = warehouse_with(spark, data_dir, HOURLY.table, HOURLY.ledger)
+    unload_objects(warehouse, HOURLY, deciding_writes(read_table(spark, data_dir, "lake_writes")).where("deleted"))
+    return warehouse.read(HOURLY.table)
+
+
 def hourly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after its new and changed files have been loaded for both regions."""
     warehouse = warehouse_with(spark, data_dir, HOURLY.table, HOURLY.ledger)

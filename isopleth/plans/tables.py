@@ -11,6 +11,7 @@ from isopleth.datasets import FORECAST_COLUMNS, HOURLY, SEASONAL
 from isopleth.functions import quoted
 from isopleth.functions.readings import finite_or_null
 from isopleth.jobs.migrations import backfill_lead_months, migrate_lineage
+from isopleth.jobs.retention import expire_cycles
 from isopleth.operators.selection import CYCLE, MEMBER
 from isopleth.plans.inputs import warehouse_with
 from isopleth.session import run_together
@@ -97,6 +98,13 @@ def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(HOURLY.table)
 
 
+def cycle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table without what cycles from before 15 March 2026 say about times that a newer cycle forecasts."""
+    warehouse = warehouse_with(spark, data_dir, HOURLY.table)
+    expire_cycles(warehouse, HOURLY.table, before=20260315)
+    return warehouse.read(HOURLY.table)
+
+
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after two stray spellings of the US label have been given the standard region and unit."""
     warehouse = warehouse_with(spark, data_dir, HOURLY.table)

@@ -53,6 +53,30 @@ def test_registered_dataset_load(answer, data_dir):
     assert_rows(answer, expected)
 
 
+def test_reload_preview(answer, data_dir):
+    ledger = hourly_ledger(data_dir)
+    fresh, recorded = lake.load(lake.objects(data_dir), [], ledger, lake.HOURLY, BOTH)
+    cell = ("datadate", "datatime", "validitydate", "validitytime", "perturbationnumber", "latitude", "longitude")
+    versions, expected = defaultdict(lambda: ({}, {})), []
+    for version, rows in enumerate((table(data_dir, "hourly_forecasts"), fresh)):
+        for row in rows:
+            versions[row["db_path"]][version].setdefault(tuple(map(row.get, cell)), []).append(row["value"])
+
+    def extremes(values: list) -> list[float]:
+        finite = [value for value in values if value is not None and math.isfinite(value)]
+        return finite and [min(finite), max(finite)]
+
+    for path, (old, new) in versions.items():
+        if old and recorded.get(path) != ledger.get(path):
+            shared = [(extremes(old[key]), extremes(new[key])) for key in old.keys() & new.keys()]
+            sizes = [sum(map(len, cells.values())) for cells in (old, new)]
+            counts = len(new) - len(shared), len(old) - len(shared), sum(a != b for a, b in shared)
+            largest = max((abs(a - b) for pair in shared for a, b in zip(*pair)), default=None)
+            expected.append((path, *sizes, *counts, largest))
+    assert expected
+    assert_rows(answer, expected)
+
+
 def test_hourly_incremental_load(answer, data_dir):
     stored = table(data_dir, "hourly_forecasts")
     rows, _ = lake.load(lake.objects(data_dir), stored, hourly_ledger(data_dir), lake.HOURLY, BOTH)
