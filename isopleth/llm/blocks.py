@@ -1,7 +1,13 @@
-"""Searching a large table for many queries: the queries come to every task in blocks, and the best hits are merged."""
+"""Searching a large table for many queries: the queries come to every task in blocks, and the best hits are merged.
 
-from collections.abc import Iterable, Iterator, Sequence
+A large table is searched in waves, each sixteen times the size of all before it. A wave starts from the last score
+that the earlier ones kept, so it prunes more and reports a few hits for each query instead of a few for each index.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from math import isqrt
 from typing import Self
 
@@ -10,10 +16,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isopleth.llm.exchange import store
 from isopleth.session import task_count
 from isopleth.sources import files
 
+# The ``last_id`` of a query that takes every row with its lowest score.
+ANY_ID = 2**63 - 1
+
 _READ_BUFFER_BYTES = 2**20
+_WAVE_GROWTH, _DRAWS = 16, 2**40
+_HITS = "query bigint, found_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
@@ -53,6 +65,38 @@ def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def draw_by(value: Column | str) -> Column:
+    """A number that is spread evenly over the values, and decides a row's wave."""
+    return F.pmod(F.xxhash64(value), F.lit(_DRAWS))
+
+
+def in_waves(rows: DataFrame, draw: Column, size: int, first_wave: int) -> list[DataFrame]:
+    """Divide a table of some ``size`` by its rows' ``draw``, starting with a part of about ``first_wave``."""
+    edges = [0]
+    while 2 * first_wave < size:
+        edges.append(first_wave * _DRAWS // size)
+        first_wave *= _WAVE_GROWTH + 1
+    return [rows.where(draw.between(start, stop - 1)) for start, stop in pairwise([*edges, _DRAWS])]
+
+
+def search_waves(waves: Sequence[DataFrame], queries: DataFrame, search: Callable, count: int) -> DataFrame:
+    """Each stored query with the ``found_id``, ``score`` and ``rank`` of each of its first ``count`` hits.
+
+    ``search(side_table, batches)`` runs in the tasks of a wave, and yields batches of ``query``, ``found_id`` and
+    ``score``. It need not report a score below a query's ``low``, nor that score for an id above its ``last_id``.
+    Higher scores come first, and ties go to the smaller id, a null one last.
+    """
+    best, asked = None, queries
+    for wave in waves:
+        if best is not None:
+            best = store(best, "best-so-far")
+            asked = store(_with_floors(queries, best.where(F.col("rank") == count)), "queries")
+        hits = wave.mapInArrow(partial(search, SideTable.of(asked)), _HITS)
+        hits = hits if best is None else hits.union(best.drop("rank"))
+        best = best_of_each(hits, ["query"], [F.desc("score"), F.asc_nulls_last("found_id")], count)
+    return queries.join(best, "query")
+
+
 def best_of_each(hits: DataFrame, query: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` hits of each query, with their ``rank`` from 1.
 
@@ -65,3 +109,8 @@ def best_of_each(hits: DataFrame, query: Sequence[str], order: Sequence[Column |
 
     in_lanes = hits.withColumn("lane", F.spark_partition_id() % isqrt(task_count(hits.sparkSession)))
     return first(first(in_lanes, *query, "lane"), *query).drop("lane")
+
+
+def _with_floors(queries: DataFrame, last_hits: DataFrame) -> DataFrame:
+    raised = {"low": F.coalesce("score", "low"), "last_id": F.coalesce("found_id", "last_id")}
+    return queries.join(last_hits, "query", "left").withColumns(raised).select(*queries.columns)

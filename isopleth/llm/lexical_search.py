@@ -3,7 +3,8 @@
 Documents are indexed in shards of bounded size where they lie, so no text is shuffled. Within a shard every term has
 a bitmap of its documents. Transposing the bitmaps of a query's terms gives each document a presence mask, and all
 documents with one mask share a ceiling: the sum of the greatest scores that those terms reach in the shard. Masks are
-evaluated from the highest ceiling down, until the next ceiling is below the last score that is kept.
+evaluated from the highest ceiling down, until the next ceiling is below the last score that is kept. A large corpus is
+searched in waves (see ``blocks``), so most shards start from such a score and evaluate few masks or none.
 
 Scores are integers, so they do not depend on the order of sums or on the partitioning. With N documents that have a
 term, L terms in all of them, n in one, and df documents that hold a given term tf times each:
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 from isopleth.joins import join_lookup
 from isopleth.llm.arrays import list_column, offsets_of, owners_of, portions, ranges, runs, slices
-from isopleth.llm.blocks import SideTable, best_of_each
+from isopleth.llm.blocks import ANY_ID, SideTable, draw_by, in_waves, search_waves
 from isopleth.llm.documents import TEXT, texts_of, use_small_batches
 from isopleth.llm.exchange import store
 from isopleth.llm.words import term_hashes
 
 DOCUMENTS_PER_SHARD = 2**14
+FIRST_WAVE_DOCUMENTS = 2**16
 
 _SLICE_BYTES, _POSTINGS_PER_SHARD = 2 * 2**20, 2**21
 _QUERIES_PER_BLOCK, _TERMS_AT_ONCE = 1024, 8192
@@ -40,7 +42,7 @@ _SHARDS = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>, holders array<int>, docs array<int>, "
     "counts array<int>"
 )
-_HITS = "query bigint, item_id bigint, doc_id bigint, score bigint"
+_BITS_OF_BYTE = np.arange(256) >> np.arange(8)[:, None] & 1
 
 
 @dataclass(frozen=True)
@@ -65,12 +67,13 @@ def search_documents(
     k1: float = 1.2,
     b: float = 0.75,
     documents_per_shard: int = DOCUMENTS_PER_SHARD,
+    first_wave_documents: int = FIRST_WAVE_DOCUMENTS,
 ) -> DataFrame:
     """Rank all documents for the ``text`` of each row of ``items``, and keep the first ``count`` that score above 0.
 
     Returns ``item_id``, ``rank`` (from 1), ``doc_id`` and ``score``. ``k1`` is a multiple of 0.1 and ``b`` one of 0.01.
     A term is a run of ASCII letters, digits and non-ASCII characters, with A-Z as a-z; terms are told apart by 64-bit
-    hashes. Texts and queries of any length count whole, and ``documents_per_shard`` never changes the result.
+    hashes. Texts and queries of any length count whole, and the last two parameters never change the result.
 
     Equal scores go by ascending ``doc_id``, a null one last. A null text has no terms: such a document is not
     counted, and such an item gets no rows. Rows with a null or repeated id are documents and queries like any other.
@@ -79,6 +82,8 @@ def search_documents(
     tenths, hundredths = round(10 * k1), round(100 * b)
     if count < 1 or k1 < 0 or not 0 <= b <= 1 or not np.allclose([tenths / 10, hundredths / 100], [k1, b]):
         raise ValueError("The count is positive, k1 a multiple of 0.1 from 0 on, and b a multiple of 0.01 up to 1.")
+    if min(documents_per_shard, first_wave_documents) < 1:
+        raise ValueError("Shards and waves must have room for a document.")
     use_small_batches(items.sparkSession)
     texts = items.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text")
     listed = texts.mapInArrow(_distinct_terms, "item_id bigint, terms array<bigint>")
@@ -86,18 +91,20 @@ def search_documents(
     asked = asked.selectExpr("query", "item_id", "explode(terms) AS term")
 
     index = partial(_index_shards, _term_filter(asked), documents_per_shard)
-    shards = store(texts_of(docs).mapInArrow(index, _SHARDS), "index")
+    # All shards in a file have one draw, so a wave skips the files of the others by their statistics.
+    drawn = texts_of(docs).mapInArrow(index, _SHARDS).withColumn("draw", draw_by(F.spark_partition_id()))
+    shards = store(drawn, "index")
     totals = shards.selectExpr("explode(lengths) AS n").selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     scoring = Scoring(tenths, hundredths, *totals)
     weight = f"floor(1000 * ln({2 * scoring.documents + 2}d / (2 * sum(holders) + 1))) AS weight"
     weights = shards.selectExpr("inline(arrays_zip(terms, holders)) AS (term, holders)").groupBy("term")
     weighted = join_lookup(asked, store(weights.agg(F.expr(weight)).where("weight > 0"), "weights"), "term")
     queries = weighted.groupBy("query", "item_id").agg(F.expr("collect_list(struct(term, weight)) AS terms"))
+    queries = store(queries.selectExpr("*", "1L AS low", f"{ANY_ID}L AS last_id"), "queries")
 
-    search = partial(_search_shards, SideTable.of(store(queries, "queries")), scoring, count)
-    order = [F.desc("score"), F.asc_nulls_last("doc_id")]
-    best = best_of_each(shards.mapInArrow(search, _HITS), ["query"], order, count)
-    return best.select("item_id", "rank", "doc_id", "score")
+    waves = in_waves(shards, F.col("draw"), scoring.documents, first_wave_documents)
+    best = search_waves([wave.drop("draw") for wave in waves], queries, partial(_search_shards, scoring, count), count)
+    return best.selectExpr("item_id", "rank", "found_id AS doc_id", "score")
 
 
 class TermBitmaps:
@@ -112,13 +119,13 @@ class TermBitmaps:
         self.bits_before = offsets_of(np.bitwise_count(self.bits).ravel())[:-1].reshape(self.bits.shape)
         self.impacts, self.ceilings = np.append(impacts, 0), np.maximum.reduceat(impacts, offsets[:-1])
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` documents that score highest for weighted terms, ties by number, and their scores."""
-        docs, groups, ceilings = self.mask_groups(terms, weights)
+    def best(self, terms: np.ndarray, weights: np.ndarray, count: int, low: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` documents that score highest, and at least ``low``, ties by number, and their scores."""
+        docs, groups, ceilings = self.mask_groups(terms, weights, low)
         found, scores, done, step = np.empty(0, np.int64), np.empty(0, np.int64), 0, count
         while True:
             # A mask whose ceiling equals the last score may still hold a document that wins the tie.
-            needed = scores[-1] if len(scores) == count else 1
+            needed = scores[-1] if len(scores) == count else low
             stop = done + np.count_nonzero(ceilings[done : done + step] >= needed)
             if stop == done:
                 return found, scores
@@ -128,22 +135,31 @@ class TermBitmaps:
             kept = kept[np.lexsort((found[kept], -scores[kept]))[:count]]
             found, scores, done, step = found[kept], scores[kept], stop, 3 * step
 
-    def mask_groups(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The documents with any of the terms, mask by mask; each mask's offset; and their ceilings, which descend.
+    def mask_groups(self, terms: np.ndarray, weights: np.ndarray, low: int = 1) -> tuple[np.ndarray, ...]:
+        """The documents whose mask has a ceiling of ``low`` or more, mask by mask; each mask's offset; and their
+        ceilings, which descend.
 
-        A long query is taken 64 terms at a time, each part dividing the groups of the parts before.
+        Terms that together stay below ``low`` bring in no document of their own. A long query is taken 64 terms at a
+        time, each part dividing the groups of the parts before.
         """
-        docs = np.flatnonzero(_unpacked(np.bitwise_or.reduce(self.bits[terms])))
-        group, ceiling = np.zeros(len(docs), np.int64), np.zeros(1, np.int64)
+        most = weights * self.ceilings[terms]
+        falling = np.argsort(-most)
+        terms, most = terms[falling], most[falling]
+        leading = most[::-1].cumsum()[::-1] >= low
+        docs = np.flatnonzero(_unpacked(np.bitwise_or.reduce(self.bits[terms[leading]])).view(bool))
+        group, ceiling = np.zeros((2, len(docs)), np.int64)
         for part in _parts(len(terms)):
-            masks, mask_of = np.unique(_transposed(self.bits[terms[part]])[docs], return_inverse=True)
-            most = weights[part] * self.ceilings[terms[part]]
-            added = _unpacked(masks).reshape(-1, 64)[:, : len(most)] @ most
-            divided, group = np.unique(group * len(masks) + mask_of, return_inverse=True)
-            ceiling = ceiling[divided // len(masks)] + added[divided % len(masks)]
-        by_ceiling = np.argsort(-ceiling)
+            masks = _transposed(self.bits[terms[part]])[docs]
+            ceiling = ceiling + _sums_of_bits(masks, most[part])
+            hopeful = np.flatnonzero(ceiling + most[part.stop :].sum() >= low)
+            distinct, mask_of = np.unique(masks[hopeful], return_inverse=True)
+            group = np.unique(group[hopeful] * len(distinct) + mask_of, return_inverse=True)[1]
+            docs, ceiling = docs[hopeful], ceiling[hopeful]
+        ceilings = np.zeros(group.max(initial=-1) + 1, np.int64)
+        ceilings[group] = ceiling
+        by_ceiling = np.argsort(-ceilings)
         place = np.argsort(by_ceiling)[group]
-        return docs[np.argsort(place)], offsets_of(np.bincount(place)), ceiling[by_ceiling]
+        return docs[np.argsort(place)], offsets_of(np.bincount(place)), ceilings[by_ceiling]
 
     def scores(self, terms: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Exact scores. The number of bits set before a document's own is the place of its impact."""
@@ -168,6 +184,13 @@ def _unpacked(words: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.astype("<u8", copy=False).view(np.uint8), bitorder="little")
 
 
+def _sums_of_bits(masks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each mask, the sum of the ``values`` whose bits it has, looked up a byte at a time."""
+    tables = np.append(values, np.zeros(-len(values) % 8, np.int64)).reshape(-1, 8) @ _BITS_OF_BYTE
+    places = masks.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T
+    return sum(table.take(byte) for table, byte in zip(tables, places))
+
+
 def _transposed(bitmaps: np.ndarray) -> np.ndarray:
     """Up to 64 bitmaps as one mask for each document: squares of 64 by 64 bits swap their ever smaller quarters."""
     square = np.zeros((64, bitmaps.shape[1]), np.uint64)
@@ -225,7 +248,7 @@ def _shard(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _search_shards(
-    queries: SideTable, scoring: Scoring, count: int, batches: Iterable[pa.RecordBatch]
+    scoring: Scoring, count: int, queries: SideTable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
@@ -251,7 +274,10 @@ def _search(shard: dict, queries: pa.RecordBatch, scoring: Scoring, count: int)
 
     askers = owners_of(offsets_of(queries["terms"].value_lengths().to_numpy()))[present]
     weights, edges = asked.field("weight").to_numpy()[present], runs(askers)
-    found, scores = zip(*(bitmaps.best(terms[a:b], weights[a:b], count) for a, b in zip(edges, edges[1:])))
-    hits = queries.select(["query", "item_id"]).take(np.repeat(askers[edges[:-1]], list(map(len, found))))
-    hits = hits.append_column("doc_id", shard["doc_ids"].take(np.concatenate(found)))
-    yield hits.append_column("score", pa.array(np.concatenate(scores)))
+    queries = queries.select(["query", "low", "last_id"]).take(askers[edges[:-1]])
+    query, low, last_id = (column.to_numpy() for column in queries.columns)
+    best = [bitmaps.best(terms[a:b], weights[a:b], count, floor) for a, b, floor in zip(edges, edges[1:], low)]
+    found, scores = map(np.concatenate, zip(*best))
+    asker, ids = owners_of(offsets_of([len(docs) for docs, _ in best])), shard["doc_ids"].take(found)
+    beats_floor = (scores > low[asker]) | (ids.fill_null(ANY_ID).to_numpy() <= last_id[asker])
+    yield pa.record_batch({"query": query[asker], "found_id": ids, "score": scores}).filter(beats_floor)

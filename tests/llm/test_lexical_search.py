@@ -73,6 +73,28 @@ def test_masks_below_the_last_kept_score_are_not_evaluated():
     assert (found.tolist(), scores.tolist(), len(evaluated)) == ([0], [50], 10)
 
 
+@pytest.mark.parametrize("size", [1, 9, 64, 150])
+@pytest.mark.parametrize("share", [0.3, 0.9, 1, 50])
+def test_a_floor_rules_out_just_the_masks_whose_ceiling_is_below_it(size, share):
+    chance = np.random.default_rng(size)
+    impacts = chance.integers(1, 9, (size, 300)) * (chance.random((size, 300)) < chance.random(300) / 2)
+    impacts[:, 0], weights = 1, chance.integers(1, 5, size)
+    totals, ceilings = weights @ impacts, (weights * impacts.max(axis=1)) @ (impacts > 0)
+    low, bitmaps = math.ceil(share * totals.max()), bitmaps_of(impacts)
+    assert sorted(bitmaps.mask_groups(np.arange(size), weights, low)[0]) == np.flatnonzero(ceilings >= low).tolist()
+    found, scores = bitmaps.best(np.arange(size), weights, 7, low)
+    assert list(zip(-scores, found)) == sorted((-total, doc) for doc, total in enumerate(totals) if total >= low)[:7]
+
+
+def test_later_waves_start_from_the_scores_so_far_and_give_the_same(spark, writes):
+    rows, items = corpus()
+    rows = [(None if n % 2 else doc_id, text) for n, (doc_id, text) in enumerate(reversed(rows))]
+    found = search_documents(documents(spark, rows, 16), items_of(spark, items), first_wave_documents=8)
+    assert tuples(found) == every_document_scored(rows, items, 10, 12, 75)
+    first, _, last = (spark.read.parquet(path).where("low > 1").count() for path, _ in writes if "/queries-" in path)
+    assert first == 0 < last
+
+
 def test_rankings_match_a_score_for_every_document_and_no_text_is_shuffled(spark, writes, tmp_path):
     rows, items = corpus()
     documents(spark, rows).write.parquet(str(tmp_path / "docs"))
