@@ -2,17 +2,13 @@
 
 Every task packs its own rows into R-trees of bounded size (see ``rtree``), so no vector is shuffled and no label or
 group of copies is ever gathered. The queries come to the trees in blocks: first the anchors, to find their positives,
-and then each pair of an anchor and a positive, with the window of scores that its negatives must lie in.
-
-A large table is searched in waves, each sixteen times the size of all before it. A wave starts from the last score
-that the earlier ones kept, so its trees prune more and report a few hits for each query instead of a few per tree.
+and then each pair of an anchor and a positive, with the window of scores that its negatives must lie in. A large
+table is searched in waves (see ``blocks``).
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.llm.blocks import SideTable, best_of_each, regrouped
+from isopleth.llm.blocks import ANY_ID, SideTable, draw_by, in_waves, regrouped, search_waves
 from isopleth.llm.exchange import store
 from isopleth.llm.rtree import LEAST, MOST, Queries, RTree
 from isopleth.llm.vectors import as_matrix, vectors_of
@@ -29,31 +25,6 @@ POINTS_PER_TREE = 2**15
 FIRST_WAVE_ROWS = 2**20
 
 _QUERIES_PER_BLOCK = 2048
-_WAVE_GROWTH, _DRAWS = 16, 2**40
-_HITS = "query bigint, found_id bigint, score bigint"
-
-
-@dataclass(frozen=True)
-class _Index:
-    """The ``rows`` to search, and the edges between its waves as numbers up to ``_DRAWS``."""
-
-    rows: DataFrame
-    waves: list[int]
-    scale: float
-    points_per_tree: int
-
-    def search(self, queries: DataFrame, count: int, same_label: bool) -> DataFrame:
-        """Each stored query with the ``found_id``, ``score`` and ``rank`` of each of its first ``count`` rows."""
-        best, asked, draw = None, queries, F.pmod(F.xxhash64("vec_id"), F.lit(_DRAWS))
-        for start, stop in pairwise(self.waves):
-            if best is not None:
-                best = store(best, "best-so-far")
-                asked = store(_with_floors(queries, best.where(F.col("rank") == count)), "queries")
-            search = partial(_search_trees, SideTable.of(asked), self.scale, self.points_per_tree, count, same_label)
-            hits = self.rows.where(draw.between(start, stop - 1)).mapInArrow(search, _HITS)
-            hits = hits if best is None else hits.union(best.drop("rank"))
-            best = best_of_each(hits, ["query"], [F.desc("score"), "found_id"], count)
-        return queries.join(best, "query")
 
 
 def mine_hard_negatives(
@@ -87,25 +58,21 @@ def mine_hard_negatives(
         return vectors_of(table, "CAST(label AS string) AS label").dropna()
 
     rows = labelled(embeddings)
-    index = _Index(rows, _wave_edges(embeddings.count(), first_wave_rows), scale, points_per_tree)
+    waves = in_waves(rows, draw_by("vec_id"), embeddings.count(), first_wave_rows)
+
+    def search(queries: DataFrame, count: int, same_label: bool) -> DataFrame:
+        return search_waves(waves, queries, partial(_search_trees, scale, points_per_tree, count, same_label), count)
+
     anchors = _queries(labelled(embeddings.where(is_anchor)), F.lit(LEAST), F.lit(MOST))
-    pairs = index.search(anchors, positives, same_label=True).selectExpr(
+    pairs = search(anchors, positives, same_label=True).selectExpr(
         *rows.columns, "found_id AS positive_id", "score AS positive_score"
     )
     windows = _queries(pairs, _share(window[0], "ceil"), _share(window[1], "floor"))
     names = {"vec_id": "anchor_id", "found_id": "negative_id", "score": "negative_score"}
-    found = index.search(windows, negatives, same_label=False).withColumnsRenamed(names)
+    found = search(windows, negatives, same_label=False).withColumnsRenamed(names)
     return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
-def _wave_edges(rows: int, first_wave_rows: int) -> list[int]:
-    edges, size = [0], first_wave_rows
-    while 2 * size < rows:
-        edges.append(size * _DRAWS // rows)
-        size *= _WAVE_GROWTH + 1
-    return [*edges, _DRAWS]
-
-
 def _share(share: float, rounding: str) -> Column:
     """That share of the positive's score, worked out exactly and then rounded to an integer."""
     part, whole = Fraction(share).limit_denominator(10**5).as_integer_ratio()
@@ -115,22 +82,18 @@ def _share(share: float, rounding: str) -> Column:
 
 def _queries(rows: DataFrame, low: Column, high: Column) -> DataFrame:
     """Store rows as numbered queries for the scores from ``low`` to ``high``, unless there are no such scores."""
-    bounded = rows.withColumns({"low": low, "high": high, "last_id": F.lit(MOST)}).where("low <= high")
+    bounded = rows.withColumns({"low": low, "high": high, "last_id": F.lit(ANY_ID)}).where("low <= high")
     return store(bounded.withColumn("query", F.monotonically_increasing_id()), "queries")
 
 
-def _with_floors(queries: DataFrame, last_hits: DataFrame) -> DataFrame:
-    raised = {"low": F.coalesce("score", "low"), "last_id": F.coalesce("found_id", "last_id")}
-    return queries.join(last_hits, "query", "left").withColumns(raised).select(*queries.columns)
-
-
 def _search_trees(
-    queries: SideTable, scale: float, size: int, count: int, same_label: bool, batches: Iterable[pa.RecordBatch]
+    scale: float, size: int, count: int, same_label: bool, queries: SideTable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows, points in _quantised(regrouped(batches, size), scale):
         labels = rows["label"].dictionary_encode()
         tree = RTree(points, rows["vec_id"].to_numpy(), labels.indices.to_numpy())
-        for block, sought in _quantised(queries.blocks(_QUERIES_PER_BLOCK), scale):
+        by_anchor = (block.sort_by("vec_id") for block in queries.blocks(_QUERIES_PER_BLOCK))
+        for block, sought in _quantised(by_anchor, scale):
             label = pc.index_in(block["label"], labels.dictionary).fill_null(-1).to_numpy()
             ids, low, high, last_id = (block[name].to_numpy() for name in ("vec_id", "low", "high", "last_id"))
             query, found, score = tree.search(Queries(sought, ids, label, low, high, last_id, same_label), count)

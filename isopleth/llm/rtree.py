@@ -3,6 +3,7 @@
 The tree is packed by sort-tile-recursive (Leutenegger, Lopez and Edgington, 1997), with the label as its first axis.
 A box gives each coordinate's product an interval, and their sum holds the score of every point inside. The search is
 best-first, and one queue serves a whole block of queries so that a node's scores are one matrix product.
+Neighbouring queries that seek several windows for the same point share one row of it.
 """
 
 import heapq
@@ -11,7 +12,7 @@ from math import ceil
 
 import numpy as np
 
-from isopleth.llm.arrays import runs
+from isopleth.llm.arrays import offsets_of, owners_of, runs
 from isopleth.llm.vectors import widened
 
 LEAST, MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
@@ -105,15 +106,18 @@ class _Search:
         root, width = tree.levels[-1], tree.points.shape[1]
         own = widened(queries.points, width)[:, :width]
         reach = np.abs(np.concatenate([root.low, root.high])[:, :-1].astype(float)).max(axis=0)
-        # Doubles hold every partial sum exactly unless components are huge, and then Python's integers take over.
-        self.points = own.astype(float if (np.abs(own.astype(float)) @ reach).max() < 2**52 else object)
+        # The narrowest type that holds every partial sum exactly. For huge components that is Python's integer.
+        largest = (np.abs(own.astype(float)) @ reach).max()
+        self.points = own.astype(np.float32 if largest < 2**23 else float if largest < 2**52 else object)
+        self.point_of = offsets_of((own[1:] != own[:-1]).any(axis=1))
         self.signed = np.concatenate([np.maximum(self.points, 0), np.minimum(self.points, 0)], axis=1)
 
     def offer(self, depth: int, nodes: np.ndarray, asking: np.ndarray) -> None:
         """Queue each of some boxes for those of the ``asking`` queries that it may hold a point for."""
         low, high = self.tree.levels[depth].low[nodes], self.tree.levels[depth].high[nodes]
         corners = np.block([[high[:, :-1], low[:, :-1]], [low[:, :-1], high[:, :-1]]])
-        upper, lower = np.split(_products(corners, self.signed[asking]), 2)
+        leaders, led_by = self._by_point(asking)
+        upper, lower = np.split(_products(corners, self.signed[leaders]).take(led_by, axis=1), 2)
         label, limit = self.queries.labels[asking], self.queries.high[asking]
         if self.queries.same_label:
             fits = (low[:, -1:] <= label) & (label <= high[:, -1:])
@@ -126,7 +130,10 @@ class _Search:
 
     def scan(self, members: np.ndarray, asking: np.ndarray) -> None:
         """Score the points of a leaf, and keep those that get a query's floor or beat it."""
-        scores = _products(self.points[asking], self.tree.points[members])
+        leaders, led_by = self._by_point(asking)
+        scores = _products(self.tree.points[members], self.points[leaders])
+        hopeful = scores.max(axis=0)[led_by] >= self.floor[asking]
+        asking, scores = asking[hopeful], scores.T[led_by[hopeful]]
         inside = np.flatnonzero((scores >= self.floor[asking, None]) & (scores <= self.queries.high[asking, None]))
         query, member, score = asking[inside // len(members)], members[inside % len(members)], scores.ravel()[inside]
         ids, is_same = self.tree.ids[member], self.tree.labels[member] == self.queries.labels[query]
@@ -135,6 +142,11 @@ class _Search:
         if fits.any():
             self._keep(query[fits], ids[fits], score[fits])
 
+    def _by_point(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first query of each run with equal points, and for every query the number of its run."""
+        edges = runs(self.point_of[asking])
+        return asking[edges[:-1]], owners_of(edges)
+
     def _keep(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         count, changed = self.scores.shape[1], np.unique(query)
         row, place = np.nonzero(np.arange(count) < self.held[changed, None])
@@ -150,8 +162,7 @@ class _Search:
         self.floor[full], self.last_id[full] = self.scores[full, -1], self.ids[full, -1]
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact inner products of all rows, held to the range of 64 bits."""
-    if object in (left.dtype, right.dtype):
-        return np.clip(left.astype(object) @ right.astype(object).T, LEAST, MOST).astype(np.int64)
-    return (left.astype(float, copy=False) @ right.astype(float, copy=False).T).astype(np.int64)
+def _products(stored: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """The inner products of all rows, worked out in the type of ``sought`` and held to the range of 64 bits."""
+    products = stored.astype(sought.dtype) @ sought.T
+    return (np.clip(products, LEAST, MOST) if sought.dtype == object else products).astype(np.int64)
