@@ -71,11 +71,13 @@ def watch_lake(
 
     def load(arrived: DataFrame) -> None:
         prepare_tables(warehouse, dataset)
-        if read_text(saved_target) not in ("", target()):
-            load_files(warehouse, dataset, lake.dataset_files(dataset), regions)
-        elif not arrived.isEmpty():
-            load_files(warehouse, dataset, fan_out(arrived), regions)
-        replace_file(saved_target, [target().encode()])
+        found = target()
+        is_behind = read_text(saved_target) not in ("", found)
+        # An idle poll saves what it compared, so an edit that is made while it runs is noticed by the next.
+        if is_behind or not arrived.isEmpty():
+            load_files(warehouse, dataset, lake.dataset_files(dataset) if is_behind else fan_out(arrived), regions)
+            found = target()
+        replace_file(saved_target, [found.encode()])
 
     return start_upserts(lake.arrivals(dataset), load, checkpoint_dir, every)
 
