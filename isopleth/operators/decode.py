@@ -82,7 +82,7 @@ def decode_files(
     With a list of ``regions`` per file, each message is read once and cropped to every one of them, which a column
     ``region`` then names. Points outside the windows are never unpacked. Missing points keep their row, with a null
     value. Python hands back one array per message, and Spark expands it to rows. With an ``order`` of the files, each
-    task decodes one stretch of it, so that the rows come out clustered without being shuffled.
+    task decodes one stretch of it, so that the rows come out clustered without being shuffled or sorted.
     """
     chunks = inspected.where("problem IS NULL").select("*", F.inline("chunks"))
     points = chunks.agg(F.sum("points")).first()[0] or 0
@@ -93,7 +93,10 @@ def decode_files(
     work = chunks.select(*needed, F.lit(order).alias("place"))
 
     tasks = max(points // (_CHUNKS_PER_TASK * CHUNK_POINTS), inspected.sparkSession.sparkContext.defaultParallelism)
-    dealt = work.repartition(tasks) if order is None else work.repartitionByRange(tasks, "place", "start", "part")
+    if order is None:
+        dealt = work.repartition(tasks)
+    else:
+        dealt = work.repartitionByRange(tasks, "place", "start", "part").sortWithinPartitions("place", "start", "part")
     schema = StructType([work.schema["kept"]]).add("field", from_arrow_type(_FIELD))
     fields = dealt.drop("place").mapInArrow(_decode_chunks, schema)
     return fields.selectExpr("kept", "field", "posexplode(field.values) AS (point, value)").selectExpr(

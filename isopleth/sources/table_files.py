@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from isopleth.functions import quoted
+from isopleth.session import keep_files_open
 from isopleth.sources import files
 
 CLUSTERED, LOOSE, ATTACHED = "clustered", "loose", "attached"
@@ -146,18 +147,20 @@ class TableFiles:
         return {by_uri[uri]: count for uri, count in counts.items()}
 
     def in_key_order(self, rows: DataFrame, parts: int | None = None) -> DataFrame:
-        """Shuffle rows so that each task has one stretch of the keys. A hot key is divided by where rows came from."""
+        """Give each task one sorted stretch of the keys. A hot key is divided by where its rows came from."""
         if not self.key_column:
             return rows.repartition(parts) if parts else rows.hint("rebalance")
         order = [*map(quoted, self.date_columns), cluster_key(self.key_column), F.spark_partition_id()]
-        return rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
+        dealt = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
+        return dealt.sortWithinPartitions(*map(quoted, self.placing_columns))
 
     def write(self, rows: DataFrame, kind: str, rows_per_file: int) -> list[DataFile]:
-        """Write each task's rows to new files of that ``kind``, without a shuffle."""
+        """Write each task's rows to new files of that ``kind``, in the order in which they come."""
         name = f"{_WRITE}={uuid4().hex[:12]}"
-        dates, order = (self.date_columns, self.placing_columns) if kind == CLUSTERED else ([], [])
-        ordered = rows.sortWithinPartitions(*map(quoted, order)) if order else rows
-        ordered.write.partitionBy(*dates).option("maxRecordsPerFile", rows_per_file).parquet(f"{self.folder}/{name}")
+        dates = self.date_columns if kind == CLUSTERED else []
+        if dates:
+            keep_files_open(rows.sparkSession)
+        rows.write.partitionBy(*dates).option("maxRecordsPerFile", rows_per_file).parquet(f"{self.folder}/{name}")
         written = files.list_folder(f"{self.folder}/{name}", recursive=True)
         paths = [f"{name}/{path}" for path in written if path.endswith(".parquet")]
         peers = Counter(map(dirname, paths))
@@ -167,8 +170,9 @@ class TableFiles:
         """The files with their key ranges, for which one column of each is read."""
         keys = self.scan(listed).select(FILE, quoted(self.key_column)).distinct()
         key = cluster_key(self.key_column)
-        found = keys.where(key.isNotNull()).groupBy(FILE).agg(F.min(key), F.max(key)).collect()
-        ranges = {files.from_spark(url): {"low": bytes(low), "high": bytes(high)} for url, low, high in found}
+        # Without the count Spark would drop the distinct as redundant, and sort every row to compare its key.
+        found = keys.where(key.isNotNull()).groupBy(FILE).agg(F.min(key), F.max(key), F.count("*")).collect()
+        ranges = {files.from_spark(url): {"low": bytes(low), "high": bytes(high)} for url, low, high, _ in found}
         return [file._replace(**ranges.get(self.uri(file), _NO_KEYS)) for file in listed]
 
     def save_manifest(self, listed: Iterable[DataFile]) -> str:

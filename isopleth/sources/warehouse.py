@@ -229,7 +229,7 @@ class Warehouse:
         """In one edit, apply ``updates`` in turn, drop the rows that match a row of ``removed``, and add ``added``.
 
         If ``removed`` has the table's key column, only files whose range holds one of its keys are searched. With
-        ``in_key_order``, each partition of ``added`` has one stretch of ``cluster_key`` and needs no shuffle.
+        ``in_key_order``, each partition of ``added`` has one stretch of ``cluster_key`` and is written as it comes.
         """
         pointer, store, listed = self._open(name)
         matching = [store.scan(listed).where(update.condition) for update in updates if listed]
@@ -353,8 +353,8 @@ class Warehouse:
     ) -> int:
         """Commit the ``kept`` files with new ones, and return how many rows these have.
 
-        Only ``unordered`` rows are shuffled. Clustered files get their key ranges, and so do files that had to be
-        ``searched`` for lack of one.
+        Only ``unordered`` rows are shuffled and sorted. Clustered files get their key ranges, and so do files that had
+        to be ``searched`` for lack of one.
         """
         store = self._store(name, pointer)
 

@@ -1,15 +1,18 @@
 """Edits open and rewrite single files of a table, and leave the rest as it is."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.scratch import materialize
+from isopleth.session import OPEN_FILES
 from isopleth.sources import table_files
 from isopleth.sources import warehouse as module
 from isopleth.sources.table_files import DataFile, key_spans, overlapping
 from isopleth.sources.warehouse import Warehouse
-from tests.support import assert_rows, local, records, values
+from tests.support import assert_rows, local, plan_of, records, values
 
 DAYS, BUCKETS, POINTS = 3, 8, 5
 
@@ -145,3 +148,23 @@ def test_compaction_joins_small_files_and_the_rest_can_be_reclaimed(spark, table
     live = tables.live_files("t")
     tables.drop_tables(["t"])
     assert live < tables.reclaimable_files("t")
+
+
+def test_rows_in_key_order_and_rewritten_rows_are_not_sorted(spark, tables, writes):
+    spark.conf.unset(OPEN_FILES)
+    fresh = forecasts(spark).where(F.col("db_path") == path(1, 1))
+    tables.merge("t", removed=keys(spark, path(1, 1)), added=fresh, in_key_order=True)
+    assert writes and not [plan for _, plan in writes if "Sort" in plan]
+    assert int(spark.conf.get(OPEN_FILES)) > DAYS
+    assert_rows(tables.read("t"), records(forecasts(spark)))
+
+
+def test_key_ranges_are_measured_on_distinct_keys_and_not_by_sorting_rows(spark, warehouse, tmp_path, monkeypatch):
+    rows = forecasts(spark)
+    rows.coalesce(1).write.parquet(str(tmp_path / "source"))
+    warehouse.attach("t", tmp_path / "source")
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: plans.append(plan_of(frame)) or collect(frame))
+    warehouse.merge("t", removed=keys(spark, path(9, 0)), added=rows.limit(1))
+    (measuring,) = (plan for plan in plans if "min(" in plan)
+    assert re.search(r"HashAggregate\(keys=\[_file#\d+, db_path#\d+\]", measuring)
