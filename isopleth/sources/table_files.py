@@ -10,11 +10,12 @@ the order that its rows had, so that no edit shuffles the rows that it does not
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from posixpath import dirname
 from typing import NamedTuple, Self
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from isopleth.functions import quoted
-from isopleth.session import keep_files_open
+from isopleth.session import keep_files_open, task_count
 from isopleth.sources import files
 
 CLUSTERED, LOOSE, ATTACHED = "clustered", "loose", "attached"
@@ -35,6 +36,7 @@ _KEY_COLUMNS = ("db_path", "source_uri", "run_date")
 _WRITE = "_write"
 # Tasks are sent at most this many limits of files, each cut to this many bytes.
 _MOST_LIMITS, _LIMIT_BYTES = 2**16, 256
+_KEYS_PER_BATCH = 2**17
 _NO_KEYS = {"low": b"\xff", "high": b""}
 _MANIFEST = pa.schema(dict(path=pa.string(), kind=pa.string(), peers=pa.int64(), low=pa.binary(), high=pa.binary()))
 
@@ -136,6 +138,22 @@ class TableFiles:
             scans.append(rows.select("*", rows.metadataColumn("_metadata")["file_path"].alias(FILE)))
         return reduce(DataFrame.union, (rows.selectExpr(*map(quoted, self.schema.names), FILE) for rows in scans))
 
+    def values_in(self, listed: Sequence[DataFile], columns: Sequence[str]) -> DataFrame:
+        """Which values of ``columns`` each ``FILE`` holds, with few or no repeats.
+
+        A key is a long path that thousands of rows share. Tasks take it from the dictionaries of the table's own
+        files, where a scan would copy and hash it for every row. Attached files may be readable only by Spark.
+        """
+        is_key = [name.lower() for name in columns] == [(self.key_column or "").lower()]
+        parts = []
+        if scanned := [file for file in listed if not is_key or file.kind == ATTACHED]:
+            parts.append(self.scan(scanned).select(FILE, *map(quoted, columns)).distinct())
+        if own := [quote(self.uri(file)) for file in listed if is_key and file.kind != ATTACHED]:
+            urls = self.spark.createDataFrame(pa.table({FILE: own})).repartition(min(len(own), task_count(self.spark)))
+            schema = StructType().add(FILE, "string").add(columns[0], "string")
+            parts.append(urls.mapInArrow(partial(_stored_keys, columns[0]), schema))
+        return reduce(DataFrame.union, parts)
+
     def visible(self, rows: DataFrame) -> DataFrame:
         """Only the table's own columns."""
         return rows.selectExpr(*map(quoted, self.schema.names))
@@ -168,9 +186,9 @@ class TableFiles:
 
     def measured(self, listed: Sequence[DataFile]) -> list[DataFile]:
         """The files with their key ranges, for which one column of each is read."""
-        keys = self.scan(listed).select(FILE, quoted(self.key_column)).distinct()
+        keys = self.values_in(listed, [self.key_column])
         key = cluster_key(self.key_column)
-        # Without the count Spark would drop the distinct as redundant, and sort every row to compare its key.
+        # Without the count Spark would drop a scan's distinct as redundant, and sort every row to compare its key.
         found = keys.where(key.isNotNull()).groupBy(FILE).agg(F.min(key), F.max(key), F.count("*")).collect()
         ranges = {files.from_spark(url): {"low": bytes(low), "high": bytes(high)} for url, low, high, _ in found}
         return [file._replace(**ranges.get(self.uri(file), _NO_KEYS)) for file in listed]
@@ -193,3 +211,14 @@ class TableFiles:
         """Spark looks up every path that it is given, so a folder stands for its files if all of them are wanted."""
         wanted = Counter(dirname(file.path) for file in listed)
         return sorted({dirname(self.uri(f)) if f.peers == wanted[dirname(f.path)] else self.uri(f) for f in listed})
+
+
+def _stored_keys(column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct keys in each batch of each file's rows. A file that is older than the key column has none."""
+    for url in (url for batch in batches for url in batch[FILE].to_pylist()):
+        with files.open_file(files.from_spark(url)) as source:
+            if names := [name for name in pq.read_schema(source).names if name.lower() == column.lower()]:
+                stored = pq.ParquetFile(source, read_dictionary=names)
+                for rows in stored.iter_batches(_KEYS_PER_BATCH, columns=names, use_threads=False):
+                    keys = rows.column(0).unique().dictionary_decode()
+                    yield pa.record_batch({FILE: pa.repeat(url, len(keys)), column: keys})

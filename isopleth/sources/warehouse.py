@@ -240,8 +240,7 @@ class Warehouse:
             removed = removed if is_shuffled else F.broadcast(removed)
             changes.append(lambda rows: rows.join(removed, keys, "left_anti"))
             if searched:
-                present = store.scan(searched).select(FILE, *keys)
-                matching.append((present.distinct() if is_shuffled else present).join(removed, keys, "left_semi"))
+                matching.append(store.values_in(searched, keys).join(removed, keys, "left_semi"))
         touched = store.count_by_file(listed, _union(rows.select(FILE) for rows in matching)) if matching else {}
 
         def change(rows: DataFrame) -> DataFrame:

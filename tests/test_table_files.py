@@ -168,3 +168,31 @@ def test_key_ranges_are_measured_on_distinct_keys_and_not_by_sorting_rows(spark,
     warehouse.merge("t", removed=keys(spark, path(9, 0)), added=rows.limit(1))
     (measuring,) = (plan for plan in plans if "min(" in plan)
     assert re.search(r"HashAggregate\(keys=\[_file#\d+, db_path#\d+\]", measuring)
+
+
+def test_a_merge_scans_only_the_file_that_it_rewrites(spark, tables, monkeypatch):
+    def spy(method: str) -> set[str]:
+        opened, call = set(), getattr(table_files.TableFiles, method)
+
+        def record(store, listed, *rest):
+            opened.update(map(store.uri, listed))
+            return call(store, listed, *rest)
+
+        monkeypatch.setattr(table_files.TableFiles, method, record)
+        return opened
+
+    before, scanned, searched = tables.live_files("t"), spy("scan"), spy("values_in")
+    added = forecasts(spark).withColumn("db_path", F.expr("db_path || '.new'"))
+    tables.merge("t", removed=keys(spark, path(0, 0), path(1, 2) + "x"), added=added)
+    assert len(scanned) == 1 and scanned == before - tables.live_files("t") and len(before & searched) == 2
+    assert_rows(tables.read("t"), records(forecasts(spark).where(F.col("db_path") != path(0, 0)).union(added)))
+
+
+def test_keys_are_found_beside_nulls_and_files_that_lack_the_column(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "100%25 odd", rows_per_file=2)
+    warehouse.replace("t", spark.range(1))
+    warehouse.ensure_table("t", {"DB_Path": "string"})
+    rows = list(enumerate([None, None, None, "", "é", "é", "z"], 1))
+    warehouse.append("t", spark.createDataFrame(rows, "id long, db_path string"))
+    warehouse.merge("t", removed=keys(spark, "", "é", None))
+    assert sorted(values(warehouse.read("t"))) == [0, 1, 2, 3, 7]
