@@ -14,6 +14,7 @@ from isopleth.functions.units import KELVIN, convert, temperature_unit
 from isopleth.operators.columns import has_column
 from isopleth.operators.selection import CYCLE, MEMBER, lowest_members, rank_messages, rows_of, with_message_keys
 from isopleth.scratch import broadcast_if_small, materialize
+from isopleth.session import fan_out, tasks_for
 
 _POINT = ["valid_time", "latitude", "longitude"]
 
@@ -37,9 +38,14 @@ def in_kelvin(rows: DataFrame) -> DataFrame:
 
 
 def mean_and_spread(rows: DataFrame) -> DataFrame:
-    """Per cycle, valid time and point, the ensemble's mean and sample standard deviation. Members weigh equally."""
+    """Per cycle, valid time and point, the ensemble's mean and sample standard deviation. Members weigh equally.
+
+    Nearly every row is a member of its own, so grouping before the shuffle would only hold a whole split in memory.
+    Rows are instead dealt once, by cell, to as many tasks as their number calls for.
+    """
     points = _mapped(in_kelvin(with_valid_time(rows))).fillna({"datatime": 0})
-    members = points.groupBy(*CYCLE, *_POINT, MEMBER).agg(F.avg("kelvin").alias("kelvin"))
+    dealt = fan_out(points, *CYCLE, *_POINT, at_least=tasks_for(rows.count()))
+    members = dealt.groupBy(*CYCLE, *_POINT, MEMBER).agg(F.avg("kelvin").alias("kelvin"))
     return members.groupBy(*CYCLE, *_POINT).agg(
         F.count("*").cast("int").alias("members"), F.avg("kelvin").alias("mean_k"), F.stddev("kelvin").alias("spread_k")
     )
