@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isopleth.scratch import materialized, new_folder
+from isopleth.session import keep_files_open
 from isopleth.sources import files
 
 StreamJob = Callable[[DataFrame, str], StreamingQuery]
@@ -46,6 +47,7 @@ def replay(rows: DataFrame, job: StreamJob, batches: int = 3) -> None:
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
     dealt = rows.withColumn("hand", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
+    keep_files_open(spark)
     dealt.write.partitionBy("hand").parquet(f"{folder}/rows")
     written = sum(name.endswith(".parquet") for name in files.list_folder(f"{folder}/rows", recursive=True))
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(1, ceil(written / batches))}
