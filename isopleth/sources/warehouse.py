@@ -10,6 +10,7 @@ what is no longer in use. ``table_files`` describes how rows are laid out.
 import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from math import ceil
@@ -233,27 +234,37 @@ class Warehouse:
         """
         pointer, store, listed = self._open(name)
         matching = [store.scan(listed).where(update.condition) for update in updates if listed]
+        assigned = [column for update in updates for column in update.assignments]
         changes, searched, is_shuffled = [update.apply for update in updates], [], False
-        if removed is not None and listed:
-            keys = removed.columns
-            searched, is_shuffled = _files_with_keys(store, listed, removed)
-            removed = removed if is_shuffled else F.broadcast(removed)
-            changes.append(lambda rows: rows.join(removed, keys, "left_anti"))
-            if searched:
-                matching.append(store.values_in(searched, keys).join(removed, keys, "left_semi"))
-        touched = store.count_by_file(listed, _union(rows.select(FILE) for rows in matching)) if matching else {}
 
         def change(rows: DataFrame) -> DataFrame:
             return reduce(DataFrame.transform, changes, rows)
 
-        if is_shuffled and touched:
-            parts = {"unordered": [change(store.scan(list(touched)))]}
-        else:
-            parts = _rewritten(store, touched, change, [column for update in updates for column in update.assignments])
-        if added is not None:
-            parts.setdefault("ordered" if in_key_order else "unordered", []).append(_conform(added, pointer.schema))
-        if parts:
-            self._write(name, pointer, [file for file in listed if file not in touched], searched, **parts)
+        with ExitStack() as scratch:
+            if removed is not None and listed:
+                keys = removed.columns
+                searched, is_shuffled = _files_with_keys(store, listed, removed)
+                if searched:
+                    sought = removed if is_shuffled else F.broadcast(removed)
+                    found = store.values_in(searched, keys).join(sought, keys, "left_semi")
+                    # Most keys of a large load are new. Those need no join, unless an update could give a row one.
+                    if is_shuffled and not _lowered(assigned) & _lowered(keys):
+                        found = scratch.enter_context(materialized(found, "found-keys"))
+                        removed = found.select(*keys)
+                        _, is_shuffled = _files_with_keys(store, searched, removed)
+                    matching.append(found)
+                removed = removed if is_shuffled else F.broadcast(removed)
+                changes.append(lambda rows: rows.join(removed, keys, "left_anti"))
+            touched = store.count_by_file(listed, _union(rows.select(FILE) for rows in matching)) if matching else {}
+
+            if is_shuffled and touched:
+                parts = {"unordered": [change(store.scan(list(touched)))]}
+            else:
+                parts = _rewritten(store, touched, change, assigned)
+            if added is not None:
+                parts.setdefault("ordered" if in_key_order else "unordered", []).append(_conform(added, pointer.schema))
+            if parts:
+                self._write(name, pointer, [file for file in listed if file not in touched], searched, **parts)
 
     def delete_where(self, name: str, condition: str | Column, parameters: Parameters = None) -> int:
         """Delete the rows for which ``condition`` is true, and return their number. Rows where it is unknown stay."""

@@ -196,3 +196,19 @@ def test_keys_are_found_beside_nulls_and_files_that_lack_the_column(spark, tmp_p
     warehouse.append("t", spark.createDataFrame(rows, "id long, db_path string"))
     warehouse.merge("t", removed=keys(spark, "", "é", None))
     assert sorted(values(warehouse.read("t"))) == [0, 1, 2, 3, 7]
+
+
+def test_many_new_keys_do_not_make_the_stored_rows_take_a_shuffle(spark, tables, monkeypatch, writes):
+    monkeypatch.setattr(module, "FEW_KEYS", 2)
+    before = tables.live_files("t")
+    tables.merge("t", removed=keys(spark, path(1, 1), None, *(path(1, bucket) + "x" for bucket in range(BUCKETS))))
+    (rewrite,) = (plan for folder, plan in writes if folder.startswith(tables.location))
+    assert not re.search(r"\bExchange", rewrite) and len(before - tables.live_files("t")) == 1
+    assert_rows(tables.read("t"), records(forecasts(spark).where(F.col("db_path") != path(1, 1))))
+
+
+def test_a_row_that_an_update_gives_one_of_many_removed_keys_is_dropped(spark, tables, monkeypatch):
+    monkeypatch.setattr(module, "FEW_KEYS", 2)
+    update = module.Update({"db_path": path(9, 0)}, F.expr("n = 0"))
+    tables.merge("t", updates=[update], removed=keys(spark, path(9, 0), path(9, 1), path(1, 0) + "x"))
+    assert sorted(values(tables.read("t"))) == list(range(1, 120))
